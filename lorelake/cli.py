@@ -1,0 +1,344 @@
+"""The command line: ``python -m lorelake <job> ...``, or the same through spark-submit.
+
+Each function marked ``@job`` is a command, and its parameters are the command's options. ``--data``
+is always a folder of input tables. The exit status is 1 if a quality gate fails.
+"""
+
+import argparse
+import inspect
+import sys
+import typing
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lorelake.errors import GateError, require
+from lorelake.operators import layers, search
+from lorelake.operators import mart as mart_views
+from lorelake.operators.grounding import guard_terms
+from lorelake.operators.quality import schema_drift
+from lorelake.plans import audits, conversations, landing, mart_load, models, relation_load, reporting, requests, retrieval
+from lorelake.plans import build as build_plan
+from lorelake.plans import ingest as ingest_plan
+from lorelake.plans.views import create_views
+from lorelake.queries.catalog import all_queries
+from lorelake.schemas import ENTITIES, INPUTS
+from lorelake.session import build_session
+from lorelake.sources.bronze import stream_bronze
+from lorelake.sources.csv_documents import company_use_cases
+from lorelake.sources.json_documents import chunk_lines
+from lorelake.sources.lake import query_files
+from lorelake.sources.tables import Tables
+from lorelake.sources.workspace import read_workspaces
+from lorelake.storage.formats import FORMATS
+from lorelake.storage.store import TableStore
+from lorelake.streaming import bronze as bronze_streams
+from lorelake.streaming import conversations as conversation_streams
+from lorelake.streaming import requests as request_streams
+from lorelake.streaming.runner import stream_table
+
+JOBS: dict[str, Callable] = {}
+
+
+def job(function: Callable) -> Callable:
+    JOBS[function.__name__.replace("_", "-")] = function
+    return function
+
+
+@job
+def collect_workspaces(spark: SparkSession, root: str, data: Tables) -> None:
+    """Make the table workspace_files from a folder tree <root>/<source_id>/<file_path>."""
+    read_workspaces(spark, root).write.parquet(data.path("workspace_files"))
+
+
+@job
+def extract(data: Tables, out: str, manifest: str) -> DataFrame:
+    """Land the five entities of all Markdown sources and count the sources by status."""
+    return landing.extract_to_landing(data.workspace_files, out, manifest).read("sources").groupBy("status").count()
+
+
+@job
+def ingest(
+    spark: SparkSession, landing_dir: str, bronze: str, run_date: date, entities: Sequence[str] = tuple(ENTITIES)
+) -> DataFrame:
+    """Copy a landing delivery into the Bronze folders of its date."""
+    return ingest_plan.ingest(spark, landing_dir, bronze, run_date, entities)
+
+
+@job
+def backfill(spark: SparkSession, landing_dir: str, bronze: str, entities: Sequence[str] = tuple(ENTITIES)) -> DataFrame:
+    """Copy many dated landing deliveries into Bronze at once."""
+    return ingest_plan.backfill(spark, landing_dir, bronze, entities)
+
+
+@job
+def build(data: Tables, bronze: str, silver: str, gold: str, chunks: str, latest_only: bool = False) -> None:
+    """Rebuild Silver, Gold and the retrieval chunks, with the aliases and layer rules in --data."""
+    zones = build_plan.Zones(bronze, silver, gold, chunks)
+    build_plan.build(data.spark, zones, data.technology_alias, data.layer_rules, latest_only=latest_only)
+
+
+@job
+def docs_to_mart(data: Tables, root: str, run_date: date) -> None:
+    """Extract, ingest, build and load in one run."""
+    mart_load.documents_to_mart(data.workspace_files, data.technology_alias, data.layer_rules, root, run_date)
+
+
+@job
+def adopt_mart(data: Tables, mart: TableStore) -> None:
+    """Start a mart from the existing technology and relation tables, without copying them."""
+    mart.adopt("dim_technology", data.path("mart_technology"))
+    mart.adopt(relation_load.RELATIONS, data.path("mart_relation"))
+
+
+@job
+def migrate(mart: TableStore) -> None:
+    """Add technology keys and the request tables to a mart that lacks them."""
+    mart_load.migrate(mart)
+
+
+@job
+def repair_relations(data: Tables, mart: TableStore, work: str) -> dict:
+    """Mine relations from the flows and insert those that the mart lacks."""
+    flows, aliases = data.as_stored("bronze_relation"), data.as_stored("technology_alias")
+    return relation_load.repair_relations(mart, flows, mart.read("dim_technology"), aliases, work)
+
+
+@job
+def record_requests(data: Tables, mart: TableStore) -> None:
+    """Record the logged requests that the mart hasn't seen."""
+    requests.record_requests(mart, data.ask_log, mart.read("dim_technology"))
+
+
+@job
+def reconcile(data: Tables, mart: TableStore) -> dict:
+    """Take the grounding from recorded requests that are off topic by the mart's guard threshold."""
+    terms = guard_terms(mart.read("dim_technology"), data.technology_alias)
+    threshold = retrieval.guard_threshold(mart)
+    return requests.reconcile_out_of_domain(mart, data.ask_log, data.knowledge_chunks, terms, threshold)
+
+
+@job
+def load_requests(data: Tables, store: TableStore, consumer: TableStore) -> None:
+    """Append new requests to a request table and hand them on to a consumer."""
+    requests.load_requests(store, data.ask_log)
+    requests.deliver_new_requests(store, consumer)
+
+
+@job
+def store_conversations(data: Tables, store: TableStore) -> None:
+    """Add the logs' sessions, messages and feedback to a conversation store."""
+    conversations.store_conversations(store, data.ask_log, data.feedback_log)
+
+
+@job
+def sessions(store: TableStore, ids: Sequence[str] = ()) -> DataFrame:
+    """Fetch all or the given sessions with their messages and feedback."""
+    return conversations.read_bundles(store, ids or None)
+
+
+@job
+def index_chunks(index: TableStore, jsonl: Sequence[str]) -> dict:
+    """Upsert published chunks into the search index and cluster its vectors anew."""
+    counts = retrieval.index_chunks(index, list(jsonl))
+    retrieval.store_vector_index(index, index.read(retrieval.DOCUMENTS))
+    return counts
+
+
+@job
+def nearest_chunks(data: Tables, index: TableStore, hits: int = search.HITS) -> DataFrame:
+    """Search the stored vector index for the probe questions."""
+    return retrieval.open_vector_index(index).search(data.probe_questions, hits)
+
+
+@job
+def calibrate(data: Tables, mart: TableStore) -> DataFrame:
+    """Derive the guard threshold from the labelled questions and save it with the mart if it is usable."""
+    retrieval.calibrate_guard(mart, data.probe_questions, data.knowledge_chunks)
+    return mart.read("calibration")
+
+
+@job
+def answer(data: Tables, mart: TableStore, hits: int = search.HITS, threshold: float | None = None) -> DataFrame:
+    """Validate, guard, retrieve and cite for the probe questions; by default with the mart's threshold."""
+    terms = guard_terms(data.mart_technology, data.technology_alias)
+    threshold = retrieval.guard_threshold(mart) if threshold is None else threshold
+    retrieval.answer_questions(mart, data.probe_questions, data.knowledge_chunks, terms, hits, threshold)
+    return mart.read(retrieval.ANSWERS)
+
+
+@job
+def train_guard(data: Tables, store: TableStore) -> DataFrame:
+    """Learn the domain guard from labelled questions and score the log."""
+    models.learn_domain_guard(store, data.probe_questions, data.ask_log)
+    return store.read(models.ACCURACY)
+
+
+@job
+def train_layers(data: Tables, store: TableStore) -> DataFrame:
+    """Learn layers from labelled chunks and suggest one for every chunk."""
+    models.learn_layers(store, data.knowledge_chunks)
+    return store.read(models.ACCURACY)
+
+
+@job
+def refresh_report(data: Tables, store: TableStore) -> DataFrame:
+    """Refresh the layer mapping, the technology explorer and the executive summary."""
+    reporting.refresh_tables(store, reporting.ReportInputs.of(data))
+    return store.read("executive_summary")
+
+
+@job
+def export_snapshot(data: Tables, out: str) -> dict:
+    """Publish the report's four CSV outputs and say where they are."""
+    snapshot = reporting.export_snapshot(out, reporting.ReportInputs.of(data), data.feedback_log)
+    return {name: snapshot.paths(name) for name in snapshot.tables}
+
+
+@job
+def merge_snapshots(data: Tables, store: TableStore) -> None:
+    """Bring the request figures in the workspaces' executive summaries up to date."""
+    reporting.merge_snapshots(store, data.workspace_files, data.ask_log, data.mart_technology)
+
+
+@job
+def explore(data: Tables, categories: Sequence[str] = (), sources: Sequence[str] = ()) -> DataFrame:
+    """List technologies with their best layer, optionally of some categories or sources only."""
+    mapping = layers.layer_mapping(data.layer_sheet, data.knowledge_chunks, data.mart_technology)
+    return layers.technology_explorer(data.mart_technology, mapping, categories or None, sources or None)
+
+
+@job
+def detail(data: Tables, ids: Sequence[str] = ()) -> DataFrame:
+    """Fetch the relations and use cases of all or the given technologies."""
+    use_cases = company_use_cases(data.workspace_files)
+    return mart_views.technology_detail(data.mart_technology, data.mart_relation, use_cases, ids or None)
+
+
+@job
+def check_schemas(data: Tables, tables: Sequence[str] = tuple(INPUTS)) -> dict:
+    """Compare input tables with their declared schemas; fail on a missing or retyped column."""
+    drift = {name: schema_drift(data.as_stored(name).schema, INPUTS[name]) for name in tables}
+    drift = {name: columns for name, columns in drift.items() if columns}
+    require(all(set(columns.values()) == {"extra"} for columns in drift.values()), f"schemas have drifted: {drift}")
+    return drift
+
+
+@job
+def audit(data: Tables, reports: TableStore, checks: Sequence[str] = tuple(audits.AUDITS)) -> None:
+    """Run audits, store all their reports, and fail if any of them does."""
+    failures = []
+    for name in checks:
+        run, tables = _choose(audits.AUDITS, name)
+        try:
+            run(reports, *(getattr(data, table) for table in tables))
+        except GateError as failure:
+            failures.append(str(failure))
+    require(not failures, "\n".join(failures))
+
+
+@job
+def scan_chunk_files(data: Tables, strict: bool = False) -> DataFrame:
+    """Read the workspaces' chunk files; with --strict, fail on a malformed line."""
+    return chunk_lines(data.workspace_files, strict)
+
+
+@job
+def stream(name: str, data: Tables, inbox: str, store: TableStore, interval: str | None = None) -> None:
+    """Follow <inbox>/ask_log and <inbox>/feedback_log, or for claims and relations a Bronze zone.
+
+    Without --interval, such as "1 second", the stream works off what has arrived and stops.
+    """
+
+    def logs(*tables: str) -> list[DataFrame]:
+        return [stream_table(data.spark, table, f"{inbox}/{table}") for table in ("ask_log", *tables)]
+
+    streams = {
+        "requests": lambda: request_streams.record_request_stream(store, *logs(), data.mart_technology, interval),
+        "daily-summary": lambda: request_streams.daily_summary_stream(store, *logs(), interval),
+        "snapshot": lambda: request_streams.snapshot_stream(store, *logs(), data.mart_technology, interval),
+        "sessions": lambda: conversation_streams.session_stream(store, *logs(), interval),
+        "conversations": lambda: conversation_streams.conversation_stream(store, *logs("feedback_log"), interval),
+        "feedback": lambda: conversation_streams.feedback_match_stream(store, *logs("feedback_log"), interval),
+        "claims": lambda: bronze_streams.claim_stream(store, stream_bronze(data.spark, inbox, "technology"), interval),
+        "relations": lambda: bronze_streams.relation_stream(
+            store, stream_bronze(data.spark, inbox, "relation"), data.mart_technology, data.technology_alias, interval
+        ),
+    }
+    _choose(streams, name)().awaitTermination()
+
+
+@job
+def query(name: str, data: Tables) -> DataFrame:
+    """Run one of the ready-made queries."""
+    return _choose(all_queries(), name)(data.spark, data.data_dir)
+
+
+@job
+def sql(spark: SparkSession, text: str, files: Sequence[str] = (), mart: TableStore | None = None) -> DataFrame:
+    """Run SQL over a mart's tables and views, or over --files name=path, written as {name}."""
+    if mart is not None:
+        create_views(mart)
+    return query_files(spark, text, **dict(pair.split("=", 1) for pair in files))
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the command line names and return the exit status."""
+    options = _parser().parse_args(arguments)
+    spark, function = SparkSession.getActiveSession() or build_session(), JOBS[options.job]
+
+    def value_of(parameter: inspect.Parameter):
+        kind, value = _kind_of(parameter), getattr(options, parameter.name, spark)
+        return kind(spark, value) if kind in (Tables, TableStore) and value is not None else value
+
+    try:
+        result = function(*map(value_of, inspect.signature(function).parameters.values()))
+    except GateError as failure:
+        print(f"FAILED: {failure}", file=sys.stderr)
+        return 1
+    if isinstance(result, DataFrame) and options.save:
+        FORMATS[options.format].writer(result).save(options.save)
+    elif isinstance(result, DataFrame):
+        result.show(truncate=60)
+    elif result is not None:
+        print(result)
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lorelake", description="Knowledge-mart jobs on Spark.")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, function in JOBS.items():
+        signature, text = inspect.signature(function), inspect.getdoc(function)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        for parameter in signature.parameters.values():
+            if parameter.annotation is not SparkSession:
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        if signature.return_annotation is DataFrame:
+            command.add_argument("--save", help="write the whole result to this new folder instead of previewing it")
+            command.add_argument("--format", choices=FORMATS, default="parquet")
+    return parser
+
+
+def _option(parameter: inspect.Parameter) -> dict:
+    kind = _kind_of(parameter)
+    if kind is bool:
+        return {"action": "store_true"}
+    return {
+        "type": {date: date.fromisoformat, int: int, float: float}.get(kind, str),
+        "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None,
+        "required": parameter.default is parameter.empty,
+        "default": parameter.default,
+    }
+
+
+def _kind_of(parameter: inspect.Parameter) -> type:
+    """``T`` for a parameter of type ``T``, ``T | None`` or ``Sequence[T]``."""
+    return next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
+
+
+def _choose(choices: dict, name: str):
+    if name not in choices:
+        raise SystemExit(f"unknown name {name!r}; choose from {', '.join(choices)}")
+    return choices[name]

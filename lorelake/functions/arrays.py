@@ -1,4 +1,4 @@
-"""Lists of text."""
+"""Lists."""
 
 from collections.abc import Iterable
 
@@ -11,6 +11,11 @@ def text_list(values: Iterable[str] = ()) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
 
 
+def number_list(values: Iterable[int]) -> Column:
+    """A constant list of integers. It is sent as one text, so it may be long."""
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
 def or_empty_list(values: Column | str) -> Column:
     """Turn a null list into an empty one."""
     return F.coalesce(values, F.array())

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.arrays import text_list
-from lorelake.functions.requests import has_hits, hit_chunk_ids, hit_technology_ids, succeeded
+from lorelake.functions.requests import succeeded
 from lorelake.functions.text import is_blank, or_empty, or_null, strip, strip_to_null
 from lorelake.functions.times import millis_between, utc_date
 from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position_in_group
+from lorelake.operators.requests import request_columns
 
 ACCEPTED = "accepted"
 VALID_SCORES = (-1, 0, 1)
@@ -62,28 +63,25 @@ def current_sessions(states: DataFrame) -> DataFrame:
 
 def messages(ask_log: DataFrame) -> DataFrame:
     """A user and an assistant message for each turn, under ids that are the same on every run."""
-
-    def message(role: str, content: Column, grounded: Column, chunk_ids: Column, technology_ids: Column) -> Column:
-        return F.struct(
-            F.lit(role).alias("message_role"),
-            "session_id",
-            content.alias("content"),
-            grounded.alias("grounded"),
-            chunk_ids.alias("cited_chunk_ids"),
-            technology_ids.alias("technology_ids"),
-        )
-
-    pair = F.array(
-        message("user", strip("question"), F.lit(None).cast("boolean"), text_list(), text_list()),
-        message("assistant", or_empty("answer"), has_hits(), hit_chunk_ids(), hit_technology_ids()),
+    turns = conversation_turns(ask_log).select(
+        "request_id",
+        "session_id",
+        "requested_at",
+        strip("question").alias("question"),
+        or_empty("answer").alias("answer"),
+        *request_columns("citation_flag", "chunk_ids", "technology_ids"),
     )
-    rows = conversation_turns(ask_log).select(
+    both = F.array(
+        _message("user", F.col("question"), F.lit(None), text_list(), text_list()),
+        _message("assistant", *map(F.col, ("answer", "citation_flag", "chunk_ids", "technology_ids"))),
+    )
+    rows = turns.distinct().select(
         F.col("request_id").alias("interaction_id"),
-        F.inline(pair),
+        F.inline(both),
         F.col("requested_at").alias("created_at"),
         utc_date("requested_at").alias("created_date"),
     )
-    return rows.distinct().withColumn("message_id", F.concat_ws(":", "interaction_id", "message_role"))
+    return rows.withColumn("message_id", F.concat_ws(":", "interaction_id", "message_role"))
 
 
 def checked_feedback(feedback_log: DataFrame) -> DataFrame:
@@ -178,3 +176,14 @@ def session_bundles(
         "entry_text",
         "created_at",
     )
+
+
+def _message(role: str, content: Column, grounded: Column, chunk_ids: Column, technology_ids: Column) -> Column:
+    return F.struct(
+        F.lit(role).alias("message_role"),
+        "session_id",
+        content.alias("content"),
+        grounded.alias("grounded"),
+        chunk_ids.alias("cited_chunk_ids"),
+        technology_ids.alias("technology_ids"),
+    )

@@ -79,8 +79,8 @@ class MinedFlows:
         steps = keyed.select(label, "keys", F.posexplode("keys").alias("index", "here"))
         steps = steps.select(label, "here", F.get("keys", F.col("index") + 1).alias("next")).dropna(subset="next")
         mentioned = self.stages.select("stage_key", "mentions.technology_id")
-        steps = lookup(steps, mentioned.toDF("here", "senders"), "here", "inner")
-        return lookup(steps, mentioned.toDF("next", "receivers"), "next", "inner")
+        sending = lookup(steps, mentioned.toDF("here", "senders"), "here", "inner").drop("here")
+        return lookup(sending, mentioned.toDF("next", "receivers"), "next", "inner", keys_from=steps)
 
 
 def mine_flows(bronze_relation: DataFrame, dictionary: DataFrame) -> MinedFlows:
@@ -95,7 +95,7 @@ def mine_flows(bronze_relation: DataFrame, dictionary: DataFrame) -> MinedFlows:
         )
     )
     stages = fragments.select(F.explode("stages").alias("stage_text")).distinct()
-    stages = stages.withColumn("stage_key", fingerprint("stage_text"))
+    stages = materialize(stages.withColumn("stage_key", fingerprint("stage_text")))
 
     span = F.struct("start", "end", "technology_id", "term").alias("span")
     longest_first = F.sort_array(F.collect_list(F.struct(-F.length("term"), "term", span)))["span"]

@@ -5,19 +5,20 @@ lost executor costs one step rather than the whole run.
 """
 
 from functools import partial
-from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lorelake.operators import kernels
 from lorelake.operators.frames import spread, union_all
 from lorelake.operators.gold import FLOWS_TO
 from lorelake.operators.joins import lookup
 from lorelake.session import concurrently
-from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 
-EDGES_PER_LANE = 50_000
+EDGES_PER_LANE = 5_000
+MAX_REMNANT_LINKS = 100_000
 _MAX_STACKED_STEPS = 12
 
 
@@ -36,7 +37,7 @@ def downstream_reach(relations: DataFrame, technologies: DataFrame, origins: Dat
     )
     spark = edges.sparkSession
     (jumps, chain_links), (frontier, improved) = concurrently(
-        spark, partial(_stored, unbranched.filter(F.col("length") == 1)), partial(_stored, starts)
+        spark, partial(materialize_counted, unbranched.filter(F.col("length") == 1)), partial(materialize_counted, starts)
     )
 
     reached, new_jumps = [frontier], chain_links
@@ -61,19 +62,21 @@ def clusters(relations: DataFrame, technologies: DataFrame) -> DataFrame:
     """The connected components, ignoring direction, each named after its smallest technology id.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into the neighbour with
-    the lowest hash until no link is left. The graph shrinks by a constant factor per step, however
-    long its chains and however large its hubs are.
+    the lowest hash. The graph shrinks by a constant factor per step, however long its chains and
+    however large its hubs are, until what is left of it is small enough to finish in one go.
     """
-    links, remaining = _stored(_undirected(_edges(relations, technologies)))
+    links, remaining = materialize_counted(_undirected(_edges(relations, technologies)))
     merges = []
-    for seed in count():
-        if not remaining:
+    while remaining:
+        if merges and remaining <= MAX_REMNANT_LINKS:
+            merges.append(materialize(links.groupBy().applyInArrow(kernels.connected_groups, "node long, group long")))
             break
-        merges.append(_merge_targets(links, seed))
+        merges.append(_merge_targets(links, seed=len(merges)))
+        moved = links
         for end in ("src", "dst"):
-            moved = lookup(links, merges[-1].withColumnRenamed("node", end), end, "inner")
-            links = moved.drop(end).withColumnRenamed("group", end)
-        links, remaining = _stored(_undirected(links))
+            moved = lookup(moved, merges[-1].withColumnRenamed("node", end), end, "inner", keys_from=links)
+            moved = moved.drop(end).withColumnRenamed("group", end)
+        links, remaining = materialize_counted(_undirected(moved))
 
     members = _nodes(technologies).withColumn("group", F.col("node"))
     if merges:
@@ -136,19 +139,14 @@ def _edges(relations: DataFrame, technologies: DataFrame) -> DataFrame:
     """The distinct ``src``, ``dst`` pairs of two different, known technologies."""
     pairs = relations.select("source_technology_id", "target_technology_id")
     for id_column, end in zip(pairs.columns, ("src", "dst")):
-        pairs = lookup(pairs, _nodes(technologies).toDF(id_column, end), id_column, "inner")
+        pairs = lookup(pairs, _nodes(technologies).toDF(id_column, end), id_column, "inner", keys_from=relations)
     return pairs.select("src", "dst").filter("src != dst").distinct()
 
 
-def _stored(frame: DataFrame) -> tuple[DataFrame, int]:
-    stored, seen = materialize_measured(frame, rows=F.count("*"))
-    return stored, seen["rows"]
-
-
 def _closer(edges: DataFrame, frontier: DataFrame, reached: DataFrame) -> tuple[DataFrame, int]:
     """The nodes that one more edge from the frontier brings closer to an origin than they were."""
     offers = lookup(edges, frontier.withColumnRenamed("node", "src"), "src", "inner")
-    return _stored(
+    return materialize_counted(
         union_all([offers.selectExpr("origin", "dst AS node", "hops + length AS offer"), reached])
         .groupBy("origin", "node")
         .agg(F.min("offer").alias("hops"), F.min("hops").alias("before"))
@@ -160,7 +158,7 @@ def _closer(edges: DataFrame, frontier: DataFrame, reached: DataFrame) -> tuple[
 def _doubled(jumps: DataFrame, longest: int) -> tuple[DataFrame, int]:
     """Two jumps in a row as one. A jump beyond ``longest`` could only be going around a cycle."""
     onward = lookup(jumps.toDF("src", "via", "length"), jumps.selectExpr("src AS via", "dst"), "via", "inner")
-    return _stored(onward.selectExpr("src", "dst", "2 * length AS length").filter(f"src != dst AND length <= {longest}"))
+    return materialize_counted(onward.selectExpr("src", "dst", "2 * length AS length").filter(f"src != dst AND length <= {longest}"))
 
 
 def _undirected(links: DataFrame) -> DataFrame:

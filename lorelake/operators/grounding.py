@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lorelake.functions.text import fingerprint, or_empty, squeeze
 from lorelake.operators import kernels
-from lorelake.operators.frames import top_per_group, union_all
+from lorelake.operators.frames import bind, union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ranking import best_chunks
 from lorelake.operators.search import question_terms, tokenized
@@ -110,7 +110,7 @@ def _reaching(questions: DataFrame, corpus: DataFrame, threshold: float) -> Data
 
     # A search scores at least its strongest token's best weight and at most the sum of all of them.
     champions = materialize(_champions(searches, corpus))
-    ceilings = champions.filter(F.col("place") == 1).select("token", "weight")
+    ceilings = champions.groupBy("token").agg(F.max("weight").alias("weight"))
     bounded, seen = materialize_measured(
         lookup(searches.withColumn("token", F.explode("terms.token")), ceilings, "token", "inner")
         .groupBy(*searches.columns)
@@ -122,7 +122,8 @@ def _reaching(questions: DataFrame, corpus: DataFrame, threshold: float) -> Data
 
     # The few chunks that are best for some token settle most of the rest; all chunks, the remainder.
     undecided = bounded.filter(~F.col("certain")).select(*searches.columns)
-    for candidates in (corpus.join(champions, "chunk_id", "semi"), corpus) if seen["undecided"] else ():
+    strongest = corpus.join(champions.select("chunk").distinct(), F.xxhash64("chunk_id") == F.col("chunk"), "semi")
+    for candidates in (strongest, corpus) if seen["undecided"] else ():
         best = best_chunks(undecided, candidates, kernels.bm25, 1)
         passed.append(materialize(best.filter(F.col("score") >= threshold).select("question_id")))
         undecided = undecided.join(passed[-1], "question_id", "anti")
@@ -130,14 +131,20 @@ def _reaching(questions: DataFrame, corpus: DataFrame, threshold: float) -> Data
 
 
 def _champions(searches: DataFrame, corpus: DataFrame) -> DataFrame:
-    """For each searched token, the chunks in which it has the highest ``weight``."""
-    vocabulary = searches.select(F.inline("terms"), "mean_length").distinct()
-    occurrences = corpus.select("chunk_id", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
-    weight = kernels.term_weight(F.col("idf"), F.count("*"), F.col("length"), F.col("mean_length"))
-    weights = (
-        lookup(occurrences, vocabulary, "token", "inner")
-        .groupBy("token", "chunk_id", "idf", "length", "mean_length")
-        .agg(weight.alias("weight"))
-        .select("token", "chunk_id", "weight")
+    """For each searched token and each of a few slices of the corpus, its best ``weight`` and ``chunk`` hash."""
+    # In a sorted token list, the ends of the runs give the term frequencies without a shuffle.
+    run_ends = F.array_compact(F.transform("ordered", lambda token, i: F.when(~token.eqNullSafe(F.get("ordered", i + 1)), i)))
+    runs = bind(bind(corpus, ordered=F.sort_array("tokens")), ends=run_ends)
+    postings = runs.select("*", F.posexplode("ends").alias("run", "end")).selectExpr(
+        "xxhash64(chunk_id) AS chunk",
+        "ordered[end] AS token",
+        "end - coalesce(get(ends, run - 1), -1) AS frequency",
+        "size(ordered) AS length",
+    )
+    vocabulary = materialize(searches.select(F.inline("terms"), "mean_length").distinct())
+    weight = kernels.term_weight(*map(F.col, ("idf", "frequency", "length", "mean_length")))
+    return (
+        lookup(postings, vocabulary, "token", "inner")
+        .groupBy("token", F.pmod("chunk", F.lit(_CHAMPIONS_PER_TOKEN)).alias("slice"))
+        .agg(F.max(weight).alias("weight"), F.max_by("chunk", weight).alias("chunk"))
     )
-    return top_per_group(weights, "token", [F.desc("weight"), "chunk_id"], _CHAMPIONS_PER_TOKEN, "place")

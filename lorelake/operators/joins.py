@@ -2,41 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lorelake.session import shuffle_partitions
 
-# At most this many keys are salted, each over at most this many tasks.
-MAX_HOT_KEYS = 1000
-MAX_LANES = 1024
+# At most this many keys are salted, each over at most this many lanes.
+MAX_LANES = 1000
 
+_BYTES_PER_KEY_HASH = 32
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``dimension`` that has one or a few rows per key.
 
-    Skew can't hurt while either side is within the session's broadcast limit. Beyond it, a pass
-    over the keys finds the frequent ones; their rows are dealt over many lanes and only their
-    dimension rows are copied to each lane. ``how`` is inner, left, semi or anti.
+    ``how`` is inner, left, semi or anti. A dimension within the session's broadcast limit is
+    broadcast, and then skew can't hurt. For a larger one, the keys of ``rows`` are scanned first:
+
+    * the rows of frequent keys are dealt over many lanes, and only their partners are copied to each;
+    * if there are few rows, their key hashes thin the dimension out before it is shuffled.
+
+    Where ``rows`` is costly, pass as ``keys_from`` a cheaper frame that it takes its keys from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if within_broadcast_limit(dimension) or within_broadcast_limit(rows):
-        return rows.join(dimension, keys, how)
+    if within_broadcast_limit(dimension):
+        return rows.join(F.broadcast(dimension), keys, how)
 
-    partitions = shuffle_partitions(rows.sparkSession)
-    lanes = min(4 * partitions, MAX_LANES)
-    key_hash = F.xxhash64(*keys)
-    share = 1 / min(4 * partitions, MAX_HOT_KEYS)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0])
+    # Hashing the keys as text gives equal hashes also where the two sides differ in integer width.
+    spark, key_hash = rows.sparkSession, F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    lanes = min(4 * shuffle_partitions(spark), MAX_LANES)
+    hashes, counted = (rows if keys_from is None else keys_from).select(key_hash.alias("_key")), Observation()
+    is_hot = key_hash.isin(hashes.observe(counted, F.count("*").alias("rows")).freqItems(["_key"], 1 / lanes).first()[0])
+    if counted.get["rows"] * _BYTES_PER_KEY_HASH <= _broadcast_limit(spark):
+        dimension = dimension.join(F.broadcast(hashes), key_hash == F.col("_key"), "semi")
 
     # The partition id spreads exact copies too, and unlike a random salt it is stable on a retry.
     lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
     dealt = rows.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
     copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
 def within_broadcast_limit(frame: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether a frame's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size is Spark's own figure: measured for a stored table, and far too high for a join. So
+    store a derived dimension first if it may well be small.
+    """
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= _broadcast_limit(frame.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,14 +1,18 @@
-"""Array arithmetic that search tasks run on one bounded block of questions and chunks at a time.
+"""Array arithmetic that Spark tasks run on one bounded block of rows at a time.
 
-This module imports nothing from the library and travels with the tasks, so executors need only
-NumPy and Arrow.
+This module imports nothing from the library and travels with the tasks, so the library needn't be
+installed on the executors.
 """
 
+import sys
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Given questions and chunks, a scorer returns the function that scores a range of those questions
 # against all the chunks. A pair that is no match at all scores minus infinity.
@@ -71,6 +75,13 @@ def best_matches(scorer: Scorer, k: int, questions: pa.Table, chunks: pa.Table)
     )
 
 
+def nearest_cells(means: np.ndarray, vectors: pa.Array) -> pa.Array:
+    """For each vector, the row of ``means`` that points most nearly its way."""
+    units = unit_rows(vectors)
+    directions = means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)
+    return pa.array(np.concatenate([(units[rows] @ directions.T).argmax(axis=1) for rows in _blocks(len(units), len(means))]))
+
+
 def promising_cells(means: np.ndarray, sizes: np.ndarray, k: int, coverage: float, vectors: pa.Array) -> pa.Array:
     """For each vector, the fewest cells expected to hold ``coverage`` of its ``k`` nearest chunks.
 
@@ -93,6 +104,17 @@ def promising_cells(means: np.ndarray, sizes: np.ndarray, k: int, coverage: floa
     return pa.array(chosen, pa.list_(pa.int64()))
 
 
+def connected_groups(links: pa.Table) -> pa.Table:
+    """Each ``node`` of a few ``src``, ``dst`` links with the smallest node connected to it, its ``group``."""
+    nodes, ends = np.unique(np.concatenate([links["src"], links["dst"]]), return_inverse=True)
+    ends, group = ends.reshape(2, -1), np.arange(len(nodes))
+    while (group[ends[0]] != group[ends[1]]).any():
+        np.minimum.at(group, group[ends].max(axis=0), group[ends].min(axis=0))
+        while (group != group[group]).any():
+            group = group[group]
+    return pa.table({"node": nodes, "group": nodes[group]})
+
+
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Equally long, non-zero vectors as the rows of a matrix, scaled to length one."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lorelake.functions.arrays import number_list
 from lorelake.functions.numbers import padded_id
 from lorelake.operators.joins import lookup
 from lorelake.storage.scratch import materialize_measured
@@ -27,8 +28,7 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, st
         for run, first_slot, size in sorted(runs.groupBy("_run").agg(F.min("_slot"), F.count("*")).collect()):
             shifts[run] = start - first_slot
             start += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_run")]
-    return runs.select((F.col("_slot") + shift).alias(name), *frame.columns)
+    return runs.select((F.col("_slot") + number_list(shifts)[F.col("_run")]).alias(name), *frame.columns)
 
 
 def with_stable_id(frame: DataFrame, order: Sequence[str], name: str, prefix: str) -> DataFrame:

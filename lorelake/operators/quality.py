@@ -28,10 +28,11 @@ SECRET_PATTERNS = {
 
 def with_known_ends(edges: DataFrame, technologies: DataFrame) -> DataFrame:
     """Add ``unknown_source`` and ``unknown_target``: whether the dimension lacks that endpoint."""
+    marked = edges
     for end in ("source", "target"):
         known = technologies.select("technology_id", F.lit(False)).toDF(f"{end}_technology_id", f"unknown_{end}")
-        edges = lookup(edges, known, f"{end}_technology_id").fillna({f"unknown_{end}": True})
-    return edges
+        marked = lookup(marked, known, f"{end}_technology_id", keys_from=edges).fillna({f"unknown_{end}": True})
+    return marked
 
 
 def edge_rules() -> dict[str, Column]:
@@ -53,7 +54,8 @@ def relation_violations(relations: DataFrame, technologies: DataFrame) -> DataFr
         .agg(F.min("relation_key").alias("first_key"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    marked = with_known_ends(lookup(relations.select("relation_key", *EDGE_KEY), originals, EDGE_KEY), technologies)
+    marked = with_known_ends(relations.select("relation_key", *EDGE_KEY), technologies)
+    marked = lookup(marked, originals, EDGE_KEY, keys_from=relations)
     repeated = F.col("relation_key") > F.col("first_key")
     return broken_rules(marked, ["relation_key"], {**edge_rules(), "repeated_edge": repeated})
 

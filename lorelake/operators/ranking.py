@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +15,6 @@ from lorelake.operators.frames import spread, top_per_group
 from lorelake.operators.joins import lookup
 from lorelake.storage.scratch import materialize, materialize_measured
 
-cloudpickle.register_pickle_by_value(kernels)
-
 MAX_BROADCAST_QUESTIONS = 20_000
 MAX_BROADCAST_BYTES = 32 << 20
 QUESTIONS_PER_TILE = 10_000

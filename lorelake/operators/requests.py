@@ -1,17 +1,22 @@
 """The request log as facts. Copies of a request are equal throughout and always count once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.arrays import sorted_set
-from lorelake.functions.requests import has_hits, hit_chunk_count, hit_chunk_ids, hit_technology_ids, question_fault
+from lorelake.functions.requests import (
+    has_hits,
+    hit_chunk_count,
+    hit_chunk_ids,
+    hit_technology_ids,
+    question_fault,
+    succeeded,
+)
 from lorelake.functions.times import cut_to_millis, utc_date
 from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position
-from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.schemas import MART
 
 ARRIVAL_ORDER = ("logged_at", "request_id")
 MEASURES = ("status", "latency_ms", "retrieved_chunk_count", "citation_flag")
@@ -45,70 +50,63 @@ def request_detail(ask_log: DataFrame, scores: DataFrame) -> DataFrame:
     return rated.select(*DETAIL_COLUMNS)
 
 
-def screen_requests(requests: DataFrame, technologies: DataFrame) -> DataFrame:
-    """Resolve the ``technology_ids`` of distinct requests and say which can't be recorded.
-
-    The ids and ``question_fault`` give way to ``technology_keys``, ``unknown_ids`` and ``reason``,
-    which is null for a sound request.
-    """
-    kept = [name for name in requests.columns if name not in ("technology_ids", "question_fault")]
-    grounded = requests.withColumn("technology_id", F.explode_outer("technology_ids")).drop("technology_ids")
-    unknown = F.when(F.col("technology_key").isNull(), F.col("technology_id"))
-    reason = F.coalesce("question_fault", F.when(F.size("unknown_ids") > 0, "unknown_technology"))
+def rejections(requests: DataFrame, technologies: DataFrame) -> DataFrame:
+    """One row per request that can't be recorded, with ``reason`` and ``unknown_ids``."""
+    cited = requests.select("request_id", "request_date", F.explode("technology_ids").alias("technology_id"))
+    unknown = lookup(cited, technologies.select("technology_id"), "technology_id", "anti")
+    unusable = requests.select("request_id", "request_date", "question_fault").dropna(subset="question_fault")
     return (
-        lookup(grounded, technologies.select("technology_id", "technology_key"), "technology_id")
-        .groupBy(*kept, "question_fault")
+        union_all([unknown, unusable])
+        .groupBy("request_id", "request_date")
         .agg(
-            F.sort_array(F.collect_list("technology_key")).alias("technology_keys"),
-            F.sort_array(F.collect_list(unknown)).alias("unknown_ids"),
+            F.coalesce(F.min("question_fault"), F.lit("unknown_technology")).alias("reason"),
+            F.sort_array(F.collect_set("technology_id")).alias("unknown_ids"),
         )
-        .select(*kept, "technology_keys", reason.alias("reason"), "unknown_ids")
     )
 
 
-def rejections(screened: DataFrame) -> DataFrame:
-    """The screened requests that can't be recorded, with the reason."""
-    return screened.dropna(subset="reason").select("request_id", "request_date", "reason", "unknown_ids")
-
-
 def grounding_pairs(ask_log: DataFrame) -> DataFrame:
     """The distinct pairs of a request and a technology id among its hits."""
-    ids = F.flatten(F.array_compact("hits.technology_ids"))
-    return ask_log.select("request_id", F.explode(ids).alias("technology_id")).dropna().distinct()
+    requests = distinct_requests(ask_log, "technology_ids")
+    return requests.select("request_id", F.explode("technology_ids").alias("technology_id"))
 
 
 def grounding_drift(ask_log: DataFrame, chunks: DataFrame) -> DataFrame:
     """The requests whose logged technologies aren't those that their chunks carry today."""
     cited = distinct_requests(ask_log, "technology_ids", "chunk_ids").select(
-        "request_id", "technology_ids", F.explode_outer(F.array_distinct("chunk_ids")).alias("chunk_id")
+        "request_id", "technology_ids", F.posexplode_outer(F.array_distinct("chunk_ids")).alias("index", "chunk_id")
     )
+    # The logged ids ride on a request's first row only, to be shuffled once and not once per hit.
+    cited = cited.select("request_id", "chunk_id", F.when(F.zeroifnull("index") == 0, F.col("technology_ids")).alias("logged"))
     today = chunks.select("chunk_id", sorted_set("technology_ids").alias("carried"))
     return (
         lookup(cited, today, "chunk_id")
-        .groupBy("request_id", "technology_ids")
+        .groupBy("request_id")
         .agg(
+            F.max("logged").alias("logged"),
             sorted_set(F.flatten(F.collect_list("carried"))).alias("current"),
             (F.count("chunk_id") - F.count("carried")).cast("int").alias("missing_chunks"),
         )
-        .filter(F.col("technology_ids") != F.col("current"))
+        .filter(F.col("logged") != F.col("current"))
         .select(
             "request_id",
-            F.array_except("technology_ids", "current").alias("only_logged"),
-            F.array_except("current", "technology_ids").alias("only_current"),
+            F.array_except("logged", "current").alias("only_logged"),
+            F.array_except("current", "logged").alias("only_current"),
             "missing_chunks",
         )
     )
 
 
-def not_yet_stored(batch: DataFrame, stored: Sequence[DataFrame], key: str, day: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key`` is in none of the ``stored`` tables, as a scratch table.
-
-    A copy has the date of its original, so only the stored rows of the batch's own dates are read.
-    The cost follows the batch and its lateness, not the length of the history.
-    """
-    batch, seen = materialize_measured(batch, days=F.collect_set(F.col(day).cast("string")))
-    if not (stored and seen["days"]):
-        return batch
-    same_days = F.expr(f"{day} IN ({', '.join(f'DATE {value!r}' for value in seen['days'])})")
-    known = union_all(table.filter(same_days).select(key) for table in stored)
-    return materialize(batch.join(known, key, "anti").select(*batch.columns))
+def interaction_facts(ask_log: DataFrame, scores: DataFrame) -> DataFrame:
+    """The successful requests in the layout of the interaction fact, which keeps no question text."""
+    interactions = ask_log.filter(succeeded()).select(
+        "request_id",
+        cut_to_millis("requested_at").alias("occurred_at"),
+        F.length("question").alias("question_length"),
+        hit_chunk_count().alias("retrieved_chunk_count"),
+        has_hits().alias("answer_grounded"),
+        F.col("latency_ms").alias("response_latency_ms"),
+        F.get("hits.source_id", 0).alias("source_id"),
+    )
+    rated = interactions.distinct().join(scores, "request_id", "left").withColumnRenamed("request_id", "interaction_id")
+    return rated.select(*MART["fact_ai_interaction"].names)

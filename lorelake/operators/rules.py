@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.errors import require
-from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 
 
@@ -26,10 +25,14 @@ def dangling(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFra
     return lookup(rows, parents.select(*key).distinct(), key, "anti")
 
 
-def differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """The rows that two tables hold different numbers of times, with ``actual``'s ``surplus`` of them."""
-    signed = union_all([expected.withColumn("surplus", F.lit(-1)), actual.withColumn("surplus", F.lit(1))])
-    return signed.groupBy(*expected.columns).agg(F.sum("surplus").alias("surplus")).filter(F.col("surplus") != 0)
+def require_same_rows(expected: DataFrame, actual: DataFrame, problem: str) -> None:
+    """Raise a :class:`GateError` unless both tables hold the same rows in the columns of ``expected``.
+
+    Row hashes are added on one side and subtracted on the other, which needs no shuffle of rows.
+    """
+    row_hash = F.xxhash64(*expected.columns).cast("decimal(20,0)")
+    signed = expected.select(row_hash.alias("hash")).union(actual.select(-row_hash))
+    require(not signed.agg(F.sum("hash")).first()[0], problem)
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

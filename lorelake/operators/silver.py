@@ -7,6 +7,7 @@ from lorelake.functions.flows import plain_arrow_pieces
 from lorelake.functions.names import claim_key
 from lorelake.functions.text import or_null
 from lorelake.operators.joins import lookup
+from lorelake.storage.scratch import materialize
 
 DEFAULT_SOURCE = "SRC001"
 AMBIGUOUS = "ambiguous_flow_fragment"
@@ -35,23 +36,29 @@ def resolved_claims(bronze_technology: DataFrame, aliases: DataFrame) -> DataFra
     Of the spellings that share a key there, the one extracted first stands for all. An alias then
     replaces it by its canonical name.
     """
-    first_spellings = (
-        bronze_technology.select(
-            "extract_record_id",
-            F.trim("technology_raw").alias("spelling"),
-            F.trim("category_raw").alias("category_raw"),
-            F.upper(F.trim("evidence_type")).alias("evidence_type"),
-            source_or_default(),
-        )
-        .filter(F.col("spelling") != "")
-        .groupBy(claim_key("spelling").alias("name_key"), *_CLAIM_CONTEXT)
-        .agg(F.min(F.struct("extract_record_id", "spelling"))["spelling"].alias("spelling"))
+    claims = bronze_technology.select(
+        "extract_record_id",
+        F.trim("technology_raw").alias("spelling"),
+        F.trim("category_raw").alias("category_raw"),
+        F.upper(F.trim("evidence_type")).alias("evidence_type"),
+        source_or_default(),
+    ).filter(F.col("spelling") != "")
+    targets = alias_keys(aliases).withColumn("canonical_key", claim_key("canonical_name"))
+
+    # Grouping an alias under the key of its canonical name brings together all rows that can end
+    # up with one name, so a single shuffle does. The configuration bounds the collected set.
+    first_plain = F.min(F.when(F.col("canonical_name").isNull(), F.struct("extract_record_id", "spelling")))
+    groups = (
+        lookup(claims.withColumn("name_key", claim_key("spelling")), targets, "name_key")
+        .groupBy(F.coalesce("canonical_key", "name_key"), *_CLAIM_CONTEXT)
+        .agg(F.collect_set("canonical_name").alias("canonical"), first_plain["spelling"].alias("plain"))
     )
-    status = F.when(F.count("canonical_name") > 0, "alias_resolved").otherwise("normalized_raw")
+    name = F.explode(F.array_union("canonical", F.array("plain"))).alias("technology_name")
+    status = F.when(F.array_contains("canonical", F.col("technology_name")), "alias_resolved").otherwise("normalized_raw")
     return (
-        lookup(first_spellings, alias_keys(aliases), "name_key")
-        .groupBy(F.coalesce("canonical_name", "spelling").alias("technology_name"), *_CLAIM_CONTEXT)
-        .agg(status.alias("resolution_status"))
+        groups.select(name, *_CLAIM_CONTEXT, "canonical")
+        .dropna(subset="technology_name")
+        .select("technology_name", *_CLAIM_CONTEXT, status.alias("resolution_status"))
     )
 
 
@@ -68,22 +75,26 @@ def single_arrow_relations(bronze_relation: DataFrame, aliases: DataFrame, techn
     technology keep a null id.
     """
     pieces = plain_arrow_pieces("flow_text")
-    relations = (
+    fragments = (
         bronze_relation.select(source_or_default(), "extract_record_id", F.trim("flow_fragment_raw").alias("flow_text"))
         .filter(F.col("flow_text") != "")
         .withColumn("ends", F.when(F.size(pieces) == 2, pieces))
+        .withColumns({"source": F.get("ends", 0), "target": F.get("ends", 1)})
+    )
+    spellings = fragments.select(F.explode("ends").alias("piece")).distinct().withColumn("name_key", claim_key("piece"))
+    named = lookup(spellings, alias_keys(aliases), "name_key").select(
+        "piece", F.coalesce("canonical_name", "piece").alias("technology_name")
     )
-    canonical = alias_keys(aliases)
-    ends = []
-    for index, role in enumerate(("source", "target")):
-        piece, name, technology_id = F.get("ends", index), f"{role}_technology_name", f"{role}_technology_id"
-        named = lookup(relations.withColumn("name_key", claim_key(piece)), canonical, "name_key")
-        named = named.withColumn(name, F.coalesce("canonical_name", piece)).drop("name_key", "canonical_name")
-        relations = lookup(named, technologies.select("technology_name", "technology_id").toDF(name, technology_id), name)
-        ends += [name, technology_id]
+    resolved = lookup(named, technologies.select("technology_name", "technology_id"), "technology_name")
+    resolved = materialize(resolved.select("piece", "technology_name", "technology_id"))
+
+    relations, ends = fragments.drop("ends"), []
+    for role in ("source", "target"):
+        ends += [f"{role}_technology_name", f"{role}_technology_id"]
+        relations = lookup(relations, resolved.toDF(role, *ends[-2:]), role, keys_from=fragments)
 
     status = (
-        F.when(F.col("ends").isNull(), AMBIGUOUS)
+        F.when(F.col("source").isNull(), AMBIGUOUS)
         .when(F.col("source_technology_id").isNull() | F.col("target_technology_id").isNull(), "unresolved_technology")
         .otherwise("resolved")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators.frames import spread
-from lorelake.operators.joins import lookup
+from lorelake.operators.joins import lookup, within_broadcast_limit
+from lorelake.storage.scratch import materialize
 
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 
@@ -38,12 +39,12 @@ def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     )
     end = F.col("start") + F.col("_size")
     pieces = (
-        encoded.join(places.hint("shuffle_hash"), "_text")
+        encoded.join(places.hint("merge"), "_text")
         .select(*labels, "_bytes", F.inline("_places"))
         .filter(end <= F.length("_bytes"))
         .select(*labels, "start", end.alias("end"), _piece(F.col("_size")).cast("string").alias("term"))
     )
-    return lookup(pieces, terms, "term", "inner")
+    return lookup(pieces if within_broadcast_limit(terms) else materialize(pieces), terms, "term", "inner")
 
 
 def nested_pairs(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -1,26 +1,23 @@
 """Approximate vector search: chunks are clustered into cells and a question probes only a few."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lorelake.functions.arrays import number_list
 from lorelake.functions.vectors import DIMENSIONS
 from lorelake.operators import kernels
-from lorelake.operators.frames import spread
 from lorelake.operators.ranking import best_chunks_in_cells
 from lorelake.operators.search import HITS, with_usable_vector
-from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 
-# Bounds the cell table, which every search task holds in memory.
+# Bounds the table of cells, which is collected and which every task holds in memory.
 MAX_CELLS = 8192
 SAMPLES_PER_CELL = 40
 
@@ -37,41 +34,51 @@ class VectorIndex:
 
         ``coverage`` is the share of the true neighbours to aim for; the aim errs on the safe side.
         """
-        cells = self.cells.orderBy("cell").limit(MAX_CELLS).collect()
+        probes, seen = materialize_measured(self.probes(questions, k, coverage), cells=F.collect_set("cell"))
+        probed = self.vectors.filter(f"cell IN ({', '.join(map(str, seen['cells'])) or 'NULL'})")
+        return best_chunks_in_cells(probes, probed, kernels.cosine, k)
+
+    def probes(self, questions: DataFrame, k: int, coverage: float) -> DataFrame:
+        """A row for each question with a usable vector and each ``cell`` that it will search."""
+        cells = self.cells.collect()
         asked = with_usable_vector(questions, "question_vector", len(cells[0].mean) if cells else 0)
         means, sizes = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells])
-        choose = partial(kernels.promising_cells, means, sizes, k, coverage)
+        places = _per_vector(partial(kernels.promising_cells, means, sizes, k, coverage), "array<bigint>")
+        return asked.select("question_id", "vector", F.explode(places).alias("place")).select(
+            "question_id", "vector", number_list(cell.cell for cell in cells)[F.col("place")].alias("cell")
+        )
 
-        @F.arrow_udf("array<bigint>")
-        def places(vectors: pa.Array) -> pa.Array:
-            return choose(vectors)
 
-        cell_ids = F.from_json(F.lit(str([cell.cell for cell in cells])), "array<int>")
-        probes = asked.select("question_id", "vector", F.explode(places("vector")).alias("place"))
-        probes, seen = materialize_measured(
-            probes.select("question_id", "vector", cell_ids[F.col("place")].alias("cell")), cells=F.collect_set("cell")
-        )
-        return best_chunks_in_cells(probes, self.vectors.filter(F.col("cell").isin(*seen["cells"])), kernels.cosine, k)
-
-
-def build_vector_index(chunks: DataFrame, dimensions: int = DIMENSIONS, seed: int = 7) -> VectorIndex:
-    """Cluster the usable vectors into about as many cells as there are vectors in each."""
-    vectors = with_usable_vector(chunks, "content_vector", dimensions).select("chunk_id", "vector")
-    total = vectors.count()
-    cell_count = min(math.isqrt(total), MAX_CELLS)
-    vectors = Normalizer(inputCol="raw", outputCol="unit").transform(vectors.withColumn("raw", array_to_vector("vector")))
-
-    if cell_count < 2:
-        placed = vectors.withColumn("cell", F.lit(0))
-    else:
-        # Only the centres are learned from a sample, drawn by hash so that input order can't matter.
-        sample = vectors.filter(F.pmod(F.xxhash64("chunk_id"), F.lit(total)) < SAMPLES_PER_CELL * cell_count)
-        sample = spread(sample, "chunk_id").sortWithinPartitions("chunk_id")
-        kmeans = KMeans(featuresCol="unit", predictionCol="cell", k=cell_count, initMode="random", maxIter=6, seed=seed)
-        placed = kmeans.fit(sample).transform(vectors)
-
-    placed = materialize(placed.select("cell", "chunk_id", "vector", "unit"))
-    cells = placed.groupBy("cell").agg(
-        F.count("*").alias("size"), vector_to_array(Summarizer.mean(F.col("unit"))).alias("mean")
-    )
-    return VectorIndex(placed.drop("unit").orderBy("cell", "chunk_id"), cells)
+def build_vector_index(chunks: DataFrame, dimensions: int = DIMENSIONS, refinements: int = 2) -> VectorIndex:
+    """Cluster the usable vectors by spherical k-means into about as many cells as each then holds.
+
+    Every vector is indexed. Only the centres are refined on a sample, which is drawn by hash so
+    that the input order can't matter.
+    """
+    usable = with_usable_vector(chunks, "content_vector", dimensions).select("chunk_id", "vector")
+    vectors, total = materialize_counted(usable)
+    cell_count, lot = min(math.isqrt(total), MAX_CELLS), F.xxhash64("chunk_id") / 2.0**64 + 0.5
+    sample = materialize(vectors.filter(lot * total <= SAMPLES_PER_CELL * cell_count))
+
+    def placed(rows: DataFrame, centres: list[list[float]]) -> DataFrame:
+        return rows.withColumn("cell", _per_vector(partial(kernels.nearest_cells, np.array(centres)), "bigint"))
+
+    centres = [row.vector for row in sample.orderBy(lot).take(cell_count)]
+    for _ in range(refinements):
+        centres = [cell.mean for cell in sorted(_cells(placed(sample, centres), dimensions).collect())]
+    indexed = materialize(placed(vectors, centres))
+    return VectorIndex(indexed.orderBy("cell", "chunk_id"), _cells(indexed, dimensions))
+
+
+def _cells(placed: DataFrame, dimensions: int) -> DataFrame:
+    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm"
+    mean = f"array({', '.join(f'avg(vector[{axis}] / norm)' for axis in range(dimensions))}) AS mean"
+    return placed.selectExpr("cell", "vector", norm).groupBy("cell").agg(F.count("*").alias("size"), F.expr(mean))
+
+
+def _per_vector(kernel: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
+    @F.arrow_udf(data_type)
+    def apply(vectors: pa.Array) -> pa.Array:
+        return kernel(vectors)
+
+    return apply("vector")

@@ -93,3 +93,17 @@ def _report(reports: TableStore, name: str, rows: DataFrame, strict: bool, faili
     if strict:
         require_none(stored if failing is None else stored.filter(failing), f"{name} in {reports.root} has failures")
     return stored
+
+
+# The audits that can fail, each with the input tables that it takes.
+AUDITS = {
+    "mart": (verify_mart, ("mart_technology", "mart_relation", "ask_log")),
+    "relations": (gate_relations, ("mart_relation", "mart_technology")),
+    "registries": (lint_registries, ("workspace_files",)),
+    "diagrams": (lint_diagrams, ("workspace_files",)),
+    "secrets": (scan_secrets, ("workspace_files",)),
+    "locks": (check_locks, ("workspace_files",)),
+    "snapshot-headers": (check_snapshot_headers, ("workspace_files",)),
+    "snapshot-counts": (check_snapshot_counts, ("workspace_files",)),
+    "chunk-evidence": (check_chunk_evidence, ("knowledge_chunks",)),
+}

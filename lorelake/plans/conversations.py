@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators import conversations
-from lorelake.operators.requests import not_yet_stored
+from lorelake.operators.increments import not_yet_stored
 from lorelake.schemas import INPUTS
 from lorelake.session import concurrently
 from lorelake.storage.store import Marks, Snapshot, TableStore
@@ -48,12 +48,16 @@ def read_bundles(store: Snapshot, session_ids: Sequence[str] | None = None) -> D
 
 
 def _new_turns(store: Snapshot, ask_log: DataFrame) -> dict[str, DataFrame]:
-    messages = not_yet_stored(conversations.messages(ask_log), store.read_present(MESSAGES), "message_id", "created_date")
+    messages = _unseen(conversations.messages(ask_log), store.read_present(MESSAGES), "message_id")
     return {SESSIONS: conversations.session_states(ask_log), MESSAGES: messages}
 
 
 def _new_posts(store: Snapshot, feedback_log: DataFrame) -> dict[str, DataFrame]:
     posts = conversations.checked_feedback(feedback_log).distinct()
-    posts = not_yet_stored(posts, store.read_present(FEEDBACK, REFUSED_FEEDBACK), "feedback_id", "created_date")
+    posts = _unseen(posts, store.read_present(FEEDBACK, REFUSED_FEEDBACK), "feedback_id")
     accepted = F.col("outcome") == conversations.ACCEPTED
     return {FEEDBACK: posts.filter(accepted), REFUSED_FEEDBACK: posts.filter(~accepted)}
+
+
+def _unseen(rows: DataFrame, stored: list[DataFrame], key: str) -> DataFrame:
+    return not_yet_stored(rows, stored, key, "created_date") if stored else rows

@@ -13,7 +13,7 @@ from lorelake.schemas import DATE, ENTITIES, INSTANT, LONG, schema
 from lorelake.session import concurrently
 from lorelake.sources.bronze import BRONZE_FORMAT, current_deliveries, day_folder
 from lorelake.sources.inline import inline_table
-from lorelake.storage.files import FileInfo, FileSystem
+from lorelake.storage.files import FileInfo, FileSystem, TemporaryFolder
 from lorelake.storage.formats import FORMATS
 from lorelake.storage.store import TableStore
 
@@ -70,16 +70,16 @@ def _day_of(file: FileInfo, run_date: date | None) -> date:
 
 def _copy(spark: SparkSession, entity: str, found: list[FileInfo], bronze_dir: str, run_date: date | None) -> None:
     """Write all days out of the readers' sight, then move each into place as its newest delivery."""
-    files = FileSystem(spark, bronze_dir)
-    staging = files.temporary_folder(f"{bronze_dir}/_staging") + "/days"
-    day = F.lit(run_date.isoformat()) if run_date else F.regexp_extract("_metadata.file_path", _FOLDER_DATE, 1)
+    folder_date = F.regexp_extract("_metadata.file_path", _FOLDER_DATE, 1)
     reader = FORMATS["csv"].reader(spark, ENTITIES[entity]).option("mode", "FAILFAST")
-    rows = reader.load([file.path for file in found]).withColumn("day", day)
-    BRONZE_FORMAT.writer(rows).partitionBy("day").save(staging)
-
-    earlier = current_deliveries(spark, bronze_dir, entity)
-    for day in sorted({_day_of(file, run_date) for file in found}):
-        number = earlier[day][0] + 1 if day in earlier else 1
-        # A delivery without rows has no folder yet, and must still replace its predecessor.
-        files.make_folder(f"{staging}/day={day}")
-        files.publish(f"{staging}/day={day}", f"{day_folder(bronze_dir, entity, day)}/{number:04d}")
+    rows = reader.load([file.path for file in found])
+    rows = rows.withColumn("day", F.lit(run_date.isoformat()) if run_date else folder_date)
+
+    files, earlier = FileSystem(spark, bronze_dir), current_deliveries(spark, bronze_dir, entity)
+    with TemporaryFolder(spark, f"{bronze_dir}/_staging") as staging:
+        BRONZE_FORMAT.writer(rows).partitionBy("day").save(f"{staging.path}/days")
+        for day in sorted({_day_of(file, run_date) for file in found}):
+            staged, number = f"{staging.path}/days/day={day}", earlier[day][0] + 1 if day in earlier else 1
+            # A delivery without rows has no folder yet, and must still replace its predecessor.
+            files.make_folder(staged)
+            files.publish(staged, f"{day_folder(bronze_dir, entity, day)}/{number:04d}")

@@ -7,7 +7,7 @@ from lorelake.errors import require
 from lorelake.functions.text import sha256
 from lorelake.operators.extraction import file_manifest, knowledge_tables, landing_entities
 from lorelake.operators.frames import union_all
-from lorelake.operators.rules import differences, require_none
+from lorelake.operators.rules import require_same_rows
 from lorelake.sources.csv_documents import company_use_cases, headerless
 from lorelake.sources.workspace import KNOWLEDGE, USE_CASES, files_at
 from lorelake.storage.scratch import materialize
@@ -29,7 +29,7 @@ def extract_to_landing(files: DataFrame, landing_dir: str, manifest_dir: str) ->
         for entity in ("technology", "category"):
             require(draft.rows(entity) > 0, f"the sources yield no {entity} record")
         hashes_now = files_at(files, KNOWLEDGE).select("source_id", sha256("content").alias("source_sha256"))
-        require_none(differences(tables.select(*hashes_now.columns), hashes_now), "a source changed during extraction")
+        require_same_rows(hashes_now, tables, "a source changed during extraction")
 
     landing.commit(landing_entities(tables), audit=audit)
     manifest.commit({"sources": file_manifest(tables), "outputs": _output_hashes(landing)})

@@ -8,7 +8,7 @@ from lorelake.operators.aliases import derive_aliases
 from lorelake.operators.flows import flow_dictionary, mine_flows
 from lorelake.operators.ordinals import high_water_mark, with_position
 from lorelake.operators.quality import edge_rules, relation_integrity, with_known_ends
-from lorelake.operators.rules import require_columns
+from lorelake.operators.rules import dangling, require_columns
 from lorelake.schemas import EDGE_KEY
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
@@ -72,8 +72,5 @@ def gate_edges(edges: DataFrame, technologies: DataFrame) -> tuple[DataFrame, Da
 
 def absent_relations(stored: DataFrame, edges: DataFrame, last_key: int) -> DataFrame:
     """The distinct ``edges`` that ``stored`` lacks, as rows of it, keyed on from ``last_key``."""
-    # Narrowing the stored table to these edges first keeps a small load from shuffling all of it.
-    known = stored.select(*EDGE_KEY).join(edges, list(EDGE_KEY), "semi").distinct()
-    absent = materialize(edges.join(known, list(EDGE_KEY), "anti"))
-    keyed = with_position(absent, EDGE_KEY, "relation_key", last_key + 1)
+    keyed = with_position(dangling(edges, stored, EDGE_KEY), EDGE_KEY, "relation_key", last_key + 1)
     return keyed.withColumn("loaded_at", F.current_timestamp()).select(*stored.columns)

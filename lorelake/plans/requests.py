@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators.grounding import DEFAULT_THRESHOLD, judge_log
+from lorelake.operators.increments import not_yet_stored
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position
-from lorelake.operators.requests import (
-    ARRIVAL_ORDER,
-    MEASURES,
-    distinct_requests,
-    not_yet_stored,
-    rejections,
-    screen_requests,
-)
-from lorelake.operators.rules import differences, require_none
+from lorelake.operators.requests import ARRIVAL_ORDER, MEASURES, distinct_requests, rejections, request_columns
+from lorelake.operators.rules import require_none, require_same_rows
 from lorelake.schemas import MART
 from lorelake.storage.scratch import materialize, materialize_measured
 from lorelake.storage.store import Marks, Snapshot, TableStore
@@ -33,28 +27,27 @@ def record_requests(mart: TableStore, ask_log: DataFrame, technologies: DataFram
     fact_columns = MART[FACTS].names
     requests = distinct_requests(ask_log, *fact_columns[2:], "logged_at", "technology_ids", "question_fault")
     requests = not_yet_stored(requests, mart.read_present(FACTS, REJECTED), "request_id", "request_date")
-    screened = materialize(screen_requests(requests, technologies))
-    recorded = with_position(screened.filter("reason IS NULL"), ARRIVAL_ORDER, "request_key", _next_key(mart, FACTS))
+    rejected, first_key = materialize(rejections(requests, technologies)), _next_key(mart, FACTS)
+    recorded = with_position(requests.join(rejected, "request_id", "anti"), ARRIVAL_ORDER, "request_key", first_key)
+    grounding = recorded.select("request_key", F.explode("technology_ids").alias("technology_id"))
+    keys = technologies.select("technology_id", "technology_key")
 
     def audit(draft: Snapshot) -> None:
-        keys = recorded.select("request_id", "request_key")
-        logged = keys.join(requests, "request_id").select("request_key", F.explode("technology_ids").alias("technology_id"))
-        written = draft.read(BRIDGE).filter(F.col("request_key") >= _next_key(mart, FACTS))
-        written = lookup(written, technologies.select("technology_key", "technology_id"), "technology_key")
-        require_none(differences(logged, written.drop("technology_key")), "the bridge differs from the grounding ids")
+        written = lookup(draft.read(BRIDGE).filter(F.col("request_key") >= first_key), keys, "technology_key")
+        require_same_rows(grounding, written, "the bridge differs from the logged grounding ids")
 
     rows = {
         FACTS: recorded.select(*fact_columns),
-        BRIDGE: recorded.select("request_key", F.explode("technology_keys").alias("technology_key")),
-        REJECTED: rejections(screened),
+        BRIDGE: lookup(grounding, keys, "technology_id", "inner").select(*MART[BRIDGE].names),
+        REJECTED: rejected,
     }
     mart.commit(append=rows, marks=marks, audit=audit)
 
 
 def quarantine_requests(store: TableStore, ask_log: DataFrame, technologies: DataFrame) -> None:
     """Replace the quarantine table by the requests that :func:`record_requests` would reject."""
-    requests = distinct_requests(ask_log, "request_date", "technology_ids", "question_fault")
-    store.commit({REJECTED: rejections(screen_requests(requests, technologies))})
+    requests = ask_log.select(*request_columns("request_id", "request_date", "technology_ids", "question_fault"))
+    store.commit({REJECTED: rejections(requests, technologies)})
 
 
 def reconcile_out_of_domain(

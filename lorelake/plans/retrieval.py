@@ -19,6 +19,7 @@ from lorelake.storage.scratch import materialize, materialize_measured
 from lorelake.storage.store import Snapshot, TableStore
 
 DOCUMENTS, REFUSED_CHUNKS = "documents", "refused_chunks"
+ANSWERS, REFUSED_QUESTIONS = "answered_questions", "refused_questions"
 
 
 def index_chunks(index: TableStore, jsonl_paths: str | list[str], dimensions: int = DIMENSIONS) -> dict[str, int]:
@@ -80,7 +81,7 @@ def answer_questions(
     k: int = search.HITS,
     threshold: float = grounding.DEFAULT_THRESHOLD,
 ) -> None:
-    """Validate, guard, retrieve and cite; store the ``results`` and the ``refused_questions``.
+    """Validate, guard, retrieve and cite; store the answered and the refused questions.
 
     Guard and retrieval share one text search. Neither table holds a question's text.
     """
@@ -97,4 +98,4 @@ def answer_questions(
         lambda: grounding.assess(valid, text_hits, terms, threshold),
     )
     refused = checked.select("question_id", "reason").dropna(subset="reason")
-    out.commit({"results": guarded_results(assessment, hits), "refused_questions": refused})
+    out.commit({ANSWERS: guarded_results(assessment, hits), REFUSED_QUESTIONS: refused})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lorelake.operators import companies, extraction, registry
+from lorelake.operators import companies, extraction, registry, silver
 from lorelake.operators.joins import lookup
 from lorelake.plans import landing
 from lorelake.sources import csv_documents, json_documents
@@ -32,6 +32,12 @@ def extract_landing_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.extract_to_landing(files, f"{root}/landing", f"{root}/manifest").read("sources")
 
 
+def unresolved_company_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that may describe a company, kept whole for curation as none has a field for it."""
+    tables = extraction.knowledge_tables(Tables(spark, data_dir).workspace_files)
+    return silver.unresolved_companies(extraction.landing_entities(tables)["company_usecase"])
+
+
 def registry_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed rows of all component and evidence registries."""
     return registry.registry_rows(Tables(spark, data_dir).workspace_files)

@@ -137,6 +137,15 @@ EXTRACT_LANDING_ENTITIES = using(
         USING (source_id)""",
 )
 
+UNRESOLVED_COMPANY_ROWS = using(
+    """
+    SELECT printf('XU%05d', source_row_number) AS extract_record_id, COLUMNS(*)::VARCHAR,
+           'no_dedicated_company_field' AS resolution_status
+    FROM source_rows WHERE source_id IN (SELECT source_id FROM claims)""",
+    source_rows=MARKDOWN_SOURCE_ROWS,
+    claims=EXTRACT_TECHNOLOGY_CLAIMS,
+)
+
 
 def _registry(name: str, path: str, **headers: str) -> str:
     picks = ", ".join(f"list_reverse(cells)[list_position(list_reverse(names), '{h}')] AS {c}" for c, h in headers.items())

@@ -58,6 +58,12 @@ def daily_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.daily_summary(distinct_requests(tables.ask_log, "request_date", *MEASURES), _scores(tables))
 
 
+def daily_interaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answered questions per day: how many, how many grounded, and their mean latency and feedback."""
+    tables = Tables(spark, data_dir)
+    return operations.interaction_summary(requests.interaction_facts(tables.ask_log, _scores(tables)))
+
+
 def operations_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success, error, citation and feedback rates and mean latency, per hour and overall."""
     tables = Tables(spark, data_dir)

@@ -53,6 +53,12 @@ DAILY_REQUEST_SUMMARY = f"""
            {cut_mean("feedback_score")} AS avg_feedback_score
     FROM ({_RATED}) GROUP BY request_date"""
 
+DAILY_INTERACTION_SUMMARY = f"""
+    SELECT request_date AS interaction_date, count(*) AS interaction_count,
+           count(*) FILTER (citation_flag) AS grounded_count, {cut_mean("latency_ms")} AS avg_latency_ms,
+           {cut_mean("feedback_score")} AS avg_feedback_score
+    FROM ({_RATED}) WHERE status = 'success' GROUP BY request_date"""
+
 OPERATIONS_KPI_TREND = f"""
     SELECT hour_start, count(*) AS request_count, avg((status = 'success')::INT) AS success_rate,
            avg((status = 'error')::INT) AS error_rate, avg(citation_flag::INT) AS citation_rate,

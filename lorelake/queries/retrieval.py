@@ -72,7 +72,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, out = Tables(spark, data_dir), scratch_store(spark, "answers")
     terms = grounding.guard_terms(tables.mart_technology, tables.technology_alias)
     retrieval.answer_questions(out, tables.probe_questions, tables.knowledge_chunks, terms)
-    return out.read("results")
+    return out.read(retrieval.ANSWERS)
 
 
 def ask_results(spark: SparkSession, data_dir: str) -> DataFrame:

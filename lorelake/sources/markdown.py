@@ -6,7 +6,7 @@ A document is one row and is parsed within that row, so none of this shuffles.
 import re
 from collections.abc import Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -71,12 +71,23 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def temporary_folder(self, parent: str) -> str:
-        """Make a new, uniquely named folder that is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/lorelake-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
-
     def _matches(self, pattern: str) -> list:
         return list(self._fs.globStatus(self._path(pattern)) or ())
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder. It is removed when its ``with`` block or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/lorelake-{uuid.uuid4().hex}"
+        files = FileSystem(spark, parent)
+        self._fs, self._folder = files._fs, files._path(self.path)
+        self._fs.mkdirs(self._folder)
+        self._fs.deleteOnExit(self._folder)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._fs.delete(self._folder, True)
+        self._fs.cancelDeleteOnExit(self._folder)

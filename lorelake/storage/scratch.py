@@ -3,11 +3,17 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from lorelake.storage.files import FileSystem
+from lorelake.storage.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,14 +30,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.lru_cache(maxsize=8)
-def _application_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark)
-    return FileSystem(spark, parent).temporary_folder(parent)
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder. It lasts until its scope, or else the application, ends."""
+    return f"{(_scope.get() or _application_folder(spark)).path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back all scratch space taken inside the block when it ends, as long-running work must."""
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -51,3 +67,9 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     observation = Observation()
     stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also returning the number of rows."""
+    stored, seen = materialize_measured(frame, rows=F.count("*"))
+    return stored, seen["rows"]

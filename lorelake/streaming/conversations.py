@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators.conversations import accepted_feedback, feedback_pairs
 from lorelake.operators.frames import union_all
-from lorelake.operators.requests import distinct_requests, not_yet_stored
+from lorelake.operators.increments import not_yet_stored
+from lorelake.operators.requests import distinct_requests
 from lorelake.plans.conversations import store_conversations, upsert_sessions
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators import operations
 from lorelake.operators.frames import union_all
-from lorelake.operators.requests import DETAIL_COLUMNS, MEASURES, distinct_requests, not_yet_stored
+from lorelake.operators.increments import not_yet_stored
+from lorelake.operators.requests import DETAIL_COLUMNS, MEASURES, distinct_requests
 from lorelake.operators.snapshots import as_snapshot
 from lorelake.plans.reporting import DETAIL_FILE, GROUNDED_FILE, SUMMARY_FILE, most_grounded_first
 from lorelake.plans.requests import REQUESTS, record_requests, unloaded_requests

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lorelake.operators.frames import union_all
 from lorelake.schemas import INPUTS
 from lorelake.storage.formats import FORMATS
+from lorelake.storage.scratch import scratch_scope
 from lorelake.storage.store import Marks, TableStore
 
 
@@ -38,7 +39,8 @@ def start(
     def once(batch: DataFrame, number: int) -> None:
         store.refresh()
         if number > store.marks.get(name, -1):
-            apply(batch, {name: number})
+            with scratch_scope(store.spark):
+                apply(batch, {name: number})
 
     writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", f"{store.root}/_streams/{name}")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
