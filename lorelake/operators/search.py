@@ -7,7 +7,7 @@ from lorelake.functions.arrays import or_empty_list
 from lorelake.functions.text import words
 from lorelake.functions.vectors import DIMENSIONS, is_usable
 from lorelake.operators import kernels
-from lorelake.operators.chunks import FACET_FIELDS, field_values
+from lorelake.operators.chunks import field_values
 from lorelake.operators.frames import bind, top_per_group, union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ranking import best_chunks
@@ -15,6 +15,7 @@ from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
 
 HITS = 5
+FILTER_FIELDS = ("technology", "category", "architecture_layer", "company", "evidence_type", "source_id")
 # The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 FUSION_OFFSET = 60
 
@@ -129,7 +130,7 @@ def _facet_columns(filtered: bool) -> tuple[list[Column], list[Column]]:
     def spelled(number: int, field: str) -> Column:
         return F.transform(field_values(field), lambda value: F.concat(F.lit(f"{number}:"), value))
 
-    field_number = F.array_position(F.array(*map(F.lit, FACET_FIELDS)), F.col("filter_field"))
+    field_number = F.array_position(F.array(*map(F.lit, FILTER_FIELDS)), F.col("filter_field"))
     facet = F.concat(field_number.cast("string"), F.lit(":"), "filter_value")
-    facets = F.concat(*(spelled(number, field) for number, field in enumerate(FACET_FIELDS, start=1)))
+    facets = F.concat(*(spelled(number, field) for number, field in enumerate(FILTER_FIELDS, start=1)))
     return [facet.alias("facet")], [facets.alias("facets")]

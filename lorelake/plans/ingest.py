@@ -2,13 +2,15 @@
 
 import re
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorelake.errors import require
+from lorelake.operators.frames import union_all
 from lorelake.schemas import DATE, ENTITIES, INSTANT, LONG, schema
 from lorelake.session import concurrently
 from lorelake.sources.bronze import BRONZE_FORMAT, current_deliveries, day_folder
@@ -20,6 +22,7 @@ from lorelake.storage.store import TableStore
 RECEIPT = schema("entity", ("ingest_date", DATE), "path", ("size_bytes", LONG), ("modified_at", INSTANT))
 
 _FOLDER_DATE = r"(\d{4}-\d\d-\d\d)/[^/]+$"
+_PARALLEL_PROBES = 8
 
 
 def ingest(
@@ -70,10 +73,8 @@ def _day_of(file: FileInfo, run_date: date | None) -> date:
 
 def _copy(spark: SparkSession, entity: str, found: list[FileInfo], bronze_dir: str, run_date: date | None) -> None:
     """Write all days out of the readers' sight, then move each into place as its newest delivery."""
-    folder_date = F.regexp_extract("_metadata.file_path", _FOLDER_DATE, 1)
-    reader = FORMATS["csv"].reader(spark, ENTITIES[entity]).option("mode", "FAILFAST")
-    rows = reader.load([file.path for file in found])
-    rows = rows.withColumn("day", F.lit(run_date.isoformat()) if run_date else folder_date)
+    date_text = F.lit(str(run_date)) if run_date else F.regexp_extract("_metadata.file_path", _FOLDER_DATE, 1)
+    rows = _read_deliveries(spark, entity, [file.path for file in found], date_text)
 
     files, earlier = FileSystem(spark, bronze_dir), current_deliveries(spark, bronze_dir, entity)
     with TemporaryFolder(spark, f"{bronze_dir}/_staging") as staging:
@@ -83,3 +84,18 @@ def _copy(spark: SparkSession, entity: str, found: list[FileInfo], bronze_dir: s
             # A delivery without rows has no folder yet, and must still replace its predecessor.
             files.make_folder(staged)
             files.publish(staged, f"{day_folder(bronze_dir, entity, day)}/{number:04d}")
+
+
+def _read_deliveries(spark: SparkSession, entity: str, paths: list[str], day: Column) -> DataFrame:
+    """Read CSV files by the line end of their header. Left to detect it, the parser rewrites quoted CRLF."""
+    files = FileSystem(spark, paths[0])
+    with ThreadPoolExecutor(_PARALLEL_PROBES) as pool:
+        line_ends = [re.search(r"\r\n?|\n", head.decode("latin-1") + "\n")[0] for head in pool.map(files.head, paths)]
+    return union_all(
+        FORMATS["csv"]
+        .reader(spark, ENTITIES[entity])
+        .options(mode="FAILFAST", lineSep=line_end)
+        .load([path for path, found in zip(paths, line_ends) if found == line_end])
+        .withColumn("day", day)
+        for line_end in sorted(set(line_ends))
+    )

@@ -1,7 +1,8 @@
 """The ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,11 @@ from lorelake.queries import conversations, documents, medallion, quality, relat
 MODULES = (documents, medallion, relations, retrieval, requests, conversations, reporting, quality)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries(modules: Iterable[ModuleType] = MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lorelake.errors import require
 from lorelake.functions.arrays import text_list
 from lorelake.functions.text import drop_bom, is_blank, or_null, strip
-from lorelake.operators.frames import bind
 from lorelake.sources.workspace import CHUNKS, files_at
 
 # The names under which each field has been published, most trusted first.
@@ -32,16 +31,7 @@ def chunk_lines(files: DataFrame, strict: bool = False) -> DataFrame:
     """
     numbered = F.posexplode(F.split(drop_bom("content"), r"\r?\n")).alias("index", "line")
     lines = files_at(files, CHUNKS).select("source_id", numbered).filter(~is_blank("line"))
-
-    # The parser stops at the end of the first value. Wrapping the line makes it read on to the
-    # closing field, so anything left over on the line is noticed.
-    names = ("chunk_id", *EVIDENCE_FIELDS, *(name for names in LIST_FIELDS.values() for name in names))
-    wrapper = f"chunk struct<{', '.join(f'{name}: variant' for name in names)}>, line_end boolean, corrupt string"
-    wrapped = F.concat(F.lit('{"chunk":'), "line", F.lit(',"line_end":true}'))
-    parsed = lines.select("source_id", "index", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))))
-
-    chunk = F.col("chunk")
-    parsed = bind(parsed, malformed=chunk.isNull() | F.col("line_end").isNull() | F.col("corrupt").isNotNull())
+    parsed, chunk = _with_parsed_chunk(lines), F.col("chunk")
     values = {
         "chunk_id": _text(chunk["chunk_id"]),
         **{field: F.coalesce(*(_texts(chunk[n]) for n in names), text_list()) for field, names in LIST_FIELDS.items()},
@@ -59,6 +49,24 @@ def chunk_lines(files: DataFrame, strict: bool = False) -> DataFrame:
     return rows
 
 
+def _with_parsed_chunk(lines: DataFrame) -> DataFrame:
+    """Add ``chunk``, with the wanted fields as variants, and ``malformed``.
+
+    The parser ignores whatever follows the first value. So the line is put in a list between two
+    seals made from its own hash, and is one object only if it comes out alone between them.
+    """
+    names = ("chunk_id", *EVIDENCE_FIELDS, *(name for names in LIST_FIELDS.values() for name in names))
+    wrapper = f"items array<struct<seal: bigint, {', '.join(f'{name}: variant' for name in names)}>>, corrupt string"
+    seal = F.xxhash64("line")
+    wrapped = F.format_string('{"items":[{"seal":%s},%s,{"seal":%s}]}', seal, "line", seal)
+    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))))
+
+    items = [F.get("items", index) for index in range(3)]
+    alone = (F.size("items") == 3) & (items[0]["seal"] == seal) & (items[2]["seal"] == seal)
+    sound = alone & items[1].isNotNull() & F.col("corrupt").isNull()
+    return parsed.withColumns({"chunk": items[1], "malformed": ~sound.eqNullSafe(True)})
+
+
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 

@@ -1,6 +1,7 @@
 """Metadata operations on whichever file system Spark is configured for (HDFS, object store, local)."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -43,22 +44,21 @@ class FileSystem:
             for status in self._matches(pattern)
         ]
 
+    def head(self, path: str, size: int = 4096) -> bytes:
+        """The first bytes of a file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(size))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file, such as a commit record."""
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.publish(draft, path)
 
     def publish(self, draft: str, target: str) -> None:
