@@ -18,10 +18,20 @@ from lorelake.operators import layers, search
 from lorelake.operators import mart as mart_views
 from lorelake.operators.grounding import guard_terms
 from lorelake.operators.quality import schema_drift
-from lorelake.plans import audits, conversations, landing, mart_load, models, relation_load, reporting, requests, retrieval
+from lorelake.plans import (
+    audits,
+    conversations,
+    landing,
+    mart_load,
+    models,
+    relation_load,
+    reporting,
+    requests,
+    retrieval,
+)
 from lorelake.plans import build as build_plan
 from lorelake.plans import ingest as ingest_plan
-from lorelake.plans.views import create_views
+from lorelake.plans.views import create_views, publish_to_catalog
 from lorelake.queries.catalog import all_queries
 from lorelake.schemas import ENTITIES, INPUTS
 from lorelake.session import build_session
@@ -67,7 +77,9 @@ def ingest(
 
 
 @job
-def backfill(spark: SparkSession, landing_dir: str, bronze: str, entities: Sequence[str] = tuple(ENTITIES)) -> DataFrame:
+def backfill(
+    spark: SparkSession, landing_dir: str, bronze: str, entities: Sequence[str] = tuple(ENTITIES)
+) -> DataFrame:
     """Copy many dated landing deliveries into Bronze at once."""
     return ingest_plan.backfill(spark, landing_dir, bronze, entities)
 
@@ -98,6 +110,12 @@ def migrate(mart: TableStore) -> None:
     mart_load.migrate(mart)
 
 
+@job
+def publish(mart: TableStore, schema: str) -> None:
+    """Enter the mart's current tables in the catalog."""
+    publish_to_catalog(mart, schema)
+
+
 @job
 def repair_relations(data: Tables, mart: TableStore, work: str) -> dict:
     """Mine relations from the flows and insert those that the mart lacks."""

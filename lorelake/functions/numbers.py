@@ -30,5 +30,5 @@ def truncated_ratio(total: Column, count: Column) -> Column:
 
 
 def truncated_mean(column: str) -> Column:
-    """Aggregate: the mean of integers, cut after six decimals where Spark's ``avg`` would round."""
+    """Aggregate: the mean of integers, cut after six decimals. Spark's ``avg`` may go up there."""
     return truncated_ratio(F.sum(column), F.count(column))

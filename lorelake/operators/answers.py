@@ -126,7 +126,9 @@ def extractive_answers(ask_log: DataFrame, chunks: DataFrame, sentences: int = 2
 
 def _asked(ask_log: DataFrame) -> DataFrame:
     asked = ask_log.filter(~is_blank("question"))
-    return asked.select("request_id", strip("question").alias("question"), F.col("hits.chunk_id").alias("ids")).distinct()
+    return asked.select(
+        "request_id", strip("question").alias("question"), F.col("hits.chunk_id").alias("ids")
+    ).distinct()
 
 
 def _hits_of(asked: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from lorelake.storage.scratch import materialize
 
 # Legal forms, which writers add to a company's name or leave out as they please.
 LEGAL_FORMS = ("co", "corp", "corporation", "gmbh", "inc", "limited", "llc", "ltd", "plc", "주", "주식회사")
+MIN_MENTION_LENGTH = 3
 
 
 def company_key(name: Column | str) -> Column:
@@ -43,7 +44,13 @@ def company_facts(companies: DataFrame, use_cases: DataFrame, claims: DataFrame)
     ids = companies.select("company_key", "company_id")
     stated = lookup(use_cases.withColumn("company_key", company_key("company_name")), ids, "company_key", "inner")
     stated = stated.selectExpr(
-        "company_id", "technology_id", "use_case", "business_effect", "evidence_type", "source_id", "'use_case' AS origin"
+        "company_id",
+        "technology_id",
+        "use_case",
+        "business_effect",
+        "evidence_type",
+        "source_id",
+        "'use_case' AS origin",
     )
 
     def padded(form: Column | str) -> Column:
@@ -51,7 +58,8 @@ def company_facts(companies: DataFrame, use_cases: DataFrame, claims: DataFrame)
 
     claims = materialize(claims.select("technology_raw", "evidence_type", "source_id").distinct())
     texts = claims.select("technology_raw").distinct().withColumn("text", padded(plain_form("technology_raw")))
-    mentions = find_terms(texts, ids.select(padded("company_key").alias("term"), "company_id"))
+    terms = ids.filter(F.length("company_key") >= MIN_MENTION_LENGTH)
+    mentions = find_terms(texts, terms.select(padded("company_key").alias("term"), "company_id"))
     mentions = materialize(mentions.select("technology_raw", "company_id").distinct())
     implied = lookup(claims, mentions, "technology_raw", "inner").select(
         "company_id",

@@ -12,7 +12,7 @@ from lorelake.functions.times import millis_between, utc_date
 from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position_in_group
-from lorelake.operators.requests import request_columns
+from lorelake.operators.requests import request_figures
 
 ACCEPTED = "accepted"
 VALID_SCORES = (-1, 0, 1)
@@ -63,13 +63,15 @@ def current_sessions(states: DataFrame) -> DataFrame:
 
 def messages(ask_log: DataFrame) -> DataFrame:
     """A user and an assistant message for each turn, under ids that are the same on every run."""
-    turns = conversation_turns(ask_log).select(
-        "request_id",
+    turns = request_figures(
+        conversation_turns(ask_log).withColumns({"question": strip("question"), "answer": or_empty("answer")}),
         "session_id",
         "requested_at",
-        strip("question").alias("question"),
-        or_empty("answer").alias("answer"),
-        *request_columns("citation_flag", "chunk_ids", "technology_ids"),
+        "question",
+        "answer",
+        "citation_flag",
+        "chunk_ids",
+        "technology_ids",
     )
     both = F.array(
         _message("user", F.col("question"), F.lit(None), text_list(), text_list()),
@@ -151,13 +153,19 @@ def session_bundles(
                 "'message' AS entry_kind",
                 "content AS entry_text",
                 "interaction_id AS tie_break",
-                *("session_id", "interaction_id", "message_role", "created_at"),
+                "session_id",
+                "interaction_id",
+                "message_role",
+                "created_at",
             ),
             feedback.selectExpr(
                 "'feedback' AS entry_kind",
                 "comment_text AS entry_text",
                 "feedback_id AS tie_break",
-                *("session_id", "interaction_id", "score", "created_at"),
+                "session_id",
+                "interaction_id",
+                "score",
+                "created_at",
             ),
         ]
     )

@@ -19,7 +19,9 @@ def word_weights(corpus: DataFrame, text: str) -> DataFrame:
     return materialize(holders.select("word", F.log1p(documents / F.col("count")).alias("weight")))
 
 
-def hashed_embeddings(rows: DataFrame, key: str, text: str, weights: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def hashed_embeddings(
+    rows: DataFrame, key: str, text: str, weights: DataFrame, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """A unit ``vector`` per ``key``; null for a text without a weighted word.
 
     Every word points in a direction given by the bits of its hash, and a text is the weighted sum

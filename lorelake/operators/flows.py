@@ -68,10 +68,10 @@ class MinedFlows:
             .otherwise("NO_ADJACENT_TECHNOLOGY_PAIR")
         )
         preview = F.left("flow", F.lit(PREVIEW_LENGTH))
-        judged = self.fragments.select(
+        assessed = self.fragments.select(
             "flow_key", "source_id", "extract_record_id", reason.alias("reason"), preview.alias("flow_text")
         )
-        return lookup(judged, materialize(linked.select("flow_key").distinct()), "flow_key", "anti").drop("flow_key")
+        return lookup(assessed, materialize(linked.select("flow_key").distinct()), "flow_key", "anti").drop("flow_key")
 
     def _handovers(self, label: str) -> DataFrame:
         """Adjacent stages that both mention technologies: ``label``, ``senders`` and ``receivers``."""

@@ -34,6 +34,18 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
 
 
+def rollup(frame: DataFrame, levels: Sequence[str], row_count: str, **aggregates: Column) -> DataFrame:
+    """Count and aggregate at every ``depth`` of a hierarchy, from 0 for the grand total.
+
+    Spark's own rollup has no total for an empty table. A row of nulls is added to bring it about,
+    so the aggregates must ignore nulls.
+    """
+    padded = union_all([frame.withColumn("_real", F.lit(True)), frame.sparkSession.range(1, numPartitions=1).select()])
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    figures = (value.alias(name) for name, value in {row_count: F.count("_real"), **aggregates}.items())
+    return padded.rollup(*levels).agg(depth, *figures).filter((F.col("depth") == 0) | (F.col(row_count) > 0))
+
+
 def top_per_group(frame: DataFrame, by: str, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1. Spark cuts groups before it shuffles them."""
     ranked = frame.withColumn(rank, F.row_number().over(Window.partitionBy(by).orderBy(*order)))

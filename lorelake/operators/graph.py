@@ -6,7 +6,6 @@ lost executor costs one step rather than the whole run.
 
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -29,22 +28,19 @@ def downstream_reach(relations: DataFrame, technologies: DataFrame, origins: Dat
     hops are laid along unbranched chains, so a long chain takes few steps instead of one per link.
     """
     edges = materialize(_edges(_flows(relations), technologies).withColumn("length", F.lit(1).cast("bigint")))
-    unbranched = edges.groupBy("src").agg(F.min("dst").alias("dst"), F.count("*").alias("length"))
-    starts = origins.select(
-        F.col("technology_id").alias("origin"),
-        F.col("technology_key").alias("node"),
-        F.lit(0).cast("bigint").alias("hops"),
-    )
     spark = edges.sparkSession
+    exits = edges.groupBy("src", "length").agg(F.min("dst").alias("dst"), F.count("*").alias("exits"))
+    unbranched = exits.filter(F.col("exits") == 1).select("src", "dst", "length")
+    starts = origins.selectExpr("technology_id AS origin", "technology_key AS node", "0L AS hops")
     (jumps, chain_links), (frontier, improved) = concurrently(
-        spark, partial(materialize_counted, unbranched.filter(F.col("length") == 1)), partial(materialize_counted, starts)
+        spark, partial(materialize_counted, unbranched), partial(materialize_counted, starts)
     )
 
     reached, new_jumps = [frontier], chain_links
     while improved:
-        advance = partial(_closer, edges, frontier, union_all(reached))
+        advance, double = partial(_closer, edges, frontier, union_all(reached)), partial(_doubled, jumps, chain_links)
         if new_jumps:
-            (frontier, improved), (jumps, new_jumps) = concurrently(spark, advance, partial(_doubled, jumps, chain_links))
+            (frontier, improved), (jumps, new_jumps) = concurrently(spark, advance, double)
             edges = edges.unionByName(jumps)
         else:
             frontier, improved = advance()
@@ -96,29 +92,20 @@ def influence(relations: DataFrame, technologies: DataFrame, iterations: int = 2
     """
     edges = materialize(_edges(_flows(relations), technologies))
     degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
-    lanes = F.ceil(F.col("degree") / EDGES_PER_LANE)
-    laned = lookup(edges, degrees, "src", "inner").select("src", F.pmod(F.xxhash64("dst"), lanes).alias("lane"), "dst")
-    laned = spread(laned, "src", "lane").persist(StorageLevel.MEMORY_AND_DISK)
-
     nodes = technologies.select(F.col("technology_key").alias("src")).join(degrees, "src", "left")
-    scores, sizes = materialize_measured(nodes, nodes=F.count("*"), senders=F.count("degree"))
+    nodes, sizes = materialize_measured(nodes, nodes=F.count("*"), senders=F.count("degree"))
     share = 1 / max(sizes["nodes"], 1)
-    scores, unsent = scores.withColumn("score", F.lit(share)), (sizes["nodes"] - sizes["senders"]) * share
-
-    to_lanes = ("src", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), F.expr("score / degree AS received"))
-    totals = (F.max("degree").alias("degree"), F.zeroifnull(F.sum("received")).alias("received"))
-    unsent_score = F.expr("zeroifnull(sum(if(degree IS NULL, score, 0))) AS unsent")
-    for _ in range(iterations):
-        sent = laned.join(scores.select(*to_lanes).hint("shuffle_hash"), ["src", "lane"])
-        inbox = union_all([sent.selectExpr("dst AS src", "received"), scores.drop("score")]).groupBy("src").agg(*totals)
-        score = (1 - damping + damping * unsent) * share + damping * F.col("received")
-        observation = Observation()
-        scores = inbox.select("src", "degree", score.alias("score")).observe(observation, unsent_score).checkpoint()
-        unsent = observation.get["unsent"]
-    laned.unpersist()
-    return _nodes(technologies).join(scores, F.col("node") == F.col("src")).selectExpr(
-        "technology_id", "score AS influence"
-    )
+    scores, unsent = nodes.withColumn("score", F.lit(share)), (sizes["nodes"] - sizes["senders"]) * share
+
+    lane = F.pmod(F.xxhash64("dst"), F.ceil(F.col("degree") / EDGES_PER_LANE)).alias("lane")
+    laned = spread(lookup(edges, degrees, "src", "inner").select("src", lane, "dst"), "src", "lane").persist()
+    try:
+        for _ in range(iterations):
+            scores, unsent = _passed_on(scores, laned, damping, base=(1 - damping + damping * unsent) * share)
+    finally:
+        laned.unpersist()
+    named = _nodes(technologies).join(scores.withColumnRenamed("src", "node"), "node")
+    return named.select("technology_id", F.col("score").alias("influence"))
 
 
 def technologies_in_layer(technologies: DataFrame, layer_rules: DataFrame, layer: str) -> DataFrame:
@@ -158,7 +145,8 @@ def _closer(edges: DataFrame, frontier: DataFrame, reached: DataFrame) -> tuple[
 def _doubled(jumps: DataFrame, longest: int) -> tuple[DataFrame, int]:
     """Two jumps in a row as one. A jump beyond ``longest`` could only be going around a cycle."""
     onward = lookup(jumps.toDF("src", "via", "length"), jumps.selectExpr("src AS via", "dst"), "via", "inner")
-    return materialize_counted(onward.selectExpr("src", "dst", "2 * length AS length").filter(f"src != dst AND length <= {longest}"))
+    doubled = onward.selectExpr("src", "dst", "2 * length AS length")
+    return materialize_counted(doubled.filter((F.col("src") != F.col("dst")) & (F.col("length") <= longest)))
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -181,3 +169,18 @@ def _regrouped(members: DataFrame, moves: DataFrame) -> DataFrame:
     """Move each member's ``group`` to where ``moves`` sends that node, if anywhere."""
     moved = lookup(members, moves.selectExpr("node AS group", "group AS moved"), "group")
     return moved.withColumn("group", F.coalesce("moved", "group")).select(*members.columns)
+
+
+def _passed_on(scores: DataFrame, laned: DataFrame, damping: float, base: float) -> tuple[DataFrame, float]:
+    """One iteration: the new scores, and how much of them lies with nodes that have no edge out."""
+    lanes = f"explode(sequence(0, (degree - 1) DIV {EDGES_PER_LANE})) AS lane"
+    outbox = scores.selectExpr("src", lanes, "score / degree AS received")
+    inbox = laned.join(outbox.hint("shuffle_hash"), ["src", "lane"]).selectExpr("dst AS src", "received")
+    updated = (
+        union_all([inbox, scores.drop("score")])
+        .groupBy("src")
+        .agg(F.max("degree").alias("degree"), (base + damping * F.zeroifnull(F.sum("received"))).alias("score"))
+    )
+    observation = Observation()
+    stored = updated.observe(observation, F.expr("sum(if(degree IS NULL, score, 0)) AS unsent")).checkpoint()
+    return stored, observation.get["unsent"] or 0.0

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.text import fingerprint, or_empty, squeeze
-from lorelake.operators import kernels
-from lorelake.operators.frames import bind, union_all
 from lorelake.operators.joins import lookup
-from lorelake.operators.ranking import best_chunks
-from lorelake.operators.search import question_terms, tokenized
+from lorelake.operators.score_bounds import reaching_score
+from lorelake.operators.search import tokenized
 from lorelake.operators.substrings import find_terms
 from lorelake.session import concurrently
-from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.storage.scratch import materialize
 
 # The text score from which a question counts as in domain, until it is calibrated anew.
 DEFAULT_THRESHOLD = 3.961351
@@ -24,8 +22,6 @@ GENERIC_TERMS = ("data", "portal", "backend", "analysis", "service", "services",
 MIN_TERM_LENGTH = 4
 NEGATIVE_MARGIN = 1.2
 
-_CHAMPIONS_PER_TOKEN = 16
-
 
 def guard_terms(technologies: DataFrame, aliases: DataFrame) -> DataFrame:
     """The normalised names and aliases whose presence puts a question in domain."""
@@ -40,18 +36,20 @@ def best_scores(questions: DataFrame, text_hits: DataFrame) -> DataFrame:
     return questions.join(best, "question_id", "left").fillna({"max_search_score": 0.0})
 
 
-def assess(questions: DataFrame, text_hits: DataFrame, terms: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def assess(
+    questions: DataFrame, text_hits: DataFrame, terms: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Each question's verdict with the evidence for it and a reason code."""
     texts = questions.select("question_id", squeeze(F.lower("question")).alias("text"))
     named = find_terms(texts, terms).select("question_id", F.lit(True).alias("term_hit")).distinct()
-    judged = questions.select("question_id").join(named, "question_id", "left").fillna({"term_hit": False})
+    assessed = questions.select("question_id").join(named, "question_id", "left").fillna({"term_hit": False})
     term_hit, passes = F.col("term_hit"), F.col("max_search_score") >= threshold
     reason = (
         F.when(term_hit, "AUTHORITATIVE_TECH_TERM")
         .when(passes, "SEARCH_SCORE_PASS")
         .otherwise("SEARCH_SCORE_BELOW_DOMAIN_THRESHOLD")
     )
-    return best_scores(judged, text_hits).withColumns({"in_domain": term_hit | passes, "reason": reason})
+    return best_scores(assessed, text_hits).withColumns({"in_domain": term_hit | passes, "reason": reason})
 
 
 def calibration(scores: DataFrame) -> DataFrame:
@@ -79,7 +77,9 @@ def calibration(scores: DataFrame) -> DataFrame:
     )
 
 
-def judge_log(requests: DataFrame, chunks: DataFrame, terms: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def assess_log(
+    requests: DataFrame, chunks: DataFrame, terms: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Replace ``question`` by the ``in_domain`` verdict of :func:`assess`, for a log of any size.
 
     Only the verdict is needed here, not the score, so the work narrows step by step: to distinct
@@ -96,55 +96,6 @@ def judge_log(requests: DataFrame, chunks: DataFrame, terms: DataFrame, threshol
     )
     named = materialize(find_terms(texts, terms).select("text_key").distinct())
     others = texts.join(named, "text_key", "anti").withColumnRenamed("text", "question")
-    passing = materialize(named.unionByName(_reaching(others, corpus, threshold)).withColumn("in_domain", F.lit(True)))
+    passing = named.union(materialize(reaching_score(others, corpus, threshold))).withColumn("in_domain", F.lit(True))
     keyed = requests.withColumn("text_key", fingerprint(text)).drop("question")
     return lookup(keyed, passing, "text_key").fillna({"in_domain": False}).drop("text_key")
-
-
-def _reaching(questions: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
-    """The ``text_key`` of exactly those questions for which some chunk scores ``threshold`` or more."""
-    # Questions with the same known tokens score alike and are searched as one.
-    search_key = fingerprint(F.array_join("terms.token", " "))
-    asked = materialize(question_terms(questions, corpus).withColumn("question_id", search_key))
-    searches = asked.drop("text_key").distinct()
-
-    # A search scores at least its strongest token's best weight and at most the sum of all of them.
-    champions = materialize(_champions(searches, corpus))
-    ceilings = champions.groupBy("token").agg(F.max("weight").alias("weight"))
-    bounded, seen = materialize_measured(
-        lookup(searches.withColumn("token", F.explode("terms.token")), ceilings, "token", "inner")
-        .groupBy(*searches.columns)
-        .agg((F.max("weight") >= threshold).alias("certain"), F.sum("weight").alias("ceiling"))
-        .filter(F.col("ceiling") >= threshold),
-        undecided=F.count_if(~F.col("certain")),
-    )
-    passed = [bounded.filter("certain").select("question_id")]
-
-    # The few chunks that are best for some token settle most of the rest; all chunks, the remainder.
-    undecided = bounded.filter(~F.col("certain")).select(*searches.columns)
-    strongest = corpus.join(champions.select("chunk").distinct(), F.xxhash64("chunk_id") == F.col("chunk"), "semi")
-    for candidates in (strongest, corpus) if seen["undecided"] else ():
-        best = best_chunks(undecided, candidates, kernels.bm25, 1)
-        passed.append(materialize(best.filter(F.col("score") >= threshold).select("question_id")))
-        undecided = undecided.join(passed[-1], "question_id", "anti")
-    return lookup(asked.select("question_id", "text_key"), union_all(passed), "question_id", "semi").select("text_key")
-
-
-def _champions(searches: DataFrame, corpus: DataFrame) -> DataFrame:
-    """For each searched token and each of a few slices of the corpus, its best ``weight`` and ``chunk`` hash."""
-    # In a sorted token list, the ends of the runs give the term frequencies without a shuffle.
-    run_ends = F.array_compact(F.transform("ordered", lambda token, i: F.when(~token.eqNullSafe(F.get("ordered", i + 1)), i)))
-    runs = bind(bind(corpus, ordered=F.sort_array("tokens")), ends=run_ends)
-    postings = runs.select("*", F.posexplode("ends").alias("run", "end")).selectExpr(
-        "xxhash64(chunk_id) AS chunk",
-        "ordered[end] AS token",
-        "end - coalesce(get(ends, run - 1), -1) AS frequency",
-        "size(ordered) AS length",
-    )
-    vocabulary = materialize(searches.select(F.inline("terms"), "mean_length").distinct())
-    weight = kernels.term_weight(*map(F.col, ("idf", "frequency", "length", "mean_length")))
-    return (
-        lookup(postings, vocabulary, "token", "inner")
-        .groupBy("token", F.pmod("chunk", F.lit(_CHAMPIONS_PER_TOKEN)).alias("slice"))
-        .agg(F.max(weight).alias("weight"), F.max_by("chunk", weight).alias("chunk"))
-    )

@@ -14,7 +14,11 @@ _BYTES_PER_KEY_HASH = 32
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``dimension`` that has one or a few rows per key.
 
@@ -34,7 +38,9 @@ def lookup(
     spark, key_hash = rows.sparkSession, F.xxhash64(*(F.col(key).cast("string") for key in keys))
     lanes = min(4 * shuffle_partitions(spark), MAX_LANES)
     hashes, counted = (rows if keys_from is None else keys_from).select(key_hash.alias("_key")), Observation()
-    is_hot = key_hash.isin(hashes.observe(counted, F.count("*").alias("rows")).freqItems(["_key"], 1 / lanes).first()[0])
+    is_hot = key_hash.isin(
+        hashes.observe(counted, F.count("*").alias("rows")).freqItems(["_key"], 1 / lanes).first()[0]
+    )
     if counted.get["rows"] * _BYTES_PER_KEY_HASH <= _broadcast_limit(spark):
         dimension = dimension.join(F.broadcast(hashes), key_hash == F.col("_key"), "semi")
 

@@ -79,7 +79,9 @@ def nearest_cells(means: np.ndarray, vectors: pa.Array) -> pa.Array:
     """For each vector, the row of ``means`` that points most nearly its way."""
     units = unit_rows(vectors)
     directions = means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)
-    return pa.array(np.concatenate([(units[rows] @ directions.T).argmax(axis=1) for rows in _blocks(len(units), len(means))]))
+    return pa.array(
+        np.concatenate([(units[rows] @ directions.T).argmax(axis=1) for rows in _blocks(len(units), len(means))])
+    )
 
 
 def promising_cells(means: np.ndarray, sizes: np.ndarray, k: int, coverage: float, vectors: pa.Array) -> pa.Array:
@@ -89,7 +91,8 @@ def promising_cells(means: np.ndarray, sizes: np.ndarray, k: int, coverage: floa
     scattered the cell is. A clear question so probes few cells and one between clusters many.
     """
     asked = unit_rows(vectors)
-    widths = np.sqrt(np.maximum(1 - (means**2).sum(axis=1), 1e-6) / means.shape[1])
+    scatter = (1 - (means**2).sum(axis=1)) * sizes / np.maximum(sizes - 1, 1)
+    widths = np.sqrt(np.maximum(scatter, 1e-6) / means.shape[1])
     chosen = []
     for rows in _blocks(len(asked), len(means)):
         centres = asked[rows] @ means.T

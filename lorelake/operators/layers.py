@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lorelake.functions.names import bare_form
 from lorelake.functions.numbers import parse_integer
 from lorelake.functions.text import strip, strip_to_null
-from lorelake.operators.frames import union_all
+from lorelake.operators.frames import rollup, union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.substrings import nested_pairs
 from lorelake.session import concurrently
@@ -40,7 +40,9 @@ def layer_mapping(layer_sheet: DataFrame, chunks: DataFrame, technologies: DataF
     return lookup(merged, technologies.select("technology_id"), "technology_id", "semi").select(
         *pair,
         "sheet.layer_order",
-        F.when(is_explicit, F.col("sheet.evidence_type")).otherwise(F.col("chunk.evidence_type")).alias("evidence_type"),
+        F.when(
+            is_explicit, F.col("sheet.evidence_type")
+        ).otherwise(F.col("chunk.evidence_type")).alias("evidence_type"),
         F.when(is_explicit, "sheet").otherwise("chunk").alias("mapping_origin"),
     )
 
@@ -94,16 +96,11 @@ def technology_explorer(
 
 def drilldown(explorer: DataFrame) -> DataFrame:
     """Technologies and layer coverage at every level of the hierarchy, from the grand total down."""
-    mapped_layer = F.nullif("architecture_layer", F.lit(UNMAPPED))
-    level = len(HIERARCHY) - F.bit_count(F.grouping_id())
-    counts = {
-        "technology_count": F.count("*"),
-        "mapped_count": F.count("mapped_layer"),
-        "layer_count": F.count_distinct("mapped_layer"),
-    }
-    return (
-        explorer.withColumn("mapped_layer", mapped_layer)
-        .rollup(*HIERARCHY)
-        .agg(level.alias("drill_level"), *(count.alias(name) for name, count in counts.items()))
-        .select("drill_level", *HIERARCHY, *counts)
+    levels = rollup(
+        explorer.withColumn("mapped_layer", F.nullif("architecture_layer", F.lit(UNMAPPED))),
+        HIERARCHY,
+        "technology_count",
+        mapped_count=F.count("mapped_layer"),
+        layer_count=F.count_distinct("mapped_layer"),
     )
+    return levels.select(F.col("depth").alias("drill_level"), "*").drop("depth")

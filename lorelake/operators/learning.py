@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,11 @@ from lorelake.errors import require
 from lorelake.functions.arrays import sorted_set
 from lorelake.functions.text import is_blank, words
 from lorelake.functions.vectors import DIMENSIONS, is_usable
+from lorelake.operators.frames import bind
 
 TRAIN, HOLDOUT, UNLABELLED = "train", "holdout", "unlabelled"
+# The length that a chunk's vector is scaled to, where each of its words counts one.
+DIRECTION_WEIGHT = 20.0
 
 
 def split_questions(questions: DataFrame) -> DataFrame:
@@ -45,27 +48,28 @@ def split_chunks(chunks: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     layers = sorted_set(F.transform("architecture_layer", lambda layer: F.trim(layer)))
     return (
         chunks.filter(is_usable("content_vector", dimensions))
-        .select("chunk_id", "content_vector", F.when(F.size(layers) == 1, F.get(layers, 0)).alias("layer"))
+        .select("chunk_id", "content", "content_vector", F.when(F.size(layers) == 1, F.get(layers, 0)).alias("layer"))
         .withColumn("split_name", _split(F.col("layer"), held_out=F.col("chunk_id").rlike(r"[05]\z")))
     )
 
 
-def train_layer_model(labelled: DataFrame) -> PipelineModel:
-    """Learn ``layer`` from the direction of ``content_vector``, as one Gaussian per layer."""
+def train_layer_model(labelled: DataFrame, features: int = 1 << 12) -> PipelineModel:
+    """Learn ``layer`` from the words of ``content`` and the direction of ``content_vector``."""
     require(not labelled.isEmpty(), "training needs chunks that have exactly one layer")
     indexer = StringIndexer(inputCol="layer", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
     stages = [
-        Normalizer(inputCol="raw", outputCol="features"),
-        NaiveBayes(modelType="gaussian"),
+        HashingTF(inputCol="words", outputCol="wording", numFeatures=features, binary=True),
+        VectorAssembler(inputCols=["wording", "direction"], outputCol="features"),
+        NaiveBayes(smoothing=0.03),
         IndexToString(inputCol="prediction", outputCol="suggested_layer", labels=indexer.labels),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(_with_raw_vector(labelled)))
+    return Pipeline(stages=stages).fit(indexer.transform(_with_chunk_features(labelled)))
 
 
 def suggest_layers(model: PipelineModel, chunks: DataFrame) -> DataFrame:
     """Add ``suggested_layer`` and the model's ``confidence`` to chunks with a usable vector."""
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return model.transform(_with_raw_vector(chunks)).select(*chunks.columns, "suggested_layer", confidence)
+    return model.transform(_with_chunk_features(chunks)).select(*chunks.columns, "suggested_layer", confidence)
 
 
 def holdout_accuracy(scored: DataFrame, prediction: str, label: str) -> DataFrame:
@@ -83,5 +87,9 @@ def _with_words(questions: DataFrame) -> DataFrame:
     return questions.withColumn("words", words("question"))
 
 
-def _with_raw_vector(chunks: DataFrame) -> DataFrame:
-    return chunks.withColumn("raw", array_to_vector("content_vector"))
+def _with_chunk_features(chunks: DataFrame) -> DataFrame:
+    """Naive Bayes takes no negative values, so each axis becomes two features, one for either sign."""
+    norm = F.sqrt(F.aggregate("content_vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    both_ways = F.concat("content_vector", F.transform("content_vector", lambda x: -x))
+    direction = F.transform(both_ways, lambda x: F.greatest(x * DIRECTION_WEIGHT / F.col("_norm"), F.lit(0.0)))
+    return bind(chunks, _norm=norm).withColumns({"words": words("content"), "direction": array_to_vector(direction)})

@@ -59,7 +59,11 @@ def technology_detail(
     subjects = technologies.select("technology_id", "technology_name", "category_name")
     linked = relations.selectExpr(ends, "relation_type AS detail_text", *provenance)
     used = use_cases.selectExpr(
-        "'use_case' AS line_kind", "technology_id", "company_name AS counterpart_name", "use_case AS detail_text", *provenance
+        "'use_case' AS line_kind",
+        "technology_id",
+        "company_name AS counterpart_name",
+        "use_case AS detail_text",
+        *provenance,
     )
     if technology_ids is not None:
         wanted = F.col("technology_id").isin(list(technology_ids))

@@ -7,7 +7,7 @@ from lorelake.functions.numbers import truncated_mean, truncated_ratio
 from lorelake.functions.requests import has_hits, hit_chunk_count, succeeded
 from lorelake.functions.text import or_empty, or_null
 from lorelake.functions.times import utc_date, utc_hour
-from lorelake.operators.frames import side_by_side
+from lorelake.operators.frames import rollup, side_by_side
 from lorelake.operators.joins import lookup
 from lorelake.operators.requests import distinct_requests
 
@@ -78,23 +78,20 @@ def interaction_summary(interactions: DataFrame) -> DataFrame:
 def hourly_trend(requests: DataFrame, scores: DataFrame) -> DataFrame:
     """Rates and averages per hour, and overall in the row without an hour."""
 
-    def share(condition: Column, among: str = "*") -> Column:
-        return F.try_divide(F.count_if(condition), F.count(among))
+    def share(condition: Column) -> Column:
+        return F.avg(condition.cast("int"))
 
-    return (
-        requests.join(scores, "request_id", "left")
-        .withColumn("hour_start", utc_hour("request_timestamp"))
-        .rollup("hour_start")
-        .agg(
-            F.count("*").alias("request_count"),
-            share(succeeded()).alias("success_rate"),
-            share(F.col("status") == "error").alias("error_rate"),
-            share(F.col("citation_flag")).alias("citation_rate"),
-            F.avg("latency_ms").alias("avg_latency_ms"),
-            F.avg("retrieved_chunk_count").alias("avg_retrieved_chunks"),
-            share(F.col("feedback_score") == 1, among="feedback_score").alias("positive_feedback_rate"),
-        )
-    )
+    return rollup(
+        requests.join(scores, "request_id", "left").withColumn("hour_start", utc_hour("request_timestamp")),
+        ["hour_start"],
+        "request_count",
+        success_rate=share(succeeded()),
+        error_rate=share(F.col("status") == "error"),
+        citation_rate=share(F.col("citation_flag")),
+        avg_latency_ms=F.avg("latency_ms"),
+        avg_retrieved_chunks=F.avg("retrieved_chunk_count"),
+        positive_feedback_rate=share(F.col("feedback_score") == 1),
+    ).drop("depth")
 
 
 def error_breakdown(requests: DataFrame) -> DataFrame:
@@ -144,7 +141,9 @@ def technology_audience(ask_log: DataFrame, technologies: DataFrame) -> DataFram
         or_null(F.trim("user_id")).alias("user"),
         F.explode(F.array_distinct(F.flatten(F.array_compact("hits.technology_ids")))).alias("technology_id"),
     )
-    estimates = (F.theta_sketch_estimate(F.theta_sketch_agg(name)).alias(f"{name}_estimate") for name in ("session", "user"))
+    estimates = (
+        F.theta_sketch_estimate(F.theta_sketch_agg(name)).alias(f"{name}_estimate") for name in ("session", "user")
+    )
     return served.groupBy("technology_id").agg(*estimates).join(technologies, "technology_id", "semi")
 
 

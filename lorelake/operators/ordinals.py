@@ -41,8 +41,3 @@ def with_position_in_group(frame: DataFrame, by: Sequence[str], order: Sequence[
     numbered = with_position(frame, [*by, *order], name)
     starts = numbered.groupBy(*by).agg(F.min(name).alias("_start"))
     return lookup(numbered, starts, by, "inner").withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
-
-
-def high_water_mark(frame: DataFrame, key: str) -> int:
-    """The greatest key given out so far; 0 for an empty table."""
-    return frame.agg(F.max(key)).first()[0] or 0

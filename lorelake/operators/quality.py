@@ -158,7 +158,8 @@ def partition_spread(rows: DataFrame) -> DataFrame:
 def hash_drift(files: DataFrame) -> DataFrame:
     """The frozen files whose content no longer matches their locked hash."""
     actual, lock = F.col("actual_sha256"), F.col("locked_sha256")
-    reason = F.when(actual.isNull(), "unreadable").when(lock == "", "empty_lock").when(lock != actual, "changed")
+    unreadable = F.col("content").isNull()
+    reason = F.when(unreadable, "unreadable").when(lock == "", "empty_lock").when(lock != actual, "changed")
     return (
         files.dropna(subset="locked_sha256")
         .withColumns({"actual_sha256": sha256("content"), "size_bytes": F.octet_length("content").cast("bigint")})
@@ -170,7 +171,9 @@ def hash_drift(files: DataFrame) -> DataFrame:
 def secret_findings(files: DataFrame, patterns: Mapping[str, str] = SECRET_PATTERNS) -> DataFrame:
     """How often each pattern matches in each file. The matched text itself never leaves the scan."""
     counts = (
-        F.struct(F.lit(name).alias("pattern_name"), F.regexp_count("content", F.lit(f"(?i){pattern}")).alias("match_count"))
+        F.struct(
+            F.lit(name).alias("pattern_name"), F.regexp_count("content", F.lit(f"(?i){pattern}")).alias("match_count")
+        )
         for name, pattern in patterns.items()
     )
     scanned = files.select("file_id", "source_id", "file_path", F.inline(F.array(*counts)))

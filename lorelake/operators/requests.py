@@ -1,6 +1,6 @@
 """The request log as facts. Copies of a request are equal throughout and always count once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.arrays import sorted_set
@@ -33,14 +33,16 @@ _DERIVED = {
 }
 
 
-def request_columns(*names: str) -> list[Column]:
-    """Log columns and figures derived from them, by name."""
-    return [_DERIVED[name]().alias(name) if name in _DERIVED else F.col(name) for name in names]
+def request_figures(ask_log: DataFrame, *names: str) -> DataFrame:
+    """``request_id`` and the named columns, which are derived from the log unless it has them already."""
+    return ask_log.select(
+        "request_id", *(name if name in ask_log.columns else _DERIVED[name]().alias(name) for name in names)
+    )
 
 
 def distinct_requests(ask_log: DataFrame, *names: str) -> DataFrame:
-    """One row per request with just the named columns, so that no more than those is read or shuffled."""
-    return ask_log.select("request_id", *request_columns(*names)).distinct()
+    """One row per request with just the named figures, so that no more than those is read or shuffled."""
+    return request_figures(ask_log, *names).distinct()
 
 
 def request_detail(ask_log: DataFrame, scores: DataFrame) -> DataFrame:
@@ -77,7 +79,9 @@ def grounding_drift(ask_log: DataFrame, chunks: DataFrame) -> DataFrame:
         "request_id", "technology_ids", F.posexplode_outer(F.array_distinct("chunk_ids")).alias("index", "chunk_id")
     )
     # The logged ids ride on a request's first row only, to be shuffled once and not once per hit.
-    cited = cited.select("request_id", "chunk_id", F.when(F.zeroifnull("index") == 0, F.col("technology_ids")).alias("logged"))
+    cited = cited.select(
+        "request_id", "chunk_id", F.when(F.zeroifnull("index") == 0, F.col("technology_ids")).alias("logged")
+    )
     today = chunks.select("chunk_id", sorted_set("technology_ids").alias("carried"))
     return (
         lookup(cited, today, "chunk_id")

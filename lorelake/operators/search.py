@@ -28,7 +28,9 @@ def text_search(questions: DataFrame, chunks: DataFrame, k: int = HITS, filtered
     """
     facet, facets = _facet_columns(filtered)
     corpus = tokenized(chunks, *facets)
-    return best_chunks(question_terms(questions.select("question_id", "question", *facet), corpus), corpus, kernels.bm25, k)
+    return best_chunks(
+        question_terms(questions.select("question_id", "question", *facet), corpus), corpus, kernels.bm25, k
+    )
 
 
 def vector_search(

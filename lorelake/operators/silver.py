@@ -54,7 +54,9 @@ def resolved_claims(bronze_technology: DataFrame, aliases: DataFrame) -> DataFra
         .agg(F.collect_set("canonical_name").alias("canonical"), first_plain["spelling"].alias("plain"))
     )
     name = F.explode(F.array_union("canonical", F.array("plain"))).alias("technology_name")
-    status = F.when(F.array_contains("canonical", F.col("technology_name")), "alias_resolved").otherwise("normalized_raw")
+    status = F.when(
+        F.array_contains("canonical", F.col("technology_name")), "alias_resolved"
+    ).otherwise("normalized_raw")
     return (
         groups.select(name, *_CLAIM_CONTEXT, "canonical")
         .dropna(subset="technology_name")

@@ -27,24 +27,27 @@ def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     occurrence's byte offsets ``start`` and ``end`` (exclusive).
     """
     labels = [name for name in texts.columns if name != "text"]
-    encoded = texts.filter(F.col("text") != "").select(
-        *labels, F.xxhash64("text").alias("_text"), F.col("text").cast("binary").alias("_bytes")
-    )
-    encoded = spread(encoded, "_text")
-    places = (
-        lookup(_probes(encoded), _anchors(terms), "_anchor", "inner")
+    encoded = texts.filter(F.col("text") != "").select(*labels, F.col("text").cast("binary").alias("_bytes"))
+    encoded, anchors = spread(encoded, "_bytes"), _anchors(terms)
+
+    def pieces(places: DataFrame) -> DataFrame:
+        end, piece = F.col("start") + F.col("_size"), _piece(F.col("_size")).cast("string")
+        return places.filter(end <= F.length("_bytes")).select(*labels, "start", end.alias("end"), piece.alias("term"))
+
+    if within_broadcast_limit(terms):
+        places = _probes(encoded).join(F.broadcast(anchors), "_anchor").withColumn("_size", F.explode("_sizes"))
+        return pieces(places).join(F.broadcast(terms), "term")
+
+    # Probes that have to be shuffled leave their text behind, and those that hit come back for it.
+    encoded = encoded.withColumn("_text", F.xxhash64("_bytes"))
+    hits = (
+        lookup(_probes(encoded).select("_text", "start", "_anchor"), anchors, "_anchor", "inner")
         .select("_text", "start", F.explode("_sizes").alias("_size"))
         .groupBy("_text")
         .agg(F.collect_set(F.struct("start", "_size")).alias("_places"))
     )
-    end = F.col("start") + F.col("_size")
-    pieces = (
-        encoded.join(places.hint("merge"), "_text")
-        .select(*labels, "_bytes", F.inline("_places"))
-        .filter(end <= F.length("_bytes"))
-        .select(*labels, "start", end.alias("end"), _piece(F.col("_size")).cast("string").alias("term"))
-    )
-    return lookup(pieces if within_broadcast_limit(terms) else materialize(pieces), terms, "term", "inner")
+    places = encoded.join(hits.hint("merge"), "_text").select(*labels, "_bytes", F.inline("_places"))
+    return lookup(materialize(pieces(places)), terms, "term", "inner")
 
 
 def nested_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -70,6 +73,9 @@ def _anchors(terms: DataFrame) -> DataFrame:
 
 
 def _probes(encoded: DataFrame) -> DataFrame:
-    starts = F.explode(F.sequence(F.lit(0), F.length("_bytes") - 1))
-    anchors = F.explode(F.array(*(F.xxhash64(_piece(width)) for width in ANCHOR_WIDTHS)))
-    return encoded.select("_text", "_bytes", starts.alias("start")).select("_text", "start", anchors.alias("_anchor"))
+    return (
+        encoded.withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
+        .filter(F.col("_width") <= F.length("_bytes"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("_bytes") - F.col("_width"))))
+        .withColumn("_anchor", F.xxhash64(_piece(F.col("_width"))))
+    )

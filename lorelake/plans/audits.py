@@ -33,7 +33,9 @@ def verify_mart(
     return _report(reports, "mart_checks", checks, strict, failing=~F.col("passed"))
 
 
-def gate_relations(reports: TableStore, relations: DataFrame, technologies: DataFrame, strict: bool = True) -> DataFrame:
+def gate_relations(
+    reports: TableStore, relations: DataFrame, technologies: DataFrame, strict: bool = True
+) -> DataFrame:
     """The stored relations that break a rule."""
     return _report(reports, "relation_violations", quality.relation_violations(relations, technologies), strict)
 

@@ -26,7 +26,10 @@ def upsert_sessions(store: TableStore, ask_log: DataFrame, marks: Marks | None =
 
 
 def store_conversations(
-    store: TableStore, ask_log: DataFrame | None = None, feedback_log: DataFrame | None = None, marks: Marks | None = None
+    store: TableStore,
+    ask_log: DataFrame | None = None,
+    feedback_log: DataFrame | None = None,
+    marks: Marks | None = None,
 ) -> None:
     """Add the sessions and messages of ``ask_log`` and the posts of ``feedback_log``, each once."""
     loads = ((_new_turns, ask_log), (_new_posts, feedback_log))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.errors import require
-from lorelake.operators.ordinals import high_water_mark, with_position
+from lorelake.operators.ordinals import with_position
 from lorelake.operators.rules import require_key
 from lorelake.plans.build import Zones, build
 from lorelake.plans.ingest import ingest
@@ -27,7 +27,9 @@ LOADED_TABLES = (
 REQUIRED_VIEWS = ("vw_technology_overview", "vw_category_summary", "vw_interaction_summary")
 
 
-def documents_to_mart(files: DataFrame, aliases: DataFrame, layer_rules: DataFrame, root: str, run_date: date) -> TableStore:
+def documents_to_mart(
+    files: DataFrame, aliases: DataFrame, layer_rules: DataFrame, root: str, run_date: date
+) -> TableStore:
     """Extract, ingest, build and load, with every zone under ``root``; return the mart.
 
     If the run of that date stopped after ingesting, it resumes from Bronze.
@@ -91,7 +93,7 @@ def _with_kept_keys(mart: TableStore, technologies: DataFrame) -> tuple[DataFram
     """
     current = mart.read("dim_technology")
     kept = current.groupBy("technology_name").agg(F.min("technology_key").alias("technology_key"))
-    last_key = max(high_water_mark(current, "technology_key"), mart.marks.get("last_technology_key", 0))
+    last_key = max(mart.last_key("dim_technology"), mart.marks.get("last_technology_key", 0))
     newcomers = technologies.join(kept, "technology_name", "anti")
     keyed = with_position(newcomers, ["technology_name"], "technology_key", last_key + 1)
     keyed = keyed.unionByName(technologies.join(kept, "technology_name"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lorelake.errors import require
 from lorelake.operators.aliases import derive_aliases
 from lorelake.operators.flows import flow_dictionary, mine_flows
-from lorelake.operators.ordinals import high_water_mark, with_position
+from lorelake.operators.ordinals import with_position
 from lorelake.operators.quality import edge_rules, relation_integrity, with_known_ends
 from lorelake.operators.rules import dangling, require_columns
 from lorelake.schemas import EDGE_KEY
@@ -47,9 +47,8 @@ def repair_relations(
         }
         work.commit(tables, audit=audit)
 
-    work, rows_before = TableStore(mart.spark, work_dir), mart.rows(RELATIONS)
-    last_key = high_water_mark(mart.read(RELATIONS), "relation_key")
-    _, inserted = concurrently(mart.spark, keep_evidence, lambda: absent_relations(mart.read(RELATIONS), sound, last_key))
+    work, rows_before, last_key = TableStore(mart.spark, work_dir), mart.rows(RELATIONS), mart.last_key(RELATIONS)
+    _, inserted = concurrently(mart.spark, keep_evidence, lambda: absent_relations(mart, sound))
     mart.commit(append={RELATIONS: inserted})
 
     report = {
@@ -65,12 +64,13 @@ def repair_relations(
 def gate_edges(edges: DataFrame, technologies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split edges into the sound ones and the refused ones with their ``broken_rules``."""
     broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in edge_rules().items())))
-    judged = materialize(with_known_ends(edges, technologies).select(*EDGE_KEY, broken.alias("broken_rules")))
+    assessed = materialize(with_known_ends(edges, technologies).select(*EDGE_KEY, broken.alias("broken_rules")))
     is_sound = F.size("broken_rules") == 0
-    return judged.filter(is_sound).drop("broken_rules"), judged.filter(~is_sound)
+    return assessed.filter(is_sound).drop("broken_rules"), assessed.filter(~is_sound)
 
 
-def absent_relations(stored: DataFrame, edges: DataFrame, last_key: int) -> DataFrame:
-    """The distinct ``edges`` that ``stored`` lacks, as rows of it, keyed on from ``last_key``."""
-    keyed = with_position(dangling(edges, stored, EDGE_KEY), EDGE_KEY, "relation_key", last_key + 1)
+def absent_relations(mart: Snapshot, edges: DataFrame) -> DataFrame:
+    """The distinct ``edges`` that the mart's relation fact lacks, as new rows of it."""
+    stored = mart.read(RELATIONS)
+    keyed = with_position(dangling(edges, stored, EDGE_KEY), EDGE_KEY, "relation_key", mart.last_key(RELATIONS) + 1)
     return keyed.withColumn("loaded_at", F.current_timestamp()).select(*stored.columns)

@@ -125,7 +125,9 @@ def _helper_tables(inputs: ReportInputs) -> dict[str, DataFrame]:
     return {
         "layer_mapping": mapping,
         "technology_explorer": technology_explorer(inputs.technologies, mapping),
-        "executive_summary": executive_summary(inputs.technologies, inputs.relations, inputs.use_cases, mapping, requests),
+        "executive_summary": executive_summary(
+            inputs.technologies, inputs.relations, inputs.use_cases, mapping, requests
+        ),
     }
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorelake.operators.grounding import DEFAULT_THRESHOLD, judge_log
+from lorelake.operators.grounding import DEFAULT_THRESHOLD, assess_log
 from lorelake.operators.increments import not_yet_stored
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position
-from lorelake.operators.requests import ARRIVAL_ORDER, MEASURES, distinct_requests, rejections, request_columns
+from lorelake.operators.requests import ARRIVAL_ORDER, MEASURES, distinct_requests, rejections, request_figures
 from lorelake.operators.rules import require_none, require_same_rows
 from lorelake.schemas import MART
 from lorelake.storage.scratch import materialize, materialize_measured
@@ -16,6 +16,18 @@ from lorelake.storage.store import Marks, Snapshot, TableStore
 FACTS, BRIDGE, REJECTED = "fact_ai_request", "bridge_ai_request_technology", "rejected_requests"
 VERDICTS, REQUESTS = "request_verdicts", "requests"
 
+# All that recording needs to know about a logged request.
+RECORDED_FIGURES = (
+    "request_date",
+    "request_timestamp",
+    "logged_at",
+    *MEASURES,
+    "error_type",
+    "model_name",
+    "technology_ids",
+    "question_fault",
+)
+
 
 def record_requests(mart: TableStore, ask_log: DataFrame, technologies: DataFrame, marks: Marks | None = None) -> None:
     """Append a fact row and its bridge rows for each request that the mart hasn't seen.
@@ -24,10 +36,9 @@ def record_requests(mart: TableStore, ask_log: DataFrame, technologies: DataFram
     question text is stored. The three tables are published together, after the written bridge has
     been read back and compared with the log.
     """
-    fact_columns = MART[FACTS].names
-    requests = distinct_requests(ask_log, *fact_columns[2:], "logged_at", "technology_ids", "question_fault")
+    requests = distinct_requests(ask_log, *RECORDED_FIGURES)
     requests = not_yet_stored(requests, mart.read_present(FACTS, REJECTED), "request_id", "request_date")
-    rejected, first_key = materialize(rejections(requests, technologies)), _next_key(mart, FACTS)
+    rejected, first_key = materialize(rejections(requests, technologies)), mart.last_key(FACTS) + 1
     recorded = with_position(requests.join(rejected, "request_id", "anti"), ARRIVAL_ORDER, "request_key", first_key)
     grounding = recorded.select("request_key", F.explode("technology_ids").alias("technology_id"))
     keys = technologies.select("technology_id", "technology_key")
@@ -37,7 +48,7 @@ def record_requests(mart: TableStore, ask_log: DataFrame, technologies: DataFram
         require_same_rows(grounding, written, "the bridge differs from the logged grounding ids")
 
     rows = {
-        FACTS: recorded.select(*fact_columns),
+        FACTS: recorded.select(*MART[FACTS].names),
         BRIDGE: lookup(grounding, keys, "technology_id", "inner").select(*MART[BRIDGE].names),
         REJECTED: rejected,
     }
@@ -46,7 +57,7 @@ def record_requests(mart: TableStore, ask_log: DataFrame, technologies: DataFram
 
 def quarantine_requests(store: TableStore, ask_log: DataFrame, technologies: DataFrame) -> None:
     """Replace the quarantine table by the requests that :func:`record_requests` would reject."""
-    requests = ask_log.select(*request_columns("request_id", "request_date", "technology_ids", "question_fault"))
+    requests = request_figures(ask_log, "request_date", "technology_ids", "question_fault")
     store.commit({REJECTED: rejections(requests, technologies)})
 
 
@@ -57,18 +68,18 @@ def reconcile_out_of_domain(
 
     Their retrieved chunk count stays, as they did retrieve. The verdicts are kept in their own table.
     """
-    judged = judge_log(distinct_requests(ask_log, "question"), chunks, terms, threshold)
+    assessed = assess_log(distinct_requests(ask_log, "question"), chunks, terms, threshold)
     facts, bridge = mart.read(FACTS), mart.read(BRIDGE)
     verdicts, seen = materialize_measured(
-        facts.select("request_id", "request_key", "citation_flag").join(judged, "request_id"),
+        facts.select("request_id", "request_key", "citation_flag").join(assessed, "request_id"),
         wrongly_cited=F.count_if(F.col("citation_flag") & ~F.col("in_domain")),
     )
-    off_topic = verdicts.filter(~F.col("in_domain")).select("request_key", "in_domain")
+    off_topic = verdicts.filter(~F.col("in_domain")).select("request_key", F.lit(True).alias("off_topic"))
 
     tables = {VERDICTS: verdicts.drop("citation_flag")}
     if seen["wrongly_cited"]:
-        corrected = facts.join(off_topic, "request_key", "left")
-        tables[FACTS] = corrected.withColumn("citation_flag", F.coalesce("in_domain", "citation_flag")).drop("in_domain")
+        flag = F.col("citation_flag") & F.col("off_topic").isNull()
+        tables[FACTS] = facts.join(off_topic, "request_key", "left").withColumn("citation_flag", flag).drop("off_topic")
         tables[BRIDGE] = bridge.join(off_topic, "request_key", "anti")
 
     def audit(draft: Snapshot) -> None:
@@ -81,16 +92,16 @@ def reconcile_out_of_domain(
     return {"facts_updated": seen["wrongly_cited"], "bridge_rows_deleted": bridge_rows - mart.rows(BRIDGE)}
 
 
-def unloaded_requests(store: Snapshot, ask_log: DataFrame, *columns: str) -> DataFrame:
+def unloaded_requests(store: Snapshot, figures: DataFrame) -> DataFrame:
     """The requests that the store's request table lacks, keyed on from it in order of arrival."""
-    requests = distinct_requests(ask_log, "request_date", "logged_at", *columns)
-    unseen = not_yet_stored(requests, store.read_present(REQUESTS), "request_id", "request_date")
-    return with_position(unseen, ARRIVAL_ORDER, "request_key", _next_key(store, REQUESTS))
+    unseen = not_yet_stored(figures.distinct(), store.read_present(REQUESTS), "request_id", "request_date")
+    return with_position(unseen, ARRIVAL_ORDER, "request_key", store.last_key(REQUESTS) + 1)
 
 
 def load_requests(store: TableStore, ask_log: DataFrame) -> None:
     """Append every request that isn't loaded yet. A late one gets a new, higher key like any other."""
-    store.commit(append={REQUESTS: unloaded_requests(store, ask_log, "requested_at", *MEASURES, "model_name")})
+    figures = request_figures(ask_log, "request_date", "requested_at", "logged_at", *MEASURES, "model_name")
+    store.commit(append={REQUESTS: unloaded_requests(store, figures)})
 
 
 def deliver_new_requests(source: Snapshot, consumer: TableStore) -> None:
@@ -99,10 +110,5 @@ def deliver_new_requests(source: Snapshot, consumer: TableStore) -> None:
     fresh = source.read(REQUESTS).filter(F.col("request_key") > consumer.marks.get("request_key", 0))
     consumer.commit(
         append={REQUESTS: fresh.withColumn("run_number", F.lit(run_number))},
-        marks={"run_number": run_number, "request_key": _next_key(source, REQUESTS) - 1},
+        marks={"run_number": run_number, "request_key": source.last_key(REQUESTS)},
     )
-
-
-def _next_key(store: Snapshot, table: str) -> int:
-    """Request keys run from 1 without gaps and no request is ever deleted, so no scan is needed."""
-    return store.rows(table) + 1

@@ -39,7 +39,10 @@ def index_chunks(index: TableStore, jsonl_paths: str | list[str], dimensions: in
         return rows.unionByName(index.read(table).join(chunks, "chunk_id", "anti")) if table in index else rows
 
     index.commit(
-        {DOCUMENTS: upserted(DOCUMENTS, chunks.filter(fit)), REFUSED_CHUNKS: upserted(REFUSED_CHUNKS, chunks.filter(~fit))}
+        {
+            DOCUMENTS: upserted(DOCUMENTS, chunks.filter(fit)),
+            REFUSED_CHUNKS: upserted(REFUSED_CHUNKS, chunks.filter(~fit)),
+        }
     )
     return counts
 

@@ -28,6 +28,21 @@ def create_views(mart: Snapshot) -> list[str]:
     return list(views)
 
 
+def publish_to_catalog(mart: Snapshot, schema: str) -> None:
+    """Make a mart's Parquet tables known to everyone who shares the catalog, as ``<schema>.<table>``.
+
+    The schema is created if it is absent. Run this again after a commit to show the new version.
+    """
+    mart.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
+    for name in mart.tables:
+        scans = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in mart.paths(name))
+        mart.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(name)} AS {scans}")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _technology_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     technologies, relations = tables["dim_technology"], tables["fact_technology_relation"]
     uses, partners = tables["fact_company_technology"], relations.select(*EDGE_KEY[:2]).distinct()

@@ -38,7 +38,8 @@ VALIDATE_FEEDBACK = f"""
            * EXCLUDE (feedback_id)
     FROM (SELECT DISTINCT feedback_id, coalesce({strip("session_id")}, '') AS session_id,
                  coalesce({strip("interaction_id")}, '') AS interaction_id, coalesce(score, 0) AS score,
-                 coalesce(comment_text, '') AS comment_text, coalesce(nullif(user_id, ''), 'anonymous') AS user_id, created_at
+                 coalesce(comment_text, '') AS comment_text, coalesce(nullif(user_id, ''), 'anonymous') AS user_id,
+                 created_at
           FROM feedback_log)"""
 
 ACCEPTED_FEEDBACK = f"SELECT * FROM ({VALIDATE_FEEDBACK}) WHERE outcome = 'accepted'"
@@ -50,7 +51,8 @@ SESSION_BUNDLES = using(
     FROM entries JOIN ({UPSERT_SESSIONS}) USING (session_id)""",
     entries=f"""
     SELECT session_id, 'message' AS entry_kind, interaction_id, message_role, content AS entry_text, created_at,
-           row_number() OVER (PARTITION BY session_id ORDER BY created_at, interaction_id, message_role DESC) AS entry_number
+           row_number() OVER (PARTITION BY session_id ORDER BY created_at, interaction_id, message_role DESC)
+               AS entry_number
     FROM ({PERSIST_CONVERSATIONS})
     UNION ALL BY NAME
     SELECT session_id, 'feedback' AS entry_kind, interaction_id, score, comment_text AS entry_text, created_at,

@@ -63,7 +63,8 @@ _KNOWLEDGE_TABLES = {
     "header": f"""
         SELECT source_id, n AS header_line, len(cells) AS width, places
         FROM (SELECT *, [[i FOR i IN range(1, len(cells) + 1)
-                          IF contains({squeeze("translate(cells[i], '*_`', '')")}, w)] FOR w IN {_HEADER_WORDS}] AS places
+                          IF contains({squeeze("translate(cells[i], '*_`', '')")}, w)] FOR w IN {_HEADER_WORDS}]
+                              AS places
               FROM split WHERE contains(line, '|'))
         WHERE list_min([len(p) FOR p IN places]) > 0
         QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY n) = 1""",
@@ -79,7 +80,8 @@ _KNOWLEDGE_TABLES = {
     "verdict": """
         SELECT source_id, sha256(content) AS source_sha256, header_line,
                CASE WHEN header_line IS NULL THEN 'no_table'
-                    WHEN source_id IN (SELECT source_id FROM extent WHERE len(cells) <> width) THEN 'column_count_mismatch'
+                    WHEN source_id IN (SELECT source_id FROM extent WHERE len(cells) <> width)
+                        THEN 'column_count_mismatch'
                     WHEN source_id NOT IN (SELECT source_id FROM extent) THEN 'no_data_rows'
                     WHEN list_max([len(p) FOR p IN places]) > 1 THEN 'ambiguous_column' END AS fault
         FROM workspace_files LEFT JOIN header USING (source_id) WHERE file_path = 'source/knowledge.md'""",
@@ -114,7 +116,8 @@ EXTRACT_FLOW_FRAGMENTS = using(
     SELECT source_id,
            {padded_id("XR", "PARTITION BY source_id ORDER BY source_row_number, item_number", 6)} AS extract_record_id,
            source_row_number, source_line_number, source_row_sha256, item_number, category_raw, flow_fragment_raw
-    FROM (SELECT *, unnest(items) AS flow_fragment_raw, generate_subscripts(items, 1)::INT AS item_number FROM listed)""",
+    FROM (SELECT *, unnest(items) AS flow_fragment_raw, generate_subscripts(items, 1)::INT AS item_number
+           FROM listed)""",
     listed=f"""
     SELECT *, if(len(found) = 0, [flow_cell_raw], found) AS items
     FROM (SELECT *, {_items("flow_cell_raw")} AS found FROM ({MARKDOWN_SOURCE_ROWS}) WHERE flow_cell_raw <> '')""",
@@ -148,7 +151,9 @@ UNRESOLVED_COMPANY_ROWS = using(
 
 
 def _registry(name: str, path: str, **headers: str) -> str:
-    picks = ", ".join(f"list_reverse(cells)[list_position(list_reverse(names), '{h}')] AS {c}" for c, h in headers.items())
+    picks = ", ".join(
+        f"list_reverse(cells)[list_position(list_reverse(names), '{h}')] AS {c}" for c, h in headers.items()
+    )
     return using(
         f"""
         SELECT * FROM (SELECT source_id, '{name}' AS registry, n AS line_number, {picks}
@@ -194,7 +199,8 @@ COMPANY_USECASE_SCAN = using(
     FROM ({_named_cells("landing/company_usecase.csv", name=strip("lower(cell)"))})""",
     records=f"""
     SELECT source_id, record_number, coalesce({_cell("company_name")}, {_cell("company")}) AS company_name,
-           {_cell("industry")} AS industry, coalesce({_cell("technology_id")}, {_cell("technologyid")}) AS technology_id,
+           {_cell("industry")} AS industry,
+           coalesce({_cell("technology_id")}, {_cell("technologyid")}) AS technology_id,
            {_cell("use_case")} AS use_case, {_cell("business_effect")} AS business_effect,
            coalesce({_cell("evidence_type")}, {_cell("evidencetype")}) AS evidence_type
     FROM named GROUP BY ALL""",
@@ -232,7 +238,8 @@ def _json_text(field: str) -> str:
 def _json_list(*fields: str) -> str:
     choices = (
         f"""CASE WHEN json_type(doc, '{field}') = 'ARRAY'
-                 THEN [json_extract_string(e, '$') FOR e IN json_extract(doc, '$.{field}[*]') IF json_type(e) = 'VARCHAR']
+                 THEN [json_extract_string(e, '$') FOR e IN json_extract(doc, '$.{field}[*]')
+                     IF json_type(e) = 'VARCHAR']
                  WHEN {strip(_json_text(field))} <> '' THEN [{_json_text(field)}] END"""
         for field in fields
     )

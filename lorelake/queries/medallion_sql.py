@@ -23,18 +23,23 @@ SILVER_TECHNOLOGY = using(
     """
     SELECT printf('T%04d', dense_rank() OVER (ORDER BY technology_name)) AS technology_id, *
     FROM (SELECT coalesce(canonical, name) AS technology_name, category AS category_raw, evidence AS evidence_type,
-                 source AS source_id, min(if(canonical IS NULL, 'normalized_raw', 'alias_resolved')) AS resolution_status
+                 source AS source_id, min(if(canonical IS NULL, 'normalized_raw', 'alias_resolved'))
+                     AS resolution_status
           FROM firsts LEFT JOIN alias_keys USING (name_key) GROUP BY ALL)""",
     alias_keys=_ALIAS_KEYS,
     firsts=f"""
-    SELECT trim(technology_raw, ' ') AS name, {name_key("technology_raw")} AS name_key, trim(category_raw, ' ') AS category,
+    SELECT trim(technology_raw, ' ') AS name, {
+        name_key("technology_raw")
+    } AS name_key, trim(category_raw, ' ') AS category,
            upper(trim(evidence_type, ' ')) AS evidence, coalesce(source_id, 'SRC001') AS source
     FROM bronze_technology WHERE name <> ''
-    QUALIFY row_number() OVER (PARTITION BY name_key, category, evidence, source ORDER BY extract_record_id, name) = 1""",
+    QUALIFY row_number() OVER (PARTITION BY name_key, category, evidence, source ORDER BY extract_record_id,
+           name) = 1""",
 )
 
 TECHNOLOGY_DIMENSION = f"""
-    SELECT technology_id, technology_name, first(category_raw ORDER BY category_raw = '', category_raw) AS category_name,
+    SELECT technology_id, technology_name,
+           first(category_raw ORDER BY category_raw = '', category_raw) AS category_name,
            min(source_id) AS source_id
     FROM ({SILVER_TECHNOLOGY}) GROUP BY ALL"""
 
@@ -86,7 +91,9 @@ TECHNOLOGY_CHUNKS = f"""
           QUALIFY row_number() OVER (PARTITION BY technology_key ORDER BY layer_code, layer_name) = 1)"""
 
 EVIDENCE_HOMOGENEOUS_CHUNKS = f"""
-    SELECT {padded_id("CH", "ORDER BY technology_id, evidence_type, source_id")} AS chunk_id, * EXCLUDE (technology_name),
+    SELECT {
+        padded_id("CH", "ORDER BY technology_id, evidence_type, source_id")
+    } AS chunk_id, * EXCLUDE (technology_name),
            'Technology: ' || technology_name || ' | Category: '
                || if(len(category) = 0, 'Unresolved', array_to_string(category, '; '))
                || ' | Evidence: ' || evidence_type AS content
@@ -97,7 +104,8 @@ EVIDENCE_HOMOGENEOUS_CHUNKS = f"""
 CONFORMED_DIMENSIONS = """
     SELECT *, row_number() OVER (PARTITION BY dimension_name ORDER BY member_text) AS member_key
     FROM (SELECT 'date' AS dimension_name,
-                 unnest(generate_series(min(requested_at AT TIME ZONE 'UTC')::DATE, max(requested_at AT TIME ZONE 'UTC')::DATE,
+                 unnest(generate_series(min(requested_at AT TIME ZONE 'UTC')::DATE,
+                 max(requested_at AT TIME ZONE 'UTC')::DATE,
                                         INTERVAL 1 DAY))::DATE::VARCHAR AS member_text
           FROM ask_log
           UNION SELECT 'source', trim(source_id, ' ') FROM mart_technology
@@ -113,7 +121,8 @@ BUILD_SILVER_GOLD = using(
     UNION ALL SELECT 'silver/technology_relation_unresolved', count(*) FROM arrows WHERE ambiguous
     UNION ALL SELECT 'silver/architecture_mapping', count(*) FROM ({RULE_LAYER_MAPPING})
     UNION ALL SELECT unnest(['gold/dim_technology', 'rag/knowledge_chunks']), count(*) FROM ({TECHNOLOGY_DIMENSION})
-    UNION ALL SELECT 'gold/fact_technology_relation', count(DISTINCT (source_technology_id, target_technology_id, source_id))
+    UNION ALL SELECT 'gold/fact_technology_relation',
+           count(DISTINCT (source_technology_id, target_technology_id, source_id))
               FROM arrows WHERE resolution_status = 'resolved'
     UNION ALL SELECT 'gold/technology_summary', count(*) FROM ({CATEGORY_CLAIM_SUMMARY})
     UNION ALL SELECT 'gold/dim_architecture', 11

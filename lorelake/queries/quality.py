@@ -23,7 +23,9 @@ def relation_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_uniqueness_proof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the intended key of each main table really is one."""
     tables = Tables(spark, data_dir)
-    return audits.prove_keys(scratch_store(spark, "reports"), {name: getattr(tables, name) for name in audits.INTENDED_KEYS})
+    return audits.prove_keys(
+        scratch_store(spark, "reports"), {name: getattr(tables, name) for name in audits.INTENDED_KEYS}
+    )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,14 +57,16 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for number, column in enumerate(INPUTS[table].names, start=1)
 )
 
-_LAST_ROWS = "SELECT * FROM components QUALIFY line_number = max(line_number) OVER (PARTITION BY source_id, component_id)"
+_LAST_ROWS = """
+    SELECT * FROM components QUALIFY line_number = max(line_number) OVER (PARTITION BY source_id, component_id)"""
 
 REGISTRY_LINT = using(
     """
     SELECT source_id, 'duplicate_component' AS rule_name, component_id AS subject
     FROM components GROUP BY ALL HAVING count(*) > 1
     UNION SELECT source_id, 'bad_track', component_id FROM components WHERE track NOT IN ('MAIN', 'SKILL_PROOF')
-    UNION SELECT source_id, 'bad_scope', component_id FROM components WHERE component_scope NOT IN ('REQUIRED', 'OPTIONAL')
+    UNION SELECT source_id, 'bad_scope', component_id FROM components
+           WHERE component_scope NOT IN ('REQUIRED', 'OPTIONAL')
     UNION SELECT source_id, 'bad_status', component_id FROM components
           WHERE status NOT IN ('Planned', 'In Progress', 'Implemented', 'Prototype', 'Blocked')
     UNION SELECT source_id, 'incomplete_evidence', component_id
@@ -88,7 +90,8 @@ REGISTRY_LINT = using(
     last_rows=_LAST_ROWS,
     needs="""
     SELECT source_id, component_id, unnest(CASE status WHEN 'Implemented' THEN ['SOURCE', 'EXECUTION', 'OUTPUT']
-                                                       WHEN 'Prototype' THEN ['SOURCE', 'EXECUTION'] END) AS evidence_type
+                                                       WHEN 'Prototype' THEN ['SOURCE', 'EXECUTION'] END)
+                                                           AS evidence_type
     FROM last_rows""",
 )
 
@@ -96,7 +99,8 @@ ARCHITECTURE_VIEW_LINT = using(
     """
     SELECT *, 'unregistered' AS finding FROM members ANTI JOIN components USING (source_id, component_id)
     UNION ALL SELECT members.*, 'not_allowed' FROM members NATURAL JOIN policy WHERE NOT allowed
-    UNION ALL SELECT source_id, view_name, component_id, 'missing' FROM policy NATURAL ANTI JOIN members WHERE needed""",
+    UNION ALL SELECT source_id, view_name, component_id, 'missing' FROM policy NATURAL ANTI JOIN members
+           WHERE needed""",
     components=COMPONENT_ROWS,
     views="""
     SELECT source_id, unnest(['current', 'target', 'flow', 'skill']) AS view_name,
@@ -114,7 +118,8 @@ ARCHITECTURE_VIEW_LINT = using(
             WHERE later.source_id = h.source_id AND later.n > h.n AND later.level <= h.level) AS bottom
     FROM headings h JOIN views USING (source_id, title) QUALIFY n = min(n) OVER (PARTITION BY source_id, view_name)""",
     diagrams=r"""
-    SELECT source_id, view_name, regexp_extract_all(string_agg(line, chr(10) ORDER BY n), '(?is)```mermaid\n(.*?)```') AS blocks
+    SELECT source_id, view_name,
+           regexp_extract_all(string_agg(line, chr(10) ORDER BY n), '(?is)```mermaid\n(.*?)```') AS blocks
     FROM bounds JOIN lines USING (source_id) WHERE n > top AND (n < bottom OR bottom IS NULL) GROUP BY 1, 2""",
     members=r"""
     SELECT DISTINCT source_id, view_name, unnest(regexp_extract_all(blocks[1], '\bCMP_[A-Z0-9_]+\b')) AS component_id
@@ -123,7 +128,8 @@ ARCHITECTURE_VIEW_LINT = using(
     SELECT source_id, view_name, component_id,
            view_name = 'skill' OR track = 'MAIN' AND (view_name <> 'current' OR status IN ('Implemented', 'Prototype'))
                AS allowed,
-           CASE view_name WHEN 'current' THEN track = 'MAIN' AND status = 'Implemented' WHEN 'target' THEN track = 'MAIN'
+           CASE view_name WHEN 'current' THEN track = 'MAIN' AND status = 'Implemented'
+               WHEN 'target' THEN track = 'MAIN'
                 WHEN 'skill' THEN track = 'SKILL_PROOF' AND component_scope = 'REQUIRED' END AS needed
     FROM ({_LAST_ROWS}) JOIN views USING (source_id)""",
 )
@@ -147,14 +153,16 @@ CSV_SCHEMA_DRIFT = using(
 
 SNAPSHOT_RECONCILIATION = using(
     """
-    SELECT source_id, measure_name, declared, coalesce(found, 0) AS counted, coalesce(declared = counted, false) AS agrees
+    SELECT source_id, measure_name, declared, coalesce(found, 0) AS counted,
+           coalesce(declared = counted, false) AS agrees
     FROM measures NATURAL LEFT JOIN declarations NATURAL LEFT JOIN counts""",
     measures="""
     SELECT DISTINCT source_id, unnest(['AIRequests', 'SuccessfulRequests', 'CitationRequests']) AS measure_name
     FROM workspace_files WHERE file_path IN ('snapshot/ExecutiveSummary.csv', 'snapshot/AIRequestDetail.csv')""",
     declarations=f"""
     SELECT source_id, max(cell) FILTER (record_number = 0) AS measure_name,
-           max(try_cast(cell AS BIGINT)) FILTER (record_number = 1 AND regexp_full_match(cell, ' *[0-9]+ *')) AS declared
+           max(try_cast(cell AS BIGINT)) FILTER (record_number = 1 AND regexp_full_match(cell, ' *[0-9]+ *'))
+               AS declared
     FROM ({cells_of("snapshot/ExecutiveSummary.csv")}) GROUP BY source_id, column_number""",
     counts=f"""
     SELECT source_id, unnest(['AIRequests', 'SuccessfulRequests', 'CitationRequests']) AS measure_name,
@@ -164,7 +172,8 @@ SNAPSHOT_RECONCILIATION = using(
 
 SOURCE_HASH_DRIFT = """
     SELECT file_id, source_id, file_path,
-           CASE WHEN content IS NULL THEN 'unreadable' WHEN locked_sha256 = '' THEN 'empty_lock' ELSE 'changed' END AS reason,
+           CASE WHEN content IS NULL THEN 'unreadable' WHEN locked_sha256 = '' THEN 'empty_lock'
+               ELSE 'changed' END AS reason,
            sha256(content) AS actual_sha256, strlen(content) AS size_bytes, modified_at
     FROM workspace_files WHERE locked_sha256 IS NOT NULL AND locked_sha256 IS DISTINCT FROM sha256(content)"""
 

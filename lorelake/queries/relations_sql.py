@@ -17,7 +17,8 @@ def _core_words(text: str) -> str:
 
 def _forms(text: str) -> str:
     words = _core_words(text)
-    return f"nullif({_plain(text)}, '') AS plain, nullif(array_to_string({words}, ' '), '') AS core, len({words}) AS words"
+    core = f"array_to_string({words}, ' ')"
+    return f"nullif({_plain(text)}, '') AS plain, nullif({core}, '') AS core, len({words}) AS words"
 
 
 _NAMES = f"""
@@ -60,7 +61,8 @@ DERIVE_ALIASES = using(
     tokens=rf"""
     SELECT DISTINCT trim(regexp_replace({squeeze("piece")},
                                         '(에\s*공급|저장.?통합|분석\s*구조|분석|운영|연동|통합|활용|기반|처리)$', ''), ' ') AS token
-    FROM (SELECT unnest(regexp_split_to_array(flow_fragment_raw, '{_ARROW}|[/·+,|\r\n]')) AS piece FROM bronze_relation)""",
+    FROM (SELECT unnest(regexp_split_to_array(flow_fragment_raw, '{_ARROW}|[/·+,|\r\n]')) AS piece
+           FROM bronze_relation)""",
 )
 
 _FRAGMENTS = f"""
@@ -79,11 +81,14 @@ FLOW_MENTIONS = using(
     SELECT lower(term) AS term, min(technology_id) AS technology_id
     FROM (SELECT {strip("technology_name")} AS term, technology_id FROM mart_technology WHERE length(term) >= 3
           UNION ALL SELECT {strip("alias_text")} AS term, technology_id
-          FROM technology_alias JOIN mart_technology ON technology_name = {strip("canonical_name")} WHERE length(term) >= 2)
+          FROM technology_alias JOIN mart_technology ON technology_name = {
+              strip("canonical_name")
+          } WHERE length(term) >= 2)
     GROUP BY ALL""",
     gaps=f"""
     SELECT *, string_split(lower(stage_text), term) AS gap
-    FROM (SELECT DISTINCT unnest(stages) AS stage_text FROM ({_FRAGMENTS})) JOIN terms ON contains(lower(stage_text), term)""",
+    FROM (SELECT DISTINCT unnest(stages) AS stage_text FROM ({_FRAGMENTS}))
+           JOIN terms ON contains(lower(stage_text), term)""",
     occurrences="""
     SELECT *, range(start, start + length(term)) AS covered,
            row_number() OVER (PARTITION BY stage_text ORDER BY length(term) DESC, term, start) AS turn
@@ -95,7 +100,8 @@ FLOW_MENTIONS = using(
     WITH RECURSIVE steps AS (
         SELECT stage_text, turn, true AS accepted, covered AS taken FROM occurrences WHERE turn = 1
         UNION ALL
-        SELECT o.stage_text, o.turn, NOT list_has_any(taken, covered), if(list_has_any(taken, covered), taken, taken || covered)
+        SELECT o.stage_text, o.turn, NOT list_has_any(taken, covered),
+               if(list_has_any(taken, covered), taken, taken || covered)
         FROM steps s JOIN occurrences o ON o.stage_text = s.stage_text AND o.turn = s.turn + 1)
     SELECT * FROM steps""",
 )
@@ -103,7 +109,8 @@ FLOW_MENTIONS = using(
 _LINKS = {
     "fragments": _FRAGMENTS,
     "placed": f"""
-    SELECT * FROM (SELECT fragment, source_id, unnest(stages) AS stage_text, generate_subscripts(stages, 1) AS n FROM fragments)
+    SELECT * FROM (SELECT fragment, source_id, unnest(stages) AS stage_text, generate_subscripts(stages, 1) AS n
+    FROM fragments)
     JOIN ({FLOW_MENTIONS}) USING (stage_text)""",
     "links": """
     SELECT a.fragment, a.technology_id AS source_technology_id, b.technology_id AS target_technology_id, a.source_id
@@ -131,7 +138,8 @@ FLOW_PATTERN_PROFILE = using(
               LEFT JOIN flows ON contains(flow, mark) GROUP BY mark
     UNION ALL SELECT 'any_arrow', count(*) FROM flows WHERE regexp_matches(flow, '{_ARROW}')
     UNION ALL SELECT 'one_or_more_matches', count(*) FROM flows WHERE flow IN (SELECT flow FROM tried)
-    UNION ALL SELECT 'two_or_more_matches', count(*) FROM flows WHERE flow IN (SELECT flow FROM tried WHERE len(taken) > 1)""",
+    UNION ALL SELECT 'two_or_more_matches', count(*) FROM flows
+           WHERE flow IN (SELECT flow FROM tried WHERE len(taken) > 1)""",
     flows=f"SELECT {_FLOW} AS flow FROM bronze_relation",
     occurrences="""
     SELECT flow, instr(lower(flow), name) AS start, range(start, start + length(name)) AS covered,
@@ -177,7 +185,8 @@ RELATION_REPAIR_LOAD = using(
 
 _KNOWN_LINKS = """
     SELECT source_technology_id AS a, target_technology_id AS b, relation_type FROM mart_relation
-    WHERE a <> b AND a IN (SELECT technology_id FROM mart_technology) AND b IN (SELECT technology_id FROM mart_technology)"""
+    WHERE a <> b AND a IN (SELECT technology_id FROM mart_technology)
+        AND b IN (SELECT technology_id FROM mart_technology)"""
 _FLOW_GRAPH = f"SELECT DISTINCT a, b FROM ({_KNOWN_LINKS}) WHERE relation_type = 'flows_to'"
 
 DOWNSTREAM_REACH = using(
@@ -212,7 +221,8 @@ def _next_scores(scores: str) -> str:
                0.15 / count(*) OVER () + 0.85 * (coalesce(received, 0)
                    + sum(if(s.degree = 0, s.influence, 0)) OVER () / count(*) OVER ()) AS influence
         FROM {scores} s
-        LEFT JOIN (SELECT b, sum(influence / degree) AS received FROM edges JOIN {scores} ON a = technology_id GROUP BY b)
+        LEFT JOIN (SELECT b, sum(influence / degree) AS received FROM edges JOIN {scores} ON a = technology_id
+        GROUP BY b)
                ON b = s.technology_id"""
 
 

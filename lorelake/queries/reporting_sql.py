@@ -26,7 +26,8 @@ TECHNOLOGY_OVERVIEW = using(
 CATEGORY_TECHNOLOGY_COUNTS = """
     SELECT printf('CAT%04d', row_number() OVER (ORDER BY name, source)) AS category_id, name AS category_name,
            (SELECT count(*) FROM mart_technology t WHERE t.category_name = name) AS technology_count
-    FROM (SELECT DISTINCT trim(category_raw, ' ') AS name, coalesce(source_id, 'SRC001') AS source FROM bronze_technology)
+    FROM (SELECT DISTINCT trim(category_raw, ' ') AS name, coalesce(source_id, 'SRC001') AS source
+           FROM bronze_technology)
     WHERE name <> ''"""
 
 TECHNOLOGY_DETAIL = using(
@@ -39,7 +40,8 @@ TECHNOLOGY_DETAIL = using(
     lines=f"""
     SELECT 'outgoing' AS line_kind, source_technology_id AS own_id, target_technology_id AS counterpart_id,
            NULL AS company, relation_type AS detail_text, evidence_type, source_id FROM mart_relation
-    UNION ALL SELECT 'incoming', target_technology_id, source_technology_id, NULL, relation_type, evidence_type, source_id
+    UNION ALL SELECT 'incoming', target_technology_id, source_technology_id, NULL, relation_type, evidence_type,
+           source_id
               FROM mart_relation
     UNION ALL SELECT 'use_case', technology_id, NULL, company_name, use_case, evidence_type, source_id
               FROM ({COMPANY_USECASE_SCAN})""",
@@ -49,7 +51,8 @@ MERGE_LAYER_MAPPING = using(
     """
     SELECT * EXCLUDE (sheet_row, chunk_id) FROM pairs SEMI JOIN mart_technology USING (technology_id)
     WHERE architecture_layer IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY technology_id, architecture_layer ORDER BY sheet_row DESC NULLS LAST, chunk_id) = 1""",
+    QUALIFY row_number() OVER (PARTITION BY technology_id, architecture_layer ORDER BY sheet_row DESC NULLS LAST,
+           chunk_id) = 1""",
     pairs=f"""
     SELECT {filled("technology_id")} AS technology_id, {filled("architecture_layer")} AS architecture_layer,
            {integer(strip("layer_order"))} AS layer_order, {filled("evidence_type")} AS evidence_type,
@@ -148,14 +151,16 @@ EXPORT_BI_SNAPSHOT = " UNION ALL ".join(
 
 MERGE_BI_SNAPSHOT = using(
     f"""
-    SELECT source_id, (row_number() OVER (PARTITION BY source_id ORDER BY appended, place))::INT AS column_number, column_name,
+    SELECT source_id, (row_number() OVER (PARTITION BY source_id ORDER BY appended, place))::INT AS column_number,
+           column_name,
            CASE column_name WHEN 'AIRequests' THEN ai_requests::VARCHAR
                 WHEN 'SuccessfulRequests' THEN successful_requests::VARCHAR
                 WHEN 'CitationRequests' THEN citation_requests::VARCHAR WHEN 'AvgLatencyMs' THEN avg_latency_ms::VARCHAR
                 WHEN 'TotalTechnologies' THEN coalesce(old, (SELECT count(*) FROM mart_technology)::VARCHAR)
                 WHEN 'Categories' THEN coalesce(old, {CATEGORY_COUNT}::VARCHAR)
                 ELSE coalesce(old, if(list_contains({SUMMARY_HEADERS}, column_name), '0', '')) END AS cell_text
-    FROM (SELECT * FROM present UNION ALL BY NAME SELECT * FROM wanted ANTI JOIN present USING (source_id, column_name)),
+    FROM (SELECT * FROM present UNION ALL BY NAME SELECT *
+           FROM wanted ANTI JOIN present USING (source_id, column_name)),
          ({REQUEST_FIGURES})""",
     cells=cells_of("snapshot/ExecutiveSummary.csv"),
     present="""

@@ -20,7 +20,12 @@ def record_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = F.sort_array(F.collect_list("technology_key")).alias("technology_keys")
     facts = mart.read(jobs.FACTS).join(mart.read(jobs.BRIDGE).groupBy("request_key").agg(keys), "request_key", "left")
     return facts.select(
-        *("request_id", "request_key", "request_timestamp", *MEASURES, "error_type", "model_name"),
+        "request_id",
+        "request_key",
+        "request_timestamp",
+        *MEASURES,
+        "error_type",
+        "model_name",
         F.coalesce("technology_keys", F.array()).alias("technology_keys"),
     )
 
@@ -42,7 +47,13 @@ def reconcile_out_of_domain(spark: SparkSession, data_dir: str) -> DataFrame:
         mart.read(jobs.FACTS)
         .join(mart.read(jobs.VERDICTS).drop("request_id"), "request_key")
         .join(mart.read(jobs.BRIDGE).groupBy("request_key").count(), "request_key", "left")
-        .select("request_id", "in_domain", "citation_flag", "retrieved_chunk_count", F.zeroifnull("count").alias("bridge_rows"))
+        .select(
+            "request_id",
+            "in_domain",
+            "citation_flag",
+            "retrieved_chunk_count",
+            F.zeroifnull("count").alias("bridge_rows"),
+        )
     )
 
 

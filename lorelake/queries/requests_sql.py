@@ -64,7 +64,8 @@ OPERATIONS_KPI_TREND = f"""
            avg((status = 'error')::INT) AS error_rate, avg(citation_flag::INT) AS citation_rate,
            avg(latency_ms) AS avg_latency_ms, avg(retrieved_chunk_count) AS avg_retrieved_chunks,
            avg((feedback_score = 1)::INT) AS positive_feedback_rate
-    FROM (SELECT *, date_trunc('hour', requested_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start FROM ({_RATED}))
+    FROM (SELECT *, date_trunc('hour', requested_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start
+           FROM ({_RATED}))
     GROUP BY ROLLUP (hour_start)"""
 
 ERROR_TYPE_BREAKDOWN = f"""

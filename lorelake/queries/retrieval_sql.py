@@ -29,9 +29,11 @@ def _top_five(scores: str, condition: str = "true") -> str:
 def _fused(text_hits: str, vector_hits: str) -> str:
     return using(
         """
-        SELECT question_id, (row_number() OVER (PARTITION BY question_id ORDER BY score DESC, chunk_id))::INT AS hit_rank,
+        SELECT question_id, (row_number() OVER (PARTITION BY question_id ORDER BY score DESC, chunk_id))::INT
+               AS hit_rank,
                * EXCLUDE (question_id)
-        FROM (SELECT question_id, chunk_id, coalesce(1 / (60 + t.hit_rank), 0) + coalesce(1 / (60 + v.hit_rank), 0) AS score,
+        FROM (SELECT question_id, chunk_id,
+               coalesce(1 / (60 + t.hit_rank), 0) + coalesce(1 / (60 + v.hit_rank), 0) AS score,
                      t.hit_rank AS text_rank, v.hit_rank AS vector_rank
               FROM text_hits t FULL JOIN vector_hits v USING (question_id, chunk_id))
         QUALIFY hit_rank <= 5""",
@@ -43,12 +45,14 @@ def _fused(text_hits: str, vector_hits: str) -> str:
 _TEXT_SCORES = using(
     f"""
     SELECT question_id, chunk_id, sum(weight) AS score
-    FROM (SELECT DISTINCT question_id, unnest(regexp_extract_all(lower(question), {_WORD})) AS token FROM probe_questions)
+    FROM (SELECT DISTINCT question_id, unnest(regexp_extract_all(lower(question), {_WORD})) AS token
+           FROM probe_questions)
     JOIN weights USING (token) GROUP BY ALL""",
     frequencies=f"""
     SELECT chunk_id, token, count(*) AS tf
     FROM (SELECT chunk_id, unnest(regexp_extract_all(lower(part), {_WORD})) AS token
-          FROM (SELECT chunk_id, unnest(list_concat([content], technology, category, company)) AS part FROM knowledge_chunks))
+          FROM (SELECT chunk_id, unnest(list_concat([content], technology, category, company)) AS part
+                 FROM knowledge_chunks))
     GROUP BY ALL""",
     weights="""
     SELECT chunk_id, token, count(*) OVER (PARTITION BY token) AS n, sum(tf) OVER (PARTITION BY chunk_id) AS len,
@@ -58,8 +62,10 @@ _TEXT_SCORES = using(
 )
 _COSINES = f"""
     SELECT question_id, chunk_id, list_cosine_similarity(asked, offered) AS score
-    FROM (SELECT question_id, question_vector::DOUBLE[] AS asked FROM probe_questions WHERE {usable("question_vector")}),
-         (SELECT chunk_id, content_vector::DOUBLE[] AS offered FROM knowledge_chunks WHERE {usable("content_vector")})"""
+    FROM (SELECT question_id, question_vector::DOUBLE[] AS asked FROM probe_questions
+           WHERE {usable("question_vector")}),
+         (SELECT chunk_id, content_vector::DOUBLE[] AS offered FROM knowledge_chunks
+         WHERE {usable("content_vector")})"""
 
 TEXT_SEARCH = _top_five(_TEXT_SCORES)
 VECTOR_SEARCH = _top_five(_COSINES)
@@ -94,7 +100,8 @@ _DOMAIN_EVIDENCE = using(
     terms=f"""
     SELECT * FROM (SELECT {squeeze("lower(technology_name)")} AS term FROM mart_technology
                    UNION SELECT {squeeze("lower(alias_text)")} FROM technology_alias)
-    WHERE length(term) >= 4 AND term NOT IN ('data', 'portal', 'backend', 'analysis', 'service', 'services', 'cloud')""",
+    WHERE length(term) >= 4 AND term NOT IN ('data', 'portal', 'backend', 'analysis', 'service', 'services',
+    'cloud')""",
 )
 
 ASSESS_GROUNDING = f"""
@@ -132,7 +139,8 @@ ASK_RESULTS = f"""
 PROMPT_CONTEXTS = using(
     r"""
     SELECT request_id, count(*)::INT AS block_count,
-           E'QUESTION:\n' || asked || E'\n\nRETRIEVAL CONTEXT:\n' || string_agg(block, E'\n\n---\n\n' ORDER BY n) AS prompt
+           E'QUESTION:\n' || asked || E'\n\nRETRIEVAL CONTEXT:\n' || string_agg(block, E'\n\n---\n\n' ORDER BY n)
+               AS prompt
     FROM cited JOIN blocks USING (chunk_id) WHERE asked IS NOT NULL GROUP BY request_id, asked""",
     cited=f"""
     SELECT request_id, asked, unnest(chunk_ids) AS chunk_id, generate_subscripts(chunk_ids, 1) AS n
@@ -140,7 +148,8 @@ PROMPT_CONTEXTS = using(
     blocks=r"""
     SELECT chunk_id, concat(
         '[chunk_id=', chunk_id, E']\n[source_id=', source_id, E']\n[technology=', array_to_string(technology, ', '),
-        E']\n[technology_ids=', array_to_string(technology_ids, ', '), E']\n[category=', array_to_string(category, ', '),
+        E']\n[technology_ids=', array_to_string(technology_ids, ', '), E']\n[category=',
+        array_to_string(category, ', '),
         E']\n[architecture_layer=', array_to_string(architecture_layer, ', '), E']\n[evidence_type=', evidence_type,
         E']\n', content) AS block
     FROM knowledge_chunks""",

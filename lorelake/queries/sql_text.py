@@ -42,4 +42,5 @@ def sorted_set(values: str) -> str:
 
 
 def cut_mean(value: str) -> str:
-    return f"((sum({value})::HUGEINT * 1000000 // nullif(count({value}), 0))::DECIMAL(30, 0) * 0.000001)::DECIMAL(38, 6)"
+    millionths = f"sum({value})::HUGEINT * 1000000 // nullif(count({value}), 0)"
+    return f"(({millionths})::DECIMAL(30, 0) * 0.000001)::DECIMAL(38, 6)"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lorelake.errors import require
 from lorelake.functions.arrays import text_list
 from lorelake.functions.text import drop_bom, is_blank, or_null, strip
+from lorelake.operators.frames import bind
 from lorelake.sources.workspace import CHUNKS, files_at
 
 # The names under which each field has been published, most trusted first.
@@ -56,15 +57,15 @@ def _with_parsed_chunk(lines: DataFrame) -> DataFrame:
     seals made from its own hash, and is one object only if it comes out alone between them.
     """
     names = ("chunk_id", *EVIDENCE_FIELDS, *(name for names in LIST_FIELDS.values() for name in names))
-    wrapper = f"items array<struct<seal: bigint, {', '.join(f'{name}: variant' for name in names)}>>, corrupt string"
-    seal = F.xxhash64("line")
-    wrapped = F.format_string('{"items":[{"seal":%s},%s,{"seal":%s}]}', seal, "line", seal)
+    wrapper = f"items array<struct<{', '.join(f'{name}: variant' for name in names)}>>, corrupt string"
+    seal = F.xxhash64("line").cast("string")
+    wrapped = F.format_string('{"items":[{"chunk_id":"%s"},%s,{"chunk_id":"%s"}]}', seal, "line", seal)
     parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))))
 
     items = [F.get("items", index) for index in range(3)]
-    alone = (F.size("items") == 3) & (items[0]["seal"] == seal) & (items[2]["seal"] == seal)
+    alone = (F.size("items") == 3) & (_text(items[0]["chunk_id"]) == seal) & (_text(items[2]["chunk_id"]) == seal)
     sound = alone & items[1].isNotNull() & F.col("corrupt").isNull()
-    return parsed.withColumns({"chunk": items[1], "malformed": ~sound.eqNullSafe(True)})
+    return bind(parsed, chunk=items[1], malformed=~sound.eqNullSafe(True))
 
 
 def _text(value: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source and the options under which values survive a round trip."""
+    """A Spark data source and the options under which values come back as they were written."""
 
     source: str
     options: Mapping[str, object] = field(default_factory=dict)

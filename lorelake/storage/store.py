@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +50,10 @@ class Snapshot:
         """A table's row count as measured when it was written; 0 if there is no such table."""
         return sum(self.tables[name]["folders"].values()) if name in self else 0
 
+    def last_key(self, name: str) -> int:
+        """The high-water mark of a table that leads with a bigint key, without a scan; 0 if it has no rows."""
+        return self.tables.get(name, {}).get("last_key") or 0
+
     def read(self, name: str, default: StructType | None = None) -> DataFrame:
         """Scan a table. With a ``default`` schema, an absent table reads as an empty one."""
         if name in self:
@@ -127,7 +131,7 @@ class TableStore(Snapshot):
         """Start a table from existing Parquet files, which stay where and as they are."""
         rows = self.spark.read.parquet(path)
         (folder,) = FileSystem(self.spark, path).glob(path)
-        table = {"format": "parquet", "schema": rows.schema.jsonValue(), "folders": {folder: rows.count()}}
+        table = _entry("parquet", rows, folder, rows.agg(*_measures(rows)).first().asDict())
         self._publish(self.tables | {name: table}, self.marks)
 
     def superseded(self) -> list[str]:
@@ -146,9 +150,9 @@ class TableStore(Snapshot):
     def _write(self, name: str, rows: DataFrame, file_format: str | None) -> dict:
         file_format = file_format or self.file_format
         folder = f"{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        counted = Observation()
-        FORMATS[file_format].writer(rows.observe(counted, F.count("*").alias("rows"))).save(f"{self.root}/{folder}")
-        return {"format": file_format, "schema": rows.schema.jsonValue(), "folders": {folder: counted.get["rows"]}}
+        observation = Observation()
+        FORMATS[file_format].writer(rows.observe(observation, *_measures(rows))).save(f"{self.root}/{folder}")
+        return _entry(file_format, rows, folder, observation.get)
 
     def _extend(self, name: str, rows: DataFrame, combiner: Combiner | None) -> dict:
         """Add a folder. Once there are many, the smaller half is folded into the new one."""
@@ -162,8 +166,10 @@ class TableStore(Snapshot):
             rows = self._scan(name, small).unionByName(rows)
             rows = combiner(rows) if combiner else rows
             kept = {folder: count for folder, count in kept.items() if folder not in small}
-        added = self._write(name, rows, table["format"])["folders"]
-        return {**table, "folders": kept | {folder: count for folder, count in added.items() if count}}
+        added = self._write(name, rows, table["format"])
+        keys = [entry["last_key"] for entry in (table, added) if entry["last_key"] is not None]
+        folders = kept | {folder: count for folder, count in added["folders"].items() if count}
+        return {**table, "folders": folders, "last_key": max(keys, default=None)}
 
     def _record_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
@@ -172,3 +178,18 @@ class TableStore(Snapshot):
 def scratch_store(spark: SparkSession, label: str) -> TableStore:
     """A new, empty store that lasts as long as the application."""
     return TableStore(spark, scratch_path(spark, label))
+
+
+def _measures(rows: DataFrame) -> list[Column]:
+    key = rows[0] if rows.dtypes[0][1] == "bigint" else F.lit(None).cast("bigint")
+    return [F.count("*").alias("rows"), F.max(key).alias("last_key")]
+
+
+def _entry(file_format: str, rows: DataFrame, folder: str, measured: Mapping[str, int | None]) -> dict:
+    """What a commit record says about a table of one folder."""
+    return {
+        "format": file_format,
+        "schema": rows.schema.jsonValue(),
+        "folders": {folder: measured["rows"]},
+        "last_key": measured["last_key"],
+    }

@@ -4,32 +4,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators.flows import flow_dictionary, mine_flows
-from lorelake.operators.ordinals import high_water_mark
 from lorelake.operators.silver import claim_sightings, merge_claim_sightings
 from lorelake.plans.relation_load import RELATIONS, absent_relations, gate_edges
+from lorelake.schemas import DATE, LONG, schema
 from lorelake.session import concurrently
 from lorelake.storage.store import Marks, Snapshot, TableStore
 from lorelake.streaming.runner import start
 
 SIGHTINGS = "claim_sightings"
+SIGHTING = schema(
+    "name_key",
+    "category_raw",
+    "evidence_type",
+    "source_id",
+    ("first_ingest_date", DATE),
+    ("last_ingest_date", DATE),
+    ("delivered_rows", LONG),
+)
 
 
 def claim_stream(store: TableStore, bronze_technology: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Merge arriving technology records into the table of distinct claims; see :func:`read_claims`."""
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        store.commit(append={SIGHTINGS: claim_sightings(batch)}, combiners={SIGHTINGS: merge_claim_sightings}, marks=marks)
+        store.commit(
+            append={SIGHTINGS: claim_sightings(batch)}, combiners={SIGHTINGS: merge_claim_sightings}, marks=marks
+        )
 
-    return start("claims", bronze_technology, store, apply, interval)
+    claims = bronze_technology.select("technology_raw", "category_raw", "evidence_type", "source_id", "ingest_date")
+    return start("claims", claims, store, apply, interval)
 
 
 def read_claims(store: Snapshot) -> DataFrame:
     """Every distinct claim so far, with its first and last ingest date and its number of rows."""
-    return merge_claim_sightings(store.read(SIGHTINGS))
+    return merge_claim_sightings(store.read(SIGHTINGS, SIGHTING))
 
 
 def relation_stream(
-    mart: TableStore, bronze_relation: DataFrame, technologies: DataFrame, aliases: DataFrame, interval: str | None = None
+    mart: TableStore,
+    bronze_relation: DataFrame,
+    technologies: DataFrame,
+    aliases: DataFrame,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Insert the edges of arriving flows that the mart lacks, and keep what didn't resolve.
 
@@ -38,16 +54,14 @@ def relation_stream(
     dictionary = flow_dictionary(technologies, aliases)
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        stored = mart.read(RELATIONS)
-        mined, last_key = concurrently(
-            mart.spark, lambda: mine_flows(batch, dictionary), lambda: high_water_mark(stored, "relation_key")
-        )
+        mined = mine_flows(batch, dictionary)
         (sound, refused), unresolved = concurrently(
             mart.spark, lambda: gate_edges(mined.edges(), technologies), mined.unresolved
         )
-        inserted = absent_relations(stored, sound, last_key)
+        inserted = absent_relations(mart, sound)
         mart.commit(
             append={RELATIONS: inserted, "quarantined_edges": refused, "unresolved_fragments": unresolved}, marks=marks
         )
 
-    return start("relations", bronze_relation, mart, apply, interval)
+    fragments = bronze_relation.select("source_id", "extract_record_id", "flow_fragment_raw")
+    return start("relations", fragments, mart, apply, interval)

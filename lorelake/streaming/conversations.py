@@ -1,12 +1,14 @@
 """Live conversation tables: sessions, messages, feedback and which request a post rates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators.conversations import accepted_feedback, feedback_pairs
 from lorelake.operators.frames import union_all
 from lorelake.operators.increments import not_yet_stored
-from lorelake.operators.requests import distinct_requests
+from lorelake.operators.requests import request_figures
 from lorelake.plans.conversations import store_conversations, upsert_sessions
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
@@ -18,10 +20,12 @@ PAIRS, WAITING, RATEABLE = "feedback_pairs", "waiting_feedback", "rateable_reque
 
 def session_stream(store: TableStore, asks: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Upsert the sessions of arriving requests."""
-    return start("sessions", asks, store, lambda batch, marks: upsert_sessions(store, batch, marks), interval)
+    return start("sessions", asks.drop("answer", "hits"), store, partial(upsert_sessions, store), interval)
 
 
-def conversation_stream(store: TableStore, asks: DataFrame, posts: DataFrame, interval: str | None = None) -> StreamingQuery:
+def conversation_stream(
+    store: TableStore, asks: DataFrame, posts: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Store arriving messages and feedback, each once, and quarantine invalid posts."""
 
     def apply(batch: DataFrame, marks: Marks) -> None:
@@ -36,9 +40,7 @@ def feedback_match_stream(
     """Pair each valid post with its request, whichever comes first. Unmatched posts wait in a table."""
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        requests = distinct_requests(part_of(batch, "ask"), "request_date", "requested_at", "model_name", "latency_ms")
-        feedback = accepted_feedback(part_of(batch, "post"))
-        feedback = feedback.select("feedback_id", "interaction_id", "score", "created_at", "created_date").distinct()
+        requests, feedback = part_of(batch, "ask").distinct(), part_of(batch, "post").distinct()
         new_requests, new_feedback = concurrently(
             store.spark,
             lambda: not_yet_stored(requests, store.read_present(RATEABLE), "request_id", "request_date"),
@@ -52,4 +54,8 @@ def feedback_match_stream(
             marks=marks,
         )
 
-    return start("feedback_match", interleave(ask=asks, post=posts), store, apply, interval)
+    both = interleave(
+        ask=request_figures(asks, "request_date", "requested_at", "model_name", "latency_ms"),
+        post=accepted_feedback(posts).select("feedback_id", "interaction_id", "score", "created_at", "created_date"),
+    )
+    return start("feedback_match", both, store, apply, interval)

@@ -7,37 +7,40 @@ from pyspark.sql.streaming import StreamingQuery
 from lorelake.operators import operations
 from lorelake.operators.frames import union_all
 from lorelake.operators.increments import not_yet_stored
-from lorelake.operators.requests import DETAIL_COLUMNS, MEASURES, distinct_requests
+from lorelake.operators.requests import DETAIL_COLUMNS, MEASURES, request_figures
 from lorelake.operators.snapshots import as_snapshot
 from lorelake.plans.reporting import DETAIL_FILE, GROUNDED_FILE, SUMMARY_FILE, most_grounded_first
-from lorelake.plans.requests import REQUESTS, record_requests, unloaded_requests
+from lorelake.plans.requests import RECORDED_FIGURES, REQUESTS, record_requests, unloaded_requests
 from lorelake.storage.store import Marks, Snapshot, TableStore
 from lorelake.streaming.runner import start
 
-DAILY_SUMMARY = "daily_summary"
+DAILY_SUMMARY, COUNTED = "daily_summary", "counted_requests"
 
 
 def record_request_stream(
     mart: TableStore, asks: DataFrame, technologies: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Record arriving requests as :func:`record_requests` does."""
-    return start("requests", asks, mart, lambda batch, marks: record_requests(mart, batch, technologies, marks), interval)
+
+    def apply(batch: DataFrame, marks: Marks) -> None:
+        record_requests(mart, batch, technologies, marks)
+
+    return start("requests", request_figures(asks, *RECORDED_FIGURES), mart, apply, interval)
 
 
 def daily_summary_stream(store: TableStore, asks: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the daily summary current by adding each batch's new requests to per-day running counts."""
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        requests = distinct_requests(batch, "request_date", *MEASURES)
-        requests = not_yet_stored(requests, store.read_present("counted_requests"), "request_id", "request_date")
+        requests = not_yet_stored(batch.distinct(), store.read_present(COUNTED), "request_id", "request_date")
         counts = _running(store, "daily_counts", operations.request_counts(requests, "request_date"), "request_date")
         store.commit(
             replace={"daily_counts": counts, DAILY_SUMMARY: operations.daily_averages(counts)},
-            append={"counted_requests": requests.select("request_id", "request_date")},
+            append={COUNTED: requests.select("request_id", "request_date")},
             marks=marks,
         )
 
-    return start("daily_summary", asks, store, apply, interval)
+    return start("daily_summary", request_figures(asks, "request_date", *MEASURES), store, apply, interval)
 
 
 def snapshot_stream(
@@ -50,9 +53,9 @@ def snapshot_stream(
     """
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        requests = unloaded_requests(store, batch, "request_timestamp", *MEASURES, "model_name", "technology_ids")
+        requests = unloaded_requests(store, batch)
         arrived = requests.count()
-        if not arrived:
+        if not arrived and SUMMARY_FILE in store:
             store.commit(marks=marks)
             return
         pairs = requests.select(F.explode("technology_ids").alias("technology_id"))
@@ -64,14 +67,20 @@ def snapshot_stream(
                 "total_counts": totals,
                 "grounding_counts": grounded,
                 SUMMARY_FILE: as_snapshot(operations.headline_figures(totals)),
-                GROUNDED_FILE: as_snapshot(most_grounded_first(operations.grounded_technologies(grounded, technologies))),
+                GROUNDED_FILE: as_snapshot(
+                    most_grounded_first(operations.grounded_technologies(grounded, technologies))
+                ),
+            },
+            append={
+                REQUESTS: requests.select("request_key", "request_id", "request_date"),
+                DETAIL_FILE: as_snapshot(detail),
             },
-            append={REQUESTS: requests.select("request_id", "request_date"), DETAIL_FILE: as_snapshot(detail)},
             formats=dict.fromkeys((SUMMARY_FILE, GROUNDED_FILE, DETAIL_FILE), "csv"),
             marks={**marks, "synced_requests": store.rows(REQUESTS) + arrived},
         )
 
-    return start("snapshot", asks, store, apply, interval)
+    figures = ("request_date", "request_timestamp", "logged_at", *MEASURES, "model_name", "technology_ids")
+    return start("snapshot", request_figures(asks, *figures), store, apply, interval)
 
 
 def _running(store: Snapshot, table: str, counts: DataFrame, *by: str) -> DataFrame:

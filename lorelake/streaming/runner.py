@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lorelake.errors import require
 from lorelake.operators.frames import union_all
 from lorelake.schemas import INPUTS
 from lorelake.storage.formats import FORMATS
@@ -33,12 +34,15 @@ def start(
 
     The marks put the batch's number into the same commit as its rows, so a batch that is replayed
     after a crash is recognised and skipped. The query triggers every ``interval``, such as
-    "1 second", or without one works off what is there and stops.
+    "1 second", or without one works off what is there and stops. Spark prunes no columns from
+    inside ``apply``, so narrow ``stream`` beforehand.
     """
 
     def once(batch: DataFrame, number: int) -> None:
         store.refresh()
-        if number > store.marks.get(name, -1):
+        applied = store.marks.get(name, -1)
+        require(number >= applied, f"the saved progress of the stream {name} is older than its tables")
+        if number > applied:
             with scratch_scope(store.spark):
                 apply(batch, {name: number})
 

@@ -22,7 +22,13 @@ CLAIMS = [*NAMES, None, " ", "\u3000", "sql", "S.Q.L", "zsql", "ZSQL!", "zephrel
 FLOWS = [
     *(None, "", " <BR/> ", "SQL", "SQL ->", "-> SQL", "SQL → → .NET", "SQL → sql", "SQL → nothing → .NET", "zsql->C#"),
     *("Zephrel SQL, SQL ⇒ ababa ➜ bababab ⟶ 가온\u00a0저장소에 공급 => .net —> cs", "🙂 smile (beta) → padded hub/aba"),
-    *("plonk-and-trace 분석 구조 → Mart East·Mart West", "aaa" * 300 + " SQL → .NET", "x" * 600, "SQL → .NET", "SQL → .NET"),
+    *(
+        "plonk-and-trace 분석 구조 → Mart East·Mart West",
+        "aaa" * 300 + " SQL → .NET",
+        "x" * 600,
+        "SQL → .NET",
+        "SQL → .NET",
+    ),
 ]
 FILES = {
     workspace.KNOWLEDGE: [
@@ -30,7 +36,8 @@ FILES = {
         "",
         TABLE_HEAD,
         "\ufeff" + TABLE_HEAD.replace("\n", "\r") + "prose\r|torn|\r| a | SQL<BR >zsql | SQL → C# | C# |\r||||\r",
-        TABLE_HEAD + "|a\\|b|x\\\\|<br>|y\\|\n| | | | |\n|:- -:|-|-|-|\n\u3000|| SQL<br/><br>C# |SQL -> SQL<br>SQL→C#||\n\n|a|b|c|d|",
+        TABLE_HEAD + "|a\\|b|x\\\\|<br>|y\\|\n| | | | |\n|:- -:|-|-|-|\n"
+        "\u3000|| SQL<br/><br>C# |SQL -> SQL<br>SQL→C#||\n\n|a|b|c|d|",
         TABLE_HEAD + "| a | | A → B | <br> |",
         "대분류 | 직접  **확인되는** 기술 흐름 | 간접기술\n| a | b | c |",
         "|대분류|직접 확인되는 기술|흐름|간접기술|흐름 2|\n|a|b|c|d|e|",
@@ -54,14 +61,17 @@ FILES = {
         None,
     ],
     workspace.USE_CASES: [
-        '\ufeff\r\n Company ,company_name,TechnologyId,USE_CASE,use_case\r\n"A, Ltd.",,T1,x,"say ""hi""\r\n\r\nback\\"\r\n'
+        '\ufeff\r\n Company ,company_name,TechnologyId,USE_CASE,use_case\r\n'
+        '"A, Ltd.",,T1,x,"say ""hi""\r\n\r\nback\\"\r\n'
         "\r\n,\u00a0,T1\r\nB,C, T2 ,x,y,z\r\nD",
         "\n\n",
         None,
     ],
     workspace.CHUNKS: [
-        '\ufeff{"chunk_id": 7, "technology_ids": " ", "technology_id": [" T1 ", 2, null, ""], "company": []}\r\n \n[1]\n'
-        '{"a": 1} x\n{"evidence_type": "", "evidenceType": " direct ", "architectureLayer": "BI"}\nnull\n{}\n{"chunk_id": "',
+        '\ufeff{"chunk_id": 7, "technology_ids": " ", "technology_id": [" T1 ", 2, null, ""], "company": []}\r\n'
+        ' \n[1]\n'
+        '{"a": 1} x\n{"evidence_type": "", "evidenceType": " direct ", "architectureLayer": "BI"}\n'
+        'null\n{}\n{"chunk_id": "',
         None,
     ],
     workspace.REQUEST_DETAIL: [
@@ -96,7 +106,13 @@ RECORDS = {
     "technology_alias": [
         {"alias_text": alias, "canonical_name": name, "hints": hints}
         for alias, name, hints in [
-            *(("zsql", " Zephrel SQL", None), ("cs", "C#", None), ("q", "SQL", None), ("", "SQL", []), ("!", "SQL", None)),
+            *(
+                ("zsql", " Zephrel SQL", None),
+                ("cs", "C#", None),
+                ("q", "SQL", None),
+                ("", "SQL", []),
+                ("!", "SQL", None),
+            ),
             *(("mart", "Mart West", None), ("MART", "Mart East", None), (None, "SQL", ["SQL"]), ("data", "Gone", None)),
             *(("M", None, ["Mart"]), ("PT", None, ["plonk and trace", None, ""]), ("PT", None, ["Zephrel"])),
             *(("N", None, ["Zephrel Services"]), ("Big", None, ["The Padded Hub Edition"]), ("Norvane SQL", None, [])),
@@ -104,13 +120,22 @@ RECORDS = {
     ],
     "layer_rules": [
         {"canonical_name": name, "layer_code": code, "layer_name": layer}
-        for name, code, layer in [("Zephrel SQL", "01", "Source"), ("SQL", "05", "Analytics"), ("SQL", "03", "Storage")] * 2
+        for name, code, layer in [
+            ("Zephrel SQL", "01", "Source"),
+            ("SQL", "05", "Analytics"),
+            ("SQL", "03", "Storage"),
+        ] * 2
     ],
     "layer_sheet": [
         {"technology_id": id_, "technology_name": name, "architecture_layer": layer, "layer_order": order}
         for id_, name, layer, order in [
             *(("T1", "sql (old)", "BI", "2"), (" T1\u00a0", "Mart", " BI", "x"), ("T1", "Padded", "AI", "-3")),
-            *((None, None, "BI", "1"), ("T99", "(all)", "BI", "1"), ("T2", "Zephrel-SQL", " ", "1"), ("T3", "smiley", "AI", None)),
+            *(
+                (None, None, "BI", "1"),
+                ("T99", "(all)", "BI", "1"),
+                ("T2", "Zephrel-SQL", " ", "1"),
+                ("T3", "smiley", "AI", None),
+            ),
         ]
     ],
     "mart_technology": [
@@ -120,7 +145,11 @@ RECORDS = {
         {"source_technology_id": a, "target_technology_id": b, **other}
         for a, b, other in [
             *(("T2", "T1", {}), ("T2", "T1", {}), ("T1", "T8", {}), ("T8", "T2", {}), ("T4", "T4", {"source_id": " "})),
-            *(("T5", "T99", {}), ("T99", "T6", {}), ("T9", "T10", {"relation_type": "Flows_To", "evidence_type": "indirect"})),
+            *(
+                ("T5", "T99", {}),
+                ("T99", "T6", {}),
+                ("T9", "T10", {"relation_type": "Flows_To", "evidence_type": "indirect"}),
+            ),
         ]
     ],
     "knowledge_chunks": [
@@ -143,7 +172,11 @@ RECORDS = {
         {"question": LONG},
     ],
     "ask_log": [
-        {"hits": [hit("C1", "T1", None, ""), None, hit("C1", "T2"), hit("gone"), hit(None)], "latency_ms": 1, "user_id": "u"},
+        {
+            "hits": [hit("C1", "T1", None, ""), None, hit("C1", "T2"), hit("gone"), hit(None)],
+            "latency_ms": 1,
+            "user_id": "u",
+        },
         {"hits": [None], "latency_ms": 1, "user_id": " ", "channel": "web", "answer": " ", "model_name": "a,b"},
         {"hits": [], "latency_ms": 0, "session_id": "\u00a0", "question": " zebra ", "answer": "x"},
         {"hits": None, "status": "error", "requested_at": at(microseconds=-1), "logged_at": at(days=60)},

@@ -14,6 +14,7 @@ from lorelake.plans import landing, mart_load
 from lorelake.plans.build import Zones, build
 from lorelake.plans.ingest import backfill, ingest
 from lorelake.plans.relation_load import RELATIONS, repair_relations
+from lorelake.plans.views import publish_to_catalog
 from lorelake.schemas import ENTITIES, MART
 from lorelake.sources.bronze import read_bronze
 from lorelake.sources.workspace import KNOWLEDGE
@@ -37,7 +38,10 @@ def test_landing_has_fixed_headers_and_a_manifest_of_hashes(spark, tmp_path):
     manifest = landing.extract_to_landing(sources, str(tmp_path / "landing"), str(tmp_path / "manifest"))
     assert rows(manifest.read("sources"), "source_id", "status") == [("S1", "ok"), ("S2", "no_table")]
     outputs = rows(manifest.read("outputs"), "entity", "entity_rows", "path", "sha256")
-    assert {entity: count for entity, count, *_ in outputs} == dict.fromkeys(ENTITIES, 1) | {"technology": 2, "relation": 2}
+    assert {entity: count for entity, count, *_ in outputs} == dict.fromkeys(ENTITIES, 1) | {
+        "technology": 2,
+        "relation": 2,
+    }
     for entity, _, path, digest in outputs:
         content = Path(path.removeprefix("file:")).read_bytes()
         assert hashlib.sha256(content).hexdigest() == digest
@@ -103,7 +107,11 @@ def test_backfill_and_folders_from_another_tool_are_read_alike(spark, tmp_path):
     for day in (DAY, NEXT_DAY):
         deliver(tmp_path / "in" / "category" / str(day), f"day {day.day}")
     backfill(spark, str(tmp_path / "in"), str(tmp_path / "bronze"), ["category"])
-    assert values(read_bronze(spark, str(tmp_path / "bronze"), "category"), "category_raw") == ["day 1", "day 2", "foreign"]
+    assert values(read_bronze(spark, str(tmp_path / "bronze"), "category"), "category_raw") == [
+        "day 1",
+        "day 2",
+        "foreign",
+    ]
     assert read_bronze(spark, str(tmp_path / "bronze"), "category", since=NEXT_DAY).count() == 1
 
 
@@ -156,6 +164,13 @@ def test_migration_adds_what_is_missing_and_only_once(spark, store):
     assert spark.table("vw_daily_request_summary").isEmpty() and spark.table("vw_grounded_technology").isEmpty()
 
 
+def test_the_catalog_shows_the_version_that_was_last_published(spark, store):
+    for n in range(2):
+        store.commit(append={"numbers": spark.range(n, n + 1)})
+        publish_to_catalog(store, "shared")
+        assert values(spark.newSession().table("shared.numbers"), "id") == list(range(n + 1))
+
+
 @pytest.mark.parametrize("ids", [["T1", "T1"], ["T1", None]])
 def test_migration_changes_nothing_without_a_sound_business_key(spark, store, ids):
     store.commit({"dim_technology": column_table(spark, "mart_technology", technology_id=ids).drop("technology_key")})
@@ -168,10 +183,14 @@ def test_relation_repair_inserts_each_sound_edge_once(spark, store, tmp_path):
     technologies = column_table(spark, "mart_technology", technology_name=["Zephrel Qel", "Ozo"])
     orphan = {"relation_key": 7, "source_technology_id": "T9", "target_technology_id": "T9"}
     store.commit({RELATIONS: table(spark, "mart_relation", orphan)})
-    flows = column_table(spark, "bronze_relation", flow_fragment_raw=["qel 연동 → Ozo", "Ozo → Qel"], source_id=["S1", None])
+    flows = column_table(
+        spark, "bronze_relation", flow_fragment_raw=["qel 연동 → Ozo", "Ozo → Qel"], source_id=["S1", None]
+    )
 
     def repair(fragments):
-        return repair_relations(store, fragments, technologies, table(spark, "technology_alias"), str(tmp_path / "work"))
+        return repair_relations(
+            store, fragments, technologies, table(spark, "technology_alias"), str(tmp_path / "work")
+        )
 
     report = repair(flows)
     assert [report[n] for n in ("rows_before", "rows_inserted", "relation_rows", "relation_orphans")] == [1, 1, 2, 1]

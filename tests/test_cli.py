@@ -46,5 +46,7 @@ def test_the_secret_scan_fails_without_showing_the_secret(spark, tmp_path, capsy
 
 @pytest.mark.parametrize("columns, status", [("*, 1 AS extra", 0), ("* EXCEPT (layer_name)", 1)])
 def test_schema_drift_fails_only_on_lost_columns(spark, tiny, tmp_path, columns, status):
-    spark.sql(f"SELECT {columns} FROM {{rules}}", rules=tiny.layer_rules).write.parquet(f"{tmp_path}/layer_rules.parquet")
+    spark.sql(
+        f"SELECT {columns} FROM {{rules}}", rules=tiny.layer_rules
+    ).write.parquet(f"{tmp_path}/layer_rules.parquet")
     assert run(f"check-schemas --data {tmp_path} --tables layer_rules") == status

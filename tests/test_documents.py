@@ -67,10 +67,15 @@ def test_files_without_a_header_are_reported(spark, tmp_path):
 
 def test_unreadable_cells_are_counted_and_cost_no_row(spark):
     snapshot = files(spark, workspace.REQUEST_DETAIL, 'CitationFlag,LatencyMs\nmaybe,"1,2"\n 1 , \n')
-    assert rows(request_snapshots(snapshot), "record_number", "citation_flag", "bad_cells") == [(1, None, 2), (2, True, 0)]
+    assert rows(request_snapshots(snapshot), "record_number", "citation_flag", "bad_cells") == [
+        (1, None, 2),
+        (2, True, 0),
+    ]
 
 
-@pytest.mark.parametrize("line", ["{}{}", "{}, {}", "{'a': 1}", '{"a": 1,}', "[{}]", "{}}", '{}, "b": 2', '{}],"items":[{}'])
+@pytest.mark.parametrize(
+    "line", ["{}{}", "{}, {}", "{'a': 1}", '{"a": 1,}', "[{}]", "{}}", '{}, "b": 2', '{}],"items":[{}']
+)
 def test_only_one_strict_json_object_is_a_chunk(spark, line):
     chunk_files = files(spark, workspace.CHUNKS, f'{{"chunk_id": "old", "chunk_id": "C1"}}\n{line}')
     assert rows(chunk_lines(chunk_files), "line_number", "malformed", "chunk_id") == [(1, False, "C1"), (2, True, None)]
@@ -91,7 +96,7 @@ def test_workspaces_are_read_from_a_folder_tree(spark, tmp_path):
 
 
 def test_spellings_of_a_company_share_an_id_and_mentions_need_whole_words(spark):
-    records = 'company,industry,technology_id\n"Acme Steel, Ltd.",Metal,T1\nACME steel,,T2\nACME steel,,T2\nBolt,Toys,T1'
+    records = 'company,industry,technology_id\nBolt,Toys,T1\n"Acme Steel, Ltd.",Metal,T1\n' + "ACME steel,,T2\n" * 2
     use_cases = company_use_cases(files(spark, workspace.USE_CASES, records))
     cells = TABLE_HEAD + "|c|Qel (billing at Acme Steel Inc.)<br>Thunderbolt|| Ozo (run by Nobody Corp) |"
     dimension = companies.company_dimension(use_cases)

@@ -22,7 +22,9 @@ def test_latency_percentiles_are_within_half_a_percent_of_the_ranks(spark, small
         ordered, slack = sorted(latencies[day, model]), 0.005 * count + 1
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):
             assert estimate in ordered
-            assert bisect_left(ordered, estimate) + 1 - slack <= quantile * count <= bisect_right(ordered, estimate) + slack
+            assert bisect_left(
+                ordered, estimate
+            ) + 1 - slack <= quantile * count <= bisect_right(ordered, estimate) + slack
 
 
 def test_latency_percentiles_of_one_huge_group(spark):
@@ -42,8 +44,12 @@ def test_small_audiences_are_exact(spark, small):
 
 
 def test_a_huge_audience_is_close_and_unmoved_by_repeats(spark):
-    served = table(spark, "ask_log", {"hits": [hit("C1", "T1")]}).withColumn("n", F.explode(F.expr("sequence(1, 50000)")))
-    served, technologies = served.withColumn("session_id", F.col("n").cast("string")), table(spark, "mart_technology", {})
+    served = table(
+        spark, "ask_log", {"hits": [hit("C1", "T1")]}
+    ).withColumn("n", F.explode(F.expr("sequence(1, 50000)")))
+    served, technologies = served.withColumn(
+        "session_id", F.col("n").cast("string")
+    ), table(spark, "mart_technology", {})
     once = rows(operations.technology_audience(served, technologies))
     assert once == [("T1", pytest.approx(50_000, rel=0.05), 0)]
     assert rows(operations.technology_audience(served.union(served).repartition(5), technologies)) == once

@@ -41,7 +41,11 @@ def test_longer_terms_win_and_a_term_never_overlaps_itself(spark):
 
 def test_only_adjacent_stages_are_linked(spark):
     found = mined(spark, ["aaa", "bbb", "ccc"], "AAA/bbb → → bbb + ccc", "ccc → ? → aaa", "aaa → aaa", "aaa →", None)
-    assert rows(found.edges(), "source_technology_id", "target_technology_id") == [("T1", "T2"), ("T1", "T3"), ("T2", "T3")]
+    assert rows(found.edges(), "source_technology_id", "target_technology_id") == [
+        ("T1", "T2"),
+        ("T1", "T3"),
+        ("T2", "T3"),
+    ]
     assert rows(found.unresolved(), "extract_record_id", "reason") == [
         ("X2", "NO_ADJACENT_TECHNOLOGY_PAIR"),
         ("X3", "NO_ADJACENT_TECHNOLOGY_PAIR"),
@@ -69,7 +73,9 @@ def test_reach_follows_a_long_cycle_with_shortcuts_in_few_steps(spark, monkeypat
     steps, closer = [], graph._closer
     monkeypatch.setattr(graph, "_closer", lambda *frames: steps.append(1) or closer(*frames))
     reach = graph.downstream_reach(relations, technologies, technologies.filter("technology_key IN (1, 200, 402)"))
-    expected = [(f"T{origin}", f"T{n}", hops) for origin in (1, 200, 402) for n, hops in distances(origin, edges).items()]
+    expected = [
+        (f"T{origin}", f"T{n}", hops) for origin in (1, 200, 402) for n, hops in distances(origin, edges).items()
+    ]
     assert rows(reach) == sorted(expected) and len(steps) < 25
 
 

@@ -80,7 +80,9 @@ CELLS = st.text(alphabet='a가 ,"\\\r\n', max_size=5)
 def test_csv_text_agrees_with_the_standard_library(spark, records):
     written = io.StringIO()
     csv.writer(written).writerows(records)
-    parsed = applied(spark, lambda document: F.transform(csv_text.records(document), csv_text.fields), [written.getvalue()])
+    parsed = applied(
+        spark, lambda document: F.transform(csv_text.records(document), csv_text.fields), [written.getvalue()]
+    )
     assert parsed == [records]
     assert "\r\n".join([*applied(spark, csv_text.record_of, records, TEXTS), ""]) == written.getvalue()
 

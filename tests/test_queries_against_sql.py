@@ -10,7 +10,9 @@ from tests.helpers import plan_of, settings
 from tests.oracle import assert_same_rows, run_sql
 
 QUERIES = all_queries()
-STATEMENTS = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
+STATEMENTS = {
+    name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()
+}
 FIXED = [name for name, sql in STATEMENTS.items() if sql]
 
 

@@ -46,12 +46,12 @@ def test_the_vector_index_copes_with_few_and_equal_vectors(spark, store, vectors
 
 
 @pytest.mark.parametrize("threshold", [2.5, 6.0])
-def test_judging_a_log_by_bounds_agrees_with_full_scoring(small, threshold):
+def test_assessing_a_log_by_bounds_agrees_with_full_scoring(small, threshold):
     questions, chunks = small.probe_questions, small.knowledge_chunks
     terms = grounding.guard_terms(small.mart_technology.limit(0), small.technology_alias)
     full = grounding.assess(questions, search.text_search(questions, chunks), terms, threshold)
-    judged = grounding.judge_log(questions.select("question_id", "question"), chunks, terms, threshold)
-    assert rows(judged) == rows(full, "question_id", "in_domain")
+    assessed = grounding.assess_log(questions.select("question_id", "question"), chunks, terms, threshold)
+    assert rows(assessed) == rows(full, "question_id", "in_domain")
 
 
 def test_an_unusable_calibration_leaves_the_saved_threshold(spark, store):
@@ -66,7 +66,11 @@ def test_an_unusable_calibration_leaves_the_saved_threshold(spark, store):
 
 def test_answering_cites_only_on_topic_and_stores_no_question_text(spark, store):
     chunks = column_table(
-        spark, "knowledge_chunks", content=["lake", "mart"], technology_ids=[["T2", "T1"], None], content_vector=[vector(1)] * 2
+        spark,
+        "knowledge_chunks",
+        content=["lake", "mart"],
+        technology_ids=[["T2", "T1"], None],
+        content_vector=[vector(1)] * 2,
     )
     questions = column_table(
         spark, "probe_questions", question=["lake", "soup", "soup", " "], question_vector=[None, vector(1), None, None]
@@ -90,7 +94,11 @@ def test_indexing_again_replaces_documents_by_id(store, tmp_path):
 
     assert load(a="old", b=" ", c="kept") == {"indexed": 2, "refused": 1}
     assert load(a="new", b="mended") == {"indexed": 2, "refused": 0}
-    assert rows(store.read(retrieval.DOCUMENTS), "chunk_id", "content") == [("a", "new"), ("b", "mended"), ("c", "kept")]
+    assert rows(store.read(retrieval.DOCUMENTS), "chunk_id", "content") == [
+        ("a", "new"),
+        ("b", "mended"),
+        ("c", "kept"),
+    ]
     assert store.rows(retrieval.REFUSED_CHUNKS) == 0
     with pytest.raises(GateError, match="no documents"):
         load()
@@ -116,7 +124,9 @@ def test_every_chunk_with_words_gets_a_unit_vector(spark, tiny):
 
 def test_outside_models_are_called_in_batches(spark):
     chunks = column_table(spark, "knowledge_chunks", content=["ab", "ab", " "])
-    embedded = embeddings.model_embeddings(chunks, "chunk_id", "content", lambda: lambda batch: [[len(t)] for t in batch])
+    embedded = embeddings.model_embeddings(
+        chunks, "chunk_id", "content", lambda: lambda batch: [[len(t)] for t in batch]
+    )
     assert rows(embedded) == [("C1", [2]), ("C2", [2]), ("C3", None)]
 
     asks = column_table(spark, "ask_log", question=["Why?", "Silence"], hits=[[hit("C1")]] * 2)
@@ -127,8 +137,12 @@ def test_outside_models_are_called_in_batches(spark):
 
 
 def test_extractive_answers_quote_the_closest_retrieved_sentence(spark):
-    chunks = column_table(spark, "knowledge_chunks", content=["It is old. Qel stores invoices.", "Qel stores invoices too."])
-    asks = column_table(spark, "ask_log", question=["What is it that stores invoices?", "Soup?"], hits=[[hit("C1")]] * 2)
+    chunks = column_table(
+        spark, "knowledge_chunks", content=["It is old. Qel stores invoices.", "Qel stores invoices too."]
+    )
+    asks = column_table(
+        spark, "ask_log", question=["What is it that stores invoices?", "Soup?"], hits=[[hit("C1")]] * 2
+    )
     assert rows(answers.extractive_answers(asks, chunks, sentences=1)) == [
         ("r1", True, "Qel stores invoices. [C1]", ["C1"]),
         ("r2", False, answers.NO_EVIDENCE_ANSWER, []),

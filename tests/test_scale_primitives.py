@@ -66,7 +66,9 @@ def test_terms_are_found_wherever_brute_force_finds_them(spark, request, large):
     draw = random.Random(1)
     haystacks = {"".join(draw.choices("aab가🙂 ", k=draw.randrange(60))) for _ in range(60)}
     needles = {text[start : start + draw.randrange(30)] for text in sorted(haystacks) for start in (0, 7, 31)}
-    found = find_terms(texts(spark, "text", haystacks).withColumn("label", F.col("text")), texts(spark, "term", needles))
+    found = find_terms(
+        texts(spark, "text", haystacks).withColumn("label", F.col("text")), texts(spark, "term", needles)
+    )
     assert rows(found, "label", "term", "start") == sorted(
         (text, term, len(text[:start].encode()))
         for text in haystacks

@@ -37,7 +37,9 @@ def test_a_request_is_recorded_whole_or_not_at_all_and_only_once(spark, store, t
     assert not any("question" in store.read(name).columns for name in store.tables)
 
     store.commit({"dim_technology": technologies})
-    conversations.store_conversations(store, feedback_log=table(spark, "feedback_log", {"interaction_id": "r1", "score": 1}))
+    conversations.store_conversations(
+        store, feedback_log=table(spark, "feedback_log", {"interaction_id": "r1", "score": 1})
+    )
     create_views(store)
     assert rows(spark.table("vw_request_detail"), "request_key", "feedback_score") == [(1, 1), (2, None)]
     assert rows(spark.table("vw_grounded_technology")) == [("T1", "Tessark", 1), ("T2", "Quendal", 1)]
@@ -53,7 +55,9 @@ def test_a_bridge_that_misstates_the_grounding_is_not_published(spark, store, te
 def test_reconciling_corrects_exactly_the_off_topic_requests(spark, store, technologies):
     log = column_table(spark, "ask_log", question=["About TESSARK", "Best soup?"], hits=[[hit("C1", "T1", "T2")]] * 2)
     requests.record_requests(store, log, technologies)
-    guard = table(spark, "knowledge_chunks", {"content": "lake"}), guard_terms(technologies, table(spark, "technology_alias"))
+    guard = table(
+        spark, "knowledge_chunks", {"content": "lake"}
+    ), guard_terms(technologies, table(spark, "technology_alias"))
     assert requests.reconcile_out_of_domain(store, log, *guard) == {"facts_updated": 1, "bridge_rows_deleted": 2}
     assert requests.reconcile_out_of_domain(store, log, *guard) == {"facts_updated": 0, "bridge_rows_deleted": 0}
     facts = rows(store.read(requests.FACTS), "request_id", "citation_flag", "retrieved_chunk_count")
@@ -84,7 +88,9 @@ def test_sessions_do_not_depend_on_how_the_log_is_loaded(spark, store):
 
 def test_conversations_are_stored_once_and_fetched_by_session(spark, store):
     asks = column_table(spark, "ask_log", session_id=["s1", "s2"], question=["Hi", "Other"], answer=["Hello", None])
-    posts = column_table(spark, "feedback_log", interaction_id=["r1", "r1"], score=[1, 4], comment_text=["Good", "Wild"])
+    posts = column_table(
+        spark, "feedback_log", interaction_id=["r1", "r1"], score=[1, 4], comment_text=["Good", "Wild"]
+    )
     for _ in range(2):
         conversations.store_conversations(store, asks, posts)
     assert len(set(values(store.read(conversations.MESSAGES), "message_id"))) == store.rows(conversations.MESSAGES) == 4
@@ -135,6 +141,7 @@ def test_explorer_and_detail_can_be_sliced(spark, tiny):
     sliced = technology_explorer(tiny.mart_technology, mapping, [one.category_name], [one.source_id])
     assert set(rows(sliced, "category_name", "source_id")) == {(one.category_name, one.source_id)}
     everything, fetched = (
-        technology_detail(tiny.mart_technology, tiny.mart_relation, use_cases, ids) for ids in (None, [one.technology_id])
+        technology_detail(tiny.mart_technology, tiny.mart_relation, use_cases, ids)
+        for ids in (None, [one.technology_id])
     )
     assert rows(fetched) == rows(everything.filter(F.col("technology_id") == one.technology_id))

@@ -25,6 +25,16 @@ def test_tables_and_marks_are_there_for_the_next_reader(spark, store):
     assert (values(reopened.read("b"), "id"), reopened.rows("b"), reopened.marks) == ([0, 1, 2], 3, {"run": 1})
 
 
+def test_the_high_water_mark_follows_adoption_and_appends(spark, store, tmp_path):
+    spark.range(5, 50, 20).write.parquet(str(tmp_path / "existing"))
+    assert store.last_key("a") == 0
+    store.adopt("a", str(tmp_path / "existing"))
+    for appended, last_key in ((spark.range(0), 45), (spark.range(1), 45), (spark.range(60, 61), 60)):
+        store.commit(append={"a": appended})
+        assert store.last_key("a") == last_key
+    assert values(store.read("a"), "id") == [0, 5, 25, 45, 60]
+
+
 def test_a_failed_write_or_audit_publishes_nothing(spark, store):
     store.commit(append={"a": spark.range(1)})
     with pytest.raises(Exception, match="lost"):
@@ -58,7 +68,9 @@ def test_an_append_must_keep_the_schema(spark, store):
 def test_many_appends_are_folded_into_few_folders(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TABLE", 4)
     for n in range(7):
-        store.commit(append={"all": spark.range(n, n + 1), "set": spark.range(1)}, combiners={"set": lambda r: r.distinct()})
+        store.commit(
+            append={"all": spark.range(n, n + 1), "set": spark.range(1)}, combiners={"set": lambda r: r.distinct()}
+        )
     assert values(store.read("all"), "id") == list(range(7)) and store.rows("all") == 7
     assert len(store.paths("all")) <= 4 and store.rows("set") <= 4
 

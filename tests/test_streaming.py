@@ -55,7 +55,11 @@ def matches(frame, sql, tables):
 def test_recorded_requests(tiny, replay):
     mart = replay(partial(requests.record_request_stream, technologies=tiny.mart_technology), "ask_log")
     pairs = mart.read(FACTS).join(mart.read(BRIDGE), "request_key").select("request_id", "technology_key")
-    matches(pairs, f"SELECT request_id, unnest(technology_keys) AS technology_key FROM ({requests_sql.RECORD_REQUESTS})", tiny)
+    matches(
+        pairs,
+        f"SELECT request_id, unnest(technology_keys) AS technology_key FROM ({requests_sql.RECORD_REQUESTS})",
+        tiny,
+    )
     matches(mart.read(REJECTED).drop("request_date"), requests_sql.REJECTED_REQUESTS, tiny)
     assert values(mart.read(FACTS), "request_key") == list(range(1, mart.rows(FACTS) + 1))
 
@@ -90,7 +94,9 @@ def test_messages_and_feedback(tiny, replay):
 
 
 def test_feedback_waits_for_its_request_across_restarts(tiny, feed, replay):
-    early = feed(conversations.feedback_match_stream, ask_log=tiny.ask_log.limit(0), feedback_log=tiny.feedback_log.limit(30))
+    early = feed(
+        conversations.feedback_match_stream, ask_log=tiny.ask_log.limit(0), feedback_log=tiny.feedback_log.limit(30)
+    )
     assert early.rows(conversations.WAITING) > 0 and early.rows(conversations.PAIRS) == 0
     store = replay(conversations.feedback_match_stream, "ask_log", "feedback_log")
     posts = accepted_feedback(tiny.feedback_log).distinct()
@@ -101,7 +107,9 @@ def test_feedback_waits_for_its_request_across_restarts(tiny, feed, replay):
 
 def test_an_edge_from_several_batches_is_inserted_once(spark, store, feed):
     technologies = column_table(spark, "mart_technology", technology_name=["aaa", "bbb", "ccc"])
-    store.commit({RELATIONS: table(spark, "mart_relation", {"source_technology_id": "T1", "target_technology_id": "T2"})})
+    store.commit(
+        {RELATIONS: table(spark, "mart_relation", {"source_technology_id": "T1", "target_technology_id": "T2"})}
+    )
     job = partial(bronze.relation_stream, technologies=technologies, aliases=table(spark, "technology_alias"))
     for flows in (["aaa → bbb → ccc", "aaa"], ["bbb → ccc → aaa"]):
         mart = feed(job, bronze_relation=column_table(spark, "bronze_relation", flow_fragment_raw=flows))
@@ -116,7 +124,9 @@ def test_claims_are_counted_once_around_a_crash(spark, store, tmp_path, monkeypa
 
     def arrive(day, *names):
         landing = TableStore(spark, str(tmp_path / "landing"), "csv")
-        landing.commit({"technology": column_table(spark, "bronze_technology", technology_raw=names).drop("ingest_date")})
+        landing.commit(
+            {"technology": column_table(spark, "bronze_technology", technology_raw=names).drop("ingest_date")}
+        )
         ingest(spark, landing.root, zone, day, ["technology"])
 
     def catch_up():
