@@ -37,6 +37,7 @@ from lorelake.schemas import ENTITIES, INPUTS
 from lorelake.session import build_session
 from lorelake.sources.bronze import stream_bronze
 from lorelake.sources.csv_documents import company_use_cases
+from lorelake.sources.jdbc import Warehouse
 from lorelake.sources.json_documents import chunk_lines
 from lorelake.sources.lake import query_files
 from lorelake.sources.tables import Tables
@@ -92,9 +93,10 @@ def build(data: Tables, bronze: str, silver: str, gold: str, chunks: str, latest
 
 
 @job
-def docs_to_mart(data: Tables, root: str, run_date: date) -> None:
-    """Extract, ingest, build and load in one run."""
-    mart_load.documents_to_mart(data.workspace_files, data.technology_alias, data.layer_rules, root, run_date)
+def docs_to_mart(data: Tables, root: str, run_date: date) -> dict:
+    """Extract, ingest, build and load in one run, and say where the mart and the chunks are."""
+    mart = mart_load.documents_to_mart(data.workspace_files, data.technology_alias, data.layer_rules, root, run_date)
+    return {"mart": mart.root, "chunks": TableStore(data.spark, f"{root}/rag").paths("knowledge_chunks")}
 
 
 @job
@@ -116,6 +118,12 @@ def publish(mart: TableStore, schema: str) -> None:
     publish_to_catalog(mart, schema)
 
 
+@job
+def export_warehouse(mart: TableStore, url: str, tables: Sequence[str] = mart_load.LOADED_TABLES) -> None:
+    """Overwrite the tables of the same names in the database at a JDBC URL."""
+    Warehouse(url).overwrite({name: mart.read(name) for name in tables})
+
+
 @job
 def repair_relations(data: Tables, mart: TableStore, work: str) -> dict:
     """Mine relations from the flows and insert those that the mart lacks."""
@@ -157,9 +165,9 @@ def sessions(store: TableStore, ids: Sequence[str] = ()) -> DataFrame:
 
 
 @job
-def index_chunks(index: TableStore, jsonl: Sequence[str]) -> dict:
-    """Upsert published chunks into the search index and cluster its vectors anew."""
-    counts = retrieval.index_chunks(index, list(jsonl))
+def index_chunks(index: TableStore, jsonl: Sequence[str], embed: bool = False) -> dict:
+    """Upsert published chunks into the search index; with --embed, compute their vectors first."""
+    counts = retrieval.index_chunks(index, list(jsonl), embed=embed)
     retrieval.store_vector_index(index, index.read(retrieval.DOCUMENTS))
     return counts
 
@@ -167,7 +175,7 @@ def index_chunks(index: TableStore, jsonl: Sequence[str]) -> dict:
 @job
 def nearest_chunks(data: Tables, index: TableStore, hits: int = search.HITS) -> DataFrame:
     """Search the stored vector index for the probe questions."""
-    return retrieval.open_vector_index(index).search(data.probe_questions, hits)
+    return retrieval.open_vector_index(index).search(retrieval.questions_for(index, data.probe_questions), hits)
 
 
 @job
@@ -178,11 +186,24 @@ def calibrate(data: Tables, mart: TableStore) -> DataFrame:
 
 
 @job
-def answer(data: Tables, mart: TableStore, hits: int = search.HITS, threshold: float | None = None) -> DataFrame:
-    """Validate, guard, retrieve and cite for the probe questions; by default with the mart's threshold."""
-    terms = guard_terms(data.mart_technology, data.technology_alias)
+def answer(
+    data: Tables,
+    mart: TableStore,
+    index: TableStore | None = None,
+    hits: int = search.HITS,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Validate, guard, retrieve and cite for the probe questions.
+
+    Without --index the table knowledge_chunks is searched, and without --threshold the mart's is used.
+    """
+    if index is None:
+        questions, chunks = data.probe_questions, data.knowledge_chunks
+    else:
+        questions, chunks = retrieval.questions_for(index, data.probe_questions), index.read(retrieval.DOCUMENTS)
+    terms = guard_terms(mart.read("dim_technology"), data.technology_alias)
     threshold = retrieval.guard_threshold(mart) if threshold is None else threshold
-    retrieval.answer_questions(mart, data.probe_questions, data.knowledge_chunks, terms, hits, threshold)
+    retrieval.answer_questions(mart, questions, chunks, terms, hits, threshold)
     return mart.read(retrieval.ANSWERS)
 
 
@@ -344,13 +365,19 @@ def _option(parameter: inspect.Parameter) -> dict:
     if kind is bool:
         return {"action": "store_true"}
     return {
-        "type": {date: date.fromisoformat, int: int, float: float}.get(kind, str),
+        "type": {date: date.fromisoformat, int: int, float: float}.get(kind, _text),
         "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None,
         "required": parameter.default is parameter.empty,
         "default": parameter.default,
     }
 
 
+def _text(value: str) -> str:
+    if not value.strip():
+        raise argparse.ArgumentTypeError("must not be empty")
+    return value
+
+
 def _kind_of(parameter: inspect.Parameter) -> type:
     """``T`` for a parameter of type ``T``, ``T | None`` or ``Sequence[T]``."""
     return next(iter(typing.get_args(parameter.annotation)), parameter.annotation)

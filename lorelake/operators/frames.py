@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lorelake.session import shuffle_partitions
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -29,11 +27,6 @@ def bind(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Distribute rows by a unique key before a step whose cost is far above their size in bytes."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
-
-
 def rollup(frame: DataFrame, levels: Sequence[str], row_count: str, **aggregates: Column) -> DataFrame:
     """Count and aggregate at every ``depth`` of a hierarchy, from 0 for the grand total.
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lorelake.operators import kernels
-from lorelake.operators.frames import spread, union_all
+from lorelake.operators.frames import union_all
 from lorelake.operators.gold import FLOWS_TO
 from lorelake.operators.joins import lookup
+from lorelake.operators.sizing import task_count
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 
@@ -98,7 +99,8 @@ def influence(relations: DataFrame, technologies: DataFrame, iterations: int = 2
     scores, unsent = nodes.withColumn("score", F.lit(share)), (sizes["nodes"] - sizes["senders"]) * share
 
     lane = F.pmod(F.xxhash64("dst"), F.ceil(F.col("degree") / EDGES_PER_LANE)).alias("lane")
-    laned = spread(lookup(edges, degrees, "src", "inner").select("src", lane, "dst"), "src", "lane").persist()
+    laned = lookup(edges, degrees, "src", "inner").select("src", lane, "dst")
+    laned = laned.repartition(task_count(edges), "src", "lane").persist()
     try:
         for _ in range(iterations):
             scores, unsent = _passed_on(scores, laned, damping, base=(1 - damping + damping * unsent) * share)

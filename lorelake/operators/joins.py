@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lorelake.session import shuffle_partitions
+from lorelake.operators.sizing import broadcast_limit, shuffle_partitions, within_broadcast_limit
 
 # At most this many keys are salted, each over at most this many lanes.
 MAX_LANES = 1000
@@ -37,29 +37,20 @@ def lookup(
     # Hashing the keys as text gives equal hashes also where the two sides differ in integer width.
     spark, key_hash = rows.sparkSession, F.xxhash64(*(F.col(key).cast("string") for key in keys))
     lanes = min(4 * shuffle_partitions(spark), MAX_LANES)
-    hashes, counted = (rows if keys_from is None else keys_from).select(key_hash.alias("_key")), Observation()
-    is_hot = key_hash.isin(
-        hashes.observe(counted, F.count("*").alias("rows")).freqItems(["_key"], 1 / lanes).first()[0]
-    )
-    if counted.get["rows"] * _BYTES_PER_KEY_HASH <= _broadcast_limit(spark):
+    hashes = (rows if keys_from is None else keys_from).select(key_hash.alias("_key"))
+    hot_hashes, row_count = _frequent(hashes, share=1 / lanes)
+    if row_count * _BYTES_PER_KEY_HASH <= broadcast_limit(spark):
         dimension = dimension.join(F.broadcast(hashes), key_hash == F.col("_key"), "semi")
 
     # The partition id spreads exact copies too, and unlike a random salt it is stable on a retry.
-    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
+    is_hot, lane = key_hash.isin(hot_hashes), F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
     dealt = rows.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
     copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
-def within_broadcast_limit(frame: DataFrame) -> bool:
-    """Whether a frame's size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size is Spark's own figure: measured for a stored table, and far too high for a join. So
-    store a derived dimension first if it may well be small.
-    """
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= _broadcast_limit(frame.sparkSession)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _frequent(values: DataFrame, share: float) -> tuple[list, int]:
+    """At most ``1 / share`` values, among them all that exceed that share, and the number of rows."""
+    counted = Observation()
+    frequent = values.observe(counted, F.count("*").alias("rows")).freqItems(values.columns, share).first()[0]
+    return frequent, counted.get["rows"]

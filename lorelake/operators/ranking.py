@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators import kernels
-from lorelake.operators.frames import spread, top_per_group
+from lorelake.operators.frames import top_per_group
 from lorelake.operators.joins import lookup
+from lorelake.operators.sizing import task_count
 from lorelake.storage.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_QUESTIONS = 20_000
@@ -66,9 +67,9 @@ def best_chunks_in_cells(questions: DataFrame, chunks: DataFrame, scorer: kernel
     )
     asked = lookup(questions, grid, "cell", "inner").withColumn("down", own("question_id", "down"))
     offered = lookup(chunks, grid, "cell", "inner").withColumn("across", own("chunk_id", "across"))
-    tile = ("cell", "down", "across")
-    asked = spread(asked.withColumn("across", every("across")), *tile).groupBy(*tile)
-    offered = spread(offered.withColumn("down", every("down")), *tile).groupBy(*tile)
+    tile, tasks = ("cell", "down", "across"), max(task_count(questions), task_count(chunks))
+    asked = asked.withColumn("across", every("across")).repartition(tasks, *tile).groupBy(*tile)
+    offered = offered.withColumn("down", every("down")).repartition(tasks, *tile).groupBy(*tile)
 
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
         return kernels.best_matches(scorer, k, left, right)

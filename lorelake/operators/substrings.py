@@ -12,8 +12,8 @@ begin or end inside a character.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorelake.operators.frames import spread
-from lorelake.operators.joins import lookup, within_broadcast_limit
+from lorelake.operators.joins import lookup
+from lorelake.operators.sizing import task_count, within_broadcast_limit
 from lorelake.storage.scratch import materialize
 
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
@@ -28,7 +28,7 @@ def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """
     labels = [name for name in texts.columns if name != "text"]
     encoded = texts.filter(F.col("text") != "").select(*labels, F.col("text").cast("binary").alias("_bytes"))
-    encoded, anchors = spread(encoded, "_bytes"), _anchors(terms)
+    encoded, anchors = encoded.repartition(task_count(texts), "_bytes"), _anchors(terms)
 
     def pieces(places: DataFrame) -> DataFrame:
         end, piece = F.col("start") + F.col("_size"), _piece(F.col("_size")).cast("string")

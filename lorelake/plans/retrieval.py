@@ -9,6 +9,7 @@ from lorelake.functions.vectors import DIMENSIONS
 from lorelake.operators import grounding, search
 from lorelake.operators.answers import guarded_results
 from lorelake.operators.chunks import search_documents
+from lorelake.operators.embeddings import hashed_embeddings, word_weights
 from lorelake.operators.rules import require_key
 from lorelake.operators.vector_index import VectorIndex, build_vector_index
 from lorelake.schemas import INPUTS
@@ -18,16 +19,22 @@ from lorelake.storage.formats import FORMATS
 from lorelake.storage.scratch import materialize, materialize_measured
 from lorelake.storage.store import Snapshot, TableStore
 
-DOCUMENTS, REFUSED_CHUNKS = "documents", "refused_chunks"
+DOCUMENTS, REFUSED_CHUNKS, WEIGHTS = "documents", "refused_chunks", "word_weights"
 ANSWERS, REFUSED_QUESTIONS = "answered_questions", "refused_questions"
 
 
-def index_chunks(index: TableStore, jsonl_paths: str | list[str], dimensions: int = DIMENSIONS) -> dict[str, int]:
+def index_chunks(
+    index: TableStore, jsonl_paths: str | list[str], dimensions: int = DIMENSIONS, embed: bool = False
+) -> dict[str, int]:
     """Upsert published chunks into the index by ``chunk_id``; return how many it took and refused.
 
     A chunk that is now refused leaves the index for quarantine, and one that was mended returns.
+    With ``embed``, vectors are computed here, by word weights that the first such load fixes.
     """
-    chunks = FORMATS["jsonl"].reader(index.spark, INPUTS["knowledge_chunks"]).load(jsonl_paths)
+    chunks, tables = FORMATS["jsonl"].reader(index.spark, INPUTS["knowledge_chunks"]).load(jsonl_paths), {}
+    if embed:
+        tables[WEIGHTS] = index.read(WEIGHTS) if WEIGHTS in index else word_weights(chunks, "content")
+        chunks = _embedded(chunks, "chunk_id", "content", tables[WEIGHTS], dimensions)
     fit = F.col("status") == "indexed"
     chunks, counts = materialize_measured(
         search_documents(chunks, dimensions), indexed=F.count_if(fit), refused=F.count_if(~fit)
@@ -38,15 +45,19 @@ def index_chunks(index: TableStore, jsonl_paths: str | list[str], dimensions: in
     def upserted(table: str, rows: DataFrame) -> DataFrame:
         return rows.unionByName(index.read(table).join(chunks, "chunk_id", "anti")) if table in index else rows
 
-    index.commit(
-        {
-            DOCUMENTS: upserted(DOCUMENTS, chunks.filter(fit)),
-            REFUSED_CHUNKS: upserted(REFUSED_CHUNKS, chunks.filter(~fit)),
-        }
-    )
+    tables[DOCUMENTS] = upserted(DOCUMENTS, chunks.filter(fit))
+    tables[REFUSED_CHUNKS] = upserted(REFUSED_CHUNKS, chunks.filter(~fit))
+    index.commit(tables, marks={"dimensions": dimensions})
     return counts
 
 
+def questions_for(index: Snapshot, questions: DataFrame) -> DataFrame:
+    """The questions with vectors that fit the index: their own, unless it embedded its chunks itself."""
+    if WEIGHTS not in index:
+        return questions
+    return _embedded(questions, "question_id", "question", index.read(WEIGHTS), index.marks["dimensions"])
+
+
 def store_vector_index(index: TableStore, chunks: DataFrame, dimensions: int = DIMENSIONS) -> None:
     """Cluster the chunks' vectors and store the result for any number of later question batches."""
     built = build_vector_index(chunks, dimensions)
@@ -102,3 +113,8 @@ def answer_questions(
     )
     refused = checked.select("question_id", "reason").dropna(subset="reason")
     out.commit({ANSWERS: guarded_results(assessment, hits), REFUSED_QUESTIONS: refused})
+
+
+def _embedded(rows: DataFrame, key: str, text: str, weights: DataFrame, dimensions: int) -> DataFrame:
+    vectors = hashed_embeddings(rows, key, text, weights, dimensions).toDF(key, f"{text}_vector")
+    return rows.drop(f"{text}_vector").join(vectors, key, "left")

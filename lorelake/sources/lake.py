@@ -10,5 +10,11 @@ def query_files(spark: SparkSession, sql: str, file_format: str = "parquet", **p
 
         query_files(spark, "SELECT count(*) FROM {edges}", edges="s3a://lake/gold/relations")
     """
+    if not paths:
+        return spark.sql(sql)
+    # Spark takes every brace for a placeholder, so those of patterns such as ``[0-9]{2}`` are escaped.
+    template = sql.replace("{", "{{").replace("}", "}}")
+    for name in paths:
+        template = template.replace("{{" + name + "}}", "{" + name + "}")
     reader = spark.read.format(file_format).option("header", True)
-    return spark.sql(sql, **{name: reader.load(path) for name, path in paths.items()})
+    return spark.sql(template, **{name: reader.load(path) for name, path in paths.items()})

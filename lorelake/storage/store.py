@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lorelake.errors import require
 from lorelake.session import concurrently
 from lorelake.sources.inline import empty_table
 from lorelake.storage.files import FileSystem
@@ -58,8 +59,7 @@ class Snapshot:
         """Scan a table. With a ``default`` schema, an absent table reads as an empty one."""
         if name in self:
             return self._scan(name, self.tables[name]["folders"])
-        if default is None:
-            raise KeyError(f"{self.root} has no table {name}")
+        require(default is not None, f"{self.root} has no table {name}")
         return empty_table(self.spark, default)
 
     def read_present(self, *names: str) -> list[DataFrame]:

@@ -1,11 +1,12 @@
 """Every query with a fixed result equals its statement in DuckDB SQL, and has a plan that can scale."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from lorelake.queries.catalog import all_queries
-from tests.awkward import write_tables
+from tests.awkward import RECORDS, write_tables
 from tests.helpers import plan_of, settings
 from tests.oracle import assert_same_rows, run_sql
 
@@ -16,23 +17,44 @@ STATEMENTS = {
 FIXED = [name for name, sql in STATEMENTS.items() if sql]
 
 
+def check(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], data_dir))
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan_of(result)
+
+
+def check_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Check the queries of all selected tests side by side; on small data each keeps one core busy at most."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+
+
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"))
+def on_generated_data(request, spark, tiny):
+    return check_selected(request, spark, tiny.data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_edge_cases(request, spark, tmp_path_factory):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return check_selected(request, spark, write_tables(tmp_path_factory.mktemp("awkward")))
 
 
 @pytest.mark.parametrize("name", FIXED)
-def test_generated_data(spark, tiny, name):
-    result = QUERIES[name](spark, tiny.data_dir)
-    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], tiny.data_dir))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+def test_generated_data(on_generated_data, name):
+    on_generated_data[name].result()
 
 
 @pytest.mark.parametrize("name", FIXED)
-def test_edge_cases_in_another_time_zone(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(STATEMENTS[name], awkward_dir))
+def test_edge_cases_in_another_time_zone(on_edge_cases, name):
+    on_edge_cases[name].result()
+
+
+@pytest.mark.parametrize("name", ["operations_kpi_trend", "explorer_drilldown", "service_status", "semantic_measures"])
+def test_totals_exist_without_any_rows(spark, tmp_path, name):
+    check(spark, name, write_tables(tmp_path, dict.fromkeys(RECORDS, [])))
 
 
 def test_only_open_ended_queries_lack_a_statement():

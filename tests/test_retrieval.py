@@ -104,6 +104,15 @@ def test_indexing_again_replaces_documents_by_id(store, tmp_path):
         load()
 
 
+def test_an_index_that_embeds_its_chunks_embeds_questions_alike(spark, store, tmp_path):
+    contents = ["lake storage for raw files", "dashboard charts for managers", "queue of sensor messages"]
+    column_table(spark, "knowledge_chunks", content=contents).write.json(str(tmp_path / "chunks"))
+    assert retrieval.index_chunks(store, str(tmp_path / "chunks"), embed=True) == {"indexed": 3, "refused": 0}
+    questions = column_table(spark, "probe_questions", question=["Sensor queue?", "Raw lake storage"])
+    hits = search.vector_search(retrieval.questions_for(store, questions), store.read(retrieval.DOCUMENTS), k=1)
+    assert rows(hits, "question_id", "chunk_id") == [(1, "C3"), (2, "C1")]
+
+
 def test_hashed_embeddings_find_a_chunk_from_half_of_its_words(small):
     corpus = small.knowledge_chunks.filter(F.length("content") > 100)
     weights = embeddings.word_weights(corpus, "content")

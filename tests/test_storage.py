@@ -110,7 +110,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_sql_over_files_leaves_no_catalog_entry(spark, tiny):
     before = spark.catalog.listTables()
-    counted = query_files(spark, "SELECT count(*) AS n FROM {rules}", rules=tiny.path("layer_rules"))
+    sql = "SELECT count(*) AS n FROM {rules} WHERE layer_code RLIKE '^[0-9]{2}$'"
+    counted = query_files(spark, sql, rules=tiny.path("layer_rules"))
     assert values(counted, "n") == [tiny.layer_rules.count()] and spark.catalog.listTables() == before
 
 
