@@ -1,13 +1,10 @@
-"""The command line: ``python -m lorelake <job> ...``, or the same through spark-submit.
+"""The jobs of the command line.
 
-Each function marked ``@job`` is a command, and its parameters are the command's options. ``--data``
-is always a folder of input tables. The exit status is 1 if a quality gate fails.
+Each function marked ``@job`` is a command, and its parameters are the command's options. A
+:class:`Tables` is given as a folder of input tables and a :class:`TableStore` as its location.
 """
 
-import argparse
-import inspect
-import sys
-import typing
+from argparse import ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -34,7 +31,6 @@ from lorelake.plans import ingest as ingest_plan
 from lorelake.plans.views import create_views, publish_to_catalog
 from lorelake.queries.catalog import all_queries
 from lorelake.schemas import ENTITIES, INPUTS
-from lorelake.session import build_session
 from lorelake.sources.bronze import stream_bronze
 from lorelake.sources.csv_documents import company_use_cases
 from lorelake.sources.jdbc import Warehouse
@@ -42,7 +38,6 @@ from lorelake.sources.json_documents import chunk_lines
 from lorelake.sources.lake import query_files
 from lorelake.sources.tables import Tables
 from lorelake.sources.workspace import read_workspaces
-from lorelake.storage.formats import FORMATS
 from lorelake.storage.store import TableStore
 from lorelake.streaming import bronze as bronze_streams
 from lorelake.streaming import conversations as conversation_streams
@@ -69,6 +64,12 @@ def extract(data: Tables, out: str, manifest: str) -> DataFrame:
     return landing.extract_to_landing(data.workspace_files, out, manifest).read("sources").groupBy("status").count()
 
 
+@job
+def import_use_cases(data: Tables, out: str) -> DataFrame:
+    """Store the company use cases of all workspaces and list the files that have no header."""
+    return landing.import_use_cases(data.workspace_files, out).read("headerless_files")
+
+
 @job
 def ingest(
     spark: SparkSession, landing_dir: str, bronze: str, run_date: date, entities: Sequence[str] = tuple(ENTITIES)
@@ -112,6 +113,13 @@ def migrate(mart: TableStore) -> None:
     mart_load.migrate(mart)
 
 
+@job
+def build_dimensions(data: Tables, mart: TableStore) -> None:
+    """Rebuild the mart's date, source and evidence-type dimensions."""
+    technologies, relations = mart.read("dim_technology"), mart.read(relation_load.RELATIONS)
+    build_plan.build_conformed_dimensions(mart, data.ask_log, technologies, relations)
+
+
 @job
 def publish(mart: TableStore, schema: str) -> None:
     """Enter the mart's current tables in the catalog."""
@@ -264,6 +272,12 @@ def check_schemas(data: Tables, tables: Sequence[str] = tuple(INPUTS)) -> dict:
     return drift
 
 
+@job
+def prove_keys(data: Tables, reports: TableStore) -> DataFrame:
+    """Say whether the intended key of each main table holds, and store the keys that repeat."""
+    return audits.prove_keys(reports, {name: getattr(data, name) for name in audits.INTENDED_KEYS})
+
+
 @job
 def audit(data: Tables, reports: TableStore, checks: Sequence[str] = tuple(audits.AUDITS)) -> None:
     """Run audits, store all their reports, and fail if any of them does."""
@@ -322,68 +336,7 @@ def sql(spark: SparkSession, text: str, files: Sequence[str] = (), mart: TableSt
     return query_files(spark, text, **dict(pair.split("=", 1) for pair in files))
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the command line names and return the exit status."""
-    options = _parser().parse_args(arguments)
-    spark, function = SparkSession.getActiveSession() or build_session(), JOBS[options.job]
-
-    def value_of(parameter: inspect.Parameter):
-        kind, value = _kind_of(parameter), getattr(options, parameter.name, spark)
-        return kind(spark, value) if kind in (Tables, TableStore) and value is not None else value
-
-    try:
-        result = function(*map(value_of, inspect.signature(function).parameters.values()))
-    except GateError as failure:
-        print(f"FAILED: {failure}", file=sys.stderr)
-        return 1
-    if isinstance(result, DataFrame) and options.save:
-        FORMATS[options.format].writer(result).save(options.save)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=60)
-    elif result is not None:
-        print(result)
-    return 0
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lorelake", description="Knowledge-mart jobs on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in JOBS.items():
-        signature, text = inspect.signature(function), inspect.getdoc(function)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        for parameter in signature.parameters.values():
-            if parameter.annotation is not SparkSession:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        if signature.return_annotation is DataFrame:
-            command.add_argument("--save", help="write the whole result to this new folder instead of previewing it")
-            command.add_argument("--format", choices=FORMATS, default="parquet")
-    return parser
-
-
-def _option(parameter: inspect.Parameter) -> dict:
-    kind = _kind_of(parameter)
-    if kind is bool:
-        return {"action": "store_true"}
-    return {
-        "type": {date: date.fromisoformat, int: int, float: float}.get(kind, _text),
-        "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None,
-        "required": parameter.default is parameter.empty,
-        "default": parameter.default,
-    }
-
-
-def _text(value: str) -> str:
-    if not value.strip():
-        raise argparse.ArgumentTypeError("must not be empty")
-    return value
-
-
-def _kind_of(parameter: inspect.Parameter) -> type:
-    """``T`` for a parameter of type ``T``, ``T | None`` or ``Sequence[T]``."""
-    return next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
-
-
 def _choose(choices: dict, name: str):
     if name not in choices:
-        raise SystemExit(f"unknown name {name!r}; choose from {', '.join(choices)}")
+        raise ArgumentTypeError(f"unknown name {name!r}; choose from {', '.join(choices)}")
     return choices[name]

@@ -50,11 +50,11 @@ def layer_mapping(layer_sheet: DataFrame, chunks: DataFrame, technologies: DataF
 def match_sheet_names(layer_sheet: DataFrame, technologies: DataFrame) -> DataFrame:
     """Resolve each sheet row's typed name: by equal form, else by the only form nested with it."""
     latest = F.max(F.struct("technology_key", "technology_id"))["technology_id"].alias("technology_id")
-    catalogue = technologies.groupBy(bare_form("technology_name").alias("known")).agg(latest).filter("known != ''")
+    catalogue = technologies.groupBy(bare_form("technology_name").alias("known")).agg(latest)
     typed = layer_sheet.select("sheet_row", bare_form("technology_name").alias("form"))
     catalogue, typed = concurrently(typed.sparkSession, lambda: materialize(catalogue), lambda: materialize(typed))
 
-    exact = catalogue.selectExpr("known AS form", "'exact' AS match_kind", "technology_id")
+    exact = catalogue.filter("known != ''").selectExpr("known AS form", "'exact' AS match_kind", "technology_id")
     open_forms = materialize(typed.select("form").filter("form != ''").distinct().join(exact, "form", "anti"))
     candidates = (
         nested_pairs(open_forms, catalogue.select("known"))

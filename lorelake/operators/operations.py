@@ -12,7 +12,7 @@ from lorelake.operators.joins import lookup
 from lorelake.operators.requests import distinct_requests
 
 
-def request_counts(requests: DataFrame, *by: str) -> DataFrame:
+def request_counts(requests: DataFrame, *by: Column | str) -> DataFrame:
     """Counts and sums of distinct requests. Those of separate loads add up; see :func:`add_counts`."""
     return requests.groupBy(*by).agg(
         F.count("*").alias("request_count"),

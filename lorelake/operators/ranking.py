@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from lorelake.operators import kernels
 from lorelake.operators.frames import top_per_group
 from lorelake.operators.joins import lookup
-from lorelake.operators.sizing import task_count
+from lorelake.operators.sizing import MAX_BROADCAST_BYTES, decoded_bytes, task_count
 from lorelake.storage.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_QUESTIONS = 20_000
-MAX_BROADCAST_BYTES = 32 << 20
 QUESTIONS_PER_TILE = 10_000
 CHUNKS_PER_TILE = 50_000
 
@@ -28,8 +27,7 @@ def best_chunks(questions: DataFrame, chunks: DataFrame, scorer: kernels.Scorer,
     A batch of measured, modest size is broadcast and the chunks are scanned in place, unshuffled.
     A larger one meets the chunks tile by tile.
     """
-    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*questions.columns)))))
-    questions, seen = materialize_measured(questions, rows=F.count("*"), bytes=size)
+    questions, seen = materialize_measured(questions, rows=F.count("*"), bytes=decoded_bytes(questions))
     if seen["rows"] > MAX_BROADCAST_QUESTIONS or seen["bytes"] > MAX_BROADCAST_BYTES:
         one_cell = F.lit(0)
         return best_chunks_in_cells(

@@ -4,8 +4,12 @@ The figure is measured for a stored table and far too high for a join. So store
 first if it may well be small.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+_TINY_BYTES = 1 << 20
 _BYTES_PER_BUSY_TASK = 4 << 20
 
 
@@ -19,9 +23,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def decoded_bytes(frame: DataFrame) -> Column:
+    """Aggregate: about how much memory a frame's rows take, whatever their files compress them to."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))))
+
+
 def within_broadcast_limit(frame: DataFrame) -> bool:
-    """Whether the session allows a frame of this size to be broadcast."""
-    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
+    """Whether a frame is small enough to broadcast.
+
+    Its estimate must be within the session's limit. That goes by compressed files and takes all
+    texts for short, so unless it is tiny, the decoded rows are measured as well.
+    """
+    estimate = estimated_bytes(frame)
+    if estimate > broadcast_limit(frame.sparkSession):
+        return False
+    return estimate <= _TINY_BYTES or frame.agg(decoded_bytes(frame)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -30,13 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.lru_cache(maxsize=8)
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_folder(spark))
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. It lasts until its scope, or else the application, ends."""
-    return f"{(_scope.get() or _application_folder(spark)).path}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager

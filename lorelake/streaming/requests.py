@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lorelake.functions.times import utc_date
 from lorelake.operators import operations
 from lorelake.operators.frames import union_all
 from lorelake.operators.increments import not_yet_stored
@@ -43,6 +44,21 @@ def daily_summary_stream(store: TableStore, asks: DataFrame, interval: str | Non
     return start("daily_summary", request_figures(asks, "request_date", *MEASURES), store, apply, interval)
 
 
+def watermarked_daily_summary(asks: DataFrame, lateness: str = "15 days") -> DataFrame:
+    """The daily summary as a streaming DataFrame for any sink, in update or append mode.
+
+    This one keeps its state in Spark and bounds it, at a price: a request that arrives more than
+    ``lateness`` behind the newest one isn't counted. :func:`daily_summary_stream` counts them all.
+    """
+    requests = (
+        request_figures(asks, "requested_at", *MEASURES)
+        .withWatermark("requested_at", lateness)
+        .dropDuplicates(["request_id", "requested_at"])
+    )
+    counts = operations.request_counts(requests, F.window("requested_at", "1 day"))
+    return operations.daily_averages(counts.withColumn("request_date", utc_date("window.start")))
+
+
 def snapshot_stream(
     store: TableStore, asks: DataFrame, technologies: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

@@ -10,6 +10,7 @@ from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position, with_position_in_group, with_stable_id
 from lorelake.operators.quality import partition_spread
 from lorelake.operators.requests import distinct_requests
+from lorelake.operators.sizing import broadcast_limit, estimated_bytes
 from lorelake.operators.substrings import find_terms, nested_pairs
 from lorelake.schemas import schema
 from lorelake.sources.inline import inline_table
@@ -41,6 +42,12 @@ def test_a_few_rows_thin_out_a_large_dimension_before_its_shuffle(spark):
         assert values(joined, "id") == [1, 2]
 
 
+def test_a_dimension_that_only_looks_small_in_its_files_is_not_broadcast(spark):
+    compressed = materialize(spark.range(20_000).selectExpr("id", "repeat(string(id), 1000) AS text"))
+    assert estimated_bytes(compressed) <= broadcast_limit(spark)
+    assert "SortMergeJoin" in plan_of(lookup(spark.range(3), compressed, "id"))
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ids_are_gapless_in_code_point_order_however_rows_are_partitioned(spark, as_if_large, partitions):
     names = [*(f"n{n}" for n in range(10_050)), "🙂", "\uffee", "Z"]

@@ -19,7 +19,7 @@ from lorelake.sources.bronze import stream_bronze
 from lorelake.storage.store import TableStore
 from lorelake.streaming import bronze, conversations, requests
 from lorelake.streaming.runner import stream_table
-from tests.helpers import DAY, column_table, rows, table, values
+from tests.helpers import DAY, at, column_table, rows, table, values
 from tests.oracle import assert_same_rows, run_sql
 
 
@@ -69,6 +69,27 @@ def test_daily_summary(tiny, replay):
     matches(summary, f"SELECT * EXCLUDE (avg_feedback_score) FROM ({requests_sql.DAILY_REQUEST_SUMMARY})", tiny)
 
 
+def test_the_watermarked_summary_counts_late_rows_up_to_its_limit(spark, feed):
+    counts = {}
+
+    def job(store, asks):
+        writer = requests.watermarked_daily_summary(asks, "5 days").writeStream.outputMode("update")
+        writer = writer.foreachBatch(
+            lambda batch, _: counts.update(rows(batch, F.day("request_date"), "request_count"))
+        )
+        return writer.trigger(availableNow=True).start(checkpointLocation=store.root)
+
+    for days in ([10], [10, 7, 0]):
+        feed(job, ask_log=column_table(spark, "ask_log", requested_at=[at(days=day) for day in days]))
+    assert counts == {11: 1, 8: 1}
+
+
+def test_a_stream_refuses_progress_that_is_older_than_its_tables(spark, store, feed):
+    store.commit(marks={"sessions": 3})
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        feed(conversations.session_stream, ask_log=table(spark, "ask_log", {}))
+
+
 def test_the_snapshot_is_refreshed_only_by_new_requests(tiny, feed, replay):
     job = partial(requests.snapshot_stream, technologies=tiny.mart_technology)
     store = replay(job, "ask_log")
