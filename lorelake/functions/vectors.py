@@ -12,3 +12,8 @@ def is_usable(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
     low, high = F.get(F.sort_array(vector), 0), F.array_max(vector)
     finite = (low > float("-inf")) & (high < float("inf"))
     return F.coalesce((F.size(vector) == dimensions) & finite & ((low != 0) | (high != 0)), F.lit(False))
+
+
+def length_of(vector: Column | str) -> Column:
+    """A vector's Euclidean length, in double precision."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))

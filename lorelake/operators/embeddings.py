@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.text import is_blank, words
-from lorelake.functions.vectors import DIMENSIONS
+from lorelake.functions.vectors import DIMENSIONS, length_of
+from lorelake.operators.frames import bind
 from lorelake.operators.joins import lookup
 from lorelake.storage.scratch import materialize
 
@@ -31,13 +32,10 @@ def hashed_embeddings(
     occurrences = occurrences.selectExpr(
         key, "weight", *(f"xxhash64(word, {part}) AS bits{part}" for part in range(dimensions // 64 + 1))
     )
-    axes = range(dimensions)
-    sums = occurrences.groupBy(key).agg(
-        *(F.expr(f"sum(if(bit_get(bits{axis // 64}, {axis % 64}) = 1, weight, -weight)) AS x{axis}") for axis in axes)
-    )
-    norm = F.expr(f"sqrt({' + '.join(f'x{axis} * x{axis}' for axis in axes)})")
-    unit = F.expr(f"array({', '.join(f'float(x{axis} / norm)' for axis in axes)})")
-    return sums.withColumn("norm", norm).select(key, F.when(F.col("norm") > 0, unit).alias("vector"))
+    axes = (f"sum(if(bit_get(bits{axis // 64}, {axis % 64}) = 1, weight, -weight))" for axis in range(dimensions))
+    sums = occurrences.groupBy(key).agg(F.expr(f"array({', '.join(axes)}) AS total"))
+    unit = F.transform("total", lambda x: (x / F.col("norm")).cast("float"))
+    return bind(bind(sums, norm=length_of("total")), vector=F.when(F.col("norm") > 0, unit)).select(key, "vector")
 
 
 def model_embeddings(

@@ -4,7 +4,7 @@ Vector search finds neighbours for any question, so hits alone prove nothing. A
 knowledge base's domain only if it names a known technology or its best text score is high enough.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.text import fingerprint, or_empty, squeeze
@@ -26,7 +26,7 @@ NEGATIVE_MARGIN = 1.2
 def guard_terms(technologies: DataFrame, aliases: DataFrame) -> DataFrame:
     """The normalised names and aliases whose presence puts a question in domain."""
     names = technologies.select(F.col("technology_name").alias("name")).union(aliases.select("alias_text"))
-    terms = names.select(squeeze(F.lower("name")).alias("term"))
+    terms = names.select(_normalised("name").alias("term"))
     return terms.filter((F.length("term") >= MIN_TERM_LENGTH) & ~F.col("term").isin(*GENERIC_TERMS)).distinct()
 
 
@@ -40,9 +40,9 @@ def assess(
     questions: DataFrame, text_hits: DataFrame, terms: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Each question's verdict with the evidence for it and a reason code."""
-    texts = questions.select("question_id", squeeze(F.lower("question")).alias("text"))
-    named = find_terms(texts, terms).select("question_id", F.lit(True).alias("term_hit")).distinct()
-    assessed = questions.select("question_id").join(named, "question_id", "left").fillna({"term_hit": False})
+    named = materialize(_naming(_distinct_texts(questions), terms)).withColumn("term_hit", F.lit(True))
+    keyed = questions.select("question_id", fingerprint(_normalised()).alias("text_key"))
+    assessed = lookup(keyed, named, "text_key").fillna({"term_hit": False}).drop("text_key")
     term_hit, passes = F.col("term_hit"), F.col("max_search_score") >= threshold
     reason = (
         F.when(term_hit, "AUTHORITATIVE_TECH_TERM")
@@ -87,15 +87,26 @@ def assess_log(
     """
     if threshold <= 0:
         return requests.drop("question").withColumn("in_domain", F.lit(True))
-    text = squeeze(F.lower(or_empty("question")))
     texts, corpus, terms = concurrently(
         requests.sparkSession,
-        lambda: materialize(requests.select(text.alias("text")).distinct().withColumn("text_key", fingerprint("text"))),
+        lambda: materialize(_distinct_texts(requests)),
         lambda: materialize(tokenized(chunks)),
         lambda: materialize(terms),
     )
-    named = materialize(find_terms(texts, terms).select("text_key").distinct())
+    named = materialize(_naming(texts, terms))
     others = texts.join(named, "text_key", "anti").withColumnRenamed("text", "question")
     passing = named.union(materialize(reaching_score(others, corpus, threshold))).withColumn("in_domain", F.lit(True))
-    keyed = requests.withColumn("text_key", fingerprint(text)).drop("question")
+    keyed = requests.withColumn("text_key", fingerprint(_normalised())).drop("question")
     return lookup(keyed, passing, "text_key").fillna({"in_domain": False}).drop("text_key")
+
+
+def _normalised(text: str = "question") -> Column:
+    return squeeze(F.lower(or_empty(text)))
+
+
+def _distinct_texts(questions: DataFrame) -> DataFrame:
+    return questions.select(_normalised().alias("text")).distinct().withColumn("text_key", fingerprint("text"))
+
+
+def _naming(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    return find_terms(texts, terms).select("text_key").distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lorelake.errors import require
 from lorelake.functions.arrays import sorted_set
 from lorelake.functions.text import is_blank, words
-from lorelake.functions.vectors import DIMENSIONS, is_usable
+from lorelake.functions.vectors import DIMENSIONS, is_usable, length_of
 from lorelake.operators.frames import bind
 
 TRAIN, HOLDOUT, UNLABELLED = "train", "holdout", "unlabelled"
@@ -89,7 +89,7 @@ def _with_words(questions: DataFrame) -> DataFrame:
 
 def _with_chunk_features(chunks: DataFrame) -> DataFrame:
     """Naive Bayes takes no negative values, so each axis becomes two features, one for either sign."""
-    norm = F.sqrt(F.aggregate("content_vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     both_ways = F.concat("content_vector", F.transform("content_vector", lambda x: -x))
     direction = F.transform(both_ways, lambda x: F.greatest(x * DIRECTION_WEIGHT / F.col("_norm"), F.lit(0.0)))
-    return bind(chunks, _norm=norm).withColumns({"words": words("content"), "direction": array_to_vector(direction)})
+    measured = bind(chunks, _norm=length_of("content_vector"))
+    return measured.withColumns({"words": words("content"), "direction": array_to_vector(direction)})

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators.frames import side_by_side, union_all
@@ -101,7 +101,7 @@ def semantic_measures(overview: DataFrame, daily: DataFrame, requests: DataFrame
     The two ``mean_daily`` measures weigh every day alike; ``overall_latency_ms`` every request.
     """
 
-    def rate(count: str):
+    def rate(count: str) -> Column:
         return F.try_divide(F.sum(count), F.sum("request_count"))
 
     return side_by_side(

@@ -29,10 +29,8 @@ def best_chunks(questions: DataFrame, chunks: DataFrame, scorer: kernels.Scorer,
     """
     questions, seen = materialize_measured(questions, rows=F.count("*"), bytes=decoded_bytes(questions))
     if seen["rows"] > MAX_BROADCAST_QUESTIONS or seen["bytes"] > MAX_BROADCAST_BYTES:
-        one_cell = F.lit(0)
-        return best_chunks_in_cells(
-            questions.withColumn("cell", one_cell), chunks.withColumn("cell", one_cell), scorer, k
-        )
+        questions, chunks = (rows.withColumn("cell", F.lit(0)) for rows in (questions, chunks))
+        return best_chunks_in_cells(questions, chunks, scorer, k)
 
     batch = questions.sparkSession.sparkContext.broadcast(questions.toArrow())
     match = partial(kernels.best_matches, scorer, k)

@@ -28,9 +28,8 @@ def text_search(questions: DataFrame, chunks: DataFrame, k: int = HITS, filtered
     """
     facet, facets = _facet_columns(filtered)
     corpus = tokenized(chunks, *facets)
-    return best_chunks(
-        question_terms(questions.select("question_id", "question", *facet), corpus), corpus, kernels.bm25, k
-    )
+    asked = question_terms(questions.select("question_id", "question", *facet), corpus)
+    return best_chunks(asked, corpus, kernels.bm25, k)
 
 
 def vector_search(
@@ -70,7 +69,7 @@ def fuse(text_hits: DataFrame, vector_hits: DataFrame, k: int = HITS) -> DataFra
 
 
 def with_citations(hits: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add what a citation needs. Storing the hits shows Spark how few they are, which spares a shuffle."""
+    """Add to each hit what a citation needs: its chunk's source, evidence type and technologies."""
     technology_ids = or_empty_list("technology_ids").alias("technology_ids")
     cited = chunks.select("chunk_id", "source_id", "evidence_type", technology_ids)
     return lookup(materialize(hits), cited, "chunk_id", "inner").select(*hits.columns, *cited.columns[1:])

@@ -61,7 +61,7 @@ def nested_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return containing(left, right).unionByName(containing(right, left)).distinct()
 
 
-def _piece(size: Column | int) -> Column:
+def _piece(size: Column) -> Column:
     return F.substring("_bytes", F.col("start") + 1, size)
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.arrays import number_list
-from lorelake.functions.vectors import DIMENSIONS
+from lorelake.functions.vectors import DIMENSIONS, length_of
 from lorelake.operators import kernels
+from lorelake.operators.frames import bind
 from lorelake.operators.ranking import best_chunks_in_cells
 from lorelake.operators.search import HITS, with_usable_vector
 from lorelake.storage.scratch import materialize, materialize_measured
@@ -71,9 +72,8 @@ def build_vector_index(chunks: DataFrame, dimensions: int = DIMENSIONS, refineme
 
 
 def _cells(placed: DataFrame, dimensions: int) -> DataFrame:
-    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm"
     mean = f"array({', '.join(f'avg(vector[{axis}] / norm)' for axis in range(dimensions))}) AS mean"
-    return placed.selectExpr("cell", "vector", norm).groupBy("cell").agg(F.count("*").alias("size"), F.expr(mean))
+    return bind(placed, norm=length_of("vector")).groupBy("cell").agg(F.count("*").alias("size"), F.expr(mean))
 
 
 def _per_vector(kernel: Callable[[pa.Array], pa.Array], data_type: str) -> Column:

@@ -29,6 +29,7 @@ def repair_relations(
     require_columns(technologies, "dim_technology", "technology_id", "technology_name")
     require_columns(aliases, "technology_alias", "alias_text", "canonical_name", "hints")
 
+    work = TableStore(mart.spark, work_dir)
     derived = materialize(derive_aliases(aliases, technologies, bronze_relation))
     mined = mine_flows(bronze_relation, flow_dictionary(technologies, derived))
     sound, refused = gate_edges(mined.edges(), technologies)
@@ -47,7 +48,7 @@ def repair_relations(
         }
         work.commit(tables, audit=audit)
 
-    work, rows_before, last_key = TableStore(mart.spark, work_dir), mart.rows(RELATIONS), mart.last_key(RELATIONS)
+    rows_before, last_key = mart.rows(RELATIONS), mart.last_key(RELATIONS)
     _, inserted = concurrently(mart.spark, keep_evidence, lambda: absent_relations(mart, sound))
     mart.commit(append={RELATIONS: inserted})
 

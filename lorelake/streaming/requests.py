@@ -76,6 +76,7 @@ def snapshot_stream(
             return
         pairs = requests.select(F.explode("technology_ids").alias("technology_id"))
         grounded = _running(store, "grounding_counts", operations.grounding_counts(pairs), "technology_id")
+        named = operations.grounded_technologies(grounded, technologies)
         totals = _running(store, "total_counts", operations.request_counts(requests))
         detail = requests.withColumn("feedback_score", F.lit(None)).select(*DETAIL_COLUMNS).orderBy("request_key")
         store.commit(
@@ -83,9 +84,7 @@ def snapshot_stream(
                 "total_counts": totals,
                 "grounding_counts": grounded,
                 SUMMARY_FILE: as_snapshot(operations.headline_figures(totals)),
-                GROUNDED_FILE: as_snapshot(
-                    most_grounded_first(operations.grounded_technologies(grounded, technologies))
-                ),
+                GROUNDED_FILE: as_snapshot(most_grounded_first(named)),
             },
             append={
                 REQUESTS: requests.select("request_key", "request_id", "request_date"),

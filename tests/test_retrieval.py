@@ -13,7 +13,7 @@ from lorelake.plans import models, retrieval
 from lorelake.queries import retrieval as queries
 from lorelake.queries.retrieval_sql import FILTERED_SEARCH
 from lorelake.storage.store import TableStore, scratch_store
-from tests.helpers import column_table, hit, rows, table, values, vector
+from tests.helpers import column_table, hit, plan_of, rows, table, values, vector
 from tests.oracle import assert_same_rows, run_sql
 
 
@@ -124,6 +124,12 @@ def test_hashed_embeddings_find_a_chunk_from_half_of_its_words(small):
     assert np.mean((partial @ whole.T).argmax(axis=1) == np.arange(len(whole))) > 0.9
 
 
+def test_a_filter_on_embeddings_does_not_copy_their_expression(tiny):
+    weights = embeddings.word_weights(tiny.knowledge_chunks, "content")
+    embedded = embeddings.hashed_embeddings(tiny.knowledge_chunks, "chunk_id", "content", weights)
+    assert "sort_array(vector#" in plan_of(search.with_usable_vector(embedded, "vector"))
+
+
 def test_every_chunk_with_words_gets_a_unit_vector(spark, tiny):
     contents = dict(rows(tiny.knowledge_chunks, "chunk_id", "content"))
     vectors = dict(rows(queries.embed_chunks(spark, tiny.data_dir)))
