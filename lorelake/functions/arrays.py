@@ -1,10 +1,12 @@
 """Lists."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_RUN = 512
+
 
 def text_list(values: Iterable[str] = ()) -> Column:
     """A constant list of text."""
@@ -45,3 +47,33 @@ def in_order(value: Column | str, by: str) -> Column:
     """Aggregate: a small group's values as a list, ordered by the column ``by``."""
     item = F.col(value) if isinstance(value, str) else value
     return F.sort_array(F.collect_list(F.struct(F.col(by).alias("place"), item.alias("item"))))["item"]
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and in whatever lambdas it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def total(numbers: Column, kind: str = "bigint") -> Column:
+    """The sum of a list."""
+    return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum up to and including each element of a list of integers.
+
+    Appending copies a list, so the sums are taken within short runs first and then across the runs.
+    """
+
+    def from_zero(values: Column) -> Column:
+        return F.aggregate(values, number_list([0]), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
+
+    def within_runs(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_RUN))
+        return F.transform(starts, lambda start: from_zero(F.slice(values, start, _RUN)))
+
+    def across_runs(runs: Column) -> Column:
+        before = F.slice(from_zero(F.transform(runs, lambda run: F.element_at(run, -1))), 1, F.size(runs))
+        return F.zip_with(runs, before, lambda run, base: F.transform(after(run, F.lit(1)), lambda x: base + x))
+
+    return F.flatten(let(let(numbers, within_runs), across_runs))

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lorelake.operators.sizing import broadcast_limit, shuffle_partitions, within_broadcast_limit
+from lorelake.operators.sizing import broadcast_limit, only_reads, shuffle_partitions, within_broadcast_limit
+from lorelake.storage.scratch import materialize
 
 # At most this many keys are salted, each over at most this many lanes.
 MAX_LANES = 1000
 
 _BYTES_PER_KEY_HASH = 32
+_MIN_ROWS_PER_LANE = 16
+_HASHABLE = (T.NumericType, T.StringType, T.BinaryType, T.DateType, T.TimestampType)
 
 
 def lookup(
@@ -25,32 +29,46 @@ def lookup(
     ``how`` is inner, left, semi or anti. A dimension within the session's broadcast limit is
     broadcast, and then skew can't hurt. For a larger one, the keys of ``rows`` are scanned first:
 
-    * the rows of frequent keys are dealt over many lanes, and only their partners are copied to each;
+    * the rows of frequent keys are dealt over lanes, and only their partners are copied to each;
     * if there are few rows, their key hashes thin the dimension out before it is shuffled.
 
-    Where ``rows`` is costly, pass as ``keys_from`` a cheaper frame that it takes its keys from.
+    ``rows`` is computed once: if it takes joins, aggregates or Python, it is stored for that scan.
+    To spare the write, pass as ``keys_from`` a stored frame that it takes its keys from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if within_broadcast_limit(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
+    if keys_from is None:
+        keys_from = rows = rows if only_reads(rows) else materialize(rows)
 
     # Hashing the keys as text gives equal hashes also where the two sides differ in integer width.
     spark, key_hash = rows.sparkSession, F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    lanes = min(4 * shuffle_partitions(spark), MAX_LANES)
-    hashes = (rows if keys_from is None else keys_from).select(key_hash.alias("_key"))
-    hot_hashes, row_count = _frequent(hashes, share=1 / lanes)
+    hashes = keys_from.select(key_hash.alias("_key"))
+    hot, row_count = _hot_keys(hashes, min(4 * shuffle_partitions(spark), MAX_LANES))
     if row_count * _BYTES_PER_KEY_HASH <= broadcast_limit(spark):
         dimension = dimension.join(F.broadcast(hashes), key_hash == F.col("_key"), "semi")
+    if not hot:
+        return rows.join(dimension.hint("merge"), keys, how)
 
     # The partition id spreads exact copies too, and unlike a random salt it is stable on a retry.
-    is_hot, lane = key_hash.isin(hot_hashes), F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
-    dealt = rows.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
-    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
+    lanes = F.coalesce(*(F.when(key_hash.isin(values), count) for count, values in hot.items()), F.lit(1))
+    salt = F.hash(F.spark_partition_id(), *(f.name for f in rows.schema if isinstance(f.dataType, _HASHABLE)))
+    dealt = rows.withColumn("_lane", F.when(lanes > 1, F.pmod(salt, lanes)).otherwise(0))
+    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _frequent(values: DataFrame, share: float) -> tuple[list, int]:
-    """At most ``1 / share`` values, among them all that exceed that share, and the number of rows."""
+def _hot_keys(hashes: DataFrame, lanes: int) -> tuple[dict[int, list[int]], int]:
+    """The keys with more rows than one of ``lanes`` should get, by the lanes they need; and all rows.
+
+    A sketch names at most ``lanes`` suspects, among them every such key, and only those are counted.
+    """
     counted = Observation()
-    frequent = values.observe(counted, F.count("*").alias("rows")).freqItems(values.columns, share).first()[0]
-    return frequent, counted.get["rows"]
+    suspects = hashes.observe(counted, F.count("*").alias("rows")).freqItems(["_key"], 1 / lanes).first()[0]
+    row_count, hot = counted.get["rows"], {}
+    lane_rows = max(row_count // lanes, _MIN_ROWS_PER_LANE)
+    if row_count > lane_rows and suspects:
+        sizes = hashes.filter(f"_key IN ({', '.join(map(str, suspects))})").groupBy("_key").count()
+        for key, size in sizes.filter(F.col("count") > lane_rows).coalesce(1).collect():
+            hot.setdefault(min(1 << (size // lane_rows).bit_length(), lanes), []).append(key)
+    return hot, row_count

@@ -1,16 +1,24 @@
-"""How large a frame is by Spark's own statistics, and what follows from that.
+"""How large and how costly a frame is, and what follows from that.
 
-The figure is measured for a stored table and far too high for a join. So store a derived frame
-first if it may well be small.
+Spark's own estimate is the compressed size of a stored table, and far too high for a join. So store
+a derived frame first if it may well be small.
 """
 
+import re
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_BROADCAST_BYTES = 64 << 20
 
 _TINY_BYTES = 1 << 20
 _BYTES_PER_BUSY_TASK = 4 << 20
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+_READING_STEPS = {"Project", "Filter", "Union", "Relation", "LocalRelation", "LogicalRDD", "Range"}
+
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -18,6 +26,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def only_reads(frame: DataFrame) -> bool:
+    """Whether a frame just selects from stored rows, so that one more pass over a column costs little."""
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return set(re.findall(r"^(?:[ :]*[+:]- )?(\w+)", plan, re.MULTILINE)) <= _READING_STEPS
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -25,19 +39,30 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def decoded_bytes(frame: DataFrame) -> Column:
     """Aggregate: about how much memory a frame's rows take, whatever their files compress them to."""
-    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))))
+    widths = [str(8 * len(frame.columns))]
+    for field in frame.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            widths.append(f"coalesce(octet_length(`{field.name}`), 0L)")
+        elif not isinstance(field.dataType, _FIXED_WIDTH):
+            widths.append(f"bigint(octet_length(to_json(array(`{field.name}`))))")
+    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0L)")
 
 
 def within_broadcast_limit(frame: DataFrame) -> bool:
     """Whether a frame is small enough to broadcast.
 
     Its estimate must be within the session's limit. That goes by compressed files and takes all
-    texts for short, so unless it is tiny, the decoded rows are measured as well.
+    texts for short, so the decoded rows are measured as well. Only a tiny table of fixed-width
+    keys and numbers, which can't hide much, is taken on trust.
     """
     estimate = estimated_bytes(frame)
     if estimate > broadcast_limit(frame.sparkSession):
         return False
-    return estimate <= _TINY_BYTES or frame.agg(decoded_bytes(frame)).first()[0] <= MAX_BROADCAST_BYTES
+    if estimate <= _TINY_BYTES and all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema):
+        return True
+    if frame not in _measured:
+        _measured[frame] = frame.agg(decoded_bytes(frame)).collect()[0][0]
+    return _measured[frame] <= MAX_BROADCAST_BYTES
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

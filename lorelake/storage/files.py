@@ -29,6 +29,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, which means the same outside Spark."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, sorted."""
         return sorted(status.getPath().toString() for status in self._matches(pattern))
@@ -55,10 +59,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.publish(draft, path)
 
     def publish(self, draft: str, target: str) -> None:

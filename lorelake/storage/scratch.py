@@ -1,17 +1,20 @@
 """Intermediate results on the shared file system, where they outlive any executor."""
 
 import functools
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lorelake.storage.files import TemporaryFolder
+from lorelake.storage.files import FileSystem, TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -40,6 +43,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@functools.lru_cache(maxsize=8)
+def ship_library(spark: SparkSession) -> None:
+    """Let the application's Python workers import this library without having it installed."""
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    if not package.is_dir():  # Already running from an archive that spark-submit hands out.
+        return
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{_application_folder(spark, shared_folder(spark)).path}/lorelake-{uuid.uuid4().hex[:12]}.zip"
+    files = FileSystem(spark, path)
+    files.create(path, archive.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(path))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back all scratch space taken inside the block when it ends, as long-running work must."""
