@@ -8,21 +8,64 @@ from pyspark.sql import functions as F
 
 from lorelake.functions.arrays import text_list
 from lorelake.functions.text import sha256
-from lorelake.llm import mixing, near_duplicates, quality, secret_scan
+from lorelake.llm import (
+    bpe,
+    embedding_duplicates,
+    html_extraction,
+    language_id,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    warc,
+)
 from lorelake.sources.tables import Tables
+from lorelake.storage.scratch import scratch_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = html_extraction.extract_main_text(Tables(spark, data_dir).as_stored("pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2, 3, 1 ..., for at most three epochs."""
-    documents = Tables(spark, data_dir).as_stored("documents")
-    return mixing.mix_sources(documents, mixing.cyclic_weights(*SOURCE_WEIGHTS)).allocation()
+    return mixing.mix_sources(_documents(spark, data_dir), mixing.cyclic_weights(*SOURCE_WEIGHTS)).allocation()
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and spans, by a model that learns from all but a ``held_out`` quarter."""
+    documents = _documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language_id.fit_language_model(documents.filter("NOT held_out"))
+    predicted = language_id.identify_languages(documents, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", _listed("spans", "lang").alias("spans"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.75 on five-word shingles."""
-    return near_duplicates.find_near_duplicates(Tables(spark, data_dir).as_stored("documents"))
+    return near_duplicates.find_near_duplicates(_documents(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it comes back when all are archived and then looked up through the capture index."""
+    pages = Tables(spark, data_dir).as_stored("pages")
+    archive = warc.write_archive(pages, scratch_path(spark, "archive"))
+    return archive.read_pages(pages).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        sha256("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.93."""
+    return embedding_duplicates.find_embedding_duplicates(Tables(spark, data_dir).as_stored("embeddings"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,24 +74,27 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     known = secret_scan.KINDS[:3]
-    return secret_scan.find_secrets(Tables(spark, data_dir).as_stored("documents")).select(
+    return secret_scan.find_secrets(_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in known),
-        sha256(listed(of_kinds(*known))).alias("base_sha256"),
-        listed("secrets").alias("spans"),
+        sha256(_listed(of_kinds(*known), "kind")).alias("base_sha256"),
+        _listed("secrets", "kind").alias("spans"),
     )
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, and digests of its token ids and of the text that they decode to."""
+    encoded = bpe.encode_texts(_documents(spark, data_dir), bpe.tokenizer_file(VOCABULARY), decode_again=True)
+    return encoded.select("doc_id", *token_digests())
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals and verdict, with its source as its host.
 
     ``base_failed`` singles out the two basic rules: too short, or too repetitive.
     """
-    report = quality.judge_quality(Tables(spark, data_dir).as_stored("documents"), carry=["doc_id"])
+    report = quality.judge_quality(_documents(spark, data_dir), carry=["doc_id"])
     return report.documents().select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         F.arrays_overlap("failed_rules", text_list(["too_short", "repetitive"])).alias("base_failed"),
@@ -57,3 +103,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "host_failure_rate",
         "host_blocked",
     )
+
+
+def token_digests() -> list[Column]:
+    """Short stand-ins for the columns ``token_ids`` and ``decoded``."""
+    return [
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
+        sha256("decoded").alias("decoded_sha256"),
+    ]
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).as_stored("documents")
+
+
+def _listed(spans: Column | str, name: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])), ",")
