@@ -2,8 +2,9 @@
 
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lorelake.schemas import INPUTS
 from lorelake.sources.inline import inline_table
@@ -80,6 +81,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans():
+    """The physical plan of everything that is written inside the block, stored steps included."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, frame):
+        plans.append(plan_of(frame))
+        start_writer(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     before = {key: spark.conf.get(key) for key in changes}
