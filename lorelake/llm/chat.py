@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lorelake.functions.arrays import in_order, sorted_set, text_list
 from lorelake.functions.text import fingerprint, or_empty, sha256
 from lorelake.llm.columns import join_key
-from lorelake.llm.json_values import canonical, violations
+from lorelake.llm.json_values import canonical, parsed, violations
 from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position_in_group
@@ -92,7 +92,7 @@ def format_conversations(messages: DataFrame, linked_calls: DataFrame, part_mess
     faults = _named_faults(unknown_role=~or_empty(role).isin(*ROLES), missing_turn=turn.isNull())
     spoken = messages.select("conv_id", turn, role, or_empty("text").alias("text")).distinct()
 
-    arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
+    arguments = F.coalesce(parsed("arguments"), F.col("arguments").cast("variant"))
     function = _object(name=F.col("tool"), arguments=arguments)
     call = _object(id=F.col("call_id"), type=F.lit("function"), function=function)
     request = _object(role=F.lit("assistant"), tool_calls=F.array(call))

@@ -33,13 +33,13 @@ BESIDE_HEADED_ARTICLE = 0.01
 BESIDE_ARTICLE = 0.2
 
 # A headline is short by nature, and needs only this part of the threshold.
-HEADLINE_ALLOWANCE = 0.1
+HEADLINE_ALLOWANCE = 0.05
 MAX_LINK_SHARE = 0.6
 
 _MARK = re.compile(f"[{re.escape(PUNCTUATION)}]")
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.3, html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.2, html: str = "html") -> DataFrame:
     """Add ``text``: the blocks of each page's article in order, with single spaces and no markup.
 
     Null or empty HTML, and a page with nothing but furniture, give empty text. Pages of any length
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, html: str = "htm
     return with_fields(pages, F.struct(in_slices(pages.sparkSession, extract, "string")(or_empty(html)).alias("text")))
 
 
-def main_text(html: str, threshold: float = 0.3) -> str:
+def main_text(html: str, threshold: float = 0.2) -> str:
     """The main text of one page."""
     page = parse(html)
     chosen = _content_paths(page, threshold)
@@ -71,7 +71,7 @@ def _content_paths(page: Page, threshold: float) -> list[bool]:
     scales = [weight / math.sqrt(max(len(ids), 1)) for weight, ids in zip(weights, blocks)]
     length_ratios = _smoothed(page, [total * scale for total, scale in zip(plain, scales)], in_article)
     mark_ratios = _smoothed(page, [total * scale for total, scale in zip(marks, scales)], in_article)
-    fused = [length * math.sqrt(1 + mark) if w else 0 for length, mark, w in zip(length_ratios, mark_ratios, weights)]
+    fused = [length * (1 + mark) * (weight > 0) for length, mark, weight in zip(length_ratios, mark_ratios, weights)]
 
     bar = threshold * max(fused)
     bars = (bar * HEADLINE_ALLOWANCE if path.label.tag == "h1" else bar for path in page.paths)

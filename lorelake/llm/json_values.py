@@ -9,12 +9,18 @@ _PROGRESS = "struct<pending: array<struct<path: string, value: variant, schema:
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def canonical(json: Column | str) -> Column:
-    """JSON text with sorted keys, no spaces and one spelling for each string and decimal.
+def parsed(json: Column | str) -> Column:
+    """JSON text as a variant; null if it is malformed, or if an object has a key twice.
 
-    Null if the text is malformed, or if an object has a key twice.
+    Spark's parser ignores whatever follows a value. But only a lone value parses inside both kinds of bracket.
     """
-    return F.to_json(F.try_parse_json(json))
+    in_array, in_object = (F.try_parse_json(F.format_string(frame, json)) for frame in ("[%s]", '{"":%s}'))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(json))
+
+
+def canonical(json: Column | str) -> Column:
+    """JSON text with sorted keys, no spaces and one spelling for each string and decimal; null if malformed."""
+    return F.to_json(parsed(json))
 
 
 def violations(json: Column, schema: Column) -> Column:
@@ -31,7 +37,7 @@ def violations(json: Column, schema: Column) -> Column:
             F.concat(progress["faults"], F.flatten(F.transform(pending, _faults))).alias("faults"),
         ).cast(_PROGRESS)
 
-    root = _node(F.lit("$"), F.try_parse_json(json), F.try_parse_json(schema))
+    root = _node(F.lit("$"), parsed(json), F.try_parse_json(schema))
     enough_steps = F.array_repeat(F.lit(0), F.regexp_count(schema, F.lit(r"\{")))
     done = F.aggregate(enough_steps, F.struct(F.array(root), F.array()).cast(_PROGRESS), descend)
     return F.sort_array(or_empty_list(done["faults"]))

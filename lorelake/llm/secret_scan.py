@@ -29,7 +29,7 @@ TOKEN = "[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 # The p-values at which the bar may be set. Below the lowest, no token counts as random.
-BARS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
+BARS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1)
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, text: str = "text") -> DataFrame:
@@ -78,7 +78,7 @@ def calibrate(docs: DataFrame, false_discovery_rate: float, text: str = "text")
 def lowest_bar(counts: Mapping[float, int], false_discovery_rate: float) -> float:
     """The lowest bar that keeps the rate, given how many tokens reach each bar and not the next.
 
-    Random tokens have uniform p-values and ordinary ones low p-values, so those in the upper half
+    Random tokens have uniform p-values and ordinary ones low p-values, so those over the highest bar
     tell how many random tokens there are (Storey, 2002). Whatever else passes a bar, beyond one
     standard error, is a false discovery.
     """
