@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lorelake.functions.text import or_empty
 from lorelake.llm import hyperminhash
 from lorelake.llm.batches import in_slices, list_array, matrix, record_array
-from lorelake.llm.columns import packed
+from lorelake.llm.columns import packed, with_fields
 from lorelake.operators.components import connected_components, with_component
 from lorelake.operators.joins import lookup
 from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
@@ -75,7 +75,7 @@ def find_near_duplicates(
     sketched = materialize(_sketched(texts, similarity, "n_shingles", "fingerprint", "bands"))
     nodes = materialize(
         sketched.filter("node IS NOT NULL AND n_shingles > 0")
-        .groupBy("fingerprint", "bands")
+        .groupBy("fingerprint", "n_shingles", "bands")
         .agg(F.min("node").alias("node"))
     )
     originals = nodes.selectExpr("fingerprint", "node AS component")
@@ -107,7 +107,7 @@ def drop_near_duplicates(
 
 
 def _sketched(texts: DataFrame, similarity: Similarity, *fields: str) -> DataFrame:
-    """Each ``node`` with the named parts of its text's sketch."""
+    """Replace ``text`` by the named parts of its sketch."""
 
     def sketch(values: pa.Array) -> pa.Array:
         sets = hyperminhash.shingle_sets(values, similarity.shingle_words)
@@ -123,35 +123,44 @@ def _sketched(texts: DataFrame, similarity: Similarity, *fields: str) -> DataFra
         return record_array(**{field: parts[field] for field in fields})
 
     returns = ", ".join(f"{field} {_SKETCH_FIELDS[field]}" for field in fields)
-    return texts.select("node", F.inline(F.array(in_slices(texts.sparkSession, sketch, returns)(texts["text"]))))
+    return with_fields(texts, in_slices(texts.sparkSession, sketch, returns)(texts["text"])).drop("text")
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a bucket, once under the ``leader`` of each such bucket."""
-    postings = nodes.select("node", F.explode("bands").alias("band"))
+    """Each ``node`` that shares a bucket, with its size, once under the ``leader`` of each such bucket."""
+    postings = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     buckets = postings.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = materialize(buckets.filter("size > 1").drop("size"))
-    return materialize(lookup(postings, shared, "band", "inner", postings).select("leader", "node").distinct())
+    return materialize(lookup(postings, shared, "band", "inner", postings).drop("band").distinct())
 
 
 def _merges(texts: DataFrame, members: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """The components found within blocks and then, if need be, the mergers of those across blocks."""
-    involved = texts.join(members.select("node").hint("shuffle_hash"), "node", "semi")
-    sets = materialize(_sketched(involved, similarity, "n_shingles", "bands", "registers", "shingles").distinct())
-    members = materialize(members.join(sets.select("node", "n_shingles"), "node"))
     sizes = members.groupBy("leader").agg(_block_count(similarity).alias("blocks"))
     sizes, seen = materialize_measured(sizes, large=F.count_if(F.col("blocks") > 1))
+    members = materialize(lookup(members, sizes, "leader", "inner"))
 
     # The leader goes to every block of its neighbourhood, and so ties together what they find.
-    members = materialize(lookup(members, sizes, "leader", "inner"))
     tiles = "if(node = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(leader, node), blocks))) AS tiles"
-    first = _linked(members.selectExpr("leader", "node", "node AS component", tiles), sets, similarity)
+    placed = _by_node(members.selectExpr("leader", "node", "node AS component", tiles))
+    involved = texts.join(placed.hint("shuffle_hash"), "node").distinct()
+    sets = materialize(_sketched(involved, similarity, "n_shingles", "bands", "registers", "shingles"))
+    first = _linked(sets, similarity)
     if not seen["large"]:
         return [first]
 
     crowded = materialize(with_component(members.filter("blocks > 1").drop("blocks"), "node", first, "component"))
-    reaching, count = _within_reach(crowded, sets, similarity)
-    return [first, _linked(_across_blocks(reaching, similarity), sets, similarity)] if count else [first]
+    crowded, sets = _undecided(crowded, sets.drop("component", "places"))
+    reaching, count = materialize_counted(crowded.join(_within_reach(sets, similarity), "node", "semi"))
+    if not count:
+        return [first]
+    placed = _by_node(_across_blocks(reaching, similarity))
+    return [first, _linked(sets.join(placed, ["node", "component"]), similarity)]
+
+
+def _by_node(placed: DataFrame) -> DataFrame:
+    """Each node's ``places``: its tiles under each of its leaders, of which it has at most one per band."""
+    return placed.groupBy("node", "component").agg(F.collect_list(F.struct("leader", "tiles")).alias("places"))
 
 
 def _block_count(similarity: Similarity, among: Column | None = None) -> Column:
@@ -161,20 +170,26 @@ def _block_count(similarity: Similarity, among: Column | None = None) -> Column:
     return F.ceil(F.sum(room if among is None else F.when(among, room).otherwise(0)) / similarity.block_shingles)
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """The members that share enough shingles with all other components together to be linked to one.
+def _undecided(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the neighbourhoods that still hold several components, and their sets."""
+    members = materialize(_in_several_components(members, "leader"))
+    return members, materialize(sets.join(members.select("node", "component").distinct(), "node"))
+
+
+def _within_reach(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share enough shingles with all other components together to be linked to one.
 
     This takes linear time, and clears away the many documents that merely have a passage in common.
     """
-    divided = members.groupBy("leader").agg((F.min("component") < F.max("component")).alias("divided"))
-    members = materialize(lookup(members, materialize(divided.filter("divided")), "leader", "semi"))
-    held = materialize(members.select("node", "component").distinct().join(sets.drop("bands", "registers"), "node"))
-    held = held.select("node", "n_shingles", "component", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crossing"))
-    crossing = lookup(held, materialize(holders.filter("crossing")), "shingle", "semi", held)
-    counts = crossing.groupBy("node", "n_shingles").count()
-    reaching = counts.filter(similarity.reached(F.col("count"), F.col("n_shingles")))
-    return materialize_counted(members.join(reaching, "node", "semi"))
+    held = sets.select("node", "n_shingles", "component", F.explode("shingles").alias("shingle"))
+    counts = _in_several_components(held, "shingle").groupBy("node", "n_shingles").count()
+    return counts.filter(similarity.reached(F.col("count"), F.col("n_shingles")))
+
+
+def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another component has too."""
+    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
+    return lookup(rows, materialize(spread.filter("several")), key, "semi", rows)
 
 
 def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,13 +210,13 @@ def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     return placed.select("leader", "node", "component", tiles.alias("tiles"))
 
 
-def _linked(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each node's set to its ``tiles``, link the components in each, and connect the links."""
+def _linked(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each set to the tiles in its ``places``, link the components in each, and connect the links."""
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity)
 
-    tiled = placed.join(sets, "node").withColumn("tile", F.explode("tiles")).drop("tiles", "node")
+    tiled = sets.select("*", F.inline("places")).withColumn("tile", F.explode("tiles")).drop("places", "tiles", "node")
     return connected_components(tiled.groupBy("leader", "tile").applyInArrow(link, "one bigint, other bigint"))
 
 
