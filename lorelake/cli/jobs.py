@@ -11,11 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lorelake.errors import GateError, require
+from lorelake.functions.vectors import DIMENSIONS
 from lorelake.operators import layers, search
 from lorelake.operators import mart as mart_views
 from lorelake.operators.grounding import guard_terms
 from lorelake.operators.quality import schema_drift
 from lorelake.plans import (
+    asking,
     audits,
     conversations,
     landing,
@@ -38,7 +40,8 @@ from lorelake.sources.json_documents import chunk_lines
 from lorelake.sources.lake import query_files
 from lorelake.sources.tables import Tables
 from lorelake.sources.workspace import read_workspaces
-from lorelake.storage.store import TableStore
+from lorelake.storage.manifest import MANIFEST
+from lorelake.storage.store import Partitioned, TableStore
 from lorelake.streaming import bronze as bronze_streams
 from lorelake.streaming import conversations as conversation_streams
 from lorelake.streaming import requests as request_streams
@@ -94,17 +97,25 @@ def build(data: Tables, bronze: str, silver: str, gold: str, chunks: str, latest
 
 
 @job
-def docs_to_mart(data: Tables, root: str, run_date: date) -> dict:
-    """Extract, ingest, build and load in one run, and say where the mart and the chunks are."""
-    mart = mart_load.documents_to_mart(data.workspace_files, data.technology_alias, data.layer_rules, root, run_date)
+def docs_to_mart(data: Tables, root: str, run_date: date, strict: bool = False) -> dict:
+    """Extract, ingest, build and load in one run, and say where the mart and the chunks are.
+
+    With --strict, a value that is missing or too long by the mart's limits stops the load.
+    """
+    sources = (data.workspace_files, data.technology_alias, data.layer_rules)
+    mart = mart_load.documents_to_mart(*sources, root, run_date, strict)
     return {"mart": mart.root, "chunks": TableStore(data.spark, f"{root}/rag").paths("knowledge_chunks")}
 
 
 @job
-def adopt_mart(data: Tables, mart: TableStore) -> None:
-    """Start a mart from the existing technology and relation tables, without copying them."""
-    mart.adopt("dim_technology", data.path("mart_technology"))
-    mart.adopt(relation_load.RELATIONS, data.path("mart_relation"))
+def adopt_mart(data: Tables, mart: TableStore, complete: bool = False) -> None:
+    """Start a mart from the existing technology and relation tables, without copying them.
+
+    With --complete it also gets categories and companies, and so all of its views.
+    """
+    mart_load.adopt_mart(mart, data)
+    if complete:
+        mart_load.complete_mart(mart, data)
 
 
 @job
@@ -121,9 +132,17 @@ def build_dimensions(data: Tables, mart: TableStore) -> None:
 
 
 @job
-def publish(mart: TableStore, schema: str) -> None:
-    """Enter the mart's current tables in the catalog."""
-    publish_to_catalog(mart, schema)
+def publish(mart: TableStore, schema: str) -> dict:
+    """Enter the mart's tables and views in the catalog, where they follow all later loads."""
+    return {"views": publish_to_catalog(mart, schema)}
+
+
+@job
+def compact(store: TableStore, tables: Sequence[str]) -> None:
+    """Rewrite Parquet tables that many loads have left in small files. Stop the store's stream first."""
+    ordered = [name for name in tables if _choose(store.tables, name)["format"] != "parquet"]
+    require(not ordered, f"rewriting {ordered} would lose the order of their records")
+    store.commit({name: Partitioned(store.read(name), store.partitioning(name)) for name in tables})
 
 
 @job
@@ -140,9 +159,16 @@ def repair_relations(data: Tables, mart: TableStore, work: str) -> dict:
 
 
 @job
-def record_requests(data: Tables, mart: TableStore) -> None:
-    """Record the logged requests that the mart hasn't seen."""
-    requests.record_requests(mart, data.ask_log, mart.read("dim_technology"))
+def record_requests(data: Tables, mart: TableStore, strict: bool = False) -> None:
+    """Record the logged requests that the mart hasn't seen; with --strict, none if one breaks the mart's limits."""
+    requests.record_requests(mart, data.ask_log, mart.read("dim_technology"), strict=strict)
+
+
+@job
+def ask(data: Tables, mart: TableStore, batch: str) -> DataFrame:
+    """Answer the probe questions with citations, and record each of them once under the name of this batch."""
+    inputs = (data.probe_questions, data.knowledge_chunks, mart.read("dim_technology"), data.technology_alias)
+    return asking.ask_and_record(mart, *inputs, batch, threshold=retrieval.guard_threshold(mart))
 
 
 @job
@@ -176,7 +202,7 @@ def sessions(store: TableStore, ids: Sequence[str] = ()) -> DataFrame:
 def index_chunks(index: TableStore, jsonl: Sequence[str], embed: bool = False) -> dict:
     """Upsert published chunks into the search index; with --embed, compute their vectors first."""
     counts = retrieval.index_chunks(index, list(jsonl), embed=embed)
-    retrieval.store_vector_index(index, index.read(retrieval.DOCUMENTS))
+    retrieval.store_vector_index(index, index.read(retrieval.DOCUMENTS), index.marks["dimensions"])
     return counts
 
 
@@ -206,12 +232,13 @@ def answer(
     Without --index the table knowledge_chunks is searched, and without --threshold the mart's is used.
     """
     if index is None:
-        questions, chunks = data.probe_questions, data.knowledge_chunks
+        questions, chunks, dimensions = data.probe_questions, data.knowledge_chunks, DIMENSIONS
     else:
         questions, chunks = retrieval.questions_for(index, data.probe_questions), index.read(retrieval.DOCUMENTS)
+        dimensions = index.marks["dimensions"]
     terms = guard_terms(mart.read("dim_technology"), data.technology_alias)
     threshold = retrieval.guard_threshold(mart) if threshold is None else threshold
-    retrieval.answer_questions(mart, questions, chunks, terms, hits, threshold)
+    retrieval.answer_questions(mart, questions, chunks, terms, hits, threshold, dimensions)
     return mart.read(retrieval.ANSWERS)
 
 
@@ -237,10 +264,13 @@ def refresh_report(data: Tables, store: TableStore) -> DataFrame:
 
 
 @job
-def export_snapshot(data: Tables, out: str) -> dict:
-    """Publish the report's four CSV outputs and say where they are."""
-    snapshot = reporting.export_snapshot(out, reporting.ReportInputs.of(data), data.feedback_log)
-    return {name: snapshot.paths(name) for name in snapshot.tables}
+def export_snapshot(data: Tables, out: str, mart: TableStore | None = None) -> dict:
+    """Publish the report's four CSV outputs and say where their manifest is.
+
+    With --mart, relations and requests come from there, with all repairs and corrections.
+    """
+    inputs = reporting.ReportInputs.of(data) if mart is None else reporting.ReportInputs.of_mart(mart, data)
+    return {"manifest": f"{reporting.export_snapshot(out, inputs).root}/{MANIFEST}"}
 
 
 @job

@@ -6,9 +6,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorelake.functions.arrays import in_order, or_empty_list, sorted_set, text_list
+from lorelake.functions.arrays import in_order, or_empty_list, sorted_set, text_list, total
 from lorelake.functions.requests import has_hits, hit_technology_ids, question_fault, succeeded
 from lorelake.functions.text import is_blank, or_empty, squeeze, strip, strip_to_null, words
+from lorelake.operators.embeddings import word_weights
 from lorelake.operators.frames import bind, top_per_group
 from lorelake.operators.joins import lookup
 from lorelake.storage.scratch import materialize
@@ -27,6 +28,15 @@ CONTEXT_FIELDS = (
     "evidence_type",
 )
 
+# What a citation says about its chunk.
+CITATION_FIELDS = (*CONTEXT_FIELDS, "company")
+
+# English words that carry grammar and no topic. Sharing them is no evidence, however small the corpus.
+FUNCTION_WORDS = (
+    "a about an and any are as at be by can did do does for from has have how i if in is it its me my no not of on or "
+    "our that the their there these this to us was we were what when where which who why will with you your"
+).split()
+
 
 def logged_responses(ask_log: DataFrame) -> DataFrame:
     """The response of each successful, valid request: answer, citations and grounding technologies."""
@@ -62,6 +72,16 @@ def guarded_results(assessment: DataFrame, cited_hits: DataFrame) -> DataFrame:
     )
 
 
+def full_citations(results: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Add ``citations``: all metadata of a result's ``retrieved_chunk_ids`` in order, with no null list."""
+    lists = {name for name, kind in chunks.dtypes if kind.startswith("array")}
+    citation = F.struct(*(or_empty_list(name).alias(name) if name in lists else name for name in CITATION_FIELDS))
+    hits = results.select("question_id", F.posexplode("retrieved_chunk_ids").alias("hit_index", "chunk_id"))
+    cited = lookup(hits, chunks.select("chunk_id", citation.alias("citation")), "chunk_id", "inner", keys_from=hits)
+    listed = cited.groupBy("question_id").agg(in_order("citation", by="hit_index").alias("citations"))
+    return results.join(listed, "question_id", "left").withColumn("citations", or_empty_list("citations"))
+
+
 def prompts(ask_log: DataFrame, chunks: DataFrame) -> DataFrame:
     """The model prompt of each request that has a question and at least one hit on a known chunk."""
     metadata = (F.concat(F.lit(f"[{name}="), F.concat_ws(", ", name), F.lit("]")) for name in CONTEXT_FIELDS)
@@ -97,16 +117,18 @@ def model_answers(prompted: DataFrame, connect: Callable[[], Callable[[list[str]
 def extractive_answers(ask_log: DataFrame, chunks: DataFrame, sentences: int = 2) -> DataFrame:
     """Answer without a model, by quoting and citing the retrieved sentences closest to the question.
 
-    Closeness is the number of letters in the words that both share, so that long, specific words
-    outweigh short, common ones. A request with no such sentence gets the no-evidence answer.
+    Closeness is the summed inverse document frequency of the words that both share, function words
+    aside. A request with no such sentence gets the no-evidence answer and cites nothing.
     """
     sentence = F.explode(F.array_distinct(F.split(squeeze("content"), "(?<=[.!?]) "))).alias("sentence")
     quotes = chunks.select("chunk_id", sentence).withColumn("offered", words("sentence"))
     asked = materialize(_asked(ask_log))
-    hits = _hits_of(bind(asked, wanted=words("question")).drop("question"))
-    closeness = F.length(F.array_join(F.array_intersect("wanted", "offered"), ""))
+    telling = asked.withColumn("word", F.explode(F.array_except(words("question"), text_list(FUNCTION_WORDS))))
+    weighted = lookup(telling.drop("question"), word_weights(chunks, "content"), "word", "inner")
+    wanted = weighted.groupBy("request_id", "ids").agg(in_order(F.struct("word", "weight"), by="word").alias("wanted"))
+    shared = F.filter("wanted", lambda entry: F.array_contains("offered", entry["word"]))
     close = (
-        bind(lookup(hits, quotes, "chunk_id", "inner"), closeness=closeness)
+        bind(lookup(_hits_of(wanted), quotes, "chunk_id", "inner"), closeness=total(shared["weight"], "double"))
         .filter(F.col("closeness") > 0)
         .groupBy("request_id", "sentence", "closeness")
         .agg(F.min(F.struct("hit_index", "chunk_id")).alias("hit"))

@@ -3,23 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorelake.functions.names import plain_form
-from lorelake.functions.text import or_null, strip
+from lorelake.functions.flows import cell_items
+from lorelake.functions.text import fingerprint, or_null
 from lorelake.operators.frames import top_per_group, union_all
+from lorelake.operators.gold import DIRECT, INDIRECT
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_stable_id
-from lorelake.operators.substrings import find_terms
+from lorelake.operators.substrings import find_mentions
 from lorelake.storage.scratch import materialize
 
 # Legal forms, which writers add to a company's name or leave out as they please.
 LEGAL_FORMS = ("co", "corp", "corporation", "gmbh", "inc", "limited", "llc", "ltd", "plc", "주", "주식회사")
-MIN_MENTION_LENGTH = 3
+
+# The cells of a source row, and the evidence that each gives for the technologies in it.
+CELLS = {"category_raw": None, "direct_cell_raw": DIRECT, "flow_cell_raw": DIRECT, "indirect_cell_raw": INDIRECT}
 
 
 def company_key(name: Column | str) -> Column:
-    """What identifies a company: its name without case, punctuation and legal form."""
-    bare = F.trim(F.regexp_replace(plain_form(name), f"(?:^| )(?:{'|'.join(LEGAL_FORMS)})(?= |$)", ""))
-    return F.coalesce(or_null(bare), F.lower(name))
+    """What identifies a company: its name without case, punctuation and legal form, unless that is all of it."""
+    return F.coalesce(or_null(_telling_words(name)), or_null(_words(name)), F.lower(name))
 
 
 def company_dimension(use_cases: DataFrame) -> DataFrame:
@@ -34,39 +36,63 @@ def company_dimension(use_cases: DataFrame) -> DataFrame:
     return with_stable_id(companies, ["company_key"], "company_id", "COM")
 
 
-def company_facts(companies: DataFrame, use_cases: DataFrame, claims: DataFrame) -> DataFrame:
+def company_facts(companies: DataFrame, use_cases: DataFrame, rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The distinct uses of technologies by ``companies``, with the ``origin`` of each.
 
-    A ``use_case`` record states one outright, by technology id. A ``source_cell`` implies one where
-    an extracted claim, such as "Tessark (billing at Acme Ltd.)", mentions a company in whole words;
-    it has the claimed name instead of an id. Only known companies are looked for: none is invented.
+    A ``use_case`` record states one outright. A ``source_cell`` of the extracted ``rows`` implies one
+    where an item, such as "Tessark (billing at Acme Ltd.)", names a company and a technology of the
+    ``dictionary``; the item is then the use case. A company in the category cell uses the technologies
+    of those items of its row that name no company themselves. Names count in whole words, the longest
+    first. Only known companies are looked for: none is invented.
     """
     ids = companies.select("company_key", "company_id")
     stated = lookup(use_cases.withColumn("company_key", company_key("company_name")), ids, "company_key", "inner")
-    stated = stated.selectExpr(
-        "company_id",
-        "technology_id",
-        "use_case",
-        "business_effect",
-        "evidence_type",
-        "source_id",
-        "'use_case' AS origin",
-    )
-
-    def padded(form: Column | str) -> Column:
-        return F.concat(F.lit(" "), form, F.lit(" "))
-
-    claims = materialize(claims.select("technology_raw", "evidence_type", "source_id").distinct())
-    texts = claims.select("technology_raw").distinct().withColumn("text", padded(plain_form("technology_raw")))
-    terms = ids.filter(F.length("company_key") >= MIN_MENTION_LENGTH)
-    mentions = find_terms(texts, terms.select(padded("company_key").alias("term"), "company_id"))
-    mentions = materialize(mentions.select("technology_raw", "company_id").distinct())
-    implied = lookup(claims, mentions, "technology_raw", "inner").select(
-        "company_id",
-        or_null(strip(F.substring_index("technology_raw", "(", 1))).alias("technology_name"),
-        or_null(strip(F.regexp_extract("technology_raw", r"(?s)\((.*)\)", 1))).alias("use_case"),
-        "evidence_type",
-        "source_id",
-        F.lit("source_cell").alias("origin"),
-    )
-    return union_all([stated, implied]).distinct()
+    stated = stated.select("company_id", "technology_id", "use_case", "business_effect", "evidence_type", "source_id")
+
+    items, row = _items_with_mentions(rows, ids, dictionary), ["source_id", "source_row_sha256"]
+    headings = items.filter("evidence_type IS NULL").select(*row, F.explode("companies").alias("company_id")).distinct()
+    claims = items.filter("evidence_type IS NOT NULL")
+    implied = union_all(
+        [
+            claims.withColumn("company_id", F.explode("companies")),
+            lookup(claims.filter(F.size("companies") == 0), headings, row, "inner"),
+        ]
+    ).withColumn("technology_id", F.explode("technologies"))
+    implied = implied.selectExpr("company_id", "technology_id", "item AS use_case", "evidence_type", "source_id")
+    origins = {"use_case": stated, "source_cell": implied}
+    return union_all(facts.withColumn("origin", F.lit(origin)) for origin, facts in origins.items()).distinct()
+
+
+def _items_with_mentions(rows: DataFrame, companies: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The items of all cells that mention anything, with the ids of their ``companies`` and ``technologies``."""
+
+    def whole_words(text: str) -> Column:
+        """With a space of its own on both sides of each word, adjacent names don't overlap."""
+        return F.concat(F.lit(" "), F.replace(or_null(_telling_words(text)), F.lit(" "), F.lit("  ")), F.lit(" "))
+
+    def terms(table: DataFrame, name: str, kind: str) -> DataFrame:
+        return table.select(whole_words(name).alias("term"), F.concat(F.lit(kind), f"{kind}_id").alias("value"))
+
+    def ids(kind: str) -> Column:
+        of_kind = F.filter("mentions.value", lambda value: value.startswith(kind))
+        return F.transform(of_kind, lambda value: F.substr(value, F.lit(len(kind) + 1)))
+
+    cells = (F.struct(F.lit(kind).alias("evidence_type"), F.col(cell).alias("cell")) for cell, kind in CELLS.items())
+    items = rows.select("source_id", "source_row_sha256", F.inline(F.array(*cells)))
+    items = items.withColumn("item", F.explode(cell_items("cell"))).withColumn("text", whole_words("item"))
+    items = materialize(items.drop("cell").withColumn("key", fingerprint("text")))
+
+    names = terms(companies, "company_key", "company").union(terms(dictionary, "term", "technology")).dropna()
+    names = materialize(names.groupBy("term").agg(F.min("value").alias("value")))
+    mentions = materialize(find_mentions(materialize(items.select("key", "text").distinct()), names))
+    named = mentions.select("key", ids("company").alias("companies"), ids("technology").alias("technologies"))
+    return materialize(lookup(items.drop("text"), named, "key", "inner"))
+
+
+def _words(text: Column | str) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("&"), F.lit(" and "))
+    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def _telling_words(text: Column | str) -> Column:
+    return F.trim(F.regexp_replace(_words(text), f"(?:^| )(?:{'|'.join(LEGAL_FORMS)})(?= |$)", ""))

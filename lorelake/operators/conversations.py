@@ -18,6 +18,7 @@ ACCEPTED = "accepted"
 VALID_SCORES = (-1, 0, 1)
 # What a session's attributes read as while no request has supplied them.
 SESSION_DEFAULTS = {"user_id": "anonymous", "channel": "unknown"}
+SESSION_COLUMNS = ("session_id", *SESSION_DEFAULTS, "created_at", "updated_at")
 
 
 def conversation_turns(ask_log: DataFrame) -> DataFrame:
@@ -26,39 +27,28 @@ def conversation_turns(ask_log: DataFrame) -> DataFrame:
     return turns.withColumn("session_id", F.coalesce(strip_to_null("session_id"), "request_id"))
 
 
-def session_states(ask_log: DataFrame) -> DataFrame:
-    """What a part of the log knows about each session.
+def sessions_of(ask_log: DataFrame) -> DataFrame:
+    """One row for each session, as far as a part of the log knows it.
 
-    User and channel remember which request they came from, so that states can be merged in any
-    order, any number of times, and a late row never overwrites a newer value.
+    Further columns say when and by which request user and channel were given. With them, rows can
+    be merged in any order and any number of times, and a late one never overwrites a newer value.
     """
+    columns = {"created_at": F.col("requested_at"), "updated_at": F.col("requested_at")}
+    for name, default in SESSION_DEFAULTS.items():
+        origin = (F.when(~is_blank(name), F.col(column)) for column in ("requested_at", "request_id"))
+        columns |= zip(_with_origin(name), [*origin, F.coalesce(strip_to_null(name), F.lit(default))])
+    return merge_sessions(conversation_turns(ask_log).withColumns(columns))
 
-    def dated(name: str) -> Column:
-        return F.when(~is_blank(name), F.struct("requested_at", "request_id", strip(name).alias("value"))).alias(name)
 
-    return merge_session_states(
-        conversation_turns(ask_log).select(
-            "session_id",
-            *map(dated, SESSION_DEFAULTS),
-            F.col("requested_at").alias("created_at"),
-            F.col("requested_at").alias("updated_at"),
-        )
-    )
-
-
-def merge_session_states(states: DataFrame) -> DataFrame:
-    """Reduce session states to one per session."""
-    return states.groupBy("session_id").agg(
-        *(F.max(name).alias(name) for name in SESSION_DEFAULTS),
+def merge_sessions(sessions: DataFrame) -> DataFrame:
+    """Reduce the rows of each session to one."""
+    merged = sessions.groupBy("session_id").agg(
+        *(F.max(F.struct(*_with_origin(name))).alias(name) for name in SESSION_DEFAULTS),
         F.min("created_at").alias("created_at"),
         F.max("updated_at").alias("updated_at"),
     )
-
-
-def current_sessions(states: DataFrame) -> DataFrame:
-    """The session table that the stored states add up to."""
-    values = {name: F.coalesce(f"{name}.value", F.lit(default)) for name, default in SESSION_DEFAULTS.items()}
-    return merge_session_states(states).withColumns(values)
+    current = (f"{name}.{name}" if name in SESSION_DEFAULTS else name for name in SESSION_COLUMNS)
+    return merged.select(*current, *(f"{name}.{part}" for name in SESSION_DEFAULTS for part in _with_origin(name)[:-1]))
 
 
 def messages(ask_log: DataFrame) -> DataFrame:
@@ -186,6 +176,10 @@ def session_bundles(
     )
 
 
+def _with_origin(attribute: str) -> tuple[str, str, str]:
+    return f"{attribute}_given_at", f"{attribute}_given_in", attribute
+
+
 def _message(role: str, content: Column, grounded: Column, chunk_ids: Column, technology_ids: Column) -> Column:
     return F.struct(
         F.lit(role).alias("message_role"),

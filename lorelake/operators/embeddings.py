@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.text import is_blank, words
-from lorelake.functions.vectors import DIMENSIONS, length_of
+from lorelake.functions.vectors import length_of
 from lorelake.operators.frames import bind
 from lorelake.operators.joins import lookup
 from lorelake.storage.scratch import materialize
 
+# With 32, one chunk in eight is no longer the nearest to half of its own words; with 128, one in forty.
+HASHED_DIMENSIONS = 128
+
 
 def word_weights(corpus: DataFrame, text: str) -> DataFrame:
     """Each word's inverse document frequency, stored. Embed questions with their corpus's weights."""
@@ -21,7 +24,7 @@ def word_weights(corpus: DataFrame, text: str) -> DataFrame:
 
 
 def hashed_embeddings(
-    rows: DataFrame, key: str, text: str, weights: DataFrame, dimensions: int = DIMENSIONS
+    rows: DataFrame, key: str, text: str, weights: DataFrame, dimensions: int = HASHED_DIMENSIONS
 ) -> DataFrame:
     """A unit ``vector`` per ``key``; null for a text without a weighted word.
 

@@ -6,7 +6,7 @@ refer to it by fingerprint.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.flows import clean_flow, flow_stages
@@ -14,15 +14,13 @@ from lorelake.functions.text import fingerprint, or_empty, strip
 from lorelake.operators.frames import bind
 from lorelake.operators.gold import as_flow_facts
 from lorelake.operators.joins import lookup
-from lorelake.operators.substrings import find_terms
+from lorelake.operators.substrings import find_mentions
 from lorelake.storage.scratch import materialize
 
 MIN_NAME_LENGTH = 3
 MIN_ALIAS_LENGTH = 2
 PREVIEW_LENGTH = 500
 
-_SPAN = "struct<start: int, end: int, technology_id: string, term: string>"
-
 
 def flow_dictionary(technologies: DataFrame, aliases: DataFrame) -> DataFrame:
     """The lower-case terms to look for, stored, each with the smallest technology id it stands for."""
@@ -46,7 +44,7 @@ class MinedFlows:
         return self.stages.select("stage_text", F.posexplode("mentions").alias("index", "mention")).select(
             "stage_text",
             (F.col("index") + 1).alias("mention_number"),
-            "mention.technology_id",
+            F.col("mention.value").alias("technology_id"),
             F.col("mention.term").alias("matched_term"),
         )
 
@@ -78,8 +76,8 @@ class MinedFlows:
         keyed = bind(self.fragments, keys=F.transform("stages", fingerprint))
         steps = keyed.select(label, "keys", F.posexplode("keys").alias("index", "here"))
         steps = steps.select(label, "here", F.get("keys", F.col("index") + 1).alias("next")).dropna(subset="next")
-        mentioned = self.stages.select("stage_key", "mentions.technology_id")
-        sending = lookup(steps, mentioned.toDF("here", "senders"), "here", "inner").drop("here")
+        mentioned = self.stages.select("stage_key", "mentions.value")
+        sending = lookup(steps, mentioned.toDF("here", "senders"), "here", "inner", keys_from=steps).drop("here")
         return lookup(sending, mentioned.toDF("next", "receivers"), "next", "inner", keys_from=steps)
 
 
@@ -97,31 +95,6 @@ def mine_flows(bronze_relation: DataFrame, dictionary: DataFrame) -> MinedFlows:
     stages = fragments.select(F.explode("stages").alias("stage_text")).distinct()
     stages = materialize(stages.withColumn("stage_key", fingerprint("stage_text")))
 
-    span = F.struct("start", "end", "technology_id", "term").alias("span")
-    longest_first = F.sort_array(F.collect_list(F.struct(-F.length("term"), "term", span)))["span"]
-    found = find_terms(stages.select("stage_key", F.lower("stage_text").alias("text")), dictionary)
-    found = found.groupBy("stage_key").agg(longest_first.alias("spans"))
-    found = bind(found, accepted=F.sort_array(_without_overlaps(F.col("spans"))))
-    first_of_each = F.filter(
-        "accepted", lambda span, index: F.array_position("accepted.technology_id", span["technology_id"]) == index + 1
-    )
-    mentions = found.select("stage_key", first_of_each.alias("mentions"))
-    return MinedFlows(fragments, materialize(stages.join(mentions, "stage_key")))
-
-
-def _without_overlaps(spans: Column) -> Column:
-    """Take spans in the given order and keep those that overlap none kept before.
-
-    A term doesn't overlap itself either: an occurrence that begins inside the previous one of the
-    same term is passed over, even if that one was refused.
-    """
-
-    def consider(state: Column, span: Column) -> Column:
-        previous, kept = state["previous"], state["kept"]
-        passed_over = (previous["term"] == span["term"]) & (span["start"] < previous["end"])
-        clashes = F.exists(kept, lambda other: (span["start"] < other["end"]) & (other["start"] < span["end"]))
-        kept = F.when(clashes, kept).otherwise(F.array_append(kept, span))
-        return F.when(passed_over, state).otherwise(F.struct(span.alias("previous"), kept.alias("kept")))
-
-    start = F.struct(F.lit(None), F.array()).cast(f"struct<previous: {_SPAN}, kept: array<{_SPAN}>>")
-    return F.aggregate(spans, start, consider)["kept"]
+    texts = stages.selectExpr("stage_key AS key", "lower(stage_text) AS text")
+    mentions = find_mentions(texts, dictionary.withColumnRenamed("technology_id", "value"))
+    return MinedFlows(fragments, materialize(stages.join(mentions.toDF("stage_key", "mentions"), "stage_key")))

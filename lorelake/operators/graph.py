@@ -9,16 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lorelake.operators import kernels
+from lorelake.operators.components import connected_components, with_component
 from lorelake.operators.frames import union_all
 from lorelake.operators.gold import FLOWS_TO
-from lorelake.operators.joins import lookup
+from lorelake.operators.joins import lookup, thinned
 from lorelake.operators.sizing import task_count
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 
 EDGES_PER_LANE = 5_000
-MAX_REMNANT_LINKS = 100_000
+ORIGINS_PER_LANE = 1_000
 _MAX_STACKED_STEPS = 12
 
 
@@ -37,9 +37,10 @@ def downstream_reach(relations: DataFrame, technologies: DataFrame, origins: Dat
         spark, partial(materialize_counted, unbranched), partial(materialize_counted, starts)
     )
 
-    reached, new_jumps = [frontier], chain_links
+    reached, new_jumps, lanes = [frontier], chain_links, 1 + improved // ORIGINS_PER_LANE
     while improved:
-        advance, double = partial(_closer, edges, frontier, union_all(reached)), partial(_doubled, jumps, chain_links)
+        advance = partial(_closer, edges, frontier, union_all(reached), lanes)
+        double = partial(_doubled, jumps, chain_links)
         if new_jumps:
             (frontier, improved), (jumps, new_jumps) = concurrently(spark, advance, double)
             edges = edges.unionByName(jumps)
@@ -56,31 +57,9 @@ def downstream_reach(relations: DataFrame, technologies: DataFrame, origins: Dat
 
 
 def clusters(relations: DataFrame, technologies: DataFrame) -> DataFrame:
-    """The connected components, ignoring direction, each named after its smallest technology id.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into the neighbour with
-    the lowest hash. The graph shrinks by a constant factor per step, however long its chains and
-    however large its hubs are, until what is left of it is small enough to finish in one go.
-    """
-    links, remaining = materialize_counted(_undirected(_edges(relations, technologies)))
-    merges = []
-    while remaining:
-        if merges and remaining <= MAX_REMNANT_LINKS:
-            merges.append(materialize(links.groupBy().applyInArrow(kernels.connected_groups, "node long, group long")))
-            break
-        merges.append(_merge_targets(links, seed=len(merges)))
-        moved = links
-        for end in ("src", "dst"):
-            moved = lookup(moved, merges[-1].withColumnRenamed("node", end), end, "inner", keys_from=links)
-            moved = moved.drop(end).withColumnRenamed("group", end)
-        links, remaining = materialize_counted(_undirected(moved))
-
-    members = _nodes(technologies).withColumn("group", F.col("node"))
-    if merges:
-        final = merges.pop()
-        for earlier in reversed(merges):
-            final = materialize(_regrouped(earlier, final))
-        members = materialize(_regrouped(members, final))
+    """The connected components, ignoring direction, each named after its smallest technology id."""
+    components = connected_components(_edges(relations, technologies))
+    members = materialize(with_component(_nodes(technologies), "node", components, "group"))
     named = members.groupBy("group").agg(F.min("technology_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
     return lookup(members, named, "group", "inner").select("technology_id", "cluster_id", "cluster_size")
 
@@ -132,11 +111,20 @@ def _edges(relations: DataFrame, technologies: DataFrame) -> DataFrame:
     return pairs.select("src", "dst").filter("src != dst").distinct()
 
 
-def _closer(edges: DataFrame, frontier: DataFrame, reached: DataFrame) -> tuple[DataFrame, int]:
-    """The nodes that one more edge from the frontier brings closer to an origin than they were."""
-    offers = lookup(edges, frontier.withColumnRenamed("node", "src"), "src", "inner")
+def _closer(edges: DataFrame, frontier: DataFrame, reached: DataFrame, lanes: int) -> tuple[DataFrame, int]:
+    """The nodes that one more edge from the frontier brings closer to an origin than they were.
+
+    Edges and reached pairs that the frontier doesn't touch are filtered out before any shuffle. A
+    node that many origins have reached is split over ``lanes``, and its edges go to each of them.
+    """
+    frontier = frontier.selectExpr("origin", "node AS src", "hops", f"pmod(xxhash64(origin), {lanes}) AS lane")
+    leaving = thinned(edges, ["src"], frontier)
+    if lanes > 1:
+        leaving = lookup(leaving, frontier.select("src", "lane").distinct(), "src", "inner")
+    offers = lookup(leaving, frontier, ["src", "lane"] if lanes > 1 else "src", "inner")
+    offers = materialize(offers.groupBy("origin", F.expr("dst AS node")).agg(F.expr("min(hops + length) AS offer")))
     return materialize_counted(
-        union_all([offers.selectExpr("origin", "dst AS node", "hops + length AS offer"), reached])
+        union_all([offers, thinned(reached, ["origin", "node"], offers)])
         .groupBy("origin", "node")
         .agg(F.min("offer").alias("hops"), F.min("hops").alias("before"))
         .filter("before IS NULL OR hops < before")
@@ -151,28 +139,6 @@ def _doubled(jumps: DataFrame, longest: int) -> tuple[DataFrame, int]:
     return materialize_counted(doubled.filter((F.col("src") != F.col("dst")) & (F.col("length") <= longest)))
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    return links.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-
-
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the ``group`` two steps down the slope of a seeded hash."""
-    lowest = materialize(
-        links.selectExpr(
-            "explode(array(src, dst)) AS node", f"if(xxhash64(src, {seed}) < xxhash64(dst, {seed}), src, dst) AS lower"
-        )
-        .groupBy("node")
-        .agg(F.expr(f"min_by(lower, xxhash64(lower, {seed})) AS group"))
-    )
-    return materialize(_regrouped(lowest, lowest))
-
-
-def _regrouped(members: DataFrame, moves: DataFrame) -> DataFrame:
-    """Move each member's ``group`` to where ``moves`` sends that node, if anywhere."""
-    moved = lookup(members, moves.selectExpr("node AS group", "group AS moved"), "group")
-    return moved.withColumn("group", F.coalesce("moved", "group")).select(*members.columns)
-
-
 def _passed_on(scores: DataFrame, laned: DataFrame, damping: float, base: float) -> tuple[DataFrame, float]:
     """One iteration: the new scores, and how much of them lies with nodes that have no edge out."""
     lanes = f"explode(sequence(0, (degree - 1) DIV {EDGES_PER_LANE})) AS lane"

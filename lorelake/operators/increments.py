@@ -1,24 +1,57 @@
-"""Telling the new rows of a load from those that an earlier load has stored."""
+"""Fitting a load into stored tables while reading only the partitions that it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
+from lorelake.operators.sizing import shuffle_partitions
 from lorelake.storage.scratch import materialize_measured
+from lorelake.storage.store import Partitioned, Snapshot
 
 
-def not_yet_stored(batch: DataFrame, stored: Sequence[DataFrame], key: str, day: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key`` is in none of the ``stored`` tables; cheap to read repeatedly.
+def key_buckets(store: Snapshot, table: str, *key: str) -> str:
+    """The expression that deals a table's rows into buckets by their ``key``.
 
-    A copy has the date of its original, so only the stored rows of the batch's own dates are read.
-    The cost follows the batch and its lateness, not the length of the history.
+    A new table gets as many buckets as the session has shuffle partitions, and then keeps that number.
     """
-    batch, seen = materialize_measured(batch, days=F.collect_set(F.col(day).cast("string")))
-    if not (stored and seen["days"]):
+    return store.partitioning(table) or f"pmod(xxhash64({', '.join(key)}), {shuffle_partitions(store.spark)})"
+
+
+def with_partitions(batch: DataFrame, by: str) -> tuple[DataFrame, set[str]]:
+    """The batch, stored for repeated reading, and the partitions that its rows fall into."""
+    batch, seen = materialize_measured(batch, touched=F.expr(f"collect_set(string({by}))"))
+    return batch, set(seen["touched"])
+
+
+def not_yet_stored(batch: DataFrame, store: Snapshot, tables: Sequence[str], key: str, by: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` is in none of the ``tables``; cheap to read repeatedly.
+
+    The tables are partitioned ``by`` something that a copy shares with its original, such as its date.
+    So the cost follows the batch and its lateness, not the length of the history.
+    """
+    batch, touched = with_partitions(batch, by)
+    return without_keys(batch, store.read_present(*tables, partitions=touched), key)
+
+
+def without_keys(batch: DataFrame, stored: Sequence[DataFrame], key: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` none of the ``stored`` rows has."""
+    if not stored:
         return batch
-    same_days = F.col(day).isin([F.expr(f"DATE '{value}'") for value in seen["days"]])
-    known = union_all(table.filter(same_days).select(key) for table in stored)
-    return lookup(batch, known, key, "anti").select(*batch.columns)
+    return lookup(batch, union_all(rows.select(key) for rows in stored), key, "anti").select(*batch.columns)
+
+
+def upserted(
+    store: Snapshot, table: str, changes: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> Partitioned:
+    """What to append so that ``table`` keeps one row per key: the touched buckets, merged with the ``changes``.
+
+    ``changes`` has one row per key, and ``merge`` reduces the rows of each key to one.
+    """
+    by = key_buckets(store, table, *key)
+    if not store.rows(table):
+        return Partitioned(changes, by)
+    changes, touched = with_partitions(changes, by)
+    return Partitioned(merge(union_all([changes, *store.read_present(table, partitions=touched)])), by, touched)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ MAX_LANES = 1000
 
 _BYTES_PER_KEY_HASH = 32
 _MIN_ROWS_PER_LANE = 16
+_FILTER_WORD_BITS = 21
 _HASHABLE = (T.NumericType, T.StringType, T.BinaryType, T.DateType, T.TimestampType)
 
 
@@ -58,6 +59,24 @@ def lookup(
     return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
+def thinned(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Without a shuffle, the rows whose ``key`` is in ``wanted``, with the same types, and a few others.
+
+    Each wanted key sets two bits in one of at most 2 ** 21 words, a Bloom filter of 32 MiB at most.
+    It is broadcast however many keys there are; beyond some ten million it only lets more rows pass.
+    """
+    key_hash = F.xxhash64(*key)
+    word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    mask = bit(0).bitwiseOR(bit(6))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "semi")
+
+
 def _hot_keys(hashes: DataFrame, lanes: int) -> tuple[dict[int, list[int]], int]:
     """The keys with more rows than one of ``lanes`` should get, by the lanes they need; and all rows.
 

@@ -5,7 +5,9 @@ installed on the executors.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +16,16 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Given questions and chunks, a scorer returns the function that scores a range of those questions
-# against all the chunks. A pair that is no match at all scores minus infinity.
-Scorer = Callable[[pa.Table, pa.Table], Callable[[range], np.ndarray]]
+# Given k, questions and chunks, a matcher returns each question's k best: question_id, chunk_id and score.
+Matcher = Callable[[int, pa.Table, pa.Table], pa.Table]
 
 # BM25's term saturation and length normalisation (Robertson and Zaragoza, 2009).
 K1, B = 1.2, 0.75
 # Scores are ranked at six decimals, so that rounding noise never decides an order.
 SCORE_SCALE = 1e6
 
+MENTIONS = pa.schema({"key": pa.binary(), "mentions": pa.list_(pa.struct({"value": pa.string(), "term": pa.string()}))})
+
 _SCORES_AT_ONCE = 500_000
 
 
@@ -31,48 +34,73 @@ def term_weight(idf, frequency, length, mean_length):
     return idf * (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * length / mean_length))
 
 
-def bm25(questions: pa.Table, chunks: pa.Table) -> Callable[[range], np.ndarray]:
-    """Score the questions' ``terms`` (token and idf) against the chunks' ``tokens``."""
-    terms = pc.list_flatten(questions["terms"]).combine_chunks()
-    tokens, idf = terms.field("token").dictionary_encode(), terms.field("idf").to_numpy()
-    codes = tokens.indices.to_numpy()
-    first_term = np.concatenate([[0], pc.list_value_length(questions["terms"]).to_numpy().cumsum()])
+def bm25(k: int, questions: pa.Table, chunks: pa.Table) -> pa.Table:
+    """Match the questions' ``terms`` (token and idf) with the chunks' ``tokens``.
+
+    Only the postings of a question's own terms are touched. A question with a ``facet`` sees only
+    the chunks that have it among their ``facets``.
+    """
+    if not (len(questions) and len(chunks)):
+        return _hit_table(questions, chunks, [])
+    chunks, terms = chunks.sort_by("chunk_id"), questions["terms"].combine_chunks()
+    tokens, idf = terms.flatten().field("token").dictionary_encode(), terms.flatten().field("idf").to_numpy()
     starts, holders, frequency = _postings(chunks["tokens"], tokens.dictionary)
     lengths = pc.list_value_length(chunks["tokens"]).to_numpy()
     weights = term_weight(1.0, frequency, lengths[holders], questions["mean_length"][0].as_py())
+    askers, codes = terms.value_parent_indices().to_numpy(), tokens.indices.to_numpy()
+    sizes, passes = np.diff(starts)[codes], _filter(questions, chunks)
+
+    found, block = [], (np.bincount(askers, sizes).cumsum() // _SCORES_AT_ONCE)[askers]
+    for first, last in pairwise([*np.flatnonzero(np.diff(block, prepend=-1)), len(askers)]):
+        counts = sizes[first:last]
+        term = np.repeat(np.arange(first, last), counts)
+        posting = np.arange(len(term)) + np.repeat(starts[codes[first:last]] - counts.cumsum() + counts, counts)
+        pairs = askers[term] * len(chunks) + holders[posting]
+        order = pairs.argsort(kind="stable")
+        runs = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        scores = np.add.reduceat((idf[term] * weights[posting])[order], runs)
+        row, column = np.divmod(pairs[order[runs]], len(chunks))
+        kept = passes(row, column) if passes else slice(None)
+        found.append(_best_per_row(row[kept], column[kept], scores[kept], k))
+    return _hit_table(questions, chunks, found)
+
+
+def cosine(k: int, questions: pa.Table, chunks: pa.Table) -> pa.Table:
+    """Match by the cosine of the two sides' ``vector`` columns, in double precision; facets count as in BM25."""
+    if not (len(questions) and len(chunks)):
+        return _hit_table(questions, chunks, [])
+    chunks, found, place = chunks.sort_by("chunk_id"), [], -min(k, len(chunks))
+    asked, offered, passes = unit_rows(questions["vector"]), unit_rows(chunks["vector"]), _filter(questions, chunks)
+    for rows in _blocks(len(questions), len(chunks)):
+        scores = asked[rows] @ offered.T
+        if passes:
+            scores[~passes(np.array(rows)[:, None], np.arange(len(chunks)))] = -np.inf
+        row, column = np.nonzero(scores > np.partition(scores, place, axis=1)[:, [place]] - 2 / SCORE_SCALE)
+        found.append(_best_per_row(row + rows.start, column, scores[row, column], k))
+    return _hit_table(questions, chunks, found)
+
+
+def first_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, accept occurrences in the given order unless they overlap, and list each value's first.
+
+    The columns are text key, term, start, end and value, sorted by text, priority of term, and start.
+    An occurrence that begins inside the previous one of its term is passed over, accepted or not.
+    """
 
-    def score(rows: range) -> np.ndarray:
-        scores = np.zeros((len(rows), len(chunks)))
-        for total, row in zip(scores, rows):
-            for term in range(first_term[row], first_term[row + 1]):
-                postings = slice(starts[codes[term]], starts[codes[term] + 1])
-                total[holders[postings]] += idf[term] * weights[postings]
-        return np.where(scores > 0, scores, -np.inf)
-
-    return score
-
-
-def cosine(questions: pa.Table, chunks: pa.Table) -> Callable[[range], np.ndarray]:
-    """Score by the cosine of the two sides' ``vector`` columns, in double precision."""
-    asked, offered = unit_rows(questions["vector"]), unit_rows(chunks["vector"])
-    return lambda rows: asked[rows] @ offered.T
-
-
-def best_matches(scorer: Scorer, k: int, questions: pa.Table, chunks: pa.Table) -> pa.Table:
-    """Each question's ``k`` best chunks; with a ``facet``, only among those with it in ``facets``."""
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(questions) and len(chunks):
-        chunks = chunks.sort_by("chunk_id")
-        score = scorer(questions, chunks)
-        if "facet" in questions.column_names:
-            score = _within_facets(score, questions, chunks)
-        for rows in _blocks(len(questions), len(chunks)):
-            row, column, value = _top_of_rows(score(rows), min(k, len(chunks)))
-            found.append((row + rows.start, column, value))
-    row, column, value = map(np.concatenate, zip(*found))
-    return pa.table(
-        {"question_id": questions["question_id"].take(row), "chunk_id": chunks["chunk_id"].take(column), "score": value}
-    )
+    def mentions(occurrences: Iterator[tuple]) -> list[dict]:
+        taken, first, previous, resume = bytearray(), {}, None, 0
+        for _, term, start, end, value in occurrences:
+            if term != previous or start >= resume:
+                previous, resume = term, end
+                taken.extend(bytes(max(end - len(taken), 0)))
+                if taken.find(1, start, end) < 0:
+                    taken[start:end] = b"\1" * (end - start)
+                    first[value] = min(first.get(value, (start, term)), (start, term))
+        return [{"value": value, "term": first[value][1]} for value in sorted(first, key=first.get)]
+
+    rows = chain.from_iterable(zip(*(column.to_numpy(False).tolist() for column in batch.columns)) for batch in batches)
+    texts = ({"key": key, "mentions": mentions(occurrences)} for key, occurrences in groupby(rows, itemgetter(0)))
+    return (pa.RecordBatch.from_pylist(list(some), MENTIONS) for some in batched(texts, 5_000))
 
 
 def nearest_cells(means: np.ndarray, vectors: pa.Array) -> pa.Array:
@@ -107,17 +135,6 @@ def promising_cells(means: np.ndarray, sizes: np.ndarray, k: int, coverage: floa
     return pa.array(chosen, pa.list_(pa.int64()))
 
 
-def connected_groups(links: pa.Table) -> pa.Table:
-    """Each ``node`` of a few ``src``, ``dst`` links with the smallest node connected to it, its ``group``."""
-    nodes, ends = np.unique(np.concatenate([links["src"], links["dst"]]), return_inverse=True)
-    ends, group = ends.reshape(2, -1), np.arange(len(nodes))
-    while (group[ends[0]] != group[ends[1]]).any():
-        np.minimum.at(group, group[ends].max(axis=0), group[ends].min(axis=0))
-        while (group != group[group]).any():
-            group = group[group]
-    return pa.table({"node": nodes, "group": nodes[group]})
-
-
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Equally long, non-zero vectors as the rows of a matrix, scaled to length one."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -137,24 +154,36 @@ def _postings(lists: pa.ChunkedArray, wanted: pa.Array) -> tuple[np.ndarray, np.
     return np.searchsorted(pairs, np.arange(len(wanted) + 1) * len(lists)), pairs % len(lists), counts
 
 
-def _within_facets(score: Callable, questions: pa.Table, chunks: pa.Table) -> Callable[[range], np.ndarray]:
+def _filter(questions: pa.Table, chunks: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray] | None:
+    """If the questions have facets, the test whether the chunk in a column passes that of the question in a row."""
+    if "facet" not in questions.column_names:
+        return None
     facets = questions["facet"].combine_chunks().dictionary_encode()
-    codes = facets.indices.to_pylist()
+    codes = facets.indices.fill_null(-1).to_numpy().astype(np.int64)
     starts, holders, _ = _postings(chunks["facets"], facets.dictionary)
+    held = np.append(-1, np.repeat(np.arange(len(facets.dictionary)), np.diff(starts)) * len(chunks) + holders)
+
+    def passes(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        wanted = np.maximum(codes[row] * len(chunks) + column, -1)
+        return held[held.searchsorted(wanted, "right") - 1] == wanted
+
+    return passes
 
-    def restricted(rows: range) -> np.ndarray:
-        passes = np.zeros((len(rows), len(chunks)), bool)
-        for mask, code in zip(passes, codes[rows.start : rows.stop]):
-            mask[slice(None) if code is None else holders[starts[code] : starts[code + 1]]] = True
-        return np.where(passes, score(rows), -np.inf)
 
-    return restricted
+def _best_per_row(row: np.ndarray, column: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Of entries sorted by row and column, each row's ``k`` best; ties go to the lower column."""
+    runs = np.flatnonzero(np.diff(row, prepend=-1))
+    rank = np.floor(scores * SCORE_SCALE + 0.5).astype(np.int64) * len(row) - np.arange(len(row))
+    spent, best = np.iinfo(np.int64).min, [np.empty(0, int)]
+    for _ in range(min(k, len(row))):
+        leaders = np.maximum.reduceat(rank, runs)
+        best.append(-leaders[leaders != spent] % len(row))
+        rank[best[-1]] = spent
+    chosen = np.concatenate(best)
+    return row[chosen], column[chosen], scores[chosen]
 
 
-def _top_of_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each row's ``k`` best scores; ties go to the lower column."""
-    bar = np.partition(scores, -k, axis=1)[:, [-k]] - 2 / SCORE_SCALE
-    row, column = np.nonzero(scores > bar)
-    order = np.lexsort((-np.floor(scores[row, column] * SCORE_SCALE + 0.5), row))
-    order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-    return row[order], column[order], scores[row[order], column[order]]
+def _hit_table(questions: pa.Table, chunks: pa.Table, found: list[tuple[np.ndarray, ...]]) -> pa.Table:
+    row, column, score = map(np.concatenate, zip((np.empty(0, int), np.empty(0, int), np.empty(0)), *found))
+    ids = {"question_id": questions["question_id"].take(row), "chunk_id": chunks["chunk_id"].take(column)}
+    return pa.table(ids | {"score": score})

@@ -3,8 +3,7 @@
 Each task scores a block of chunks and passes on only its ``k`` best per question.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,29 +19,40 @@ MAX_BROADCAST_QUESTIONS = 20_000
 QUESTIONS_PER_TILE = 10_000
 CHUNKS_PER_TILE = 50_000
 
+# Given questions, chunks and k, gives both a row for each ``cell`` in which they have to meet.
+Router = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
 
-def best_chunks(questions: DataFrame, chunks: DataFrame, scorer: kernels.Scorer, k: int) -> DataFrame:
+
+def rounded(score: str) -> Column:
+    """A score as it is ranked."""
+    return F.floor(F.col(score) * kernels.SCORE_SCALE + 0.5)
+
+
+def one_cell(questions: DataFrame, chunks: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Every question meets every chunk, as an exact search by cosine demands."""
+    return questions.withColumn("cell", F.lit(0)), chunks.withColumn("cell", F.lit(0))
+
+
+def best_chunks(questions: DataFrame, chunks: DataFrame, matcher: kernels.Matcher, route: Router, k: int) -> DataFrame:
     """Each question's exact ``k`` best chunks: ``question_id``, ``hit_rank``, ``chunk_id``, ``score``.
 
     A batch of measured, modest size is broadcast and the chunks are scanned in place, unshuffled.
-    A larger one meets the chunks tile by tile.
+    A larger one is joined with them, in the cells that ``route`` gives.
     """
     questions, seen = materialize_measured(questions, rows=F.count("*"), bytes=decoded_bytes(questions))
     if seen["rows"] > MAX_BROADCAST_QUESTIONS or seen["bytes"] > MAX_BROADCAST_BYTES:
-        questions, chunks = (rows.withColumn("cell", F.lit(0)) for rows in (questions, chunks))
-        return best_chunks_in_cells(questions, chunks, scorer, k)
+        return best_chunks_in_cells(*route(questions, chunks, k), matcher, k)
 
     batch = questions.sparkSession.sparkContext.broadcast(questions.toArrow())
-    match = partial(kernels.best_matches, scorer, k)
 
     def scan(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            yield from match(batch.value, pa.table(block)).to_batches()
+            yield from matcher(k, batch.value, pa.table(block)).to_batches()
 
     return _ranked(chunks.mapInArrow(scan, _match_schema(questions)), k)
 
 
-def best_chunks_in_cells(questions: DataFrame, chunks: DataFrame, scorer: kernels.Scorer, k: int) -> DataFrame:
+def best_chunks_in_cells(questions: DataFrame, chunks: DataFrame, matcher: kernels.Matcher, k: int) -> DataFrame:
     """Like :func:`best_chunks`, comparing only rows with the same ``cell``.
 
     A question has a row for each cell that it searches. A crowded cell is cut into tiles on both
@@ -68,9 +78,10 @@ def best_chunks_in_cells(questions: DataFrame, chunks: DataFrame, scorer: kernel
     offered = offered.withColumn("down", every("down")).repartition(tasks, *tile).groupBy(*tile)
 
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
-        return kernels.best_matches(scorer, k, left, right)
+        return matcher(k, left, right)
 
-    return _ranked(asked.cogroup(offered).applyInArrow(match, _match_schema(questions)), k)
+    matches = asked.cogroup(offered).applyInArrow(match, _match_schema(questions)).repartition("question_id")
+    return _ranked(matches.groupBy("question_id", "chunk_id").agg(F.max("score").alias("score")), k)
 
 
 def _match_schema(questions: DataFrame) -> str:
@@ -78,6 +89,5 @@ def _match_schema(questions: DataFrame) -> str:
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    order = [F.floor(F.col("score") * kernels.SCORE_SCALE + 0.5).desc(), "chunk_id"]
-    ranked = top_per_group(matches, "question_id", order, k, "hit_rank")
+    ranked = top_per_group(matches, "question_id", [rounded("score").desc(), "chunk_id"], k, "hit_rank")
     return ranked.select("question_id", "hit_rank", "chunk_id", "score")

@@ -48,8 +48,12 @@ def distinct_requests(ask_log: DataFrame, *names: str) -> DataFrame:
 def request_detail(ask_log: DataFrame, scores: DataFrame) -> DataFrame:
     """The requests in order of arrival, each with its ``feedback_score`` from ``scores``."""
     requests = distinct_requests(ask_log, "logged_at", "request_timestamp", *MEASURES, "model_name")
-    rated = with_position(requests, ARRIVAL_ORDER, "request_key").join(scores, "request_id", "left")
-    return rated.select(*DETAIL_COLUMNS)
+    return rated_detail(with_position(requests, ARRIVAL_ORDER, "request_key"), scores)
+
+
+def rated_detail(keyed_requests: DataFrame, scores: DataFrame) -> DataFrame:
+    """The report's columns of requests that have their ``request_key``."""
+    return keyed_requests.join(scores, "request_id", "left").select(*DETAIL_COLUMNS)
 
 
 def rejections(requests: DataFrame, technologies: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ afforded. Three ever more expensive steps each settle what they can:
 1. Bounds. A question scores at least the best weight of its strongest token, and at most the sum of
    the best weights of all its tokens. One rare word suffices, so only common words are left.
 2. Champions. The few chunks that are best for some token prove most of the remaining passes.
-3. The whole corpus, for the questions that are still open.
+3. A search of the whole corpus, for the questions that are still open.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.text import fingerprint
 from lorelake.operators import kernels
-from lorelake.operators.frames import bind, union_all
+from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
+from lorelake.operators.postings import cells_by_token, postings, weight
 from lorelake.operators.ranking import best_chunks
 from lorelake.operators.search import question_terms
 from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
@@ -45,7 +46,7 @@ def reaching_score(questions: DataFrame, corpus: DataFrame, threshold: float) ->
     strongest = corpus.join(champions.select("chunk").distinct(), F.xxhash64("chunk_id") == F.col("chunk"), "semi")
     for candidates in (strongest, corpus):
         if still_open:
-            best = best_chunks(undecided, candidates, kernels.bm25, 1)
+            best = best_chunks(undecided, candidates, kernels.bm25, cells_by_token, 1)
             proved, count = materialize_counted(best.filter(F.col("score") >= threshold).select("question_id"))
             passed.append(proved)
             undecided, still_open = undecided.join(proved, "question_id", "anti"), still_open - count
@@ -55,24 +56,9 @@ def reaching_score(questions: DataFrame, corpus: DataFrame, threshold: float) ->
 def _champions(searches: DataFrame, corpus: DataFrame) -> DataFrame:
     """For each searched token and each of a few slices of the corpus, its best ``weight`` and ``chunk`` hash."""
     vocabulary = materialize(searches.select(F.inline("terms"), "mean_length").distinct())
-    weight = kernels.term_weight(*map(F.col, ("idf", "frequency", "length", "mean_length")))
+    chunk = F.xxhash64("chunk_id")
     return (
-        lookup(_postings(corpus), vocabulary, "token", "inner")
-        .groupBy("token", F.pmod("chunk", F.lit(CHAMPIONS_PER_TOKEN)).alias("slice"))
-        .agg(F.max(weight).alias("weight"), F.max_by("chunk", weight).alias("chunk"))
-    )
-
-
-def _postings(corpus: DataFrame) -> DataFrame:
-    """Each chunk's token frequencies. They are the run lengths of its sorted tokens, which spares a shuffle."""
-
-    def run_end(token: Column, index: Column) -> Column:
-        return F.when(~token.eqNullSafe(F.get("ordered", index + 1)), index)
-
-    runs = bind(bind(corpus, ordered=F.sort_array("tokens")), ends=F.array_compact(F.transform("ordered", run_end)))
-    return runs.select("*", F.posexplode("ends").alias("run", "end")).selectExpr(
-        "xxhash64(chunk_id) AS chunk",
-        "ordered[end] AS token",
-        "end - coalesce(get(ends, run - 1), -1) AS frequency",
-        "size(ordered) AS length",
+        lookup(postings(corpus), vocabulary, "token", "inner")
+        .groupBy("token", F.pmod(chunk, F.lit(CHAMPIONS_PER_TOKEN)).alias("slice"))
+        .agg(F.max(weight()).alias("weight"), F.max_by(chunk, weight()).alias("chunk"))
     )

@@ -10,7 +10,8 @@ from lorelake.operators import kernels
 from lorelake.operators.chunks import field_values
 from lorelake.operators.frames import bind, top_per_group, union_all
 from lorelake.operators.joins import lookup
-from lorelake.operators.ranking import best_chunks
+from lorelake.operators.postings import cells_by_token
+from lorelake.operators.ranking import best_chunks, one_cell
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
 
@@ -29,7 +30,7 @@ def text_search(questions: DataFrame, chunks: DataFrame, k: int = HITS, filtered
     facet, facets = _facet_columns(filtered)
     corpus = tokenized(chunks, *facets)
     asked = question_terms(questions.select("question_id", "question", *facet), corpus)
-    return best_chunks(asked, corpus, kernels.bm25, k)
+    return best_chunks(asked, corpus, kernels.bm25, cells_by_token, k)
 
 
 def vector_search(
@@ -39,7 +40,7 @@ def vector_search(
     facet, facets = _facet_columns(filtered)
     asked = with_usable_vector(questions, "question_vector", dimensions).select("question_id", "vector", *facet)
     offered = with_usable_vector(chunks, "content_vector", dimensions).select("chunk_id", "vector", *facets)
-    return best_chunks(asked, offered, kernels.cosine, k)
+    return best_chunks(asked, offered, kernels.cosine, one_cell, k)
 
 
 def hybrid_search(

@@ -11,8 +11,10 @@ begin or end inside a character.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lorelake.operators.joins import lookup
+from lorelake.operators import kernels
+from lorelake.operators.joins import lookup, thinned
 from lorelake.operators.sizing import task_count, within_broadcast_limit
 from lorelake.storage.scratch import materialize
 
@@ -39,9 +41,10 @@ def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
         return pieces(places).join(F.broadcast(terms), "term")
 
     # Probes that have to be shuffled leave their text behind, and those that hit come back for it.
-    encoded = encoded.withColumn("_text", F.xxhash64("_bytes"))
+    encoded, anchors = encoded.withColumn("_text", F.xxhash64("_bytes")), materialize(anchors)
+    probes = thinned(_probes(encoded).select("_text", "start", "_anchor"), ["_anchor"], anchors)
     hits = (
-        lookup(_probes(encoded).select("_text", "start", "_anchor"), anchors, "_anchor", "inner")
+        lookup(probes, anchors, "_anchor", "inner")
         .select("_text", "start", F.explode("_sizes").alias("_size"))
         .groupBy("_text")
         .agg(F.collect_set(F.struct("start", "_size")).alias("_places"))
@@ -50,6 +53,20 @@ def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(materialize(pieces(places)), terms, "term", "inner")
 
 
+def find_mentions(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """What each text mentions when longer terms go first and no two mentions overlap.
+
+    ``texts`` has ``text`` and its fingerprint ``key``, and ``terms`` has ``term`` and its ``value``.
+    The result has each ``key`` with ``mentions``: every value once, with the term of its leftmost
+    mention, from left to right. Occurrences are sorted and streamed, so time is nearly linear in
+    their number, and memory in the length of one text.
+    """
+    found = find_terms(texts, terms).select("key", "term", "start", "end", "value")
+    by_text = found.repartition(task_count(texts), "key")
+    ordered = by_text.sortWithinPartitions("key", -F.length("term"), "term", "start")
+    return ordered.mapInArrow(kernels.first_mentions, from_arrow_schema(kernels.MENTIONS))
+
+
 def nested_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct pairs of values, from two one-column sets, in which either contains the other."""
 

@@ -1,4 +1,8 @@
-"""Approximate vector search: chunks are clustered into cells and a question probes only a few."""
+"""Approximate vector search: chunks are clustered into regions and those into cells, and a question probes a few.
+
+There are about as many cells as each holds vectors, without a limit. Only the regions are collected,
+a thousand of them for a trillion vectors; a region's cells meet its vectors or questions in a join.
+"""
 
 import math
 from collections.abc import Callable
@@ -14,66 +18,117 @@ from lorelake.functions.arrays import number_list
 from lorelake.functions.vectors import DIMENSIONS, length_of
 from lorelake.operators import kernels
 from lorelake.operators.frames import bind
+from lorelake.operators.joins import lookup
 from lorelake.operators.ranking import best_chunks_in_cells
 from lorelake.operators.search import HITS, with_usable_vector
 from lorelake.storage.scratch import materialize, materialize_measured
 
-# Bounds the table of cells, which is collected and which every task holds in memory.
-MAX_CELLS = 8192
-SAMPLES_PER_CELL = 40
+CELLS_PER_REGION = 1024
+ROWS_PER_LANE = 20_000
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``vectors`` sorted by cell, and for each of the ``cells`` its size and mean direction."""
+    """``vectors`` sorted by region and cell, and the size and mean direction of all ``cells`` and ``regions``."""
 
     vectors: DataFrame
     cells: DataFrame
+    regions: DataFrame
 
     def search(self, questions: DataFrame, k: int = HITS, coverage: float = 0.9) -> DataFrame:
         """Each question's ``k`` nearest chunks in its most promising cells, with their true cosines.
 
         ``coverage`` is the share of the true neighbours to aim for; the aim errs on the safe side.
         """
-        probes, seen = materialize_measured(self.probes(questions, k, coverage), cells=F.collect_set("cell"))
-        probed = self.vectors.filter(f"cell IN ({', '.join(map(str, seen['cells'])) or 'NULL'})")
-        return best_chunks_in_cells(probes, probed, kernels.cosine, k)
+        probes, seen = materialize_measured(self.probes(questions, k, coverage), regions=F.collect_set("region"))
+        probed = self.vectors.filter(f"region IN ({', '.join(map(str, seen['regions'])) or 'NULL'})")
+        return best_chunks_in_cells(probes.drop("region"), probed.drop("region"), kernels.cosine, k)
 
     def probes(self, questions: DataFrame, k: int, coverage: float) -> DataFrame:
         """A row for each question with a usable vector and each ``cell`` that it will search."""
-        cells = self.cells.collect()
-        asked = with_usable_vector(questions, "question_vector", len(cells[0].mean) if cells else 0)
-        means, sizes = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells])
+        regions = sorted(self.regions.collect())
+        asked = with_usable_vector(questions, "question_vector", len(regions[0].mean) if regions else 0)
+        means, sizes = np.array([region.mean for region in regions]), np.array([region.size for region in regions])
         places = _per_vector(partial(kernels.promising_cells, means, sizes, k, coverage), "array<bigint>")
-        return asked.select("question_id", "vector", F.explode(places).alias("place")).select(
-            "question_id", "vector", number_list(cell.cell for cell in cells)[F.col("place")].alias("cell")
+        in_regions = asked.select("question_id", "vector", F.explode(places).alias("place")).select(
+            "question_id", "vector", number_list(region.region for region in regions)[F.col("place")].alias("region")
         )
 
+        def promising(means: np.ndarray, sizes: np.ndarray, vectors: pa.Array) -> tuple[pa.Array, pa.Array]:
+            chosen = kernels.promising_cells(means, sizes, k, coverage, vectors)
+            return chosen.value_parent_indices(), chosen.flatten()
+
+        return _in_cells(*_laned(materialize(in_regions), "question_id"), self.cells, promising)
+
 
 def build_vector_index(chunks: DataFrame, dimensions: int = DIMENSIONS, refinements: int = 2) -> VectorIndex:
-    """Cluster the usable vectors by spherical k-means into about as many cells as each then holds.
+    """Cluster by spherical k-means on both levels, fitted on all usable vectors.
 
-    Every vector is indexed. Only the centres are refined on a sample, which is drawn by hash so
-    that the input order can't matter.
+    The first centres are picked by hash, so that the input order can't matter.
     """
     vectors = with_usable_vector(chunks, "content_vector", dimensions).select("chunk_id", "vector")
-    total = vectors.count()
-    cell_count, lot = min(math.isqrt(total), MAX_CELLS), F.xxhash64("chunk_id") / 2.0**64 + 0.5
-    sample = materialize(vectors.filter(lot * total <= SAMPLES_PER_CELL * cell_count))
+    cell_size = max(math.isqrt(vectors.count()), 1)
+    vectors = _in_regions(vectors, math.ceil(cell_size / CELLS_PER_REGION), dimensions, refinements)
+    vectors, regions = _laned(vectors, "chunk_id")
+
+    def nearest(means: np.ndarray, sizes: np.ndarray, vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        return np.arange(len(vectors)), kernels.nearest_cells(means, vectors)
+
+    lot = F.xxhash64("chunk_id")
+    cells = vectors.groupBy("region", F.pmod(lot, F.ceil(F.col("region_size") / cell_size))).agg(
+        F.min(lot).alias("cell"), F.count("*").alias("size"), F.min_by("vector", lot).alias("mean")
+    )
+    for _ in range(refinements):
+        cells = materialize(_centres(_in_cells(vectors, regions, cells, nearest), dimensions, "region", "cell"))
+    indexed = materialize(_in_cells(vectors, regions, cells, nearest))
+    return VectorIndex(
+        indexed.orderBy("region", "cell", "chunk_id"),
+        _centres(indexed, dimensions, "region", "cell"),
+        _centres(indexed, dimensions, "region"),
+    )
+
 
-    def placed(rows: DataFrame, centres: list[list[float]]) -> DataFrame:
-        return rows.withColumn("cell", _per_vector(partial(kernels.nearest_cells, np.array(centres)), "bigint"))
+def _in_regions(vectors: DataFrame, count: int, dimensions: int, refinements: int) -> DataFrame:
+    if count == 1:
+        return vectors.withColumn("region", F.lit(0).cast("bigint"))
 
-    centres = [row.vector for row in sample.orderBy(lot).take(cell_count)]
+    def placed(centres: list[list[float]]) -> DataFrame:
+        return vectors.withColumn("region", _per_vector(partial(kernels.nearest_cells, np.array(centres)), "bigint"))
+
+    centres = [row.vector for row in vectors.orderBy(F.xxhash64("chunk_id")).take(count)]
     for _ in range(refinements):
-        centres = [cell.mean for cell in sorted(_cells(placed(sample, centres), dimensions).collect())]
-    indexed = materialize(placed(vectors, centres))
-    return VectorIndex(indexed.orderBy("cell", "chunk_id"), _cells(indexed, dimensions))
+        centres = [region.mean for region in sorted(_centres(placed(centres), dimensions, "region").collect())]
+    return materialize(placed(centres))
+
+
+def _laned(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows, each in a ``lane`` of its region, and all regions with their lanes."""
+    sizes = materialize(rows.groupBy("region").agg(F.count("*").alias("region_size")))
+    lanes = F.ceil(F.col("region_size") / ROWS_PER_LANE)
+    return (
+        lookup(rows, sizes, "region", "inner").withColumn("lane", F.pmod(F.xxhash64(key, "region"), lanes)),
+        sizes.select("region", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")),
+    )
+
+
+def _in_cells(rows: DataFrame, lanes: DataFrame, cells: DataFrame, choose: Callable) -> DataFrame:
+    """The rows with the cells of their region that ``choose`` pairs them with, by position."""
+
+    def match(members: pa.Table, centres: pa.Table) -> pa.Table:
+        members, centres = members.drop_columns(["region_size", "lane"]), centres.sort_by("cell")
+        row = cell = np.empty(0, int)
+        if len(members):
+            row, cell = choose(np.stack(centres["mean"].to_numpy()), centres["size"].to_numpy(), members["vector"])
+        return members.take(row).append_column("cell", centres["cell"].take(cell))
+
+    copies = lookup(lanes, cells.select("region", "cell", "size", "mean"), "region", "inner", keys_from=lanes)
+    returns = f"{rows.drop('region_size', 'lane').schema.toNullable().toDDL()}, cell bigint"
+    return rows.groupBy("region", "lane").cogroup(copies.groupBy("region", "lane")).applyInArrow(match, returns)
 
 
-def _cells(placed: DataFrame, dimensions: int) -> DataFrame:
+def _centres(placed: DataFrame, dimensions: int, *by: str) -> DataFrame:
     mean = f"array({', '.join(f'avg(vector[{axis}] / norm)' for axis in range(dimensions))}) AS mean"
-    return bind(placed, norm=length_of("vector")).groupBy("cell").agg(F.count("*").alias("size"), F.expr(mean))
+    return bind(placed, norm=length_of("vector")).groupBy(*by).agg(F.count("*").alias("size"), F.expr(mean))
 
 
 def _per_vector(kernel: Callable[[pa.Array], pa.Array], data_type: str) -> Column:

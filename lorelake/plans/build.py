@@ -82,7 +82,7 @@ def build(
         "dim_company": empty_table(spark, MART["dim_company"]),
         "fact_technology_relation": gold.relation_fact(relations),
         "fact_company_technology": empty_table(spark, MART["fact_company_technology"]),
-        "technology_summary": gold.category_summary(claims),
+        "technology_summary": gold.category_summary(claims).orderBy(F.desc("technology_count"), "category_raw"),
     }
     stores = {"silver": TableStore(spark, zones.silver), "gold": TableStore(spark, zones.gold), "rag": chunk_store}
     concurrently(spark, lambda: stores["silver"].commit(silver_tables), lambda: stores["gold"].commit(gold_tables))

@@ -1,4 +1,4 @@
-"""The conversation store: sessions, messages and feedback."""
+"""The conversation store: sessions in buckets by their id, and messages and feedback by date."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,22 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators import conversations
-from lorelake.operators.increments import not_yet_stored
-from lorelake.schemas import INPUTS
+from lorelake.operators.increments import not_yet_stored, upserted
+from lorelake.schemas import MART
 from lorelake.session import concurrently
-from lorelake.storage.store import Marks, Snapshot, TableStore
+from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore
 
-SESSIONS, MESSAGES, FEEDBACK, REFUSED_FEEDBACK = "session_states", "messages", "feedback", "refused_feedback"
+SESSIONS, MESSAGES, FEEDBACK, REFUSED_FEEDBACK = "sessions", "messages", "feedback", "refused_feedback"
 
-_COMBINERS = {SESSIONS: conversations.merge_session_states}
+_DAY = "created_date"
 
 
 def upsert_sessions(store: TableStore, ask_log: DataFrame, marks: Marks | None = None) -> None:
-    """Create or refresh the sessions of a load.
-
-    Only the touched sessions are written; :func:`read_sessions` merges them with what was there.
-    """
-    store.commit(append={SESSIONS: conversations.session_states(ask_log)}, combiners=_COMBINERS, marks=marks)
+    """Create or refresh the sessions of a load. Only the buckets that hold them are rewritten."""
+    store.commit(append=_merged_sessions(store, ask_log), marks=marks)
 
 
 def store_conversations(
@@ -32,35 +29,37 @@ def store_conversations(
     marks: Marks | None = None,
 ) -> None:
     """Add the sessions and messages of ``ask_log`` and the posts of ``feedback_log``, each once."""
-    loads = ((_new_turns, ask_log), (_new_posts, feedback_log))
+    loads = ((_merged_sessions, ask_log), (_new_messages, ask_log), (_new_posts, feedback_log))
     changes = concurrently(store.spark, *(partial(step, store, log) for step, log in loads if log is not None))
-    # Sorted files let a lookup by session skip all row groups but its own.
-    tables = {name: rows.sortWithinPartitions("session_id") for change in changes for name, rows in change.items()}
-    store.commit(append=tables, combiners=_COMBINERS, marks=marks)
+    store.commit(append={name: rows for change in changes for name, rows in change.items()}, marks=marks)
 
 
 def read_sessions(store: Snapshot) -> DataFrame:
-    """The current row of every session."""
-    return conversations.current_sessions(store.read(SESSIONS))
+    """Every session, without the columns that say where its user and channel came from."""
+    return store.read(SESSIONS).select(*conversations.SESSION_COLUMNS)
 
 
 def read_bundles(store: Snapshot, session_ids: Sequence[str] | None = None) -> DataFrame:
     """All or the given sessions with their messages and feedback in time order."""
-    feedback = store.read(FEEDBACK, INPUTS["feedback_log"])
+    feedback = store.read(FEEDBACK, MART[FEEDBACK])
     return conversations.session_bundles(read_sessions(store), store.read(MESSAGES), feedback, session_ids)
 
 
-def _new_turns(store: Snapshot, ask_log: DataFrame) -> dict[str, DataFrame]:
-    messages = _unseen(conversations.messages(ask_log), store.read_present(MESSAGES), "message_id")
-    return {SESSIONS: conversations.session_states(ask_log), MESSAGES: messages}
+def _merged_sessions(store: Snapshot, ask_log: DataFrame) -> dict[str, Partitioned]:
+    seen = conversations.sessions_of(ask_log)
+    return {SESSIONS: upserted(store, SESSIONS, seen, ["session_id"], conversations.merge_sessions)}
+
+
+def _new_messages(store: Snapshot, ask_log: DataFrame) -> dict[str, Partitioned]:
+    return {MESSAGES: Partitioned(_unseen(conversations.messages(ask_log), store, [MESSAGES], "message_id"), _DAY)}
 
 
-def _new_posts(store: Snapshot, feedback_log: DataFrame) -> dict[str, DataFrame]:
+def _new_posts(store: Snapshot, feedback_log: DataFrame) -> dict[str, Partitioned]:
     posts = conversations.checked_feedback(feedback_log).distinct()
-    posts = _unseen(posts, store.read_present(FEEDBACK, REFUSED_FEEDBACK), "feedback_id")
-    accepted = F.col("outcome") == conversations.ACCEPTED
-    return {FEEDBACK: posts.filter(accepted), REFUSED_FEEDBACK: posts.filter(~accepted)}
+    posts = _unseen(posts, store, [FEEDBACK, REFUSED_FEEDBACK], "feedback_id")
+    valid = F.col("outcome") == conversations.ACCEPTED
+    return {FEEDBACK: Partitioned(posts.filter(valid), _DAY), REFUSED_FEEDBACK: Partitioned(posts.filter(~valid), _DAY)}
 
 
-def _unseen(rows: DataFrame, stored: list[DataFrame], key: str) -> DataFrame:
-    return not_yet_stored(rows, stored, key, "created_date") if stored else rows
+def _unseen(rows: DataFrame, store: Snapshot, tables: list[str], key: str) -> DataFrame:
+    return not_yet_stored(rows, store, tables, key, _DAY) if any(map(store.rows, tables)) else rows

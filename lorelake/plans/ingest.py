@@ -1,8 +1,6 @@
 """Ingest: landing CSV deliveries are copied, value for value, into dated Bronze folders."""
 
-import re
-from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -11,18 +9,16 @@ from pyspark.sql import functions as F
 
 from lorelake.errors import require
 from lorelake.operators.frames import union_all
-from lorelake.schemas import DATE, ENTITIES, INSTANT, LONG, schema
+from lorelake.operators.joins import lookup
+from lorelake.schemas import ENTITIES, schema
 from lorelake.session import concurrently
-from lorelake.sources.bronze import BRONZE_FORMAT, current_deliveries, day_folder
-from lorelake.sources.inline import inline_table
-from lorelake.storage.files import FileInfo, FileSystem, TemporaryFolder
+from lorelake.sources.bronze import BRONZE_FORMAT, current_deliveries, day_folder, read_deliveries
+from lorelake.storage.files import FileSystem, TemporaryFolder
 from lorelake.storage.formats import FORMATS
+from lorelake.storage.scratch import materialize, materialize_measured
 from lorelake.storage.store import TableStore
 
-RECEIPT = schema("entity", ("ingest_date", DATE), "path", ("size_bytes", LONG), ("modified_at", INSTANT))
-
 _FOLDER_DATE = r"(\d{4}-\d\d-\d\d)/[^/]+$"
-_PARALLEL_PROBES = 8
 
 
 def ingest(
@@ -31,71 +27,85 @@ def ingest(
     """Ingest one delivery under ``run_date``, replacing that date and no other; return the receipt.
 
     The landing folder is the output of extraction, or has ``<entity>.csv`` or ``<entity>/*.csv``.
+    If Bronze has these very rows for that date already, nothing is published.
     """
-    files, landing = FileSystem(spark, landing_dir), TableStore(spark, landing_dir)
+    landing = TableStore(spark, landing_dir)
 
-    def delivered(entity: str) -> list[FileInfo]:
-        folders = landing.paths(entity) if entity in landing else [f"{landing_dir}/{entity}"]
-        patterns = [f"{landing_dir}/{entity}.csv", *(f"{folder}/*.csv" for folder in folders)]
-        return [found for pattern in patterns for found in files.describe(pattern)]
+    def patterns(entity: str) -> list[str]:
+        folders = landing.paths(entity) or [f"{landing_dir}/{entity}"]
+        return [f"{landing_dir}/{entity}.csv", *(f"{folder}/*.csv" for folder in folders)]
 
-    return _ingest(spark, {entity: delivered(entity) for entity in entities}, bronze_dir, run_date)
+    return _ingest(spark, {entity: patterns(entity) for entity in entities}, bronze_dir, run_date)
 
 
 def backfill(spark: SparkSession, landing_dir: str, bronze_dir: str, entities: Iterable[str] = ENTITIES) -> DataFrame:
     """Ingest a whole history in one pass per entity, from ``<entity>/<...yyyy-MM-dd>/*.csv``."""
-    files = FileSystem(spark, landing_dir)
-    deliveries = {entity: files.describe(f"{landing_dir}/{entity}/*????-??-??/*.csv") for entity in entities}
-    return _ingest(spark, deliveries, bronze_dir, run_date=None)
+    patterns = {entity: [f"{landing_dir}/{entity}/*????-??-??/*.csv"] for entity in entities}
+    return _ingest(spark, patterns, bronze_dir, run_date=None)
 
 
-def _ingest(
-    spark: SparkSession, deliveries: Mapping[str, list[FileInfo]], bronze_dir: str, run_date: date | None
-) -> DataFrame:
-    absent = [entity for entity, found in deliveries.items() if not found]
+def _ingest(spark: SparkSession, patterns: dict[str, list[str]], bronze_dir: str, run_date: date | None) -> DataFrame:
+    found = {entity: [p for p in tried if FileSystem(spark, p).has_match(p)] for entity, tried in patterns.items()}
+    absent = [entity for entity, paths in found.items() if not paths]
     require(not absent, f"the landing folder has no files for {absent}")
-    copies = (partial(_copy, spark, entity, found, bronze_dir, run_date) for entity, found in deliveries.items())
-    concurrently(spark, *copies)
+    copies = (partial(_copy, spark, entity, paths, bronze_dir, run_date) for entity, paths in found.items())
+    receipt = union_all(concurrently(spark, *copies))
+    TableStore(spark, f"{bronze_dir}/_runs").commit(append={"receipts": receipt})
+    return receipt
+
 
-    noted = (
-        (entity, _day_of(file, run_date), file.path, file.size_bytes, file.modified_at)
-        for entity, found in deliveries.items()
-        for file in found
+def _copy(spark: SparkSession, entity: str, paths: list[str], bronze_dir: str, run_date: date | None) -> DataFrame:
+    """Write all days out of the readers' sight, then move each that differs into place; return the receipt."""
+    day = F.lit(run_date) if run_date else F.regexp_extract("_metadata.file_path", _FOLDER_DATE, 1).cast("date")
+    noted = spark.read.load(paths, "binaryFile").select(F.lit(entity), day, "path", "length", "modificationTime")
+    receipt, seen = materialize_measured(
+        noted.toDF("entity", "ingest_date", "path", "size_bytes", "modified_at"),
+        days=F.expr("collect_set(string(ingest_date))"),
     )
-    receipt = inline_table(spark, noted, RECEIPT)
-    TableStore(spark, f"{bronze_dir}/_runs").commit(append={"receipts": receipt})
+    days = {run_date} if run_date else set(map(date.fromisoformat, seen["days"]))
+    rows = _read_landing(spark, entity, paths, day)
+
+    files, earlier = FileSystem(spark, bronze_dir), current_deliveries(spark, bronze_dir, entity)
+    if repeated := days & earlier.keys():
+        held = read_deliveries(spark, entity, [path for known in repeated for path in earlier[known][1]])
+        days -= repeated - _differing_days(rows, held)
+    if days:
+        with TemporaryFolder(spark, f"{bronze_dir}/_staging") as staging:
+            BRONZE_FORMAT.writer(rows).partitionBy("ingest_date").save(f"{staging.path}/days")
+            for new in sorted(days):
+                staged, number = f"{staging.path}/days/ingest_date={new}", earlier[new][0] + 1 if new in earlier else 1
+                # A delivery without rows has no folder yet, and must still replace its predecessor.
+                files.make_folder(staged)
+                files.publish(staged, f"{day_folder(bronze_dir, entity, new)}/{number:04d}")
     return receipt
 
 
-def _day_of(file: FileInfo, run_date: date | None) -> date:
-    return run_date or date.fromisoformat(re.search(_FOLDER_DATE, file.path)[1])
+def _differing_days(offered: DataFrame, held: DataFrame) -> set[date]:
+    """Row hashes are added on one side and subtracted on the other, and cancel out for an equal day."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*offered.columns))).cast("decimal(20,0)")
+    signed = offered.select("ingest_date", row_hash.alias("hash")).union(held.select("ingest_date", -row_hash))
+    return {day for day, balance in signed.groupBy("ingest_date").agg(F.sum("hash")).collect() if balance}
 
 
-def _copy(spark: SparkSession, entity: str, found: list[FileInfo], bronze_dir: str, run_date: date | None) -> None:
-    """Write all days out of the readers' sight, then move each into place as its newest delivery."""
-    date_text = F.lit(str(run_date)) if run_date else F.regexp_extract("_metadata.file_path", _FOLDER_DATE, 1)
-    rows = _read_deliveries(spark, entity, [file.path for file in found], date_text)
+def _read_landing(spark: SparkSession, entity: str, paths: list[str], day: Column) -> DataFrame:
+    """Read CSV files in which each record may end in LF or CRLF, and leave quoted line breaks as they are.
 
-    files, earlier = FileSystem(spark, bronze_dir), current_deliveries(spark, bronze_dir, entity)
-    with TemporaryFolder(spark, f"{bronze_dir}/_staging") as staging:
-        BRONZE_FORMAT.writer(rows).partitionBy("day").save(f"{staging.path}/days")
-        for day in sorted({_day_of(file, run_date) for file in found}):
-            staged, number = f"{staging.path}/days/day={day}", earlier[day][0] + 1 if day in earlier else 1
-            # A delivery without rows has no folder yet, and must still replace its predecessor.
-            files.make_folder(staged)
-            files.publish(staged, f"{day_folder(bronze_dir, entity, day)}/{number:04d}")
-
-
-def _read_deliveries(spark: SparkSession, entity: str, paths: list[str], day: Column) -> DataFrame:
-    """Read CSV files by the line end of their header. Left to detect it, the parser rewrites quoted CRLF."""
-    files = FileSystem(spark, paths[0])
-    with ThreadPoolExecutor(_PARALLEL_PROBES) as pool:
-        line_ends = [re.search(r"\r\n?|\n", head.decode("latin-1") + "\n")[0] for head in pool.map(files.head, paths)]
-    return union_all(
-        FORMATS["csv"]
-        .reader(spark, ENTITIES[entity])
-        .options(mode="FAILFAST", lineSep=line_end)
-        .load([path for path, found in zip(paths, line_ends) if found == line_end])
-        .withColumn("day", day)
-        for line_end in sorted(set(line_ends))
-    )
+    Left to detect line ends, the parser rewrites quoted ones. So it is told LF, and a CR before that
+    stays on the last value. A first pass, which checks the headers, trims unquoted values: what
+    still ends in CR there was quoted, and keeps it.
+    """
+    names = ENTITIES[entity].names
+    last, torn = F.col(names[-1]), F.col("_torn").isNotNull()
+
+    def records(**options) -> DataFrame:
+        reader = FORMATS["csv"].reader(spark, schema(*names, "_torn"))
+        loaded = reader.load(paths, lineSep="\n", columnNameOfCorruptRecord="_torn", **options)
+        return loaded.withColumns({"ingest_date": day, "_row": F.monotonically_increasing_id()})
+
+    quoted = records(ignoreTrailingWhiteSpace=True).filter(last.endswith("\r")).selectExpr("_row", "true AS _quoted")
+    rows = lookup(records(enforceSchema=True), materialize(quoted), "_row")
+    blank = torn & (F.concat_ws(",", *names) == "\r")
+    refusal = F.raise_error(F.concat(F.lit(f"a record of {entity} has too few or too many fields: "), "_torn"))
+    unquoted = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    value = F.when(torn, refusal).when(F.col("_quoted"), last).otherwise(unquoted)
+    return rows.filter(~blank).select(*names[:-1], value.alias(names[-1]), "ingest_date")

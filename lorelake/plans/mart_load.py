@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.errors import require
-from lorelake.operators.ordinals import with_position
+from lorelake.operators.gold import category_dimension
+from lorelake.operators.joins import lookup
+from lorelake.operators.limits import require_within_limits
+from lorelake.operators.ordinals import with_position, with_stable_id
 from lorelake.operators.rules import require_key
 from lorelake.plans.build import Zones, build
 from lorelake.plans.ingest import ingest
 from lorelake.plans.landing import extract_to_landing
 from lorelake.plans.views import create_views
 from lorelake.schemas import EDGE_KEY, MART
+from lorelake.sources.csv_documents import company_use_cases
 from lorelake.sources.inline import empty_table
+from lorelake.sources.tables import Tables
+from lorelake.storage.scratch import materialize
 from lorelake.storage.store import Snapshot, TableStore
 
 LOADED_TABLES = (
@@ -28,7 +34,7 @@ REQUIRED_VIEWS = ("vw_technology_overview", "vw_category_summary", "vw_interacti
 
 
 def documents_to_mart(
-    files: DataFrame, aliases: DataFrame, layer_rules: DataFrame, root: str, run_date: date
+    files: DataFrame, aliases: DataFrame, layer_rules: DataFrame, root: str, run_date: date, strict: bool = False
 ) -> TableStore:
     """Extract, ingest, build and load, with every zone under ``root``; return the mart.
 
@@ -41,15 +47,22 @@ def documents_to_mart(
         extract_to_landing(files, f"{root}/landing", f"{root}/manifest")
         ingest(spark, f"{root}/landing", zones.bronze, run_date)
         mart.commit(marks={"awaiting_load": run_date.isoformat()})
-    load_mart(mart, build(spark, zones, aliases, layer_rules, since=run_date)["gold"])
+    load_mart(mart, build(spark, zones, aliases, layer_rules, since=run_date)["gold"], strict)
     mart.commit(marks={"awaiting_load": None})
     return mart
 
 
-def load_mart(mart: TableStore, gold: Snapshot) -> None:
-    """Replace the mart's dimensions and facts by Gold's, all at once, and create its views."""
+def load_mart(mart: TableStore, gold: Snapshot, strict: bool = False) -> None:
+    """Replace the mart's dimensions and facts by Gold's, all at once, and create its views.
+
+    With ``strict``, nothing is written if a value is missing or too long by the mart's limits.
+    """
     tables = {name: gold.read(name) for name in LOADED_TABLES}
     tables["fact_technology_relation"] = with_position(tables["fact_technology_relation"], EDGE_KEY, "relation_key")
+    if strict:
+        technologies = tables["dim_technology"].withColumnRenamed("category_name", "category_raw")
+        categories, relations = tables["dim_category"], tables["fact_technology_relation"]
+        require_within_limits({"technology": technologies, "category": categories, "relation": relations})
     marks = {}
     if "dim_technology" in mart and "technology_key" in mart.read("dim_technology").columns:
         tables["dim_technology"], marks = _with_kept_keys(mart, tables["dim_technology"])
@@ -63,6 +76,26 @@ def load_mart(mart: TableStore, gold: Snapshot) -> None:
     require(not missing, f"the mart lacks the views {sorted(missing)}")
 
 
+def adopt_mart(mart: TableStore, tables: Tables) -> None:
+    """Start a mart from the existing technology and relation tables, without copying them."""
+    mart.adopt("dim_technology", tables.path("mart_technology"))
+    mart.adopt("fact_technology_relation", tables.path("mart_relation"))
+
+
+def complete_mart(mart: TableStore, tables: Tables) -> None:
+    """Give an adopted mart its categories, its companies as they are spelled, and empty request tables."""
+    use_cases = materialize(company_use_cases(tables.workspace_files))
+    spellings = use_cases.groupBy("company_name").agg(F.min("industry").alias("industry"))
+    companies = with_stable_id(spellings, ["company_name"], "company_id", "COM")
+    uses = lookup(use_cases, companies.drop("industry"), "company_name", "inner")
+    added = {
+        "dim_category": category_dimension(tables.bronze_technology),
+        "dim_company": companies,
+        "fact_company_technology": uses.select(*MART["fact_company_technology"].names),
+    }
+    mart.commit(added | _absent_tables(mart, "fact_ai_request", "bridge_ai_request_technology"))
+
+
 def migrate(mart: TableStore) -> None:
     """Give an older mart what recording requests needs: technology keys, request tables and views.
 

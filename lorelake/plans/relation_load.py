@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from lorelake.errors import require
 from lorelake.operators.aliases import derive_aliases
 from lorelake.operators.flows import flow_dictionary, mine_flows
+from lorelake.operators.increments import key_buckets, with_partitions
 from lorelake.operators.ordinals import with_position
 from lorelake.operators.quality import edge_rules, relation_integrity, with_known_ends
 from lorelake.operators.rules import dangling, require_columns
 from lorelake.schemas import EDGE_KEY
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
-from lorelake.storage.store import Snapshot, TableStore
+from lorelake.storage.store import Partitioned, Snapshot, TableStore
 
 RELATIONS = "fact_technology_relation"
 
@@ -70,8 +71,17 @@ def gate_edges(edges: DataFrame, technologies: DataFrame) -> tuple[DataFrame, Da
     return assessed.filter(is_sound).drop("broken_rules"), assessed.filter(~is_sound)
 
 
-def absent_relations(mart: Snapshot, edges: DataFrame) -> DataFrame:
+def bucket_by_source(mart: TableStore) -> None:
+    """Lay the relation fact out by source, unless it is, so that a load reads only its own sources' buckets."""
+    if not mart.partitioning(RELATIONS):
+        mart.commit({RELATIONS: Partitioned(mart.read(RELATIONS), key_buckets(mart, RELATIONS, "source_id"))})
+
+
+def absent_relations(mart: Snapshot, edges: DataFrame) -> Partitioned:
     """The distinct ``edges`` that the mart's relation fact lacks, as new rows of it."""
-    stored = mart.read(RELATIONS)
-    keyed = with_position(dangling(edges, stored, EDGE_KEY), EDGE_KEY, "relation_key", mart.last_key(RELATIONS) + 1)
-    return keyed.withColumn("loaded_at", F.current_timestamp()).select(*stored.columns)
+    by = mart.partitioning(RELATIONS)
+    edges, touched = with_partitions(edges, by) if by else (edges, None)
+    for stored in mart.read_present(RELATIONS, partitions=touched):
+        edges = dangling(edges, stored, EDGE_KEY)
+    keyed = with_position(edges, EDGE_KEY, "relation_key", mart.last_key(RELATIONS) + 1)
+    return Partitioned(keyed.withColumn("loaded_at", F.current_timestamp()).select(*mart.schema(RELATIONS).names), by)

@@ -1,7 +1,9 @@
 """What the BI report reads: its helper tables and its CSV snapshots."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,19 @@ from lorelake.errors import require
 from lorelake.functions.csv_text import records
 from lorelake.operators import operations, snapshots
 from lorelake.operators.conversations import accepted_feedback, latest_scores
-from lorelake.operators.frames import union_all
+from lorelake.operators.joins import lookup
 from lorelake.operators.layers import layer_mapping, technology_explorer
 from lorelake.operators.mart import catalogue_size, executive_summary
 from lorelake.operators.ordinals import with_position_in_group
-from lorelake.operators.requests import MEASURES, distinct_requests, grounding_pairs, request_detail
+from lorelake.operators.requests import MEASURES, distinct_requests, grounding_pairs, rated_detail, request_detail
+from lorelake.plans.relation_load import RELATIONS
+from lorelake.plans.requests import BRIDGE, FACTS
+from lorelake.schemas import INT, schema
 from lorelake.session import concurrently
 from lorelake.sources.csv_documents import company_use_cases
+from lorelake.sources.inline import inline_table
 from lorelake.sources.tables import Tables
+from lorelake.storage.manifest import read_manifest, write_manifest
 from lorelake.storage.scratch import materialize
 from lorelake.storage.store import Snapshot, TableStore
 
@@ -27,26 +34,52 @@ DETAIL_FILE, GROUNDED_FILE = "AIRequestDetail.csv", "GroundedTechnology.csv"
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """The tables that the report is computed from."""
+    """What the report is computed from.
+
+    ``requests`` are distinct, ``grounding`` counts them per technology, and ``detail`` lists them when called.
+    """
 
     technologies: DataFrame
     relations: DataFrame
     layer_sheet: DataFrame
     chunks: DataFrame
     use_cases: DataFrame
-    ask_log: DataFrame
+    requests: DataFrame
+    grounding: DataFrame
+    detail: Callable[[], DataFrame]
 
     @classmethod
     def of(cls, tables: Tables) -> "ReportInputs":
+        """The input tables as they are, with every logged request. The feedback log may be absent."""
         return cls(
             tables.mart_technology,
             tables.mart_relation,
             tables.layer_sheet,
             tables.knowledge_chunks,
             company_use_cases(tables.workspace_files),
-            tables.ask_log,
+            distinct_requests(tables.ask_log, *MEASURES),
+            operations.grounding_counts(grounding_pairs(tables.ask_log)),
+            lambda: request_detail(tables.ask_log, _scores(tables)),
         )
 
+    @classmethod
+    def of_mart(cls, mart: Snapshot, tables: Tables) -> "ReportInputs":
+        """Technologies, relations, requests and bridge as the mart holds them, after all repairs and corrections."""
+        facts = mart.read(FACTS)
+        return cls(
+            mart.read("dim_technology"),
+            mart.read(RELATIONS),
+            tables.layer_sheet,
+            tables.knowledge_chunks,
+            company_use_cases(tables.workspace_files),
+            facts,
+            operations.grounding_counts(mart.read(BRIDGE), "technology_key"),
+            lambda: rated_detail(facts, _scores(tables)),
+        )
+
+    def grounded(self) -> DataFrame:
+        return operations.grounded_technologies(self.grounding, self.technologies)
+
 
 def refresh_tables(store: TableStore, inputs: ReportInputs) -> None:
     """Replace ``layer_mapping``, ``technology_explorer`` and ``executive_summary``, and two views."""
@@ -55,59 +88,66 @@ def refresh_tables(store: TableStore, inputs: ReportInputs) -> None:
         require(draft.rows("layer_mapping") > 0, "neither the sheet nor the chunks map any technology to a layer")
         require(draft.rows("technology_explorer") == inputs.technologies.count(), "the explorer lost or gained rows")
 
-    store.commit(_helper_tables(inputs), audit=audit)
-    detail = distinct_requests(inputs.ask_log, "request_timestamp", *MEASURES, "model_name")
+    _, detail = concurrently(store.spark, lambda: store.commit(_helper_tables(inputs), audit=audit), inputs.detail)
     detail.createOrReplaceTempView("vw_report_request_detail")
-    _grounded(inputs).createOrReplaceTempView("vw_report_grounded_technology")
+    inputs.grounded().createOrReplaceTempView("vw_report_grounded_technology")
 
 
-def export_snapshot(out_dir: str, inputs: ReportInputs, feedback_log: DataFrame) -> TableStore:
-    """Publish the four CSV outputs together, once each has been read back and counted.
+def export_snapshot(out_dir: str, inputs: ReportInputs) -> TableStore:
+    """Publish the four CSV outputs together, once each has been read back and checked.
 
-    An output is a folder of parts that are in order by name, each with the header, so that no one
-    task has to write a whole table. Its place is ``paths(name)`` of the returned store.
+    An output is a sequence of parts, each with the header, so that no one task has to write a whole
+    table. The :mod:`~lorelake.storage.manifest` lists them.
     """
-    store = TableStore(feedback_log.sparkSession, out_dir, "csv")
-    helpers, detail = concurrently(
+    store = TableStore(inputs.requests.sparkSession, out_dir, "csv")
+    helpers, detail, (requests, cited) = concurrently(
         store.spark,
-        lambda: _helper_tables(inputs),
-        lambda: request_detail(inputs.ask_log, latest_scores(accepted_feedback(feedback_log))),
+        partial(_helper_tables, inputs),
+        inputs.detail,
+        inputs.requests.agg(F.count("*"), F.count_if("citation_flag")).first,
     )
     tables = {
         SUMMARY_FILE: helpers["executive_summary"],
         EXPLORER_FILE: helpers["technology_explorer"].orderBy("technology_key"),
         DETAIL_FILE: detail.orderBy("request_key"),
-        GROUNDED_FILE: most_grounded_first(_grounded(inputs)),
+        GROUNDED_FILE: most_grounded_first(inputs.grounded()),
     }
 
     def audit(draft: Snapshot) -> None:
-        for name, found in zip(tables, concurrently(store.spark, *(draft.read(name).count for name in tables))):
+        flagged = draft.read(DETAIL_FILE).filter("CitationFlag = 'true'").count
+        summary, flags, *counts = concurrently(
+            store.spark, draft.read(SUMMARY_FILE).first, flagged, *(draft.read(name).count for name in tables)
+        )
+        for name, found in zip(tables, counts):
             require(found == draft.rows(name), f"{name} has {found} records for {draft.rows(name)} rows")
+        require(draft.rows(DETAIL_FILE) == requests, f"the detail doesn't have the {requests} requests")
+        require(flags == int(summary.CitationRequests) == cited, f"the outputs don't show the {cited} cited requests")
 
     store.commit({name: snapshots.as_snapshot(rows) for name, rows in tables.items()}, audit=audit)
+    write_manifest(store)
     return store
 
 
 def snapshot_records(snapshot: Snapshot) -> DataFrame:
-    """The data records of a snapshot exactly as they are in its files, numbered per output."""
-    part, piece = (F.regexp_extract("_metadata.file_name", r"part-(\d+).*c(\d+)\.", n).cast("int") for n in (1, 2))
-    found = union_all(
-        snapshot.spark.read.text(snapshot.paths(name), wholetext=True).select(
-            F.lit(name).alias("file_name"),
-            F.struct(part, piece).alias("part"),
-            F.posexplode(records("value")).alias("line", "record_text"),
-        )
-        for name in snapshot.tables
-    )
+    """The data records exactly as they are in the files that the manifest names, numbered per output."""
+    parts = [(name, *part) for name, output in read_manifest(snapshot).items() for part in enumerate(output["files"])]
+    places = [(name, number, basename(path)) for name, number, path in parts]
+    texts = snapshot.spark.read.text([f"{snapshot.root}/{path}" for *_, path in parts], wholetext=True)
+    found = texts.select("_metadata.file_name", F.posexplode(records("value"))).toDF("file", "line", "record_text")
+    found = lookup(found, inline_table(snapshot.spark, places, schema("file_name", ("part", INT), "file")), "file")
     numbered = with_position_in_group(found.filter("line > 0"), ["file_name"], ["part", "line"], "record_number")
     return numbered.select("file_name", "record_number", "record_text")
 
 
+def summary_defaults(technologies: DataFrame) -> dict[str, str]:
+    """The ten cells of a summary that knows nothing but the catalogue."""
+    return dict.fromkeys(snapshots.SUMMARY_HEADERS, "0") | _cells(catalogue_size(technologies))
+
+
 def merge_snapshots(store: TableStore, files: DataFrame, ask_log: DataFrame, technologies: DataFrame) -> None:
     """Store, as ``workspace_files``, every executive summary with its request figures brought up to date."""
     live = operations.headline_figures(operations.request_counts(distinct_requests(ask_log, *MEASURES)))
-    overrides, sizes = concurrently(store.spark, partial(_cells, live), partial(_cells, catalogue_size(technologies)))
-    defaults = dict.fromkeys(snapshots.SUMMARY_HEADERS, "0") | sizes
+    overrides, defaults = concurrently(store.spark, partial(_cells, live), partial(summary_defaults, technologies))
     store.commit(
         {"workspace_files": snapshots.merge_summaries(files, overrides, defaults)},
         audit=lambda draft: require(draft.rows("workspace_files") > 0, "no workspace has an executive summary"),
@@ -121,19 +161,17 @@ def most_grounded_first(grounded: DataFrame) -> DataFrame:
 
 def _helper_tables(inputs: ReportInputs) -> dict[str, DataFrame]:
     mapping = materialize(layer_mapping(inputs.layer_sheet, inputs.chunks, inputs.technologies))
-    requests = distinct_requests(inputs.ask_log, *MEASURES)
     return {
         "layer_mapping": mapping,
         "technology_explorer": technology_explorer(inputs.technologies, mapping),
         "executive_summary": executive_summary(
-            inputs.technologies, inputs.relations, inputs.use_cases, mapping, requests
+            inputs.technologies, inputs.relations, inputs.use_cases, mapping, inputs.requests
         ),
     }
 
 
-def _grounded(inputs: ReportInputs) -> DataFrame:
-    counts = operations.grounding_counts(grounding_pairs(inputs.ask_log))
-    return operations.grounded_technologies(counts, inputs.technologies)
+def _scores(tables: Tables) -> DataFrame:
+    return latest_scores(accepted_feedback(tables.optional("feedback_log")))
 
 
 def _cells(figures: DataFrame) -> dict[str, str]:

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorelake.functions.arrays import or_empty_list
 from lorelake.operators.grounding import DEFAULT_THRESHOLD, assess_log
-from lorelake.operators.increments import not_yet_stored
-from lorelake.operators.joins import lookup
+from lorelake.operators.increments import not_yet_stored, without_keys
+from lorelake.operators.joins import lookup, thinned
+from lorelake.operators.limits import require_within_limits
 from lorelake.operators.ordinals import with_position
 from lorelake.operators.requests import ARRIVAL_ORDER, MEASURES, distinct_requests, rejections, request_figures
 from lorelake.operators.rules import require_none, require_same_rows
 from lorelake.schemas import MART
 from lorelake.storage.scratch import materialize, materialize_measured
-from lorelake.storage.store import Marks, Snapshot, TableStore
+from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore
 
 FACTS, BRIDGE, REJECTED = "fact_ai_request", "bridge_ai_request_technology", "rejected_requests"
 VERDICTS, REQUESTS = "request_verdicts", "requests"
 
+# What the request tables are partitioned by.
+DAY = "request_date"
+
 # All that recording needs to know about a logged request.
 RECORDED_FIGURES = (
     "request_date",
@@ -29,32 +34,52 @@ RECORDED_FIGURES = (
 )
 
 
-def record_requests(mart: TableStore, ask_log: DataFrame, technologies: DataFrame, marks: Marks | None = None) -> None:
+def record_requests(
+    mart: TableStore, ask_log: DataFrame, technologies: DataFrame, marks: Marks | None = None, strict: bool = False
+) -> None:
     """Append a fact row and its bridge rows for each request that the mart hasn't seen.
 
     A request with an unusable question or an unknown technology goes to quarantine whole. No
     question text is stored. The three tables are published together, after the written bridge has
-    been read back and compared with the log.
+    been read back and compared with the log. With ``strict``, a value over the mart's limits stops the load.
     """
+    if strict:
+        require_within_limits({"request": ask_log})
     requests = distinct_requests(ask_log, *RECORDED_FIGURES)
-    requests = not_yet_stored(requests, mart.read_present(FACTS, REJECTED), "request_id", "request_date")
+    requests = not_yet_stored(requests, mart, [FACTS, REJECTED], "request_id", DAY)
     rejected, first_key = materialize(rejections(requests, technologies)), mart.last_key(FACTS) + 1
     recorded = with_position(requests.join(rejected, "request_id", "anti"), ARRIVAL_ORDER, "request_key", first_key)
-    grounding = recorded.select("request_key", F.explode("technology_ids").alias("technology_id"))
+    grounding = recorded.filter("citation_flag").selectExpr("request_key", "explode(technology_ids) AS technology_id")
     keys = technologies.select("technology_id", "technology_key")
 
     def audit(draft: Snapshot) -> None:
-        written = lookup(draft.read(BRIDGE).filter(F.col("request_key") >= first_key), keys, "technology_key")
+        written = lookup(draft.added_since(mart, BRIDGE), keys, "technology_key")
         require_same_rows(grounding, written, "the bridge differs from the logged grounding ids")
 
     rows = {
-        FACTS: recorded.select(*MART[FACTS].names),
+        FACTS: Partitioned(recorded.select(*MART[FACTS].names), DAY),
         BRIDGE: lookup(grounding, keys, "technology_id", "inner").select(*MART[BRIDGE].names),
         REJECTED: rejected,
     }
     mart.commit(append=rows, marks=marks, audit=audit)
 
 
+def unknown_to(mart: Snapshot, requests: DataFrame) -> DataFrame:
+    """The requests whose id the mart has neither recorded nor quarantined on any day."""
+    known = [thinned(rows, ["request_id"], requests) for rows in mart.read_present(FACTS, REJECTED)]
+    return without_keys(requests, known, "request_id")
+
+
+def facts_with_keys(mart: Snapshot, requests: DataFrame | None = None) -> DataFrame:
+    """The facts of all or the given requests, each with the sorted ``technology_keys`` of its bridge rows."""
+    facts, bridge = mart.read(FACTS), mart.read(BRIDGE)
+    if requests is not None:
+        facts = materialize(thinned(facts, ["request_id"], requests).join(requests, "request_id", "semi"))
+        bridge = thinned(bridge, ["request_key"], facts)
+    keys = bridge.groupBy("request_key").agg(F.sort_array(F.collect_list("technology_key")).alias("technology_keys"))
+    return facts.join(keys, "request_key", "left").withColumn("technology_keys", or_empty_list("technology_keys"))
+
+
 def quarantine_requests(store: TableStore, ask_log: DataFrame, technologies: DataFrame) -> None:
     """Replace the quarantine table by the requests that :func:`record_requests` would reject."""
     requests = request_figures(ask_log, "request_date", "technology_ids", "question_fault")
@@ -79,7 +104,8 @@ def reconcile_out_of_domain(
     tables = {VERDICTS: verdicts.drop("citation_flag")}
     if seen["wrongly_cited"]:
         flag = F.col("citation_flag") & F.col("off_topic").isNull()
-        tables[FACTS] = facts.join(off_topic, "request_key", "left").withColumn("citation_flag", flag).drop("off_topic")
+        corrected = facts.join(off_topic, "request_key", "left").withColumn("citation_flag", flag).drop("off_topic")
+        tables[FACTS] = Partitioned(corrected, DAY)
         tables[BRIDGE] = bridge.join(off_topic, "request_key", "anti")
 
     def audit(draft: Snapshot) -> None:
@@ -94,14 +120,14 @@ def reconcile_out_of_domain(
 
 def unloaded_requests(store: Snapshot, figures: DataFrame) -> DataFrame:
     """The requests that the store's request table lacks, keyed on from it in order of arrival."""
-    unseen = not_yet_stored(figures.distinct(), store.read_present(REQUESTS), "request_id", "request_date")
+    unseen = not_yet_stored(figures.distinct(), store, [REQUESTS], "request_id", DAY)
     return with_position(unseen, ARRIVAL_ORDER, "request_key", store.last_key(REQUESTS) + 1)
 
 
 def load_requests(store: TableStore, ask_log: DataFrame) -> None:
     """Append every request that isn't loaded yet. A late one gets a new, higher key like any other."""
     figures = request_figures(ask_log, "request_date", "requested_at", "logged_at", *MEASURES, "model_name")
-    store.commit(append={REQUESTS: unloaded_requests(store, figures)})
+    store.commit(append={REQUESTS: Partitioned(unloaded_requests(store, figures), DAY)})
 
 
 def deliver_new_requests(source: Snapshot, consumer: TableStore) -> None:

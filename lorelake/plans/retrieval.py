@@ -9,7 +9,7 @@ from lorelake.functions.vectors import DIMENSIONS
 from lorelake.operators import grounding, search
 from lorelake.operators.answers import guarded_results
 from lorelake.operators.chunks import search_documents
-from lorelake.operators.embeddings import hashed_embeddings, word_weights
+from lorelake.operators.embeddings import HASHED_DIMENSIONS, hashed_embeddings, word_weights
 from lorelake.operators.rules import require_key
 from lorelake.operators.vector_index import VectorIndex, build_vector_index
 from lorelake.schemas import INPUTS
@@ -24,13 +24,14 @@ ANSWERS, REFUSED_QUESTIONS = "answered_questions", "refused_questions"
 
 
 def index_chunks(
-    index: TableStore, jsonl_paths: str | list[str], dimensions: int = DIMENSIONS, embed: bool = False
+    index: TableStore, jsonl_paths: str | list[str], dimensions: int | None = None, embed: bool = False
 ) -> dict[str, int]:
     """Upsert published chunks into the index by ``chunk_id``; return how many it took and refused.
 
     A chunk that is now refused leaves the index for quarantine, and one that was mended returns.
     With ``embed``, vectors are computed here, by word weights that the first such load fixes.
     """
+    dimensions = dimensions or index.marks.get("dimensions") or (HASHED_DIMENSIONS if embed else DIMENSIONS)
     chunks, tables = FORMATS["jsonl"].reader(index.spark, INPUTS["knowledge_chunks"]).load(jsonl_paths), {}
     if embed:
         tables[WEIGHTS] = index.read(WEIGHTS) if WEIGHTS in index else word_weights(chunks, "content")
@@ -61,12 +62,12 @@ def questions_for(index: Snapshot, questions: DataFrame) -> DataFrame:
 def store_vector_index(index: TableStore, chunks: DataFrame, dimensions: int = DIMENSIONS) -> None:
     """Cluster the chunks' vectors and store the result for any number of later question batches."""
     built = build_vector_index(chunks, dimensions)
-    index.commit({"cell_vectors": built.vectors, "cells": built.cells})
+    index.commit({"cell_vectors": built.vectors, "cells": built.cells, "regions": built.regions})
 
 
 def open_vector_index(index: Snapshot) -> VectorIndex:
     """The vector index that :func:`store_vector_index` left."""
-    return VectorIndex(index.read("cell_vectors"), index.read("cells"))
+    return VectorIndex(index.read("cell_vectors"), index.read("cells"), index.read("regions"))
 
 
 def calibrate_guard(settings: TableStore, questions: DataFrame, chunks: DataFrame) -> None:
@@ -94,25 +95,33 @@ def answer_questions(
     terms: DataFrame,
     k: int = search.HITS,
     threshold: float = grounding.DEFAULT_THRESHOLD,
+    dimensions: int = DIMENSIONS,
 ) -> None:
     """Validate, guard, retrieve and cite; store the answered and the refused questions.
 
-    Guard and retrieval share one text search. Neither table holds a question's text.
+    Neither table holds a question's text.
     """
-    checked = questions.withColumn("reason", question_fault())
-    valid = checked.filter(F.col("reason").isNull())
+    refused = questions.select("question_id", question_fault().alias("reason")).dropna(subset="reason")
+    answered = guarded_retrieval(questions, chunks, terms, k, threshold, dimensions)
+    out.commit({ANSWERS: answered, REFUSED_QUESTIONS: refused})
+
+
+def guarded_retrieval(
+    questions: DataFrame, chunks: DataFrame, terms: DataFrame, k: int, threshold: float, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Each valid question's verdict, with the chunks that it retrieves and cites. Both share one text search."""
+    valid = questions.filter(question_fault().isNull())
     text_hits, vector_hits = concurrently(
-        out.spark,
+        questions.sparkSession,
         lambda: materialize(search.text_search(valid, chunks, k)),
-        lambda: materialize(search.vector_search(valid, chunks, k)),
+        lambda: materialize(search.vector_search(valid, chunks, k, dimensions=dimensions)),
     )
     hits, assessment = concurrently(
-        out.spark,
+        questions.sparkSession,
         lambda: search.with_citations(search.fuse(text_hits, vector_hits, k), chunks),
         lambda: grounding.assess(valid, text_hits, terms, threshold),
     )
-    refused = checked.select("question_id", "reason").dropna(subset="reason")
-    out.commit({ANSWERS: guarded_results(assessment, hits), REFUSED_QUESTIONS: refused})
+    return guarded_results(assessment, hits)
 
 
 def _embedded(rows: DataFrame, key: str, text: str, weights: DataFrame, dimensions: int) -> DataFrame:

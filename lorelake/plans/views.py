@@ -1,13 +1,72 @@
-"""The SQL views of a stored mart."""
+"""The reporting views of a stored mart, for one session or for everyone who shares the catalog."""
 
-from pyspark.sql import DataFrame
+from string import Formatter
 
-from lorelake.operators import operations
-from lorelake.operators.conversations import latest_scores
-from lorelake.operators.mart import category_counts, technology_overview
 from lorelake.operators.requests import DETAIL_COLUMNS
-from lorelake.schemas import EDGE_KEY, INPUTS
-from lorelake.storage.store import Snapshot
+from lorelake.schemas import MART
+from lorelake.sources.inline import empty_table
+from lorelake.storage import catalog
+from lorelake.storage.store import Snapshot, TableStore
+
+
+def _mean(column: str) -> str:
+    """The mean of integers, cut after six decimals."""
+    millionths = f"CAST(sum({column}) AS DECIMAL(30, 0)) * 1000000 DIV nullif(count({column}), 0)"
+    return f"CAST(CAST({millionths} AS DECIMAL(20, 0)) * 0.000001 AS DECIMAL(38, 6))"
+
+
+def _overview(relations: str) -> str:
+    """Everything is counted before the join, so a hub doesn't multiply its own rows."""
+    return f"""
+        SELECT technology_id, technology_name, category_name, source_id,
+               coalesce(outgoing, 0) AS outgoing_relation_count, coalesce(incoming, 0) AS incoming_relation_count,
+               coalesce(companies, 0) AS company_count
+        FROM {{dim_technology}}
+        LEFT JOIN (SELECT source_technology_id AS technology_id, count(*) AS outgoing FROM {relations} GROUP BY 1)
+            USING (technology_id)
+        LEFT JOIN (SELECT target_technology_id AS technology_id, count(*) AS incoming FROM {relations} GROUP BY 1)
+            USING (technology_id)
+        LEFT JOIN (
+            SELECT technology_id, count(DISTINCT company_id) AS companies FROM {{fact_company_technology}} GROUP BY 1
+        ) USING (technology_id)"""
+
+
+# Each request with the score of its latest accepted feedback.
+_RATED_REQUESTS = """
+    {fact_ai_request} LEFT JOIN (
+        SELECT interaction_id AS request_id, max(struct(created_at, feedback_id, score)).score AS feedback_score
+        FROM {feedback} GROUP BY interaction_id
+    ) USING (request_id)"""
+
+# Each view's query, with the mart's tables in braces.
+VIEWS = {
+    "vw_technology_overview": _overview("{fact_technology_relation}"),
+    "vw_technology_partners": _overview(
+        "(SELECT DISTINCT source_technology_id, target_technology_id FROM {fact_technology_relation})"
+    ),
+    "vw_category_summary": """
+        SELECT category_id, category_name, coalesce(technologies, 0) AS technology_count
+        FROM {dim_category}
+        LEFT JOIN (SELECT category_name, count(*) AS technologies FROM {dim_technology} GROUP BY 1)
+            USING (category_name)""",
+    "vw_interaction_summary": f"""
+        SELECT date_from_unix_date(int(floor(unix_seconds(occurred_at) / 86400))) AS interaction_date,
+               count(*) AS interaction_count, count_if(answer_grounded) AS grounded_count,
+               {_mean("response_latency_ms")} AS avg_latency_ms, {_mean("feedback_score")} AS avg_feedback_score
+        FROM {{fact_ai_interaction}} GROUP BY 1""",
+    "vw_request_detail": f"SELECT {', '.join(DETAIL_COLUMNS)} FROM {_RATED_REQUESTS}",
+    "vw_daily_request_summary": f"""
+        SELECT request_date, count(*) AS request_count, count_if(status = 'success') AS success_count,
+               count_if(citation_flag) AS citation_request_count, {_mean("latency_ms")} AS avg_latency_ms,
+               {_mean("retrieved_chunk_count")} AS avg_retrieved_chunk_count,
+               {_mean("feedback_score")} AS avg_feedback_score
+        FROM {_RATED_REQUESTS} GROUP BY request_date""",
+    "vw_grounded_technology": """
+        SELECT technology_id, technology_name, grounded_request_count
+        FROM {dim_technology}
+        JOIN (SELECT technology_key, count(*) AS grounded_request_count FROM {bridge_ai_request_technology} GROUP BY 1)
+            USING (technology_key)""",
+}
 
 
 def create_views(mart: Snapshot) -> list[str]:
@@ -15,49 +74,34 @@ def create_views(mart: Snapshot) -> list[str]:
 
     They show the mart as of this call, so a report never mixes two versions. Returns the ``vw_`` names.
     """
-    tables = {name: mart.read(name) for name in mart.tables}
-    views = {}
-    if {"dim_technology", "dim_category", "fact_technology_relation", "fact_company_technology"} <= tables.keys():
-        views |= _technology_views(tables)
-    if "fact_ai_interaction" in tables:
-        views["vw_interaction_summary"] = operations.interaction_summary(tables["fact_ai_interaction"])
-    if {"dim_technology", "fact_ai_request", "bridge_ai_request_technology"} <= tables.keys():
-        views |= _request_views(tables, latest_scores(mart.read("feedback", INPUTS["feedback_log"])))
+    tables = {name: mart.read(name, MART.get(name)) for name in {*mart.tables, "feedback"}}
+    views = {
+        name: mart.spark.sql(query, **{table: tables[table] for table in _tables_of(query)})
+        for name, query in VIEWS.items()
+        if _tables_of(query) <= tables.keys()
+    }
     for name, rows in (tables | views).items():
         rows.createOrReplaceTempView(name)
     return list(views)
 
 
-def publish_to_catalog(mart: Snapshot, schema: str) -> None:
-    """Make a mart's Parquet tables known to everyone who shares the catalog, as ``<schema>.<table>``.
+def publish_to_catalog(mart: TableStore, schema: str) -> list[str]:
+    """Publish the mart's tables, and each ``vw_`` view whose tables exist, as ``<schema>.<name>``.
 
-    The schema is created if it is absent. Run this again after a commit to show the new version.
+    They outlive the session. The tables follow every later commit, and the views show that without
+    being defined again. Publishing twice changes nothing. Returns the ``vw_`` names.
     """
-    mart.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
-    for name in mart.tables:
-        scans = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in mart.paths(name))
-        mart.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(name)} AS {scans}")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    absent = [name for name in ("feedback", "fact_ai_interaction") if name not in mart]
+    if absent:
+        mart.commit({name: empty_table(mart.spark, MART[name]) for name in absent})
+    mart.show_in_catalog(schema)
 
-
-def _technology_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    technologies, relations = tables["dim_technology"], tables["fact_technology_relation"]
-    uses, partners = tables["fact_company_technology"], relations.select(*EDGE_KEY[:2]).distinct()
-    return {
-        "vw_technology_overview": technology_overview(technologies, relations, uses, "company_id"),
-        "vw_technology_partners": technology_overview(technologies, partners, uses, "company_id"),
-        "vw_category_summary": category_counts(tables["dim_category"], technologies),
-    }
+    names = {table: catalog.quoted(schema, table) for table in mart.tables}
+    views = [name for name, query in VIEWS.items() if _tables_of(query) <= names.keys()]
+    for name in views:
+        catalog.define(mart.spark, schema, name, VIEWS[name].format(**names))
+    return views
 
 
-def _request_views(tables: dict[str, DataFrame], scores: DataFrame) -> dict[str, DataFrame]:
-    facts = tables["fact_ai_request"]
-    counts = operations.grounding_counts(tables["bridge_ai_request_technology"], "technology_key")
-    return {
-        "vw_request_detail": facts.join(scores, "request_id", "left").select(*DETAIL_COLUMNS),
-        "vw_daily_request_summary": operations.daily_summary(facts, scores),
-        "vw_grounded_technology": operations.grounded_technologies(counts, tables["dim_technology"]),
-    }
+def _tables_of(query: str) -> set[str]:
+    return {name for _, name, *_ in Formatter().parse(query) if name}

@@ -33,7 +33,7 @@ def session_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's messages and feedback, numbered in time order."""
     tables = Tables(spark, data_dir)
     return conversations.session_bundles(
-        conversations.current_sessions(conversations.session_states(tables.ask_log)),
+        conversations.sessions_of(tables.ask_log),
         conversations.messages(tables.ask_log),
         conversations.accepted_feedback(tables.feedback_log).distinct(),
     )

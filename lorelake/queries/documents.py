@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lorelake.operators import companies, extraction, registry, silver
+from lorelake.operators import companies, conformance, extraction, gold, registry, silver
+from lorelake.operators.flows import flow_dictionary
+from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.plans import landing
 from lorelake.sources import csv_documents, json_documents
 from lorelake.sources.tables import Tables
 from lorelake.storage.scratch import materialize, scratch_path
+from lorelake.storage.store import TableStore
 
 
 def markdown_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +63,25 @@ def snapshot_typed_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_company_use_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who uses which technology, from use-case files and source cells, under one id per company."""
-    files = Tables(spark, data_dir).workspace_files
-    use_cases = materialize(csv_documents.company_use_cases(files))
+    """Who uses which technology, from the use-case files and source cells of workspaces and case studies."""
+    tables = Tables(spark, data_dir)
+    use_cases = materialize(csv_documents.company_use_cases(_all_files(tables)))
     dimension = companies.company_dimension(use_cases)
-    claims = extraction.technology_claims(extraction.knowledge_tables(files))
-    facts = companies.company_facts(dimension, use_cases, claims)
-    named = dimension.drop("company_key")
+    rows = extraction.source_rows(extraction.knowledge_tables(_all_files(tables)))
+    dictionary = flow_dictionary(tables.mart_technology, tables.technology_alias)
+    facts, named = companies.company_facts(dimension, use_cases, rows, dictionary), dimension.drop("company_key")
     return lookup(facts, named, "company_id").select(*named.columns, *facts.columns[1:])
+
+
+def conform_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the chunks as JSON Lines with validated ids and names, and return them as they were written."""
+    tables, published = Tables(spark, data_dir), TableStore(spark, scratch_path(spark, "conformed"), "jsonl")
+    categories = gold.category_dimension(tables.bronze_technology)
+    known = companies.company_dimension(materialize(csv_documents.company_use_cases(_all_files(tables))))
+    conformed = conformance.conform_chunks(tables.knowledge_chunks, tables.mart_technology, categories, known)
+    published.commit({"knowledge_chunks": conformed})
+    return published.read("knowledge_chunks")
+
+
+def _all_files(tables: Tables) -> DataFrame:
+    return union_all([tables.workspace_files, tables.optional("case_study_files")])

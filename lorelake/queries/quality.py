@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lorelake.operators import quality, registry, snapshots
+from lorelake.operators import limits, quality, registry, snapshots
 from lorelake.plans import audits
+from lorelake.queries import documents, medallion
 from lorelake.sources.tables import Tables
 from lorelake.storage.store import scratch_store
 
@@ -14,6 +15,20 @@ def verify_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.verify_mart(reports, tables.mart_technology, tables.mart_relation, tables.ask_log, strict=False)
 
 
+def mart_constraint_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value on its way into the mart that is missing or too long by the mart's limits."""
+    tables = Tables(spark, data_dir)
+    return limits.limit_violations(
+        {
+            "technology": medallion.silver_technology(spark, data_dir),
+            "category": medallion.category_dimension(spark, data_dir),
+            "relation": tables.mart_relation,
+            "use_case": documents.company_usecase_scan(spark, data_dir),
+            "request": tables.ask_log,
+        }
+    )
+
+
 def relation_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that each stored relation breaks."""
     tables = Tables(spark, data_dir)

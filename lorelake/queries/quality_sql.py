@@ -1,6 +1,14 @@
 """The results of the audit queries, stated in DuckDB SQL."""
 
-from lorelake.queries.documents_sql import COMPONENT_ROWS, EVIDENCE_ROWS, SNAPSHOT_TYPED_IMPORT, cells_of, lines_of
+from lorelake.queries.documents_sql import (
+    COMPANY_USECASE_SCAN,
+    COMPONENT_ROWS,
+    EVIDENCE_ROWS,
+    SNAPSHOT_TYPED_IMPORT,
+    cells_of,
+    lines_of,
+)
+from lorelake.queries.medallion_sql import CATEGORY_DIMENSION, SILVER_TECHNOLOGY
 from lorelake.queries.reporting_sql import SUMMARY_HEADERS
 from lorelake.queries.requests_sql import CATEGORY_COUNT, GROUNDED_REQUESTS_BY_TECHNOLOGY
 from lorelake.queries.sql_text import strip, using
@@ -187,3 +195,46 @@ SECRET_SCAN = r"""
         ('client_secret', 'client[_-]?secret\s*=\s*["''][^"'']{8,}["'']'),
         ('bearer_token', 'authorization:\s*bearer\s+[A-Za-z0-9._-]{20,}')) patterns(pattern_name, pattern)
     WHERE match_count > 0"""
+
+
+def _limited(table: str, rows: str, row_id: str, columns: str) -> str:
+    """``columns`` are written as name:limit, with a star if the column is required."""
+    cells = (
+        f"{{'name': '{name}', 'cell': {name}, 'most': {limit.rstrip('*')}, 'required': {limit.endswith('*')}}}"
+        for name, limit in (column.split(":") for column in columns.split())
+    )
+    return f"""
+        SELECT '{table}' AS table_name, {row_id} AS row_id, unnest([{", ".join(cells)}], recursive := true)
+        FROM ({rows})"""
+
+
+_LIMITED_CELLS = [
+    _limited(
+        "technology",
+        SILVER_TECHNOLOGY,
+        "technology_id",
+        "technology_id:16* technology_name:256* category_raw:256 source_id:16*",
+    ),
+    _limited("category", CATEGORY_DIMENSION, "category_id", "category_id:16* category_name:256* source_id:16*"),
+    _limited(
+        "relation",
+        "FROM mart_relation",
+        "relation_key::VARCHAR",
+        "source_technology_id:16* target_technology_id:16* relation_type:128* evidence_type:32* source_id:16*",
+    ),
+    _limited(
+        "use_case",
+        COMPANY_USECASE_SCAN,
+        "source_id || ':' || record_number",
+        "company_name:256* industry:256 technology_id:16* use_case:1000 business_effect:1000 evidence_type:32"
+        " source_id:16",
+    ),
+    _limited("request", "FROM ask_log", "request_id", "status:32* error_type:128 model_name:128"),
+]
+
+MART_CONSTRAINT_GATE = rf"""
+    SELECT table_name, row_id, name AS column_name, if(cell IS NULL, 'missing', 'too_long') AS rule_name,
+           max(units)::INT AS value_length
+    FROM (SELECT *, length(regexp_replace(cell, '[^\x00-\x{{FFFF}}]', '..', 'g')) AS units
+          FROM ({" UNION ALL ".join(_LIMITED_CELLS)}))
+    WHERE units > most OR (required AND cell IS NULL) GROUP BY ALL"""

@@ -1,16 +1,35 @@
 """Queries behind the BI report."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lorelake import schemas
 from lorelake.operators import gold, layers, mart, snapshots
+from lorelake.operators.grounding import guard_terms
 from lorelake.operators.requests import distinct_requests
-from lorelake.plans import audits, reporting
+from lorelake.plans import audits, conversations, mart_load, relation_load, reporting, requests
+from lorelake.plans.views import publish_to_catalog
 from lorelake.queries.requests import daily_request_summary
 from lorelake.sources.csv_documents import company_use_cases
+from lorelake.sources.inline import inline_table
 from lorelake.sources.tables import Tables
 from lorelake.storage.scratch import scratch_path
 from lorelake.storage.store import scratch_store
 
+# For each query that a published view mirrors: that view, and the figure by which it is summed up.
+_VIEW_MEASURES = {
+    "technology_overview": (
+        "vw_technology_overview",
+        "outgoing_relation_count + incoming_relation_count + company_count",
+    ),
+    "category_technology_counts": ("vw_category_summary", "technology_count"),
+    "daily_request_summary": ("vw_daily_request_summary", "citation_request_count"),
+    "grounded_requests_by_technology": ("vw_grounded_technology", "grounded_request_count"),
+    "request_detail": ("vw_request_detail", "feedback_score"),
+}
+_VIEW_TOTALS = schemas.schema("phase", "view_name", ("row_count", schemas.LONG), ("measure_total", schemas.LONG))
+
 
 def technology_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technology's outgoing and incoming relations and the companies that use it, counted."""
@@ -76,10 +95,40 @@ def refresh_bi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_bi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report's four CSV outputs and return their records as they are in the files."""
-    tables = Tables(spark, data_dir)
-    inputs = reporting.ReportInputs.of(tables)
-    snapshot = reporting.export_snapshot(scratch_path(spark, "snapshot"), inputs, tables.feedback_log)
-    return reporting.snapshot_records(snapshot)
+    inputs = reporting.ReportInputs.of(Tables(spark, data_dir))
+    return reporting.snapshot_records(reporting.export_snapshot(scratch_path(spark, "snapshot"), inputs))
+
+
+def report_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a mart's relations, record and correct its requests, and return the records of the report on it."""
+    tables, store = Tables(spark, data_dir), scratch_store(spark, "mart")
+    technologies, aliases = tables.mart_technology, tables.technology_alias
+    mart_load.adopt_mart(store, tables)
+    relation_load.repair_relations(store, tables.bronze_relation, technologies, aliases, scratch_path(spark, "repair"))
+    requests.record_requests(store, tables.ask_log, technologies)
+    requests.reconcile_out_of_domain(store, tables.ask_log, tables.knowledge_chunks, guard_terms(technologies, aliases))
+    inputs = reporting.ReportInputs.of_mart(store, tables)
+    return reporting.snapshot_records(reporting.export_snapshot(scratch_path(spark, "snapshot"), inputs))
+
+
+def publish_mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a mart's views once, and sum them up from new sessions before and after requests are recorded."""
+    tables, store, schema = Tables(spark, data_dir), scratch_store(spark, "mart"), f"mart_{uuid.uuid4().hex[:12]}"
+
+    def seen(phase: str) -> list[tuple]:
+        totals = (
+            f"SELECT '{phase}', '{name}', count(*), coalesce(sum({measure}), 0) FROM {schema}.{view}"
+            for name, (view, measure) in _VIEW_MEASURES.items()
+        )
+        return spark.newSession().sql(" UNION ALL ".join(totals)).collect()
+
+    mart_load.adopt_mart(store, tables)
+    mart_load.complete_mart(store, tables)
+    publish_to_catalog(store, schema)
+    before = seen("before")
+    requests.record_requests(store, tables.ask_log, tables.mart_technology)
+    conversations.store_conversations(store, feedback_log=tables.feedback_log)
+    return inline_table(spark, before + seen("after"), _VIEW_TOTALS)
 
 
 def merge_bi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

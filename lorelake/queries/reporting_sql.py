@@ -2,10 +2,13 @@
 
 from lorelake.queries.conversations_sql import DISTINCT_REQUESTS
 from lorelake.queries.documents_sql import COMPANY_USECASE_SCAN, cells_of
+from lorelake.queries.relations_sql import RELATION_REPAIR_LOAD
 from lorelake.queries.requests_sql import (
     CATEGORY_COUNT,
     DAILY_REQUEST_SUMMARY,
     GROUNDED_REQUESTS_BY_TECHNOLOGY,
+    RECONCILE_OUT_OF_DOMAIN,
+    RECORD_REQUESTS,
     REQUEST_DETAIL,
 )
 from lorelake.queries.sql_text import cut_mean, filled, integer, keep_only, strip, using
@@ -149,6 +152,40 @@ EXPORT_BI_SNAPSHOT = " UNION ALL ".join(
     ]
 )
 
+# The plain export of a log without its rejected requests, in which off-topic requests had cited nothing.
+REPORT_FROM_MART = using(
+    EXPORT_BI_SNAPSHOT.replace(DISTINCT_REQUESTS, "SELECT * FROM corrected"),
+    repaired=RELATION_REPAIR_LOAD,
+    verdicts=RECONCILE_OUT_OF_DOMAIN,
+    corrected=f"""
+    SELECT logged.* REPLACE (verdicts.citation_flag AS citation_flag,
+                             if(in_domain, technology_ids, []) AS technology_ids)
+    FROM ({DISTINCT_REQUESTS}) logged JOIN verdicts USING (request_id)""",
+    mart_relation="SELECT * FROM repaired",
+)
+
+PUBLISH_MART_VIEWS = using(
+    " UNION ALL ".join(
+        f"""SELECT '{phase}' AS phase, '{name}' AS view_name, count(*) AS row_count,
+                   coalesce(sum({measure}), 0)::BIGINT AS measure_total
+            FROM ({view}) WHERE {phase == "after" or "request" not in name}"""
+        for phase in ("before", "after")
+        for name, view, measure in [
+            (
+                "technology_overview",
+                TECHNOLOGY_OVERVIEW,
+                "outgoing_relation_count + incoming_relation_count + company_count",
+            ),
+            ("category_technology_counts", CATEGORY_TECHNOLOGY_COUNTS, "technology_count"),
+            ("daily_request_summary", DAILY_REQUEST_SUMMARY, "citation_request_count"),
+            ("grounded_requests_by_technology", GROUNDED_REQUESTS_BY_TECHNOLOGY, "grounded_request_count"),
+            ("request_detail", REQUEST_DETAIL, "feedback_score"),
+        ]
+    ),
+    accepted=f"SELECT * FROM ask_log SEMI JOIN ({RECORD_REQUESTS}) USING (request_id)",
+    ask_log="SELECT * FROM accepted",
+)
+
 MERGE_BI_SNAPSHOT = using(
     f"""
     SELECT source_id, (row_number() OVER (PARTITION BY source_id ORDER BY appended, place))::INT AS column_number,

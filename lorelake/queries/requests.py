@@ -16,17 +16,8 @@ from lorelake.storage.store import TableStore, scratch_store
 
 def record_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the log in a new mart and return each fact with the technology keys of its bridge rows."""
-    mart = _recorded(Tables(spark, data_dir))
-    keys = F.sort_array(F.collect_list("technology_key")).alias("technology_keys")
-    facts = mart.read(jobs.FACTS).join(mart.read(jobs.BRIDGE).groupBy("request_key").agg(keys), "request_key", "left")
-    return facts.select(
-        "request_id",
-        "request_key",
-        "request_timestamp",
-        *MEASURES,
-        "error_type",
-        "model_name",
-        F.coalesce("technology_keys", F.array()).alias("technology_keys"),
+    return jobs.facts_with_keys(_recorded(Tables(spark, data_dir))).select(
+        "request_id", "request_key", "request_timestamp", *MEASURES, "error_type", "model_name", "technology_keys"
     )
 
 

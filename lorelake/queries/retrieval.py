@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lorelake.operators import answers, chunks, embeddings, grounding, search
-from lorelake.plans import models, retrieval
+from lorelake.plans import asking, models, retrieval
 from lorelake.sources.tables import Tables
 from lorelake.storage.store import scratch_store
 
@@ -75,6 +75,14 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.read(retrieval.ANSWERS)
 
 
+def ask_and_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every question with full citations, record it in a new mart, and return both."""
+    tables, mart = Tables(spark, data_dir), scratch_store(spark, "mart")
+    return asking.ask_and_record(
+        mart, tables.probe_questions, tables.knowledge_chunks, tables.mart_technology, tables.technology_alias
+    )
+
+
 def ask_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response of each successful logged request, with its citations."""
     return answers.logged_responses(Tables(spark, data_dir).ask_log)

@@ -65,6 +65,7 @@ INPUTS = {
     "workspace_files": schema(
         ("file_id", LONG), "source_id", "file_path", "content", "locked_sha256", ("modified_at", INSTANT)
     ),
+    "case_study_files": schema(("file_id", LONG), "source_id", "file_path", "content", ("modified_at", INSTANT)),
     "bronze_technology": schema(*ENTITIES["technology"].names, ("ingest_date", DATE)),
     "bronze_relation": schema(*ENTITIES["relation"].names, ("ingest_date", DATE)),
     "technology_alias": schema("alias_text", "canonical_name", ("hints", TEXTS)),
@@ -157,6 +158,17 @@ MART = {
         "model_name",
     ),
     "bridge_ai_request_technology": schema(("request_key", LONG), ("technology_key", LONG)),
+    "feedback": schema(
+        "feedback_id",
+        "outcome",
+        "session_id",
+        "interaction_id",
+        ("score", INT),
+        "comment_text",
+        "user_id",
+        ("created_at", INSTANT),
+        ("created_date", DATE),
+    ),
 }
 
 COMPANY_TECHNOLOGY = schema(

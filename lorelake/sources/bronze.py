@@ -40,6 +40,11 @@ def read_bronze(spark: SparkSession, bronze_dir: str, entity: str, since: date =
     deliveries = current_deliveries(spark, bronze_dir, entity)
     paths = [path for day, (_, day_paths) in deliveries.items() if day >= since for path in day_paths]
     require(bool(paths), f"{bronze_dir} holds no delivery of {entity}")
+    return read_deliveries(spark, entity, paths)
+
+
+def read_deliveries(spark: SparkSession, entity: str, paths: list[str]) -> DataFrame:
+    """The rows at some of the paths of :func:`current_deliveries`."""
     return BRONZE_FORMAT.reader(spark, ENTITIES[entity]).load(paths).withColumn("ingest_date", _folder_date())
 
 
@@ -57,7 +62,7 @@ def open_bronze(spark: SparkSession, bronze_dir: str, since: date = date.min) ->
 
 
 def stream_bronze(spark: SparkSession, bronze_dir: str, entity: str, files_per_batch: int = 1000) -> DataFrame:
-    """An entity's rows as their files arrive. A day that is delivered again arrives again."""
+    """An entity's rows as their files arrive. A day that is delivered anew, with other rows, arrives again."""
     reader = BRONZE_FORMAT.stream_reader(spark, ENTITIES[entity])
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
     return reader.load(f"{bronze_dir}/{entity}").withColumn("ingest_date", _folder_date())

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lorelake.schemas import INPUTS
+from lorelake.sources.inline import empty_table
+from lorelake.storage.files import FileSystem
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,11 @@ class Tables:
         """A table with the schema that its files really have, for gates and profiles."""
         return self.spark.read.parquet(self.path(name))
 
+    def optional(self, name: str) -> DataFrame:
+        """An input table that is empty if the folder doesn't have it."""
+        present = FileSystem(self.spark, self.data_dir).exists(self.path(name))
+        return getattr(self, name) if present else empty_table(self.spark, INPUTS[name])
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUTS:
             raise AttributeError(name)

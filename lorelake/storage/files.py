@@ -20,9 +20,10 @@ class FileInfo:
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``root``. Nothing here replaces an existing file."""
+    """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -37,6 +38,10 @@ class FileSystem:
         """The paths that match ``pattern``, sorted."""
         return sorted(status.getPath().toString() for status in self._matches(pattern))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything matches ``pattern``, without going through the matches."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def describe(self, pattern: str) -> list[FileInfo]:
         """Size and modification time of the files that match ``pattern``."""
         return [
@@ -48,11 +53,6 @@ class FileSystem:
             for status in self._matches(pattern)
         ]
 
-    def head(self, path: str, size: int = 4096) -> bytes:
-        """The first bytes of a file."""
-        with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readNBytes(size))
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file, such as a commit record."""
         with closing(self._fs.open(self._path(path))) as stream:
@@ -63,10 +63,15 @@ class FileSystem:
 
     def create(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(content)
-        self.publish(draft, path)
+        self.publish(self._draft(path, content), path)
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Put a small file in place of its earlier version, if any. Readers never see a part of either."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path(self._draft(path, text.encode())), self._path(path), options)
 
     def publish(self, draft: str, target: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
@@ -78,6 +83,12 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def _draft(self, path: str, content: bytes) -> str:
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
+            stream.write(content)
+        return draft
+
     def _matches(self, pattern: str) -> list:
         return list(self._fs.globStatus(self._path(pattern)) or ())
 

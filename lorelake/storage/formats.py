@@ -35,7 +35,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
-    "maxRecordsPerFile": 500_000,
+    "maxRecordsPerFile": 100_000,
 }
 
 FORMATS = {

@@ -3,12 +3,12 @@
 Spark's file writers are atomic for neither an overwrite nor a pair of tables. So every write goes
 to a new folder, ``<root>/<table>/<version>-<suffix>/``, and one small record in ``<root>/_commits``
 then names the folders that are current. A job that stops halfway leaves readers on the previous
-record. No data file is ever changed or removed.
+record. The current folders hold exactly a table's rows, and no data file is ever changed or removed.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -20,14 +20,30 @@ from pyspark.sql.types import StructType
 from lorelake.errors import require
 from lorelake.session import concurrently
 from lorelake.sources.inline import empty_table
+from lorelake.storage import catalog
 from lorelake.storage.files import FileSystem
 from lorelake.storage.formats import FORMATS
 from lorelake.storage.scratch import scratch_path
 
 Marks = Mapping[str, Any]
-Combiner = Callable[[DataFrame], DataFrame]
 
-MAX_FOLDERS_PER_TABLE = 24
+_CATALOG_SCHEMA = "catalog_schema"
+_PARTITION = "partition"
+
+
+@dataclass(frozen=True)
+class Partitioned:
+    """Rows to be stored in one folder per value of the SQL expression ``by``, a date or a bucket number.
+
+    When they are appended, they take the place of the partitions in ``replacing``.
+    """
+
+    rows: DataFrame
+    by: str | None
+    replacing: Collection[str] = ()
+
+
+Changes = Mapping[str, DataFrame | Partitioned]
 
 
 @dataclass
@@ -43,36 +59,49 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's files, for readers outside this library."""
-        return self._located(self.tables[name]["folders"])
+    def paths(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold a table's files, oldest first; or those that can hold the given partitions."""
+        folders = self.tables[name]["folders"] if name in self else []
+        if partitions is not None:
+            wanted = {"", *partitions}
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
 
     def rows(self, name: str) -> int:
         """A table's row count as measured when it was written; 0 if there is no such table."""
-        return sum(self.tables[name]["folders"].values()) if name in self else 0
+        return self.tables.get(name, {}).get("rows", 0)
 
     def last_key(self, name: str) -> int:
         """The high-water mark of a table that leads with a bigint key, without a scan; 0 if it has no rows."""
         return self.tables.get(name, {}).get("last_key") or 0
 
+    def partitioning(self, name: str) -> str | None:
+        """The expression that a table is partitioned by, if any."""
+        return self.tables.get(name, {}).get("by")
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def read(self, name: str, default: StructType | None = None) -> DataFrame:
         """Scan a table. With a ``default`` schema, an absent table reads as an empty one."""
         if name in self:
-            return self._scan(name, self.tables[name]["folders"])
+            return self._scan(name, self.paths(name))
         require(default is not None, f"{self.root} has no table {name}")
         return empty_table(self.spark, default)
 
-    def read_present(self, *names: str) -> list[DataFrame]:
-        """Scans of those of the named tables that have rows."""
-        return [self.read(name) for name in names if self.rows(name)]
+    def read_present(self, *names: str, partitions: Collection[str] | None = None) -> list[DataFrame]:
+        """Scans of those of the named tables that have rows. With ``partitions``, no others are opened."""
+        found = {name: self.paths(name, partitions) for name in names if self.rows(name)}
+        return [self._scan(name, paths) for name, paths in found.items() if paths]
 
-    def _scan(self, name: str, folders: Iterable[str]) -> DataFrame:
-        table = self.tables[name]
-        reader = FORMATS[table["format"]].reader(self.spark, StructType.fromJson(table["schema"]))
-        return reader.load(self._located(folders))
+    def added_since(self, earlier: "Snapshot", name: str) -> DataFrame:
+        """Scan just the folders of a table that an earlier snapshot doesn't have."""
+        return self._scan(name, sorted({*self.paths(name)} - {*earlier.paths(name)}))
 
-    def _located(self, folders: Iterable[str]) -> list[str]:
-        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema(name))
+        return FORMATS[self.tables[name]["format"]].reader(self.spark, self.schema(name)).load(paths)
 
 
 class TableStore(Snapshot):
@@ -100,76 +129,96 @@ class TableStore(Snapshot):
 
     def commit(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        replace: Changes | None = None,
+        append: Changes | None = None,
         *,
         marks: Marks | None = None,
         formats: Mapping[str, str] | None = None,
-        combiners: Mapping[str, Combiner] | None = None,
         audit: Callable[[Snapshot], None] | None = None,
     ) -> None:
         """Write the given tables, then publish all of them and ``marks`` in one step.
 
-        ``formats`` names the tables that aren't in the store's own format. A table that readers
-        reduce by key can name that reduction in ``combiners``, to shrink it when its small folders
-        are merged. ``audit`` sees the result before any reader does, and stops it by raising.
+        ``formats`` names the tables that aren't in the store's own format. ``audit`` sees the result
+        before any reader does, and stops it by raising.
         """
-        replace, append, formats, combiners = replace or {}, append or {}, formats or {}, combiners or {}
-        writes = {name: partial(self._write, name, rows, formats.get(name)) for name, rows in replace.items()}
-        for name, rows in append.items():
-            if name in self:
-                writes[name] = partial(self._extend, name, rows, combiners.get(name))
+        append, formats, writes = append or {}, formats or {}, {}
+        for name, rows in {**(replace or {}), **append}.items():
+            change = rows if isinstance(rows, Partitioned) else Partitioned(rows, None)
+            if name in append and name in self:
+                writes[name] = partial(self._extend, name, change)
             else:
-                writes[name] = partial(self._write, name, rows, formats.get(name))
+                writes[name] = partial(self._write, name, change, formats.get(name, self.file_format))
         written = dict(zip(writes, concurrently(self.spark, *writes.values())))
         draft = Snapshot(self.spark, self.root, self.version + 1, self.tables | written, self.marks | dict(marks or {}))
         if audit:
             audit(draft)
-        self._publish(draft.tables, draft.marks)
+        self._publish(written, draft.marks)
 
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet files, which stay where and as they are."""
         rows = self.spark.read.parquet(path)
         (folder,) = FileSystem(self.spark, path).glob(path)
-        table = _entry("parquet", rows, folder, rows.agg(*_measures(rows)).first().asDict())
-        self._publish(self.tables | {name: table}, self.marks)
+        table = {"format": "parquet", "schema": rows.schema.jsonValue(), "by": None, "folders": [folder]}
+        self._publish({name: table | rows.agg(*_measures(rows)).first().asDict()}, self.marks)
+
+    def show_in_catalog(self, schema: str) -> None:
+        """Enter the Parquet tables in a catalog schema, where from now on they follow every commit."""
+        if self.marks.get(_CATALOG_SCHEMA) != schema:
+            self.commit(marks={_CATALOG_SCHEMA: schema})
+        self._announce(self.tables)
 
     def superseded(self) -> list[str]:
-        """Folders that the current version no longer reads, for a retention policy to act on."""
+        """Folders of which the current version reads nothing, for a retention policy to act on."""
+        current = {folder.split(f"/{_PARTITION}=")[0] for table in self.tables.values() for folder in table["folders"]}
         return [
             path
-            for name, table in self.tables.items()
+            for name in self.tables
             for path in self._files.glob(f"{self.root}/{name}/v*-*")
-            if f"{name}/{path.rpartition('/')[2]}" not in table["folders"]
+            if f"{name}/{path.rpartition('/')[2]}" not in current
         ]
 
-    def _publish(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
+    def _publish(self, written: dict[str, dict], marks: dict[str, Any]) -> None:
+        tables = self.tables | written
         self._files.create_text(self._record_path(self.version + 1), json.dumps({"tables": tables, "marks": marks}))
         self.version, self.tables, self.marks = self.version + 1, tables, marks
+        self._announce(written)
+
+    def _announce(self, tables: Mapping[str, dict]) -> None:
+        for name, table in tables.items():
+            if _CATALOG_SCHEMA in self.marks and table["format"] == "parquet":
+                catalog.point_at(self.spark, self.marks[_CATALOG_SCHEMA], name, self.schema(name), self.paths(name))
 
-    def _write(self, name: str, rows: DataFrame, file_format: str | None) -> dict:
-        file_format = file_format or self.file_format
+    def _write(self, name: str, change: Partitioned, file_format: str) -> dict:
+        """Write a new folder, and return what a commit record says about a table of just that."""
         folder = f"{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        observation = Observation()
-        FORMATS[file_format].writer(rows.observe(observation, *_measures(rows))).save(f"{self.root}/{folder}")
-        return _entry(file_format, rows, folder, observation.get)
-
-    def _extend(self, name: str, rows: DataFrame, combiner: Combiner | None) -> dict:
-        """Add a folder. Once there are many, the smaller half is folded into the new one."""
-        table = self.tables[name]
-        declared = StructType.fromJson(table["schema"])
-        if rows.schema.simpleString() != declared.simpleString():
-            raise ValueError(f"{name} is {declared.simpleString()}, not {rows.schema.simpleString()}")
-        kept = dict(table["folders"])
-        if len(kept) >= MAX_FOLDERS_PER_TABLE:
-            small = sorted(kept, key=kept.get)[: len(kept) // 2]
-            rows = self._scan(name, small).unionByName(rows)
-            rows = combiner(rows) if combiner else rows
-            kept = {folder: count for folder, count in kept.items() if folder not in small}
-        added = self._write(name, rows, table["format"])
-        keys = [entry["last_key"] for entry in (table, added) if entry["last_key"] is not None]
-        folders = kept | {folder: count for folder, count in added["folders"].items() if count}
-        return {**table, "folders": folders, "last_key": max(keys, default=None)}
+        rows, measures, columns, observation = change.rows, _measures(change.rows), [], Observation()
+        if change.by:
+            rows = rows.withColumn(_PARTITION, F.expr(f"string({change.by})")).hint("rebalance", _PARTITION)
+            measures, columns = [*measures, F.collect_set(_PARTITION).alias("values")], [_PARTITION]
+        FORMATS[file_format].writer(rows.observe(observation, *measures)).save(
+            f"{self.root}/{folder}", partitionBy=columns or None
+        )
+        seen = dict(observation.get)
+        folders = [f"{folder}/{_PARTITION}={value}" for value in sorted(seen.pop("values"))] if change.by else [folder]
+        schema = change.rows.schema.jsonValue()
+        return {"format": file_format, "schema": schema, "by": change.by, "folders": folders, **seen}
+
+    def _extend(self, name: str, change: Partitioned) -> dict:
+        table, declared, given = self.tables[name], self.schema(name).simpleString(), change.rows.schema.simpleString()
+        if given != declared:
+            raise ValueError(f"{name} is {declared}, not {given}")
+        if table["by"] not in (None, change.by) or change.replacing and self.paths(name, partitions=()):
+            raise ValueError(f"{name} isn't partitioned by {change.by}")
+
+        leaving = self.read_present(name, partitions=change.replacing) if change.replacing else []
+        write = partial(self._write, name, change, table["format"])
+        added, *replaced = concurrently(self.spark, write, *(rows.count for rows in leaving))
+        kept = [folder for folder in table["folders"] if _partition_of(folder) not in change.replacing]
+        return added | {
+            "folders": kept + (added["folders"] if added["rows"] else []),
+            "rows": table["rows"] - sum(replaced) + added["rows"],
+            "last_key": max({table["last_key"], added["last_key"]} - {None}, default=None),
+        }
 
     def _record_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
@@ -181,15 +230,9 @@ def scratch_store(spark: SparkSession, label: str) -> TableStore:
 
 
 def _measures(rows: DataFrame) -> list[Column]:
-    key = rows[0] if rows.dtypes[0][1] == "bigint" else F.lit(None).cast("bigint")
+    key = F.col(rows.columns[0]) if rows.dtypes[0][1] == "bigint" else F.lit(None).cast("bigint")
     return [F.count("*").alias("rows"), F.max(key).alias("last_key")]
 
 
-def _entry(file_format: str, rows: DataFrame, folder: str, measured: Mapping[str, int | None]) -> dict:
-    """What a commit record says about a table of one folder."""
-    return {
-        "format": file_format,
-        "schema": rows.schema.jsonValue(),
-        "folders": {folder: measured["rows"]},
-        "last_key": measured["last_key"],
-    }
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]

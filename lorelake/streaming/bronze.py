@@ -4,32 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators.flows import flow_dictionary, mine_flows
+from lorelake.operators.increments import upserted
 from lorelake.operators.silver import claim_sightings, merge_claim_sightings
-from lorelake.plans.relation_load import RELATIONS, absent_relations, gate_edges
+from lorelake.plans.relation_load import RELATIONS, absent_relations, bucket_by_source, gate_edges
 from lorelake.schemas import DATE, LONG, schema
 from lorelake.session import concurrently
 from lorelake.storage.store import Marks, Snapshot, TableStore
 from lorelake.streaming.runner import start
 
-SIGHTINGS = "claim_sightings"
-SIGHTING = schema(
-    "name_key",
-    "category_raw",
-    "evidence_type",
-    "source_id",
-    ("first_ingest_date", DATE),
-    ("last_ingest_date", DATE),
-    ("delivered_rows", LONG),
-)
+CLAIMS = "claims"
+CLAIM_KEY = ("name_key", "category_raw", "evidence_type", "source_id")
+CLAIM = schema(*CLAIM_KEY, ("first_ingest_date", DATE), ("last_ingest_date", DATE), ("delivered_rows", LONG))
 
 
 def claim_stream(store: TableStore, bronze_technology: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Merge arriving technology records into the table of distinct claims; see :func:`read_claims`."""
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        store.commit(
-            append={SIGHTINGS: claim_sightings(batch)}, combiners={SIGHTINGS: merge_claim_sightings}, marks=marks
-        )
+        merged = upserted(store, CLAIMS, claim_sightings(batch), CLAIM_KEY, merge_claim_sightings)
+        store.commit(append={CLAIMS: merged}, marks=marks)
 
     claims = bronze_technology.select("technology_raw", "category_raw", "evidence_type", "source_id", "ingest_date")
     return start("claims", claims, store, apply, interval)
@@ -37,7 +30,7 @@ def claim_stream(store: TableStore, bronze_technology: DataFrame, interval: str
 
 def read_claims(store: Snapshot) -> DataFrame:
     """Every distinct claim so far, with its first and last ingest date and its number of rows."""
-    return merge_claim_sightings(store.read(SIGHTINGS, SIGHTING))
+    return store.read(CLAIMS, CLAIM)
 
 
 def relation_stream(
@@ -51,6 +44,7 @@ def relation_stream(
 
     The dictionary is built at the start; restart the stream to pick up new technologies.
     """
+    bucket_by_source(mart)
     dictionary = flow_dictionary(technologies, aliases)
 
     def apply(batch: DataFrame, marks: Marks) -> None:

@@ -3,16 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators.conversations import accepted_feedback, feedback_pairs
 from lorelake.operators.frames import union_all
-from lorelake.operators.increments import not_yet_stored
+from lorelake.operators.increments import key_buckets, with_partitions, without_keys
 from lorelake.operators.requests import request_figures
 from lorelake.plans.conversations import store_conversations, upsert_sessions
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
-from lorelake.storage.store import Marks, TableStore
+from lorelake.storage.store import Marks, Partitioned, TableStore
 from lorelake.streaming.runner import interleave, part_of, start
 
 PAIRS, WAITING, RATEABLE = "feedback_pairs", "waiting_feedback", "rateable_requests"
@@ -37,25 +38,32 @@ def conversation_stream(
 def feedback_match_stream(
     store: TableStore, asks: DataFrame, posts: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Pair each valid post with its request, whichever comes first. Unmatched posts wait in a table."""
+    """Pair each valid post with its request, whichever comes first. Unmatched posts wait in a table.
+
+    All three tables are in buckets by request id, and a batch reads and rewrites only those it touches.
+    """
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        requests, feedback = part_of(batch, "ask").distinct(), part_of(batch, "post").distinct()
-        new_requests, new_feedback = concurrently(
+        by = key_buckets(store, RATEABLE, "request_id")
+        keyed = batch.distinct().withColumn("request_id", F.coalesce("ask.request_id", "post.request_id"))
+        batch, touched = with_partitions(keyed, by)
+        rateable, waiting, paired = map(partial(store.read_present, partitions=touched), (RATEABLE, WAITING, PAIRS))
+        new_requests, new_posts = concurrently(
             store.spark,
-            lambda: not_yet_stored(requests, store.read_present(RATEABLE), "request_id", "request_date"),
-            lambda: not_yet_stored(feedback, store.read_present(PAIRS, WAITING), "feedback_id", "created_date"),
-        )
-        unmatched = union_all([new_feedback, *store.read_present(WAITING)])
-        pairs = materialize(feedback_pairs(unmatched, union_all([new_requests, *store.read_present(RATEABLE)])))
-        store.commit(
-            replace={WAITING: unmatched.join(pairs, "feedback_id", "anti")},
-            append={PAIRS: pairs, RATEABLE: new_requests},
-            marks=marks,
+            lambda: materialize(without_keys(part_of(batch, "ask"), rateable, "request_id")),
+            lambda: materialize(without_keys(part_of(batch, "post"), waiting + paired, "feedback_id")),
         )
+        unmatched = union_all([new_posts, *waiting])
+        pairs = materialize(feedback_pairs(unmatched, union_all([new_requests, *rateable])))
+        changes = {
+            WAITING: Partitioned(unmatched.join(pairs, "feedback_id", "anti"), by, replacing=touched),
+            PAIRS: Partitioned(pairs, by),
+            RATEABLE: Partitioned(new_requests, by),
+        }
+        store.commit(append=changes, marks=marks)
 
-    both = interleave(
-        ask=request_figures(asks, "request_date", "requested_at", "model_name", "latency_ms"),
-        post=accepted_feedback(posts).select("feedback_id", "interaction_id", "score", "created_at", "created_date"),
+    ask = request_figures(asks, "requested_at", "model_name", "latency_ms")
+    post = accepted_feedback(posts).selectExpr(
+        "feedback_id", "interaction_id AS request_id", "score", "created_at", "created_date"
     )
-    return start("feedback_match", both, store, apply, interval)
+    return start("feedback_match", interleave(ask=ask, post=post), store, apply, interval)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lorelake.functions.times import utc_date
 from lorelake.operators import operations
 from lorelake.operators.frames import union_all
 from lorelake.operators.increments import not_yet_stored
 from lorelake.operators.requests import DETAIL_COLUMNS, MEASURES, request_figures
 from lorelake.operators.snapshots import as_snapshot
-from lorelake.plans.reporting import DETAIL_FILE, GROUNDED_FILE, SUMMARY_FILE, most_grounded_first
-from lorelake.plans.requests import RECORDED_FIGURES, REQUESTS, record_requests, unloaded_requests
-from lorelake.storage.store import Marks, Snapshot, TableStore
+from lorelake.plans.reporting import DETAIL_FILE, GROUNDED_FILE, SUMMARY_FILE, most_grounded_first, summary_defaults
+from lorelake.plans.requests import DAY, RECORDED_FIGURES, REQUESTS, record_requests, unloaded_requests
+from lorelake.storage.manifest import write_manifest
+from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore
 from lorelake.streaming.runner import start
 
 DAILY_SUMMARY, COUNTED = "daily_summary", "counted_requests"
@@ -33,32 +33,17 @@ def daily_summary_stream(store: TableStore, asks: DataFrame, interval: str | Non
     """Keep the daily summary current by adding each batch's new requests to per-day running counts."""
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        requests = not_yet_stored(batch.distinct(), store.read_present(COUNTED), "request_id", "request_date")
+        requests = not_yet_stored(batch.distinct(), store, [COUNTED], "request_id", DAY)
         counts = _running(store, "daily_counts", operations.request_counts(requests, "request_date"), "request_date")
         store.commit(
             replace={"daily_counts": counts, DAILY_SUMMARY: operations.daily_averages(counts)},
-            append={COUNTED: requests.select("request_id", "request_date")},
+            append={COUNTED: Partitioned(requests.select("request_id", DAY), DAY)},
             marks=marks,
         )
 
     return start("daily_summary", request_figures(asks, "request_date", *MEASURES), store, apply, interval)
 
 
-def watermarked_daily_summary(asks: DataFrame, lateness: str = "15 days") -> DataFrame:
-    """The daily summary as a streaming DataFrame for any sink, in update or append mode.
-
-    This one keeps its state in Spark and bounds it, at a price: a request that arrives more than
-    ``lateness`` behind the newest one isn't counted. :func:`daily_summary_stream` counts them all.
-    """
-    requests = (
-        request_figures(asks, "requested_at", *MEASURES)
-        .withWatermark("requested_at", lateness)
-        .dropDuplicates(["request_id", "requested_at"])
-    )
-    counts = operations.request_counts(requests, F.window("requested_at", "1 day"))
-    return operations.daily_averages(counts.withColumn("request_date", utc_date("window.start")))
-
-
 def snapshot_stream(
     store: TableStore, asks: DataFrame, technologies: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -66,7 +51,12 @@ def snapshot_stream(
 
     The detail only gains a part, and the other two come from running counts, so a refresh doesn't
     get slower as the history grows. The mark ``synced_requests`` says how far the snapshot is.
+    The summary's other figures stay as the store has them, or else start from :func:`summary_defaults`.
     """
+    stored = store.read(SUMMARY_FILE).first().asDict() if SUMMARY_FILE in store else {}
+    standing = {name: F.lit(value).cast("string") for name, value in (summary_defaults(technologies) | stored).items()}
+    if stored:
+        write_manifest(store)
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         requests = unloaded_requests(store, batch)
@@ -79,20 +69,23 @@ def snapshot_stream(
         named = operations.grounded_technologies(grounded, technologies)
         totals = _running(store, "total_counts", operations.request_counts(requests))
         detail = requests.withColumn("feedback_score", F.lit(None)).select(*DETAIL_COLUMNS).orderBy("request_key")
+        live = as_snapshot(operations.headline_figures(totals))
+        summary = live.select(*(name if name in live.columns else cell.alias(name) for name, cell in standing.items()))
         store.commit(
             replace={
                 "total_counts": totals,
                 "grounding_counts": grounded,
-                SUMMARY_FILE: as_snapshot(operations.headline_figures(totals)),
+                SUMMARY_FILE: summary,
                 GROUNDED_FILE: as_snapshot(most_grounded_first(named)),
             },
             append={
-                REQUESTS: requests.select("request_key", "request_id", "request_date"),
+                REQUESTS: Partitioned(requests.select("request_key", "request_id", DAY), DAY),
                 DETAIL_FILE: as_snapshot(detail),
             },
             formats=dict.fromkeys((SUMMARY_FILE, GROUNDED_FILE, DETAIL_FILE), "csv"),
             marks={**marks, "synced_requests": store.rows(REQUESTS) + arrived},
         )
+        write_manifest(store)
 
     figures = ("request_date", "request_timestamp", "logged_at", *MEASURES, "model_name", "technology_ids")
     return start("snapshot", request_figures(asks, *figures), store, apply, interval)

@@ -2,7 +2,7 @@
 
 Requests may be late by any time and sessions never expire, so no watermark could bound a state
 store. The jobs keep their memory in the tables that they publish instead, where it can be pruned by
-date, joined with skew handling, and read by everyone else.
+date or bucket, joined with skew handling, and read by everyone else.
 """
 
 from collections.abc import Callable

@@ -90,6 +90,7 @@ RECORDS = {
         for path, contents in FILES.items()
         for n, content in enumerate(contents)
     ],
+    "case_study_files": [{"file_path": "source/knowledge.md"}],
     "bronze_technology": [
         {
             "technology_raw": claim,

@@ -5,7 +5,7 @@ import pytest
 from lorelake.session import build_session
 from lorelake.sources.tables import Tables
 from lorelake.storage.store import TableStore
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +40,5 @@ def store(spark, tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Plans as a large input would get them: nothing is broadcast and no partitions are merged."""
-    with settings(
-        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -11,6 +11,7 @@ from lorelake.sources.inline import inline_table
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 DAY = date(2025, 3, 1)
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 TABLE_HEAD = "| 대분류 | 직접 확인되는 기술 | 흐름 | 간접기술 |\n|---|---|---|---|\n"
 
 

@@ -18,7 +18,7 @@ from lorelake.plans.views import publish_to_catalog
 from lorelake.schemas import ENTITIES, MART
 from lorelake.sources.bronze import read_bronze
 from lorelake.sources.workspace import KNOWLEDGE
-from lorelake.storage.store import TableStore
+from lorelake.storage.store import Partitioned, TableStore
 from tests.helpers import DAY, TABLE_HEAD, column_table, files, rows, table, values
 
 DOCUMENT = TABLE_HEAD + "| Retail | Qel<br>Ozo | Qel → Ozo<br>Qel | |"
@@ -91,6 +91,16 @@ def test_ingest_alters_no_short_text(spark, tmp_path, line_end):
     assert rows(read_bronze(spark, str(tmp_path / "bronze"), "category").drop("ingest_date")) == sorted(records)
 
 
+def test_line_ends_may_change_within_a_file(spark, tmp_path):
+    endings = {"plain\r\n": "plain", '"quoted"\r\n': "quoted", '"own\r"\n': "own\r", '"both\r"\r\n': "both\r"}
+    endings |= {"space \r\n\r\n": "space ", "\r\n": None, "last": "last"}
+    records = "".join(f"X{n},S1,1,1,,c,{ending}" for n, ending in enumerate(endings))
+    (tmp_path / "category.csv").write_bytes(f"{CATEGORY_HEADER}\n{records}".encode())
+    ingest(spark, str(tmp_path), str(tmp_path / "bronze"), DAY, ["category"])
+    stored = rows(read_bronze(spark, str(tmp_path / "bronze"), "category"), "extract_record_id", "resolution_status")
+    assert [status for _, status in stored] == list(endings.values())
+
+
 def test_ingest_refuses_missing_files_and_moved_columns(spark, tmp_path):
     bronze = tmp_path / "bronze"
     with pytest.raises(GateError, match="technology"):
@@ -98,6 +108,8 @@ def test_ingest_refuses_missing_files_and_moved_columns(spark, tmp_path):
     moved = deliver(tmp_path / "b", "x", header=",".join(reversed(ENTITIES["category"].names)))
     with pytest.raises(Exception, match="header does not conform"):
         ingest(spark, moved, str(bronze), DAY, ["category"])
+    with pytest.raises(Exception, match="too few or too many fields"):
+        ingest(spark, deliver(tmp_path / "c", "x,y"), str(bronze), DAY, ["category"])
     assert not (bronze / "category").exists()
 
 
@@ -164,11 +176,21 @@ def test_migration_adds_what_is_missing_and_only_once(spark, store):
     assert spark.table("vw_daily_request_summary").isEmpty() and spark.table("vw_grounded_technology").isEmpty()
 
 
-def test_the_catalog_shows_the_version_that_was_last_published(spark, store):
+def test_the_catalog_follows_later_commits_of_any_writer(spark, store):
+    store.commit({"numbers": spark.range(0)})
+    publish_to_catalog(store, "shared")
+    version = store.version
+    assert publish_to_catalog(store, "shared") == ["vw_interaction_summary"] and store.version == version
     for n in range(2):
-        store.commit(append={"numbers": spark.range(n, n + 1)})
-        publish_to_catalog(store, "shared")
-        assert values(spark.newSession().table("shared.numbers"), "id") == list(range(n + 1))
+        TableStore(spark, store.root).commit(append={"numbers": Partitioned(spark.range(3 * n, 3 * n + 3), "id % 2")})
+        assert values(spark.newSession().table("shared.numbers"), "id") == list(range(3 * n + 3))
+
+
+def test_a_strict_load_writes_nothing_if_a_value_is_too_long(spark, tiny, tmp_path):
+    sources = files(spark, KNOWLEDGE, TABLE_HEAD + f"| Retail | Qel{'😀' * 127} | | |")
+    with pytest.raises(GateError, match="technology_name.*too_long.*257"):
+        mart_load.documents_to_mart(sources, tiny.technology_alias, tiny.layer_rules, str(tmp_path), DAY, strict=True)
+    assert not TableStore(spark, str(tmp_path / "mart")).tables
 
 
 @pytest.mark.parametrize("ids", [["T1", "T1"], ["T1", None]])

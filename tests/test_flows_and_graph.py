@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -67,6 +68,30 @@ def test_hints_are_scored_and_ties_refused(spark):
     ]
 
 
+def test_mentions_among_overlapping_and_self_overlapping_terms_equal_brute_force(spark):
+    draw = random.Random(1)
+    terms = sorted({"".join(draw.choices("aab가", k=draw.randint(3, 5))) for _ in range(9)})
+    stages, expected = {"".join(draw.choices("aab가", k=40)) for _ in range(200)}, []
+    for stage in stages:
+        taken, first = set(), {}
+        for term in sorted(terms, key=lambda term: (-len(term), term)):
+            start = stage.find(term)
+            while start >= 0:
+                if taken.isdisjoint(span := range(start, start + len(term))):
+                    taken.update(span)
+                    first.setdefault(term, start)
+                start = stage.find(term, span.stop)
+        expected += [(stage, number, term) for number, term in enumerate(sorted(first, key=first.get), start=1)]
+    assert rows(mined(spark, terms, *stages).mentions().drop("technology_id")) == sorted(expected)
+
+
+def test_a_stage_with_400_000_occurrences_takes_seconds(spark):
+    started = time.monotonic()
+    mentions = mined(spark, ["aaa", "qel", "end"], "qel " * 200_000 + "a" * 200_000 + " end").mentions()
+    assert rows(mentions, "mention_number", "matched_term") == [(1, "qel"), (2, "aaa"), (3, "end")]
+    assert time.monotonic() - started < 60
+
+
 def test_reach_follows_a_long_cycle_with_shortcuts_in_few_steps(spark, monkeypatch):
     edges = [*((n, n + 1) for n in range(1, 400)), (400, 1), (3, 250), (260, 100), (401, 1)]
     relations, technologies = graph_tables(spark, 402, edges)
@@ -79,9 +104,15 @@ def test_reach_follows_a_long_cycle_with_shortcuts_in_few_steps(spark, monkeypat
     assert rows(reach) == sorted(expected) and len(steps) < 25
 
 
-@pytest.mark.parametrize("remnant", [0, 60])
-def test_clusters_equal_brute_force(spark, monkeypatch, remnant):
-    monkeypatch.setattr(graph, "MAX_REMNANT_LINKS", remnant)
+def test_reach_is_the_same_when_a_node_that_all_origins_reach_is_split(spark, monkeypatch):
+    monkeypatch.setattr(graph, "ORIGINS_PER_LANE", 4)
+    edges = [*((n, 21) for n in range(1, 21)), (21, 22), (21, 23)]
+    relations, technologies = graph_tables(spark, 23, edges)
+    expected = [(f"T{start}", f"T{n}", hops) for start in range(1, 24) for n, hops in distances(start, edges).items()]
+    assert rows(graph.downstream_reach(relations, technologies, technologies)) == sorted(expected)
+
+
+def test_clusters_equal_brute_force(spark):
     draw = random.Random(2)
     edges = [*((n, n + 1) for n in range(1, 60)), *((draw.randint(61, 200), draw.randint(61, 200)) for _ in range(80))]
     both_ways = [*edges, *((b, a) for a, b in edges)]

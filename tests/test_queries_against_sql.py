@@ -1,5 +1,6 @@
 """Every query with a fixed result equals its statement in DuckDB SQL, and has a plan that can scale."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
@@ -7,7 +8,7 @@ import pytest
 
 from lorelake.queries.catalog import all_queries
 from tests.awkward import RECORDS, write_tables
-from tests.helpers import plan_of, settings
+from tests.helpers import AS_IF_LARGE, plan_of, recorded_plans, settings
 from tests.oracle import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -17,18 +18,23 @@ STATEMENTS = {
 FIXED = [name for name, sql in STATEMENTS.items() if sql]
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(spark, name: str, data_dir: str) -> str:
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], data_dir))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+    return plan_of(result)
 
 
 def check_selected(request, spark, data_dir: str) -> dict[str, Future]:
-    """Check the queries of all selected tests side by side; on small data each keeps one core busy at most."""
+    """Check the queries of all selected tests side by side; on small data each keeps one core busy at most.
+
+    No plan may compare all pairs of rows or call Python row by row, neither the last nor that of a stored step.
+    """
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+    with recorded_plans() as plans, ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(check, spark, name, data_dir) for name in names}
+    plans += [outcome.result() for outcome in outcomes.values() if not outcome.exception()]
+    assert not [plan for plan in plans if re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)]
+    return outcomes
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +48,17 @@ def on_edge_cases(request, spark, tmp_path_factory):
         return check_selected(request, spark, write_tables(tmp_path_factory.mktemp("awkward")))
 
 
+@pytest.fixture(scope="module")
+def with_large_plans(request, spark, tiny):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "3"}):
+        return check_selected(request, spark, tiny.data_dir)
+
+
+@pytest.mark.parametrize("name", FIXED)
+def test_plans_for_large_input(with_large_plans, name):
+    with_large_plans[name].result()
+
+
 @pytest.mark.parametrize("name", FIXED)
 def test_generated_data(on_generated_data, name):
     on_generated_data[name].result()
@@ -59,6 +76,8 @@ def test_totals_exist_without_any_rows(spark, tmp_path, name):
 
 def test_only_open_ended_queries_lack_a_statement():
     assert QUERIES.keys() - FIXED == {
+        "ask_and_record",
+        "conform_chunks",
         "embed_chunks",
         "generate_answers",
         "latency_percentiles_approx",

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lorelake.errors import GateError
-from lorelake.operators import answers, embeddings, grounding, learning, ranking, search
+from lorelake.operators import answers, embeddings, grounding, learning, postings, ranking, search, vector_index
 from lorelake.plans import models, retrieval
 from lorelake.queries import retrieval as queries
-from lorelake.queries.retrieval_sql import FILTERED_SEARCH
+from lorelake.queries.retrieval_sql import FILTERED_SEARCH, TEXT_SEARCH
 from lorelake.storage.store import TableStore, scratch_store
 from tests.helpers import column_table, hit, plan_of, rows, table, values, vector
 from tests.oracle import assert_same_rows, run_sql
@@ -21,10 +21,30 @@ def test_a_batch_too_large_to_broadcast_gets_the_same_hits(spark, tiny, monkeypa
     monkeypatch.setattr(ranking, "MAX_BROADCAST_QUESTIONS", 10)
     monkeypatch.setattr(ranking, "QUESTIONS_PER_TILE", 150)
     monkeypatch.setattr(ranking, "CHUNKS_PER_TILE", 25)
+    assert_same_rows(queries.text_search(spark, tiny.data_dir).toArrow(), run_sql(TEXT_SEARCH, tiny.data_dir))
     assert_same_rows(queries.filtered_search(spark, tiny.data_dir).toArrow(), run_sql(FILTERED_SEARCH, tiny.data_dir))
 
 
-def test_a_stored_vector_index_finds_the_neighbours_in_a_fraction_of_the_cells(spark, small, store):
+def test_a_token_in_every_chunk_counts_but_brings_no_question_to_every_chunk(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_QUESTIONS", 10)
+    monkeypatch.setattr(postings, "ROWS_PER_CELL", 20)
+    texts = [f"the word{n}" for n in range(3_000)]
+    chunks = column_table(spark, "knowledge_chunks", content=texts)
+    questions = column_table(spark, "probe_questions", question=texts)
+    hits = rows(search.text_search(questions, chunks, k=2).filter("question_id > 1").drop("score"))
+    assert hits == [(n, *found) for n in range(2, 3_001) for found in ((1, f"C{n}"), (2, "C1"))]
+
+    corpus = search.tokenized(chunks)
+    asked = search.question_terms(questions.select("question_id", "question"), corpus)
+    askers, holders = (Counter(values(side, "cell")) for side in postings.cells_by_token(asked, corpus, 2))
+    assert sum(askers[cell] * holders[cell] for cell in askers) < 60 * len(texts)
+
+
+@pytest.mark.parametrize("cells_per_region", [1024, 12])
+def test_a_stored_vector_index_finds_the_neighbours_in_a_fraction_of_the_cells(
+    spark, small, store, monkeypatch, cells_per_region
+):
+    monkeypatch.setattr(vector_index, "CELLS_PER_REGION", cells_per_region)
     retrieval.store_vector_index(store, small.knowledge_chunks)
     index = retrieval.open_vector_index(TableStore(spark, store.root))
     found = rows(index.search(small.probe_questions))
@@ -109,18 +129,18 @@ def test_an_index_that_embeds_its_chunks_embeds_questions_alike(spark, store, tm
     column_table(spark, "knowledge_chunks", content=contents).write.json(str(tmp_path / "chunks"))
     assert retrieval.index_chunks(store, str(tmp_path / "chunks"), embed=True) == {"indexed": 3, "refused": 0}
     questions = column_table(spark, "probe_questions", question=["Sensor queue?", "Raw lake storage"])
-    hits = search.vector_search(retrieval.questions_for(store, questions), store.read(retrieval.DOCUMENTS), k=1)
+    asked, indexed = retrieval.questions_for(store, questions), store.read(retrieval.DOCUMENTS)
+    hits = search.vector_search(asked, indexed, k=1, dimensions=store.marks["dimensions"])
     assert rows(hits, "question_id", "chunk_id") == [(1, "C3"), (2, "C1")]
 
 
-def test_hashed_embeddings_find_a_chunk_from_half_of_its_words(small):
+def test_the_shipped_embeddings_find_a_chunk_from_half_of_its_words(spark, small):
     corpus = small.knowledge_chunks.filter(F.length("content") > 100)
-    weights = embeddings.word_weights(corpus, "content")
+    weights = embeddings.word_weights(small.knowledge_chunks, "content")
     half = F.array_join(F.filter(F.split("content", " "), lambda _, index: index % 2 == 0), " ")
-    whole, partial = (
-        np.array([found for _, found in rows(embeddings.hashed_embeddings(texts, "chunk_id", "content", weights, 128))])
-        for texts in (corpus, corpus.withColumn("content", half))
-    )
+    shipped = queries.embed_chunks(spark, small.data_dir).join(corpus, "chunk_id", "semi")
+    halves = embeddings.hashed_embeddings(corpus.withColumn("content", half), "chunk_id", "content", weights)
+    whole, partial = (np.array([found for _, found in rows(vectors)]) for vectors in (shipped, halves))
     assert np.mean((partial @ whole.T).argmax(axis=1) == np.arange(len(whole))) > 0.9
 
 
@@ -164,6 +184,19 @@ def test_extractive_answers_quote_the_closest_retrieved_sentence(spark):
     ]
 
 
+def test_sharing_only_function_words_grounds_no_answer(spark):
+    chunks = column_table(spark, "knowledge_chunks", content=["Qel is the store for a shop."])
+    asks = column_table(spark, "ask_log", question=["Who invented the marathon?", "A soup?"], hits=[[hit("C1")]] * 2)
+    refused = (False, answers.NO_EVIDENCE_ANSWER, [])
+    assert rows(answers.extractive_answers(asks, chunks)) == [("r1", *refused), ("r2", *refused)]
+
+
+def test_a_rare_shared_word_outweighs_a_longer_common_one(spark):
+    chunks = column_table(spark, "knowledge_chunks", content=["Dashboards load. Qel runs.", *["Dashboards."] * 9])
+    asks = column_table(spark, "ask_log", question=["Qel dashboards?"], hits=[[hit("C1")]])
+    assert values(answers.extractive_answers(asks, chunks, sentences=1), "answer") == ["Qel runs. [C1]"]
+
+
 def test_generated_answers_cite_nothing_that_was_not_retrieved(spark, tiny):
     retrieved = dict(rows(tiny.ask_log, "request_id", "hits.chunk_id"))
     generated = rows(queries.generate_answers(spark, tiny.data_dir))

@@ -5,17 +5,19 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lorelake.operators.components import connected_components
 from lorelake.operators.increments import not_yet_stored
-from lorelake.operators.joins import lookup
+from lorelake.operators.joins import lookup, thinned
 from lorelake.operators.ordinals import with_position, with_position_in_group, with_stable_id
 from lorelake.operators.quality import partition_spread
 from lorelake.operators.requests import distinct_requests
-from lorelake.operators.sizing import broadcast_limit, estimated_bytes
+from lorelake.operators.sizing import estimated_bytes
 from lorelake.operators.substrings import find_terms, nested_pairs
-from lorelake.schemas import schema
+from lorelake.schemas import LONG, schema
 from lorelake.sources.inline import inline_table
 from lorelake.storage.scratch import materialize
-from tests.helpers import plan_of, rows, settings, values
+from lorelake.storage.store import Partitioned
+from tests.helpers import plan_of, recorded_plans, rows, settings, values
 
 
 def texts(spark, name, items):
@@ -43,11 +45,38 @@ def test_a_few_rows_thin_out_a_large_dimension_before_its_shuffle(spark):
 
 
 def test_a_dimension_that_only_looks_small_in_its_files_is_not_broadcast(spark):
-    compressed = materialize(spark.range(20_000).selectExpr("id", "repeat(string(id), 1000) AS text"))
-    assert estimated_bytes(compressed) <= broadcast_limit(spark)
+    compressed = materialize(spark.range(20_000, numPartitions=1).selectExpr("id", "repeat('x', 5000) AS text"))
+    assert estimated_bytes(compressed) < 250_000
     assert "SortMergeJoin" in plan_of(lookup(spark.range(3), compressed, "id"))
 
 
+def test_a_lookup_computes_costly_rows_once(spark, as_if_large):
+    produced = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            produced.add(len(batch))
+            yield batch
+
+    assert lookup(spark.range(100).mapInArrow(counted, "id long"), spark.range(50), "id", "inner").count() == 50
+    assert produced.value == 100
+
+
+def test_thinning_keeps_all_wanted_rows_and_few_others_without_shuffling_them(spark, as_if_large):
+    kept = thinned(spark.range(200_000, numPartitions=5), ["id"], spark.range(0, 200_000, 20))
+    assert set(range(0, 200_000, 20)) <= set(values(kept, "id")) and kept.count() < 10_020
+    assert partition_spread(kept).first().partitions == 5
+
+
+def test_components_of_a_long_path_and_a_hub_take_few_steps(spark):
+    path = random.Random(1).sample(range(2_000), 2_000)
+    links = [*zip(path, path[1:]), *((9_000, n) for n in range(5_000, 6_000)), (7_000, 7_000), (None, 8_000)]
+    with recorded_plans() as steps:
+        found = connected_components(inline_table(spark, links, schema(("a", LONG), ("b", LONG))))
+    assert rows(found) == [(n, 0) for n in range(1, 2_000)] + [(n, 5_000) for n in [*range(5_001, 6_000), 9_000]]
+    assert len(steps) < 45
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ids_are_gapless_in_code_point_order_however_rows_are_partitioned(spark, as_if_large, partitions):
     names = [*(f"n{n}" for n in range(10_050)), "🙂", "\uffee", "Z"]
@@ -95,11 +124,12 @@ def test_nested_pairs_look_both_ways(spark):
     assert rows(pairs) == [("big grid x", "grid"), ("hub", "hub"), ("hub", "hubs")]
 
 
-def test_a_load_is_compared_only_with_the_stored_rows_of_its_dates(tiny):
+def test_a_load_is_compared_only_with_the_stored_rows_of_its_dates(tiny, store):
     requests = distinct_requests(tiny.ask_log, "request_date")
+    store.commit({"requests": Partitioned(requests, "request_date")})
     batch = requests.filter(F.col("request_date") == requests.first().request_date)
-    unseen = not_yet_stored(batch, [materialize(requests)], "request_id", "request_date")
-    assert "EqualTo(request_date" in plan_of(unseen) and unseen.isEmpty()
+    unseen = not_yet_stored(batch, store, ["requests"], "request_id", "request_date")
+    assert sum(store.root in path for path in unseen.inputFiles()) == 1 and unseen.isEmpty()
 
 
 def test_request_figures_read_no_text_and_one_field_of_the_hits(tiny):

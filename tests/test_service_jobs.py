@@ -1,20 +1,24 @@
 """Requests, conversations and the report. All chat turns and feedback are made up for the tests."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lorelake.errors import GateError
+from lorelake.operators.conversations import latest_scores
 from lorelake.operators.grounding import guard_terms
 from lorelake.operators.layers import technology_explorer
 from lorelake.operators.mart import technology_detail
+from lorelake.operators.requests import interaction_facts
 from lorelake.operators.snapshots import SUMMARY_HEADERS
-from lorelake.plans import conversations, reporting, requests
-from lorelake.plans.views import create_views
+from lorelake.plans import conversations, mart_load, reporting, requests
+from lorelake.plans.views import create_views, publish_to_catalog
+from lorelake.queries import reporting_sql, requests_sql
 from lorelake.queries.reporting import merge_layer_mapping
-from lorelake.queries.reporting_sql import EXPORT_BI_SNAPSHOT
+from lorelake.queries.sql_text import using
 from lorelake.sources.csv_documents import company_use_cases
 from lorelake.storage.store import TableStore
 from tests.helpers import DAY, at, column_table, hit, rows, table, values
@@ -103,8 +107,9 @@ def test_conversations_are_stored_once_and_fetched_by_session(spark, store):
 
 
 def test_a_snapshot_in_many_parts_keeps_its_order_and_headers(tiny, tmp_path, as_if_large):
-    snapshot = reporting.export_snapshot(str(tmp_path), reporting.ReportInputs.of(tiny), tiny.feedback_log)
-    assert_same_rows(reporting.snapshot_records(snapshot).toArrow(), run_sql(EXPORT_BI_SNAPSHOT, tiny.data_dir))
+    snapshot = reporting.export_snapshot(str(tmp_path), reporting.ReportInputs.of(tiny))
+    expected = run_sql(reporting_sql.EXPORT_BI_SNAPSHOT, tiny.data_dir)
+    assert_same_rows(reporting.snapshot_records(snapshot).toArrow(), expected)
 
     def parts(name):
         found = sorted(Path(*snapshot.paths(name)).glob("*.csv"))
@@ -127,12 +132,49 @@ def test_merging_summaries_again_changes_nothing_and_needs_a_target(tiny, store)
 
 
 def test_the_report_is_not_refreshed_without_a_layer_mapping(spark, tiny, store):
-    inputs = reporting.ReportInputs(
-        *(tiny.mart_technology, tiny.mart_relation, table(spark, "layer_sheet"), table(spark, "knowledge_chunks")),
-        *(company_use_cases(tiny.workspace_files), tiny.ask_log),
-    )
+    unmapped = {"layer_sheet": table(spark, "layer_sheet"), "chunks": table(spark, "knowledge_chunks")}
     with pytest.raises(GateError, match="layer"):
-        reporting.refresh_tables(store, inputs)
+        reporting.refresh_tables(store, replace(reporting.ReportInputs.of(tiny), **unmapped))
+
+
+def test_the_refreshed_detail_view_has_keys_and_feedback(spark, tiny, store):
+    reporting.refresh_tables(store, reporting.ReportInputs.of(tiny))
+    expected = run_sql(requests_sql.REQUEST_DETAIL, tiny.data_dir)
+    assert_same_rows(spark.table("vw_report_request_detail").toArrow(), expected)
+
+
+def test_published_views_equal_the_queries_that_they_mirror(spark, tiny, store):
+    mart_load.adopt_mart(store, tiny)
+    mart_load.complete_mart(store, tiny)
+    publish_to_catalog(store, "mirrored")
+    requests.record_requests(store, tiny.ask_log, tiny.mart_technology)
+    conversations.store_conversations(store, feedback_log=tiny.feedback_log)
+    store.commit(append={"fact_ai_interaction": interaction_facts(tiny.ask_log, latest_scores(store.read("feedback")))})
+
+    recorded = f"SELECT * FROM ask_log SEMI JOIN ({requests_sql.RECORD_REQUESTS}) USING (request_id)"
+    expected = {
+        "technology_overview": reporting_sql.TECHNOLOGY_OVERVIEW,
+        "interaction_summary": requests_sql.DAILY_INTERACTION_SUMMARY,
+        "request_detail": using(requests_sql.REQUEST_DETAIL, kept=recorded, ask_log="FROM kept"),
+        "daily_request_summary": using(requests_sql.DAILY_REQUEST_SUMMARY, kept=recorded, ask_log="FROM kept"),
+    }
+    for view, sql in expected.items():
+        assert_same_rows(spark.newSession().table(f"mirrored.vw_{view}").toArrow(), run_sql(sql, tiny.data_dir))
+
+
+def test_the_stored_session_table_has_one_flat_row_per_session(spark, tiny, store):
+    def stored():
+        return spark.read.parquet(*store.paths(conversations.SESSIONS))
+
+    conversations.upsert_sessions(store, tiny.ask_log)
+    once = rows(stored())
+    conversations.upsert_sessions(store, tiny.ask_log)
+    assert rows(stored()) == once and len(once) == len({row[0] for row in once}) == store.rows(conversations.SESSIONS)
+    assert {kind for _, kind in stored().dtypes} == {"string", "timestamp"}
+
+    before = set(store.paths(conversations.SESSIONS))
+    conversations.upsert_sessions(store, table(spark, "ask_log", {}))
+    assert len(before) == 8 and len(before - set(store.paths(conversations.SESSIONS))) == 1
 
 
 def test_explorer_and_detail_can_be_sliced(spark, tiny):

@@ -1,4 +1,5 @@
 import itertools
+import json
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -11,9 +12,9 @@ from lorelake.session import concurrently
 from lorelake.sources.inline import inline_table
 from lorelake.sources.jdbc import Warehouse
 from lorelake.sources.lake import query_files
-from lorelake.storage import store as store_module
+from lorelake.storage.manifest import write_manifest
 from lorelake.storage.scratch import scratch_path, scratch_scope, shared_folder
-from lorelake.storage.store import TableStore
+from lorelake.storage.store import Partitioned, TableStore
 from tests.helpers import rows, values
 
 
@@ -65,14 +66,24 @@ def test_an_append_must_keep_the_schema(spark, store):
         store.commit(append={"a": spark.range(1).toDF("other")})
 
 
-def test_many_appends_are_folded_into_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TABLE", 4)
-    for n in range(7):
-        store.commit(
-            append={"all": spark.range(n, n + 1), "set": spark.range(1)}, combiners={"set": lambda r: r.distinct()}
-        )
-    assert values(store.read("all"), "id") == list(range(7)) and store.rows("all") == 7
-    assert len(store.paths("all")) <= 4 and store.rows("set") <= 4
+def test_the_manifest_keeps_thirty_appends_in_their_order(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), "csv")
+    for n in range(30):
+        store.commit(append={"keys": spark.range(n * n, (n + 1) ** 2, numPartitions=2)})
+        write_manifest(store)
+    output = json.loads((tmp_path / "manifest.json").read_text())["outputs"]["keys"]
+    keys = [int(line) for part in output["files"] for line in (tmp_path / part).read_text().splitlines()[1:]]
+    assert keys == list(range(900)) and (output["header"], output["records"]) == (["id"], 900)
+
+
+def test_partitions_are_read_and_replaced_one_by_one(spark, store):
+    store.commit(append={"a": Partitioned(spark.range(9), "id % 3")})
+    untouched = store.paths("a", ["0"])
+    store.commit(append={"a": Partitioned(spark.range(10, 11), "id % 3", replacing=["1", "2"])})
+    assert values(spark.read.parquet(*store.paths("a")), "id") == [0, 3, 6, 10] and store.rows("a") == 4
+    assert store.paths("a", ["0"]) == untouched and store.read_present("a", partitions=["2"]) == []
+    with pytest.raises(ValueError, match="isn't partitioned by"):
+        store.commit(append={"a": spark.range(1)})
 
 
 @pytest.mark.parametrize("file_format", ["csv", "quoted_csv", "jsonl", "orc"])

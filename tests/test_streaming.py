@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lorelake.operators.conversations import accepted_feedback, feedback_pairs
+from lorelake.operators.mart import catalogue_size
 from lorelake.operators.requests import distinct_requests
+from lorelake.operators.snapshots import SUMMARY_HEADERS
 from lorelake.plans import conversations as conversation_jobs
 from lorelake.plans import reporting
 from lorelake.plans.ingest import ingest
@@ -16,6 +18,7 @@ from lorelake.plans.relation_load import RELATIONS
 from lorelake.plans.requests import BRIDGE, FACTS, REJECTED
 from lorelake.queries import conversations_sql, reporting_sql, requests_sql
 from lorelake.sources.bronze import stream_bronze
+from lorelake.storage.manifest import read_manifest
 from lorelake.storage.store import TableStore
 from lorelake.streaming import bronze, conversations, requests
 from lorelake.streaming.runner import stream_table
@@ -69,21 +72,6 @@ def test_daily_summary(tiny, replay):
     matches(summary, f"SELECT * EXCLUDE (avg_feedback_score) FROM ({requests_sql.DAILY_REQUEST_SUMMARY})", tiny)
 
 
-def test_the_watermarked_summary_counts_late_rows_up_to_its_limit(spark, feed):
-    counts = {}
-
-    def job(store, asks):
-        writer = requests.watermarked_daily_summary(asks, "5 days").writeStream.outputMode("update")
-        writer = writer.foreachBatch(
-            lambda batch, _: counts.update(rows(batch, F.day("request_date"), "request_count"))
-        )
-        return writer.trigger(availableNow=True).start(checkpointLocation=store.root)
-
-    for days in ([10], [10, 7, 0]):
-        feed(job, ask_log=column_table(spark, "ask_log", requested_at=[at(days=day) for day in days]))
-    assert counts == {11: 1, 8: 1}
-
-
 def test_a_stream_refuses_progress_that_is_older_than_its_tables(spark, store, feed):
     store.commit(marks={"sessions": 3})
     with pytest.raises(StreamingQueryException, match="older than its tables"):
@@ -94,7 +82,12 @@ def test_the_snapshot_is_refreshed_only_by_new_requests(tiny, feed, replay):
     job = partial(requests.snapshot_stream, technologies=tiny.mart_technology)
     store = replay(job, "ask_log")
     (figures,) = run_sql(reporting_sql.REQUEST_FIGURES, tiny.data_dir).to_pylist()
-    assert rows(store.read(reporting.SUMMARY_FILE)) == [tuple(map(str, figures.values()))]
+    ((technologies, categories),) = rows(catalogue_size(tiny.mart_technology))
+    summary = (technologies, categories, 0, 0, 0, 0, *figures.values())
+    assert rows(store.read(reporting.SUMMARY_FILE)) == [tuple(map(str, summary))]
+    assert tuple(read_manifest(store)[reporting.SUMMARY_FILE]["header"]) == SUMMARY_HEADERS
+    detail = rows(reporting.snapshot_records(store).filter(F.col("file_name") == reporting.DETAIL_FILE))
+    assert all(text.startswith(f"{number},") for _, number, text in detail)
     assert store.read(reporting.DETAIL_FILE).count() == store.marks["synced_requests"] == figures["ai_requests"]
     grounded = store.read(reporting.GROUNDED_FILE).toDF("technology_id", "technology_name", "grounded_request_count")
     matches(grounded, f"SELECT COLUMNS(*)::VARCHAR FROM ({requests_sql.GROUNDED_REQUESTS_BY_TECHNOLOGY})", tiny)
@@ -162,9 +155,11 @@ def test_claims_are_counted_once_around_a_crash(spark, store, tmp_path, monkeypa
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
         broken.setattr(store, "commit", crashing_commit)
         catch_up()
-    arrive(DAY, "qel", " ")
-    catch_up()
-    seen = rows(bronze.read_claims(store), "name_key", "first_ingest_date", F.day("last_ingest_date"), "delivered_rows")
+    for _ in range(2):
+        arrive(DAY, "qel", " ")
+        catch_up()
+    stored = spark.read.parquet(*store.paths(bronze.CLAIMS))
+    seen = rows(stored, "name_key", "first_ingest_date", F.day("last_ingest_date"), "delivered_rows")
     assert seen == [("qel", DAY, 9, 3)]
 
 
