@@ -172,24 +172,26 @@ def _block_count(similarity: Similarity, among: Column | None = None) -> Column:
 
 def _undecided(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members of the neighbourhoods that still hold several components, and their sets."""
-    members = materialize(_in_several_components(members, "leader"))
-    return members, materialize(sets.join(members.select("node", "component").distinct(), "node"))
+    divided = members.groupBy("leader").agg((F.min("component") < F.max("component")).alias("divided"))
+    members = materialize(lookup(members, materialize(divided.filter("divided")), "leader", "semi"))
+    return members, materialize(lookup(sets, members.select("node", "component").distinct(), "node", "inner"))
 
 
 def _within_reach(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share enough shingles with all other components together to be linked to one.
+    """The nodes that can still be linked to another component, because few of their shingles are private.
 
-    This takes linear time, and clears away the many documents that merely have a passage in common.
+    A shingle is private if all nodes of one component have it and no other node does. This takes
+    linear time, and clears away the many documents that merely have a passage in common.
     """
-    held = sets.select("node", "n_shingles", "component", F.explode("shingles").alias("shingle"))
-    counts = _in_several_components(held, "shingle").groupBy("node", "n_shingles").count()
-    return counts.filter(similarity.reached(F.col("count"), F.col("n_shingles")))
-
-
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` another component has too."""
-    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
-    return lookup(rows, materialize(spread.filter("several")), key, "semi", rows)
+    held = sets.select("component", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.min("component").alias("component"), F.max("component").alias("last"), F.count("*").alias("nodes")
+    )
+    confined = holders.filter("component = last").groupBy("component", "nodes").agg(F.count("*").alias("private"))
+    sizes = sets.groupBy("component").agg(F.count("*").alias("nodes"))
+    private = materialize(confined.join(sizes, ["component", "nodes"]))
+    nodes = lookup(sets.select("node", "component", "n_shingles"), private, "component")
+    return nodes.filter(similarity.reached(F.col("n_shingles") - F.zeroifnull("private"), F.col("n_shingles")))
 
 
 def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
