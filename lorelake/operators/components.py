@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators.joins import lookup
+from lorelake.operators.sizing import shuffle_partitions, task_count
 from lorelake.storage.scratch import materialize, materialize_measured
 
 
@@ -13,20 +14,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every node takes its smallest neighbour as its parent. In one step, the link to a parent moves up
     to the grandparent and any other link to the parents of its ends, until only stars are left (Liu
     and Tarjan, 2019). Paths so shrink by a factor per step. A hub's links are never gathered, and
-    each step is stored in the shared folder. Links with a null end and loops are ignored.
+    each step is stored in the shared folder. Links are mostly far fewer than the rows that the session's
+    shuffles are sized for, so the steps take as many tasks as their own size calls for, and at least one
+    per core. Links with a null end and loops are ignored.
     """
-    edges, unsettled = _stored(links.toDF("one", "other").dropna().withColumn("moved", F.lit(True)))
+    given = links.toDF("one", "other").dropna().withColumn("moved", F.lit(True))
+    edges, unsettled = _stored(given, shuffle_partitions(links.sparkSession))
     while unsettled:
-        parents = materialize(edges.groupBy("node").agg(F.min("lower").alias("parent")))
+        tasks = task_count(edges)
+        parents = materialize(edges.groupBy("node").agg(F.min("lower").alias("parent")).coalesce(tasks))
         ends = lookup(edges, parents, "node", "inner")
         ends = lookup(ends, parents.toDF("lower", "above"), "lower", keys_from=edges)
-        edges, unsettled = _stored(
-            ends.selectExpr(
-                "if(lower = parent, node, parent) AS one",
-                "coalesce(above, lower) AS other",
-                "lower != parent OR above IS NOT NULL AS moved",
-            )
+        moved = ends.selectExpr(
+            "if(lower = parent, node, parent) AS one",
+            "coalesce(above, lower) AS other",
+            "lower != parent OR above IS NOT NULL AS moved",
         )
+        edges, unsettled = _stored(moved, tasks)
     return edges.toDF("node", "component")
 
 
@@ -36,10 +40,11 @@ def with_component(frame: DataFrame, node: str, components: DataFrame, name: str
     return found.withColumn(name, F.coalesce("_component", node)).drop("_component")
 
 
-def _stored(links: DataFrame) -> tuple[DataFrame, int]:
+def _stored(links: DataFrame, tasks: int) -> tuple[DataFrame, int]:
     """The distinct links, each from its larger end, and how many of them have just moved."""
     oriented = links.filter("one != other").groupBy(
         F.greatest("one", "other").alias("node"), F.least("one", "other").alias("lower")
     )
-    edges, seen = materialize_measured(oriented.agg(F.max("moved").alias("moved")), moved=F.count_if("moved"))
+    distinct = oriented.agg(F.max("moved").alias("moved")).coalesce(tasks)
+    edges, seen = materialize_measured(distinct, moved=F.count_if("moved"))
     return edges.drop("moved"), seen["moved"]
