@@ -158,9 +158,10 @@ REPORT_FROM_MART = using(
     repaired=RELATION_REPAIR_LOAD,
     verdicts=RECONCILE_OUT_OF_DOMAIN,
     corrected=f"""
-    SELECT logged.* REPLACE (verdicts.citation_flag AS citation_flag,
-                             if(in_domain, technology_ids, []) AS technology_ids)
+    SELECT logged.* REPLACE (verdicts.citation_flag AS citation_flag)
     FROM ({DISTINCT_REQUESTS}) logged JOIN verdicts USING (request_id)""",
+    on_topic="SELECT ask_log.* FROM ask_log JOIN verdicts USING (request_id) WHERE in_domain",
+    ask_log="SELECT * FROM on_topic",
     mart_relation="SELECT * FROM repaired",
 )
 
