@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_VOCABULARY_BYTES = 32 << 20
 
-_REMEMBERED_PIECES = 170_000
+_REMEMBERED_PIECES = 600_000
 _REMEMBERED_PIECE_BYTES = 48
 _TOKENS_PER_FEED = 4096
 
@@ -77,7 +77,7 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
-        ids = array("i", [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)).tobytes()
+        ids = (array("i", [self._ranks[data]]) if data in self._ranks else self._transducer.encode(data)).tobytes()
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         if len(data) <= _REMEMBERED_PIECE_BYTES:

@@ -8,14 +8,18 @@ where tokens end, and drop the guesses that put two tokens side by side that wou
 import base64
 import marshal
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from os.path import commonprefix
+from array import array
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
 _Tokens = tuple[int, ...]
 # A guess: the tokens that it has finished but not yet emitted, and the bytes of the one it is in.
 _Guess = tuple[_Tokens, bytes]
+# Where a transition leads, and what it emits.
+_Step = tuple[int, _Tokens]
+
+START = 0
 
 _REPLACEMENT = "\ufffd".encode()
 # The last format without back references, in which equal values have equal bytes.
@@ -64,49 +68,59 @@ class Transducer:
     ``max_transitions`` the table starts afresh, which bounds memory and changes no output.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_transitions: int = 500_000):
+    def __init__(self, vocabulary: Vocabulary, max_transitions: int = 700_000):
         self._parts, self._max_transitions = vocabulary.parts, max_transitions
         self._merged = {pair: rank for rank, pair in self._parts.items()}
         self._tokens = {text: rank for text, rank in vocabulary.ranks.items() if len(text) == 1 or rank in self._parts}
         self._prefixes = {text[:end] for text in self._tokens for end in range(2, len(text) + 1)}
+        self._transitions: dict[int, _Step] = {}
         self._forget()
 
-    def encode(self, data: Iterable[int]) -> Iterator[int]:
-        """The tokens of a stream of bytes, each as soon as it is certain. Read one stream at a time."""
-        state = 0
+    def feed(self, data: bytes, state: int = START) -> tuple[int, list[int]]:
+        """The state after some more bytes, and the tokens that they make certain. Only the newest state is valid."""
+        emitted, known = [], self._transitions.get
         for byte in data:
-            state, certain = self._transitions.get(state << 8 | byte) or self._determinise(state, byte)
-            if certain:
-                yield from certain
-        yield from marshal.loads(self._endings[state])
+            state, certain = known(state << 8 | byte) or self._determinise(state, byte)
+            emitted += certain
+        return state, emitted
+
+    def encode(self, data: bytes, state: int = START) -> array:
+        """The remaining tokens of an input that ends with these bytes."""
+        state, emitted = self.feed(data, state)
+        tokens = array("i", emitted)
+        tokens.frombytes(self._endings[state])
+        return tokens
 
     def _forget(self) -> None:
         """Leave only the start state. States are kept serialised, which takes a fifth of the memory."""
-        self._transitions: dict[int, tuple[int, _Tokens]] = {}
-        self._outputs: dict[_Tokens, _Tokens] = {}
+        self._transitions.clear()
+        self._steps: dict[_Step, _Step] = {}
         self._numbers: dict[bytes, int] = {}
-        self._guesses, self._endings = [marshal.dumps([])], [marshal.dumps(())]
+        self._guesses, self._endings = [marshal.dumps([])], [b""]
 
-    def _determinise(self, state: int, byte: int) -> tuple[int, _Tokens]:
+    def _determinise(self, state: int, byte: int) -> _Step:
         """Each guess takes the byte into its token if it can, and a new guess starts a token with it."""
         symbol, before = bytes([byte]), marshal.loads(self._guesses[state])
         guesses = [(held, longer) for held, partial in before if (longer := partial + symbol) in self._prefixes]
-        guesses.append((marshal.loads(self._endings[state]), symbol))
-        certain = guesses[0][0] and commonprefix([held for held, _ in guesses])
+        guesses.append((tuple(array("i", self._endings[state])), symbol))
+        certain = guesses[0][0]
+        for held, _ in guesses:
+            while held[: len(certain)] != certain:
+                certain = certain[:-1]
         if certain:
             guesses = [(held[len(certain) :], partial) for held, partial in guesses]
         if len(self._transitions) >= self._max_transitions:
             self._forget()
             return self._number(guesses), certain
-        step = self._transitions[state << 8 | byte] = self._number(guesses), self._outputs.setdefault(certain, certain)
-        return step
+        step = self._number(guesses), certain
+        return self._transitions.setdefault(state << 8 | byte, self._steps.setdefault(step, step))
 
     def _number(self, guesses: list[_Guess]) -> int:
         stored = marshal.dumps(guesses, _PLAIN_MARSHAL)
         number = self._numbers.setdefault(stored, len(self._guesses))
         if number == len(self._guesses):
             self._guesses.append(stored)
-            self._endings.append(marshal.dumps(self._ending(guesses)))
+            self._endings.append(array("i", self._ending(guesses)).tobytes())
         return number
 
     def _ending(self, guesses: list[_Guess]) -> _Tokens:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from lorelake.llm.bpe import SPLIT_PATTERN, decode_tokens, encode_texts, tokenizer_file
 from lorelake.llm.queries import VOCABULARY
-from lorelake.llm.transducer import StreamDecoder, Transducer, Vocabulary
+from lorelake.llm.transducer import START, StreamDecoder, Transducer, Vocabulary
 from tests.helpers import rows, values
 from tests.llm.corpus import documents, frame, prose, with_clashes
 
@@ -53,11 +53,12 @@ def test_the_transducer_equals_merging_one_by_one_even_with_a_tiny_table(seed):
 
 def test_tokens_come_out_a_bounded_distance_behind_the_input(vocabulary, spellings):
     for data in (b"a" * 20_000, prose(1, 3_000).replace(" ", "").encode()):
-        stream, emitted = iter(data), 0
-        for token in Transducer(vocabulary).encode(stream):
-            emitted += len(spellings[token])
-            assert len(data) - stream.__length_hint__() - emitted < 40
-        assert emitted == len(data)
+        transducer, state, emitted = Transducer(vocabulary), START, 0
+        for read in range(1, len(data) + 1):
+            state, tokens = transducer.feed(data[read - 1 : read], state)
+            emitted += sum(len(spellings[token]) for token in tokens)
+            assert read - emitted < 40
+        assert b"".join(spellings[token] for token in transducer.encode(b"", state)) == data[emitted:]
 
 
 def test_vocabularies_that_no_training_gives_are_refused():
