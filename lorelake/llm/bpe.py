@@ -6,10 +6,12 @@ Nothing is shuffled. The vocabulary is broadcast once, and each Python worker gr
 
 import functools
 import os
-from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_VOCABULARY_BYTES = 32 << 20
 
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_PIECE_BYTES = 48
+# Pieces of one length go through the transducer side by side, if there are enough of them.
+_FEWEST_ABREAST = 8
+_BYTES_ABREAST = 1 << 17
 _TOKENS_PER_FEED = 4096
+_IDS = pa.list_(pa.int32())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -69,41 +73,44 @@ def decode_tokens(docs: DataFrame, ranks_path: str, ids: str = "token_ids") -> D
     return with_fields(docs, F.struct(decode(or_empty_list(ids)).alias("decoded")))
 
 
-class _Pieces(dict):
-    """The packed ids of recently seen pieces; others are sent through the transducer."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._ranks, self._transducer = vocabulary.ranks, Transducer(vocabulary)
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = (array("i", [self._ranks[data]]) if data in self._ranks else self._transducer.encode(data)).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(data) <= _REMEMBERED_PIECE_BYTES:
-            self[piece] = ids
-        return ids
-
-
 class _Codec:
     """What is broadcast. The tables that derive from it are built in the worker, on first use."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str):
-        self._vocabulary, self._pattern = vocabulary, regex.compile(pattern)
+        self._vocabulary, self._whole, self._pattern = vocabulary, vocabulary.unmergeable(), regex.compile(pattern)
         require(not self._pattern.groups, "the split pattern must not have capturing groups")
 
     @functools.cached_property
-    def _pieces(self) -> _Pieces:
-        return _Pieces(self._vocabulary)
+    def _transducer(self) -> Transducer:
+        return Transducer(self._vocabulary)
 
     @functools.cached_property
     def _spellings(self) -> np.ndarray:
         return self._vocabulary.spellings()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of, split = self._pieces.__getitem__, self._pattern.findall
-        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
-        return list_array(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+        """Each distinct piece of the texts is encoded once."""
+        split = [pa.array(self._pattern.findall(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        order = pc.binary_length(pieces.dictionary).to_numpy().argsort()
+        encoded = pa.chunked_array(self._encode_pieces(pieces.dictionary.take(order)), _IDS).combine_chunks()
+        ids = encoded.take(order.argsort()[pieces.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
+
+    def _encode_pieces(self, pieces: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of pieces that are sorted by length."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        is_whole = pc.is_in(pieces, pa.array(list(self._whole), pa.binary())).to_numpy(zero_copy_only=False)
+        kinds = np.stack([lengths, lengths.cumsum() // _BYTES_ABREAST, is_whole])
+        for first, last in pairwise([*np.flatnonzero(np.diff(kinds, prepend=-1).any(axis=0)), len(pieces)]):
+            alike = pieces[first:last].to_numpy(zero_copy_only=False)
+            if is_whole[first]:
+                yield pa.array([[self._whole[piece]] for piece in alike], _IDS)
+            elif len(alike) < _FEWEST_ABREAST:
+                yield pa.array(map(self._transducer.encode, alike), _IDS)
+            else:
+                rows = np.frombuffer(b"".join(alike), np.uint8).reshape(len(alike), -1)
+                yield list_array(*self._transducer.encode_rows(rows))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         bounds, decoder, texts = lists.offsets.to_numpy(), StreamDecoder(self._spellings), []

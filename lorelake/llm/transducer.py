@@ -16,8 +16,6 @@ import numpy as np
 _Tokens = tuple[int, ...]
 # A guess: the tokens that it has finished but not yet emitted, and the bytes of the one it is in.
 _Guess = tuple[_Tokens, bytes]
-# Where a transition leads, and what it emits.
-_Step = tuple[int, _Tokens]
 
 START = 0
 
@@ -42,6 +40,10 @@ class Vocabulary:
         """From the lines of a ``.tiktoken`` file: a token in base 64, and its rank."""
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, map(str.split, lines))})
 
+    def unmergeable(self) -> dict[bytes, int]:
+        """The tokens that no merges lead to, and that therefore stand only for a whole piece."""
+        return {token: rank for token, rank in self.ranks.items() if len(token) > 1 and rank not in self.parts}
+
     def spellings(self) -> np.ndarray:
         """The bytes of each rank. Unused ranks, and one more at the end, spell U+FFFD."""
         table = np.full(max(self.ranks.values()) + 2, _REPLACEMENT, object)
@@ -64,65 +66,107 @@ class Transducer:
     """The guessing transducer, made deterministic as its transitions are first needed.
 
     A state is the set of guesses that are still open. A token is emitted once all of them agree on
-    it, which takes a lookahead bounded by the vocabulary, so time is linear in the input. Beyond
-    ``max_transitions`` the table starts afresh, which bounds memory and changes no output.
+    it, which takes a lookahead bounded by the vocabulary, so time is linear in the input.
+
+    Memory is bounded without changing any output. Transitions lie in a hash table of fixed size,
+    where a new one takes the slot of an old one, and beyond ``max_states`` everything starts afresh.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_transitions: int = 700_000):
-        self._parts, self._max_transitions = vocabulary.parts, max_transitions
+    def __init__(self, vocabulary: Vocabulary, max_states: int = 200_000, table_bits: int = 21):
+        self._parts, self._max_states, self._shift = vocabulary.parts, max_states, 32 - table_bits
         self._merged = {pair: rank for rank, pair in self._parts.items()}
         self._tokens = {text: rank for text, rank in vocabulary.ranks.items() if len(text) == 1 or rank in self._parts}
         self._prefixes = {text[:end] for text in self._tokens for end in range(2, len(text) + 1)}
-        self._transitions: dict[int, _Step] = {}
+        # Per slot: the state and byte, the next state, and where its output is.
+        self._table = np.empty((1 << table_bits, 3), np.int32)
         self._forget()
 
     def feed(self, data: bytes, state: int = START) -> tuple[int, list[int]]:
         """The state after some more bytes, and the tokens that they make certain. Only the newest state is valid."""
-        emitted, known = [], self._transitions.get
+        emitted = []
         for byte in data:
-            state, certain = known(state << 8 | byte) or self._determinise(state, byte)
-            emitted += certain
+            if self._is_full():
+                (state,) = self._forget(state)
+            key = state << 8 | byte
+            known, state, output = self._table[self._slot(key)].tolist()
+            if known != key:
+                state, output = self._determinise(key)
+            emitted += self._output(output)
         return state, emitted
 
-    def encode(self, data: bytes, state: int = START) -> array:
+    def encode(self, data: bytes, state: int = START) -> list[int]:
         """The remaining tokens of an input that ends with these bytes."""
         state, emitted = self.feed(data, state)
-        tokens = array("i", emitted)
-        tokens.frombytes(self._endings[state])
-        return tokens
-
-    def _forget(self) -> None:
-        """Leave only the start state. States are kept serialised, which takes a fifth of the memory."""
-        self._transitions.clear()
-        self._steps: dict[_Step, _Step] = {}
-        self._numbers: dict[bytes, int] = {}
-        self._guesses, self._endings = [marshal.dumps([])], [b""]
-
-    def _determinise(self, state: int, byte: int) -> _Step:
+        return [*emitted, *self._output(self._endings[state])]
+
+    def encode_rows(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the rows of a matrix of bytes side by side; return all tokens, and how many each row has."""
+        if self._is_full():
+            self._forget()
+        states, outputs = np.full(len(inputs), START), np.empty((len(inputs), inputs.shape[1] + 1), np.int32)
+        for column, symbols in enumerate(inputs.T):
+            keys = states.astype(np.int64) << 8 | symbols
+            steps = self._table.take(self._slot(keys), axis=0)
+            if len(unknown := np.flatnonzero(steps[:, 0] != keys)):
+                wanted, places = np.unique(keys[unknown], return_inverse=True)
+                steps[unknown, 1:] = np.array(list(map(self._determinise, wanted.tolist())))[places]
+            states, outputs[:, column] = steps[:, 1], steps[:, 2]
+        outputs[:, -1] = np.asarray(self._endings)[states]
+
+        stored, starts = np.asarray(self._outputs), outputs[outputs > 0]
+        counts = stored[starts]
+        tokens = stored[np.repeat(starts + 1 + counts - counts.cumsum(), counts) + np.arange(counts.sum())]
+        return tokens, stored[outputs].sum(axis=1)
+
+    def _slot(self, key):
+        return (key * 0x9E3779B1 & 0xFFFFFFFF) >> self._shift
+
+    def _is_full(self) -> bool:
+        return max(len(self._guesses), len(self._outputs) // 32) > self._max_states
+
+    def _forget(self, *kept: int) -> list[int]:
+        """Drop all transitions and all states but these; return their new numbers."""
+        guesses = [marshal.loads(self._guesses[state]) for state in kept]
+        self._table[:, 0] = -1
+        # Each output is its length and its tokens. States are kept serialised, in a fifth of the memory.
+        self._outputs, self._endings = array("i", [0]), array("i", [0])
+        self._guesses = [marshal.dumps([], _PLAIN_MARSHAL)]
+        self._numbers = {self._guesses[START]: START}
+        return list(map(self._number, guesses))
+
+    def _determinise(self, key: int) -> tuple[int, int]:
         """Each guess takes the byte into its token if it can, and a new guess starts a token with it."""
-        symbol, before = bytes([byte]), marshal.loads(self._guesses[state])
+        state, symbol = key >> 8, bytes([key & 0xFF])
+        before = marshal.loads(self._guesses[state])
         guesses = [(held, longer) for held, partial in before if (longer := partial + symbol) in self._prefixes]
-        guesses.append((tuple(array("i", self._endings[state])), symbol))
+        guesses.append((tuple(self._output(self._endings[state])), symbol))
         certain = guesses[0][0]
         for held, _ in guesses:
             while held[: len(certain)] != certain:
                 certain = certain[:-1]
         if certain:
             guesses = [(held[len(certain) :], partial) for held, partial in guesses]
-        if len(self._transitions) >= self._max_transitions:
-            self._forget()
-            return self._number(guesses), certain
-        step = self._number(guesses), certain
-        return self._transitions.setdefault(state << 8 | byte, self._steps.setdefault(step, step))
+        step = self._number(guesses), self._stored(certain)
+        self._table[self._slot(key)] = key, *step
+        return step
 
     def _number(self, guesses: list[_Guess]) -> int:
-        stored = marshal.dumps(guesses, _PLAIN_MARSHAL)
-        number = self._numbers.setdefault(stored, len(self._guesses))
+        serialised = marshal.dumps(guesses, _PLAIN_MARSHAL)
+        number = self._numbers.setdefault(serialised, len(self._guesses))
         if number == len(self._guesses):
-            self._guesses.append(stored)
-            self._endings.append(array("i", self._ending(guesses)).tobytes())
+            self._guesses.append(serialised)
+            self._endings.append(self._stored(self._ending(guesses)))
         return number
 
+    def _stored(self, tokens: _Tokens) -> int:
+        if not tokens:
+            return 0
+        self._outputs.extend((len(tokens), *tokens))
+        return len(self._outputs) - len(tokens) - 1
+
+    def _output(self, place: int) -> array:
+        return self._outputs[place + 1 : place + 1 + self._outputs[place]]
+
     def _ending(self, guesses: list[_Guess]) -> _Tokens:
         """What is left to emit if the input ends here, which exactly one guess survives."""
         for held, partial in guesses:

@@ -1,6 +1,8 @@
+import base64
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -45,10 +47,13 @@ def test_the_transducer_equals_merging_one_by_one_even_with_a_tiny_table(seed):
         if left + right not in ranks and merged_one_by_one(ranks, left + right) == [ranks[left], ranks[right]]:
             ranks[left + right] = len(ranks)
             tokens.append(left + right)
-    transducer = Transducer(Vocabulary(ranks), max_transitions=draw.choice([7, 10_000]))
+    transducer = Transducer(Vocabulary(ranks), max_states=draw.choice([7, 10_000]), table_bits=draw.choice([3, 12]))
     for _ in range(100):
         data = b"".join(draw.choices(tokens, k=draw.randint(0, 6)))[:80]
-        assert list(transducer.encode(data)) == merged_one_by_one(ranks, data)
+        assert transducer.encode(data) == merged_one_by_one(ranks, data)
+    abreast = [b"".join(draw.choices(tokens, k=12))[:12] for _ in range(100)]
+    ids, counts = transducer.encode_rows(np.array(list(map(list, abreast)), np.uint8))
+    assert list(map(list, np.split(ids, counts.cumsum()[:-1]))) == [merged_one_by_one(ranks, row) for row in abreast]
 
 
 def test_tokens_come_out_a_bounded_distance_behind_the_input(vocabulary, spellings):
@@ -83,13 +88,20 @@ def test_a_character_appears_with_its_last_byte(vocabulary, spellings):
 
 
 def test_tables_are_encoded_as_the_library_does_and_decode_to_themselves(spark, tiny, library):
-    texts = [None, "", " ", "it's  \n\n 12345 <|endoftext|>", "\x1c \x85\xa0\x00﻿ x", "한국어 😀 नमस्ते", "same", "same"]
+    texts = [None, "", " ", "it's  \n\n 12345 <|endoftext|>", "\x1c \x85\xa0\x00\ufeff x", "한국어 😀 नमस्ते"] * 2
     texts += ["ab" * 5_000, " " * 3_000 + "x", prose(1, 300_000), *values(tiny.as_stored("documents"), "text")]
     encoded = encode_texts(with_clashes(documents(spark, texts)), tokenizer_file(VOCABULARY), decode_again=True)
     expected = [(at, library.encode_ordinary(text or ""), text or "") for at, text in enumerate(texts)]
     assert rows(encoded, "doc_id", "token_ids", "decoded") == expected
 
 
+def test_a_token_that_no_merge_leads_to_stands_only_for_a_whole_piece(spark, tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(t).decode()} {n}\n" for n, t in enumerate(tokens)))
+    encoded = encode_texts(documents(spark, ["", "abc", "abcd"]), str(tmp_path / "ranks"))
+    assert rows(encoded, "doc_id", "token_ids") == [(0, []), (1, [256]), (2, list(b"abcd"))]
+
+
 def test_stored_ids_decode_whatever_they_hold(spark, library):
     lists = [None, [], library.encode_ordinary("añ😀"), [None, -5, 10**6], library.encode_ordinary("🦩")[:-1]]
     decoded = decode_tokens(frame(spark, "n int, token_ids array<int>", enumerate(lists)), tokenizer_file(VOCABULARY))
