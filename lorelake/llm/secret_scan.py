@@ -27,6 +27,7 @@ HEX_STRING = "[0-9a-f]{16,}"
 TOKEN = "[A-Za-z0-9+/_-]{20,}"
 
 KINDS = ("assign", "access", "hex", "random")
+MASK = "[SECRET]"
 
 # The p-values at which the bar may be set. Below the lowest, no token counts as random.
 BARS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1)
@@ -46,7 +47,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, text: str
 
 
 def redact_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.05, text: str = "text", mask: str = "[SECRET]"
+    docs: DataFrame, false_discovery_rate: float = 0.05, text: str = "text", mask: str = MASK
 ) -> DataFrame:
     """Put ``mask`` in place of all that :func:`find_secrets` finds; overlapping findings share one.
 

@@ -79,8 +79,10 @@ def test_every_kind_of_faulty_link_is_reported(spark):
     }
     calls = [(None, turn, name, *rest) for name, ((turn, *rest), _) in cases.items()]
     calls += [(None, 1, "fine", "trip", '{"city":"Oslo"}', []), (None, 1, "twice", "free", "[]", [])]
-    results = [(None, name, None) for name in [*cases, "fine"] if name != "lost"] + [(None, "twice", "x"), (2, "lost", "")]
-    expected = [(None, name, problems) for name, (_, problems) in sorted(cases.items())] + [(2, "lost", ["orphan_result"])]
+    results = [(None, name, None) for name in [*cases, "fine"] if name != "lost"]
+    results += [(None, "twice", "x"), (2, "lost", "")]
+    expected = [(None, name, problems) for name, (_, problems) in sorted(cases.items())]
+    expected += [(2, "lost", ["orphan_result"])]
     assert rows(linked(spark, calls, results), "conv_id", "call_id", "problems") == expected
 
 
@@ -104,7 +106,8 @@ def test_a_conversation_is_written_in_order_as_canonical_json_without_python(spa
 
     def exchange(call_id, name, arguments, content):
         call = {"id": call_id, "type": "function", "function": {"name": name, "arguments": arguments}}
-        return {"role": "assistant", "tool_calls": [call]}, {"role": "tool", "tool_call_id": call_id, "content": content}
+        result = {"role": "tool", "tool_call_id": call_id, "content": content}
+        return {"role": "assistant", "tool_calls": [call]}, result
 
     expected = [
         {"role": "user", "content": 'Plan "it"\n😀'},

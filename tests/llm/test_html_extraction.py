@@ -23,9 +23,9 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(3
         f"<article><header><h1>Title</h1><p>By A. N. Other</header><div class=x>{BODY}</div><aside>{NOISE}</aside>",
         f"<main><div><h1>Title</h1>{BODY}</div><ol id=commentList>{f'<li><article><p>{NOISE}</article>' * 20}</ol>",
         f"<div class=a>{MENU}</div><div class=b><h1>Title</h1>{BODY}</div><div class=c>All rights reserved.</div>",
-        f"<div class=a><h1>Title</h1><div class=b>{BODY}</div><div class=c><p>Buy now, pay later!<p>Really.</div></div>",
+        f"<div class=a><h1>Title</h1><div class=b>{BODY}</div><div class=c><p>Buy now, pay later!<p>Really.</div>",
         f"<table><tr><td>{MENU}<td class=t><b>Title</b><br>{ONE}<br>{TWO}<br><br>{THREE}<td>Weather: fine</table>",
-        f"<form><div class='wrap has-sidebar'><div class=post><h1>Title</h1>{BODY}<form>{NOISE}</form></div></div></form>",
+        f"<form><div class='wrap has-sidebar'><div class=post><h1>Title</h1>{BODY}<form>{NOISE}</form></div></form>",
         f"<header><h1>Site</h1></header><h2>Title</h2>{BODY}<p hidden>{NOISE}<div class=cookieBar>{NOISE}</div>",
     ],
     ids=["semantic", "byline", "comments", "unnamed", "nested", "table", "framed", "bare"],
@@ -35,7 +35,7 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_short_parts_of_an_article_share_in_its_paragraphs():
-    page = f"<div><p>{ONE}</p><h2>Next</h2><ul><li>a<li>b</ul><p><a href=x>link</a></p></div><div id=z><h2>Not</h2></div>"
+    page = f"<div><p>{ONE}</p><h2>Next</h2><ul><li>a<li>b</ul><p><a href=x>link</a></p></div><div id=z><h2>Not</h2>"
     assert main_text(page) == f"{ONE} Next a b link"
 
 
