@@ -29,8 +29,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mask, and count ``n_chars`` anew. Every document stays, and null texts stay null."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask secrets, and count ``n_chars`` anew there. All other documents, null ones too, stay as they are."""
+    n_chars = F.when(F.col("text").contains(secret_scan.MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return secret_scan.redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
