@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, unsettled = _stored(given, shuffle_partitions(links.sparkSession))
     while unsettled:
         tasks = task_count(edges)
-        parents = materialize(edges.groupBy("node").agg(F.min("lower").alias("parent")).coalesce(tasks))
+        parents = edges.groupBy("node").agg(F.min("lower").alias("parent")).coalesce(tasks)
         ends = lookup(edges, parents, "node", "inner")
         ends = lookup(ends, parents.toDF("lower", "above"), "lower", keys_from=edges)
         moved = ends.selectExpr(

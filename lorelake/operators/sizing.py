@@ -5,7 +5,6 @@ a derived frame first if it may well be small.
 """
 
 import re
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,9 @@ _BYTES_PER_BUSY_TASK = 4 << 20
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 _READING_STEPS = {"Project", "Filter", "Union", "Relation", "LocalRelation", "LogicalRDD", "Range"}
 
-_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+# Decoded sizes by plan and estimate, since a job often looks into one dimension under several names.
+_measured: dict[tuple[int, int], int] = {}
+_MAX_MEASURED = 10_000
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -60,9 +61,12 @@ def within_broadcast_limit(frame: DataFrame) -> bool:
         return False
     if estimate <= _TINY_BYTES and all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema):
         return True
-    if frame not in _measured:
-        _measured[frame] = frame.agg(decoded_bytes(frame)).collect()[0][0]
-    return _measured[frame] <= MAX_BROADCAST_BYTES
+    key = frame.semanticHash(), estimate
+    if (size := _measured.get(key)) is None:
+        if len(_measured) >= _MAX_MEASURED:
+            _measured.clear()
+        size = _measured[key] = frame.agg(decoded_bytes(frame)).collect()[0][0]
+    return size <= MAX_BROADCAST_BYTES
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -45,7 +45,8 @@ def ask_and_record(
     """
     if embedder:
         vectors = model_embeddings(questions, "question_id", "question", embedder)
-        questions = questions.drop("question_vector").join(vectors.toDF("question_id", "question_vector"), "question_id")
+        vectors = vectors.withColumnRenamed("vector", "question_vector")
+        questions = questions.drop("question_vector").join(vectors, "question_id")
     terms = guard_terms(technologies, aliases)
     retrieved = materialize(guarded_retrieval(questions, chunks, terms, k, threshold, dimensions))
     request_id = F.concat_ws(":", F.lit(batch), "question_id").alias("request_id")
