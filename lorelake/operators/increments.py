@@ -9,7 +9,7 @@ from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.sizing import shuffle_partitions
 from lorelake.storage.scratch import materialize_measured
-from lorelake.storage.store import Partitioned, Snapshot
+from lorelake.storage.store import Partitioned, Snapshot, partition_value
 
 
 def key_buckets(store: Snapshot, table: str, *key: str) -> str:
@@ -22,7 +22,7 @@ def key_buckets(store: Snapshot, table: str, *key: str) -> str:
 
 def with_partitions(batch: DataFrame, by: str) -> tuple[DataFrame, set[str]]:
     """The batch, stored for repeated reading, and the partitions that its rows fall into."""
-    batch, seen = materialize_measured(batch, touched=F.expr(f"collect_set(string({by}))"))
+    batch, seen = materialize_measured(batch, touched=F.collect_set(partition_value(by)))
     return batch, set(seen["touched"])
 
 

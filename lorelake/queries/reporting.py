@@ -124,6 +124,7 @@ def publish_mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     mart_load.adopt_mart(store, tables)
     mart_load.complete_mart(store, tables)
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{scratch_path(spark, 'schema')}'")
     publish_to_catalog(store, schema)
     before = seen("before")
     requests.record_requests(store, tables.ask_log, tables.mart_technology)

@@ -193,7 +193,7 @@ class TableStore(Snapshot):
         folder = f"{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows, measures, columns, observation = change.rows, _measures(change.rows), [], Observation()
         if change.by:
-            rows = rows.withColumn(_PARTITION, F.expr(f"string({change.by})")).hint("rebalance", _PARTITION)
+            rows = rows.withColumn(_PARTITION, partition_value(change.by)).hint("rebalance", _PARTITION)
             measures, columns = [*measures, F.collect_set(_PARTITION).alias("values")], [_PARTITION]
         FORMATS[file_format].writer(rows.observe(observation, *measures)).save(
             f"{self.root}/{folder}", partitionBy=columns or None
@@ -229,6 +229,11 @@ def scratch_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_path(spark, label))
 
 
+def partition_value(by: str) -> Column:
+    """The name of a row's partition. Null has one too, so that its folder is never overlooked."""
+    return F.expr(f"coalesce(string({by}), 'none')")
+
+
 def _measures(rows: DataFrame) -> list[Column]:
     key = F.col(rows.columns[0]) if rows.dtypes[0][1] == "bigint" else F.lit(None).cast("bigint")
     return [F.count("*").alias("rows"), F.max(key).alias("last_key")]

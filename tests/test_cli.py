@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from lorelake.cli import JOBS, main
@@ -29,6 +31,17 @@ def test_jobs_build_on_one_mart(spark, tiny, tmp_path, capsys):
     assert f"{TableStore(spark, str(tmp_path)).rows('fact_ai_request')}|" in capsys.readouterr().out
 
 
+def test_asked_questions_reach_the_published_views_and_the_report(spark, tiny, tmp_path):
+    mart = f"{tmp_path}/mart"
+    assert run(f"adopt-mart --data {tiny.data_dir} --mart {mart} --complete") == 0
+    assert run(f"publish --mart {mart} --schema asked") == 0
+    assert run(f"ask --data {tiny.data_dir} --mart {mart} --batch first") == 0
+    assert run(f"compact --store {mart} --tables fact_ai_request") == 0
+    assert run(f"export-snapshot --data {tiny.data_dir} --mart {mart} --out {tmp_path}/report") == 0
+    detail = json.loads((tmp_path / "report/manifest.json").read_text())["outputs"]["AIRequestDetail.csv"]
+    assert detail["records"] == spark.newSession().table("asked.vw_request_detail").count() > 0
+
+
 def test_failing_audits_all_leave_their_report(spark, tiny, tmp_path, capsys):
     assert run(f"audit --data {tiny.data_dir} --reports {tmp_path}") == 1
     failures = capsys.readouterr().err

@@ -76,6 +76,11 @@ def test_the_manifest_keeps_thirty_appends_in_their_order(spark, tmp_path):
     assert keys == list(range(900)) and (output["header"], output["records"]) == (["id"], 900)
 
 
+def test_rows_without_a_partition_value_are_kept(spark, store):
+    store.commit({"a": Partitioned(spark.range(2), "nullif(id, 0)")})
+    assert values(store.read("a"), "id") == [0, 1]
+
+
 def test_partitions_are_read_and_replaced_one_by_one(spark, store):
     store.commit(append={"a": Partitioned(spark.range(9), "id % 3")})
     untouched = store.paths("a", ["0"])
