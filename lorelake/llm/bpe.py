@@ -22,6 +22,7 @@ from lorelake.functions.arrays import or_empty_list
 from lorelake.functions.text import or_empty
 from lorelake.llm.batches import in_slices, list_array, record_array
 from lorelake.llm.columns import with_fields
+from lorelake.llm.pieces import split_texts
 from lorelake.llm.transducer import StreamDecoder, Transducer, Vocabulary
 from lorelake.storage.files import FileSystem
 
@@ -90,7 +91,7 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each distinct piece of the texts is encoded once."""
-        split = [pa.array(self._pattern.findall(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
+        split = [pa.array(pieces, pa.binary()) for pieces in split_texts(texts, self._pattern)]
         pieces = pa.concat_arrays(split).dictionary_encode()
         order = pc.binary_length(pieces.dictionary).to_numpy().argsort()
         encoded = pa.chunked_array(self._encode_pieces(pieces.dictionary.take(order)), _IDS).combine_chunks()

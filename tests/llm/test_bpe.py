@@ -3,12 +3,15 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lorelake.llm.bpe import SPLIT_PATTERN, decode_tokens, encode_texts, tokenizer_file
+from lorelake.llm.pieces import split_texts
 from lorelake.llm.queries import VOCABULARY
 from lorelake.llm.transducer import START, StreamDecoder, Transducer, Vocabulary
 from tests.helpers import rows, values
@@ -87,8 +90,18 @@ def test_a_character_appears_with_its_last_byte(vocabulary, spellings):
     assert [decoder.feed([vocabulary.ranks[bytes([byte])]]) for byte in "😀é".encode()] == ["", "", "", "😀", "", "é"]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{M}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=single, special_tokens={})
+    (matched,) = split_texts(pa.array([characters]), regex.compile(kind))
+    assert set(matched) == set(matcher.decode(matcher.encode_ordinary(characters)))
+
+
 def test_tables_are_encoded_as_the_library_does_and_decode_to_themselves(spark, tiny, library):
     texts = [None, "", " ", "it's  \n\n 12345 <|endoftext|>", "\x1c \x85\xa0\x00\ufeff x", "한국어 😀 नमस्ते"] * 2
+    texts += ["a\u088f's \U000323b0'll 1\U00011de0't"]
     texts += ["ab" * 5_000, " " * 3_000 + "x", prose(1, 300_000), *values(tiny.as_stored("documents"), "text")]
     encoded = encode_texts(with_clashes(documents(spark, texts)), tokenizer_file(VOCABULARY), decode_again=True)
     expected = [(at, library.encode_ordinary(text or ""), text or "") for at, text in enumerate(texts)]
