@@ -4,11 +4,15 @@ An article's paragraphs share a root-to-leaf tag path, and that path gathers far
 punctuation than those of menus and teasers. So both are summed per path and set against its number
 of blocks. These ratios are smoothed over related paths, which lets a headline or a list share in
 the paragraphs around it, then fused into one score, and cut at a share of the page's best.
+
+Reader comments and notices are prose too, and may be longer than the article. So a path's text
+counts for less if it lies in a list of signed records, far from the headline, or before it.
 """
 
 import math
 import re
-from itertools import groupby
+from collections import defaultdict
+from itertools import groupby, pairwise
 from operator import attrgetter
 
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from lorelake.functions.text import or_empty
 from lorelake.llm.batches import in_slices
 from lorelake.llm.columns import with_fields
-from lorelake.llm.tag_paths import HEADINGS, PROSE, Page, parse
+from lorelake.llm.tag_paths import ARTICLE_WORDS, HEADINGS, PROSE, Page, TagPath, parse
 
 # Marks that end or divide a sentence in Latin, Arabic, Indic and East Asian writing.
 PUNCTUATION = ".,;:!?،؟।。、，；：！？"
@@ -32,6 +36,11 @@ OUT_OF_ARTICLE = 0.02
 BESIDE_HEADED_ARTICLE = 0.01
 BESIDE_ARTICLE = 0.2
 
+# What text counts for in a record, before the headline, and per container that parts it from the headline.
+IN_RECORD = 0.05
+BEFORE_HEADLINE = 0.1
+PER_STEP_FROM_HEADLINE = 0.6
+
 # A headline is short by nature, and needs only this part of the threshold.
 HEADLINE_ALLOWANCE = 0.05
 MAX_LINK_SHARE = 0.6
@@ -69,13 +78,23 @@ def _content_paths(page: Page, threshold: float) -> list[bool]:
 
     # Dividing by the root of the block count favours both much text and long blocks.
     scales = [weight / math.sqrt(max(len(ids), 1)) for weight, ids in zip(weights, blocks)]
+    own_scores = [length * scale * (1 + count * scale) for length, count, scale in zip(plain, marks, scales)]
+    scales = [scale * near for scale, near in zip(scales, _with_headline(page, own_scores, blocks))]
     length_ratios = _smoothed(page, [total * scale for total, scale in zip(plain, scales)], in_article)
     mark_ratios = _smoothed(page, [total * scale for total, scale in zip(marks, scales)], in_article)
-    fused = [length * (1 + mark) * (weight > 0) for length, mark, weight in zip(length_ratios, mark_ratios, weights)]
+    fused = [length * (1 + mark) * (scale > 0) for length, mark, scale in zip(length_ratios, mark_ratios, scales)]
 
     bar = threshold * max(fused)
     bars = (bar * HEADLINE_ALLOWANCE if path.label.tag == "h1" else bar for path in page.paths)
-    return [score > 0 and score >= least for score, least in zip(fused, bars)]
+    chosen = [score > 0 and score >= least for score, least in zip(fused, bars)]
+
+    # A headline right above the chosen text belongs to it, unless that opens with a heading of its own.
+    for above, first in pairwise([page.paths[0], *(text.path for text in page.texts if text.value.strip())]):
+        if chosen[first.number]:
+            heads = above.label.tag == "h1" and first.label.tag not in HEADINGS
+            chosen[above.number] = heads and scales[above.number] > 0
+            break
+    return chosen
 
 
 def _sums(page: Page) -> tuple[list[int], list[int], list[int], list[set[int]]]:
@@ -110,26 +129,90 @@ def _weights(page: Page, plain: list[int], linked: list[int], in_article: list[b
         return length > 0 and (tags[at] in HEADINGS or linked[at] <= MAX_LINK_SHARE * length)
 
     furniture = _inherited(page, [path.label.furniture and not is_frame(path.number) for path in page.paths])
-    counts = [bool(headlines[at] and in_article[at]) or is_prose(at) and not furniture[at] for at in range(len(tags))]
-    article = [at for at, inside in enumerate(in_article) if inside and counts[at]]
-    beside = BESIDE_HEADED_ARTICLE if any(headlines[at] for at in article) else BESIDE_ARTICLE if article else 1
-    return [counted * (1 if inside else beside) for counted, inside in zip(counts, in_article)]
+    titled = _inherited(page, [tag == "main" or inside for tag, inside in zip(tags, in_article)])
+    counts = [bool(headlines[at] and titled[at]) or is_prose(at) and not furniture[at] for at in range(len(tags))]
+    in_record = _inherited(page, [path.label.record for path in page.paths])
+    body = [at for at, tag in enumerate(tags) if counts[at] and tag not in HEADINGS and not in_record[at]]
+
+    in_headed_article = _inherited(page, [path.label.headed and _is_whole_article(path) for path in page.paths])
+    if any(in_headed_article[at] for at in body):
+        favoured, beside = in_headed_article, BESIDE_HEADED_ARTICLE
+    else:
+        favoured, beside = in_article, BESIDE_ARTICLE if any(in_article[at] for at in body) else 1
+    return [
+        counted * (1 if inside else beside) * (IN_RECORD if listed else 1)
+        for counted, inside, listed in zip(counts, favoured, in_record)
+    ]
+
+
+def _is_whole_article(path: TagPath) -> bool:
+    """A class like ``article-intro`` or ``post-list`` names a part of an article, or several."""
+    return path.label.article and (path.label.tag == "article" or path.label.words <= ARTICLE_WORDS)
+
+
+def _with_headline(page: Page, scores: list[float], blocks: list[set[int]]) -> list[bool]:
+    """Whether a path lies in the smallest element that holds a headline and the best text that goes with it.
+
+    A named article is never cut into. On a page without a headline, all paths pass.
+    """
+    headlines = [path for path in page.paths if path.label.tag == "h1" and scores[path.number]]
+    body = [path for path in page.paths if path.label.tag not in HEADINGS and scores[path.number]]
+    if not headlines or not body:
+        return [True] * len(page.paths)
+
+    # Wrappers around the same text are no step away from the headline.
+    paths_below = _gathered(page, [int(scores[path.number] > 0 and path.label.tag != "h1") for path in page.paths])
+    steps, holders = [0] * len(page.paths), [page.paths[0]]
+    for path in reversed(page.paths[1:]):
+        if path.label.headed:
+            further = steps[path.number] + (0 < paths_below[path.number] < paths_below[path.parent.number])
+            steps[path.parent.number] = max(steps[path.parent.number], further)
+    for path in page.paths[1:]:
+        above = holders[path.parent.number]
+        holders.append(path if path.label.headed and not _is_whole_article(above) else above)
+    start = min(min(blocks[path.number]) for path in headlines)
+
+    def claim(path: TagPath) -> float:
+        holder = holders[path.number]
+        share = PER_STEP_FROM_HEADLINE ** max(steps[holder.number] - (path.parent is holder), 0)
+        return math.sqrt(scores[path.number]) * share * (BEFORE_HEADLINE if max(blocks[path.number]) < start else 1)
+
+    best = holders[max(body, key=claim).number]
+    return _inherited(page, [path is best for path in page.paths])
 
 
 def _smoothed(page: Page, ratios: list[float], in_article: list[bool]) -> list[float]:
     """Each path's best ratio among all paths, each damped by the container borders between the two."""
     smooth, steps = list(ratios), []
     for path in page.paths[1:]:
-        free = path.label.tag in PROSE or in_article[path.parent.number]
-        out = 1 if free else OUT_OF_ARTICLE if path.label.tag == "article" else OUT_OF_CONTAINER
-        steps.append((path.number, path.parent.number, out, 1 if free else INTO_CONTAINER))
+        steps.append((path.number, path.parent.number, *_border(path, in_article[path.parent.number])))
     for child, parent, out, _ in reversed(steps):
         smooth[parent] = max(smooth[parent], smooth[child] * out)
+
+    # Of the named parts of an article, the one with the headline shares in those beside it.
+    parts, best = [path for path in page.paths if path.label.article and not _is_whole_article(path)], defaultdict(int)
+    for part in parts:
+        best[part.parent] = max(best[part.parent], smooth[part.number])
+    for part in parts:
+        smooth[part.number] = best[part.parent] if part.label.headed else smooth[part.number]
+
     for child, parent, _, into in steps:
         smooth[child] = max(smooth[child], smooth[parent] * into)
     return smooth
 
 
+def _border(path: TagPath, in_article: bool) -> tuple[float, float]:
+    """How much of a ratio carries out of a path's last step, and into it.
+
+    Articles within an article are comments on it, by the HTML standard.
+    """
+    if path.label.tag == "article" and path.label.record:
+        return OUT_OF_ARTICLE, OUT_OF_ARTICLE
+    if in_article or path.label.tag in PROSE and not path.label.record:
+        return 1, 1
+    return OUT_OF_ARTICLE if path.label.tag == "article" else OUT_OF_CONTAINER, INTO_CONTAINER
+
+
 def _inherited(page: Page, flags: list[bool]) -> list[bool]:
     """Whether a path or one above it has the flag."""
     for path in page.paths[1:]:

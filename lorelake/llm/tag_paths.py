@@ -28,6 +28,10 @@ FURNITURE_WORDS = set(
 )
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
+# A line that names an author or a date is no longer than this, and doesn't end as a sentence does.
+MAX_BYLINE_LENGTH = 80
+SENTENCE_ENDS = tuple(".!?؟।。！？")
+
 # The open blocks that a start tag ends, besides a paragraph or heading.
 _ENDED_BY = {
     "li": {"li"},
@@ -38,6 +42,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 _BLOCKS = PROSE | CONTAINERS
+_RECORD_TAGS = {"article", "div", "li", "section"}
 _MARKUP = re.compile(
     r"""<!(?=--).*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""", re.S
 )
@@ -48,12 +53,21 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_
 
 
 class Label(NamedTuple):
-    """One step of a tag path: an element, the words of its class, id and role, and what they suggest."""
+    """One step of a tag path: an element, the words of its class, id and role, and what they suggest.
+
+    Two marks tell elements apart that have the same names or none. A ``headed`` one holds a headline
+    and more. A ``record`` is one of several like siblings with a byline each, as comments and teasers are.
+    """
 
     tag: str
     words: frozenset[str] = frozenset()
     furniture: bool = False
     article: bool = False
+    headed: bool = False
+    record: bool = False
+
+
+_PARAGRAPH = Label("p")
 
 
 @dataclass(eq=False, slots=True)
@@ -74,9 +88,37 @@ class Text(NamedTuple):
     in_link: bool
 
 
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An element that is a step of a path. It holds the page's lines from ``first`` up to ``end``."""
+
+    label: Label
+    parent: "_Element | None"
+    first: int
+    end: int = 0
+    has_headline: bool = False
+
+
+@dataclass(slots=True)
+class _Line:
+    """The visible text of one block."""
+
+    block: int
+    is_heading: bool
+    length: int = 0
+    linked: int = 0
+    ends_sentence: bool = False
+
+    def is_byline(self) -> bool:
+        """Whether it could name an author, a date or, as a heading, another page."""
+        if self.is_heading:
+            return 2 * self.linked > self.length
+        return self.length <= MAX_BYLINE_LENGTH and not self.ends_sentence
+
+
 class _Open(NamedTuple):
     tag: str
-    path: TagPath
+    element: _Element
     block_depth: int
     in_link: bool
 
@@ -99,7 +141,7 @@ def parse(html: str) -> Page:
             tree.end(tag)
         else:
             tree.start(tag, content)
-    return tree.page
+    return tree.finish()
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, bool]]:
@@ -119,16 +161,23 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool]]:
 
 class _Tree:
     def __init__(self):
-        self.page, self._block = Page(), 0
-        self._open = [_Open("", self.page.paths[0], 0, False)]
+        self._elements, self._block = [_Element(Label("body"), None, 0)], 0
+        self._open = [_Open("", self._elements[0], 0, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._children: dict[tuple[int, Label], TagPath] = {}
+        self._texts: list[tuple[str, _Element, int, bool]] = []
+        self._lines: list[_Line] = []
 
     def add_text(self, value: str) -> None:
-        """Text directly in a container gets a step of its own, as if it stood in a paragraph."""
         top = self._open[-1]
-        path = top.path if top.path.label.tag in PROSE else self._child(top.path, Label("p"))
-        self.page.texts.append(Text(value, path, self._block, top.in_link))
+        self._texts.append((value, top.element, self._block, top.in_link))
+        if visible := value.strip():
+            if not self._lines or self._lines[-1].block != self._block:
+                self._lines.append(_Line(self._block, top.element.label.tag in HEADINGS))
+            line = self._lines[-1]
+            line.length += len(visible)
+            line.linked += len(visible) * top.in_link
+            line.ends_sentence = visible.endswith(SENTENCE_ENDS)
+            top.element.has_headline |= top.element.label.tag == "h1"
 
     def start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
@@ -138,9 +187,11 @@ class _Tree:
         while is_block and self._ends_with(tag, self._open[self._open[-1].block_depth].tag):
             self._close(self._open[-1].block_depth)
         top, depth, label = self._open[-1], len(self._open), _label(tag, attributes)
-        path = self._child(top.path, label) if is_block or label.furniture else top.path
+        element = top.element
+        if is_block or label.furniture:
+            self._elements.append(element := _Element(label, element, len(self._lines)))
         in_link = top.in_link or tag == "a" and "href" in attributes.lower()
-        self._open.append(_Open(tag, path, depth if is_block else top.block_depth, in_link))
+        self._open.append(_Open(tag, element, depth if is_block else top.block_depth, in_link))
         self._depths[tag].append(depth)
 
     def end(self, tag: str) -> None:
@@ -150,20 +201,50 @@ class _Tree:
         if depths and (tag in _BLOCKS or tag in FURNITURE_TAGS or depths[-1] > self._open[-1].block_depth):
             self._close(depths[-1])
 
+    def finish(self) -> Page:
+        """Merge the elements into paths. Text directly in a container gets a step as if it stood in a paragraph."""
+        self._close(1)
+        page, children, records = Page(), {}, self._records()
+
+        def child(parent: TagPath, label: Label) -> TagPath:
+            if (path := children.get((parent.number, label))) is None:
+                path = children[parent.number, label] = TagPath(len(page.paths), label, parent)
+                page.paths.append(path)
+            return path
+
+        paths = {self._elements[0]: page.paths[0]}
+        for element in self._elements[1:]:
+            headed, record = element.has_headline and element.end - element.first > 1, element in records
+            label = element.label._replace(headed=headed, record=record) if headed or record else element.label
+            paths[element] = child(paths[element.parent], label)
+        for value, element, block, in_link in self._texts:
+            path = paths[element] if element.label.tag in PROSE else child(paths[element], _PARAGRAPH)
+            page.texts.append(Text(value, path, block, in_link))
+        return page
+
+    def _records(self) -> set[_Element]:
+        """The siblings of one tag, if there are several with text and each begins or ends with a byline."""
+
+        def is_signed(element: _Element) -> bool:
+            edges = self._lines[element.first], self._lines[element.end - 1]
+            return edges[0] is not edges[1] and not element.has_headline and any(line.is_byline() for line in edges)
+
+        siblings = defaultdict(list)
+        for element in self._elements:
+            if element.label.tag in _RECORD_TAGS and element.end > element.first:
+                siblings[element.parent, element.label.tag].append(element)
+        return {one for alike in siblings.values() if len(alike) > 1 and all(map(is_signed, alike)) for one in alike}
+
     @staticmethod
     def _ends_with(starting: str, block: str) -> bool:
         return block == "p" or block in HEADINGS or block in _ENDED_BY.get(starting, ())
 
     def _close(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._depths[self._open.pop().tag].pop()
-
-    def _child(self, parent: TagPath, label: Label) -> TagPath:
-        child = self._children.get((parent.number, label))
-        if child is None:
-            child = self._children[parent.number, label] = TagPath(len(self.page.paths), label, parent)
-            self.page.paths.append(child)
-        return child
+            tag, element, *_ = self._open.pop()
+            self._depths[tag].pop()
+            element.end = len(self._lines)
+            self._open[-1].element.has_headline |= element.has_headline
 
 
 def _label(tag: str, attributes: str) -> Label:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from lorelake.llm.html_extraction import extract_main_text, main_text
 from tests.helpers import rows
 from tests.llm.corpus import frame, prose, with_clashes
+from tests.llm.layouts import NAMINGS, page_with_article
 
 PAGES = "page_id bigint, url string, html string"
 ONE, TWO, THREE, NOISE = (f"{prose(n, 20)}, {prose(n + 10, 20)}." for n in range(4))
@@ -34,6 +35,40 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(f"<!DOCTYPE html><html><head><title>No</title></head><body>{page}") == f"Title {ARTICLE}"
 
 
+@pytest.mark.parametrize("naming", NAMINGS)
+def test_comments_teasers_and_notices_go_whatever_they_are_called(naming):
+    pages = [page_with_article(seed, naming) for seed in range(1_000, 1_300)]
+    assert sum(main_text(html) == article for html, article in pages) >= 0.99 * len(pages)
+
+
+def steps(tag):
+    return "".join(f"<{tag}><b>Step</b><p>{text}</p></{tag}>" for text in (TWO, THREE))
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<div class=a><h1>Title</h1><p>{ONE}</p>{steps('div')}</div>", f"{ONE} Step {TWO} Step {THREE}"),
+        (f"<div class=a><h1>Title</h1><p>{ONE}</p><ol>{steps('li')}</ol></div>", f"{ONE} Step {TWO} Step {THREE}"),
+        (f"<article><h1>Title</h1><p>{ONE}<div>{steps('div')}</div></article>", f"{ONE} Step {TWO} Step {THREE}"),
+        (f"<div class=a><h1>Title</h1><div>{steps('div')}</div></div>", f"Step {TWO} Step {THREE}"),
+        (f"<div><div class=post-top><h1>Title</h1><p>In short.</div><div class=post-text>{BODY}</div></div>", None),
+        (f"<div class=a><div class=b><h1>Title</h1></div><div class=c>{BODY}</div></div>", ARTICLE),
+        (f"<div><h1 class=post-title>Title</h1><p>{ONE}</div>", ONE),
+        (f"<main><header><h1>Title</h1></header>{BODY}</main>", ARTICLE),
+        (f"<main><h1>Title</h1><article>{BODY}</article></main>", ARTICLE),
+        (f"<section><h1>Title</h1><p>{ONE}</section><section><h1>Next</h1><p>{TWO}</section>", f"{ONE} Next {TWO}"),
+        (f"<article><div><h1>Title</h1><p>{ONE}<p>{TWO}</div><p>{THREE}</article>", ARTICLE),
+        (f"<div><div><h1>Title</h1><p>{ONE}</div><p>{TWO}<p>{THREE}</div>", ARTICLE),
+        (f"<article><h1>Title</h1>{BODY}<section>{steps('article')}</section></article>", ARTICLE),
+    ],
+    ids="steps list boxed all-steps parts far-title named-title header above sections split lead nested".split(),
+)
+def test_an_article_stays_whole_however_it_is_built(page, text):
+    found = main_text(f"<div class=m>{MENU}</div>{page}<div class=z>All rights reserved.</div>")
+    assert found == f"Title {text or f'In short. {ARTICLE}'}"
+
+
 def test_short_parts_of_an_article_share_in_its_paragraphs():
     page = f"<div><p>{ONE}</p><h2>Next</h2><ul><li>a<li>b</ul><p><a href=x>link</a></p></div><div id=z><h2>Not</h2>"
     assert main_text(page) == f"{ONE} Next a b link"
