@@ -46,6 +46,11 @@ def join_key(value: Column) -> Column:
     return or_empty(F.concat(F.lit("="), value.cast("string")))
 
 
+def stretch(values: Column, first: Column, count: Column) -> Column:
+    """``count`` elements from the zero-based place ``first`` on. In a lambda, ``slice`` copies the whole list first."""
+    return F.transform(F.array_repeat(first, count.cast("int")), lambda start, step: values[start + step])
+
+
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, which replace any of the same name.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lorelake.functions.arrays import let, running_totals
 from lorelake.functions.text import or_empty
-from lorelake.llm.columns import with_fields
+from lorelake.llm.columns import stretch, with_fields
 from lorelake.llm.randomness import chance, encoding_of
 
 # The well-known shapes: a value assigned to a telling name, a cloud access key, and a long hex string.
@@ -143,8 +143,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
     def uncovered(characters: Column) -> Column:
         def between(resume: Column, pause: Column) -> Column:
-            piece = F.slice(characters, (resume + 1).cast("int"), (pause - resume).cast("int"))
-            return F.when(resume <= pause, F.concat_ws("", piece))
+            return F.when(resume <= pause, F.concat_ws("", stretch(characters, resume, pause - resume)))
 
         return F.zip_with(resumes, pauses, between)
 

@@ -103,3 +103,10 @@ def test_redaction_masks_overlapping_findings_once_and_leaves_the_rest(spark):
 
 def test_no_documents_give_no_findings(spark):
     assert rows(find_secrets(documents(spark, []))) == rows(redact_secrets(documents(spark, []))) == []
+
+
+def test_a_long_listing_of_keys_is_masked_whole(spark):
+    # The keys are made up for the test.
+    listing = "".join(f"file {n}: {n:016x}\n" for n in range(30_000))
+    masked = redact_secrets(documents(spark, [listing]), mask="*")
+    assert rows(masked, "text") == [("".join(f"file {n}: *\n" for n in range(30_000)),)]
