@@ -1,11 +1,21 @@
 """Canonical JSON and JSON Schema validation, as column expressions on Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lorelake.functions.arrays import let, or_empty_list, singleton
+from lorelake.functions.arrays import after, let, or_empty_list, running_totals, singleton, text_list
+from lorelake.llm.columns import stretch
+
+# A value with a part of the schema that applies to it, the keyword that led there, and the references followed.
+_NODE = "struct<path: string, value: variant, schema: variant, via: string, followed: array<string>>"
+_LEVEL = "array<struct<path: string, via: string, faults: array<string>, children: int>>"
+_PROGRESS = f"struct<pending: array<{_NODE}>, levels: array<{_LEVEL}>>"
+_VERDICTS = "array<struct<via: string, faults: array<string>>>"
 
-_PROGRESS = "struct<pending: array<struct<path: string, value: variant, schema: variant>>, faults: array<string>>"
+# Spark's parser refuses JSON that is nested more deeply.
+_MAX_DEPTH = 1000
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
@@ -26,77 +36,163 @@ def canonical(json: Column | str) -> Column:
 def violations(json: Column, schema: Column) -> Column:
     """Where a JSON text breaks a JSON Schema, as ``path: keyword``; both may differ from row to row.
 
-    Objects and arrays are followed to any depth, one level per step. The keywords that count are type,
-    enum, required, properties, additionalProperties, items and the bounds on numbers, lengths and items.
+    Values are paired with their subschemas level by level, to any depth, and the verdicts are then
+    folded back up. The keywords that count are type, enum, const, required, properties,
+    additionalProperties, items, prefixItems, uniqueItems, multipleOf, all bounds, allOf, anyOf, oneOf,
+    not, and ``$ref`` within the schema. A reference that leads nowhere is a violation, and one that
+    comes back to itself without a step into the value is followed once. Others, such as pattern, are ignored.
     """
+    nesting = F.least(F.regexp_count(json, F.lit(r"[\[{]")), F.lit(_MAX_DEPTH))
+    passes = F.when(schema.contains("$ref"), nesting + 1).otherwise(1)
+    enough_steps = (F.regexp_count(schema, F.lit(r"\{")) + 2) * passes
+
+    def levels(root: Column) -> Column:
+        start = F.struct(F.array(_node(F.lit("$"), parsed(json), root)), F.array()).cast(_PROGRESS)
+        return _while_pending(start, enough_steps, lambda progress: _next_level(progress, root))["levels"]
+
+    verdicts = F.aggregate(let(F.try_parse_json(schema), levels), F.array().cast(_VERDICTS), _fold_level)
+    return F.sort_array(F.array_distinct(or_empty_list(F.flatten(verdicts["faults"]))))
+
+
+def _while_pending(start: Column, enough_steps: Column, step: Callable[[Column], Column]) -> Column:
+    """Repeat ``step`` until nothing is pending. An idle step still copies the progress, so they are skipped in runs."""
+    run = F.array_repeat(F.lit(0), F.ceil(F.sqrt(enough_steps)).cast("int"))
+
+    def repeated(first: Column, advance: Callable[[Column], Column]) -> Column:
+        return F.aggregate(run, first, lambda now, _: F.when(F.size(now["pending"]) > 0, advance(now)).otherwise(now))
+
+    return repeated(start, lambda progress: repeated(progress, step))
+
+
+def _next_level(progress: Column, root: Column) -> Column:
+    """Note what the pending nodes break by themselves, deepest level first, and go on to their children."""
+
+    def noted(node: Column, children: Column) -> Column:
+        return F.struct(node["path"], node["via"], _faults(node, root), F.size(children))
+
+    def advanced(children: Column) -> Column:
+        level = F.zip_with(progress["pending"], children, noted).cast(_LEVEL)
+        return F.struct(F.flatten(children), F.concat(F.array(level), progress["levels"])).cast(_PROGRESS)
+
+    return let(F.transform(progress["pending"], lambda node: _children(node, root)), advanced)
+
 
-    def descend(progress: Column, _: Column) -> Column:
-        pending = progress["pending"]
-        return F.struct(
-            F.flatten(F.transform(pending, _children)).alias("pending"),
-            F.concat(progress["faults"], F.flatten(F.transform(pending, _faults))).alias("faults"),
-        ).cast(_PROGRESS)
+def _fold_level(below: Column, level: Column) -> Column:
+    """The verdicts on a level's nodes, from those on their children, which lie ``below`` in the same order."""
 
-    root = _node(F.lit("$"), parsed(json), F.try_parse_json(schema))
-    enough_steps = F.array_repeat(F.lit(0), F.regexp_count(schema, F.lit(r"\{")))
-    done = F.aggregate(enough_steps, F.struct(F.array(root), F.array()).cast(_PROGRESS), descend)
-    return F.sort_array(or_empty_list(done["faults"]))
+    def verdict(node: Column, children: Column) -> Column:
+        def passing(via: str) -> Column:
+            clean = F.filter(children, lambda child: (child["via"] == via) & (F.size(child["faults"]) == 0))
+            return F.when(F.array_contains(children["via"], via), F.size(clean))
 
+        broken = {"anyOf": passing("anyOf") == 0, "oneOf": passing("oneOf") != 1, "not": passing("not") > 0}
+        inherited = F.flatten(F.filter(children, lambda child: child["via"] == "allOf")["faults"])
+        return F.struct(node["via"], F.concat(node["faults"], inherited, _named(node, broken)))
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+    def judged(node: Column, end: Column) -> Column:
+        return let(stretch(below, end - node["children"], node["children"]), lambda own: verdict(node, own))
+
+    return F.zip_with(level, running_totals(level["children"]), judged).cast(_VERDICTS)
+
+
+def _node(path: Column, value: Column, schema: Column, via: str = "allOf", followed: Column | None = None) -> Column:
+    return F.struct(path, value, schema, F.lit(via), text_list() if followed is None else followed).cast(_NODE)
 
 
 def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+    return F.try_variant_get(node["schema"], f"$['{name}']", kind)
 
 
-def _children(node: Column) -> Column:
-    """The members or items of a value, each with the part of the schema that applies to it."""
+def _children(node: Column, root: Column) -> Column:
+    """A value's members or items with their subschemas, and the value itself with each further one."""
+    path, value, followed, reference = node["path"], node["value"], node["followed"], _keyword(node, "$ref", "string")
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", "map<string,variant>"), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+        schema = F.coalesce(declared, F.when(~_is_closed(node), _keyword(node, "additionalProperties", "variant")))
+        return _node(F.concat_ws(".", path, entry["key"]), entry["value"], schema)
+
+    def item(element: Column, index: Column) -> Column:
+        declared = F.get(_keyword(node, "prefixItems", "array<variant>"), index)
+        schema = F.coalesce(declared, _keyword(node, "items", "variant"))
+        return _node(F.concat(path, F.lit("["), index.cast("string"), F.lit("]")), element, schema)
+
+    def branches(via: str) -> Column:
+        schemas = _keyword(node, via, "array<variant>")
+        return or_empty_list(F.transform(schemas, lambda schema: _node(path, value, schema, via, followed)))
+
+    members = F.transform(F.map_entries(value.try_cast("map<string,variant>")), member)
+    items = F.transform(value.try_cast("array<variant>"), item)
+    target = F.when(~F.array_contains(followed, reference), _resolved(reference, root))
+    single = F.array(
+        _node(path, value, target, followed=F.array_append(followed, reference)),
+        _node(path, value, _keyword(node, "not", "variant"), "not", followed),
+    )
+    children = F.concat(F.coalesce(members, items, F.array()), *map(branches, ("allOf", "anyOf", "oneOf")), single)
+    return F.filter(children, lambda child: child["schema"].isNotNull() & child["value"].isNotNull())
+
 
-    def item(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items", "variant"))
+def _resolved(reference: Column, root: Column) -> Column:
+    """The part of a schema that a pointer such as ``#/$defs/stop`` names; null if there is none."""
 
-    members = F.transform(F.map_entries(node["value"].try_cast("map<string,variant>")), member)
-    items = F.transform(node["value"].try_cast("array<variant>"), item)
-    return F.filter(F.coalesce(members, items, F.array()), lambda child: child["schema"].isNotNull())
+    def step(part: Column, escaped: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(escaped, "~1", "/"), "~0", "~")
+        member = F.try_element_at(part.try_cast("map<string,variant>"), name)
+        return F.coalesce(member, F.get(part.try_cast("array<variant>"), name.try_cast("int")))
 
+    return F.when(reference.rlike("^#(/|$)"), F.aggregate(after(F.split(reference, "/"), F.lit(1)), root, step))
 
-def _faults(node: Column) -> Column:
+
+def _is_closed(node: Column) -> Column:
+    return F.to_json(_keyword(node, "additionalProperties", "variant")).eqNullSafe("false")
+
+
+def _faults(node: Column, root: Column) -> Column:
     """The keywords that a value breaks by itself. One that doesn't apply to its type gives null, not a fault."""
-    value = node["value"]
-    keys = F.map_keys(value.try_cast("map<string,variant>"))
+    value, reference = node["value"], _keyword(node, "$ref", "string")
+    keys, items = F.map_keys(value.try_cast("map<string,variant>")), value.try_cast("array<variant>")
     declared = or_empty_list(F.map_keys(_keyword(node, "properties", "map<string,variant>")))
-    closed = F.to_json(_keyword(node, "additionalProperties", "variant")) == "false"
     allowed_types = F.coalesce(_keyword(node, "type", "array<string>"), singleton(_keyword(node, "type", "string")))
-    options = F.transform(_keyword(node, "enum", "array<variant>"), lambda option: F.to_json(option))
+
+    def spelt(values: Column) -> Column:
+        return F.transform(values, lambda one: F.to_json(one))
 
     def checked(types: Column) -> Column:
+        number = F.when(types[0] == "number", value.try_cast("double"))
+        times = F.try_divide(number, _keyword(node, "multipleOf", "double"))
+        repeats = F.array_size(F.array_distinct(spelt(items))) < F.array_size(items)
         broken = {
+            "false": ~node["schema"].try_cast("boolean"),
+            "$ref": reference.isNotNull() & _resolved(reference, root).isNull(),
             "type": (F.size(allowed_types) > 0) & ~F.arrays_overlap(allowed_types, types),
-            "enum": ~F.array_contains(options, F.to_json(value)),
+            "enum": ~F.array_contains(spelt(_keyword(node, "enum", "array<variant>")), F.to_json(value)),
+            "const": F.to_json(_keyword(node, "const", "variant")) != F.to_json(value),
             "required": F.size(F.array_except(_keyword(node, "required", "array<string>"), keys)) > 0,
-            "additionalProperties": closed & (F.size(F.array_except(keys, declared)) > 0),
+            "additionalProperties": _is_closed(node) & (F.size(F.array_except(keys, declared)) > 0),
+            "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), repeats),
+            "multipleOf": F.abs(times - F.rint(times)) > 1e-15 * F.abs(times),
+            "exclusiveMinimum": _keyword(node, "exclusiveMinimum", "double") >= number,
+            "exclusiveMaximum": _keyword(node, "exclusiveMaximum", "double") <= number,
         }
         bounded = {
-            ("minimum", "maximum"): F.when(types[0] == "number", value.try_cast("double")),
+            ("minimum", "maximum"): number,
             ("minLength", "maxLength"): F.when(types[0] == "string", F.length(value.try_cast("string"))),
-            ("minItems", "maxItems"): F.array_size(value.try_cast("array<variant>")),
+            ("minItems", "maxItems"): F.array_size(items),
+            ("minProperties", "maxProperties"): F.array_size(keys),
         }
         for (lower, upper), measure in bounded.items():
-            broken[lower] = measure < _keyword(node, lower, "double")
-            broken[upper] = measure > _keyword(node, upper, "double")
-        named = (F.when(fault, F.concat(node["path"], F.lit(f": {name}"))) for name, fault in broken.items())
-        return F.array_compact(F.array(*named))
+            broken[lower] = _keyword(node, lower, "double") > measure
+            broken[upper] = _keyword(node, upper, "double") < measure
+        return _named(node, broken)
 
     return F.when(value.isNotNull(), let(_types(value), checked)).otherwise(F.array())
 
 
+def _named(node: Column, broken: dict[str, Column]) -> Column:
+    named = (F.when(fault, F.concat(node["path"], F.lit(f": {name}"))) for name, fault in broken.items())
+    return F.array_compact(F.array(*named))
+
+
 def _types(value: Column) -> Column:
     """The JSON Schema types that a value has: one, or two for a whole number."""
 
