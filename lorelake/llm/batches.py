@@ -15,6 +15,8 @@ from lorelake.storage.scratch import ship_library
 SLICE_SIZE = 2 << 20
 SLICE_ROWS = 2_000
 
+_ROW_OVERHEAD = 64
+
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Consecutive parts of about ``size`` bytes of text or list elements. No value is cut."""
@@ -25,6 +27,21 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
         yield values[first:last]
 
 
+def slabs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
+    """A task's rows, whose last column is a text, in lists of about ``size`` bytes however Spark batches them."""
+    slab, filled = [], 0
+    for batch in batches:
+        for first in range(0, len(batch), SLICE_ROWS):
+            for row in zip(*(column.to_pylist() for column in batch.slice(first, SLICE_ROWS).columns)):
+                slab.append(row)
+                filled += len(row[-1]) + _ROW_OVERHEAD
+                if filled >= size:
+                    yield slab
+                    slab, filled = [], 0
+    if slab:
+        yield slab
+
+
 def in_slices(
     spark: SparkSession, convert: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_SIZE
 ) -> Callable[[Column], Column]:

@@ -10,6 +10,8 @@ from lorelake.functions.arrays import text_list
 from lorelake.functions.text import sha256
 from lorelake.llm import (
     bpe,
+    collocations,
+    divergence,
     embedding_duplicates,
     html_extraction,
     language_id,
@@ -17,6 +19,7 @@ from lorelake.llm import (
     near_duplicates,
     quality,
     secret_scan,
+    toxicity,
     warc,
 )
 from lorelake.sources.tables import Tables
@@ -105,6 +108,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times."""
+    return collocations.mine_collocations(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by models that learn the labels of all but a ``held_out`` fifth."""
+    documents, labels = _documents(spark, data_dir), Tables(spark, data_dir).as_stored("labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "log_toxic", "log_ordinary")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other's in its language, and its 200 most telling terms."""
+    return divergence.profile_sources(_documents(spark, data_dir)).report()
+
+
 def token_digests() -> list[Column]:
     """Short stand-ins for the columns ``token_ids`` and ``decoded``."""
     return [

@@ -103,3 +103,73 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        failed_rules, rate AS host_failure_rate, blocked IS TRUE AS host_blocked
 FROM signals LEFT JOIN verdicts USING (source)
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_LOWER_ASCII}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)
+),
+counts AS (
+    SELECT lang, phrase, count(*)::HUGEINT AS f
+    FROM (SELECT lang, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+                 AS phrase FROM pieces, range(1, 6) sizes(size))
+    GROUP BY ALL HAVING count(*) >= 100
+),
+totals AS (SELECT lang, sum(len(words)) AS n FROM pieces GROUP BY lang),
+candidates AS (SELECT lang, phrase, string_split(phrase, ' ') AS words, f AS a FROM counts WHERE phrase LIKE '% %'),
+nested AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(a) AS longer
+    FROM candidates, range(1, 6) firsts(i), range(1, 6) lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words) GROUP BY ALL
+),
+cuts AS (
+    SELECT lang, phrase, a, cut, array_to_string(words[:cut], ' ') AS head, array_to_string(words[cut + 1:], ' ') AS rest
+    FROM candidates LEFT JOIN nested USING (lang, phrase), range(1, 5) places(cut)
+    WHERE cut < len(words) AND coalesce(longer, 0) < a
+),
+weakest AS (
+    SELECT c.lang, c.phrase, a, h.f AS l, t.f AS r, n, 1000 * a * n // (h.f * t.f) AS score, cut
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts h ON h.lang = c.lang AND h.phrase = head JOIN counts t ON t.lang = c.lang AND t.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase,
+       a::BIGINT AS a, l::BIGINT AS l, r::BIGINT AS r, n::BIGINT AS n, score::BIGINT AS score, cut
+FROM weakest QUALIFY rank <= 2000"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents
+),
+uses AS (
+    SELECT id, lang, source, unnest(regexp_extract_all({_LOWER_ASCII}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+kept AS (SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT id) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, in_lang, coalesce(used, 0) AS used
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS used FROM uses GROUP BY ALL) USING (lang, source, term)
+),
+shares AS (
+    SELECT lang, source, term, used,
+           1 + 1000000000::HUGEINT * (used + 1) // sum(used + 1) OVER (PARTITION BY lang, source) AS p,
+           1 + 1000000000::HUGEINT * (in_lang + 1) // sum(in_lang + 1) OVER (PARTITION BY lang, source) AS q
+    FROM counts
+),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE used > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200"""

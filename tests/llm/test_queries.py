@@ -15,6 +15,8 @@ STATEMENTS = {
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
     queries.embedding_groups: queries_sql.EMBEDDING_GROUPS,
     queries.quality_verdicts: queries_sql.QUALITY_VERDICTS,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
+    queries.source_divergence: queries_sql.SOURCE_DIVERGENCE,
 }
 
 
@@ -48,3 +50,13 @@ def test_held_out_languages_are_recognised(spark, small):
     held_out = rows(predicted.filter("held_out"), "lang", "lang_pred", "score")
     assert 200 < len(held_out) < 300 and all(0 <= score <= 1 for *_, score in held_out)
     assert sum(lang == guess for lang, guess, _ in held_out) >= 0.97 * len(held_out)
+
+
+def test_held_out_toxicity_is_recognised(spark, small):
+    scored = queries.toxicity_scores(spark, small.data_dir).join(small.as_stored("labels"), "doc_id", "left")
+    found = rows(scored, "held_out", "toxic", "predicted", "score")
+    assert len(found) == small.as_stored("documents").count()
+    assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, predicted, score in found)
+    for label in (0, 1):
+        guesses = [predicted for held_out, toxic, predicted, _ in found if held_out and toxic == label]
+        assert guesses and guesses.count(label) >= 0.9 * len(guesses)
