@@ -1,5 +1,6 @@
 """Loading and upgrading the mart, and the whole path that leads there from the documents."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,12 @@ from lorelake.operators.rules import require_key
 from lorelake.plans.build import Zones, build
 from lorelake.plans.ingest import ingest
 from lorelake.plans.landing import extract_to_landing
-from lorelake.plans.views import create_views
+from lorelake.plans.views import absent_tables, create_views, publish_to_catalog
 from lorelake.schemas import EDGE_KEY, MART
 from lorelake.sources.csv_documents import company_use_cases
-from lorelake.sources.inline import empty_table
 from lorelake.sources.tables import Tables
 from lorelake.storage.scratch import materialize
-from lorelake.storage.store import Snapshot, TableStore
+from lorelake.storage.store import Partitioned, Snapshot, TableStore
 
 LOADED_TABLES = (
     "dim_technology",
@@ -30,6 +30,8 @@ LOADED_TABLES = (
     "fact_technology_relation",
     "fact_company_technology",
 )
+# What tables are clustered by. All are unique keys: by an endpoint, a hub would fill one bucket with its relations.
+CLUSTER_KEYS = {"dim_technology": ("technology_id",), "fact_technology_relation": EDGE_KEY}
 REQUIRED_VIEWS = ("vw_technology_overview", "vw_category_summary", "vw_interaction_summary")
 
 
@@ -71,7 +73,7 @@ def load_mart(mart: TableStore, gold: Snapshot, strict: bool = False) -> None:
         for name in ("dim_technology", "dim_category"):
             require(draft.rows(name) > 0, f"{name} would be empty")
 
-    mart.commit(tables | _absent_tables(mart, "fact_ai_interaction"), marks=marks, audit=audit)
+    mart.commit(tables | absent_tables(mart, "fact_ai_interaction"), marks=marks, audit=audit)
     missing = set(REQUIRED_VIEWS) - set(create_views(mart))
     require(not missing, f"the mart lacks the views {sorted(missing)}")
 
@@ -93,7 +95,7 @@ def complete_mart(mart: TableStore, tables: Tables) -> None:
         "dim_company": companies,
         "fact_company_technology": uses.select(*MART["fact_company_technology"].names),
     }
-    mart.commit(added | _absent_tables(mart, "fact_ai_request", "bridge_ai_request_technology"))
+    mart.commit(added | absent_tables(mart, "fact_ai_request", "bridge_ai_request_technology"))
 
 
 def migrate(mart: TableStore) -> None:
@@ -103,7 +105,7 @@ def migrate(mart: TableStore) -> None:
     """
     technologies = mart.read("dim_technology")
     require_key(technologies, "dim_technology", "technology_id")
-    changes = _absent_tables(mart, "fact_ai_request", "bridge_ai_request_technology")
+    changes = absent_tables(mart, "fact_ai_request", "bridge_ai_request_technology")
     if "technology_key" not in technologies.columns:
         changes["dim_technology"] = with_position(technologies, ["technology_id"], "technology_key")
 
@@ -115,8 +117,19 @@ def migrate(mart: TableStore) -> None:
     create_views(mart)
 
 
-def _absent_tables(mart: TableStore, *names: str) -> dict[str, DataFrame]:
-    return {name: empty_table(mart.spark, MART[name]) for name in names if name not in mart}
+def cluster_mart(
+    mart: TableStore, schema: str, buckets: int, keys: Mapping[str, Sequence[str]] = CLUSTER_KEYS
+) -> None:
+    """Publish the mart and rewrite some tables in ``buckets`` by their ``keys``, as all their later loads are too.
+
+    Joins and aggregates on those keys then leave the stored rows where they are and shuffle only the other side.
+    Take at least as many buckets as sessions have shuffle partitions, or Spark may prefer the finer side.
+    """
+    publish_to_catalog(mart, schema)
+    clusters = {name: [buckets, *key] for name, key in keys.items() if mart.clusters(name) != [buckets, *key]}
+    if clusters:
+        tables = {name: Partitioned(mart.read(name), mart.partitioning(name)) for name in clusters}
+        mart.commit(tables, clusters=clusters)
 
 
 def _with_kept_keys(mart: TableStore, technologies: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lorelake.errors import require
 from lorelake.operators.aliases import derive_aliases
 from lorelake.operators.flows import flow_dictionary, mine_flows
-from lorelake.operators.increments import key_buckets, with_partitions
+from lorelake.operators.increments import with_partitions
 from lorelake.operators.ordinals import with_position
 from lorelake.operators.quality import edge_rules, relation_integrity, with_known_ends
 from lorelake.operators.rules import dangling, require_columns
@@ -14,6 +14,7 @@ from lorelake.schemas import EDGE_KEY
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
 from lorelake.storage.store import Partitioned, Snapshot, TableStore
+from lorelake.storage.upkeep import key_buckets, tidy
 
 RELATIONS = "fact_technology_relation"
 
@@ -72,16 +73,29 @@ def gate_edges(edges: DataFrame, technologies: DataFrame) -> tuple[DataFrame, Da
 
 
 def bucket_by_source(mart: TableStore) -> None:
-    """Lay the relation fact out by source, unless it is, so that a load reads only its own sources' buckets."""
-    if not mart.partitioning(RELATIONS):
+    """Lay the relation fact out by source, unless it has a layout, so that a small load reads only a part of it."""
+    if not (mart.partitioning(RELATIONS) or mart.clusters(RELATIONS)):
         mart.commit({RELATIONS: Partitioned(mart.read(RELATIONS), key_buckets(mart, RELATIONS, "source_id"))})
+        tidy(mart)
 
 
-def absent_relations(mart: Snapshot, edges: DataFrame) -> Partitioned:
-    """The distinct ``edges`` that the mart's relation fact lacks, as new rows of it."""
+def unknown_edges(mart: TableStore, edges: DataFrame) -> DataFrame:
+    """The ``edges`` that the mart's relation fact lacks.
+
+    A clustered fact is neither shuffled nor sorted: each bucket streams past the edges that belong into it.
+    """
+    if mart.clusters(RELATIONS):
+        key, offered = list(EDGE_KEY), edges.select(*EDGE_KEY).hint("shuffle_hash")
+        return edges.join(mart.through_catalog(RELATIONS).join(offered, key, "semi").hint("shuffle_hash"), key, "anti")
     by = mart.partitioning(RELATIONS)
     edges, touched = with_partitions(edges, by) if by else (edges, None)
     for stored in mart.read_present(RELATIONS, partitions=touched):
         edges = dangling(edges, stored, EDGE_KEY)
+    return edges
+
+
+def absent_relations(mart: TableStore, edges: DataFrame) -> Partitioned:
+    """The distinct ``edges`` that the mart's relation fact lacks, as new rows of it."""
+    by, edges = mart.partitioning(RELATIONS), unknown_edges(mart, edges)
     keyed = with_position(edges, EDGE_KEY, "relation_key", mart.last_key(RELATIONS) + 1)
     return Partitioned(keyed.withColumn("loaded_at", F.current_timestamp()).select(*mart.schema(RELATIONS).names), by)

@@ -3,10 +3,10 @@
 from string import Formatter
 
 from lorelake.operators.requests import DETAIL_COLUMNS
-from lorelake.schemas import MART
+from lorelake.schemas import MART, MART_DATES
 from lorelake.sources.inline import empty_table
 from lorelake.storage import catalog
-from lorelake.storage.store import Snapshot, TableStore
+from lorelake.storage.store import Partitioned, Snapshot, TableStore
 
 
 def _mean(column: str) -> str:
@@ -88,20 +88,25 @@ def create_views(mart: Snapshot) -> list[str]:
 def publish_to_catalog(mart: TableStore, schema: str) -> list[str]:
     """Publish the mart's tables, and each ``vw_`` view whose tables exist, as ``<schema>.<name>``.
 
-    They outlive the session. The tables follow every later commit, and the views show that without
-    being defined again. Publishing twice changes nothing. Returns the ``vw_`` names.
+    They outlive the session. Every later commit adds its partitions to the tables, and the views show all of
+    it or nothing, without being defined again. Publishing twice changes nothing. Returns the ``vw_`` names.
     """
-    absent = [name for name in ("feedback", "fact_ai_interaction") if name not in mart]
-    if absent:
-        mart.commit({name: empty_table(mart.spark, MART[name]) for name in absent})
+    if absent := absent_tables(mart, "feedback", "fact_ai_interaction"):
+        mart.commit(absent)
     mart.show_in_catalog(schema)
 
-    names = {table: catalog.quoted(schema, table) for table in mart.tables}
+    names = {table: catalog.published_rows(schema, table) for table in mart.tables}
     views = [name for name, query in VIEWS.items() if _tables_of(query) <= names.keys()]
     for name in views:
         catalog.define(mart.spark, schema, name, VIEWS[name].format(**names))
     return views
 
 
+def absent_tables(mart: Snapshot, *names: str) -> dict[str, Partitioned]:
+    """Those of the named tables that the mart lacks, without rows but laid out as their loads will be."""
+    absent = [name for name in names if name not in mart]
+    return {name: Partitioned(empty_table(mart.spark, MART[name]), MART_DATES.get(name)) for name in absent}
+
+
 def _tables_of(query: str) -> set[str]:
     return {name for _, name, *_ in Formatter().parse(query) if name}

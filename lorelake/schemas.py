@@ -157,7 +157,7 @@ MART = {
         "error_type",
         "model_name",
     ),
-    "bridge_ai_request_technology": schema(("request_key", LONG), ("technology_key", LONG)),
+    "bridge_ai_request_technology": schema(("request_key", LONG), ("technology_key", LONG), ("request_date", DATE)),
     "feedback": schema(
         "feedback_id",
         "outcome",
@@ -171,6 +171,13 @@ MART = {
     ),
 }
 
+# The date columns that mart tables are partitioned by.
+MART_DATES = {
+    "fact_ai_request": "request_date",
+    "bridge_ai_request_technology": "request_date",
+    "feedback": "created_date",
+}
+
 COMPANY_TECHNOLOGY = schema(
     "company_id",
     "company_name",

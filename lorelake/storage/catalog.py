@@ -1,13 +1,83 @@
-"""Names in Spark's catalog, which every session that shares it can query."""
+"""Stored tables in Spark's catalog, where every session that shares it can query them.
 
-from collections.abc import Sequence
-from itertools import groupby
-from posixpath import basename, dirname
+Each is an external Parquet table with one catalog partition per folder. A load adds its own partitions
+and changes no definition, the catalog prunes by date, and as folders never change, no session has to refresh.
+
+A catalog changes one table at a time. So a load's partitions are first added to all tables, then the
+one-row view ``published_version`` is switched, and only then are the replaced ones dropped. What reads
+through :func:`published_rows` goes from one version to the next in all tables at once.
+"""
+
+import hashlib
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from lorelake.storage.files import FileSystem
+from lorelake.errors import require
+
+LOAD_ID = "load_id"
+
+_VERSION = "published_version"
+_PARTITIONS_PER_STATEMENT = 500
+
+
+class Partition(NamedTuple):
+    """A folder: its unique name, which starts with its version, its value of the partition column, and its URI."""
+
+    load_id: str
+    value: str | None
+    location: str
+
+
+@dataclass(frozen=True)
+class ExternalTable:
+    """A table partitioned by ``load_id`` and maybe ``by`` a column, with ``clusters`` as in ``bucketBy``."""
+
+    spark: SparkSession
+    name: str
+    location: str
+    columns: StructType
+    by: str | None
+    clusters: Sequence | None
+
+    def create(self) -> bool:
+        """Define the table unless it stands as wanted; say whether it is new. Nobody else's table is replaced."""
+        keys = ", ".join(map(quoted, filter(None, (self.by, LOAD_ID))))
+        definition = f"({self.columns.toNullable().toDDL()}, {LOAD_ID} STRING) USING parquet PARTITIONED BY ({keys})"
+        if self.clusters:
+            count, columns = self.clusters[0], ", ".join(map(quoted, self.clusters[1:]))
+            definition += f" CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {count} BUCKETS"
+        wanted = {"lorelake.place": _digest(self.location), "lorelake.layout": _digest(definition)}
+
+        if self.spark.catalog.tableExists(self.name):
+            found = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if wanted.items() <= found.items():
+                return False
+            require(found.get("lorelake.place") == wanted["lorelake.place"], f"{self.name} isn't this store's table")
+            self.spark.sql(f"DROP TABLE {self.name}")
+        properties = ", ".join(f"'{key}' = '{value}'" for key, value in wanted.items())
+        self.spark.sql(
+            f"CREATE TABLE {self.name} {definition} LOCATION {literal(self.location)} TBLPROPERTIES ({properties})"
+        )
+        return True
+
+    def add(self, partitions: Iterable[Partition]) -> None:
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            located = " ".join(f"{self._spec(partition)} LOCATION {literal(partition.location)}" for partition in some)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {located}")
+
+    def drop(self, partitions: Iterable[Partition]) -> None:
+        """Take partitions out of the catalog. Their files stay."""
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, some))}")
+
+    def _spec(self, partition: Partition) -> str:
+        value = f"{quoted(self.by)} = {literal(partition.value)}, " if self.by else ""
+        return f"PARTITION ({value}{LOAD_ID} = {literal(partition.load_id)})"
 
 
 def quoted(*parts: str) -> str:
@@ -15,17 +85,42 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def define(spark: SparkSession, schema: str, name: str, query: str) -> None:
-    """Create or replace a lasting view, and its schema if that is absent."""
+def literal(text: str | None) -> str:
+    """A text or null as SQL."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def create_schema(spark: SparkSession, schema: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema, name)} AS {query}")
 
 
-def point_at(spark: SparkSession, schema: str, name: str, columns: StructType, paths: Sequence[str]) -> None:
-    """Let a name stand for the rows in some Parquet folders. A catalog table could have only one."""
-    nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in columns)
-    scans = [f"SELECT {nulls} WHERE false"]
-    for parent, folders in groupby(paths, dirname):
-        (located,) = FileSystem(spark, parent).glob(parent)
-        scans.append(f"SELECT * FROM parquet.{quoted(located + '/{' + ','.join(map(basename, folders)) + '}')}")
-    define(spark, schema, name, " UNION ALL ".join(scans))
+def define(spark: SparkSession, schema: str, name: str, query: str) -> None:
+    """Create a lasting view, or alter it, which unlike replacing it leaves no moment without one."""
+    view = quoted(schema, name)
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
+
+def published_version(spark: SparkSession, schema: str) -> int:
+    """The version of its store that a schema shows; 0 if none."""
+    view = quoted(schema, _VERSION)
+    return spark.table(view).first().version if spark.catalog.tableExists(view) else 0
+
+
+def switch_to(spark: SparkSession, schema: str, version: int, retired: Iterable[Partition]) -> None:
+    """Show the partitions up to a version, but for the ``retired`` ones, which are about to be dropped."""
+    hidden = f"CAST(array({', '.join(literal(partition.load_id) for partition in retired)}) AS ARRAY<STRING>)"
+    row = f"{version}L AS version, 'v{version + 1:08d}' AS upcoming, {hidden} AS retired"
+    define(spark, schema, _VERSION, f"SELECT {row}")
+
+
+def published_rows(schema: str, name: str) -> str:
+    """A subquery for the rows that a table has in the published version."""
+    version = quoted(schema, _VERSION)
+    return f"""(
+        SELECT * EXCEPT ({LOAD_ID}) FROM {quoted(schema, name)}
+        WHERE {LOAD_ID} < (SELECT upcoming FROM {version})
+          AND NOT array_contains((SELECT retired FROM {version}), {LOAD_ID}))"""
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

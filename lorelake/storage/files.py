@@ -34,6 +34,14 @@ class FileSystem:
         """The path as a full URI, which means the same outside Spark."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, as Spark spells it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, sorted."""
         return sorted(status.getPath().toString() for status in self._matches(pattern))
@@ -42,6 +50,10 @@ class FileSystem:
         """Whether anything matches ``pattern``, without going through the matches."""
         return bool(self._fs.globStatus(self._path(pattern)))
 
+    def is_plain_folder(self, path: str) -> bool:
+        """Whether a path is neither a file nor a tree of partitions."""
+        return self._fs.getFileStatus(self._path(path)).isDirectory() and not self.has_match(f"{path}/*=*")
+
     def describe(self, pattern: str) -> list[FileInfo]:
         """Size and modification time of the files that match ``pattern``."""
         return [

@@ -12,7 +12,7 @@ from collections import defaultdict
 from posixpath import basename, dirname
 
 from lorelake.storage.files import FileSystem
-from lorelake.storage.store import Snapshot
+from lorelake.storage.store import Snapshot, partition_of
 
 MANIFEST = "manifest.json"
 
@@ -38,7 +38,7 @@ def write_manifest(snapshot: Snapshot) -> None:
         name: {
             "header": snapshot.schema(name).names,
             "records": snapshot.rows(name),
-            "files": [path for folder in table["folders"] for path in parts(folder)],
+            "files": [path for folder in sorted(table["folders"], key=partition_of) for path in parts(folder)],
         }
         for name, table in snapshot.tables.items()
         if table["format"] == "csv"

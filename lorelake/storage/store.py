@@ -2,13 +2,13 @@
 
 Spark's file writers are atomic for neither an overwrite nor a pair of tables. So every write goes
 to a new folder, ``<root>/<table>/<version>-<suffix>/``, and one small record in ``<root>/_commits``
-then names the folders that are current. A job that stops halfway leaves readers on the previous
+then names the folders that came and went. A job that stops halfway leaves readers on the previous
 record. The current folders hold exactly a table's rows, and no data file is ever changed or removed.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -27,23 +27,30 @@ from lorelake.storage.scratch import scratch_path
 
 Marks = Mapping[str, Any]
 
+COMMITS = "_commits"
+# Every so many versions the whole state is saved too, so that opening a store reads few records.
+SUMMARY_INTERVAL = 100
+
 _CATALOG_SCHEMA = "catalog_schema"
 _PARTITION = "partition"
+_NO_VALUE = "none"
 
 
 @dataclass(frozen=True)
 class Partitioned:
     """Rows to be stored in one folder per value of the SQL expression ``by``, a date or a bucket number.
 
-    When they are appended, they take the place of the partitions in ``replacing``.
+    When they are appended, they take the place of the folders in ``replacing``. With an ``order``, a folder's
+    files hold consecutive ranges of it, so that Parquet's statistics let a lookup pass over most of them.
     """
 
     rows: DataFrame
     by: str | None
     replacing: Collection[str] = ()
+    order: Sequence[str] = ()
 
 
-Changes = Mapping[str, DataFrame | Partitioned]
+Changes = Mapping[str, DataFrame | Partitioned | list[Partitioned]]
 
 
 @dataclass
@@ -59,13 +66,17 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold a table's files, oldest first; or those that can hold the given partitions."""
+    def folders(self, name: str, partitions: Collection[str] | None = None, since: int = 0) -> list[str]:
+        """A table's folders, oldest first: those that can hold the ``partitions`` and came ``since`` a version."""
         folders = self.tables[name]["folders"] if name in self else []
         if partitions is not None:
             wanted = {"", *partitions}
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
+            folders = [folder for folder in folders if partition_of(folder) in wanted]
+        return [folder for folder in folders if not since or _load_id(name, folder) > f"v{since + 1:08d}"]
+
+    def paths(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        """Where the :meth:`folders` are, for other tools."""
+        return list(map(self._path, self.folders(name, partitions)))
 
     def rows(self, name: str) -> int:
         """A table's row count as measured when it was written; 0 if there is no such table."""
@@ -79,29 +90,63 @@ class Snapshot:
         """The expression that a table is partitioned by, if any."""
         return self.tables.get(name, {}).get("by")
 
+    def clusters(self, name: str) -> Sequence | None:
+        """The arguments of ``bucketBy`` that a table is written with, if any."""
+        return self.tables.get(name, {}).get("clusters")
+
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"])
 
     def read(self, name: str, default: StructType | None = None) -> DataFrame:
         """Scan a table. With a ``default`` schema, an absent table reads as an empty one."""
-        if name in self:
-            return self._scan(name, self.paths(name))
-        require(default is not None, f"{self.root} has no table {name}")
-        return empty_table(self.spark, default)
+        return self.scan(name, self.folders(name), default)
+
+    def scan(self, name: str, folders: Collection[str], default: StructType | None = None) -> DataFrame:
+        """Like :meth:`read`, opening only some of the table's folders."""
+        require(name in self or default is not None, f"{self.root} has no table {name}")
+        if not folders:
+            return empty_table(self.spark, self.schema(name) if name in self else default)
+        reader = FORMATS[self.tables[name]["format"]].reader(self.spark, self.schema(name))
+        return reader.load(list(map(self._path, folders)))
 
     def read_present(self, *names: str, partitions: Collection[str] | None = None) -> list[DataFrame]:
         """Scans of those of the named tables that have rows. With ``partitions``, no others are opened."""
-        found = {name: self.paths(name, partitions) for name in names if self.rows(name)}
-        return [self._scan(name, paths) for name, paths in found.items() if paths]
+        found = {name: self.folders(name, partitions) for name in names if self.rows(name)}
+        return [self.scan(name, folders) for name, folders in found.items() if folders]
 
     def added_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """Scan just the folders of a table that an earlier snapshot doesn't have."""
-        return self._scan(name, sorted({*self.paths(name)} - {*earlier.paths(name)}))
+        return self.scan(name, self.folders(name, since=earlier.version))
+
+    def at(self, version: int) -> "Snapshot":
+        """The same store at any of its versions."""
+        files = FileSystem(self.spark, self.root)
+        known = self if self.version <= version else Snapshot(self.spark, self.root)
+        state = Snapshot(self.spark, self.root, known.version, known.tables, known.marks)
+        for saved in range(version - version % SUMMARY_INTERVAL, state.version, -SUMMARY_INTERVAL):
+            if files.exists(self._summary_path(saved)):
+                state = Snapshot(self.spark, self.root, saved, **json.loads(files.read_text(self._summary_path(saved))))
+                break
+        while state.version < version:
+            state._apply(json.loads(files.read_text(self._record_path(state.version + 1))))
+        return state
+
+    def _apply(self, record: dict) -> None:
+        tables = dict(self.tables)
+        for name, change in record["tables"].items():
+            dropped = set(change["dropped"])
+            kept = [folder for folder in self.folders(name) if folder not in dropped]
+            tables[name] = change["table"] | {"folders": kept + change["added"]}
+        self.version, self.tables, self.marks = record["version"], tables, self.marks | record["marks"]
+
+    def _path(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.root}/{folder}"
+
+    def _record_path(self, version: int) -> str:
+        return f"{self.root}/{COMMITS}/{version:08d}.json"
 
-    def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, self.schema(name))
-        return FORMATS[self.tables[name]["format"]].reader(self.spark, self.schema(name)).load(paths)
+    def _summary_path(self, version: int) -> str:
+        return f"{self.root}/_summaries/{version:08d}.json"
 
 
 class TableStore(Snapshot):
@@ -113,6 +158,7 @@ class TableStore(Snapshot):
         super().__init__(spark, root.rstrip("/"))
         self.file_format = file_format
         self._files = FileSystem(spark, self.root)
+        self._announced = 0
         self.refresh()
 
     def refresh(self) -> None:
@@ -124,8 +170,8 @@ class TableStore(Snapshot):
             else:
                 stride //= 2
         if version > self.version:
-            record = json.loads(self._files.read_text(self._record_path(version)))
-            self.version, self.tables, self.marks = version, record["tables"], record["marks"]
+            newest = self.at(version)
+            self.version, self.tables, self.marks = version, newest.tables, newest.marks
 
     def commit(
         self,
@@ -134,38 +180,59 @@ class TableStore(Snapshot):
         *,
         marks: Marks | None = None,
         formats: Mapping[str, str] | None = None,
+        clusters: Mapping[str, Sequence] | None = None,
         audit: Callable[[Snapshot], None] | None = None,
     ) -> None:
         """Write the given tables, then publish all of them and ``marks`` in one step.
 
-        ``formats`` names the tables that aren't in the store's own format. ``audit`` sees the result
-        before any reader does, and stops it by raising.
+        ``formats`` names the tables that aren't in the store's own format, and ``clusters`` the arguments of
+        ``bucketBy`` with which some are written from now on. ``audit`` sees the result before any reader does,
+        and stops it by raising.
         """
-        append, formats, writes = append or {}, formats or {}, {}
+        append, formats, clusters, writes = append or {}, formats or {}, clusters or {}, {}
         for name, rows in {**(replace or {}), **append}.items():
-            change = rows if isinstance(rows, Partitioned) else Partitioned(rows, None)
-            if name in append and name in self:
-                writes[name] = partial(self._extend, name, change)
-            else:
-                writes[name] = partial(self._write, name, change, formats.get(name, self.file_format))
-        written = dict(zip(writes, concurrently(self.spark, *writes.values())))
-        draft = Snapshot(self.spark, self.root, self.version + 1, self.tables | written, self.marks | dict(marks or {}))
+            extends = name in append and name in self
+            layout = {
+                "format": self.tables[name]["format"] if extends else formats.get(name, self.file_format),
+                "clusters": clusters.get(name, self.clusters(name)),
+            }
+            rows = Partitioned(rows, None) if isinstance(rows, DataFrame) else rows
+            if pieces := [rows] if isinstance(rows, Partitioned) else rows:
+                writes[name] = partial(self._extend if extends else self._create, name, pieces, layout)
+        written, marks = dict(zip(writes, concurrently(self.spark, *writes.values()))), dict(marks or {})
         if audit:
-            audit(draft)
-        self._publish(written, draft.marks)
+            audit(Snapshot(self.spark, self.root, self.version + 1, self.tables | written, self.marks | marks))
+        self._publish(written, marks)
 
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet files, which stay where and as they are."""
+        require(_CATALOG_SCHEMA not in self.marks, "tables are adopted before a store is published in a catalog")
         rows = self.spark.read.parquet(path)
         (folder,) = FileSystem(self.spark, path).glob(path)
-        table = {"format": "parquet", "schema": rows.schema.jsonValue(), "by": None, "folders": [folder]}
-        self._publish({name: table | rows.agg(*_measures(rows)).first().asDict()}, self.marks)
+        table = {"format": "parquet", "schema": rows.schema.jsonValue(), "by": None, "order": [], "folders": [folder]}
+        self._publish({name: table | rows.agg(*_measures(rows)).first().asDict()}, {})
 
     def show_in_catalog(self, schema: str) -> None:
-        """Enter the Parquet tables in a catalog schema, where from now on they follow every commit."""
+        """Enter the Parquet tables in a catalog schema, where from now on they follow every commit.
+
+        A partition must be a plain folder, so an adopted single file, or tree of folders, is copied first.
+        """
+        self._announced = 0
         if self.marks.get(_CATALOG_SCHEMA) != schema:
-            self.commit(marks={_CATALOG_SCHEMA: schema})
-        self._announce(self.tables)
+            require(not catalog.published_version(self.spark, schema), f"{schema} already shows another store")
+            copies = {
+                name: Partitioned(self.scan(name, [folder]), self.partitioning(name), [folder])
+                for name in self.tables
+                for folder in self.folders(name)
+                if ":/" in folder and not FileSystem(self.spark, folder).is_plain_folder(folder)
+            }
+            self.commit(append=copies, marks={_CATALOG_SCHEMA: schema})
+        self._announce()
+
+    def through_catalog(self, name: str) -> DataFrame:
+        """Scan a table by its catalog name, which unlike its files tells Spark how it is clustered."""
+        self._announce()
+        return self.spark.sql(f"SELECT * FROM {catalog.published_rows(self._catalog_schema(), name)}")
 
     def superseded(self) -> list[str]:
         """Folders of which the current version reads nothing, for a retention policy to act on."""
@@ -177,51 +244,131 @@ class TableStore(Snapshot):
             if f"{name}/{path.rpartition('/')[2]}" not in current
         ]
 
-    def _publish(self, written: dict[str, dict], marks: dict[str, Any]) -> None:
-        tables = self.tables | written
-        self._files.create_text(self._record_path(self.version + 1), json.dumps({"tables": tables, "marks": marks}))
-        self.version, self.tables, self.marks = self.version + 1, tables, marks
-        self._announce(written)
-
-    def _announce(self, tables: Mapping[str, dict]) -> None:
-        for name, table in tables.items():
-            if _CATALOG_SCHEMA in self.marks and table["format"] == "parquet":
-                catalog.point_at(self.spark, self.marks[_CATALOG_SCHEMA], name, self.schema(name), self.paths(name))
-
-    def _write(self, name: str, change: Partitioned, file_format: str) -> dict:
-        """Write a new folder, and return what a commit record says about a table of just that."""
-        folder = f"{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows, measures, columns, observation = change.rows, _measures(change.rows), [], Observation()
-        if change.by:
-            rows = rows.withColumn(_PARTITION, partition_value(change.by)).hint("rebalance", _PARTITION)
-            measures, columns = [*measures, F.collect_set(_PARTITION).alias("values")], [_PARTITION]
-        FORMATS[file_format].writer(rows.observe(observation, *measures)).save(
-            f"{self.root}/{folder}", partitionBy=columns or None
-        )
-        seen = dict(observation.get)
-        folders = [f"{folder}/{_PARTITION}={value}" for value in sorted(seen.pop("values"))] if change.by else [folder]
-        schema = change.rows.schema.jsonValue()
-        return {"format": file_format, "schema": schema, "by": change.by, "folders": folders, **seen}
-
-    def _extend(self, name: str, change: Partitioned) -> dict:
-        table, declared, given = self.tables[name], self.schema(name).simpleString(), change.rows.schema.simpleString()
-        if given != declared:
-            raise ValueError(f"{name} is {declared}, not {given}")
-        if table["by"] not in (None, change.by) or change.replacing and self.paths(name, partitions=()):
-            raise ValueError(f"{name} isn't partitioned by {change.by}")
-
-        leaving = self.read_present(name, partitions=change.replacing) if change.replacing else []
-        write = partial(self._write, name, change, table["format"])
-        added, *replaced = concurrently(self.spark, write, *(rows.count for rows in leaving))
-        kept = [folder for folder in table["folders"] if _partition_of(folder) not in change.replacing]
+    def _create(self, name: str, pieces: list[Partitioned], layout: dict) -> dict:
+        """Write new folders, and return what is to be known about a table of just those."""
+        parts = concurrently(self.spark, *(partial(self._write, name, piece, layout) for piece in pieces))
+        filled = [part for part in parts if part["rows"]] or parts[:1]
+        return layout | {
+            "schema": pieces[0].rows.schema.jsonValue(),
+            "by": pieces[0].by,
+            "order": list(pieces[0].order),
+            "folders": [folder for part in filled for folder in part["folders"]],
+            "rows": sum(part["rows"] for part in filled),
+            "last_key": max({part["last_key"] for part in filled} - {None}, default=None),
+        }
+
+    def _extend(self, name: str, pieces: list[Partitioned], layout: dict) -> dict:
+        table, leaving = self.tables[name], {folder for piece in pieces for folder in piece.replacing}
+        kept = [folder for folder in table["folders"] if folder not in leaving]
+        if len(kept) + len(leaving) != len(table["folders"]):
+            raise ValueError(f"{name} doesn't have all of the folders {sorted(leaving)}")
+        for piece in pieces:
+            if (given := piece.rows.schema.simpleString()) != (declared := self.schema(name).simpleString()):
+                raise ValueError(f"{name} is {declared}, not {given}")
+            if kept and table["by"] not in (None, piece.by):
+                raise ValueError(f"{name} isn't partitioned by {piece.by}")
+
+        counting = [self.scan(name, leaving).count] if kept and leaving else []
+        added, *replaced = concurrently(self.spark, partial(self._create, name, pieces, layout), *counting)
+        left = table["rows"] - sum(replaced) if kept else 0
         return added | {
-            "folders": kept + (added["folders"] if added["rows"] else []),
-            "rows": table["rows"] - sum(replaced) + added["rows"],
+            "folders": (kept if left else []) + added["folders"] if added["rows"] else kept,
+            "rows": left + added["rows"],
             "last_key": max({table["last_key"], added["last_key"]} - {None}, default=None),
         }
 
-    def _record_path(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:08d}.json"
+    def _write(self, name: str, piece: Partitioned, layout: dict) -> dict:
+        folder = f"{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows, measures, columns, observation = piece.rows, _measures(piece.rows), [], Observation()
+        if piece.by:
+            rows, columns = rows.withColumn(_PARTITION, partition_value(piece.by)), [_PARTITION]
+            measures.append(F.collect_set(_PARTITION).alias("values"))
+        if layout["clusters"]:
+            rows = rows.repartition(*layout["clusters"])
+        elif piece.order:
+            rows = rows.repartitionByRange(*columns, *map(F.expr, piece.order))
+        elif piece.by:
+            rows = rows.hint("rebalance", _PARTITION)
+        rows = rows.observe(observation, *measures)
+        if piece.order:
+            rows = rows.sortWithinPartitions(*columns, *map(F.expr, piece.order))
+
+        writer = FORMATS[layout["format"]].writer(rows)
+        if layout["clusters"]:
+            # Spark writes buckets only under a table's name. The table is external, so its files outlive it.
+            loading = catalog.quoted(self._catalog_schema(), f"loading_{uuid.uuid4().hex}")
+            writer = writer.bucketBy(*layout["clusters"]).sortBy(*layout["clusters"][1:])
+            writer.saveAsTable(loading, partitionBy=columns or None, path=self._files.absolute(self._path(folder)))
+            self.spark.sql(f"DROP TABLE {loading}")
+        else:
+            writer.save(self._path(folder), partitionBy=columns or None)
+        seen = dict(observation.get)
+        folders = [f"{folder}/{_PARTITION}={value}" for value in sorted(seen.pop("values"))] if piece.by else [folder]
+        return seen | {"folders": folders}
+
+    def _publish(self, written: dict[str, dict], marks: dict[str, Any]) -> None:
+        record = {"version": self.version + 1, "tables": {}, "marks": marks}
+        for name, table in written.items():
+            earlier, later = set(self.folders(name)), table["folders"]
+            record["tables"][name] = {
+                "table": {key: value for key, value in table.items() if key != "folders"},
+                "added": [folder for folder in later if folder not in earlier],
+                "dropped": sorted(earlier.difference(later)),
+            }
+        self._files.create_text(self._record_path(self.version + 1), json.dumps(record))
+        self._apply(record)
+        if self.version % SUMMARY_INTERVAL == 0:
+            summary = json.dumps({"tables": self.tables, "marks": self.marks})
+            self._files.create_text(self._summary_path(self.version), summary)
+        if _CATALOG_SCHEMA in self.marks:
+            self._announce()
+
+    def _catalog_schema(self) -> str:
+        require(_CATALOG_SCHEMA in self.marks, f"{self.root} isn't published in a catalog")
+        if not self._announced:
+            catalog.create_schema(self.spark, self.marks[_CATALOG_SCHEMA])
+        return self.marks[_CATALOG_SCHEMA]
+
+    def _announce(self) -> None:
+        """Bring the catalog up to this version. What another writer may have left half done is repeated."""
+        if self._announced == self.version:
+            return
+        schema, touched = self._catalog_schema(), {}
+        if first := self._announced + 1 if self._announced else catalog.published_version(self.spark, schema):
+            for version in range(first, self.version + 1):
+                for name, change in json.loads(self._files.read_text(self._record_path(version)))["tables"].items():
+                    touched.setdefault(name, set()).update(change["added"], change["dropped"])
+        else:
+            touched = {name: set(self.folders(name)) for name in self.tables}
+
+        retired = []
+        for name, folders in touched.items():
+            if self.tables[name]["format"] == "parquet":
+                table, current = self._external_table(schema, name), set(self.folders(name))
+                table.add(self._catalog_partitions(name, current if table.create() else current & folders))
+                retired.append((table, self._catalog_partitions(name, folders - current)))
+        catalog.switch_to(self.spark, schema, self.version, (one for _, partitions in retired for one in partitions))
+        for table, partitions in retired:
+            table.drop(partitions)
+        self._announced = self.version
+
+    def _external_table(self, schema: str, name: str) -> catalog.ExternalTable:
+        columns, by = self.schema(name), self.partitioning(name)
+        by = by if by in columns.names and all(map(partition_of, self.folders(name))) else None
+        location = self._files.absolute(self._path(name))
+        layout = (location, columns, by, self.clusters(name))
+        return catalog.ExternalTable(self.spark, catalog.quoted(schema, name), *layout)
+
+    def _catalog_partitions(self, name: str, folders: set[str]) -> list[catalog.Partition]:
+        root = self._files.absolute(self.root)
+        return [
+            catalog.Partition(
+                _load_id(name, folder),
+                None if partition_of(folder) in ("", _NO_VALUE) else partition_of(folder),
+                folder if ":/" in folder else f"{root}/{folder}",
+            )
+            for folder in sorted(folders)
+        ]
 
 
 def scratch_store(spark: SparkSession, label: str) -> TableStore:
@@ -231,13 +378,24 @@ def scratch_store(spark: SparkSession, label: str) -> TableStore:
 
 def partition_value(by: str) -> Column:
     """The name of a row's partition. Null has one too, so that its folder is never overlooked."""
-    return F.expr(f"coalesce(string({by}), 'none')")
+    return F.expr(f"coalesce(string({by}), '{_NO_VALUE}')")
+
+
+def partition_of(folder: str) -> str:
+    """The name of a folder's partition; empty if it can hold rows of any."""
+    return folder.partition(f"/{_PARTITION}=")[2]
+
+
+def folder_of_row() -> Column:
+    """In a scan of a partitioned table, the folder that a row comes from."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
+
+
+def _load_id(name: str, folder: str) -> str:
+    """A folder's name in the catalog. Names sort by version, after those of adopted folders."""
+    return f"adopted-{name}" if ":/" in folder else folder.removeprefix(f"{name}/").replace(f"/{_PARTITION}=", "-")
 
 
 def _measures(rows: DataFrame) -> list[Column]:
     key = F.col(rows.columns[0]) if rows.dtypes[0][1] == "bigint" else F.lit(None).cast("bigint")
     return [F.count("*").alias("rows"), F.max(key).alias("last_key")]
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PARTITION}=")[2]

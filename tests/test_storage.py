@@ -84,7 +84,7 @@ def test_rows_without_a_partition_value_are_kept(spark, store):
 def test_partitions_are_read_and_replaced_one_by_one(spark, store):
     store.commit(append={"a": Partitioned(spark.range(9), "id % 3")})
     untouched = store.paths("a", ["0"])
-    store.commit(append={"a": Partitioned(spark.range(10, 11), "id % 3", replacing=["1", "2"])})
+    store.commit(append={"a": Partitioned(spark.range(10, 11), "id % 3", store.folders("a", ["1", "2"]))})
     assert values(spark.read.parquet(*store.paths("a")), "id") == [0, 3, 6, 10] and store.rows("a") == 4
     assert store.paths("a", ["0"]) == untouched and store.read_present("a", partitions=["2"]) == []
     with pytest.raises(ValueError, match="isn't partitioned by"):
