@@ -1,7 +1,5 @@
 """Sessions, their messages and their feedback."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,10 +128,8 @@ def feedback_pairs(feedback: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def session_bundles(
-    sessions: DataFrame, message_rows: DataFrame, feedback: DataFrame, session_ids: Sequence[str] | None = None
-) -> DataFrame:
-    """The messages and distinct accepted feedback of all or the given sessions, numbered in time order.
+def session_bundles(sessions: DataFrame, message_rows: DataFrame, feedback: DataFrame) -> DataFrame:
+    """The messages and distinct accepted feedback of the sessions, numbered in time order.
 
     A bundle stays one row per entry, so a kiosk session that never ends is no special case.
     """
@@ -159,8 +155,6 @@ def session_bundles(
             ),
         ]
     )
-    if session_ids is not None:
-        sessions, entries = (rows.filter(F.col("session_id").isin(list(session_ids))) for rows in (sessions, entries))
     order = ["created_at", "tie_break", F.col("message_role") != "user"]
     numbered = with_position_in_group(entries, ["session_id", "entry_kind"], order, "entry_number")
     return lookup(numbered, sessions.select("session_id", *SESSION_DEFAULTS), "session_id", "inner").select(

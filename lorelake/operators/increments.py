@@ -1,29 +1,23 @@
-"""Fitting a load into stored tables while reading only the partitions that it touches."""
+"""Fitting a load into stored tables while reading and writing only what it touches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
-from lorelake.operators.sizing import shuffle_partitions
-from lorelake.storage.scratch import materialize_measured
-from lorelake.storage.store import Partitioned, Snapshot, partition_value
+from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.storage.store import Partitioned, Snapshot, folder_of_row, partition_value
+from lorelake.storage.upkeep import key_buckets
 
 
-def key_buckets(store: Snapshot, table: str, *key: str) -> str:
-    """The expression that deals a table's rows into buckets by their ``key``.
-
-    A new table gets as many buckets as the session has shuffle partitions, and then keeps that number.
-    """
-    return store.partitioning(table) or f"pmod(xxhash64({', '.join(key)}), {shuffle_partitions(store.spark)})"
-
-
-def with_partitions(batch: DataFrame, by: str) -> tuple[DataFrame, set[str]]:
-    """The batch, stored for repeated reading, and the partitions that its rows fall into."""
-    batch, seen = materialize_measured(batch, touched=F.collect_set(partition_value(by)))
-    return batch, set(seen["touched"])
+def with_partitions(batch: DataFrame, *by: str) -> tuple[DataFrame, *tuple[set[str], ...]]:
+    """The batch, stored for repeated reading, and for each expression the partitions that its rows fall into."""
+    touched = {f"touched_{number}": F.collect_set(partition_value(one)) for number, one in enumerate(by)}
+    batch, seen = materialize_measured(batch, **touched)
+    return batch, *(set(seen[name]) for name in touched)
 
 
 def not_yet_stored(batch: DataFrame, store: Snapshot, tables: Sequence[str], key: str, by: str) -> DataFrame:
@@ -43,15 +37,101 @@ def without_keys(batch: DataFrame, stored: Sequence[DataFrame], key: str) -> Dat
     return lookup(batch, union_all(rows.select(key) for rows in stored), key, "anti").select(*batch.columns)
 
 
-def upserted(
-    store: Snapshot, table: str, changes: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
-) -> Partitioned:
-    """What to append so that ``table`` keeps one row per key: the touched buckets, merged with the ``changes``.
+def signed(arriving: Iterable[DataFrame], leaving: Iterable[DataFrame]) -> DataFrame:
+    """A change as one table, in which the ``sign`` is 1 for a row that arrives and -1 for one that leaves."""
+    sides = ((1, arriving), (-1, leaving))
+    return union_all(rows.withColumn("sign", F.lit(sign)) for sign, frames in sides for rows in frames)
 
-    ``changes`` has one row per key, and ``merge`` reduces the rows of each key to one.
+
+@dataclass(frozen=True)
+class Revision:
+    """A change to a table: the ``writes`` to append, none if nothing changes, and the rows that come and go.
+
+    ``after`` has all rows that the touched groups hold from then on, changed or not. Of the rows that go,
+    ``replaced`` ones have a successor under their key and ``removed`` ones don't.
     """
-    by = key_buckets(store, table, *key)
-    if not store.rows(table):
-        return Partitioned(changes, by)
-    changes, touched = with_partitions(changes, by)
-    return Partitioned(merge(union_all([changes, *store.read_present(table, partitions=touched)])), by, touched)
+
+    writes: list[Partitioned]
+    arriving: DataFrame
+    leaving: DataFrame
+    after: DataFrame
+    replaced: int = 0
+    removed: int = 0
+
+    def signed(self) -> DataFrame:
+        return signed([self.arriving], [self.leaving])
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table whose rows are placed and fetched by their ``group``, and told apart ``within`` it.
+
+    A change opens only the buckets of its groups, and rewrites only those of their folders that hold a row
+    that really changes. Changed and new rows get a small folder of their own, apart from the resting ones.
+    So a key that keeps changing, like a live session, soon stops moving any others. Nulls equal each other.
+    """
+
+    name: str
+    group: Sequence[str]
+    within: Sequence[str] = ()
+
+    def buckets(self, store: Snapshot) -> str:
+        return key_buckets(store, self.name, *self.group)
+
+    def fetch(self, store: Snapshot, groups: DataFrame) -> DataFrame:
+        """The stored rows of some groups."""
+        return self._held(store, *with_partitions(groups.select(*self.group), self.buckets(store))).drop("_folder")
+
+    def upsert(self, store: Snapshot, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Revision:
+        """Put ``changes``, one row per key, together with the stored rows. ``merge`` reduces a key's to one or none."""
+        if not store.rows(self.name):
+            return self._first(store, changes)
+        changes, touched = with_partitions(changes, self.buckets(store))
+        held = materialize(self._held(store, changes, touched))
+        return self._revised(store, held, merge(changes.unionByName(held.drop("_folder"))))
+
+    def add_up(self, store: Snapshot, changes: DataFrame) -> Revision:
+        """Add signed counts to the stored ones. A key whose counts all come to zero goes."""
+        counts = [name for name in changes.columns if name not in (*self.group, *self.within)]
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.group, *self.within).agg(*(F.sum(name).alias(name) for name in counts))
+
+        def balance(rows: DataFrame) -> DataFrame:
+            return summed(rows).filter(" OR ".join(f"{name} != 0" for name in counts))
+
+        return self.upsert(store, summed(changes) if store.rows(self.name) else balance(changes), balance)
+
+    def replace(self, store: Snapshot, groups: DataFrame, rows: DataFrame) -> Revision:
+        """Make ``rows`` all that the ``groups`` hold."""
+        if not store.rows(self.name):
+            return self._first(store, rows)
+        held = self._held(store, *with_partitions(groups.select(*self.group), self.buckets(store)))
+        return self._revised(store, held, rows)
+
+    def _first(self, store: Snapshot, rows: DataFrame) -> Revision:
+        return Revision([Partitioned(rows, self.buckets(store))], rows, rows.limit(0), rows)
+
+    def _held(self, store: Snapshot, groups: DataFrame, buckets: set[str]) -> DataFrame:
+        folders = store.folders(self.name, buckets)
+        stored = store.scan(self.name, folders).withColumn("_folder", folder_of_row() if folders else F.lit(""))
+        wanted = groups.select(F.struct(*self.group).alias("_group"))
+        return stored.join(wanted, F.struct(*self.group) == F.col("_group"), "semi")
+
+    def _revised(self, store: Snapshot, held: DataFrame, after: DataFrame) -> Revision:
+        key, row = F.struct(*self.group, *self.within), F.struct(*store.schema(self.name).names)
+        old = held.select(key.alias("_key"), row.alias("old"), "_folder")
+        changed, seen = materialize_measured(
+            old.join(after.select(key.alias("_key"), row.alias("new")), "_key", "full").filter("NOT old <=> new"),
+            rows=F.count("*"),
+            replaced=F.expr("count(old, new)"),
+            removed=F.expr("count_if(new IS NULL)"),
+            folders=F.collect_set("_folder"),
+        )
+        arriving, leaving = (changed.filter(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("new", "old"))
+        writes = [Partitioned(arriving, self.buckets(store))] if seen["rows"] else []
+        if folders := sorted(seen["folders"]):
+            gone = changed.filter("_folder IS NOT NULL").select("_key")
+            resting = store.scan(self.name, folders).join(gone, key == F.col("_key"), "anti")
+            writes.append(Partitioned(resting, self.buckets(store), folders))
+        return Revision(writes, arriving, leaving, after, seen["replaced"], seen["removed"])

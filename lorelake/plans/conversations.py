@@ -1,4 +1,8 @@
-"""The conversation store: sessions in buckets by their id, and messages and feedback by date."""
+"""The conversation store: sessions in buckets by their id, and messages and feedback by date.
+
+``session_days`` says on which dates each session has messages or feedback. It lies in buckets like the
+sessions, so fetching one opens a bucket of each and then only the folders of its own dates.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,20 +10,38 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorelake.functions.times import utc_date
 from lorelake.operators import conversations
-from lorelake.operators.increments import not_yet_stored, upserted
-from lorelake.schemas import MART
+from lorelake.operators.frames import union_all
+from lorelake.operators.increments import KeyedTable, not_yet_stored
+from lorelake.operators.joins import lookup
+from lorelake.schemas import MART, schema
 from lorelake.session import concurrently
-from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore
+from lorelake.sources.inline import inline_table
+from lorelake.storage.scratch import materialize_counted
+from lorelake.storage.store import Changes, Marks, Partitioned, Snapshot, TableStore, partition_value
+from lorelake.storage.upkeep import tidy
 
 SESSIONS, MESSAGES, FEEDBACK, REFUSED_FEEDBACK = "sessions", "messages", "feedback", "refused_feedback"
+SESSION_DAYS = "session_days"
+
+# Up to this many session ids are written into the scans, where they rule out most of a day's row groups.
+MAX_LISTED_SESSIONS = 100
 
 _DAY = "created_date"
+_SESSIONS = KeyedTable(SESSIONS, ["session_id"])
+_SESSION_DAYS = KeyedTable(SESSION_DAYS, ["session_id"], ["stored_in", _DAY])
+
 
+def upsert_sessions(store: TableStore, ask_log: DataFrame) -> None:
+    """Create or refresh the sessions of a load. Only the folders of those that change are rewritten."""
+    store_sessions(store, conversations.sessions_of(ask_log))
 
-def upsert_sessions(store: TableStore, ask_log: DataFrame, marks: Marks | None = None) -> None:
-    """Create or refresh the sessions of a load. Only the buckets that hold them are rewritten."""
-    store.commit(append=_merged_sessions(store, ask_log), marks=marks)
+
+def store_sessions(store: TableStore, sessions: DataFrame, marks: Marks | None = None) -> None:
+    """Merge rows of ``sessions_of`` into the session table."""
+    store.commit(append=_merged_sessions(store, sessions), marks=marks)
+    tidy(store)
 
 
 def store_conversations(
@@ -29,9 +51,17 @@ def store_conversations(
     marks: Marks | None = None,
 ) -> None:
     """Add the sessions and messages of ``ask_log`` and the posts of ``feedback_log``, each once."""
-    loads = ((_merged_sessions, ask_log), (_new_messages, ask_log), (_new_posts, feedback_log))
-    changes = concurrently(store.spark, *(partial(step, store, log) for step, log in loads if log is not None))
+    steps, days = [], []
+    if ask_log is not None:
+        sessions, turns = conversations.sessions_of(ask_log), conversations.conversation_turns(ask_log)
+        steps += [partial(_merged_sessions, store, sessions), partial(_messages, store, ask_log)]
+        days.append(turns.select("session_id", F.lit(MESSAGES), utc_date("requested_at")))
+    if feedback_log is not None:
+        steps.append(partial(_posts, store, feedback_log))
+        days.append(conversations.accepted_feedback(feedback_log).select("session_id", F.lit(FEEDBACK), _DAY))
+    changes = concurrently(store.spark, *steps, partial(_session_days, store, days))
     store.commit(append={name: rows for change in changes for name, rows in change.items()}, marks=marks)
+    tidy(store)
 
 
 def read_sessions(store: Snapshot) -> DataFrame:
@@ -39,26 +69,51 @@ def read_sessions(store: Snapshot) -> DataFrame:
     return store.read(SESSIONS).select(*conversations.SESSION_COLUMNS)
 
 
-def read_bundles(store: Snapshot, session_ids: Sequence[str] | None = None) -> DataFrame:
-    """All or the given sessions with their messages and feedback in time order."""
-    feedback = store.read(FEEDBACK, MART[FEEDBACK])
-    return conversations.session_bundles(read_sessions(store), store.read(MESSAGES), feedback, session_ids)
+def read_bundles(store: Snapshot, session_ids: Sequence[str] | DataFrame | None = None) -> DataFrame:
+    """All or the given sessions with their messages and feedback in time order. Unknown ids give no rows."""
+    if session_ids is None:
+        whole = (store.read(name, MART.get(name)) for name in (SESSIONS, MESSAGES, FEEDBACK))
+        return conversations.session_bundles(*whole)
+    return conversations.session_bundles(*fetch_sessions(store, session_ids))
+
+
+def fetch_sessions(store: Snapshot, session_ids: Sequence[str] | DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The given sessions, their messages and their feedback, from no other folders than those that can hold them."""
+    if not isinstance(session_ids, DataFrame):
+        session_ids = inline_table(store.spark, zip(session_ids), schema("session_id"))
+    wanted, count = materialize_counted(session_ids.select("session_id").distinct())
+    listed = [row.session_id for row in wanted.collect()] if count <= MAX_LISTED_SESSIONS else None
+    places = _SESSION_DAYS.fetch(store, wanted).select("stored_in", partition_value(_DAY)).distinct().collect()
 
+    def entries(name: str) -> DataFrame:
+        rows = store.scan(name, store.folders(name, [day for table, day in places if table == name]), MART.get(name))
+        return rows.filter(F.col("session_id").isin(listed)) if listed else lookup(rows, wanted, "session_id", "semi")
 
-def _merged_sessions(store: Snapshot, ask_log: DataFrame) -> dict[str, Partitioned]:
-    seen = conversations.sessions_of(ask_log)
-    return {SESSIONS: upserted(store, SESSIONS, seen, ["session_id"], conversations.merge_sessions)}
+    return _SESSIONS.fetch(store, wanted), entries(MESSAGES), entries(FEEDBACK)
 
 
-def _new_messages(store: Snapshot, ask_log: DataFrame) -> dict[str, Partitioned]:
-    return {MESSAGES: Partitioned(_unseen(conversations.messages(ask_log), store, [MESSAGES], "message_id"), _DAY)}
+def _merged_sessions(store: Snapshot, sessions: DataFrame) -> Changes:
+    return {SESSIONS: _SESSIONS.upsert(store, sessions, conversations.merge_sessions).writes}
 
 
-def _new_posts(store: Snapshot, feedback_log: DataFrame) -> dict[str, Partitioned]:
+def _session_days(store: Snapshot, days: list[DataFrame]) -> Changes:
+    seen = union_all(rows.toDF("session_id", "stored_in", _DAY) for rows in days).distinct()
+    return {SESSION_DAYS: _SESSION_DAYS.upsert(store, seen, lambda rows: rows.distinct()).writes}
+
+
+def _messages(store: Snapshot, ask_log: DataFrame) -> Changes:
+    return {MESSAGES: _by_day(_unseen(conversations.messages(ask_log), store, [MESSAGES], "message_id"))}
+
+
+def _posts(store: Snapshot, feedback_log: DataFrame) -> Changes:
     posts = conversations.checked_feedback(feedback_log).distinct()
     posts = _unseen(posts, store, [FEEDBACK, REFUSED_FEEDBACK], "feedback_id")
     valid = F.col("outcome") == conversations.ACCEPTED
-    return {FEEDBACK: Partitioned(posts.filter(valid), _DAY), REFUSED_FEEDBACK: Partitioned(posts.filter(~valid), _DAY)}
+    return {FEEDBACK: _by_day(posts.filter(valid)), REFUSED_FEEDBACK: Partitioned(posts.filter(~valid), _DAY)}
+
+
+def _by_day(entries: DataFrame) -> Partitioned:
+    return Partitioned(entries, _DAY, order=["session_id", "created_at"])
 
 
 def _unseen(rows: DataFrame, store: Snapshot, tables: list[str], key: str) -> DataFrame:

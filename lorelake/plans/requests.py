@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorelake.errors import require
 from lorelake.functions.arrays import or_empty_list
 from lorelake.operators.grounding import DEFAULT_THRESHOLD, assess_log
 from lorelake.operators.increments import not_yet_stored, without_keys
@@ -11,9 +12,11 @@ from lorelake.operators.limits import require_within_limits
 from lorelake.operators.ordinals import with_position
 from lorelake.operators.requests import ARRIVAL_ORDER, MEASURES, distinct_requests, rejections, request_figures
 from lorelake.operators.rules import require_none, require_same_rows
+from lorelake.operators.text_index import TextIndex
 from lorelake.schemas import MART
 from lorelake.storage.scratch import materialize, materialize_measured
-from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore
+from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore, partition_value
+from lorelake.storage.upkeep import tidy
 
 FACTS, BRIDGE, REJECTED = "fact_ai_request", "bridge_ai_request_technology", "rejected_requests"
 VERDICTS, REQUESTS = "request_verdicts", "requests"
@@ -49,7 +52,7 @@ def record_requests(
     requests = not_yet_stored(requests, mart, [FACTS, REJECTED], "request_id", DAY)
     rejected, first_key = materialize(rejections(requests, technologies)), mart.last_key(FACTS) + 1
     recorded = with_position(requests.join(rejected, "request_id", "anti"), ARRIVAL_ORDER, "request_key", first_key)
-    grounding = recorded.filter("citation_flag").selectExpr("request_key", "explode(technology_ids) AS technology_id")
+    grounding = recorded.filter("citation_flag").selectExpr("request_key", DAY, "explode(technology_ids) technology_id")
     keys = technologies.select("technology_id", "technology_key")
 
     def audit(draft: Snapshot) -> None:
@@ -58,10 +61,11 @@ def record_requests(
 
     rows = {
         FACTS: Partitioned(recorded.select(*MART[FACTS].names), DAY),
-        BRIDGE: lookup(grounding, keys, "technology_id", "inner").select(*MART[BRIDGE].names),
+        BRIDGE: Partitioned(lookup(grounding, keys, "technology_id", "inner").select(*MART[BRIDGE].names), DAY),
         REJECTED: rejected,
     }
     mart.commit(append=rows, marks=marks, audit=audit)
+    tidy(mart)
 
 
 def unknown_to(mart: Snapshot, requests: DataFrame) -> DataFrame:
@@ -87,37 +91,59 @@ def quarantine_requests(store: TableStore, ask_log: DataFrame, technologies: Dat
 
 
 def reconcile_out_of_domain(
-    mart: TableStore, ask_log: DataFrame, chunks: DataFrame, terms: DataFrame, threshold: float = DEFAULT_THRESHOLD
+    mart: TableStore,
+    ask_log: DataFrame,
+    chunks: DataFrame | TextIndex,
+    terms: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    again: bool = False,
 ) -> dict[str, int]:
-    """Take the citation flag and the bridge rows from exactly the recorded off-topic requests.
+    """Take the citation flag and the bridge rows from exactly the off-topic requests above the guard's key mark.
 
-    Their retrieved chunk count stays, as they did retrieve. The verdicts are kept in their own table.
+    Their retrieved chunk count stays, as they did retrieve. Only folders written since the last run are opened,
+    and only those of days with a wrong citation are replaced. The verdicts are kept in their own table; that of
+    a request which ``ask_log`` lacks is null. With ``again``, as after a new calibration, all requests are judged.
     """
+    guarded = {} if again else mart.marks.get("guarded", {})
+    last_key, since = guarded.get("request_key", 0), guarded.get("version", 0)
+    if VERDICTS in mart and mart.last_key(FACTS) == last_key:
+        return {"facts_updated": 0, "bridge_rows_deleted": 0}
+
+    facts = mart.scan(FACTS, mart.folders(FACTS, since=since)).filter(F.col("request_key") > last_key)
+    if last_key:
+        (earliest,) = facts.agg(F.unix_micros(F.min("request_timestamp"))).first()
+        recent = ask_log.filter(F.col("requested_at") >= F.timestamp_micros(F.lit(earliest)))
+        ask_log = materialize(recent.select("request_id", "question").join(facts, "request_id", "semi"))
     assessed = assess_log(distinct_requests(ask_log, "question"), chunks, terms, threshold)
-    facts, bridge = mart.read(FACTS), mart.read(BRIDGE)
+    wrongly_cited = F.col("citation_flag") & ~F.col("in_domain")
     verdicts, seen = materialize_measured(
-        facts.select("request_id", "request_key", "citation_flag").join(assessed, "request_id"),
-        wrongly_cited=F.count_if(F.col("citation_flag") & ~F.col("in_domain")),
+        facts.select("request_id", "request_key", DAY, "citation_flag").join(assessed, "request_id", "left"),
+        wrongly_cited=F.count_if(wrongly_cited),
+        days=F.collect_set(F.when(wrongly_cited, partition_value(DAY))),
     )
     off_topic = verdicts.filter(~F.col("in_domain")).select("request_key", F.lit(True).alias("off_topic"))
 
-    tables = {VERDICTS: verdicts.drop("citation_flag")}
-    if seen["wrongly_cited"]:
-        flag = F.col("citation_flag") & F.col("off_topic").isNull()
-        corrected = facts.join(off_topic, "request_key", "left").withColumn("citation_flag", flag).drop("off_topic")
-        tables[FACTS] = Partitioned(corrected, DAY)
-        tables[BRIDGE] = bridge.join(off_topic, "request_key", "anti")
-
     def audit(draft: Snapshot) -> None:
-        cited = draft.read(FACTS).filter("citation_flag").select("request_key")
-        grounded = cited.union(draft.read(BRIDGE).select("request_key"))
+        flagged, bridged = (draft.scan(name, draft.folders(name, since=since)) for name in (FACTS, BRIDGE))
+        grounded = flagged.filter("citation_flag").select("request_key").union(bridged.select("request_key"))
         require_none(grounded.join(off_topic, "request_key", "semi"), "an off-topic request is still grounded")
+        require(draft.rows(FACTS) == mart.rows(FACTS), "the correction would change the number of requests")
 
-    bridge_rows = mart.rows(BRIDGE)
-    mart.commit(tables, audit=audit)
+    kept = Partitioned(verdicts.drop(DAY, "citation_flag"), None, mart.folders(VERDICTS) if again else ())
+    corrections = _without_grounding(mart, off_topic, seen["days"], since) if seen["days"] else {}
+    bridge_rows, mark = mart.rows(BRIDGE), {"request_key": mart.last_key(FACTS), "version": mart.version + 1}
+    mart.commit(append={VERDICTS: kept, **corrections}, marks={"guarded": mark}, audit=audit)
     return {"facts_updated": seen["wrongly_cited"], "bridge_rows_deleted": bridge_rows - mart.rows(BRIDGE)}
 
 
+def _without_grounding(mart: Snapshot, off_topic: DataFrame, days: list[str], since: int) -> dict[str, Partitioned]:
+    fact_folders, bridge_folders = (mart.folders(name, days, since) for name in (FACTS, BRIDGE))
+    facts = mart.scan(FACTS, fact_folders).join(off_topic, "request_key", "left")
+    facts = facts.withColumn("citation_flag", F.col("citation_flag") & F.col("off_topic").isNull()).drop("off_topic")
+    bridge = mart.scan(BRIDGE, bridge_folders).join(off_topic, "request_key", "anti")
+    return {FACTS: Partitioned(facts, DAY, fact_folders), BRIDGE: Partitioned(bridge, DAY, bridge_folders)}
+
+
 def unloaded_requests(store: Snapshot, figures: DataFrame) -> DataFrame:
     """The requests that the store's request table lacks, keyed on from it in order of arrival."""
     unseen = not_yet_stored(figures.distinct(), store, [REQUESTS], "request_id", DAY)

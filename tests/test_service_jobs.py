@@ -36,7 +36,7 @@ def test_a_request_is_recorded_whole_or_not_at_all_and_only_once(spark, store, t
     requests.record_requests(store, log.filter("request_id != 'r3'"), technologies)
     requests.record_requests(store, log.union(log), technologies)
     assert rows(store.read(requests.FACTS), "request_key", "request_id") == [(1, "r1"), (2, "r3")]
-    assert rows(store.read(requests.BRIDGE)) == [(1, 10), (1, 20)]
+    assert rows(store.read(requests.BRIDGE)) == [(1, 10, DAY), (1, 20, DAY)]
     assert rows(store.read(requests.REJECTED)) == [("r2", DAY, "unknown_technology", ["T9"])]
     assert not any("question" in store.read(name).columns for name in store.tables)
 
@@ -174,6 +174,9 @@ def test_the_stored_session_table_has_one_flat_row_per_session(spark, tiny, stor
 
     before = set(store.paths(conversations.SESSIONS))
     conversations.upsert_sessions(store, table(spark, "ask_log", {}))
+    assert before < set(store.paths(conversations.SESSIONS))
+    late = table(spark, "ask_log", {"session_id": once[0][0], "requested_at": at(days=-1)})
+    conversations.upsert_sessions(store, late)
     assert len(before) == 8 and len(before - set(store.paths(conversations.SESSIONS))) == 1
 
 
