@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from lorelake.functions.text import fingerprint, or_empty, squeeze
 from lorelake.operators.joins import lookup
 from lorelake.operators.score_bounds import reaching_score
-from lorelake.operators.search import tokenized
+from lorelake.operators.search import question_terms, tokenized
 from lorelake.operators.substrings import find_terms
+from lorelake.operators.text_index import TextIndex
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
 
@@ -78,23 +79,25 @@ def calibration(scores: DataFrame) -> DataFrame:
 
 
 def assess_log(
-    requests: DataFrame, chunks: DataFrame, terms: DataFrame, threshold: float = DEFAULT_THRESHOLD
+    requests: DataFrame, chunks: DataFrame | TextIndex, terms: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Replace ``question`` by the ``in_domain`` verdict of :func:`assess`, for a log of any size.
 
     Only the verdict is needed here, not the score, so the work narrows step by step: to distinct
-    questions, to those without a guard term, and to those that score bounds leave undecided.
+    questions, to those without a guard term, and to those that score bounds leave undecided. Given an
+    index of the chunks, only the postings of those questions are read.
     """
     if threshold <= 0:
         return requests.drop("question").withColumn("in_domain", F.lit(True))
     texts, corpus, terms = concurrently(
         requests.sparkSession,
         lambda: materialize(_distinct_texts(requests)),
-        lambda: materialize(tokenized(chunks)),
+        lambda: chunks if isinstance(chunks, TextIndex) else materialize(tokenized(chunks)),
         lambda: materialize(terms),
     )
     named = materialize(_naming(texts, terms))
     others = texts.join(named, "text_key", "anti").withColumnRenamed("text", "question")
+    others, corpus = corpus.matching(others) if corpus is chunks else (question_terms(others, corpus), corpus)
     passing = named.union(materialize(reaching_score(others, corpus, threshold))).withColumn("in_domain", F.lit(True))
     keyed = requests.withColumn("text_key", fingerprint(_normalised())).drop("question")
     return lookup(keyed, passing, "text_key").fillna({"in_domain": False}).drop("text_key")

@@ -38,14 +38,15 @@ def bm25(k: int, questions: pa.Table, chunks: pa.Table) -> pa.Table:
     """Match the questions' ``terms`` (token and idf) with the chunks' ``tokens``.
 
     Only the postings of a question's own terms are touched. A question with a ``facet`` sees only
-    the chunks that have it among their ``facets``.
+    the chunks that have it among their ``facets``. Chunks that bring only some tokens must say their ``length``.
     """
     if not (len(questions) and len(chunks)):
         return _hit_table(questions, chunks, [])
     chunks, terms = chunks.sort_by("chunk_id"), questions["terms"].combine_chunks()
     tokens, idf = terms.flatten().field("token").dictionary_encode(), terms.flatten().field("idf").to_numpy()
     starts, holders, frequency = _postings(chunks["tokens"], tokens.dictionary)
-    lengths = pc.list_value_length(chunks["tokens"]).to_numpy()
+    given = "length" in chunks.column_names
+    lengths = (chunks["length"] if given else pc.list_value_length(chunks["tokens"])).to_numpy()
     weights = term_weight(1.0, frequency, lengths[holders], questions["mean_length"][0].as_py())
     askers, codes = terms.value_parent_indices().to_numpy(), tokens.indices.to_numpy()
     sizes, passes = np.diff(starts)[codes], _filter(questions, chunks)

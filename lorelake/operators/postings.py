@@ -23,7 +23,7 @@ def postings(corpus: DataFrame, *carried: str) -> DataFrame:
         "chunk_id",
         "ordered[end] AS token",
         "end - coalesce(get(ends, run - 1), -1) AS frequency",
-        "size(ordered) AS length",
+        "length" if "length" in corpus.columns else "size(ordered) AS length",
         *carried,
     )
 

@@ -18,17 +18,16 @@ from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.postings import cells_by_token, postings, weight
 from lorelake.operators.ranking import best_chunks
-from lorelake.operators.search import question_terms
 from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 
 CHAMPIONS_PER_TOKEN = 16
 
 
 def reaching_score(questions: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
-    """The ``text_key`` of each ``question`` for which a tokenised chunk scores ``threshold`` or more."""
+    """The ``text_key`` of each question whose ``terms`` give a tokenised chunk ``threshold`` or more."""
     # Questions with the same known tokens score alike and are searched as one.
     search_key = fingerprint(F.array_join("terms.token", " "))
-    asked = materialize(question_terms(questions, corpus).withColumn("question_id", search_key))
+    asked = materialize(questions.withColumn("question_id", search_key))
     searches = asked.select("question_id", "terms", "mean_length").distinct()
 
     champions = materialize(_champions(searches, corpus))

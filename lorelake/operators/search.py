@@ -27,7 +27,7 @@ def text_search(questions: DataFrame, chunks: DataFrame, k: int = HITS, filtered
     With ``filtered``, a question sees only the chunks that have its ``filter_value`` in its
     ``filter_field``, while scores keep the statistics of all chunks.
     """
-    facet, facets = _facet_columns(filtered)
+    facet, facets = facet_columns(filtered)
     corpus = tokenized(chunks, *facets)
     asked = question_terms(questions.select("question_id", "question", *facet), corpus)
     return best_chunks(asked, corpus, kernels.bm25, cells_by_token, k)
@@ -37,7 +37,7 @@ def vector_search(
     questions: DataFrame, chunks: DataFrame, k: int = HITS, filtered: bool = False, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Each question's ``k`` nearest chunks by exact cosine. Unusable vectors take no part."""
-    facet, facets = _facet_columns(filtered)
+    facet, facets = facet_columns(filtered)
     asked = with_usable_vector(questions, "question_vector", dimensions).select("question_id", "vector", *facet)
     offered = with_usable_vector(chunks, "content_vector", dimensions).select("chunk_id", "vector", *facets)
     return best_chunks(asked, offered, kernels.cosine, one_cell, k)
@@ -87,32 +87,39 @@ def tokenized(chunks: DataFrame, *extra: Column) -> DataFrame:
     return chunks.select("chunk_id", words(text).alias("tokens"), *extra)
 
 
-def question_terms(questions: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Replace ``question`` by its ``terms`` (token and idf) in the corpus, and add ``mean_length``.
+def token_frequencies(corpus: DataFrame, times: str = "1") -> DataFrame:
+    """Each token's number of ``holders`` and their summed ``length``; the empty token has those of all chunks.
 
-    Questions that share no token with the corpus are left out.
+    A chunk counts ``times`` times, and not at all if it has no tokens.
     """
-    labels = [name for name in questions.columns if name != "question"]
-
-    # Every chunk and question also gets the empty token, whose row thereby carries the totals.
-    def with_empty_token(tokens: Column | str) -> Column:
-        return F.explode(F.array_append(F.array_distinct(tokens), "")).alias("token")
-
-    statistics = (
+    return (
         bind(corpus, _tokens=F.col("tokens"))
-        .select(F.size("_tokens").alias("length"), with_empty_token("_tokens"))
+        .select(F.size("_tokens").alias("length"), F.expr(times).alias("times"), _with_empty_token("_tokens"))
         .filter(F.col("length") > 0)
         .groupBy("token")
-        .agg(F.count("*").alias("holders"), F.avg("length").alias("mean_length"))
+        .agg(F.sum("times").alias("holders"), F.sum(F.col("times") * F.col("length")).alias("length"))
     )
+
+
+def question_terms(questions: DataFrame, corpus: DataFrame) -> DataFrame:
+    """:func:`weighted_terms` by the frequencies of tokenised chunks."""
+    return weighted_terms(questions, token_frequencies(corpus))
+
+
+def weighted_terms(questions: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Replace ``question`` by its ``terms`` (token and idf) in a corpus, and add ``mean_length``.
+
+    Questions that share no token with the corpus are left out.
+    """
+    labels = [name for name in questions.columns if name != "question"]
     is_total = F.col("token") == ""
     known = (
-        lookup(questions.select(*labels, with_empty_token(words("question"))), statistics, "token", "inner")
+        lookup(questions.select(*labels, _with_empty_token(words("question"))), frequencies, "token", "inner")
         .groupBy(*labels)
         .agg(
             F.sort_array(F.collect_list(F.when(~is_total, F.struct("token", "holders")))).alias("known"),
             F.max("holders").alias("total"),
-            F.max(F.when(is_total, F.col("mean_length"))).alias("mean_length"),
+            F.max(F.when(is_total, F.col("length") / F.col("holders"))).alias("mean_length"),
         )
         .filter(F.size("known") > 0)
     )
@@ -124,7 +131,7 @@ def question_terms(questions: DataFrame, corpus: DataFrame) -> DataFrame:
     return known.select(*labels, F.transform("known", with_idf).alias("terms"), "mean_length")
 
 
-def _facet_columns(filtered: bool) -> tuple[list[Column], list[Column]]:
+def facet_columns(filtered: bool) -> tuple[list[Column], list[Column]]:
     """A question's filter and a chunk's metadata, both spelled ``<field number>:<value>``."""
     if not filtered:
         return [], []
@@ -136,3 +143,7 @@ def _facet_columns(filtered: bool) -> tuple[list[Column], list[Column]]:
     facet = F.concat(field_number.cast("string"), F.lit(":"), "filter_value")
     facets = F.concat(*(spelled(number, field) for number, field in enumerate(FILTER_FIELDS, start=1)))
     return [facet.alias("facet")], [facets.alias("facets")]
+
+
+def _with_empty_token(tokens: Column | str) -> Column:
+    return F.explode(F.array_append(F.array_distinct(tokens), "")).alias("token")

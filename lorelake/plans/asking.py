@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.arrays import or_empty_list, sorted_set
+from lorelake.functions.text import or_empty, sha256
 from lorelake.functions.vectors import DIMENSIONS
 from lorelake.operators import answers
 from lorelake.operators.embeddings import model_embeddings
 from lorelake.operators.grounding import DEFAULT_THRESHOLD, guard_terms
+from lorelake.operators.increments import KeyedTable
 from lorelake.operators.joins import thinned
 from lorelake.operators.rules import require_none
 from lorelake.operators.search import HITS
 from lorelake.plans.requests import REJECTED, facts_with_keys, record_requests, unknown_to
-from lorelake.plans.retrieval import guarded_retrieval
+from lorelake.plans.retrieval import Knowledge, chunks_of, guarded_retrieval
 from lorelake.storage.scratch import materialize
 from lorelake.storage.store import TableStore
 
+QUESTION_HASHES = "question_hashes"
+
 # A model is given as a function that runs once per task and returns the function for a batch of texts.
 Model = Callable[[], Callable[[list[str]], Sequence]]
 
@@ -26,10 +30,10 @@ Model = Callable[[], Callable[[list[str]], Sequence]]
 def ask_and_record(
     mart: TableStore,
     questions: DataFrame,
-    chunks: DataFrame,
+    chunks: Knowledge,
     technologies: DataFrame,
     aliases: DataFrame,
-    batch: str = "questions",
+    batch: str,
     embedder: Model | None = None,
     generator: Model | None = None,
     k: int = HITS,
@@ -40,17 +44,19 @@ def ask_and_record(
 
     ``embedder`` replaces the questions' own vectors. ``generator`` gets the prompt of each grounded
     question and of no other; without one, answers are quotations. A question becomes the request
-    ``<batch>:<question_id>``, so a rerun under the same ``batch`` name records nothing twice. Unusable
-    questions, and those that retrieve an unknown technology, go to quarantine. No question text is stored.
+    ``<batch>:<question_id>``, so a rerun under the same ``batch`` name records nothing twice; another question
+    under a used id is refused. Unusable questions, and those that retrieve an unknown technology, go to
+    quarantine. No question text is stored.
     """
+    request_id = F.concat_ws(":", F.lit(batch), "question_id").alias("request_id")
+    _claim_ids(mart, questions.select(request_id, sha256(or_empty("question")).alias("question_sha256")))
     if embedder:
         vectors = model_embeddings(questions, "question_id", "question", embedder)
         vectors = vectors.withColumnRenamed("vector", "question_vector")
         questions = questions.drop("question_vector").join(vectors, "question_id")
     terms = guard_terms(technologies, aliases)
     retrieved = materialize(guarded_retrieval(questions, chunks, terms, k, threshold, dimensions))
-    request_id = F.concat_ws(":", F.lit(batch), "question_id").alias("request_id")
-    asked = questions.select("question_id", "question", request_id)
+    asked, chunks = questions.select("question_id", "question", request_id), chunks_of(chunks)
     asked = materialize(asked.join(answers.full_citations(retrieved, chunks), "question_id", "left"))
 
     written = _answers(asked.filter("grounded"), chunks, generator)
@@ -69,6 +75,14 @@ def ask_and_record(
     )
 
 
+def _claim_ids(mart: TableStore, hashes: DataFrame) -> None:
+    """Bind each request id to the hash of its question for good."""
+    claimed = KeyedTable(QUESTION_HASHES, ["request_id"]).replace(mart, hashes, hashes)
+    if claimed.replaced:
+        require_none(claimed.leaving.select("request_id"), "a request id was already used for another question")
+    mart.commit(append={QUESTION_HASHES: claimed.writes})
+
+
 def _answers(grounded: DataFrame, chunks: DataFrame, generator: Model | None) -> DataFrame:
     requests = grounded.select("request_id", "question", F.col("citations").alias("hits"))
     if generator:

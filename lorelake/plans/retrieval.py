@@ -1,62 +1,40 @@
 """The search index, the guard's calibration, and answering a batch of questions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lorelake.errors import require
 from lorelake.functions.requests import question_fault
 from lorelake.functions.vectors import DIMENSIONS
 from lorelake.operators import grounding, search
 from lorelake.operators.answers import guarded_results
-from lorelake.operators.chunks import search_documents
-from lorelake.operators.embeddings import HASHED_DIMENSIONS, hashed_embeddings, word_weights
-from lorelake.operators.rules import require_key
 from lorelake.operators.vector_index import VectorIndex, build_vector_index
+from lorelake.plans.search_index import SearchIndex, load_chunks
 from lorelake.schemas import INPUTS
 from lorelake.session import concurrently
 from lorelake.sources.inline import inline_table
 from lorelake.storage.formats import FORMATS
-from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.storage.scratch import materialize
 from lorelake.storage.store import Snapshot, TableStore
 
-DOCUMENTS, REFUSED_CHUNKS, WEIGHTS = "documents", "refused_chunks", "word_weights"
 ANSWERS, REFUSED_QUESTIONS = "answered_questions", "refused_questions"
 
+# What questions are answered from: a table of chunks, or their stored index.
+Knowledge = DataFrame | SearchIndex
+
 
 def index_chunks(
     index: TableStore, jsonl_paths: str | list[str], dimensions: int | None = None, embed: bool = False
 ) -> dict[str, int]:
-    """Upsert published chunks into the index by ``chunk_id``; return how many it took and refused.
-
-    A chunk that is now refused leaves the index for quarantine, and one that was mended returns.
-    With ``embed``, vectors are computed here, by word weights that the first such load fixes.
-    """
-    dimensions = dimensions or index.marks.get("dimensions") or (HASHED_DIMENSIONS if embed else DIMENSIONS)
-    chunks, tables = FORMATS["jsonl"].reader(index.spark, INPUTS["knowledge_chunks"]).load(jsonl_paths), {}
-    if embed:
-        tables[WEIGHTS] = index.read(WEIGHTS) if WEIGHTS in index else word_weights(chunks, "content")
-        chunks = _embedded(chunks, "chunk_id", "content", tables[WEIGHTS], dimensions)
-    fit = F.col("status") == "indexed"
-    chunks, counts = materialize_measured(
-        search_documents(chunks, dimensions), indexed=F.count_if(fit), refused=F.count_if(~fit)
-    )
-    require(any(counts.values()), "there are no documents to index")
-    require_key(chunks, "the published chunks", "chunk_id")
+    """:func:`load_chunks` from published JSON Lines, which must not be empty."""
+    chunks = FORMATS["jsonl"].reader(index.spark, INPUTS["knowledge_chunks"]).load(jsonl_paths)
+    require(not chunks.isEmpty(), "there are no documents to index")
+    return load_chunks(index, chunks, dimensions, embed)
 
-    def upserted(table: str, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(index.read(table).join(chunks, "chunk_id", "anti")) if table in index else rows
 
-    tables[DOCUMENTS] = upserted(DOCUMENTS, chunks.filter(fit))
-    tables[REFUSED_CHUNKS] = upserted(REFUSED_CHUNKS, chunks.filter(~fit))
-    index.commit(tables, marks={"dimensions": dimensions})
-    return counts
-
-
-def questions_for(index: Snapshot, questions: DataFrame) -> DataFrame:
-    """The questions with vectors that fit the index: their own, unless it embedded its chunks itself."""
-    if WEIGHTS not in index:
-        return questions
-    return _embedded(questions, "question_id", "question", index.read(WEIGHTS), index.marks["dimensions"])
+def chunks_of(knowledge: Knowledge) -> DataFrame:
+    return knowledge.documents if isinstance(knowledge, SearchIndex) else knowledge
 
 
 def store_vector_index(index: TableStore, chunks: DataFrame, dimensions: int = DIMENSIONS) -> None:
@@ -91,7 +69,7 @@ def guard_threshold(settings: Snapshot) -> float:
 def answer_questions(
     out: TableStore,
     questions: DataFrame,
-    chunks: DataFrame,
+    chunks: Knowledge,
     terms: DataFrame,
     k: int = search.HITS,
     threshold: float = grounding.DEFAULT_THRESHOLD,
@@ -107,23 +85,21 @@ def answer_questions(
 
 
 def guarded_retrieval(
-    questions: DataFrame, chunks: DataFrame, terms: DataFrame, k: int, threshold: float, dimensions: int = DIMENSIONS
+    questions: DataFrame, chunks: Knowledge, terms: DataFrame, k: int, threshold: float, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Each valid question's verdict, with the chunks that it retrieves and cites. Both share one text search."""
     valid = questions.filter(question_fault().isNull())
+    if isinstance(chunks, SearchIndex):
+        by_text, by_vector = chunks.text_search, chunks.vector_search
+    else:
+        by_text = partial(search.text_search, chunks=chunks)
+        by_vector = partial(search.vector_search, chunks=chunks, dimensions=dimensions)
     text_hits, vector_hits = concurrently(
-        questions.sparkSession,
-        lambda: materialize(search.text_search(valid, chunks, k)),
-        lambda: materialize(search.vector_search(valid, chunks, k, dimensions=dimensions)),
+        questions.sparkSession, lambda: materialize(by_text(valid, k=k)), lambda: materialize(by_vector(valid, k=k))
     )
     hits, assessment = concurrently(
         questions.sparkSession,
-        lambda: search.with_citations(search.fuse(text_hits, vector_hits, k), chunks),
+        lambda: search.with_citations(search.fuse(text_hits, vector_hits, k), chunks_of(chunks)),
         lambda: grounding.assess(valid, text_hits, terms, threshold),
     )
     return guarded_results(assessment, hits)
-
-
-def _embedded(rows: DataFrame, key: str, text: str, weights: DataFrame, dimensions: int) -> DataFrame:
-    vectors = hashed_embeddings(rows, key, text, weights, dimensions).toDF(key, f"{text}_vector")
-    return rows.drop(f"{text}_vector").join(vectors, key, "left")

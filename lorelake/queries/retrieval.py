@@ -79,7 +79,7 @@ def ask_and_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every question with full citations, record it in a new mart, and return both."""
     tables, mart = Tables(spark, data_dir), scratch_store(spark, "mart")
     return asking.ask_and_record(
-        mart, tables.probe_questions, tables.knowledge_chunks, tables.mart_technology, tables.technology_alias
+        mart, tables.probe_questions, tables.knowledge_chunks, tables.mart_technology, tables.technology_alias, "probes"
     )
 
 

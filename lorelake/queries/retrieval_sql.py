@@ -74,6 +74,13 @@ HYBRID_SEARCH = f"""
     SELECT hits.*, source_id, evidence_type, coalesce(technology_ids, []) AS technology_ids
     FROM ({_fused(TEXT_SEARCH, VECTOR_SEARCH)}) hits JOIN knowledge_chunks USING (chunk_id)"""
 
+SCORED_HYBRID_SEARCH = using(
+    f"""
+    SELECT question_id, hits.hit_rank, chunk_id, hits.score, text_rank, by_text.score AS text_score, vector_rank
+    FROM ({_fused("FROM by_text", VECTOR_SEARCH)}) hits LEFT JOIN by_text USING (question_id, chunk_id)""",
+    by_text=TEXT_SEARCH,
+)
+
 FILTERED_SEARCH = f"""
     SELECT question_id, hit_rank, chunk_id, score
     FROM ({_fused(_top_five(_TEXT_SCORES, _PASSES_FILTER), _top_five(_COSINES, _PASSES_FILTER))})"""

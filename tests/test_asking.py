@@ -2,6 +2,7 @@
 
 import pytest
 
+from lorelake.errors import GateError
 from lorelake.operators.answers import NO_EVIDENCE_ANSWER
 from lorelake.plans.asking import ask_and_record
 from lorelake.plans.requests import BRIDGE, FACTS, REJECTED
@@ -32,7 +33,7 @@ def test_each_question_leaves_one_fact_or_goes_to_quarantine_even_when_run_twice
         question=["What does Tessark do?", "What does Tessark do?", "Soup?", "Soup?", "Soup?", " "],
         question_vector=[None, None, vector(1), vector(-1), None, vector(1)],
     )
-    first, again = (rows(ask_and_record(store, questions, *knowledge, k=1)) for _ in range(2))
+    first, again = (rows(ask_and_record(store, questions, *knowledge, "week-1", k=1)) for _ in range(2))
     citation = dict.fromkeys(("technology", "category", "architecture_layer"), [])
     citation |= {"chunk_id": "C1", "source_id": "S1", "evidence_type": "DIRECT", "company": ["Acme"]}
     cited = (True, "Tessark stores invoices. [C1]", [citation | {"technology_ids": ["T2", "T1", None, ""]}])
@@ -50,6 +51,14 @@ def test_each_question_leaves_one_fact_or_goes_to_quarantine_even_when_run_twice
     assert not any("Soup" in str(rows(store.read(name))) for name in store.tables)
 
 
+def test_a_used_id_is_refused_for_another_question(spark, store, knowledge):
+    first, second = (column_table(spark, "probe_questions", question=[text]) for text in ("Tessark?", "Soup?"))
+    ask_and_record(store, first, *knowledge, "week-1")
+    with pytest.raises(GateError, match="another question"):
+        ask_and_record(store, second, *knowledge, "week-1")
+    assert rows(ask_and_record(store, second, *knowledge, "week-2"), "request_key", "citation_flag") == [(2, False)]
+
+
 def test_the_callers_models_embed_the_questions_and_see_only_grounded_prompts(spark, store, knowledge):
     toward_first_chunk = vector(1)
 
@@ -64,7 +73,7 @@ def test_the_callers_models_embed_the_questions_and_see_only_grounded_prompts(sp
         return generate
 
     questions = column_table(spark, "probe_questions", question=["Tessarks?", "Soup?"]).drop("question_vector")
-    answered = ask_and_record(store, questions, *knowledge, embedder=embedder, generator=generator, k=1)
+    answered = ask_and_record(store, questions, *knowledge, "week-1", embedder, generator, k=1)
     assert rows(answered, "question_id", "answer") == [(1, "TESSARK STORES INVOICES."), (2, NO_EVIDENCE_ANSWER)]
 
 

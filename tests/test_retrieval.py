@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lorelake.errors import GateError
 from lorelake.operators import answers, embeddings, grounding, learning, postings, ranking, search, vector_index
-from lorelake.plans import models, retrieval
+from lorelake.plans import models, retrieval, search_index
 from lorelake.queries import retrieval as queries
 from lorelake.queries.retrieval_sql import FILTERED_SEARCH, TEXT_SEARCH
 from lorelake.storage.store import TableStore, scratch_store
@@ -112,14 +112,14 @@ def test_indexing_again_replaces_documents_by_id(store, tmp_path):
         path.write_text("\n".join(map(json.dumps, chunks)))
         return retrieval.index_chunks(store, str(path))
 
-    assert load(a="old", b=" ", c="kept") == {"indexed": 2, "refused": 1}
-    assert load(a="new", b="mended") == {"indexed": 2, "refused": 0}
-    assert rows(store.read(retrieval.DOCUMENTS), "chunk_id", "content") == [
+    assert load(a="old", b=" ", c="kept") == {"added": 2, "replaced": 0, "unchanged": 0, "refused": 1}
+    assert load(a="new", b="mended") == {"added": 1, "replaced": 1, "unchanged": 0, "refused": 0}
+    assert rows(store.read(search_index.DOCUMENTS), "chunk_id", "content") == [
         ("a", "new"),
         ("b", "mended"),
         ("c", "kept"),
     ]
-    assert store.rows(retrieval.REFUSED_CHUNKS) == 0
+    assert store.rows(search_index.REFUSED_CHUNKS) == 0
     with pytest.raises(GateError, match="no documents"):
         load()
 
@@ -127,10 +127,9 @@ def test_indexing_again_replaces_documents_by_id(store, tmp_path):
 def test_an_index_that_embeds_its_chunks_embeds_questions_alike(spark, store, tmp_path):
     contents = ["lake storage for raw files", "dashboard charts for managers", "queue of sensor messages"]
     column_table(spark, "knowledge_chunks", content=contents).write.json(str(tmp_path / "chunks"))
-    assert retrieval.index_chunks(store, str(tmp_path / "chunks"), embed=True) == {"indexed": 3, "refused": 0}
+    assert retrieval.index_chunks(store, str(tmp_path / "chunks"), embed=True)["added"] == 3
     questions = column_table(spark, "probe_questions", question=["Sensor queue?", "Raw lake storage"])
-    asked, indexed = retrieval.questions_for(store, questions), store.read(retrieval.DOCUMENTS)
-    hits = search.vector_search(asked, indexed, k=1, dimensions=store.marks["dimensions"])
+    hits = search_index.SearchIndex.open(store).vector_search(questions, k=1)
     assert rows(hits, "question_id", "chunk_id") == [(1, "C3"), (2, "C1")]
 
 
