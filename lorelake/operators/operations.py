@@ -24,6 +24,12 @@ def request_counts(requests: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
+def signed_request_counts(changes: DataFrame, by: str) -> DataFrame:
+    """What requests that come with the ``sign`` 1, or go with -1, do to the :func:`request_counts`."""
+    counts = request_counts(changes, by, "sign")
+    return counts.select(by, *((F.col(name) * F.col("sign")).alias(name) for name in counts.columns[2:]))
+
+
 def add_counts(counts: DataFrame, *by: str) -> DataFrame:
     """Add up every column but the key ``by``."""
     return counts.groupBy(*by).agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in counts.columns if n not in by))
@@ -36,7 +42,7 @@ def daily_averages(counts: DataFrame) -> DataFrame:
         "request_count",
         "success_count",
         "citation_request_count",
-        _mean_latency().alias("avg_latency_ms"),
+        mean_latency().alias("avg_latency_ms"),
         truncated_ratio(F.col("chunk_sum"), F.col("request_count")).alias("avg_retrieved_chunk_count"),
     )
 
@@ -47,7 +53,7 @@ def headline_figures(counts: DataFrame) -> DataFrame:
         F.col("request_count").alias("ai_requests"),
         F.col("success_count").alias("successful_requests"),
         F.col("citation_request_count").alias("citation_requests"),
-        F.zeroifnull(_mean_latency()).alias("avg_latency_ms"),
+        F.zeroifnull(mean_latency()).alias("avg_latency_ms"),
     )
 
 
@@ -163,5 +169,6 @@ def latest_request(ask_log: DataFrame) -> DataFrame:
     return side_by_side(distinct_requests(ask_log).agg(F.count("*").alias("request_count")), latest)
 
 
-def _mean_latency() -> Column:
+def mean_latency() -> Column:
+    """The mean latency that :func:`request_counts` amount to; null without any."""
     return truncated_ratio(F.col("latency_sum"), F.col("latency_count"))

@@ -11,8 +11,9 @@ from lorelake.storage.scratch import materialize
 
 DEFAULT_SOURCE = "SRC001"
 AMBIGUOUS = "ambiguous_flow_fragment"
+SIGHTING_KEY = ("name_key", "category_raw", "evidence_type", "source_id")
 
-_CLAIM_CONTEXT = ("category_raw", "evidence_type", "source_id")
+_CLAIM_CONTEXT = SIGHTING_KEY[1:]
 
 
 def source_or_default() -> Column:
@@ -122,25 +123,34 @@ def unresolved_companies(bronze_company_usecase: DataFrame) -> DataFrame:
     )
 
 
-def claim_sightings(bronze_technology: DataFrame) -> DataFrame:
-    """When and how often each distinct claim was delivered."""
-    return merge_claim_sightings(
-        bronze_technology.filter(F.trim("technology_raw") != "").select(
-            claim_key("technology_raw").alias("name_key"),
-            or_null(F.trim("category_raw")).alias("category_raw"),
-            F.upper(or_null(F.trim("evidence_type"))).alias("evidence_type"),
-            F.coalesce(or_null(F.trim("source_id")), F.lit(DEFAULT_SOURCE)).alias("source_id"),
-            F.col("ingest_date").alias("first_ingest_date"),
-            F.col("ingest_date").alias("last_ingest_date"),
-            F.lit(1).alias("delivered_rows"),
+def daily_sightings(bronze_technology: DataFrame) -> DataFrame:
+    """How often each distinct claim was delivered on each date."""
+    claims = bronze_technology.filter(F.trim("technology_raw") != "").select(
+        claim_key("technology_raw").alias("name_key"),
+        or_null(F.trim("category_raw")).alias("category_raw"),
+        F.upper(or_null(F.trim("evidence_type"))).alias("evidence_type"),
+        F.coalesce(or_null(F.trim("source_id")), F.lit(DEFAULT_SOURCE)).alias("source_id"),
+        "ingest_date",
+    )
+    return claims.groupBy(*claims.columns).agg(F.count("*").alias("delivered_rows"))
+
+
+def claim_sightings(changes: DataFrame) -> DataFrame:
+    """Sum up signed :func:`daily_sightings` per claim. It keeps them as ``dates``, so that one can be taken back."""
+    rows = F.sum(F.col("sign") * F.col("delivered_rows")).alias("delivered_rows")
+    days = changes.repartition(*SIGHTING_KEY).groupBy(*SIGHTING_KEY, "ingest_date").agg(rows)
+    return (
+        days.filter("delivered_rows != 0")
+        .groupBy(*SIGHTING_KEY)
+        .agg(
+            F.min("ingest_date").alias("first_ingest_date"),
+            F.max("ingest_date").alias("last_ingest_date"),
+            F.sum("delivered_rows").alias("delivered_rows"),
+            F.sort_array(F.collect_list(F.struct("ingest_date", "delivered_rows"))).alias("dates"),
         )
     )
 
 
 def merge_claim_sightings(sightings: DataFrame) -> DataFrame:
-    """Reduce the sightings from several deliveries, in any order, to one row per claim."""
-    return sightings.groupBy("name_key", *_CLAIM_CONTEXT).agg(
-        F.min("first_ingest_date").alias("first_ingest_date"),
-        F.max("last_ingest_date").alias("last_ingest_date"),
-        F.sum("delivered_rows").alias("delivered_rows"),
-    )
+    """Reduce several rows of :func:`claim_sightings` to one per claim, or to none if they cancel out."""
+    return claim_sightings(sightings.select(*SIGHTING_KEY, F.inline("dates"), F.lit(1).alias("sign")))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lorelake.errors import require
@@ -15,7 +15,7 @@ from lorelake.session import concurrently
 from lorelake.sources.bronze import BRONZE_FORMAT, current_deliveries, day_folder, read_deliveries
 from lorelake.storage.files import FileSystem, TemporaryFolder
 from lorelake.storage.formats import FORMATS
-from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 from lorelake.storage.store import TableStore
 
 _FOLDER_DATE = r"(\d{4}-\d\d-\d\d)/[^/]+$"
@@ -74,8 +74,9 @@ def _copy(spark: SparkSession, entity: str, paths: list[str], bronze_dir: str, r
             BRONZE_FORMAT.writer(rows).partitionBy("ingest_date").save(f"{staging.path}/days")
             for new in sorted(days):
                 staged, number = f"{staging.path}/days/ingest_date={new}", earlier[new][0] + 1 if new in earlier else 1
-                # A delivery without rows has no folder yet, and must still replace its predecessor.
-                files.make_folder(staged)
+                if not files.exists(staged):
+                    # A delivery without rows must still replace its predecessor, and streams see only files.
+                    files.create_text(f"{staged}/empty.csv", ",".join(ENTITIES[entity].names) + "\n")
                 files.publish(staged, f"{day_folder(bronze_dir, entity, new)}/{number:04d}")
     return receipt
 
@@ -92,7 +93,8 @@ def _read_landing(spark: SparkSession, entity: str, paths: list[str], day: Colum
 
     Left to detect line ends, the parser rewrites quoted ones. So it is told LF, and a CR before that
     stays on the last value. A first pass, which checks the headers, trims unquoted values: what
-    still ends in CR there was quoted, and keeps it.
+    still ends in CR there was quoted, and keeps it. If there is any such record, the passes are matched by
+    file and record number, which don't depend on how files are packed into tasks.
     """
     names = ENTITIES[entity].names
     last, torn = F.col(names[-1]), F.col("_torn").isNotNull()
@@ -100,10 +102,19 @@ def _read_landing(spark: SparkSession, entity: str, paths: list[str], day: Colum
     def records(**options) -> DataFrame:
         reader = FORMATS["csv"].reader(spark, schema(*names, "_torn"))
         loaded = reader.load(paths, lineSep="\n", columnNameOfCorruptRecord="_torn", **options)
-        return loaded.withColumns({"ingest_date": day, "_row": F.monotonically_increasing_id()})
-
-    quoted = records(ignoreTrailingWhiteSpace=True).filter(last.endswith("\r")).selectExpr("_row", "true AS _quoted")
-    rows = lookup(records(enforceSchema=True), materialize(quoted), "_row")
+        return loaded.withColumns({"ingest_date": day, "_file": F.col("_metadata.file_path")})
+
+    def numbered(loaded: DataFrame) -> DataFrame:
+        in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_row"))
+        return loaded.withColumn("_row", F.monotonically_increasing_id()).withColumn("_row", in_file)
+
+    trimmed, rows = records(ignoreTrailingWhiteSpace=True), records(enforceSchema=True)
+    _, quoted_ends = materialize_counted(trimmed.filter(last.endswith("\r")))
+    if quoted_ends:
+        quoted = numbered(trimmed).filter(last.endswith("\r")).selectExpr("_file", "_row", "true AS _quoted")
+        rows = lookup(numbered(rows), materialize(quoted), ["_file", "_row"])
+    else:
+        rows = rows.withColumn("_quoted", F.lit(False))
     blank = torn & (F.concat_ws(",", *names) == "\r")
     refusal = F.raise_error(F.concat(F.lit(f"a record of {entity} has too few or too many fields: "), "_torn"))
     unquoted = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))

@@ -41,6 +41,25 @@ RECONCILE_OUT_OF_DOMAIN = using(
     probe_questions="SELECT DISTINCT hash(question) AS question_id, question FROM recorded",
 )
 
+LIVE_REQUEST_REPORT = using(
+    " UNION ALL ".join(
+        f"""
+        SELECT '{scope}' AS scope, {subject} AS subject, count(*) AS request_count,
+               count(*) FILTER (status = 'success') AS success_count, count(*) FILTER (cited) AS citation_count,
+               coalesce({cut_mean("latency_ms")}, 0) AS avg_latency_ms
+        FROM {rows} GROUP BY ALL"""
+        for scope, subject, rows in (
+            ("all", "''", "facts"),
+            ("day", "strftime(request_timestamp AT TIME ZONE 'UTC', '%Y-%m-%d')", "facts"),
+            ("technology", "technology_id", "bridged JOIN mart_technology USING (technology_key)"),
+        )
+    ),
+    facts=f"""
+    SELECT logged.*, judged.citation_flag AS cited
+    FROM ({RECORD_REQUESTS}) logged JOIN ({RECONCILE_OUT_OF_DOMAIN}) judged USING (request_id)""",
+    bridged="SELECT *, unnest(technology_keys) AS technology_key FROM facts WHERE cited",
+)
+
 REQUEST_DETAIL = f"""
     SELECT row_number() OVER (ORDER BY logged_at, request_id) AS request_key, request_timestamp, status, latency_ms,
            retrieved_chunk_count, citation_flag, feedback_score, model_name

@@ -9,9 +9,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lorelake.errors import require
 from lorelake.functions.numbers import parse_integer
+from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.schemas import DATE, ENTITIES, schema
 from lorelake.storage.files import FileSystem
@@ -19,6 +21,9 @@ from lorelake.storage.formats import FORMATS
 
 BRONZE_FORMAT = FORMATS["quoted_csv"]
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_DELIVERY_FILE = r"/(\d{4}/\d\d/\d\d)/(?:(\d+)/)?[^/]+\z"
+
 
 def day_folder(bronze_dir: str, entity: str, day: date) -> str:
     """Where an entity's deliveries of one day lie."""
@@ -62,10 +67,16 @@ def open_bronze(spark: SparkSession, bronze_dir: str, since: date = date.min) ->
 
 
 def stream_bronze(spark: SparkSession, bronze_dir: str, entity: str, files_per_batch: int = 1000) -> DataFrame:
-    """An entity's rows as their files arrive. A day that is delivered anew, with other rows, arrives again."""
-    reader = BRONZE_FORMAT.stream_reader(spark, ENTITIES[entity])
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
-    return reader.load(f"{bronze_dir}/{entity}").withColumn("ingest_date", _folder_date())
+    """An entity's rows as their files arrive, with the number of their ``delivery``, replaced or not."""
+    return _arriving(BRONZE_FORMAT.stream_reader(spark, ENTITIES[entity]), f"{bronze_dir}/{entity}", files_per_batch)
+
+
+def stream_deliveries(spark: SparkSession, bronze_dir: str, entity: str, files_per_batch: int = 1000) -> DataFrame:
+    """:func:`stream_bronze`, and for each file a row that is no record, so that an empty delivery is noticed too."""
+    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    notices = _arriving(listing, f"{bronze_dir}/{entity}", files_per_batch).drop("path")
+    records = stream_bronze(spark, bronze_dir, entity, files_per_batch)
+    return union_all(rows.withColumn("is_record", F.lit(rows is records)) for rows in (records, notices))
 
 
 def latest_delivery(rows: DataFrame) -> DataFrame:
@@ -90,6 +101,11 @@ def latest_claims(bronze_technology: DataFrame) -> DataFrame:
     return latest_delivery(claims).distinct()
 
 
+def _arriving(reader: DataStreamReader, folder: str, files_per_batch: int) -> DataFrame:
+    rows = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
+    number = F.regexp_extract("_metadata.file_path", _DELIVERY_FILE, 2).try_cast("int")
+    return rows.withColumns({"ingest_date": _folder_date(), "delivery": F.zeroifnull(number)})
+
+
 def _folder_date() -> Column:
-    folder = F.regexp_extract("_metadata.file_path", r"/(\d{4}/\d\d/\d\d)/(?:\d+/)?[^/]+\z", 1)
-    return F.to_date(folder, "yyyy/MM/dd")
+    return F.to_date(F.regexp_extract("_metadata.file_path", _DELIVERY_FILE, 1), "yyyy/MM/dd")

@@ -4,33 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators.flows import flow_dictionary, mine_flows
-from lorelake.operators.increments import upserted
-from lorelake.operators.silver import claim_sightings, merge_claim_sightings
+from lorelake.operators.increments import KeyedTable
+from lorelake.operators.silver import SIGHTING_KEY, claim_sightings, daily_sightings, merge_claim_sightings
 from lorelake.plans.relation_load import RELATIONS, absent_relations, bucket_by_source, gate_edges
 from lorelake.schemas import DATE, LONG, schema
 from lorelake.session import concurrently
+from lorelake.storage.scratch import materialize
 from lorelake.storage.store import Marks, Snapshot, TableStore
+from lorelake.streaming.deliveries import Arrival
 from lorelake.streaming.runner import start
 
-CLAIMS = "claims"
-CLAIM_KEY = ("name_key", "category_raw", "evidence_type", "source_id")
-CLAIM = schema(*CLAIM_KEY, ("first_ingest_date", DATE), ("last_ingest_date", DATE), ("delivered_rows", LONG))
+CLAIMS, SIGHTINGS = "claims", "daily_sightings"
+CLAIM = schema(*SIGHTING_KEY, ("first_ingest_date", DATE), ("last_ingest_date", DATE), ("delivered_rows", LONG))
 
 
-def claim_stream(store: TableStore, bronze_technology: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Merge arriving technology records into the table of distinct claims; see :func:`read_claims`."""
+def claim_stream(store: TableStore, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Merge ``stream_deliveries`` of the entity technology into the table of distinct claims; see :func:`read_claims`.
+
+    A date that is delivered anew takes back what it had counted, so the table always agrees with Bronze.
+    """
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        merged = upserted(store, CLAIMS, claim_sightings(batch), CLAIM_KEY, merge_claim_sightings)
-        store.commit(append={CLAIMS: merged}, marks=marks)
+        arrival = Arrival.of(batch, store, "claims")
+        sightings, difference = arrival.entered(store, SIGHTINGS, materialize(daily_sightings(arrival.records)))
+        merged = KeyedTable(CLAIMS, SIGHTING_KEY).upsert(store, claim_sightings(difference), merge_claim_sightings)
+        store.commit(append={CLAIMS: merged.writes, SIGHTINGS: sightings}, marks={**marks, **arrival.marks})
 
-    claims = bronze_technology.select("technology_raw", "category_raw", "evidence_type", "source_id", "ingest_date")
-    return start("claims", claims, store, apply, interval)
+    columns = ("technology_raw", "category_raw", "evidence_type", "source_id", "ingest_date", "delivery", "is_record")
+    return start("claims", deliveries.select(*columns), store, apply, interval)
 
 
 def read_claims(store: Snapshot) -> DataFrame:
-    """Every distinct claim so far, with its first and last ingest date and its number of rows."""
-    return store.read(CLAIMS, CLAIM)
+    """Every distinct claim that Bronze holds, with its first and last ingest date and its number of rows."""
+    return store.read(CLAIMS, CLAIM).select(*CLAIM.names)
 
 
 def relation_stream(

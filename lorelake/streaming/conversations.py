@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lorelake.operators.conversations import accepted_feedback, feedback_pairs
+from lorelake.operators.conversations import accepted_feedback, feedback_pairs, sessions_of
 from lorelake.operators.frames import union_all
-from lorelake.operators.increments import key_buckets, with_partitions, without_keys
+from lorelake.operators.increments import KeyedTable, with_partitions, without_keys
 from lorelake.operators.requests import request_figures
-from lorelake.plans.conversations import store_conversations, upsert_sessions
+from lorelake.plans.conversations import store_conversations, store_sessions
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
 from lorelake.storage.store import Marks, Partitioned, TableStore
+from lorelake.storage.upkeep import key_buckets
 from lorelake.streaming.runner import interleave, part_of, start
 
 PAIRS, WAITING, RATEABLE = "feedback_pairs", "waiting_feedback", "rateable_requests"
 
+_WAITING = KeyedTable(WAITING, ["request_id"], ["feedback_id"])
+
 
 def session_stream(store: TableStore, asks: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Upsert the sessions of arriving requests."""
-    return start("sessions", asks.drop("answer", "hits"), store, partial(upsert_sessions, store), interval)
+    """Keep every session in Spark's keyed state, and upsert just those that a batch touches.
+
+    Requests are combined before they are shuffled, so a kiosk's endless session costs one row per task.
+    """
+    return start("sessions", sessions_of(asks), store, partial(store_sessions, store), interval, stateful=True)
 
 
 def conversation_stream(
@@ -40,14 +46,18 @@ def feedback_match_stream(
 ) -> StreamingQuery:
     """Pair each valid post with its request, whichever comes first. Unmatched posts wait in a table.
 
-    All three tables are in buckets by request id, and a batch reads and rewrites only those it touches.
+    All three tables are in buckets by request id, and a batch reads only those that it touches. It rewrites
+    nothing but the folders in which posts have stopped waiting.
     """
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        by = key_buckets(store, RATEABLE, "request_id")
+        by = {name: key_buckets(store, name, "request_id") for name in (RATEABLE, WAITING, PAIRS)}
         keyed = batch.distinct().withColumn("request_id", F.coalesce("ask.request_id", "post.request_id"))
-        batch, touched = with_partitions(keyed, by)
-        rateable, waiting, paired = map(partial(store.read_present, partitions=touched), (RATEABLE, WAITING, PAIRS))
+        batch, *touched = with_partitions(keyed, *by.values())
+        rateable, waiting, paired = (
+            [rows.join(batch, "request_id", "semi") for rows in store.read_present(name, partitions=buckets)]
+            for name, buckets in zip(by, touched)
+        )
         new_requests, new_posts = concurrently(
             store.spark,
             lambda: materialize(without_keys(part_of(batch, "ask"), rateable, "request_id")),
@@ -55,10 +65,11 @@ def feedback_match_stream(
         )
         unmatched = union_all([new_posts, *waiting])
         pairs = materialize(feedback_pairs(unmatched, union_all([new_requests, *rateable])))
+        still_waiting = unmatched.join(pairs, "feedback_id", "anti")
         changes = {
-            WAITING: Partitioned(unmatched.join(pairs, "feedback_id", "anti"), by, replacing=touched),
-            PAIRS: Partitioned(pairs, by),
-            RATEABLE: Partitioned(new_requests, by),
+            WAITING: _WAITING.replace(store, unmatched, still_waiting).writes,
+            PAIRS: Partitioned(pairs, by[PAIRS]),
+            RATEABLE: Partitioned(new_requests, by[RATEABLE]),
         }
         store.commit(append=changes, marks=marks)
 

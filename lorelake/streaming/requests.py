@@ -1,4 +1,4 @@
-"""Live request tables: the fact and bridge, the daily summary and the report's snapshot."""
+"""Live request tables: the fact and bridge, the daily summary, and the reports on the log and on the mart."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators import operations
 from lorelake.operators.frames import union_all
-from lorelake.operators.increments import not_yet_stored
-from lorelake.operators.requests import DETAIL_COLUMNS, MEASURES, request_figures
-from lorelake.operators.snapshots import as_snapshot
-from lorelake.plans.reporting import DETAIL_FILE, GROUNDED_FILE, SUMMARY_FILE, most_grounded_first, summary_defaults
-from lorelake.plans.requests import DAY, RECORDED_FIGURES, REQUESTS, record_requests, unloaded_requests
-from lorelake.storage.manifest import write_manifest
-from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore
+from lorelake.operators.grounding import DEFAULT_THRESHOLD
+from lorelake.operators.increments import signed
+from lorelake.operators.ordinals import with_position
+from lorelake.operators.requests import ARRIVAL_ORDER, MEASURES, request_figures
+from lorelake.operators.text_index import TextIndex
+from lorelake.plans.live_report import REPORT, LiveSnapshot, grounding_changes, report_lines, running_counts
+from lorelake.plans.requests import BRIDGE, DAY, FACTS, RECORDED_FIGURES, reconcile_out_of_domain, record_requests
+from lorelake.schemas import MART
+from lorelake.session import concurrently
+from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.storage.store import Marks, Snapshot, TableStore
+from lorelake.streaming.changes import ChangeSet, follow
 from lorelake.streaming.runner import start
 
-DAILY_SUMMARY, COUNTED = "daily_summary", "counted_requests"
+DAILY_SUMMARY = "daily_summary"
+
+_DAYS, _GROUNDING, _TOTALS, _TECHNOLOGIES = "daily_counts", "grounding_counts", "total_counts", "dim_technology"
 
 
 def record_request_stream(
@@ -29,67 +36,116 @@ def record_request_stream(
     return start("requests", request_figures(asks, *RECORDED_FIGURES), mart, apply, interval)
 
 
+def guarded_request_stream(
+    mart: TableStore,
+    asks: DataFrame,
+    index: TextIndex,
+    terms: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Record arriving requests against the mart's technologies, and then correct each batch's off-topic ones.
+
+    The correction is a commit of its own. If a stop falls between the two, it is made up for after the restart.
+    """
+
+    def record(batch: DataFrame, marks: Marks) -> None:
+        record_requests(mart, batch, mart.read(_TECHNOLOGIES), marks)
+
+    def guard(batch: DataFrame) -> None:
+        reconcile_out_of_domain(mart, batch, index, terms, threshold)
+
+    asks = request_figures(asks, *RECORDED_FIGURES, "requested_at", "question")
+    return start("requests", asks, mart, record, interval, afterwards=guard)
+
+
 def daily_summary_stream(store: TableStore, asks: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the daily summary current by adding each batch's new requests to per-day running counts."""
+    """Keep the daily summary current. Spark's state has the ids seen and each day's counts, and emits changed days."""
 
-    def apply(batch: DataFrame, marks: Marks) -> None:
-        requests = not_yet_stored(batch.distinct(), store, [COUNTED], "request_id", DAY)
-        counts = _running(store, "daily_counts", operations.request_counts(requests, "request_date"), "request_date")
-        store.commit(
-            replace={"daily_counts": counts, DAILY_SUMMARY: operations.daily_averages(counts)},
-            append={COUNTED: Partitioned(requests.select("request_id", DAY), DAY)},
-            marks=marks,
-        )
+    def apply(days: DataFrame, marks: Marks) -> None:
+        others = (stored.join(days, DAY, "anti") for stored in store.read_present(DAILY_SUMMARY))
+        store.commit({DAILY_SUMMARY: union_all([operations.daily_averages(days), *others]).orderBy(DAY)}, marks=marks)
 
-    return start("daily_summary", request_figures(asks, "request_date", *MEASURES), store, apply, interval)
+    requests = request_figures(asks, DAY, *MEASURES).dropDuplicates(["request_id"])
+    return start("daily_summary", operations.request_counts(requests, DAY), store, apply, interval, stateful=True)
 
 
 def snapshot_stream(
     store: TableStore, asks: DataFrame, technologies: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Refresh the report's three request outputs, together, after each batch that brings new requests.
+    """Refresh the report's three request outputs, together, after each batch of the log that brings new requests.
 
-    The detail only gains a part, and the other two come from running counts, so a refresh doesn't
-    get slower as the history grows. The mark ``synced_requests`` says how far the snapshot is.
-    The summary's other figures stay as the store has them, or else start from :func:`summary_defaults`.
+    Spark's state drops copies, the detail changes only in its last part, and the other two outputs come from
+    running counts. So a refresh doesn't get slower as the history grows. The mark ``synced_requests`` says how
+    far the snapshot is. To see corrections too, follow the mart instead: :func:`mart_report_stream`.
     """
-    stored = store.read(SUMMARY_FILE).first().asDict() if SUMMARY_FILE in store else {}
-    standing = {name: F.lit(value).cast("string") for name, value in (summary_defaults(technologies) | stored).items()}
-    if stored:
-        write_manifest(store)
+    snapshot = LiveSnapshot(store, technologies)
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        requests = unloaded_requests(store, batch)
-        arrived = requests.count()
-        if not arrived and SUMMARY_FILE in store:
+        synced, arrived = store.marks.get("synced_requests", 0), batch.count()
+        if synced and not arrived:
             store.commit(marks=marks)
             return
-        pairs = requests.select(F.explode("technology_ids").alias("technology_id"))
-        grounded = _running(store, "grounding_counts", operations.grounding_counts(pairs), "technology_id")
-        named = operations.grounded_technologies(grounded, technologies)
-        totals = _running(store, "total_counts", operations.request_counts(requests))
-        detail = requests.withColumn("feedback_score", F.lit(None)).select(*DETAIL_COLUMNS).orderBy("request_key")
-        live = as_snapshot(operations.headline_figures(totals))
-        summary = live.select(*(name if name in live.columns else cell.alias(name) for name, cell in standing.items()))
-        store.commit(
-            replace={
-                "total_counts": totals,
-                "grounding_counts": grounded,
-                SUMMARY_FILE: summary,
-                GROUNDED_FILE: as_snapshot(most_grounded_first(named)),
-            },
-            append={
-                REQUESTS: Partitioned(requests.select("request_key", "request_id", DAY), DAY),
-                DETAIL_FILE: as_snapshot(detail),
-            },
-            formats=dict.fromkeys((SUMMARY_FILE, GROUNDED_FILE, DETAIL_FILE), "csv"),
-            marks={**marks, "synced_requests": store.rows(REQUESTS) + arrived},
+        pairs = batch.select(F.explode("technology_ids").alias("technology_id"))
+        grounding = running_counts(store, _GROUNDING, operations.grounding_counts(pairs), "technology_id")
+        totals = running_counts(store, _TOTALS, operations.request_counts(batch))
+        snapshot.publish(
+            totals,
+            operations.grounded_technologies(grounding, technologies),
+            signed([with_position(batch, ARRIVAL_ORDER, "request_key", synced + 1)], []),
+            {_TOTALS: totals, _GROUNDING: grounding},
+            {**marks, "synced_requests": synced + arrived},
+        )
+
+    requests = request_figures(asks, "request_timestamp", "logged_at", *MEASURES, "model_name", "technology_ids")
+    return start("snapshot", requests.dropDuplicates(["request_id"]), store, apply, interval, stateful=True)
+
+
+def mart_report_stream(report: TableStore, mart: Snapshot, interval: str | None = None) -> StreamingQuery:
+    """Keep ``request_report`` and the three CSV outputs in step with the mart's stored fact and bridge.
+
+    It needs neither the log nor whoever writes the mart. A correction arrives as the old rows with a minus
+    and the new ones with a plus, so it refreshes the report just as new requests do, and reads only its own days.
+    """
+    snapshot = LiveSnapshot(report, mart.read(_TECHNOLOGIES))
+
+    def apply(changes: ChangeSet, marks: Marks) -> None:
+        if REPORT in report and not changes.partitions(FACTS, BRIDGE, _TECHNOLOGIES):
+            report.commit(marks=marks)
+            return
+        facts, grounded = _request_changes(changes)
+
+        def counted(table: str, requests: DataFrame, by: str) -> DataFrame:
+            counts = running_counts(report, table, operations.signed_request_counts(requests, by), by)
+            return materialize(counts.filter("request_count > 0"))
+
+        days, grounding = concurrently(
+            report.spark, lambda: counted(_DAYS, facts, DAY), lambda: counted(_GROUNDING, grounded, "technology_key")
+        )
+        technologies = changes.later.read(_TECHNOLOGIES)
+        cited = grounding.selectExpr("technology_key", "request_count AS grounded_request_count")
+        snapshot.publish(
+            operations.add_counts(days.drop(DAY)),
+            operations.grounded_technologies(cited, technologies),
+            facts,
+            {_DAYS: days, _GROUNDING: grounding, REPORT: report_lines(days, grounding, technologies)},
+            {**marks, "synced_requests": changes.later.rows(FACTS)},
         )
-        write_manifest(store)
 
-    figures = ("request_date", "request_timestamp", "logged_at", *MEASURES, "model_name", "technology_ids")
-    return start("snapshot", request_figures(asks, *figures), store, apply, interval)
+    return follow("mart_report", mart, report, apply, interval)
+
+
+def _request_changes(changes: ChangeSet) -> tuple[DataFrame, DataFrame]:
+    """The signed facts, and the signed pairs of a technology and a request's measures."""
+
+    def changed(name: str) -> tuple[DataFrame, int | None]:
+        rows, seen = materialize_measured(changes.rows(name, MART[name]), first_key=F.min("request_key"))
+        return rows, seen["first_key"]
+
+    (facts, bridge), keys = zip(*concurrently(changes.later.spark, lambda: changed(FACTS), lambda: changed(BRIDGE)))
 
+    def nearby(mart: Snapshot, name: str) -> DataFrame:
+        of_days = mart.scan(name, mart.folders(name, changes.partitions(FACTS, BRIDGE)), MART[name])
+        return of_days.filter(F.col("request_key") >= min(set(keys) - {None}, default=0))
 
-def _running(store: Snapshot, table: str, counts: DataFrame, *by: str) -> DataFrame:
-    return operations.add_counts(union_all([counts, *store.read_present(table)]), *by)
+    return facts, grounding_changes(facts, bridge, nearby(changes.later, FACTS), nearby(changes.earlier, BRIDGE))

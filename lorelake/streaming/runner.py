@@ -1,8 +1,7 @@
 """What all streaming jobs share: file sources, and applying each micro-batch exactly once.
 
-Requests may be late by any time and sessions never expire, so no watermark could bound a state
-store. The jobs keep their memory in the tables that they publish instead, where it can be pruned by
-date or bucket, joined with skew handling, and read by everyone else.
+Requests may be late by any time and sessions never expire, so no stream has a watermark and none drops
+a row. Keyed state therefore grows with the keys; the library's session keeps it in RocksDB, on disk.
 """
 
 from collections.abc import Callable
@@ -15,8 +14,9 @@ from lorelake.errors import require
 from lorelake.operators.frames import union_all
 from lorelake.schemas import INPUTS
 from lorelake.storage.formats import FORMATS
-from lorelake.storage.scratch import scratch_scope
+from lorelake.storage.scratch import scratch_path, scratch_scope
 from lorelake.storage.store import Marks, TableStore
+from lorelake.storage.upkeep import tidy
 
 
 def stream_table(
@@ -28,25 +28,41 @@ def stream_table(
 
 
 def start(
-    name: str, stream: DataFrame, store: TableStore, apply: Callable[[DataFrame, Marks], None], interval: str | None
+    name: str,
+    stream: DataFrame,
+    store: TableStore,
+    apply: Callable[[DataFrame, Marks], None],
+    interval: str | None,
+    stateful: bool = False,
+    afterwards: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Call ``apply(batch, marks)`` for every micro-batch; it must commit once, with those marks.
 
-    The marks put the batch's number into the same commit as its rows, so a batch that is replayed
-    after a crash is recognised and skipped. The query triggers every ``interval``, such as
-    "1 second", or without one works off what is there and stops. Spark prunes no columns from
-    inside ``apply``, so narrow ``stream`` beforehand.
+    The marks put the batch's number into the same commit as its rows, so a batch that is replayed after a
+    crash is recognised and skipped. ``afterwards`` is called even then, and must keep its own progress.
+    A ``stateful`` stream runs in update mode: a batch holds the keys that it touched, with their whole state.
+
+    The query triggers every ``interval``, such as "1 second", or without one works off what is there and
+    stops. Spark prunes no columns from inside ``apply``, so narrow ``stream`` beforehand.
     """
 
     def once(batch: DataFrame, number: int) -> None:
         store.refresh()
         applied = store.marks.get(name, -1)
         require(number >= applied, f"the saved progress of the stream {name} is older than its tables")
-        if number > applied:
-            with scratch_scope(store.spark):
+        with scratch_scope(store.spark):
+            if stateful:
+                # State moves on when a batch is computed, which must happen once even if it is then skipped.
+                batch.write.parquet(path := scratch_path(store.spark, "batch"))
+                batch = store.spark.read.schema(batch.schema).parquet(path)
+            if number > applied:
                 apply(batch, {name: number})
+            if afterwards:
+                afterwards(batch)
+            tidy(store)
 
-    writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", f"{store.root}/_streams/{name}")
+    writer = stream.writeStream.foreachBatch(once).outputMode("update" if stateful else "append")
+    writer = writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 

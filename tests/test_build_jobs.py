@@ -18,8 +18,9 @@ from lorelake.plans.views import publish_to_catalog
 from lorelake.schemas import ENTITIES, MART
 from lorelake.sources.bronze import read_bronze
 from lorelake.sources.workspace import KNOWLEDGE
+from lorelake.storage.scratch import materialize
 from lorelake.storage.store import Partitioned, TableStore
-from tests.helpers import DAY, TABLE_HEAD, column_table, files, rows, table, values
+from tests.helpers import DAY, TABLE_HEAD, column_table, files, rows, settings, table, values
 
 DOCUMENT = TABLE_HEAD + "| Retail | Qel<br>Ozo | Qel → Ozo<br>Qel | |"
 CATEGORY_HEADER = ",".join(ENTITIES["category"].names)
@@ -101,6 +102,22 @@ def test_line_ends_may_change_within_a_file(spark, tmp_path):
     assert [status for _, status in stored] == list(endings.values())
 
 
+def test_a_quoted_line_end_is_kept_even_if_files_are_packed_anew_between_passes(spark, tmp_path, monkeypatch):
+    def then_repack(frame):
+        stored = materialize(frame)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1g")
+        return stored
+
+    (folder := tmp_path / "category").mkdir()
+    for n in range(20):
+        (folder / f"{n}.csv").write_bytes(f'{CATEGORY_HEADER}\nX1,S1,1,1,,c,p\r\nX2,S1,1,1,,c,"q\r"\n'.encode())
+    monkeypatch.setattr("lorelake.plans.ingest.materialize", then_repack)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        ingest(spark, str(tmp_path), str(tmp_path / "bronze"), DAY, ["category"])
+    stored = read_bronze(spark, str(tmp_path / "bronze"), "category")
+    assert values(stored, "resolution_status") == ["p"] * 20 + ["q\r"] * 20
+
+
 def test_ingest_refuses_missing_files_and_moved_columns(spark, tmp_path):
     bronze = tmp_path / "bronze"
     with pytest.raises(GateError, match="technology"):

@@ -17,12 +17,12 @@ from lorelake.plans.ingest import ingest
 from lorelake.plans.relation_load import RELATIONS
 from lorelake.plans.requests import BRIDGE, FACTS, REJECTED
 from lorelake.queries import conversations_sql, reporting_sql, requests_sql
-from lorelake.sources.bronze import stream_bronze
+from lorelake.sources.bronze import stream_deliveries
 from lorelake.storage.manifest import read_manifest
 from lorelake.storage.store import TableStore
 from lorelake.streaming import bronze, conversations, requests
 from lorelake.streaming.runner import stream_table
-from tests.helpers import DAY, column_table, rows, table, values
+from tests.helpers import DAY, at, column_table, rows, table, values
 from tests.oracle import assert_same_rows, run_sql
 
 
@@ -99,6 +99,33 @@ def test_sessions(tiny, replay):
     matches(conversation_jobs.read_sessions(store), conversations_sql.UPSERT_SESSIONS, tiny)
 
 
+@pytest.mark.parametrize("crash_after_commit", [False, True])
+def test_keyed_state_emits_only_touched_sessions_and_outlives_a_crash(spark, feed, monkeypatch, crash_after_commit):
+    emitted = []
+
+    def watched(store, sessions, marks):
+        emitted.append(rows(sessions, "session_id", "user_id", "created_at"))
+        if len(emitted) != 2 or crash_after_commit:
+            conversation_jobs.store_sessions(store, sessions, marks)
+        if len(emitted) == 2:
+            raise OSError("the application is lost")
+
+    def arrive(*records):
+        return feed(conversations.session_stream, ask_log=table(spark, "ask_log", *records))
+
+    monkeypatch.setattr(conversations, "store_sessions", watched)
+    arrive({"user_id": "Lee"}, {"session_id": "s2"})
+    with pytest.raises(StreamingQueryException):
+        arrive({"user_id": "Kim", "requested_at": at(days=1)})
+    arrive()
+    store = arrive({"user_id": "Late", "requested_at": at(days=-900)})
+    assert emitted[1] == [("s1", "Kim", at())] and emitted[-1] == [("s1", "Kim", at(days=-900))]
+    assert rows(conversation_jobs.read_sessions(store)) == [
+        ("s1", "Kim", "unknown", at(days=-900), at(days=1)),
+        ("s2", "anonymous", "unknown", at(), at()),
+    ]
+
+
 def test_messages_and_feedback(tiny, replay):
     store = replay(conversations.conversation_stream, "ask_log", "feedback_log")
     messages = store.read(conversation_jobs.MESSAGES).drop("message_id", "created_date")
@@ -144,7 +171,7 @@ def test_claims_are_counted_once_around_a_crash(spark, store, tmp_path, monkeypa
         ingest(spark, landing.root, zone, day, ["technology"])
 
     def catch_up():
-        bronze.claim_stream(store, stream_bronze(spark, zone, "technology")).awaitTermination()
+        bronze.claim_stream(store, stream_deliveries(spark, zone, "technology")).awaitTermination()
 
     def crashing_commit(**changes):
         if crash_after_commit:
