@@ -1,13 +1,11 @@
 """Each workspace's component and evidence registries, and the rules that they must keep."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorelake.functions.arrays import or_empty_list, text_list
 from lorelake.functions.text import lines, strip
 from lorelake.operators.frames import bind, union_all
 from lorelake.operators.joins import lookup
-from lorelake.operators.rules import broken_rules, dangling, repeated_keys
 from lorelake.sources.markdown import fenced_blocks, named_table_rows, section
 from lorelake.sources.workspace import ARCHITECTURE, COMPONENTS, EVIDENCE, files_at
 
@@ -33,6 +31,37 @@ STATUSES = ("Planned", "In Progress", "Implemented", "Prototype", "Blocked")
 EVIDENCE_TYPES = ("SOURCE", "EXECUTION", "OUTPUT")
 NEEDED_EVIDENCE = {"Implemented": ("SOURCE", "EXECUTION", "OUTPUT"), "Prototype": ("SOURCE", "EXECUTION")}
 
+_ROW = {"scope": ["source_id"], "table": "component_rows", "subject": "component_id"}
+_COMPONENT = _ROW | {"table": "components"}
+_EVIDENCE = _ROW | {"table": "evidence"}
+_IDENTIFIED = _EVIDENCE | {"subject": "evidence_id", "where": "evidence_id != ''"}
+_REQUIRED = "component_scope = 'REQUIRED'"
+
+# What each workspace's registries must keep, as a rule list.
+REGISTRY_RULES = [
+    _ROW | {"name": "duplicate_component", "kind": "unique"},
+    _ROW | {"name": "bad_track", "kind": "allowed", "column": "track", "values": TRACKS},
+    _ROW | {"name": "bad_scope", "kind": "allowed", "column": "component_scope", "values": SCOPES},
+    _ROW | {"name": "bad_status", "kind": "allowed", "column": "status", "values": STATUSES},
+    *(
+        _COMPONENT
+        | {"name": "incomplete_evidence", "kind": "required_set", "where": f"status = '{status}'"}
+        | {"other_table": "evidence", "column": "evidence_type", "values": needed}
+        for status, needed in NEEDED_EVIDENCE.items()
+    ),
+    _COMPONENT
+    | {"name": "not_ready", "kind": "condition", "where": f"{_REQUIRED} AND track IN {TRACKS}"}
+    | {"holds": "status = 'Implemented'"},
+    _COMPONENT | {"name": "blocked_required", "kind": "condition", "where": _REQUIRED, "holds": "status != 'Blocked'"},
+    _IDENTIFIED | {"name": "duplicate_evidence", "kind": "unique"},
+    _IDENTIFIED | {"name": "bad_evidence_id", "kind": "shape", "pattern": "(?i)EVD-[A-Z0-9_-]+"},
+    _EVIDENCE | {"name": "bad_evidence_type", "kind": "allowed", "subject": "evidence_type", "values": EVIDENCE_TYPES},
+    _EVIDENCE | {"name": "bad_location", "kind": "references", "subject": "file_path", "other_table": "files"},
+    _EVIDENCE
+    | {"name": "unknown_component", "kind": "references", "where": "component_id != ''"}
+    | {"other_table": "component_rows"},
+]
+
 # The headings of the four diagrams in an architecture document.
 VIEW_TITLES = {
     "current": "Current MAIN Architecture",
@@ -68,10 +97,14 @@ def current_components(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_COMPONENT_KEY).agg(last).select(*_COMPONENT_KEY, "last.*")
 
 
-def registry_violations(components: DataFrame, evidence: DataFrame, files: DataFrame) -> DataFrame:
-    """Each broken rule with its workspace and the offending value as ``subject``."""
-    found = [*_component_violations(components, evidence), *_evidence_violations(evidence, components, files)]
-    return union_all(found).select("source_id", "rule_name", "subject").distinct()
+def registry_tables(components: DataFrame, evidence: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
+    """The tables that :data:`REGISTRY_RULES` are about."""
+    return {
+        "component_rows": components,
+        "components": current_components(components),
+        "evidence": evidence.withColumn("file_path", F.btrim("evidence_location", F.lit("`"))),
+        "files": files,
+    }
 
 
 def view_findings(files: DataFrame) -> DataFrame:
@@ -114,48 +147,3 @@ def _view_members(documents: DataFrame) -> DataFrame:
         .filter(F.size("diagrams") == 1)
         .select("source_id", "view_name", F.explode(members).alias("component_id"))
     )
-
-
-def _violations(rows: DataFrame, subject: str, **rules: Column | bool) -> DataFrame:
-    conditions = {name: F.lit(condition) for name, condition in rules.items()}
-    return broken_rules(rows, ["source_id", F.col(subject).alias("subject")], conditions)
-
-
-def _component_violations(components: DataFrame, evidence: DataFrame) -> list[DataFrame]:
-    track, scope, status = F.col("track"), F.col("component_scope"), F.col("status")
-    proofs = (
-        evidence.filter(F.col("evidence_type").isin(*EVIDENCE_TYPES))
-        .groupBy(*_COMPONENT_KEY)
-        .agg(F.collect_set("evidence_type").alias("proofs"))
-    )
-    needed = F.coalesce(*(F.when(status == name, text_list(types)) for name, types in NEEDED_EVIDENCE.items()))
-    return [
-        _violations(repeated_keys(components, _COMPONENT_KEY), "component_id", duplicate_component=True),
-        _violations(
-            components,
-            "component_id",
-            bad_track=~track.isin(*TRACKS),
-            bad_scope=~scope.isin(*SCOPES),
-            bad_status=~status.isin(*STATUSES),
-        ),
-        _violations(
-            current_components(components).join(proofs, _COMPONENT_KEY, "left"),
-            "component_id",
-            incomplete_evidence=F.size(F.array_except(needed, or_empty_list("proofs"))) > 0,
-            not_ready=(scope == "REQUIRED") & track.isin(*TRACKS) & (status != "Implemented"),
-            blocked_required=(scope == "REQUIRED") & (status == "Blocked"),
-        ),
-    ]
-
-
-def _evidence_violations(evidence: DataFrame, components: DataFrame, files: DataFrame) -> list[DataFrame]:
-    identified = evidence.filter(F.col("evidence_id") != "")
-    attributed = evidence.filter(F.col("component_id") != "").select(*_COMPONENT_KEY)
-    located = evidence.select("source_id", F.btrim("evidence_location", F.lit("`")).alias("file_path"))
-    return [
-        _violations(repeated_keys(identified, ["source_id", "evidence_id"]), "evidence_id", duplicate_evidence=True),
-        _violations(identified, "evidence_id", bad_evidence_id=~F.col("evidence_id").rlike(r"(?i)\AEVD-[A-Z0-9_-]+\z")),
-        _violations(evidence, "evidence_type", bad_evidence_type=~F.col("evidence_type").isin(*EVIDENCE_TYPES)),
-        _violations(dangling(attributed, components, _COMPONENT_KEY), "component_id", unknown_component=True),
-        _violations(dangling(located, files, located.columns), "file_path", bad_location=True),
-    ]

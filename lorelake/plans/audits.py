@@ -1,6 +1,6 @@
 """Audits. Each stores its whole report first and then, if ``strict``, fails on what is in it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lorelake.operators import quality, registry
 from lorelake.operators.chunks import evidence_tally
 from lorelake.operators.frames import union_all
+from lorelake.operators.rule_lists import rule_violations
 from lorelake.operators.rules import repeated_keys, require_none
 from lorelake.operators.snapshots import header_drift, reconciliation
 from lorelake.schemas import EDGE_KEY
@@ -24,6 +25,25 @@ INTENDED_KEYS = {
     "ask_log": ("request_id",),
 }
 
+_SHEET_ID = {"table": "layer_sheet", "subject": "technology_id"}
+
+# What the input tables should keep, as a rule list.
+INPUT_RULES = [
+    {"name": "one_layer_rule", "kind": "unique", "table": "layer_rules", "subject": "canonical_name"},
+    {"name": "sheet_id_shape", "kind": "shape", **_SHEET_ID, "pattern": "T[0-9]{4,}"},
+    {"name": "sheet_id_known", "kind": "references", **_SHEET_ID, "other_table": "mart_technology"},
+    {"name": "sheet_evidence", "kind": "allowed", "table": "layer_sheet", "subject": "evidence_type"}
+    | {"values": ["DIRECT", "INDIRECT"]},
+    {"name": "technology_in_sheet", "kind": "references", "table": "mart_technology", "subject": "technology_id"}
+    | {"other_table": "layer_sheet"},
+    {"name": "alias_not_name", "kind": "forbidden", "table": "technology_alias", "subject": "alias_text"}
+    | {"other_table": "mart_technology", "other_subject": "technology_name"},
+    {"name": "both_evidence_types", "kind": "required_set", "table": "bronze_technology"}
+    | {"subject": "source_row_sha256", "column": "evidence_type", "values": ["DIRECT", "INDIRECT"]},
+    {"name": "error_has_type", "kind": "condition", "table": "ask_log", "subject": "request_id"}
+    | {"where": "status = 'error'", "holds": "error_type IS NOT NULL"},
+]
+
 
 def verify_mart(
     reports: TableStore, technologies: DataFrame, relations: DataFrame, ask_log: DataFrame, strict: bool = True
@@ -40,6 +60,13 @@ def gate_relations(
     return _report(reports, "relation_violations", quality.relation_violations(relations, technologies), strict)
 
 
+def check_rules(
+    reports: TableStore, tables: Mapping[str, DataFrame], rule_list: Iterable[Mapping], strict: bool = True
+) -> DataFrame:
+    """The subjects that break any of a list of rules; see :class:`~lorelake.operators.rule_lists.Rule`."""
+    return _report(reports, "rule_violations", rule_violations(tables, rule_list), strict)
+
+
 def lint_registries(reports: TableStore, files: DataFrame, strict: bool = True) -> DataFrame:
     """The broken rules of all component and evidence registries."""
     components, evidence = concurrently(
@@ -47,7 +74,8 @@ def lint_registries(reports: TableStore, files: DataFrame, strict: bool = True)
         lambda: materialize(registry.component_rows(files)),
         lambda: materialize(registry.evidence_rows(files)),
     )
-    return _report(reports, "registry_violations", registry.registry_violations(components, evidence, files), strict)
+    found = rule_violations(registry.registry_tables(components, evidence, files), registry.REGISTRY_RULES)
+    return _report(reports, "registry_violations", found.drop("row_count"), strict)
 
 
 def lint_diagrams(reports: TableStore, files: DataFrame, strict: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lorelake.operators import limits, quality, registry, snapshots
+from lorelake.operators.rule_lists import tables_named_by
 from lorelake.plans import audits
 from lorelake.queries import documents, medallion
 from lorelake.sources.tables import Tables
@@ -55,6 +56,12 @@ def registry_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lint_registries(scratch_store(spark, "reports"), files, strict=False)
 
 
+def check_rule_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in the input tables that break their rule list, each with its number of rows."""
+    tables = {name: getattr(Tables(spark, data_dir), name) for name in tables_named_by(audits.INPUT_RULES)}
+    return audits.check_rules(scratch_store(spark, "reports"), tables, audits.INPUT_RULES, strict=False)
+
+
 def architecture_view_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components that an architecture diagram shows but shouldn't, or should but doesn't."""
     return registry.view_findings(Tables(spark, data_dir).workspace_files)

@@ -238,3 +238,26 @@ MART_CONSTRAINT_GATE = rf"""
     FROM (SELECT *, length(regexp_replace(cell, '[^\x00-\x{{FFFF}}]', '..', 'g')) AS units
           FROM ({" UNION ALL ".join(_LIMITED_CELLS)}))
     WHERE units > most OR (required AND cell IS NULL) GROUP BY ALL"""
+
+# Each rule with its subject, and what is true of the rows of an offending value.
+_BROKEN_RULES = {
+    "one_layer_rule": ("layer_rules", "canonical_name", "count(*) > 1"),
+    "sheet_id_shape": ("layer_sheet", "technology_id", "NOT regexp_full_match(technology_id, 'T[0-9]{4,}')"),
+    "sheet_id_known": ("layer_sheet", "technology_id", f"technology_id NOT IN {_KNOWN_IDS}"),
+    "sheet_evidence": ("layer_sheet", "evidence_type", "evidence_type NOT IN ('DIRECT', 'INDIRECT')"),
+    "technology_in_sheet": ("mart_technology ANTI JOIN layer_sheet USING (technology_id)", "technology_id", "true"),
+    "alias_not_name": ("technology_alias", "alias_text", "alias_text IN (SELECT technology_name FROM mart_technology)"),
+    "both_evidence_types": (
+        "bronze_technology",
+        "source_row_sha256",
+        "NOT list_has_all(list(evidence_type), ['DIRECT', 'INDIRECT'])",
+    ),
+    "error_has_type": ("ask_log", "request_id", "bool_or(status = 'error' AND error_type IS NULL)"),
+}
+
+CHECK_RULE_LIST = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS rule_name, {subject} AS subject, count(*) AS row_count
+    FROM {table} WHERE {subject} IS NOT NULL GROUP BY {subject} HAVING {broken}"""
+    for name, (table, subject, broken) in _BROKEN_RULES.items()
+)
