@@ -4,29 +4,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.functions.flows import cell_items
-from lorelake.functions.text import fingerprint, or_null
+from lorelake.functions.text import fingerprint, or_empty
 from lorelake.operators.frames import top_per_group, union_all
 from lorelake.operators.gold import DIRECT, INDIRECT
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_stable_id
-from lorelake.operators.substrings import find_mentions
+from lorelake.operators.substrings import find_phrases
 from lorelake.storage.scratch import materialize
 
-# Legal forms, which writers add to a company's name or leave out as they please.
-LEGAL_FORMS = ("co", "corp", "corporation", "gmbh", "inc", "limited", "llc", "ltd", "plc", "주", "주식회사")
+# Legal forms, which writers add to the end of a company's name or leave out as they please.
+LEGAL_FORMS = ("co", "corp", "inc", "ltd")
 
 # The cells of a source row, and the evidence that each gives for the technologies in it.
-CELLS = {"category_raw": None, "direct_cell_raw": DIRECT, "flow_cell_raw": DIRECT, "indirect_cell_raw": INDIRECT}
+CELLS = {"category_raw": DIRECT, "direct_cell_raw": DIRECT, "flow_cell_raw": DIRECT, "indirect_cell_raw": INDIRECT}
+
+# A word may hold + and #, and a dot anywhere but at its end. So C++, C# and .NET are words, and Inc. is inc.
+_WORD = r"(?:\.?[\p{L}\p{N}+#]++)++"
+_IS_HEADING = "cell = 'category_raw'"
 
 
 def company_key(name: Column | str) -> Column:
-    """What identifies a company: its name without case, punctuation and legal form, unless that is all of it."""
-    return F.coalesce(or_null(_telling_words(name)), or_null(_words(name)), F.lower(name))
+    """What identifies a company: the words of its name without final legal forms. Empty if that leaves none."""
+    return F.regexp_replace(_words(name), rf"(?:(?:\A| )(?:{'|'.join(LEGAL_FORMS)})(?= |\z))++\z", "")
 
 
 def company_dimension(use_cases: DataFrame) -> DataFrame:
-    """One row per company that a use case names, with its most common spelling and industry."""
-    keyed = use_cases.withColumn("company_key", company_key("company_name"))
+    """One row per company key that a use case has, with its most common spelling and industry."""
+    keyed = use_cases.withColumn("company_key", company_key("company_name")).filter("company_key != ''")
 
     def most_common(column: str) -> DataFrame:
         counts = keyed.dropna(subset=column).groupBy("company_key", column).count()
@@ -36,63 +40,57 @@ def company_dimension(use_cases: DataFrame) -> DataFrame:
     return with_stable_id(companies, ["company_key"], "company_id", "COM")
 
 
-def company_facts(companies: DataFrame, use_cases: DataFrame, rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The distinct uses of technologies by ``companies``, with the ``origin`` of each.
+def item_mentions(rows: DataFrame, companies: DataFrame, terms: DataFrame) -> DataFrame:
+    """The items of source ``rows`` that mention anything, stored, with their ``companies`` and ``technologies``.
 
-    A ``use_case`` record states one outright. A ``source_cell`` of the extracted ``rows`` implies one
-    where an item, such as "Tessark (billing at Acme Ltd.)", names a company and a technology of the
-    ``dictionary``; the item is then the use case. A company in the category cell uses the technologies
-    of those items of its row that name no company themselves. Names count in whole words, the longest
-    first. Only known companies are looked for: none is invented.
+    Company keys and technology ``terms`` count in whole words, and a key beats a term of the same words. Words
+    that fit several technologies take their place in the item but yield none. No company is ever invented.
     """
-    ids = companies.select("company_key", "company_id")
-    stated = lookup(use_cases.withColumn("company_key", company_key("company_name")), ids, "company_key", "inner")
-    stated = stated.select("company_id", "technology_id", "use_case", "business_effect", "evidence_type", "source_id")
-
-    items, row = _items_with_mentions(rows, ids, dictionary), ["source_id", "source_row_sha256"]
-    headings = items.filter("evidence_type IS NULL").select(*row, F.explode("companies").alias("company_id")).distinct()
-    claims = items.filter("evidence_type IS NOT NULL")
-    implied = union_all(
-        [
-            claims.withColumn("company_id", F.explode("companies")),
-            lookup(claims.filter(F.size("companies") == 0), headings, row, "inner"),
-        ]
-    ).withColumn("technology_id", F.explode("technologies"))
-    implied = implied.selectExpr("company_id", "technology_id", "item AS use_case", "evidence_type", "source_id")
-    origins = {"use_case": stated, "source_cell": implied}
-    return union_all(facts.withColumn("origin", F.lit(origin)) for origin, facts in origins.items()).distinct()
-
-
-def _items_with_mentions(rows: DataFrame, companies: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The items of all cells that mention anything, with the ids of their ``companies`` and ``technologies``."""
-
-    def whole_words(text: str) -> Column:
-        """With a space of its own on both sides of each word, adjacent names don't overlap."""
-        return F.concat(F.lit(" "), F.replace(or_null(_telling_words(text)), F.lit(" "), F.lit("  ")), F.lit(" "))
-
-    def terms(table: DataFrame, name: str, kind: str) -> DataFrame:
-        return table.select(whole_words(name).alias("term"), F.concat(F.lit(kind), f"{kind}_id").alias("value"))
+    keys = companies.selectExpr("company_key AS phrase", "company_id")
+    names = union_all([keys, terms.select(_words("term").alias("phrase"), "technology_id")]).filter("phrase != ''")
+    technology = F.when(F.min("technology_id") == F.max("technology_id"), F.min("technology_id"))
+    value = F.coalesce(F.concat(F.lit("c"), F.min("company_id")), F.concat(F.lit("t"), technology), F.lit(""))
+    names = materialize(names.groupBy("phrase").agg(value.alias("value")))
+
+    cells = F.array(*(F.struct(F.lit(cell).alias("cell"), cell_items(cell).alias("items")) for cell in CELLS))
+    row = fingerprint(F.to_json(F.struct("source_id", *CELLS))).alias("row")
+    items = rows.select("source_id", row, F.inline(cells)).withColumn("item", F.explode("items")).drop("items")
+    items = materialize(items.withColumn("text", _words("item")).withColumn("key", fingerprint("text")))
 
     def ids(kind: str) -> Column:
-        of_kind = F.filter("mentions.value", lambda value: value.startswith(kind))
-        return F.transform(of_kind, lambda value: F.substr(value, F.lit(len(kind) + 1)))
+        of_kind = F.filter("values", lambda found: found.startswith(kind))
+        return F.transform(of_kind, lambda found: F.substr(found, F.lit(2)))
 
-    cells = (F.struct(F.lit(kind).alias("evidence_type"), F.col(cell).alias("cell")) for cell, kind in CELLS.items())
-    items = rows.select("source_id", "source_row_sha256", F.inline(F.array(*cells)))
-    items = items.withColumn("item", F.explode(cell_items("cell"))).withColumn("text", whole_words("item"))
-    items = materialize(items.drop("cell").withColumn("key", fingerprint("text")))
+    mentions = materialize(find_phrases(materialize(items.select("key", "text").distinct()), names))
+    named = mentions.select("key", ids("c").alias("companies"), ids("t").alias("technologies"))
+    return materialize(lookup(items.drop("text"), named, "key", "inner").drop("key"))
 
-    names = terms(companies, "company_key", "company").union(terms(dictionary, "term", "technology")).dropna()
-    names = materialize(names.groupBy("term").agg(F.min("value").alias("value")))
-    mentions = materialize(find_mentions(materialize(items.select("key", "text").distinct()), names))
-    named = mentions.select("key", ids("company").alias("companies"), ids("technology").alias("technologies"))
-    return materialize(lookup(items.drop("text"), named, "key", "inner"))
 
+def company_uses(items: DataFrame) -> DataFrame:
+    """The distinct uses that :func:`item_mentions` imply, with the item that names the technology as ``use_case``.
+
+    A company uses the technologies of its own item, and one in the category cell those of the whole row.
+    """
+    headings = _mentioned(items.filter(_IS_HEADING)).select("row", "company_id").distinct()
+    claims = items.withColumn("technology_id", F.explode("technologies"))
+    evidence = F.coalesce(*(F.when(F.col("cell") == cell, kind) for cell, kind in CELLS.items()))
+    uses = union_all([_mentioned(claims), lookup(claims, materialize(headings), "row", "inner", keys_from=items)])
+    return uses.select(
+        "company_id", "technology_id", "source_id", evidence.alias("evidence_type"), F.col("item").alias("use_case")
+    ).distinct()
 
-def _words(text: Column | str) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("&"), F.lit(" and "))
-    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{M}\p{N}]+", " "))
 
+def idle_mentions(items: DataFrame) -> DataFrame:
+    """The mentions of companies that :func:`company_uses` makes nothing of, for someone to look at."""
+    bare = _mentioned(items.filter(F.size("technologies") == 0))
+    fruitful = items.filter(F.size("technologies") > 0).select("row").distinct()
+    idle = bare.filter(f"NOT {_IS_HEADING}").unionByName(lookup(bare.filter(_IS_HEADING), fruitful, "row", "anti"))
+    return idle.select("company_id", "source_id", "cell", "item").distinct()
 
-def _telling_words(text: Column | str) -> Column:
-    return F.trim(F.regexp_replace(_words(text), f"(?:^| )(?:{'|'.join(LEGAL_FORMS)})(?= |$)", ""))
+
+def _mentioned(items: DataFrame) -> DataFrame:
+    return items.withColumn("company_id", F.explode("companies"))
+
+
+def _words(text: Column | str) -> Column:
+    return F.array_join(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0), " ")

@@ -22,13 +22,18 @@ MIN_ALIAS_LENGTH = 2
 PREVIEW_LENGTH = 500
 
 
-def flow_dictionary(technologies: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The lower-case terms to look for, stored, each with the smallest technology id it stands for."""
+def flow_terms(technologies: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The lower-case names and aliases to look for, each with every technology id that it stands for."""
     names = technologies.select("technology_id", "technology_name")
     alias_terms = aliases.select(strip("canonical_name").alias("technology_name"), strip("alias_text").alias("term"))
     by_name = names.withColumn("term", strip("technology_name")).filter(F.length("term") >= MIN_NAME_LENGTH)
     by_alias = lookup(names, alias_terms.filter(F.length("term") >= MIN_ALIAS_LENGTH), "technology_name", "inner")
-    terms = by_name.unionByName(by_alias).groupBy(F.lower("term").alias("term"))
+    return by_name.unionByName(by_alias).select(F.lower("term").alias("term"), "technology_id")
+
+
+def flow_dictionary(technologies: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The distinct :func:`flow_terms`, stored, each with its smallest technology id."""
+    terms = flow_terms(technologies, aliases).groupBy("term")
     return materialize(terms.agg(F.min("technology_id").alias("technology_id")))
 
 

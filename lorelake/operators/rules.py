@@ -25,14 +25,19 @@ def dangling(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFra
     return lookup(rows, parents.select(*key).distinct(), key, "anti")
 
 
-def require_same_rows(expected: DataFrame, actual: DataFrame, problem: str) -> None:
-    """Raise a :class:`GateError` unless both tables hold the same rows in the columns of ``expected``.
+def same_rows(expected: DataFrame, actual: DataFrame) -> bool:
+    """Whether both tables hold the same rows in the columns of ``expected``.
 
     Row hashes are added on one side and subtracted on the other, which needs no shuffle of rows.
     """
-    row_hash = F.xxhash64(*expected.columns).cast("decimal(20,0)")
+    row_hash = F.xxhash64(*expected.columns, *map(F.isnull, expected.columns)).cast("decimal(20,0)")
     signed = expected.select(row_hash.alias("hash")).union(actual.select(-row_hash))
-    require(not signed.agg(F.sum("hash")).first()[0], problem)
+    return not signed.agg(F.sum("hash")).first()[0]
+
+
+def require_same_rows(expected: DataFrame, actual: DataFrame, problem: str) -> None:
+    """Raise a :class:`GateError` unless both tables have the :func:`same_rows`."""
+    require(same_rows(expected, actual), problem)
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

@@ -67,6 +67,25 @@ def find_mentions(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return ordered.mapInArrow(kernels.first_mentions, from_arrow_schema(kernels.MENTIONS))
 
 
+def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The ``values`` that each text mentions in whole words: most words first, then leftmost, never overlapping.
+
+    ``texts`` has ``text`` and its fingerprint ``key``, and ``phrases`` has ``phrase`` and its ``value``.
+    In both, words are separated by single spaces.
+    """
+
+    def apart(words: str) -> Column:
+        """With a space of its own on both sides of each word, neighbouring phrases don't overlap."""
+        return F.concat(F.lit(" "), F.replace(F.col(words), F.lit(" "), F.lit("  ")), F.lit(" "))
+
+    terms = phrases.select(apart("phrase").alias("term"), "value", F.size(F.split("phrase", " ")).alias("words"))
+    found = find_terms(texts.withColumn("text", apart("text")), terms).repartition(task_count(texts), "key")
+    ordered = found.sortWithinPartitions("key", F.desc("words"), "start")
+    spans = ordered.select("key", F.concat_ws("-", "start", "end").alias("span"), "start", "end", "value")
+    accepted = spans.mapInArrow(kernels.first_mentions, from_arrow_schema(kernels.MENTIONS))
+    return accepted.selectExpr("key", "mentions.value AS values")
+
+
 def nested_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct pairs of values, from two one-column sets, in which either contains the other."""
 

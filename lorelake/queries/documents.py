@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lorelake.operators import companies, conformance, extraction, gold, registry, silver
-from lorelake.operators.flows import flow_dictionary
-from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
+from lorelake.plans import companies as company_jobs
 from lorelake.plans import landing
 from lorelake.sources import csv_documents, json_documents
 from lorelake.sources.tables import Tables
 from lorelake.storage.scratch import materialize, scratch_path
-from lorelake.storage.store import TableStore
+from lorelake.storage.store import TableStore, scratch_store
 
 
 def markdown_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +62,31 @@ def snapshot_typed_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_company_use_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who uses which technology, from the use-case files and source cells of workspaces and case studies."""
-    tables = Tables(spark, data_dir)
-    use_cases = materialize(csv_documents.company_use_cases(_all_files(tables)))
-    dimension = companies.company_dimension(use_cases)
-    rows = extraction.source_rows(extraction.knowledge_tables(_all_files(tables)))
-    dictionary = flow_dictionary(tables.mart_technology, tables.technology_alias)
-    facts, named = companies.company_facts(dimension, use_cases, rows, dictionary), dimension.drop("company_key")
-    return lookup(facts, named, "company_id").select(*named.columns, *facts.columns[1:])
+    """Who uses which technology, by the source cells of workspaces and case studies."""
+    resolved = _resolved_companies(Tables(spark, data_dir))
+    uses, named = resolved.read(company_jobs.USES), resolved.read(company_jobs.COMPANIES).drop("industry")
+    return lookup(uses, named, "company_id").select(*named.columns, *uses.columns[1:])
+
+
+def load_company_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the resolved companies into a mart, and count the stored facts per company and technology."""
+    tables, mart = Tables(spark, data_dir), scratch_store(spark, "mart")
+    mart.adopt("dim_technology", tables.path("mart_technology"))
+    company_jobs.load_companies(mart, _resolved_companies(tables))
+    return company_jobs.company_usage(mart)
 
 
 def conform_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the chunks as JSON Lines with validated ids and names, and return them as they were written."""
     tables, published = Tables(spark, data_dir), TableStore(spark, scratch_path(spark, "conformed"), "jsonl")
     categories = gold.category_dimension(tables.bronze_technology)
-    known = companies.company_dimension(materialize(csv_documents.company_use_cases(_all_files(tables))))
+    known = companies.company_dimension(materialize(csv_documents.company_use_cases(tables.all_files())))
     conformed = conformance.conform_chunks(tables.knowledge_chunks, tables.mart_technology, categories, known)
     published.commit({"knowledge_chunks": conformed})
     return published.read("knowledge_chunks")
 
 
-def _all_files(tables: Tables) -> DataFrame:
-    return union_all([tables.workspace_files, tables.optional("case_study_files")])
+def _resolved_companies(tables: Tables) -> TableStore:
+    resolved = scratch_store(tables.spark, "companies")
+    company_jobs.resolve_companies(resolved, tables.all_files(), tables.mart_technology, tables.technology_alias)
+    return resolved

@@ -262,3 +262,72 @@ CHUNK_JSONL_SCAN = using(
     SELECT *, CASE WHEN json_valid(line) THEN if(json_type(line) = 'OBJECT', line, NULL) END AS doc
     FROM numbered WHERE {strip("line")} <> ''""",
 )
+
+
+def _of_both_file_tables(statement: str) -> str:
+    return f"({statement}) UNION ALL ({using(statement, workspace_files='FROM case_study_files')})"
+
+
+def _words(text: str) -> str:
+    return rf"regexp_extract_all(lower({text}), '(?:\.?[\pL\pN+#])+')"
+
+
+def _most_common(column: str) -> str:
+    return f"""(SELECT {column} FROM records r WHERE r.company_key = c.company_key AND {column} IS NOT NULL
+                GROUP BY ALL ORDER BY count(*) DESC, {column} LIMIT 1) AS {column}"""
+
+
+_COMPANIES = {
+    "records": f"""
+    SELECT *, trim(regexp_replace(concat(' ', array_to_string({_words("company_name")}, ' ')),
+                                  '( (co|corp|inc|ltd))+$', ''), ' ') AS company_key
+    FROM ({_of_both_file_tables(COMPANY_USECASE_SCAN)})""",
+    "companies": f"""
+    SELECT {padded_id("COM", "ORDER BY company_key")} AS company_id, company_key,
+           {_most_common("company_name")}, {_most_common("industry")}
+    FROM (SELECT DISTINCT company_key FROM records WHERE company_key <> '') c""",
+    "phrases": f"""
+    SELECT phrase, min(company_id) AS company,
+           if(company IS NULL AND count(DISTINCT technology_id) = 1, min(technology_id), NULL) AS technology
+    FROM (SELECT string_split(company_key, ' ') AS phrase, company_id, NULL AS technology_id FROM companies
+          UNION ALL SELECT {_words("technology_name")}, NULL, technology_id FROM mart_technology
+                    WHERE length({strip("technology_name")}) >= 3
+          UNION ALL SELECT {_words("alias_text")}, NULL, technology_id
+                    FROM technology_alias JOIN mart_technology ON technology_name = {strip("canonical_name")}
+                    WHERE length({strip("alias_text")}) >= 2)
+    GROUP BY phrase""",
+    "source_rows": f"SELECT row_number() OVER () AS line, * FROM ({_of_both_file_tables(MARKDOWN_SOURCE_ROWS)})",
+    "items": f"""
+    SELECT line, source_id, cell, unnest({_items("text")}) AS item
+    FROM (UNPIVOT source_rows ON COLUMNS('_raw$') INTO NAME cell VALUE text)""",
+    "mentions": f"""
+    SELECT item, unnest(list_reduce(found, lambda taken, next: if(
+               len([t FOR t IN taken IF t.head < next[1].tail AND next[1].head < t.tail]) = 0, taken || next, taken)),
+               recursive := true)
+    FROM (SELECT item, list([{{head: place, tail: place + len(phrase), company: company, technology: technology}}]
+                            ORDER BY len(phrase) DESC, place) AS found
+          FROM (SELECT *, generate_subscripts(words, 1) AS place
+                FROM (SELECT DISTINCT item, {_words("item")} AS words FROM items))
+          JOIN phrases ON words[place] = phrase[1] AND words[place:place + len(phrase) - 1] = phrase GROUP BY item)""",
+    "uses": """
+    SELECT DISTINCT c.company AS company_id, t.technology AS technology_id, t.source_id,
+           if(t.cell = 'indirect_cell_raw', 'INDIRECT', 'DIRECT') AS evidence_type, t.item AS use_case
+    FROM (FROM items JOIN mentions USING (item) WHERE company IS NOT NULL) c
+    JOIN (FROM items JOIN mentions USING (item) WHERE technology IS NOT NULL) t USING (line)
+    WHERE c.cell = 'category_raw' OR c.cell = t.cell AND c.item = t.item""",
+}
+
+RESOLVE_COMPANY_USE_CASES = using("SELECT * EXCLUDE (industry) FROM companies NATURAL JOIN uses", **_COMPANIES)
+
+LOAD_COMPANY_MART = using(
+    """
+    SELECT company_id, company_name, industry, technology_id, count(technology_id) AS fact_count,
+           count(*) FILTER (evidence_type = 'DIRECT') AS direct_count,
+           count(technology_id) OVER (PARTITION BY technology_id) AS company_count
+    FROM companies LEFT JOIN facts USING (company_id) GROUP BY company_id, company_name, industry, technology_id""",
+    **_COMPANIES,
+    facts="""
+    SELECT *, NULL AS business_effect FROM uses
+    UNION SELECT company_id, technology_id, source_id, upper(evidence_type), use_case, business_effect
+          FROM records JOIN companies USING (company_key) SEMI JOIN mart_technology USING (technology_id)""",
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lorelake.operators import chunks, gold, silver
 from lorelake.operators.frames import union_all
-from lorelake.plans import build, mart_load
+from lorelake.plans import build, build_merge, mart_load
 from lorelake.schemas import INPUTS
 from lorelake.sources.bronze import latest_claims
 from lorelake.sources.inline import empty_table
@@ -95,6 +95,16 @@ def docs_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("vw_technology_partners").drop("incoming_relation_count")
 
 
+def merge_build_into_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a fresh build into a copy of the mart, and say of every technology what the merge did with it."""
+    tables, mart = Tables(spark, data_dir), scratch_store(spark, "mart")
+    mart_load.adopt_mart(mart, tables)
+    technologies = gold.technology_dimension(_claims(spark, data_dir))
+    relations = silver.single_arrow_relations(tables.bronze_relation, tables.technology_alias, technologies)
+    build_merge.merge_build(mart, technologies, gold.relation_fact(relations))
+    return build_merge.merge_outcome(mart)
+
+
 def lake_relation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count relations by type and evidence with SQL straight over their files."""
     sql = "SELECT relation_type, evidence_type, count(*) AS relation_count FROM {relations} GROUP BY ALL"

@@ -140,3 +140,30 @@ DOCS_TO_MART = using(
 )
 
 LAKE_RELATION_COUNTS = "SELECT relation_type, evidence_type, count(*) AS relation_count FROM mart_relation GROUP BY ALL"
+
+MERGE_BUILD_INTO_MART = using(
+    """
+    SELECT technology_key, technology_id, coalesce(held.technology_name, mapping.technology_name) AS technology_name,
+           coalesce(merge_status, 'retained') AS merge_status, built_technology_id,
+           (SELECT count(*) FROM inserted WHERE source_technology_id = technology_id) AS inserted_relations
+    FROM mart_technology held FULL JOIN mapping USING (technology_key, technology_id)""",
+    compared=f"""
+    SELECT built.technology_id AS built_technology_id, built.technology_name, min(technology_key) AS held_key,
+           arg_min(held.technology_id, technology_key) AS held_id
+    FROM ({TECHNOLOGY_DIMENSION}) built
+    LEFT JOIN mart_technology held ON trim(held.technology_name, ' ') = built.technology_name GROUP BY ALL""",
+    mapping="""
+    SELECT *, if(held_key IS NULL, 'inserted', 'matched') AS merge_status,
+           coalesce(held_key, last_key + place) AS technology_key,
+           coalesce(held_id, printf('T%04d', last_number + place)) AS technology_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY held_key ORDER BY technology_name) AS place FROM compared),
+         (SELECT coalesce(max(technology_key), 0) AS last_key,
+                 coalesce(max(try_cast(regexp_extract(technology_id, '^T([0-9]+)$', 1) AS BIGINT)), 0) AS last_number
+          FROM mart_technology)""",
+    inserted=f"""
+    SELECT s.technology_id AS source_technology_id, t.technology_id AS target, 'flows_to', 'DIRECT', source_id
+    FROM ({SINGLE_ARROW_RELATIONS}) edges JOIN mapping s ON s.built_technology_id = edges.source_technology_id
+    JOIN mapping t ON t.built_technology_id = edges.target_technology_id
+    WHERE s.technology_id <> t.technology_id AND source_id <> ''
+    EXCEPT SELECT * EXCLUDE (relation_key, loaded_at) FROM mart_relation""",
+)

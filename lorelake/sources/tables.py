@@ -28,6 +28,10 @@ class Tables:
         present = FileSystem(self.spark, self.data_dir).exists(self.path(name))
         return getattr(self, name) if present else empty_table(self.spark, INPUTS[name])
 
+    def all_files(self) -> DataFrame:
+        """The files of the workspaces, and of the case studies if there are any."""
+        return self.workspace_files.unionByName(self.optional("case_study_files"), allowMissingColumns=True)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUTS:
             raise AttributeError(name)

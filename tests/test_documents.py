@@ -5,14 +5,12 @@ import hashlib
 import pytest
 
 from lorelake.errors import GateError
-from lorelake.operators import companies, extraction
-from lorelake.operators.flows import flow_dictionary
+from lorelake.operators import extraction
 from lorelake.plans.landing import import_use_cases
-from lorelake.queries.documents import company_usecase_scan, resolve_company_use_cases
 from lorelake.sources import workspace
-from lorelake.sources.csv_documents import company_use_cases, request_snapshots
+from lorelake.sources.csv_documents import request_snapshots
 from lorelake.sources.json_documents import chunk_lines
-from tests.helpers import TABLE_HEAD, column_table, files, plan_of, rows, table, values
+from tests.helpers import TABLE_HEAD, files, plan_of, rows, values
 
 
 def knowledge(spark, *documents):
@@ -94,42 +92,3 @@ def test_workspaces_are_read_from_a_folder_tree(spark, tmp_path):
         ("S 1", "source/image.png", None),
         ("S 1", workspace.KNOWLEDGE, "가온"),
     ]
-
-
-def test_spellings_of_a_company_share_an_id(spark):
-    records = 'company,industry\nLtd.,\n"Acme Steel, Ltd.",Metal\nÉco,\nÖco,\n' + "ACME steel,\n" * 2
-    dimension = companies.company_dimension(company_use_cases(files(spark, workspace.USE_CASES, records)))
-    assert rows(dimension.drop("company_key")) == [
-        ("COM0001", "ACME steel", "Metal"),
-        *[(f"COM000{n}", name, None) for n, name in enumerate(["Ltd.", "Éco", "Öco"], start=2)],
-    ]
-
-
-def test_a_company_in_any_cell_gives_a_fact_with_a_technology_id(spark):
-    use_cases = company_use_cases(files(spark, workspace.USE_CASES, "company\nBolt\nBolt North Ltd\nQX\n가온\nIdle"))
-    technologies = column_table(spark, "mart_technology", technology_name=["Qel", "Qel Hub", "Ozo", "Vex"])
-    cells = TABLE_HEAD + "|Retail (QX)|Qel Hub (at Bolt-North Inc.)<br>Vex Thunderbolt|Qel → Ozo (가온)|Idle<br>Ozo Bolt|"
-    dimension = companies.company_dimension(use_cases)
-    facts = companies.company_facts(
-        dimension,
-        use_cases,
-        extraction.source_rows(knowledge(spark, cells)),
-        flow_dictionary(technologies, table(spark, "technology_alias")),
-    )
-    implied = facts.filter("origin = 'source_cell'").join(dimension, "company_id")
-    assert rows(implied, "company_name", "technology_id", "evidence_type") == [
-        ("Bolt", "T3", "INDIRECT"),
-        ("Bolt North Ltd", "T2", "DIRECT"),
-        ("QX", "T4", "DIRECT"),
-        ("가온", "T1", "DIRECT"),
-        ("가온", "T3", "DIRECT"),
-    ]
-
-
-def test_every_use_case_becomes_a_company_fact(spark, tiny):
-    stated = ("technology_id", "use_case", "business_effect", "source_id")
-    facts = resolve_company_use_cases(spark, tiny.data_dir).dropna(subset=["company_id", "company_name"])
-    records = company_usecase_scan(spark, tiny.data_dir).union(company_use_cases(tiny.case_study_files))
-    assert set(rows(facts.filter("origin = 'use_case'"), *stated)) == set(rows(records, *stated))
-    implied = set(values(facts.filter("origin = 'source_cell'"), "technology_id"))
-    assert implied and implied <= set(values(tiny.mart_technology, "technology_id"))

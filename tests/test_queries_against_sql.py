@@ -83,7 +83,6 @@ def test_only_open_ended_queries_lack_a_statement():
         "latency_percentiles_approx",
         "learned_domain_guard",
         "learned_layer_suggestion",
-        "resolve_company_use_cases",
         "technology_audience_approx",
         "vector_search_approx",
     }
