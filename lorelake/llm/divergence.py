@@ -118,7 +118,10 @@ def profile_sources(
     language = Window.partitionBy("lang")
     groups = counts.groupBy(*_GROUP).agg(F.sum("count").alias("total"), F.expr("count_if(leads AND term != '') AS led"))
     groups = groups.select(
-        *_GROUP, "total", F.sum("total").over(language).alias("lang_total"), F.sum("led").over(language).alias("vocabulary")
+        *_GROUP,
+        "total",
+        F.sum("total").over(language).alias("lang_total"),
+        F.sum("led").over(language).alias("vocabulary"),
     )
     return SourceProfiles(counts.filter("term != ''").drop("leads"), materialize(groups))
 

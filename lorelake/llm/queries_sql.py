@@ -124,7 +124,8 @@ nested AS (
     WHERE i < j AND j <= len(words) AND j - i + 1 < len(words) GROUP BY ALL
 ),
 cuts AS (
-    SELECT lang, phrase, a, cut, array_to_string(words[:cut], ' ') AS head, array_to_string(words[cut + 1:], ' ') AS rest
+    SELECT lang, phrase, a, cut, array_to_string(words[:cut], ' ') AS head,
+           array_to_string(words[cut + 1:], ' ') AS rest
     FROM candidates LEFT JOIN nested USING (lang, phrase), range(1, 5) places(cut)
     WHERE cut < len(words) AND coalesce(longer, 0) < a
 ),

@@ -94,7 +94,7 @@ def test_no_words_give_no_rows(spark, texts):
     assert rows(mine_collocations(documents(spark, texts), min_count=1)) == []
 
 
-@given(st.lists(st.text("aAb .\té\x00", max_size=30), min_size=1), st.lists(st.lists(st.binary(max_size=2), max_size=3)))
+@given(st.lists(st.text("aAb .\té\x00"), min_size=1), st.lists(st.lists(st.binary(max_size=2), max_size=3)))
 def test_blocks_cut_anywhere_add_up_to_the_counts_of_their_texts(texts, bounds):
     run = Run.merged([Run.of_texts([b"en"] * len(texts), [text.encode() for text in texts], 3)])
     found = Counter()

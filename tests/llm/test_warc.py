@@ -55,7 +55,8 @@ def test_every_page_comes_back_whole(spark, archive):
 
 
 def test_captures_are_found_by_url_and_by_domain(spark, archive):
-    urls = frame(spark, "url string", zip(["https://www.HOT.example.com#x", "http://site4.example.org/102", "http://z"]))
+    urls = ["https://www.HOT.example.com#x", "http://site4.example.org/102", "http://z"]
+    urls = frame(spark, "url string", zip(urls))
     assert values(archive.read_urls(urls), "page_id") == [102, *range(400, 500)]
     domains = frame(spark, "domain string", zip(["example.com", None]))
     assert values(archive.read_domains(domains), "page_id") == [4, *range(400, 500)]
