@@ -4,23 +4,29 @@ Each function marked ``@job`` is a command, and its parameters are the command's
 :class:`Tables` is given as a folder of input tables and a :class:`TableStore` as its location.
 """
 
+import json
 from argparse import ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lorelake.errors import GateError, require
-from lorelake.functions.vectors import DIMENSIONS
 from lorelake.operators import layers, search
 from lorelake.operators import mart as mart_views
 from lorelake.operators.grounding import guard_terms
 from lorelake.operators.quality import schema_drift
+from lorelake.operators.rule_lists import tables_named_by
+from lorelake.operators.text_index import TextIndex
 from lorelake.plans import (
     asking,
     audits,
+    build_merge,
+    companies,
     conversations,
     landing,
+    live_report,
     mart_load,
     models,
     relation_load,
@@ -30,21 +36,25 @@ from lorelake.plans import (
 )
 from lorelake.plans import build as build_plan
 from lorelake.plans import ingest as ingest_plan
+from lorelake.plans.search_index import SearchIndex, settle_postings
 from lorelake.plans.views import create_views, publish_to_catalog
 from lorelake.queries.catalog import all_queries
 from lorelake.schemas import ENTITIES, INPUTS
-from lorelake.sources.bronze import stream_bronze
+from lorelake.sources.bronze import stream_bronze, stream_deliveries
 from lorelake.sources.csv_documents import company_use_cases
 from lorelake.sources.jdbc import Warehouse
 from lorelake.sources.json_documents import chunk_lines
 from lorelake.sources.lake import query_files
 from lorelake.sources.tables import Tables
 from lorelake.sources.workspace import read_workspaces
+from lorelake.storage import upkeep
+from lorelake.storage.files import FileSystem
 from lorelake.storage.manifest import MANIFEST
-from lorelake.storage.store import Partitioned, TableStore
+from lorelake.storage.store import TableStore
 from lorelake.streaming import bronze as bronze_streams
 from lorelake.streaming import conversations as conversation_streams
 from lorelake.streaming import requests as request_streams
+from lorelake.streaming.gold import gold_refresh_stream
 from lorelake.streaming.runner import stream_table
 
 JOBS: dict[str, Callable] = {}
@@ -137,12 +147,32 @@ def publish(mart: TableStore, schema: str) -> dict:
     return {"views": publish_to_catalog(mart, schema)}
 
 
+@job
+def cluster_mart(mart: TableStore, schema: str, buckets: int) -> None:
+    """Publish the mart and keep its technologies and relations in buckets, so that joins don't shuffle them."""
+    mart_load.cluster_mart(mart, schema, buckets)
+
+
+@job
+def merge_build(gold: TableStore, mart: TableStore) -> dict:
+    """Insert the technologies and relations of a build that the mart lacks, without changing any of its ids."""
+    return build_merge.merge_build(mart, gold.read("dim_technology"), gold.read(relation_load.RELATIONS))
+
+
+@job
+def load_companies(data: Tables, mart: TableStore, work: TableStore) -> DataFrame:
+    """Resolve the companies of all workspaces and case studies into --work, and load them into the mart."""
+    companies.resolve_companies(work, data.all_files(), mart.read("dim_technology"), data.technology_alias)
+    companies.load_companies(mart, work)
+    return companies.company_usage(mart)
+
+
 @job
 def compact(store: TableStore, tables: Sequence[str]) -> None:
-    """Rewrite Parquet tables that many loads have left in small files. Stop the store's stream first."""
+    """Rewrite Parquet tables into one folder per partition. Loads and streams merge their small folders themselves."""
     ordered = [name for name in tables if _choose(store.tables, name)["format"] != "parquet"]
     require(not ordered, f"rewriting {ordered} would lose the order of their records")
-    store.commit({name: Partitioned(store.read(name), store.partitioning(name)) for name in tables})
+    upkeep.compact(store, tables)
 
 
 @job
@@ -165,18 +195,19 @@ def record_requests(data: Tables, mart: TableStore, strict: bool = False) -> Non
 
 
 @job
-def ask(data: Tables, mart: TableStore, batch: str) -> DataFrame:
+def ask(data: Tables, mart: TableStore, batch: str, index: TableStore | None = None) -> DataFrame:
     """Answer the probe questions with citations, and record each of them once under the name of this batch."""
-    inputs = (data.probe_questions, data.knowledge_chunks, mart.read("dim_technology"), data.technology_alias)
+    inputs = (data.probe_questions, _knowledge(data, index), mart.read("dim_technology"), data.technology_alias)
     return asking.ask_and_record(mart, *inputs, batch, threshold=retrieval.guard_threshold(mart))
 
 
 @job
-def reconcile(data: Tables, mart: TableStore) -> dict:
-    """Take the grounding from recorded requests that are off topic by the mart's guard threshold."""
+def reconcile(data: Tables, mart: TableStore, index: TableStore | None = None, again: bool = False) -> dict:
+    """Take the grounding from new requests, or with --again from all, that are off topic by the mart's threshold."""
+    chunks = data.knowledge_chunks if index is None else SearchIndex.open(index).text
     terms = guard_terms(mart.read("dim_technology"), data.technology_alias)
     threshold = retrieval.guard_threshold(mart)
-    return requests.reconcile_out_of_domain(mart, data.ask_log, data.knowledge_chunks, terms, threshold)
+    return requests.reconcile_out_of_domain(mart, data.ask_log, chunks, terms, threshold, again)
 
 
 @job
@@ -201,15 +232,31 @@ def sessions(store: TableStore, ids: Sequence[str] = ()) -> DataFrame:
 @job
 def index_chunks(index: TableStore, jsonl: Sequence[str], embed: bool = False) -> dict:
     """Upsert published chunks into the search index; with --embed, compute their vectors first."""
-    counts = retrieval.index_chunks(index, list(jsonl), embed=embed)
-    retrieval.store_vector_index(index, index.read(retrieval.DOCUMENTS), index.marks["dimensions"])
-    return counts
+    return retrieval.index_chunks(index, list(jsonl), embed=embed)
+
+
+@job
+def search_chunks(data: Tables, index: TableStore, hits: int = search.HITS, filtered: bool = False) -> DataFrame:
+    """Search the stored index for the probe questions, by text and vector; with --filtered, under their filters."""
+    return SearchIndex.open(index).hybrid_search(data.probe_questions, hits, filtered)
+
+
+@job
+def settle_index(index: TableStore) -> None:
+    """Clear the postings of replaced chunks out of the search index."""
+    settle_postings(index)
+
+
+@job
+def cluster_vectors(index: TableStore) -> None:
+    """Cluster the vectors that the search index holds now, for nearest-chunks."""
+    retrieval.store_vector_index(index, SearchIndex.open(index).documents, index.marks["dimensions"])
 
 
 @job
 def nearest_chunks(data: Tables, index: TableStore, hits: int = search.HITS) -> DataFrame:
-    """Search the stored vector index for the probe questions."""
-    return retrieval.open_vector_index(index).search(retrieval.questions_for(index, data.probe_questions), hits)
+    """Search the clustered vectors for the probe questions."""
+    return retrieval.open_vector_index(index).search(SearchIndex.open(index).with_vectors(data.probe_questions), hits)
 
 
 @job
@@ -231,14 +278,9 @@ def answer(
 
     Without --index the table knowledge_chunks is searched, and without --threshold the mart's is used.
     """
-    if index is None:
-        questions, chunks, dimensions = data.probe_questions, data.knowledge_chunks, DIMENSIONS
-    else:
-        questions, chunks = retrieval.questions_for(index, data.probe_questions), index.read(retrieval.DOCUMENTS)
-        dimensions = index.marks["dimensions"]
     terms = guard_terms(mart.read("dim_technology"), data.technology_alias)
     threshold = retrieval.guard_threshold(mart) if threshold is None else threshold
-    retrieval.answer_questions(mart, questions, chunks, terms, hits, threshold, dimensions)
+    retrieval.answer_questions(mart, data.probe_questions, _knowledge(data, index), terms, hits, threshold)
     return mart.read(retrieval.ANSWERS)
 
 
@@ -327,9 +369,25 @@ def scan_chunk_files(data: Tables, strict: bool = False) -> DataFrame:
     return chunk_lines(data.workspace_files, strict)
 
 
+@job
+def check_rules(data: Tables, reports: TableStore, rules: str | None = None) -> None:
+    """Check any tables of the folder against a JSON file with a list of rules, by default those for the inputs."""
+    files = FileSystem(data.spark, data.data_dir)
+    rule_list = json.loads(FileSystem(data.spark, rules).read_text(rules)) if rules else audits.INPUT_RULES
+    present = (name for name in tables_named_by(rule_list) if files.exists(data.path(name)))
+    audits.check_rules(reports, {name: data.as_stored(name) for name in present}, rule_list)
+
+
+@job
+def follow_mart(mart: TableStore, report: TableStore, interval: str | None = None) -> None:
+    """Keep a report in step with the mart's requests and corrections; without --interval, catch up and verify."""
+    request_streams.mart_report_stream(report, mart, interval).awaitTermination()
+    live_report.verify_report(report, mart)
+
+
 @job
 def stream(name: str, data: Tables, inbox: str, store: TableStore, interval: str | None = None) -> None:
-    """Follow <inbox>/ask_log and <inbox>/feedback_log, or for claims and relations a Bronze zone.
+    """Follow <inbox>/ask_log and <inbox>/feedback_log, or for claims, gold and relations a Bronze zone.
 
     Without --interval, such as "1 second", the stream works off what has arrived and stops.
     """
@@ -337,14 +395,21 @@ def stream(name: str, data: Tables, inbox: str, store: TableStore, interval: str
     def logs(*tables: str) -> list[DataFrame]:
         return [stream_table(data.spark, table, f"{inbox}/{table}") for table in ("ask_log", *tables)]
 
+    def guard() -> tuple[TextIndex, DataFrame, float]:
+        terms = guard_terms(store.read("dim_technology"), data.technology_alias)
+        return TextIndex.of(data.knowledge_chunks), terms, retrieval.guard_threshold(store)
+
+    deliveries = partial(stream_deliveries, data.spark, inbox, "technology")
     streams = {
         "requests": lambda: request_streams.record_request_stream(store, *logs(), data.mart_technology, interval),
+        "guarded-requests": lambda: request_streams.guarded_request_stream(store, *logs(), *guard(), interval),
         "daily-summary": lambda: request_streams.daily_summary_stream(store, *logs(), interval),
         "snapshot": lambda: request_streams.snapshot_stream(store, *logs(), data.mart_technology, interval),
         "sessions": lambda: conversation_streams.session_stream(store, *logs(), interval),
         "conversations": lambda: conversation_streams.conversation_stream(store, *logs("feedback_log"), interval),
         "feedback": lambda: conversation_streams.feedback_match_stream(store, *logs("feedback_log"), interval),
-        "claims": lambda: bronze_streams.claim_stream(store, stream_bronze(data.spark, inbox, "technology"), interval),
+        "claims": lambda: bronze_streams.claim_stream(store, deliveries(), interval),
+        "gold": lambda: gold_refresh_stream(store, deliveries(), data.technology_alias, interval),
         "relations": lambda: bronze_streams.relation_stream(
             store, stream_bronze(data.spark, inbox, "relation"), data.mart_technology, data.technology_alias, interval
         ),
@@ -366,6 +431,10 @@ def sql(spark: SparkSession, text: str, files: Sequence[str] = (), mart: TableSt
     return query_files(spark, text, **dict(pair.split("=", 1) for pair in files))
 
 
+def _knowledge(data: Tables, index: TableStore | None) -> retrieval.Knowledge:
+    return data.knowledge_chunks if index is None else SearchIndex.open(index)
+
+
 def _choose(choices: dict, name: str):
     if name not in choices:
         raise ArgumentTypeError(f"unknown name {name!r}; choose from {', '.join(choices)}")

@@ -37,3 +37,10 @@ def session_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
         conversations.messages(tables.ask_log),
         conversations.accepted_feedback(tables.feedback_log).distinct(),
     )
+
+
+def disliked_session_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all conversations, and fetch through their index every session that someone rated down."""
+    tables, store = Tables(spark, data_dir), scratch_store(spark, "conversations")
+    jobs.store_conversations(store, tables.ask_log, tables.feedback_log)
+    return jobs.read_bundles(store, store.read(jobs.FEEDBACK).filter("score < 0"))

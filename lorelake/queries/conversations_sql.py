@@ -59,3 +59,6 @@ SESSION_BUNDLES = using(
            row_number() OVER (PARTITION BY session_id ORDER BY created_at, feedback_id) AS entry_number
     FROM ({ACCEPTED_FEEDBACK})""",
 )
+
+DISLIKED_SESSION_BUNDLES = f"""
+    FROM ({SESSION_BUNDLES}) WHERE session_id IN (SELECT session_id FROM ({ACCEPTED_FEEDBACK}) WHERE score < 0)"""

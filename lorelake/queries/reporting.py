@@ -8,6 +8,7 @@ from lorelake import schemas
 from lorelake.operators import gold, layers, mart, snapshots
 from lorelake.operators.grounding import guard_terms
 from lorelake.operators.requests import distinct_requests
+from lorelake.operators.sizing import shuffle_partitions
 from lorelake.plans import audits, conversations, mart_load, relation_load, reporting, requests
 from lorelake.plans.views import publish_to_catalog
 from lorelake.queries.requests import daily_request_summary
@@ -113,7 +114,7 @@ def report_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a mart's views once, and sum them up from new sessions before and after requests are recorded."""
-    tables, store, schema = Tables(spark, data_dir), scratch_store(spark, "mart"), f"mart_{uuid.uuid4().hex[:12]}"
+    tables, store, schema = Tables(spark, data_dir), scratch_store(spark, "mart"), _scratch_schema(spark)
 
     def seen(phase: str) -> list[tuple]:
         totals = (
@@ -124,7 +125,6 @@ def publish_mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     mart_load.adopt_mart(store, tables)
     mart_load.complete_mart(store, tables)
-    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{scratch_path(spark, 'schema')}'")
     publish_to_catalog(store, schema)
     before = seen("before")
     requests.record_requests(store, tables.ask_log, tables.mart_technology)
@@ -132,8 +132,25 @@ def publish_mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return inline_table(spark, before + seen("after"), _VIEW_TOTALS)
 
 
+def clustered_mart_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster a mart, insert the mined relations that it lacks without shuffling it, and return its overview."""
+    tables, store, schema = Tables(spark, data_dir), scratch_store(spark, "mart"), _scratch_schema(spark)
+    mart_load.adopt_mart(store, tables)
+    mart_load.complete_mart(store, tables)
+    mart_load.cluster_mart(store, schema, shuffle_partitions(spark))
+    inputs = (tables.bronze_relation, tables.mart_technology, tables.technology_alias)
+    relation_load.repair_relations(store, *inputs, scratch_path(spark, "repair"))
+    return spark.table(f"{schema}.vw_technology_overview")
+
+
 def merge_bi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the request figures of every executive summary up to date and return all their cells."""
     tables, store = Tables(spark, data_dir), scratch_store(spark, "summaries")
     reporting.merge_snapshots(store, tables.workspace_files, tables.ask_log, tables.mart_technology)
     return snapshots.summary_cells(store.read("workspace_files"))
+
+
+def _scratch_schema(spark: SparkSession) -> str:
+    schema = f"mart_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{scratch_path(spark, 'schema')}'")
+    return schema

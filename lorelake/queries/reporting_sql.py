@@ -187,6 +187,8 @@ PUBLISH_MART_VIEWS = using(
     ask_log="SELECT * FROM accepted",
 )
 
+CLUSTERED_MART_OVERVIEW = using(TECHNOLOGY_OVERVIEW, loaded=RELATION_REPAIR_LOAD, mart_relation="FROM loaded")
+
 MERGE_BI_SNAPSHOT = using(
     f"""
     SELECT source_id, (row_number() OVER (PARTITION BY source_id ORDER BY appended, place))::INT AS column_number,
