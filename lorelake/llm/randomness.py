@@ -24,6 +24,9 @@ ENCODINGS = {
     "mixed_base64": ("[A-Za-z0-9+/_-]+", _BASE62 + "+/-_"),
 }
 
+# Anything weaker can be guessed, and is not issued as a key.
+MIN_KEY_BITS = 64
+
 # Kinds of symbol: vowels and consonants of either case, and the rest.
 _SYMBOL_KINDS = ("[aeiou]", "[a-z&&[^aeiou]]", "[AEIOU]", "[A-Z&&[^AEIOU]]", "[^A-Za-z]")
 
@@ -33,6 +36,11 @@ def encoding_of(token: Column) -> Column:
     return F.coalesce(*(F.when(token.rlike(rf"\A{shape}\z"), name) for name, (shape, _) in ENCODINGS.items()))
 
 
+def capacity(token: Column, encoding: Column) -> Column:
+    """How many bits a token of this length holds in its encoding."""
+    return F.round(F.length(token) * F.log2(F.length(_alphabet(encoding))), 6)
+
+
 def battery(token: Column, encoding: Column) -> Column:
     """A struct of p-values for a token of two or more symbols; a small one speaks against chance.
 
@@ -54,8 +62,7 @@ def battery(token: Column, encoding: Column) -> Column:
             ),
         )
 
-    alphabets = F.create_map(*(F.lit(part) for name, (_, symbols) in ENCODINGS.items() for part in (name, symbols)))
-    return let(alphabets[encoding], tests)
+    return let(_alphabet(encoding), tests)
 
 
 def chance(token: Column, encoding: Column) -> Column:
@@ -64,6 +71,11 @@ def chance(token: Column, encoding: Column) -> Column:
     return 1 - F.pow(1 - worst, 4)
 
 
+def _alphabet(encoding: Column) -> Column:
+    entries = (F.lit(part) for name, (_, symbols) in ENCODINGS.items() for part in (name, symbols))
+    return F.create_map(*entries)[encoding]
+
+
 def _even_symbols(token: Column, alphabet_size: Column) -> Column:
     length = F.octet_length(token)
     counts = F.transform(F.array_distinct(F.split(token, "")), lambda one: length - F.length(F.replace(token, one)))

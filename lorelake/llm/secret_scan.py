@@ -1,8 +1,9 @@
 """Finding and redacting secrets: by well-known shapes, and as tokens that pass for random.
 
-Every long token goes through the tests in :mod:`randomness`. Some ordinary tokens pass by luck, and
-short ones more often, so the bar is set for each encoding and length from the corpus itself, to
-hold the share of false findings at a chosen rate. Everything is a DataFrame expression.
+Every token that could hold a key, and every such part of one, goes through the tests in :mod:`randomness`.
+Some ordinary ones pass by luck, and short ones more often, so the bar is set for each encoding and length
+from the corpus itself, to hold the share of false findings at a chosen rate.
+Everything is a DataFrame expression.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from lorelake.functions.arrays import let, running_totals
 from lorelake.functions.text import or_empty
 from lorelake.llm.columns import stretch, with_fields
-from lorelake.llm.randomness import chance, encoding_of
+from lorelake.llm.randomness import MIN_KEY_BITS, capacity, chance, encoding_of
 
 # The well-known shapes: a value assigned to a telling name, a cloud access key, and a long hex string.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -23,8 +24,14 @@ MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_STRING = "[0-9a-f]{16,}"
 
-# Tokens long enough for the tests to tell a key from a word.
-TOKEN = "[A-Za-z0-9+/_-]{20,}"
+# A token is a run of the encodings' symbols that is long enough for a key in the widest of them. A plain
+# word is none: all of its letters after the first have one case, which chance does too rarely to reach any bar.
+_SYMBOL, _SHORTEST = "[A-Za-z0-9+/_-]", math.ceil(MIN_KEY_BITS / 6)
+TOKEN = f"(?<!{_SYMBOL})(?={_SYMBOL}{{{_SHORTEST}}})(?![A-Za-z](?:[a-z]++|[A-Z]++)(?!{_SYMBOL})){_SYMBOL}++"
+
+# Where a key may hide inside a token: in groups of one length between dashes, or as a segment of a path or name.
+_GROUPS = (f"[A-Za-z0-9]{{{n}}}(?:-[A-Za-z0-9]{{{n}}}\\b){{2,}}+(?:-[A-Za-z0-9]{{1,{n}}}\\b)?" for n in range(4, 9))
+PART = f"(?<![A-Za-z0-9+])(?:{'|'.join(_GROUPS)}|[A-Za-z0-9+]{{{_SHORTEST},}}+)"
 
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[SECRET]"
@@ -66,6 +73,8 @@ def calibrate(docs: DataFrame, false_discovery_rate: float, text: str = "text")
     """
     token = F.col("token")
     tokens = docs.select(F.explode(F.regexp_extract_all(text, F.lit(TOKEN), 0)).alias("token"))
+    parts = F.transform(F.regexp_extract_all(token, F.lit(PART), 0), _ungrouped)
+    tokens = tokens.select(F.explode(F.array_union(F.array(token), parts)).alias("token"))
     tested = tokens.select(F.xxhash64(token).alias("identity"), F.inline(F.array(_tested(token))))
     reached = F.coalesce(*(F.when(F.col("p") >= bar, bar) for bar in reversed(BARS))).alias("bar")
     histogram = tested.filter(F.col("p") >= BARS[0]).groupBy("stratum", reached).agg(F.count_distinct("identity"))
@@ -102,36 +111,65 @@ def secret_spans(text: Column, bars: Mapping[str, float]) -> Column:
     def reaches_bar(tested: Column) -> Column:
         return tested["p"] >= F.coalesce(F.try_element_at(bar_of, tested["stratum"]), F.lit(BARS[0]))
 
+    def is_random(token: Column) -> Column:
+        return let(_tested(token), reaches_bar)
+
+    def random_parts(token: Column, start: Column) -> Column:
+        def counts(part: Column) -> Column:
+            return (_ungrouped(part) != token) & let(_ungrouped(part), is_random)
+
+        return _matches(token, "random", PART, counts, offset=start)
+
     spans = F.concat(
         _matches(text, "assign", ASSIGNMENT, assigns_enough),
         _matches(text, "access", ACCESS_KEY),
         _matches(text, "hex", HEX_STRING),
-        _matches(text, "random", TOKEN, lambda token: let(_tested(token), reaches_bar)),
+        _matches(text, "random", TOKEN, is_random, otherwise=random_parts),
     )
     return F.transform(F.sort_array(spans), lambda span: span.dropFields("rank"))
 
 
 def _tested(token: Column) -> Column:
-    """A token's p-value ``p`` and its ``stratum``: the encoding and the power of two of its length."""
+    """A token's p-value ``p`` and its ``stratum``: the encoding and the power of two of its length.
+
+    There is no p-value for what its encoding makes too short for a key, such as a telephone number.
+    """
 
     def result(encoding: Column) -> Column:
         stratum = F.concat_ws("/", encoding, F.length(F.bin(F.length(token))))
-        return F.struct(stratum.alias("stratum"), chance(token, encoding).alias("p"))
+        p = F.when(capacity(token, encoding) >= MIN_KEY_BITS, chance(token, encoding))
+        return F.struct(stratum.alias("stratum"), p.alias("p"))
+
+    return F.when(token.rlike(TOKEN), let(encoding_of(token), result))
+
 
-    return let(encoding_of(token), result)
+def _ungrouped(part: Column) -> Column:
+    return F.replace(part, F.lit("-"))
 
 
-def _matches(text: Column, kind: str, pattern: str, counts: Callable[[Column], Column] = F.isnotnull) -> Column:
-    """The spans of the matches that count. Their places follow from the lengths of matches and gaps."""
+def _matches(
+    text: Column,
+    kind: str,
+    pattern: str,
+    counts: Callable[[Column], Column] = F.isnotnull,
+    otherwise: Callable[[Column, Column], Column] = lambda match, start: F.array(),
+    offset: Column | int = 0,
+) -> Column:
+    """The spans of the matches that count, and those that ``otherwise`` finds in the rest.
+
+    Their places follow from the lengths of matches and gaps.
+    """
 
-    def span(match: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(match), "rank": F.lit(KINDS.index(kind)), "end": end, "kind": F.lit(kind)}
-        return F.when(counts(match), F.struct(*(value.alias(name) for name, value in fields.items())))
+    def spans(match: Column, end: Column) -> Column:
+        start = end + offset - F.length(match)
+        fields = {"start": start, "rank": F.lit(KINDS.index(kind)), "end": end + offset, "kind": F.lit(kind)}
+        whole = F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.when(counts(match), F.array(whole)).otherwise(otherwise(match, start))
 
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = running_totals(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        return F.when(F.size(found) > 0, F.array_compact(F.zip_with(found, ends, span))).otherwise(F.array())
+        return F.when(F.size(found) > 0, F.flatten(F.zip_with(found, ends, spans))).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 

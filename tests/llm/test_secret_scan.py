@@ -1,11 +1,13 @@
 """All keys and passwords here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from lorelake.llm.queries import secret_findings
 from lorelake.llm.randomness import ENCODINGS, battery, chance, encoding_of
 from lorelake.llm.secret_scan import BARS, find_secrets, lowest_bar, redact_secrets
 from tests.helpers import rows, values
@@ -78,6 +80,27 @@ def test_bare_keys_are_found_and_long_words_are_not(spark):
     assert true >= 0.95 * len(keys) and true >= 0.95 * len(flagged)
 
 
+def test_short_keys_and_keys_inside_longer_tokens_are_covered(spark):
+    def dashed(key):
+        return "-".join(key[at : at + 5] for at in range(0, len(key), 5))
+
+    long_keys = random_tokens("base62", 32, 100)
+    kinds = [
+        [("use ", key) for key in random_tokens("base62", 16, 100)],
+        [("use ", key) for key in random_tokens("base36", 19, 100)],
+        [("😀 https://hooks.example.org/services/incoming-messages/", key) for key in long_keys],
+        [("production_deployment_key_", key) for key in long_keys],
+        [("licence ", dashed(key)) for key in random_tokens("upper_base36", 27, 100)],
+    ]
+    harmless = ["call +1-555-0142-7731", "at 1741046400000", "annual-report-2024-final", "/usr/share/documentation"]
+    texts = [f"{before}{key} now" for kind in kinds for before, key in kind]
+    masked = [text for _, text in rows(redact_secrets(documents(spark, texts + harmless)), "doc_id", "text")]
+    assert masked[len(texts) :] == harmless
+    for number, kind in enumerate(kinds):
+        leftovers = (text.removesuffix("[SECRET] now") for text in masked[100 * number :])
+        assert sum(before.startswith(left) for (before, _), left in zip(kind, leftovers)) >= 95
+
+
 def test_the_bar_rises_when_ordinary_tokens_crowd_the_low_p_values():
     uniform = {bar: round(10_000 * (above - bar)) for bar, above in zip(BARS, [*BARS[1:], 1])}
     assert lowest_bar(uniform, 0.05) == lowest_bar({0.01: 1}, 0.05) == BARS[0]
@@ -101,6 +124,16 @@ def test_redaction_masks_overlapping_findings_once_and_leaves_the_rest(spark):
     assert values(find_secrets(docs), F.size("secrets")) == [0, 0, 0, 0, 4, 5]
 
 
+def test_the_query_digests_what_a_plain_search_finds(spark, small):
+    def digested(text):
+        spans = shaped_spans(text)
+        listed = ",".join(f"{span['kind']}:{span['start']}:{span['end']}" for span in spans)
+        return *(listed.count(kind) for kind in SHAPES), hashlib.sha256(listed.encode()).hexdigest()
+
+    expected = [(doc_id, *digested(text)) for doc_id, text in rows(small.as_stored("documents"), "doc_id", "text")]
+    assert rows(secret_findings(spark, small.data_dir).drop("spans")) == expected
+
+
 def test_no_documents_give_no_findings(spark):
     assert rows(find_secrets(documents(spark, []))) == rows(redact_secrets(documents(spark, []))) == []
 
