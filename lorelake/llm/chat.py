@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lorelake.functions.arrays import in_order, sorted_set, text_list
 from lorelake.functions.text import fingerprint, or_empty, sha256
 from lorelake.llm.columns import join_key
-from lorelake.llm.json_values import canonical, parsed, violations
-from lorelake.operators.frames import union_all
+from lorelake.llm.json_values import UNSUPPORTED, canonical, parsed, violations
+from lorelake.operators.frames import bind, union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position_in_group
 from lorelake.storage.scratch import materialize, materialize_counted
@@ -34,7 +34,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``step`` is the length of the longest chain of calls in the same turn that it depends on.
     ``arguments`` become canonical JSON, and ``violations`` says where they break the tool's schema.
 
-    Nothing is dropped for being faulty; ``problems`` names what is wrong. Repeated rows count once.
+    Nothing is dropped for being faulty; ``problems`` names what is wrong, also a schema that can't be applied.
+    Arguments that are malformed, or have a number that would change, stay as they came. Repeated rows count once.
     Of different calls, results or schemas under one name the smallest is used, and the first two
     are reported. A call or result without an id gets one of its own, so it links with nothing. Null
     arguments are an empty object, a null result is empty text, and a null ``conv_id`` is one more
@@ -49,20 +50,23 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     answered = _by_id(results, F.struct(or_empty("content").alias("text")), "result")
     paired = materialize(_by_id(calls, call, "call").join(answered.hint("shuffle_hash"), "id", "full"))
 
-    schemas = materialize(tools.groupBy("tool").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")))
+    schemas = tools.groupBy("tool").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
+    schemas = materialize(schemas.select("tool", canonical("schema").alias("schema"), F.lit(True).alias("declared")))
     with_schema = lookup(paired.withColumn("tool", F.col("call.tool")), schemas, "tool")
-    checked = with_schema.withColumns(
-        {"node": _node(F.col("id")), "violations": violations(F.col("call.arguments"), F.col("schema"))}
-    )
+    checked = bind(with_schema, exact=canonical("call.arguments"), node=_node(F.col("id")))
+    checked = checked.withColumn("violations", violations(F.col("exact"), F.col("schema")))
     is_call = F.col("call").isNotNull()
     problems = _named_faults(
         orphan_result=~is_call,
         missing_result=F.col("result").isNull(),
         conflicting_calls=F.col("call_conflict"),
         conflicting_results=F.col("result_conflict"),
-        unknown_tool=is_call & F.col("schema").isNull(),
-        malformed_arguments=is_call & canonical("call.arguments").isNull(),
-        invalid_arguments=F.size("violations") > 0,
+        unknown_tool=is_call & F.col("declared").isNull(),
+        malformed_schema=F.col("declared") & ~or_empty("schema").rlike("^[{tf]"),
+        unsupported_schema=F.exists("violations", lambda found: found.endswith(UNSUPPORTED)),
+        malformed_arguments=is_call & F.col("exact").isNull() & parsed("call.arguments").isNull(),
+        inexact_number=F.col("exact").isNull() & parsed("call.arguments").isNotNull(),
+        invalid_arguments=F.exists("violations", lambda found: ~found.endswith(UNSUPPORTED)),
         unknown_dependency=F.col("unknown"),
         later_dependency=F.col("later"),
         cyclic_dependency=F.col("cyclic"),
@@ -77,11 +81,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     )
 
 
-def format_conversations(messages: DataFrame, linked_calls: DataFrame, part_messages: int = 1024) -> DataFrame:
+def format_conversations(messages: DataFrame, linked_calls: DataFrame, part_entries: int = 1024) -> DataFrame:
     """Each conversation as canonical ``json``, with its counts, its ``problems`` and whether it is ``valid``.
 
-    A turn's calls come before its text, step by step, each step's calls followed by their results.
-    A conversation of more than ``part_messages`` messages goes on in further rows, numbered by ``part``.
+    A turn's calls come before its text, step by step, each step's calls followed by their results. Such a step
+    is one entry, and so is a text. A conversation of more than ``part_entries`` goes on in further rows, numbered
+    by ``part``. So no call is parted from its result, and all parts have the problems of the whole conversation.
 
     Null text is empty, and long text stays whole. A null or unknown role is written as it is and
     reported. Messages without a turn, and results without a call, come last. Repeated rows count
@@ -89,33 +94,42 @@ def format_conversations(messages: DataFrame, linked_calls: DataFrame, part_mess
     rows give no rows.
     """
     role, turn, linked = F.col("role"), F.col("turn"), materialize(linked_calls)
-    faults = _named_faults(unknown_role=~or_empty(role).isin(*ROLES), missing_turn=turn.isNull())
     spoken = messages.select("conv_id", turn, role, or_empty("text").alias("text")).distinct()
+    texts = spoken.select("conv_id", turn, _json(_object(role=role, content=F.col("text"))).alias("json"))
+    entries = union_all([_steps(linked), texts.withColumns({"n_messages": F.lit(1), "n_calls": F.lit(0)})])
 
-    arguments = F.coalesce(parsed("arguments"), F.col("arguments").cast("variant"))
-    function = _object(name=F.col("tool"), arguments=arguments)
-    call = _object(id=F.col("call_id"), type=F.lit("function"), function=function)
-    request = _object(role=F.lit("assistant"), tool_calls=F.array(call))
-    reply = _object(role=F.lit("tool"), tool_call_id=F.col("call_id"), content=F.col("result"))
-    events = union_all(
-        [
-            _events(linked.filter("arguments IS NOT NULL"), "call", request, "step", "call_id", "problems"),
-            _events(linked.filter("result IS NOT NULL"), "result", reply, "step", "call_id", "problems"),
-            _events(spoken, "text", _object(role=role, content=F.col("text")), faults.alias("problems")),
-        ]
-    )
+    conversation = join_key(F.col("conv_id")).alias("conversation")
+    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("step"), "json"]
+    placed = with_position_in_group(entries.select("*", conversation), ["conversation"], order, "place")
+    faults = _named_faults(unknown_role=~or_empty(role).isin(*ROLES), missing_turn=turn.isNull())
+    found = messages.select(conversation, F.explode(faults)).union(linked.select(conversation, F.explode("problems")))
+    problems = materialize(found.groupBy("conversation").agg(F.collect_set("col").alias("problems")))
 
-    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("step"), "kind", "call_id", "json"]
-    placed = with_position_in_group(materialize(events), ["conversation"], order, "place")
-    parts = placed.groupBy("conv_id", F.expr(f"(place - 1) DIV {part_messages}").alias("part")).agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(F.col("kind") == "call").alias("n_calls"),
-        sorted_set(F.flatten(F.collect_list("problems"))).alias("problems"),
+    part = F.expr(f"(place - 1) DIV {part_entries}").alias("part")
+    parts = lookup(placed, problems, "conversation").groupBy("conv_id", part).agg(
+        *(F.sum(name).alias(name) for name in ("n_messages", "n_calls")),
+        sorted_set(F.first("problems")).alias("problems"),
         F.concat(F.lit('{"messages":['), F.array_join(in_order("json", "place"), ","), F.lit("]}")).alias("json"),
     )
     return parts.withColumn("valid", F.col("problems") == text_list())
 
 
+def _steps(linked: DataFrame) -> DataFrame:
+    """The messages of each step as one piece of JSON. A call or result outside any turn is a step of its own."""
+    as_given = F.arrays_overlap("problems", text_list(["malformed_arguments", "inexact_number"]))
+    arguments = F.when(as_given, F.col("arguments").cast("variant")).otherwise(F.try_parse_json("arguments"))
+    call = _object(id=F.col("call_id"), type=F.lit("function"), function=_object(name=linked.tool, arguments=arguments))
+    request = _object(role=F.lit("assistant"), tool_calls=F.array(call))
+    reply = _object(role=F.lit("tool"), tool_call_id=F.col("call_id"), content=F.col("result"))
+    written = F.when(F.isnotnull("arguments"), _json(request)), F.when(F.isnotnull("result"), _json(reply))
+    steps = linked.groupBy("conv_id", "turn", "step", F.when(F.isnull("turn"), F.col("call_id")).alias("alone")).agg(
+        F.array_join(F.concat(*(in_order(message, "call_id") for message in written)), ",").alias("json"),
+        (F.count("arguments") + F.count("result")).alias("n_messages"),
+        F.count("arguments").alias("n_calls"),
+    )
+    return steps.drop("alone")
+
+
 def _by_id(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """One ``value`` per ``id`` of conversation and call, and whether there were different ones."""
     made_up = F.concat(F.lit("unnamed_"), F.substring(sha256(F.to_json(value)), 1, 16))
@@ -163,7 +177,5 @@ def _object(**members: Column) -> Column:
     return F.struct(*(members[name].alias(name) for name in sorted(members)))
 
 
-def _events(rows: DataFrame, kind: str, message: Column, *carried: Column | str) -> DataFrame:
-    json = F.to_json(message, {"ignoreNullFields": "false"}).alias("json")
-    conversation = join_key(F.col("conv_id")).alias("conversation")
-    return rows.select(conversation, "conv_id", "turn", F.lit(kind).alias("kind"), json, *carried)
+def _json(message: Column) -> Column:
+    return F.to_json(message, {"ignoreNullFields": "false"})

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from lorelake.functions.arrays import after, let, or_empty_list, running_totals, singleton, text_list
 from lorelake.llm.columns import stretch
+from lorelake.llm.json_numbers import with_plain_numbers
+
+UNSUPPORTED = "unsupported"
+
+# The assertions of JSON Schema that aren't checked here.
+_UNCHECKED_KEYWORDS = (
+    "$dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired dependentSchemas "
+    "propertyNames unevaluatedItems unevaluatedProperties"
+).split()
 
 # A value with a part of the schema that applies to it, the keyword that led there, and the references followed.
 _NODE = "struct<path: string, value: variant, schema: variant, via: string, followed: array<string>>"
@@ -29,18 +38,22 @@ def parsed(json: Column | str) -> Column:
 
 
 def canonical(json: Column | str) -> Column:
-    """JSON text with sorted keys, no spaces and one spelling for each string and decimal; null if malformed."""
-    return F.to_json(parsed(json))
+    """JSON text with sorted keys, no spaces and one spelling for each string and number.
+
+    Null if it is malformed, or has a number that this would change.
+    """
+    return let(with_plain_numbers(json), lambda plain: F.when(plain.isNotNull(), F.to_json(parsed(plain))))
 
 
 def violations(json: Column, schema: Column) -> Column:
     """Where a JSON text breaks a JSON Schema, as ``path: keyword``; both may differ from row to row.
 
-    Values are paired with their subschemas level by level, to any depth, and the verdicts are then
-    folded back up. The keywords that count are type, enum, const, required, properties,
-    additionalProperties, items, prefixItems, uniqueItems, multipleOf, all bounds, allOf, anyOf, oneOf,
-    not, and ``$ref`` within the schema. A reference that leads nowhere is a violation, and one that
-    comes back to itself without a step into the value is followed once. Others, such as pattern, are ignored.
+    Values are paired with their subschemas level by level, to any depth, and the verdicts are then folded
+    back up. The keywords that count are type, enum, const, pattern, required, properties, patternProperties,
+    additionalProperties, items, prefixItems, uniqueItems, multipleOf, all bounds, allOf, anyOf, oneOf, not, if,
+    then, else, and ``$ref`` within the schema. A reference that leads nowhere is a violation, and one that comes
+    back to itself without a step into the value is followed once. Where a value meets any other assertion, or a
+    pattern that doesn't compile, the finding is ``path: unsupported``. Annotations such as format are ignored.
     """
     nesting = F.least(F.regexp_count(json, F.lit(r"[\[{]")), F.lit(_MAX_DEPTH))
     passes = F.when(schema.contains("$ref"), nesting + 1).otherwise(1)
@@ -85,8 +98,17 @@ def _fold_level(below: Column, level: Column) -> Column:
             clean = F.filter(children, lambda child: (child["via"] == via) & (F.size(child["faults"]) == 0))
             return F.when(F.array_contains(children["via"], via), F.size(clean))
 
-        broken = {"anyOf": passing("anyOf") == 0, "oneOf": passing("oneOf") != 1, "not": passing("not") > 0}
-        inherited = F.flatten(F.filter(children, lambda child: child["via"] == "allOf")["faults"])
+        def handed_up(child: Column) -> Column:
+            return F.filter(child["faults"], lambda fault: (child["via"] == "allOf") | fault.endswith(UNSUPPORTED))
+
+        broken = {
+            "anyOf": passing("anyOf") == 0,
+            "oneOf": passing("oneOf") != 1,
+            "not": passing("not") > 0,
+            "then": (passing("if") > 0) & (passing("then") == 0),
+            "else": (passing("if") == 0) & (passing("else") == 0),
+        }
+        inherited = F.flatten(F.transform(children, handed_up))
         return F.struct(node["via"], F.concat(node["faults"], inherited, _named(node, broken)))
 
     def judged(node: Column, end: Column) -> Column:
@@ -108,9 +130,9 @@ def _children(node: Column, root: Column) -> Column:
     path, value, followed, reference = node["path"], node["value"], node["followed"], _keyword(node, "$ref", "string")
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", "map<string,variant>"), entry["key"])
-        schema = F.coalesce(declared, F.when(~_is_closed(node), _keyword(node, "additionalProperties", "variant")))
-        return _node(F.concat_ws(".", path, entry["key"]), entry["value"], schema)
+        others = F.array(F.when(~_is_closed(node), _keyword(node, "additionalProperties", "variant")))
+        schemas = let(_declared(node, entry["key"]), lambda own: F.when(F.size(own) > 0, own).otherwise(others))
+        return F.transform(schemas, lambda schema: _node(F.concat_ws(".", path, entry["key"]), entry["value"], schema))
 
     def item(element: Column, index: Column) -> Column:
         declared = F.get(_keyword(node, "prefixItems", "array<variant>"), index)
@@ -121,17 +143,40 @@ def _children(node: Column, root: Column) -> Column:
         schemas = _keyword(node, via, "array<variant>")
         return or_empty_list(F.transform(schemas, lambda schema: _node(path, value, schema, via, followed)))
 
-    members = F.transform(F.map_entries(value.try_cast("map<string,variant>")), member)
+    members = F.flatten(F.transform(F.map_entries(value.try_cast("map<string,variant>")), member))
     items = F.transform(value.try_cast("array<variant>"), item)
     target = F.when(~F.array_contains(followed, reference), _resolved(reference, root))
     single = F.array(
         _node(path, value, target, followed=F.array_append(followed, reference)),
-        _node(path, value, _keyword(node, "not", "variant"), "not", followed),
+        *(_node(path, value, _keyword(node, via, "variant"), via, followed) for via in ("not", "if", "then", "else")),
     )
     children = F.concat(F.coalesce(members, items, F.array()), *map(branches, ("allOf", "anyOf", "oneOf")), single)
     return F.filter(children, lambda child: child["schema"].isNotNull() & child["value"].isNotNull())
 
 
+def _declared(node: Column, key: Column) -> Column:
+    """The subschemas that a member has by its name, and by the patterns that its name matches."""
+    patterns = or_empty_list(F.map_entries(_keyword(node, "patternProperties", "map<string,variant>")))
+    by_pattern = F.filter(patterns, lambda entry: _finds(entry["key"], key))["value"]
+    return F.concat(singleton(F.try_element_at(_keyword(node, "properties", "map<string,variant>"), key)), by_pattern)
+
+
+def _finds(pattern: Column, text: Column) -> Column:
+    """Whether a pattern occurs in a text; null, rather than a failed job, if it doesn't compile."""
+    compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+    return F.when(pattern.isNotNull() & compiles, F.regexp_like(text, pattern))
+
+
+def _is_unsupported(node: Column) -> Column:
+    named = or_empty_list(F.map_keys(_keyword(node, "patternProperties", "map<string,variant>")))
+    patterns = F.concat(singleton(_keyword(node, "pattern", "string")), named)
+    return (
+        F.arrays_overlap(F.map_keys(node["schema"].try_cast("map<string,variant>")), text_list(_UNCHECKED_KEYWORDS))
+        | _keyword(node, "items", "array<variant>").isNotNull()
+        | F.exists(patterns, lambda pattern: _finds(pattern, F.lit("")).isNull())
+    )
+
+
 def _resolved(reference: Column, root: Column) -> Column:
     """The part of a schema that a pointer such as ``#/$defs/stop`` names; null if there is none."""
 
@@ -151,7 +196,6 @@ def _faults(node: Column, root: Column) -> Column:
     """The keywords that a value breaks by itself. One that doesn't apply to its type gives null, not a fault."""
     value, reference = node["value"], _keyword(node, "$ref", "string")
     keys, items = F.map_keys(value.try_cast("map<string,variant>")), value.try_cast("array<variant>")
-    declared = or_empty_list(F.map_keys(_keyword(node, "properties", "map<string,variant>")))
     allowed_types = F.coalesce(_keyword(node, "type", "array<string>"), singleton(_keyword(node, "type", "string")))
 
     def spelt(values: Column) -> Column:
@@ -168,7 +212,9 @@ def _faults(node: Column, root: Column) -> Column:
             "enum": ~F.array_contains(spelt(_keyword(node, "enum", "array<variant>")), F.to_json(value)),
             "const": F.to_json(_keyword(node, "const", "variant")) != F.to_json(value),
             "required": F.size(F.array_except(_keyword(node, "required", "array<string>"), keys)) > 0,
-            "additionalProperties": _is_closed(node) & (F.size(F.array_except(keys, declared)) > 0),
+            "additionalProperties": _is_closed(node) & F.exists(keys, lambda key: F.size(_declared(node, key)) == 0),
+            "pattern": (types[0] == "string") & ~_finds(_keyword(node, "pattern", "string"), value.try_cast("string")),
+            UNSUPPORTED: _is_unsupported(node),
             "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), repeats),
             "multipleOf": F.abs(times - F.rint(times)) > 1e-15 * F.abs(times),
             "exclusiveMinimum": _keyword(node, "exclusiveMinimum", "double") >= number,

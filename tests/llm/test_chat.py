@@ -27,7 +27,7 @@ TRIP = {
 
 
 def linked(spark, calls, results):
-    tools = [("trip", json.dumps(TRIP)), ("free", None), (None, "{}")]
+    tools = [("trip", json.dumps(TRIP)), ("free", None), (None, "{}"), ("bad", "{"), ("odd", '{"contains":{}}')]
     tables = zip((CALLS, RESULTS, "tool string, parameters string"), (calls, results, tools))
     return link_tool_calls(*(with_clashes(frame(spark, schema, records)) for schema, records in tables))
 
@@ -39,6 +39,10 @@ def dumped(value):
 def test_equal_values_have_one_canonical_text(spark):
     cases = {
         ' { "b" : [1.50, {"z":null,"a":true}], "a":"\\u00e9\\/\\n" } ': '{"a":"é/\\n","b":[1.5,{"a":true,"z":null}]}',
+        '[1e2, 100.0, -1.25E+1, 12e-5, -0e7, "1e2 \\" 3e1", true]': '[100,100,-12.5,0.00012,0,"1e2 \\" 3e1",true]',
+        "[6.02214076e23, 1e-60, 10e-61]": "[602214076000000000000000,1.0E-60,1.0E-60]",
+        "9" * 38: "9" * 38,
+        **dict.fromkeys(["1e400", "1e-99999999999", "1234567" * 6, "0." + "3" * 50, "01e1", "1e"]),
         '{"a":1,"a":2}': None,
         '{"a":': None,
         '{"a":1} x': None,
@@ -71,6 +75,9 @@ def test_every_kind_of_faulty_link_is_reported(spark):
         "twice": ((1, "free", "{}", []), ["conflicting_calls", "conflicting_results"]),
         "alien": ((1, None, "{}", []), ["unknown_tool"]),
         "torn": ((1, "trip", "{", []), ["malformed_arguments"]),
+        "huge": ((1, "free", "[1e400]", []), ["inexact_number"]),
+        "blind": ((1, "bad", "{}", []), ["malformed_schema"]),
+        "vague": ((1, "odd", "[]", []), ["unsupported_schema"]),
         "wrong": ((1, "trip", "{}", []), ["invalid_arguments"]),
         "loose": ((1, "free", "{}", ["nowhere"]), ["unknown_dependency"]),
         "early": ((0, "free", "{}", ["fine"]), ["later_dependency"]),
@@ -122,7 +129,7 @@ def test_long_conversations_go_on_in_parts_and_odd_rows_are_reported(spark):
     messages = [(1, 3 * turn, "user", str(turn)) for turn in range(250)] + [(2, 0, "user", "x" * 2_000_000)]
     messages += [(None, None, "user", "last"), (None, 5, None, None), (None, 5, "user", "b"), (None, 5, "user", "a")]
     tool_use = linked(spark, [(3, 0, None, "trip", "{", None)], [])
-    formatted = format_conversations(frame(spark, MESSAGES, messages), tool_use, part_messages=100)
+    formatted = format_conversations(frame(spark, MESSAGES, messages), tool_use, part_entries=100)
     odd, *parts, long, torn = rows(formatted, "conv_id", "part", "problems", "json")
 
     def contents(row):
@@ -134,6 +141,18 @@ def test_long_conversations_go_on_in_parts_and_odd_rows_are_reported(spark):
     assert torn[2] == ["malformed_arguments", "missing_result"] and '"arguments":"{"' in torn[3]
 
 
+def test_no_part_separates_a_call_from_its_result_and_all_parts_share_the_verdict(spark):
+    messages = [(1, turn, "assistant" if turn else "nobody", "text") for turn in range(7)]
+    calls = [(1, turn, f"{turn}{name}", "free", "{}", []) for turn in range(7) for name in "abc"[: turn % 4]]
+    tool_use = linked(spark, calls, [(1, call[2], "done") for call in calls])
+    parts = rows(format_conversations(frame(spark, MESSAGES, messages), tool_use, part_entries=3), "json", "valid")
+    for text, valid in parts:
+        written = json.loads(text)["messages"]
+        asked = [message["tool_calls"][0]["id"] for message in written if "tool_calls" in message]
+        assert asked == [message["tool_call_id"] for message in written if message["role"] == "tool"] and not valid
+    assert len(parts) == 4 and sum(text.count("tool_call_id") for text, _ in parts) == len(calls)
+
+
 @pytest.mark.parametrize("results", [[], [(1, "a", "alone")]])
 def test_tables_may_be_empty(spark, results):
     formatted = format_conversations(frame(spark, MESSAGES, []), linked(spark, [], results))

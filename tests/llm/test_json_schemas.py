@@ -11,6 +11,7 @@ from tests.llm.corpus import frame
 
 OPTIONAL = {"anyOf": [{"$ref": "#/$defs/a~1b"}, {"type": "null"}], "$defs": {"a/b": {"type": "object"}}}
 TREE = {"properties": {"size": {"type": "integer"}, "parts": {"items": {"$ref": "#"}}}}
+EXTENDED = {"patternProperties": {"^x-": {"type": "integer"}}, "additionalProperties": False}
 TYPES = {"object": dict, "array": list, "string": str, "integer": int, "null": type(None)}
 
 
@@ -38,7 +39,11 @@ def test_references_combinators_and_narrow_keywords(spark):
         ("a", {"not": {"const": "a"}, "const": None}, ["$: const", "$: not"]),
         ([{"a": 1, "b": 2}, {"b": 2, "a": 1.0}], {"uniqueItems": True}, ["$: uniqueItems"]),
         (["a", 1], {"prefixItems": [{"type": "integer"}], "items": False}, ["$[0]: type", "$[1]: false"]),
-        ({}, {"minProperties": 1, "pattern": "("}, ["$: minProperties"]),
+        ({}, {"minProperties": 1, "pattern": "("}, ["$: minProperties", "$: unsupported"]),
+        (["ab1", "ab", 1], {"items": {"pattern": r"b\d"}}, ["$[1]: pattern"]),
+        ({"x-a": 1, "x-b": ""}, EXTENDED, ["$.x-b: type"]),
+        ({"y": 1}, EXTENDED, ["$: additionalProperties"]),
+        ([1], {"not": {"contains": {}}}, ["$: unsupported"]),
         ([{"size": ""}] * 20_000, {"items": TREE}, sorted(f"$[{n}].size: type" for n in range(20_000))),
     ]
     assert violations_of(spark, cases) == [expected for *_, expected in cases]
@@ -63,6 +68,8 @@ def random_schema(draw, depth):
         one, other = (random_schema(draw, depth - 1) for _ in range(2))
         keywords |= {"items": one, "not": other, "properties": {"a": one, "b": other}}
         keywords |= dict.fromkeys(("allOf", "anyOf", "oneOf"), [one, other])
+        if draw.random() < 0.15:
+            return {"if": one, draw.choice(["then", "else"]): other}
     return dict(draw.sample(list(keywords.items()), draw.randint(1, 2)))
 
 
@@ -77,6 +84,9 @@ def is_valid(value, schema):
             not isinstance(value, dict) or all(is_valid(value[name], parts[name]) for name in parts if name in value)
         ),
         "not": lambda part: not is_valid(value, part),
+        "if": lambda part: True,
+        "then": lambda part: not is_valid(value, schema["if"]) or is_valid(value, part),
+        "else": lambda part: is_valid(value, schema["if"]) or is_valid(value, part),
         "allOf": lambda parts: all(is_valid(value, part) for part in parts),
         "anyOf": lambda parts: any(is_valid(value, part) for part in parts),
         "oneOf": lambda parts: sum(is_valid(value, part) for part in parts) == 1,
