@@ -7,6 +7,7 @@ the paragraphs around it, then fused into one score, and cut at a share of the p
 
 Reader comments and notices are prose too, and may be longer than the article. So a path's text
 counts for less if it lies in a list of signed records, far from the headline, or before it.
+Names such as "sidebar" weigh against a path too, but never rule out the one with the best ratios.
 """
 
 import math
@@ -74,12 +75,15 @@ def main_text(html: str, threshold: float = 0.2) -> str:
 def _content_paths(page: Page, threshold: float) -> list[bool]:
     plain, linked, marks, blocks = _sums(page)
     in_article = _inherited(page, [path.label.article for path in page.paths])
-    weights = _weights(page, plain, linked, in_article)
+
+    def own_scores(scales: list[float]) -> list[float]:
+        return [length * scale * (1 + count * scale) for length, count, scale in zip(plain, marks, scales)]
 
     # Dividing by the root of the block count favours both much text and long blocks.
-    scales = [weight / math.sqrt(max(len(ids), 1)) for weight, ids in zip(weights, blocks)]
-    own_scores = [length * scale * (1 + count * scale) for length, count, scale in zip(plain, marks, scales)]
-    scales = [scale * near for scale, near in zip(scales, _with_headline(page, own_scores, blocks))]
+    scales = [1 / math.sqrt(max(len(ids), 1)) for ids in blocks]
+    weights = _weights(page, plain, linked, in_article, _holding_best_text(page, own_scores(scales), in_article))
+    scales = [scale * weight for scale, weight in zip(scales, weights)]
+    scales = [scale * near for scale, near in zip(scales, _with_headline(page, own_scores(scales), blocks))]
     length_ratios = _smoothed(page, [total * scale for total, scale in zip(plain, scales)], in_article)
     mark_ratios = _smoothed(page, [total * scale for total, scale in zip(marks, scales)], in_article)
     fused = [length * (1 + mark) * (scale > 0) for length, mark, scale in zip(length_ratios, mark_ratios, scales)]
@@ -109,24 +113,39 @@ def _sums(page: Page) -> tuple[list[int], list[int], list[int], list[set[int]]]:
     return plain, linked, marks, blocks
 
 
-def _weights(page: Page, plain: list[int], linked: list[int], in_article: list[bool]) -> list[float]:
-    """How far a path's text counts: not at all in furniture or lists of links, and less beside an article.
+def _holding_best_text(page: Page, scores: list[float], in_article: list[bool]) -> list[int]:
+    """Whether a path leads to the one with the best ratios. Here a name like furniture only weighs against a path."""
+    credits = [1.0] * len(page.paths)
+    for path in page.paths[1:]:
+        credits[path.number] = credits[path.parent.number] * path.label.credit * (IN_RECORD if path.label.record else 1)
+    claims = [
+        math.sqrt(score) * credit * (1 if inside else BESIDE_ARTICLE) * (path.label.tag not in HEADINGS)
+        for path, score, credit, inside in zip(page.paths, scores, credits, in_article)
+    ]
+    best = max(claims)
+    return _gathered(page, [int(claim == best > 0) for claim in claims])
+
 
-    An element that holds the page's ``main``, or its headline and most of its text, is a frame
+def _weights(page: Page, plain: list[int], linked: list[int], in_article: list[bool], best: list[int]) -> list[float]:
+    """How far a path's text counts: not at all in furniture or in links beside an article, and there less anyway.
+
+    An element that holds the ``best`` text, the page's ``main``, or its headline and most of its text, is a frame
     around the page, even if it is a form or has a name like furniture.
     """
     tags = [path.label.tag for path in page.paths]
     headlines = [int(tag == "h1" and plain[at] + linked[at] > 0) for at, tag in enumerate(tags)]
     text_below, headlines_below = _gathered(page, plain), _gathered(page, headlines)
     mains_below = _gathered(page, [int(tag == "main") for tag in tags])
+    in_headed_article = _inherited(page, [path.label.headed and _is_whole_article(path) for path in page.paths])
 
     def is_frame(at: int) -> bool:
         is_header = tags[at] == "header" or "header" in page.paths[at].label.words
-        return bool(mains_below[at] or headlines_below[at] and not is_header and 2 * text_below[at] > text_below[0])
+        headed = headlines_below[at] and not is_header and 2 * text_below[at] > text_below[0]
+        return bool(best[at] or mains_below[at] or headed)
 
     def is_prose(at: int) -> bool:
         length = plain[at] + linked[at]
-        return length > 0 and (tags[at] in HEADINGS or linked[at] <= MAX_LINK_SHARE * length)
+        return length > 0 and (tags[at] in HEADINGS or in_headed_article[at] or linked[at] <= MAX_LINK_SHARE * length)
 
     furniture = _inherited(page, [path.label.furniture and not is_frame(path.number) for path in page.paths])
     titled = _inherited(page, [tag == "main" or inside for tag, inside in zip(tags, in_article)])
@@ -134,7 +153,6 @@ def _weights(page: Page, plain: list[int], linked: list[int], in_article: list[b
     in_record = _inherited(page, [path.label.record for path in page.paths])
     body = [at for at, tag in enumerate(tags) if counts[at] and tag not in HEADINGS and not in_record[at]]
 
-    in_headed_article = _inherited(page, [path.label.headed and _is_whole_article(path) for path in page.paths])
     if any(in_headed_article[at] for at in body):
         favoured, beside = in_headed_article, BESIDE_HEADED_ARTICLE
     else:

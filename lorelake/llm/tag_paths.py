@@ -6,6 +6,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 # Kinds of element, after the HTML standard.
@@ -18,13 +20,14 @@ CONTAINERS = set("article aside center dialog div fieldset footer form header ma
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = set("iframe noembed noframes noscript script style textarea title".split())
 
-# Elements, and words in a class, id or role, by which a page says that something isn't its article.
+# Elements that aren't a page's article, and words in a class, id or role by which a page hints at the same.
 FURNITURE_TAGS = set("aside button dialog footer form header label menu nav select svg template".split())
-FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+COMMENT_WORDS = set("comment commentlist comments disqus replies reply responses".split())
+FURNITURE_WORDS = COMMENT_WORDS | set(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary "
+    "consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related share sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
@@ -32,6 +35,14 @@ ARTICLE_WORDS = {"article", "entry", "post", "story"}
 MAX_BYLINE_LENGTH = 80
 SENTENCE_ENDS = tuple(".!?؟।。！？")
 
+# What is left of a text's claim to be the article under a name such as "sidebar", and under one such as
+# "content-sidebar-wrap" or in a form, which are often put around a whole page.
+UNDER_PLAIN_NAME = 0.02
+UNDER_MIXED_NAME = 0.4
+
+# A lesser heading is taken for the headline only if it opens more than this share of a page's prose.
+MIN_HEADED_SHARE = 0.25
+
 # The open blocks that a start tag ends, besides a paragraph or heading.
 _ENDED_BY = {
     "li": {"li"},
@@ -43,6 +54,10 @@ _ENDED_BY = {
 }
 _BLOCKS = PROSE | CONTAINERS
 _RECORD_TAGS = {"article", "div", "li", "section"}
+# Their names say nothing about furniture: they come from a title, a table's layout or a syntax highlighter.
+_FREELY_NAMED = HEADINGS | {"caption", "code", "pre", "tbody", "tfoot", "th", "thead", "tr"}
+_ATTRIBUTION = re.compile(r"\b(?:says|said|wrote|replied|commented)\W*$|\b(?:minute|hour|day|week)s? ago\b", re.I)
+_COMMENTS_TITLE = re.compile(rf"\W*(?:\d+|readers?\W*)?\s*(?:{'|'.join(sorted(COMMENT_WORDS))})[\W\d]*", re.I)
 _MARKUP = re.compile(
     r"""<!(?=--).*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""", re.S
 )
@@ -55,6 +70,7 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_
 class Label(NamedTuple):
     """One step of a tag path: an element, the words of its class, id and role, and what they suggest.
 
+    ``furniture`` keeps only so much ``credit`` when the page's best text is looked for.
     Two marks tell elements apart that have the same names or none. A ``headed`` one holds a headline
     and more. A ``record`` is one of several like siblings with a byline each, as comments and teasers are.
     """
@@ -65,6 +81,7 @@ class Label(NamedTuple):
     article: bool = False
     headed: bool = False
     record: bool = False
+    credit: float = 1.0
 
 
 _PARAGRAPH = Label("p")
@@ -104,14 +121,16 @@ class _Line:
     """The visible text of one block."""
 
     block: int
-    is_heading: bool
+    element: _Element
+    opening: str
     length: int = 0
     linked: int = 0
     ends_sentence: bool = False
+    attributes: bool = False
 
     def is_byline(self) -> bool:
         """Whether it could name an author, a date or, as a heading, another page."""
-        if self.is_heading:
+        if self.element.label.tag in HEADINGS:
             return 2 * self.linked > self.length
         return self.length <= MAX_BYLINE_LENGTH and not self.ends_sentence
 
@@ -172,11 +191,12 @@ class _Tree:
         self._texts.append((value, top.element, self._block, top.in_link))
         if visible := value.strip():
             if not self._lines or self._lines[-1].block != self._block:
-                self._lines.append(_Line(self._block, top.element.label.tag in HEADINGS))
+                self._lines.append(_Line(self._block, top.element, visible[:MAX_BYLINE_LENGTH]))
             line = self._lines[-1]
             line.length += len(visible)
             line.linked += len(visible) * top.in_link
             line.ends_sentence = visible.endswith(SENTENCE_ENDS)
+            line.attributes = line.length <= MAX_BYLINE_LENGTH and bool(line.attributes or _ATTRIBUTION.search(visible))
             top.element.has_headline |= top.element.label.tag == "h1"
 
     def start(self, tag: str, attributes: str) -> None:
@@ -186,7 +206,8 @@ class _Tree:
             return
         while is_block and self._ends_with(tag, self._open[self._open[-1].block_depth].tag):
             self._close(self._open[-1].block_depth)
-        top, depth, label = self._open[-1], len(self._open), _label(tag, attributes)
+        telling = not (tag in _FREELY_NAMED or tag in ("html", "body") or self._depths["pre"] or self._depths["code"])
+        top, depth, label = self._open[-1], len(self._open), _label(tag, attributes, telling)
         element = top.element
         if is_block or label.furniture:
             self._elements.append(element := _Element(label, element, len(self._lines)))
@@ -205,6 +226,8 @@ class _Tree:
         """Merge the elements into paths. Text directly in a container gets a step as if it stood in a paragraph."""
         self._close(1)
         page, children, records = Page(), {}, self._records()
+        self._mark_comments(records)
+        self._choose_headline(records)
 
         def child(parent: TagPath, label: Label) -> TagPath:
             if (path := children.get((parent.number, label))) is None:
@@ -235,6 +258,34 @@ class _Tree:
                 siblings[element.parent, element.label.tag].append(element)
         return {one for alike in siblings.values() if len(alike) > 1 and all(map(is_signed, alike)) for one in alike}
 
+    def _mark_comments(self, records: set[_Element]) -> None:
+        """Comments without a name still have a title that says so, or bylines that say who wrote them."""
+        for element in self._elements[1:]:
+            if element.label.tag in _RECORD_TAGS and element.end > element.first + 1 and not element.has_headline:
+                first, last = self._lines[element.first], self._lines[element.end - 1]
+                titled = first.element.label.tag in HEADINGS and _COMMENTS_TITLE.fullmatch(first.opening)
+                if titled or element in records and (first.attributes or last.attributes):
+                    element.label = element.label._replace(furniture=True, article=False, credit=UNDER_PLAIN_NAME)
+
+    def _choose_headline(self, records: set[_Element]) -> None:
+        """Without an ``h1`` of its own, a page's headline is the heading that opens the element with the most prose."""
+        credit = {None: 1.0}
+        for element in self._elements:
+            credit[element] = credit[element.parent] * element.label.credit * (element not in records)
+        if any(line.element.label.tag == "h1" and credit[line.element] for line in self._lines):
+            return
+        prose = [0, *accumulate(line.ends_sentence * line.length * credit[line.element] for line in self._lines)]
+        openers = [
+            (prose[element.parent.end] - prose[element.first], element)
+            for element in self._elements
+            if element.label.tag in HEADINGS and credit[element] and element.parent.first == element.first < element.end
+        ]
+        most, element = max(openers, key=itemgetter(0), default=(0, None))
+        if most > MIN_HEADED_SHARE * prose[-1]:
+            element.label = element.label._replace(tag="h1")
+            while element:
+                element.has_headline, element = True, element.parent
+
     @staticmethod
     def _ends_with(starting: str, block: str) -> bool:
         return block == "p" or block in HEADINGS or block in _ENDED_BY.get(starting, ())
@@ -247,15 +298,27 @@ class _Tree:
             self._open[-1].element.has_headline |= element.has_headline
 
 
-def _label(tag: str, attributes: str) -> Label:
+def _label(tag: str, attributes: str, telling: bool) -> Label:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or "style" in values and bool(_HIDDEN_STYLE.search(values["style"]))
-    names = [values[name] for name in ("class", "id", "role", "itemprop") if name in values]
-    return _named(tag, " ".join(names), hidden)
+    names = [values[name] for name in ("class", "role", "itemprop") if name in values]
+    return _named(tag, " ".join(names), values.get("id", ""), hidden, telling)
 
 
 @functools.lru_cache(maxsize=4096)
-def _named(tag: str, names: str, hidden: bool) -> Label:
-    words = frozenset(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_CLASS.sub("", names))))
-    furniture = hidden or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
-    return Label(tag, words, furniture, not furniture and (tag == "article" or bool(words & ARTICLE_WORDS)))
+def _named(tag: str, names: str, anchor: str, hidden: bool, telling: bool) -> Label:
+    """The id of a section, such as ``related-work``, is as a rule made from its title and no hint."""
+    *classes, anchor = map(_words, [*_DESCRIPTIVE_CLASS.sub("", names).split(), anchor])
+    words = anchor.union(*classes)
+    titled = tag == "section" and not anchor <= FURNITURE_WORDS and not anchor & COMMENT_WORDS
+    hints = [name for name in (classes if titled else [*classes, anchor]) if telling and name & FURNITURE_WORDS]
+    if hidden or tag in FURNITURE_TAGS and tag != "form":
+        return Label(tag, words, furniture=True, credit=0)
+    if hints or tag == "form":
+        plain = any(name <= FURNITURE_WORDS or name & COMMENT_WORDS for name in hints)
+        return Label(tag, words, furniture=True, credit=UNDER_PLAIN_NAME if plain else UNDER_MIXED_NAME)
+    return Label(tag, words, article=tag == "article" or bool(words & ARTICLE_WORDS))
+
+
+def _words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", name)))

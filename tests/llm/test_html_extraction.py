@@ -69,6 +69,53 @@ def test_an_article_stays_whole_however_it_is_built(page, text):
     assert found == f"Title {text or f'In short. {ARTICLE}'}"
 
 
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ('<body class="right-sidebar">', ""),
+        ('<div class="content-sidebar-wrap">', "</div>"),
+        ('<div id="header-fixed"><div class="sidebar-left wide">', "</div></div>"),
+        ("<form>", "</form>"),
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("title", ["<h2>Title</h2>", "<p>Title</p>"])
+def test_no_name_of_a_wrapper_hides_the_article(start, end, tag, title):
+    content = f"<nav>{MENU}</nav><{tag}>{title}{BODY}</{tag}><div class=sidebar><p>{NOISE}</div>"
+    assert main_text(f"<header><h1>Site</h1></header>{start}{content}{end}<div id=z>Est. 1999") == f"Title {ARTICLE}"
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        (f'<section id="related-work"><h2>Related work</h2><p>{NOISE}</section>', f"Related work {NOISE}"),
+        (f'<section id="social-impact"><p>{NOISE}</section>', NOISE),
+        ('<h2 id="market-share">Market share</h2>', "Market share"),
+        ('<table><tr class="header"><th>Year<th>Sales<tr><td>2024<td>12</table>', "Year Sales 2024 12"),
+        ('<pre><code>x = 1 <span class="token comment"># one</span></code></pre>', "x = 1 # one"),
+        ('<ul><li><a href="/a">First source</a><li><a href="/b">Second</a></ul>', "First source Second"),
+        ('<div class="share-buttons"><a href="/s">Share</a></div><div class="ad-slot">Buy, now.</div>', ""),
+        (f"<section><h3>2 Comments</h3><p>{NOISE}<p>{NOISE}</section>", ""),
+        (f"<div>{f'<div><b>Kim</b> says:<p>{NOISE}</div>' * 2}</div>", ""),
+    ],
+    ids="titled-section section heading table code links buttons titled-comments signed-comments".split(),
+)
+@pytest.mark.parametrize("level", ["h1", "h2"])
+def test_within_an_article_only_real_furniture_goes(part, text, level):
+    page = f"<nav>{MENU}</nav><article><{level}>Title</{level}>{BODY}</p>{part}</article>"
+    assert main_text(page) == f"Title {ARTICLE} {text}".strip()
+
+
+@pytest.mark.parametrize("naming", NAMINGS)
+def test_a_page_without_a_first_level_heading_is_read_as_well(naming):
+    pages = [page_with_article(seed, naming) for seed in range(2_000, 2_300)]
+    assert sum(main_text(html.replace("h1>", "h2>")) == article for html, article in pages) >= 0.95 * len(pages)
+
+
+def test_paths_that_tie_are_kept_together():
+    assert main_text(f"<div class=a><p>{ONE}</div><div class=b><p>{ONE}</div>") == f"{ONE} {ONE}"
+
+
 def test_short_parts_of_an_article_share_in_its_paragraphs():
     page = f"<div><p>{ONE}</p><h2>Next</h2><ul><li>a<li>b</ul><p><a href=x>link</a></p></div><div id=z><h2>Not</h2>"
     assert main_text(page) == f"{ONE} Next a b link"
