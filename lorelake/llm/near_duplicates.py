@@ -6,7 +6,9 @@
 3. Neighbourhoods are dealt into blocks of bounded size. One task links the nodes of a block, and
    returns a spanning forest instead of pairs. That settles all but the large neighbourhoods.
 4. In those, nodes that provably can't reach another component are set aside. The rest meet block by
-   block, except that the nodes of the largest component needn't meet each other.
+   block, except that the nodes of the largest component needn't meet each other. Pages made from one
+   template crowd every band, so they meet by their rarest shingles instead if that moves less data.
+   Either way a pair must share a band, pass the estimate and be verified, so the links are the same.
 
 No bucket is capped, so the only links that can be missed are those whose sketches share no band or
 disagree far too much: about one in a million at a similarity of 0.75, and fewer above it.
@@ -29,6 +31,9 @@ from lorelake.operators.components import connected_components, with_component
 from lorelake.operators.joins import lookup
 from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 
+# Up to this many copies of each set cost less than looking for a better way to bring them together.
+_FEW_COPIES = 6
+
 _SKETCH_FIELDS = {
     "n_shingles": "bigint",
     "fingerprint": "binary",
@@ -96,7 +101,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all of their columns unchanged.
 
-    Of rows with the same id and text, one stays. Rows without an id all stay.
+    Rows with the same id are one document: they go together, or else one of each text stays. Rows without
+    an id all stay.
     """
     found = find_near_duplicates(docs, similarity, id_column, text)
     dropped = materialize(found.filter("NOT kept").select(F.col(id_column).alias("node")).distinct())
@@ -154,13 +160,17 @@ def _merges(texts: DataFrame, members: DataFrame, similarity: Similarity) -> lis
     reaching, count = materialize_counted(crowded.join(_within_reach(sets, similarity), "node", "semi"))
     if not count:
         return [first]
-    placed = _by_node(_across_blocks(reaching, similarity))
-    return [first, _linked(sets.join(placed, ["node", "component"]), similarity)]
+    placed, cost = _across_blocks(reaching, similarity)
+    if cost["moved"] > _FEW_COPIES * cost["held"]:
+        regrouped = _by_rare_shingles(sets.join(reaching, "node", "semi"), similarity)
+        placed, cost = min((placed, cost), _across_blocks(regrouped, similarity), key=lambda plan: plan[1]["moved"])
+    return [first, _linked(sets.join(placed.drop("n_shingles"), ["node", "component"]), similarity)]
 
 
 def _by_node(placed: DataFrame) -> DataFrame:
-    """Each node's ``places``: its tiles under each of its leaders, of which it has at most one per band."""
-    return placed.groupBy("node", "component").agg(F.collect_list(F.struct("leader", "tiles")).alias("places"))
+    """Each node's ``places``: its tiles under each of its leaders, of which it has at most one per band or shingle."""
+    places = F.collect_list(F.struct("leader", "tiles")).alias("places")
+    return placed.groupBy(*placed.drop("leader", "tiles").columns).agg(places)
 
 
 def _block_count(similarity: Similarity, among: Column | None = None) -> Column:
@@ -194,12 +204,37 @@ def _within_reach(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return nodes.filter(similarity.reached(F.col("n_shingles") - F.zeroifnull("private"), F.col("n_shingles")))
 
 
-def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles of two blocks in which every two members meet, unless both are in the largest component."""
+def _by_rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Neighbourhoods by an exact prefix filter: two similar sets share one of the rarest shingles of each.
+
+    Shingles with the same holders, as those of a stock sentence, act as one. Those that no other component
+    has come first: they use up a part of the prefix without bringing any nodes together.
+    """
+    member = ("node", "component", "n_shingles")
+    held = materialize(sets.select(*member, "shingles")).select(*member, F.explode("shingles").alias("shingle"))
+    kinds = held.groupBy("shingle").agg(
+        F.when(F.min("component") < F.max("component"), F.count("*")).alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("kind"),
+    )
+    shared = lookup(held, materialize(kinds.dropna()), "shingle", "inner", held)
+    shared = shared.groupBy(*member, "holders", "kind").count()
+    from_here = F.sum("count").over(Window.partitionBy(*member).orderBy(F.desc("holders"), "kind"))
+    prefixes = shared.withColumn("rest", from_here).filter(similarity.reached(F.col("rest"), F.col("n_shingles")))
+    prefixes = materialize(prefixes.select(*member, "kind"))
+    leaders = materialize(prefixes.groupBy("kind").agg(F.min("node").alias("leader")))
+    return materialize(lookup(prefixes, leaders, "kind", "inner").drop("kind").distinct())
+
+
+def _across_blocks(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, dict[str, int]]:
+    """Tiles of two blocks in which every two members meet, unless both are in a largest component that fills one.
+
+    Returns each node's places, and how many shingles the nodes have ``held`` and will have ``moved``.
+    """
     parts = members.groupBy("leader", "component").count()
+    parts = parts.filter(F.col("count") >= similarity.block_documents)
     largest = parts.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outside = F.col("component") != F.col("largest")
-    members = materialize(lookup(members, materialize(largest), "leader", "inner"))
+    outside = ~F.col("component").eqNullSafe(F.col("largest"))
+    members = materialize(lookup(members, materialize(largest), "leader"))
     sizes = members.groupBy("leader").agg(
         _block_count(similarity, outside).alias("outer"), _block_count(similarity, ~outside).alias("inner")
     )
@@ -209,7 +244,11 @@ def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     tiles = F.transform(partners, lambda other: F.least(block, other) * (outer + inner) + F.greatest(block, other))
-    return placed.select("leader", "node", "component", tiles.alias("tiles"))
+    return materialize_measured(
+        _by_node(placed.select("leader", "node", "component", "n_shingles", tiles.alias("tiles"))),
+        held=F.zeroifnull(F.sum("n_shingles")),
+        moved=F.zeroifnull(F.sum(F.col("n_shingles") * F.size(F.flatten("places.tiles")))),
+    )
 
 
 def _linked(sets: DataFrame, similarity: Similarity) -> DataFrame:

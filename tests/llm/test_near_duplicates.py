@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lorelake.llm import hyperminhash
+from lorelake.llm import hyperminhash, near_duplicates
 from lorelake.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.helpers import rows
 from tests.llm.corpus import documents, edited, near_duplicates_of, prose, shingles_of, with_clashes
@@ -66,6 +66,22 @@ def test_no_link_is_lost_when_neighbourhoods_span_many_blocks(spark, as_if_large
     assert rows(found) == near_duplicates_of(texts)
 
 
+def test_pages_from_one_template_meet_by_their_rare_shingles_and_lose_no_link(spark, monkeypatch):
+    def costed(members, similarity):
+        placed, cost = lay_out(members, similarity)
+        moved.append(cost["moved"])
+        return placed, cost
+
+    moved, lay_out = [], near_duplicates._across_blocks
+    draw, stock = random.Random(3), [prose(n, 12) for n in range(60)]
+    texts = [" ".join([prose("template", 140), *draw.sample(stock, 6)]) for _ in range(1000)]
+    monkeypatch.setattr(near_duplicates, "_across_blocks", costed)
+    found = rows(find_near_duplicates(documents(spark, texts), Similarity(block_documents=100)))
+    assert found == near_duplicates_of(dict(enumerate(texts))) and not all(kept for *_, kept in found)
+    by_bands, by_rare_shingles = moved
+    assert by_rare_shingles < by_bands / 3
+
+
 def test_one_row_of_each_group_stays_with_all_of_its_columns(spark):
     text = prose(1, 60)
     texts = [text, text, edited(text, 1, 1), text, text, None, None]
