@@ -2,8 +2,10 @@
 
 Equal vectors become one node. The nodes of a label meet in tiles of two bounded blocks, where a task
 counts collisions, verifies the pairs that pass, and returns only link counts and a spanning forest.
-A large label is first split into cells, in as many ways as the wanted recall needs, so that the work
-grows little faster than its size.
+
+Any window holds a fixed share of its label, so counting alone would take quadratic time. Where that is
+cheaper, a label is therefore dealt to tiles through cells, in many ways at once. All of them together part a
+close pair a thousand times less often than the count misses one, so recall is the count's at every size.
 """
 
 from collections.abc import Iterator
@@ -27,8 +29,8 @@ from lorelake.storage.scratch import materialize, ship_library
 class Layout:
     """How vectors are dealt to tasks: blocks of about ``block_size``, in cells as :class:`Cells` chooses."""
 
-    block_size: int = 1024
-    cell_miss_rate: float = 1e-4
+    block_size: int = 2048
+    cell_miss_rate: float = 1e-9
     copy_cost: int = 1000
 
 
@@ -131,7 +133,7 @@ def _compare_tile(tile: pa.Table, counter: CollisionCounter) -> pa.Table:
     if len(left) and len(right):
         units = unit_rows(matrix(tile["vector"]))
         wanted = (left[:, None] < right) | (blocks[left[0]] != blocks[right[0]])
-        one, other = np.nonzero(counter.links(units[left], units[right], wanted))
+        one, other = counter.links(units[left], units[right], wanted)
         one, other = left[one], right[other]
         for cells in matrix(tile["earlier"]).T:
             new = cells[one] != cells[other]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_QUERIES_AT_ONCE = 128
+_NUMBERS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -36,31 +36,40 @@ class CollisionCounter:
                 return count
         return lines
 
-    def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each query and each other unit vector, on how many lines it is in the query's window."""
+    def colliding(self, queries: np.ndarray, others: np.ndarray, times: int) -> np.ndarray:
+        """For each query and each other unit vector, whether it is in the query's window on ``times`` lines or more.
+
+        A window is a stretch of a sorted line, so its members are the difference of two running sets. Sets
+        are rows of bits, and the counts are added up bitwise, for 64 pairs in each step.
+        """
         lines = _directions(self.seed, 0, queries.shape[1], self.projections)
         reach = self.window * math.sqrt(2 - 2 * self.threshold) + 1e-9
-        asked, offered = lines @ queries.T, lines @ others.T
-        order = offered.argsort(axis=1)
-        ordered, place = np.take_along_axis(offered, order, axis=1), np.min_scalar_type(2 * len(others))
-        ranks = order.argsort(axis=1).astype(place)
-        lows = np.array([line.searchsorted(at - reach) for line, at in zip(ordered, asked)], place)
-        widths = np.array([line.searchsorted(at + reach, "right") for line, at in zip(ordered, asked)], place) - lows
-
-        # Ranks below a window wrap around to large numbers, so one comparison checks both of its ends.
-        counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            rows = slice(first, first + _QUERIES_AT_ONCE)
-            for rank, low, width in zip(ranks, lows[:, rows, None], widths[:, rows, None]):
-                counts[rows] += (rank - low < width).view(np.uint8)
-        return counts
-
-    def links(self, queries: np.ndarray, others: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Which of the ``wanted`` pairs collide often enough, and then do reach the threshold."""
-        passing = wanted & (self.collisions(queries, others) >= self.required_collisions)
-        rows, columns = np.flatnonzero(passing.any(axis=1)), np.flatnonzero(passing.any(axis=0))
-        passing[np.ix_(rows, columns)] &= queries[rows] @ others[columns].T >= self.threshold
-        return passing
+        words, digits = -(-len(others) // 64), self.projections.bit_length()
+
+        # Counts start so far below a power of two that they reach it with the last collision needed.
+        everyone = np.full((len(queries), words), ~np.uint64(0))
+        counts = [[everyone] * (((1 << digits) - times) >> digit & 1) for digit in range(digits + 1)]
+        for asked, offered in zip(lines @ queries.T, lines @ others.T):
+            order = offered.argsort()
+            below = np.zeros((len(others) + 1, words), np.uint64)
+            below[np.arange(1, len(below)), order >> 6] = np.uint64(1) << (order & 63).astype(np.uint64)
+            np.bitwise_or.accumulate(below, out=below)
+            lows, highs = offered[order].searchsorted([asked - reach, asked + reach])
+            _add_bits(counts, 0, below[lows] ^ below[highs])
+        for digit in range(digits):
+            if len(counts[digit]) == 2:
+                _add_bits(counts, digit + 1, counts[digit][0] & counts[digit][1])
+        reached = functools.reduce(np.bitwise_or, counts[digits], np.zeros_like(everyone))
+        return np.unpackbits(reached.astype("<u8").view(np.uint8), 1, len(others), "little").view(bool)
+
+    def links(self, queries: np.ndarray, others: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``wanted`` pairs that collide often enough, and then do reach the threshold. No others are measured."""
+        one, other = np.nonzero(wanted & self.colliding(queries, others, self.required_collisions))
+        close, step = np.empty(len(one), bool), max(_NUMBERS_AT_ONCE // queries.shape[1], 1)
+        for first in range(0, len(one), step):
+            pairs = slice(first, first + step)
+            close[pairs] = np.einsum("ij,ij->i", queries[one[pairs]], others[other[pairs]]) >= self.threshold
+        return one[close], other[close]
 
 
 @dataclass(frozen=True)
@@ -76,7 +85,7 @@ class Cells:
         """The split with the least work that parts a close pair in all tables only at the miss rate.
 
         Sending a vector to one more table costs as much as ``copy_cost`` comparisons. Up to some
-        twenty times that many vectors, one cell for all is cheapest.
+        eighty times that many vectors, one cell for all is cheapest.
         """
         same_side = 1 - math.acos(threshold) / math.pi - 1e-12
         splits = [cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-(same_side**bits)))) for bits in range(1, 41)]
@@ -94,6 +103,16 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _add_bits(counts: list[list[np.ndarray]], digit: int, bits: np.ndarray) -> None:
+    """Each binary digit holds up to two summands; a third makes them one and a carry."""
+    counts[digit].append(bits)
+    if len(counts[digit]) == 3:
+        first, second, third = counts[digit]
+        either = first ^ second
+        counts[digit] = [either ^ third]
+        _add_bits(counts, digit + 1, first & second | either & third)
+
+
 @functools.lru_cache(maxsize=8)
 def _directions(seed: int, purpose: int, dimensions: int, count: int) -> np.ndarray:
     return np.random.default_rng([seed, purpose]).standard_normal((count, dimensions))

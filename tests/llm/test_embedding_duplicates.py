@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from lorelake.llm import projections
 from lorelake.llm.embedding_duplicates import Layout, find_embedding_duplicates
 from lorelake.llm.projections import Cells, CollisionCounter, unit_rows
 from tests.helpers import rows
@@ -38,15 +39,25 @@ def by_brute_force(ids, vectors, labels):
 def test_pairs_at_the_threshold_pass_the_count_and_unrelated_ones_do_not():
     draw, counter = np.random.default_rng(1), CollisionCounter()
     queries = unit_rows(draw.standard_normal((1500, 64)))
-    passing = counter.collisions(queries, turned(draw, queries, np.array(0.93))) >= counter.required_collisions
+    passing = counter.colliding(queries, turned(draw, queries, np.array(0.93)), counter.required_collisions)
     assert passing.diagonal().all() and passing.sum() < 1.1 * len(queries)
 
 
 def test_the_required_count_gives_the_recall_that_it_is_calibrated_for():
     draw, counter = np.random.default_rng(1), CollisionCounter(miss_rate=0.1, window=1.0)
     queries = unit_rows(draw.standard_normal((2000, 512)))
-    counts = counter.collisions(queries, turned(draw, queries, np.array(0.93))).diagonal()
-    assert (counts >= counter.required_collisions).mean() >= 0.9 > (counts >= counter.required_collisions + 2).mean()
+    partners, required = turned(draw, queries, np.array(0.93)), counter.required_collisions
+    enough, more = (counter.colliding(queries, partners, times).diagonal().mean() for times in (required, required + 2))
+    assert enough >= 0.9 > more
+
+
+@pytest.mark.parametrize("lines", [1, 7, 64])
+def test_bitwise_counts_equal_plain_ones(lines):
+    draw, counter = np.random.default_rng(lines), CollisionCounter(projections=lines)
+    queries, others = (unit_rows(draw.standard_normal((size, 3))) for size in (50, 131))
+    gaps = (queries[:, None] - others) @ projections._directions(0, 0, 3, lines).T
+    counts = (np.abs(gaps) <= counter.window * math.sqrt(2 - 2 * counter.threshold)).sum(axis=2)
+    assert all((counter.colliding(queries, others, times) == (counts >= times)).all() for times in range(lines + 1))
 
 
 def test_cells_make_the_work_for_a_large_label_far_less_than_quadratic():
@@ -56,7 +67,7 @@ def test_cells_make_the_work_for_a_large_label_far_less_than_quadratic():
     assert (1 - (1 - math.acos(0.93) / math.pi) ** split.bits) ** split.tables <= 1e-4
 
 
-@pytest.mark.parametrize("layout", [Layout(), Layout(block_size=100), Layout(block_size=40, copy_cost=10)])
+@pytest.mark.parametrize("layout", [Layout(), Layout(block_size=100), Layout(block_size=40, copy_cost=3)])
 def test_links_and_groups_equal_those_from_comparing_all_pairs(spark, as_if_large, layout):
     ids, vectors, labels = clustered()
     table = frame(spark, EMBEDDINGS, zip(ids.tolist(), vectors.tolist(), labels.tolist()))
