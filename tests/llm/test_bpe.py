@@ -1,4 +1,5 @@
 import base64
+import hashlib
 import random
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from lorelake.llm.bpe import SPLIT_PATTERN, decode_tokens, encode_texts, tokenizer_file
 from lorelake.llm.pieces import split_texts
-from lorelake.llm.queries import VOCABULARY
+from lorelake.llm.queries import VOCABULARY, token_round_trip
 from lorelake.llm.transducer import START, StreamDecoder, Transducer, Vocabulary
 from tests.helpers import rows, values
 from tests.llm.corpus import documents, frame, prose, with_clashes
@@ -123,3 +124,12 @@ def test_stored_ids_decode_whatever_they_hold(spark, library):
 
 def test_no_documents_give_no_tokens(spark):
     assert rows(encode_texts(documents(spark, []), tokenizer_file(VOCABULARY))) == []
+
+
+def test_the_query_digests_the_ids_that_the_library_gives(spark, small, library):
+    def digested(text):
+        ids = library.encode_ordinary(text)
+        return len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text))
+
+    texts = rows(small.as_stored("documents"), "doc_id", "text")
+    assert rows(token_round_trip(spark, small.data_dir)) == [(doc_id, *digested(text or "")) for doc_id, text in texts]

@@ -76,8 +76,9 @@ def test_a_word_pair_that_fills_the_corpus_is_spread_over_many_ranges(spark):
     collocations.ship_library(spark)
     blocks = collocations._in_ranges(table, 5, SortLayout(run_bytes=10_000)).toArrow()
     ranges = [blocks.filter(blocks["range"].to_numpy() == number) for number in set(blocks["range"].to_pylist())]
-    sizes = [collocations._merged(of_range).counts.sum() for of_range in ranges]
-    assert sum(sizes) == 36_000 and max(sizes) < 3_600
+    counts = [row for of_range in ranges for row in collocations._merged(of_range).prefix_counts(1).to_pylist()]
+    shares = [row["count"] for row in counts if row["path"] == [b"en", b"of", b"the"]]
+    assert sum(shares) == 12_000 and max(shares) < 2_400
 
 
 def test_products_beyond_64_bits_are_exact(spark):

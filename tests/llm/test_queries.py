@@ -1,13 +1,16 @@
 """The corpus queries on the generated tables."""
 
 import re
+from collections import Counter
 from html import unescape
+from itertools import cycle
 
 import duckdb
 import pytest
 
 from lorelake.llm import queries, queries_sql
 from tests.helpers import recorded_plans, rows
+from tests.llm.corpus import words_of
 from tests.oracle import assert_same_rows
 
 STATEMENTS = {
@@ -60,3 +63,21 @@ def test_held_out_toxicity_is_recognised(spark, small):
     for label in (0, 1):
         guesses = [predicted for held_out, toxic, predicted, _ in found if held_out and toxic == label]
         assert guesses and guesses.count(label) >= 0.9 * len(guesses)
+
+
+def test_the_mix_has_the_targets_of_plain_water_filling(spark, small):
+    documents = rows(small.as_stored("documents"), "doc_id", "source", "text")
+    sizes = Counter()
+    for _, source, text in documents:
+        sizes[source] += len(words_of(text))
+    weights, targets = dict(zip(sorted(sizes), cycle([1, 2, 3]))), {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        open_weight = sum(weights[other] for other in sizes if other not in targets)
+        fair = (sizes.total() - sum(targets.values())) * weights[source] / open_weight
+        targets[source] = min(fair, 3 * sizes[source])
+
+    mixed, taken = rows(queries.source_mix(spark, small.data_dir), "doc_id", "size", "target", "taken"), Counter()
+    for (doc_id, source, text), row in zip(documents, mixed, strict=True):
+        assert row[:3] == (doc_id, len(words_of(text)), pytest.approx(targets[source])) and row[3] <= 3 * row[1]
+        taken[source] += row[3]
+    assert taken == pytest.approx(targets, rel=0.1)

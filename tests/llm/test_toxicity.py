@@ -92,7 +92,7 @@ def test_unseen_texts_are_told_apart_whatever_their_length(spark, model):
 
 
 def test_odd_rows_keep_their_columns_and_score_the_base_rate(spark, model):
-    table = with_clashes(documents(spark, [None, "", "?!", "nitwit", "nitwit"], ids=[None, 1, 2, 3, 3]))
+    table = with_clashes(documents(spark, [None, "", "?!", "numbskull", "numbskull"], ids=[None, 1, 2, 3, 3]))
     scored = score_toxicity(table, model)
     found = rows(scored, "doc_id", "score", "predicted", "row")
     assert scored.columns[: len(table.columns)] == table.columns
