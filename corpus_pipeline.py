@@ -4,6 +4,9 @@
 
 Each stage's result is written as Parquet to the shared folder and read back by the next, so a lost
 executor costs part of one stage at most. All stages but the last return the columns that they got.
+
+Every stage reads texts of any length whole, gives no rows for no rows, and is undisturbed by further columns,
+whatever their names. What it does with nulls and repeated rows is said at the stage and at its operator.
 """
 
 import argparse
@@ -30,8 +33,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets, and count ``n_chars`` anew there. All other documents, null ones too, stay as they are."""
+    masked = secret_scan.redact_secrets(docs)
     n_chars = F.when(F.col("text").contains(secret_scan.MASK), F.length("text")).otherwise(F.col("n_chars"))
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", n_chars)
+    return masked.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else masked
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
