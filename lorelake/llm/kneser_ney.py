@@ -33,13 +33,14 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class Smoothing:
     """The ``order`` and the absolute ``discount`` of the models, and what stays a class's own.
 
-    That is an n-gram whose rates in the two classes differ by ``min_ratio`` times and by a G statistic of
-    ``min_evidence``. The models are broadcast, so they keep at most the ``max_ngrams`` most evident ones of each
-    order, and spell out ``max_tokens`` shared tokens; the rarer ones split the remaining mass evenly.
+    That is an n-gram with a count of ``min_count`` whose rates in the two classes differ by ``min_ratio`` times and
+    by a G statistic of ``min_evidence``. The models are broadcast, so they keep at most the ``max_ngrams`` most
+    evident ones of each order, and spell out ``max_tokens`` shared tokens; the others split the rest evenly.
     """
 
     order: int = 2
     discount: float = 0.75
+    min_count: int = 3
     min_evidence: float = 20.0
     min_ratio: float = 4.0
     max_ngrams: int = 100_000
@@ -161,7 +162,8 @@ def _telling(counts: DataFrame, size: int, smoothing: Smoothing) -> DataFrame:
         return F.greatest(observed, F.lit(0)) / F.greatest(chance, F.lit(1))
 
     rates = list(map(rate, seen, chances))
-    judged = lookup(grams, contexts, "context", "inner").withColumn("evidence", 2 * sum(map(surprise, seen, chances)))
+    judged = lookup(grams.filter(sum(seen) >= smoothing.min_count), contexts, "context", "inner")
+    judged = judged.withColumn("evidence", 2 * sum(map(surprise, seen, chances)))
     uneven = F.greatest(*rates) >= smoothing.min_ratio * F.least(*rates)
     kept = (rate(n - smoothing.discount, chance).alias(name) for n, chance, name in zip(seen, chances, CLASSES))
     telling = judged.filter(uneven & (F.col("evidence") >= smoothing.min_evidence)).select("gram", "evidence", *kept)

@@ -33,7 +33,7 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     smoothing: Smoothing = Smoothing(),
-    max_examples: int = 20_000,
+    max_examples: int = 250_000,
     id_column: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -43,8 +43,8 @@ def fit_toxicity_model(
     Each class is fitted on at most ``max_examples`` labelled ids, chosen by hash. Their texts are counted whole
     and on the executors, and the calibration restores the classes' true proportions.
 
-    Null labels and ids are ignored, an id with both labels is toxic, and equal texts of a class count once.
-    Other columns are ignored. Without examples of both classes, every text scores near their rate.
+    Null labels and ids are ignored, an id with both labels is toxic, and of equal texts in a class only the
+    smallest id counts. Other columns are ignored. Without examples of both classes, all texts score near their rate.
     """
     marked = labels.select(labels[id_column].alias("id"), labels[label].cast("boolean").alias("is_toxic")).dropna()
     marked, sizes = materialize_measured(
@@ -55,7 +55,9 @@ def fit_toxicity_model(
     of_classes = (marked.filter(F.col("is_toxic") == wanted) for wanted in (False, True))
     chosen = union_all(rows.orderBy(F.xxhash64("id"), "id").limit(max_examples) for rows in of_classes)
     texts = documents.select(documents[id_column].alias("id"), F.make_valid_utf8(documents[text]).alias("text"))
-    examples = materialize(texts.filter("text != ''").join(F.broadcast(chosen), "id").drop("id").distinct())
+    labelled = texts.filter("text != ''").join(F.broadcast(chosen), "id")
+    firsts = materialize(labelled.groupBy("is_toxic", F.xxhash64("text").alias("copy")).agg(F.min("id").alias("id")))
+    examples = texts.join(F.broadcast(firsts.drop("copy")), "id").filter("text != ''")
 
     base_rate = (sizes["toxic"] + 0.5) / (sizes["ordinary"] + sizes["toxic"] + 2)
     model = ToxicityModel(*fit_class_models(examples, smoothing), base_rate)

@@ -23,11 +23,12 @@ def with_partitions(batch: DataFrame, *by: str) -> tuple[DataFrame, *tuple[set[s
 def not_yet_stored(batch: DataFrame, store: Snapshot, tables: Sequence[str], key: str, by: str) -> DataFrame:
     """The rows of ``batch`` whose ``key`` is in none of the ``tables``; cheap to read repeatedly.
 
-    The tables are partitioned ``by`` something that a copy shares with its original, such as its date.
+    The tables are partitioned, or else filtered, ``by`` a date column that a copy shares with its original.
     So the cost follows the batch and its lateness, not the length of the history.
     """
     batch, touched = with_partitions(batch, by)
-    return without_keys(batch, store.read_present(*tables, partitions=touched), key)
+    recent = F.isnull(by) | (F.col(by) >= F.lit(min(touched, default="")).try_cast("date"))
+    return without_keys(batch, [rows.filter(recent) for rows in store.read_present(*tables, partitions=touched)], key)
 
 
 def without_keys(batch: DataFrame, stored: Sequence[DataFrame], key: str) -> DataFrame:
@@ -115,8 +116,11 @@ class KeyedTable:
     def _held(self, store: Snapshot, groups: DataFrame, buckets: set[str]) -> DataFrame:
         folders = store.folders(self.name, buckets)
         stored = store.scan(self.name, folders).withColumn("_folder", folder_of_row() if folders else F.lit(""))
-        wanted = groups.select(F.struct(*self.group).alias("_group"))
-        return stored.join(wanted, F.struct(*self.group) == F.col("_group"), "semi")
+        group = F.struct(*self.group).alias("_group")
+        stored, wanted = stored.select("*", group), groups.select(group)
+        if self.within:
+            return lookup(stored, wanted.distinct(), "_group", "semi").drop("_group")
+        return stored.join(wanted, "_group", "semi").drop("_group")
 
     def _revised(self, store: Snapshot, held: DataFrame, after: DataFrame) -> Revision:
         key, row = F.struct(*self.group, *self.within), F.struct(*store.schema(self.name).names)

@@ -49,6 +49,8 @@ class VectorIndex:
         regions = sorted(self.regions.collect())
         asked = with_usable_vector(questions, "question_vector", len(regions[0].mean) if regions else 0)
         means, sizes = np.array([region.mean for region in regions]), np.array([region.size for region in regions])
+        # A neighbour has to be found on both levels, so each aims for the root of the share.
+        coverage = math.sqrt(coverage) if len(regions) > 1 else coverage
         places = _per_vector(partial(kernels.promising_cells, means, sizes, k, coverage), "array<bigint>")
         in_regions = asked.select("question_id", "vector", F.explode(places).alias("place")).select(
             "question_id", "vector", number_list(region.region for region in regions)[F.col("place")].alias("region")

@@ -85,10 +85,13 @@ def adopt_mart(mart: TableStore, tables: Tables) -> None:
 
 
 def complete_mart(mart: TableStore, tables: Tables) -> None:
-    """Give an adopted mart its categories, its companies as they are spelled, and empty request tables."""
+    """Give an adopted mart its categories, its companies as they are spelled, and empty request tables.
+
+    Spellings get ids of their own kind, which no one can take for those of the resolved companies that replace them.
+    """
     use_cases = materialize(company_use_cases(tables.workspace_files))
     spellings = use_cases.groupBy("company_name").agg(F.min("industry").alias("industry"))
-    companies = with_stable_id(spellings, ["company_name"], "company_id", "COM")
+    companies = with_stable_id(spellings, ["company_name"], "company_id", "SPELLING")
     uses = lookup(use_cases, companies.drop("industry"), "company_name", "inner")
     added = {
         "dim_category": category_dimension(tables.bronze_technology),

@@ -48,7 +48,8 @@ class PlainModels:
                 seen, chances = [c[gram] for c in of_classes], [c[gram[:-1]] for c in contexts]
                 evidence = 2 * sum(n * math.log(n / of * sum(chances) / sum(seen)) for n, of in zip(seen, chances) if n)
                 rates = [n / max(of, 1) for n, of in zip(seen, chances)]
-                if evidence >= SMOOTHING.min_evidence and max(rates) >= SMOOTHING.min_ratio * min(rates):
+                uneven = evidence >= SMOOTHING.min_evidence and max(rates) >= SMOOTHING.min_ratio * min(rates)
+                if uneven and sum(seen) >= SMOOTHING.min_count:
                     self.kept[gram] = np.array([max(n - 0.75, 0) / max(of, 1) for n, of in zip(seen, chances)])
         self.shared = Counter()
         for counts in self.counts[1]:
