@@ -64,3 +64,9 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 def packed(frame: DataFrame, **columns: Column) -> DataFrame:
     """The given columns beside the struct ``row``, in which the caller's own can't clash with them."""
     return frame.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))
+
+
+def unpacked(frame: DataFrame, record: Column) -> DataFrame:
+    """The caller's own columns of a :func:`packed` frame, :func:`with_fields` of a struct."""
+    spare = "_" * (1 + max(map(len, frame.schema["row"].dataType.names)))
+    return with_fields(frame.select("row.*", record.alias(spare)), F.col(spare)).drop(spare)

@@ -4,25 +4,35 @@ Each class has its own discounted n-gram counts and, below the highest order, it
 counts (Chen and Goodman, 1999). An expression that is too rare or too even to tell the classes apart
 hands its whole mass down instead. Whatever the single tokens of both classes hand down forms one
 shared distribution, so a rare expression is about equally likely in both, and chance decides nothing.
+
+The models are stored tables that grow with the text they are fitted on. While they are small they travel to
+the texts; otherwise the texts' n-grams are joined with them. The likelihoods are the same either way.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorelake.llm.batches import Words, slabs
+from lorelake.functions.text import fingerprint, or_empty
+from lorelake.llm.batches import Words, in_slices, record_array, slabs
+from lorelake.llm.columns import packed, unpacked, with_fields
 from lorelake.operators.joins import lookup
-from lorelake.storage.scratch import materialize, materialize_measured, ship_library
+from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured, ship_library
 
 CLASSES = ("ordinary", "toxic")
 PIECE_LENGTH = 5
+# Models of up to this many tokens and n-grams are broadcast. A token has at most 21 bytes.
+MAX_BROADCAST_ENTRIES = 500_000
 
+_LIKELIHOODS = ("n_tokens", *(f"log_{name}" for name in CLASSES))
 _START = "^"
 _SLAB_BYTES = 4 << 20
 # An odd multiplier that spreads the token numbers of an n-gram over 64 bits.
@@ -34,8 +44,7 @@ class Smoothing:
     """The ``order`` and the absolute ``discount`` of the models, and what stays a class's own.
 
     That is an n-gram with a count of ``min_count`` whose rates in the two classes differ by ``min_ratio`` times and
-    by a G statistic of ``min_evidence``. The models are broadcast, so they keep at most the ``max_ngrams`` most
-    evident ones of each order, and spell out ``max_tokens`` shared tokens; the others split the rest evenly.
+    by a G statistic of ``min_evidence``. Tokens that hand down less than ``min_count`` are as likely as unknown ones.
     """
 
     order: int = 2
@@ -43,8 +52,6 @@ class Smoothing:
     min_count: int = 3
     min_evidence: float = 20.0
     min_ratio: float = 4.0
-    max_ngrams: int = 100_000
-    max_tokens: int = 200_000
 
 
 class Table(NamedTuple):
@@ -65,7 +72,7 @@ class Table(NamedTuple):
 
 
 @dataclass(frozen=True)
-class ClassModels:
+class LoadedModels:
     """The ``shared`` probability of each of the ``tokens`` and last of any other, and the orders on top of it.
 
     An order has the mass that a class keeps for an n-gram, and the sum of that for each context.
@@ -88,13 +95,80 @@ class ClassModels:
             likely[:, places] += mass
         return likely
 
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of tokens, and for each class their mean log-probability; 0 without tokens."""
+    def likelihoods(self, texts: pa.Array) -> pa.Array:
         tokens = tokenize(texts)
-        lengths = np.diff(tokens.bounds)
+        lengths = np.diff(tokens.bounds).astype(np.int64)
         owners = np.repeat(np.arange(len(texts)), lengths)
         sums = [np.bincount(owners, np.log(likely), len(texts)) for likely in self.probabilities(tokens)]
-        return lengths, np.array(sums) / np.maximum(lengths, 1)
+        return record_array(**dict(zip(_LIKELIHOODS, [lengths, *(sums / np.maximum(lengths, 1))])))
+
+
+@dataclass(frozen=True)
+class ClassModels:
+    """Both models as tables with so many ``entries`` in all.
+
+    ``shared`` has the ``probability`` of each common ``token``, and ``rare`` is that of any other. For each order,
+    ``telling`` has the n-grams in which the classes differ, with the ``evidence`` and the mass that each class keeps.
+    """
+
+    shared: DataFrame
+    rare: float
+    telling: list[DataFrame]
+    entries: int
+
+    def with_likelihoods(self, documents: DataFrame, text: str) -> DataFrame:
+        """Add ``n_tokens`` and their mean log-probabilities ``log_ordinary`` and ``log_toxic``; 0 without any."""
+        content = F.make_valid_utf8(or_empty(documents[text]))
+        if self.entries <= MAX_BROADCAST_ENTRIES:
+            loaded, returns = self.broadcast, "n_tokens bigint, log_ordinary double, log_toxic double"
+            measure = in_slices(documents.sparkSession, lambda texts: loaded.value.likelihoods(texts), returns)
+            return with_fields(documents, measure(content))
+
+        texts = documents.select(fingerprint(content).alias("key"), content.alias("text")).distinct()
+        joined = lookup(packed(documents, key=fingerprint(content)), materialize(self._by_joins(texts)), "key")
+        return unpacked(joined, F.struct(*(F.zeroifnull(name).alias(name) for name in _LIKELIHOODS)))
+
+    @cached_property
+    def broadcast(self) -> Broadcast[LoadedModels]:
+        common, own = self.shared.toArrow(), [table.toArrow() for table in self.telling]
+        grams = [pc.split_pattern(table["gram"].combine_chunks(), " ").flatten() for table in own]
+        tokens = pa.concat_arrays([common["token"].combine_chunks(), *grams]).unique()
+        shared = np.append(common["probability"].to_numpy(), np.full(len(tokens) + 1 - len(common), self.rare))
+
+        orders = []
+        for size, (table, spelled) in enumerate(zip(own, grams), start=1):
+            numbers = pc.index_in(spelled, tokens).to_numpy().reshape(-1, size).T
+            kept = np.array([table[name].to_numpy() for name in CLASSES])
+            orders.append((Table.summing(_keys(numbers), kept), Table.summing(_keys(numbers[:-1]), kept)))
+        return self.shared.sparkSession.sparkContext.broadcast(LoadedModels(tokens, shared, orders))
+
+    def _by_joins(self, texts: DataFrame) -> DataFrame:
+        """The likelihoods of each ``key`` and ``text``. Probabilities are worked out once per distinct n-gram."""
+        order = len(self.telling)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_count_by_text(*zip(*slab), order) for slab in slabs(batches, _SLAB_BYTES))
+
+        held = materialize(texts.mapInArrow(count, "key binary, gram string, times bigint"))
+        likely = lookup(held, self._probabilities(materialize(held.select("gram").distinct())), "gram", "inner")
+        means = (F.sum(F.col("times") * F.log(name)) / F.sum("times") for name in CLASSES)
+        return likely.groupBy("key").agg(F.sum("times"), *means).toDF("key", *_LIKELIHOODS)
+
+    def _probabilities(self, grams: DataFrame) -> DataFrame:
+        """Each class's probability of the last token of a ``gram`` after the others."""
+        likely = lookup(grams.withColumn("token", F.substring_index("gram", " ", -1)), self.shared, "token")
+        likely = likely.withColumns(dict.fromkeys(CLASSES, F.coalesce("probability", F.lit(self.rare))))
+        mixed = [f"{name} * (1 - zeroifnull(after.{name})) + zeroifnull(kept.{name}) AS {name}" for name in CLASSES]
+        for size, telling in enumerate(self.telling, start=1):
+            kept = telling.select(F.col("gram").alias("ending"), F.struct(*CLASSES).alias("kept"))
+            after = telling.groupBy("context").agg(F.struct(*(F.sum(n).alias(n) for n in CLASSES)).alias("after"))
+            ending = F.substring_index("gram", " ", -size)
+            parts = {"ending": ending, "context": F.substring_index(ending, " ", size - 1)}
+            likely, keys = likely.withColumns(parts), grams.withColumns(parts)
+            for table, key in ((kept, "ending"), (materialize(after), "context")):
+                likely = lookup(likely, table, key, keys_from=keys)
+            likely = materialize(likely.selectExpr("gram", *mixed))
+        return likely
 
 
 def tokenize(texts: pa.Array) -> Words:
@@ -111,42 +185,70 @@ def tokenize(texts: pa.Array) -> Words:
     return Words(pieces.vocabulary, of_words.flatten().to_numpy(), of_words.offsets.to_numpy()[words.bounds])
 
 
-def fit_class_models(examples: DataFrame, smoothing: Smoothing) -> tuple[ClassModels, pa.Table]:
-    """Estimate both models from ``is_toxic`` and ``text``; also return the n-grams that tell the classes apart."""
+def fit_class_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
+    """Estimate both models from ``is_toxic`` and ``text``."""
     ship_library(examples.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_count_ngrams(*zip(*slab), smoothing.order) for slab in slabs(batches, _SLAB_BYTES))
+        return (_count_by_class(*zip(*slab), smoothing.order) for slab in slabs(batches, _SLAB_BYTES))
 
     rows = examples.select("is_toxic", "text").mapInArrow(count, "gram string, ordinary bigint, toxic bigint")
-    telling = {}
+    telling, entries = [], 0
     for size in range(smoothing.order, 0, -1):
         counts = materialize(rows.groupBy("gram").agg(*(F.sum(name).alias(name) for name in CLASSES)))
-        telling[size] = materialize(_telling(counts, size, smoothing))
+        of_size, found = materialize_counted(_telling(counts, size, smoothing))
+        telling, entries = [of_size, *telling], entries + found
         continued = (F.least(name, F.lit(1)).alias(name) for name in CLASSES)
         rows = counts.select(F.substring_index("gram", " ", 1 - size).alias("gram"), *continued)
 
     discounts = sum(F.least(name, F.lit(smoothing.discount)) for name in CLASSES)
     handed_down = F.when(F.col("evidence").isNull(), sum(map(F.col, CLASSES))).otherwise(discounts).alias("mass")
-    shared = counts.join(F.broadcast(telling[1].select("gram", "evidence")), "gram", "left").select("gram", handed_down)
-    shared, seen = materialize_measured(shared, tokens=F.count("*"), mass=F.zeroifnull(F.sum("mass")))
-    common = shared.orderBy(F.desc("mass"), "gram").limit(smoothing.max_tokens).toArrow()
-    own = [telling[size].toArrow().sort_by("gram") for size in sorted(telling)]
-    return _assembled(common, seen["tokens"], seen["mass"], own), pa.concat_tables(own)
-
-
-def _count_ngrams(is_toxic: tuple[bool, ...], texts: tuple[str, ...], order: int) -> pa.RecordBatch:
+    is_rare = F.col("mass") < smoothing.min_count
+    tokens, seen = materialize_measured(
+        lookup(counts, telling[0].select("gram", "evidence"), "gram").select(F.col("gram").alias("token"), handed_down),
+        known=F.count("*"),
+        mass=F.zeroifnull(F.sum("mass")),
+        rare=F.count_if(is_rare),
+        rare_mass=F.zeroifnull(F.sum(F.when(is_rare, F.col("mass")))),
+    )
+
+    # Every known token gets one more, and so does one that stands for all unknown ones.
+    total = seen["mass"] + seen["known"] + 1
+    shared = tokens.filter(~is_rare).select("token", ((F.col("mass") + 1) / total).alias("probability"))
+    rare = (seen["rare_mass"] / (seen["rare"] + 1) + 1) / total
+    return ClassModels(shared, rare, telling, entries + seen["known"] - seen["rare"])
+
+
+def _count_by_class(is_toxic: tuple[bool, ...], texts: tuple[str, ...], order: int) -> pa.RecordBatch:
     """A text counts each of its n-grams once, so that repeating a line proves nothing."""
-    tokens, places = tokenize(pa.array(texts, pa.string())), list(map(str, range(order)))
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(tokens.bounds))
-    held = pa.table([*_ngrams(tokens, order), owners], [*places, "owner"])
-    held = held.group_by(held.column_names, use_threads=False).aggregate([])
+    held, vocabulary = _held_ngrams(texts, order)
     held = held.append_column("toxic", pa.array(np.array(is_toxic, np.int64)[held["owner"].to_numpy()]))
-    sums = held.group_by(places, use_threads=False).aggregate([("toxic", "sum"), ("toxic", "count")])
-    spelled = pa.concat_arrays([tokens.vocabulary, pa.array([_START])])
+    sums = held.group_by(_places(order), use_threads=False).aggregate([("toxic", "sum"), ("toxic", "count")])
     toxic, holders = sums["toxic_sum"].to_numpy(), sums["toxic_count"].to_numpy()
-    grams = pc.binary_join_element_wise(*(spelled.take(sums[place].to_numpy()) for place in places), " ")
-    return pa.record_batch({"gram": grams, "ordinary": holders - toxic, "toxic": toxic})
+    return pa.record_batch({"gram": _spelled(sums, vocabulary, order), "ordinary": holders - toxic, "toxic": toxic})
+
+
+def _count_by_text(keys: tuple[bytes, ...], texts: tuple[str, ...], order: int) -> pa.RecordBatch:
+    held, vocabulary = _held_ngrams(texts, order)
+    owners, times = pa.array(keys, pa.binary()).take(held["owner"].to_numpy()), held["count_all"].to_numpy()
+    return pa.record_batch({"key": owners, "gram": _spelled(held, vocabulary, order), "times": times})
+
+
+def _held_ngrams(texts: tuple[str, ...], order: int) -> tuple[pa.Table, pa.Array]:
+    """How often each text, the ``owner``, has each n-gram, with a column of codes per place; and their tokens."""
+    tokens = tokenize(pa.array(texts, pa.string()))
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(tokens.bounds))
+    held = pa.table([*_ngrams(tokens, order), owners], [*_places(order), "owner"])
+    counted = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counted, pa.concat_arrays([tokens.vocabulary, pa.array([_START])])
+
+
+def _spelled(grams: pa.Table, vocabulary: pa.Array, order: int) -> pa.Array:
+    return pc.binary_join_element_wise(*(vocabulary.take(grams[place].to_numpy()) for place in _places(order)), " ")
+
+
+def _places(order: int) -> list[str]:
+    return list(map(str, range(order)))
 
 
 def _telling(counts: DataFrame, size: int, smoothing: Smoothing) -> DataFrame:
@@ -166,24 +268,8 @@ def _telling(counts: DataFrame, size: int, smoothing: Smoothing) -> DataFrame:
     judged = judged.withColumn("evidence", 2 * sum(map(surprise, seen, chances)))
     uneven = F.greatest(*rates) >= smoothing.min_ratio * F.least(*rates)
     kept = (rate(n - smoothing.discount, chance).alias(name) for n, chance, name in zip(seen, chances, CLASSES))
-    telling = judged.filter(uneven & (F.col("evidence") >= smoothing.min_evidence)).select("gram", "evidence", *kept)
-    return telling.orderBy(F.desc("evidence"), "gram").limit(smoothing.max_ngrams)
-
-
-def _assembled(common: pa.Table, known: int, mass: float, own: list[pa.Table]) -> ClassModels:
-    """The shared distribution adds one to each of the ``known`` tokens, and to one that stands for all unknown."""
-    grams = [pc.split_pattern(table["gram"].combine_chunks(), " ").flatten() for table in own]
-    tokens = pa.concat_arrays([common["gram"].combine_chunks(), *grams]).unique()
-    spelled_out = common["mass"].to_numpy()
-    others = (mass - spelled_out.sum()) / (known - len(common) + 1)
-    shared = (np.append(spelled_out, np.full(len(tokens) + 1 - len(common), others)) + 1) / (mass + known + 1)
-
-    orders = []
-    for size, (table, spelled) in enumerate(zip(own, grams), start=1):
-        numbers = pc.index_in(spelled, tokens).to_numpy().reshape(-1, size).T
-        kept = np.array([table[name].to_numpy() for name in CLASSES])
-        orders.append((Table.summing(_keys(numbers), kept), Table.summing(_keys(numbers[:-1]), kept)))
-    return ClassModels(tokens, shared, orders)
+    telling = judged.filter(uneven & (F.col("evidence") >= smoothing.min_evidence))
+    return telling.select("gram", "context", "evidence", *kept)
 
 
 def _ngrams(tokens: Words, order: int) -> np.ndarray:

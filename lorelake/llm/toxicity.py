@@ -3,13 +3,9 @@
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorelake.functions.text import or_empty
-from lorelake.llm.batches import in_slices, record_array
-from lorelake.llm.columns import with_fields
 from lorelake.llm.kneser_ney import ClassModels, Smoothing, fit_class_models
 from lorelake.operators.frames import union_all
 from lorelake.storage.scratch import materialize, materialize_measured
@@ -20,14 +16,17 @@ _MAX_LEAD = 1.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models, the ``expressions`` in which they differ, and the line that turns a lead into log-odds."""
+    """The two models, and the line that turns a lead into log-odds."""
 
     classes: ClassModels
-    expressions: pa.Table
     base_rate: float
     slope: float = 0.0
     intercept: float = 0.0
 
+    def expressions(self) -> DataFrame:
+        """Each ``gram`` that can move a score, with its rate in each class, so that someone can review them."""
+        return union_all(self.classes.telling).drop("context")
+
 
 def fit_toxicity_model(
     documents: DataFrame,
@@ -60,8 +59,7 @@ def fit_toxicity_model(
     examples = texts.join(F.broadcast(firsts.drop("copy")), "id").filter("text != ''")
 
     base_rate = (sizes["toxic"] + 0.5) / (sizes["ordinary"] + sizes["toxic"] + 2)
-    model = ToxicityModel(*fit_class_models(examples, smoothing), base_rate)
-    lead = F.round(F.greatest(F.least("lead", F.lit(_MAX_LEAD)), F.lit(-_MAX_LEAD)), 3)
+    model, lead = ToxicityModel(fit_class_models(examples, smoothing), base_rate), F.round(_bounded("lead"), 3)
     histogram = score_toxicity(examples, model).groupBy(F.col("is_toxic").cast("int"), lead).count().collect()
     is_toxic, leads, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
     stands_for = np.maximum(np.where(is_toxic, sizes["toxic"], sizes["ordinary"]) / max_examples, 1)
@@ -78,25 +76,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     A text without tokens, as a null or empty one, scores the base rate. A text of any length is scored whole,
     each row on its own, so repeated rows get equal scores and no rows give no rows.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model.classes)
-    base_rate, slope, intercept = model.base_rate, model.slope, model.intercept
-
-    def judge(texts: pa.Array) -> pa.Array:
-        lengths, (ordinary, toxic) = shared.value.log_likelihoods(texts)
-        lead = toxic - ordinary
-        score = np.where(lengths > 0, _sigmoid(slope * lead.clip(-_MAX_LEAD, _MAX_LEAD) + intercept), base_rate)
-        return record_array(
-            score=score,
-            predicted=(score >= 0.5).astype(np.int32),
-            n_tokens=lengths.astype(np.int64),
-            log_ordinary=ordinary,
-            log_toxic=toxic,
-            lead=lead,
-        )
-
-    returns = "score double, predicted int, n_tokens bigint, log_ordinary double, log_toxic double, lead double"
-    return with_fields(documents, in_slices(spark, judge, returns)(F.make_valid_utf8(or_empty(documents[text]))))
+    measured = model.classes.with_likelihoods(documents, text).withColumn("lead", F.expr("log_toxic - log_ordinary"))
+    log_odds = model.slope * _bounded("lead") + model.intercept
+    score = F.when(F.col("n_tokens") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(model.base_rate)
+    return measured.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+
+
+def _bounded(lead: str) -> Column:
+    return F.greatest(F.least(lead, F.lit(_MAX_LEAD)), F.lit(-_MAX_LEAD))
 
 
 def _logistic_line(leads: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray, rate: float) -> tuple[float, float]:

@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lorelake.llm import kneser_ney
 from lorelake.llm.batches import Words
 from lorelake.llm.kneser_ney import Smoothing, tokenize
 from lorelake.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.helpers import rows
+from tests.helpers import plan_of, rows, values
 from tests.llm.corpus import documents, frame, prose, with_clashes
+from tests.oracle import assert_same_rows
 
 SMOOTHING = Smoothing(order=3, min_evidence=8, min_ratio=3)
 INSULTS = ["Numbskull!", "you nitwit", "ka-ka lo-lo mi-mi"]
@@ -56,11 +58,18 @@ class PlainModels:
             self.shared.update({gram: 0.75 if gram in self.kept else n for gram, n in counts.items()})
 
     def probability(self, gram: tuple) -> np.ndarray:
-        shared = (self.shared[gram] + 1) / (self.shared.total() + len(self.shared) + 1)
+        rare = [mass for mass in self.shared.values() if mass < SMOOTHING.min_count]
+        handed_down = self.shared[gram] if self.shared[gram] >= SMOOTHING.min_count else sum(rare) / (len(rare) + 1)
+        shared = (handed_down + 1) / (self.shared.total() + len(self.shared) + 1)
         left = np.ones(2) - sum(mass for other, mass in self.kept.items() if other[:-1] == gram[:-1])
         return self.kept.get(gram, 0) + left * (self.probability(gram[1:]) if len(gram) > 1 else shared)
 
 
+@pytest.fixture(scope="module")
+def plain():
+    return PlainModels([[text_of(n, toxic) for n in range(120) if (n % 4 == 0) == toxic] for toxic in (False, True)])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [*(text_of(seed, seed % 4 == 0) for seed in range(120)), text_of(1, False), None, "", "unlabelled nitwit"]
@@ -68,10 +77,9 @@ def model(spark):
     return fit_toxicity_model(with_clashes(documents(spark, texts)), with_clashes(labels_of(spark, marks)), SMOOTHING)
 
 
-def test_likelihoods_equal_those_of_a_plain_kneser_ney(spark, model):
-    plain = PlainModels([[text_of(n, toxic) for n in range(120) if (n % 4 == 0) == toxic] for toxic in (False, True)])
+def test_likelihoods_equal_those_of_a_plain_kneser_ney(spark, model, plain):
     assert {len(gram) for gram in plain.kept} == {1, 2, 3}
-    assert set(model.expressions["gram"].to_pylist()) == set(map(" ".join, plain.kept))
+    assert set(values(model.expressions(), "gram")) == set(map(" ".join, plain.kept))
     texts = [text_of(500, True), text_of(501, False), "never seen NUMBSKULLS"]
     scored = rows(score_toxicity(documents(spark, texts), model), "doc_id", "log_ordinary", "log_toxic")
     for text, (_, *found) in zip(texts, scored, strict=True):
@@ -79,10 +87,21 @@ def test_likelihoods_equal_those_of_a_plain_kneser_ney(spark, model):
 
 
 @pytest.mark.parametrize("context", [[], ["you"], ["ka", "ka"], ["unknown"]])
-def test_each_model_is_a_distribution_after_any_context(model, context):
-    following = [token for token in model.classes.tokens.to_pylist() if token != "^"] + ["unknown"]
+def test_each_model_is_a_distribution_after_any_context(model, plain, context):
+    following = [token for (token,) in plain.shared] + ["unknown"]
     tokens = Words.of(pa.array([" ".join([*context, token]) for token in following]))
-    assert model.classes.probabilities(tokens)[:, tokens.bounds[1:] - 1].sum(axis=1) == pytest.approx([1, 1])
+    likely = model.classes.broadcast.value.probabilities(tokens)
+    assert likely[:, tokens.bounds[1:] - 1].sum(axis=1) == pytest.approx([1, 1])
+
+
+def test_models_too_large_to_broadcast_give_the_same_rows(spark, model, monkeypatch, as_if_large):
+    texts = [None, "", "?!", "never seen NUMBSKULLS", f"{text_of(7, True)} " * 500, *[text_of(8, False)] * 60]
+    table = with_clashes(documents(spark, texts))
+    expected = score_toxicity(table, model).toArrow()
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", 0)
+    joined = score_toxicity(table, model)
+    assert_same_rows(joined.toArrow(), expected)
+    assert "Broadcast" not in plan_of(joined)
 
 
 def test_unseen_texts_are_told_apart_whatever_their_length(spark, model):
