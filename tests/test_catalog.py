@@ -1,6 +1,7 @@
 """A published mart is made of real catalog tables, which prune, cluster and move from version to version together."""
 
 import re
+from collections.abc import Iterator
 from datetime import timedelta
 
 import pytest
@@ -46,20 +47,22 @@ def figures(session, schema) -> tuple:
     return *by_fact, sum(values(session.table(f"{schema}.vw_grounded_technology"), "grounded_request_count"))
 
 
-def steps_up_to_the_join(plan: str, name: str) -> list[str]:
-    """The lines of a plan from the scan of a table up to the first join above it."""
+def steps_up_to_the_join(plan: str, name: str) -> Iterator[list[str]]:
+    """For each scan of a table, the lines of a plan from there up to the first join above it."""
     lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
-    (place,) = [number for number, (_, line) in enumerate(lines) if re.search(rf"FileScan parquet \S+\.{name}\[", line)]
-    steps, depth = [lines[place][1]], lines[place][0]
-    for indent, line in reversed(lines[:place]):
-        if indent < depth and "Join" not in steps[-1]:
-            steps, depth = [*steps, line], indent
-    return steps
+    for place, (depth, scan) in enumerate(lines):
+        if re.search(rf"FileScan parquet \S+\.{name}\[", scan):
+            steps = [scan]
+            for indent, line in reversed(lines[:place]):
+                if indent < depth and "Join" not in steps[-1]:
+                    steps, depth = [*steps, line], indent
+            yield steps
 
 
 def assert_joined_in_place(frame, name: str) -> None:
-    steps = steps_up_to_the_join(plan_of(frame), name)
-    assert "Bucketed: true" in steps[0] and "Join" in steps[-1] and not any("Exchange" in step for step in steps)
+    paths = list(steps_up_to_the_join(plan_of(frame), name))
+    assert paths and all("Bucketed: true" in steps[0] and "Join" in steps[-1] for steps in paths)
+    assert not [step for steps in paths for step in steps if "Exchange" in step]
 
 
 def test_loads_add_partitions_that_prune_and_change_no_definition(spark, mart, schema):
