@@ -33,15 +33,17 @@ from lorelake.plans import (
     reporting,
     requests,
     retrieval,
+    search_index,
 )
 from lorelake.plans import build as build_plan
 from lorelake.plans import ingest as ingest_plan
-from lorelake.plans.search_index import SearchIndex, settle_postings
+from lorelake.plans.search_index import SearchIndex
 from lorelake.plans.views import create_views, publish_to_catalog
 from lorelake.queries.catalog import all_queries
-from lorelake.schemas import ENTITIES, INPUTS
+from lorelake.schemas import ENTITIES, INPUTS, schema
 from lorelake.sources.bronze import stream_bronze, stream_deliveries
 from lorelake.sources.csv_documents import company_use_cases
+from lorelake.sources.inline import inline_table
 from lorelake.sources.jdbc import Warehouse
 from lorelake.sources.json_documents import chunk_lines
 from lorelake.sources.lake import query_files
@@ -54,11 +56,15 @@ from lorelake.storage.store import TableStore
 from lorelake.streaming import bronze as bronze_streams
 from lorelake.streaming import conversations as conversation_streams
 from lorelake.streaming import requests as request_streams
+from lorelake.streaming.changes import ChangeSet
 from lorelake.streaming.gold import gold_refresh_stream
 from lorelake.streaming.runner import stream_table
+from lorelake.streaming.search import index_stream
 
 JOBS: dict[str, Callable] = {}
 
+_CHUNK_ID = schema("chunk_id")
+
 
 def job(function: Callable) -> Callable:
     JOBS[function.__name__.replace("_", "-")] = function
@@ -235,6 +241,18 @@ def index_chunks(index: TableStore, jsonl: Sequence[str], embed: bool = False) -
     return retrieval.index_chunks(index, list(jsonl), embed=embed)
 
 
+@job
+def withdraw_chunks(index: TableStore, ids: Sequence[str]) -> dict:
+    """Take chunks out of the search index."""
+    return {"withdrawn": search_index.withdraw_chunks(index, inline_table(index.spark, zip(ids), _CHUNK_ID))}
+
+
+@job
+def follow_chunks(chunks: TableStore, index: TableStore, embed: bool = False, interval: str | None = None) -> None:
+    """Keep the search index equal to the chunks that builds publish; without --interval, catch up and stop."""
+    index_stream(index, chunks, embed, interval).awaitTermination()
+
+
 @job
 def search_chunks(data: Tables, index: TableStore, hits: int = search.HITS, filtered: bool = False) -> DataFrame:
     """Search the stored index for the probe questions, by text and vector; with --filtered, under their filters."""
@@ -244,19 +262,19 @@ def search_chunks(data: Tables, index: TableStore, hits: int = search.HITS, filt
 @job
 def settle_index(index: TableStore) -> None:
     """Clear the postings of replaced chunks out of the search index."""
-    settle_postings(index)
+    search_index.settle_postings(index)
 
 
 @job
 def cluster_vectors(index: TableStore) -> None:
-    """Cluster the vectors that the search index holds now, for nearest-chunks."""
-    retrieval.store_vector_index(index, SearchIndex.open(index).documents, index.marks["dimensions"])
+    """Cluster the vectors of the search index for nearest-chunks. Later loads keep the clusters current."""
+    search_index.cluster_vectors(index)
 
 
 @job
 def nearest_chunks(data: Tables, index: TableStore, hits: int = search.HITS) -> DataFrame:
     """Search the clustered vectors for the probe questions."""
-    return retrieval.open_vector_index(index).search(SearchIndex.open(index).with_vectors(data.probe_questions), hits)
+    return SearchIndex.open(index).nearest_chunks(data.probe_questions, hits)
 
 
 @job
@@ -378,6 +396,19 @@ def check_rules(data: Tables, reports: TableStore, rules: str | None = None) ->
     audits.check_rules(reports, {name: data.as_stored(name) for name in present}, rule_list)
 
 
+@job
+def changes(store: TableStore, table: str, since: int = 0) -> DataFrame:
+    """List the rows that a table has gained, with the sign 1, and lost, with -1, since a version of its store."""
+    require(since <= store.version, f"{store.root} is only at version {store.version}")
+    return ChangeSet(store.at(since), store).rows(table)
+
+
+@job
+def waiting_feedback(store: TableStore) -> DataFrame:
+    """List the posts whose request the feedback stream hasn't seen yet."""
+    return conversation_streams.waiting_feedback(store)
+
+
 @job
 def follow_mart(mart: TableStore, report: TableStore, interval: str | None = None) -> None:
     """Keep a report in step with the mart's requests and corrections; without --interval, catch up and verify."""

@@ -117,15 +117,14 @@ def latest_scores(feedback: DataFrame) -> DataFrame:
 
 def feedback_pairs(feedback: DataFrame, requests: DataFrame) -> DataFrame:
     """Each accepted post that rates one of the distinct ``requests``, with how long after it came."""
-    return lookup(feedback.withColumnRenamed("interaction_id", "request_id"), requests, "request_id", "inner").select(
-        "feedback_id",
-        "request_id",
-        "score",
-        "model_name",
-        "latency_ms",
-        millis_between("requested_at", "created_at").alias("delay_ms"),
-        "created_date",
-    )
+    ratings = feedback.withColumnRenamed("interaction_id", "request_id")
+    return lookup(ratings, requests, "request_id", "inner").select(*pair_columns())
+
+
+def pair_columns() -> list[Column | str]:
+    """What is kept of a post and the request that it rates."""
+    delay = millis_between("requested_at", "created_at").alias("delay_ms")
+    return ["feedback_id", "request_id", "score", "model_name", "latency_ms", delay, "created_date"]
 
 
 def session_bundles(sessions: DataFrame, message_rows: DataFrame, feedback: DataFrame) -> DataFrame:

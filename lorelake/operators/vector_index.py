@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lorelake.functions.arrays import number_list
 from lorelake.functions.vectors import DIMENSIONS, length_of
 from lorelake.operators import kernels
-from lorelake.operators.frames import bind
+from lorelake.operators.frames import bind, union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ranking import best_chunks_in_cells
 from lorelake.operators.search import HITS, with_usable_vector
@@ -25,11 +25,13 @@ from lorelake.storage.scratch import materialize, materialize_measured
 
 CELLS_PER_REGION = 1024
 ROWS_PER_LANE = 20_000
+# Up to this many probed cells are written into the scan, which then skips the row groups of all others.
+MAX_LISTED_CELLS = 1000
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``vectors`` sorted by region and cell, and the size and mean direction of all ``cells`` and ``regions``."""
+    """``vectors`` with their region and cell, and the size and mean direction of all ``cells`` and ``regions``."""
 
     vectors: DataFrame
     cells: DataFrame
@@ -40,8 +42,10 @@ class VectorIndex:
 
         ``coverage`` is the share of the true neighbours to aim for; the aim errs on the safe side.
         """
-        probes, seen = materialize_measured(self.probes(questions, k, coverage), regions=F.collect_set("region"))
-        probed = self.vectors.filter(f"region IN ({', '.join(map(str, seen['regions'])) or 'NULL'})")
+        levels = {level: F.collect_set(level) for level in ("region", "cell")}
+        probes, seen = materialize_measured(self.probes(questions, k, coverage), **levels)
+        level = "cell" if len(seen["cell"]) <= MAX_LISTED_CELLS else "region"
+        probed = self.vectors.filter(f"{level} IN ({', '.join(map(str, seen[level])) or 'NULL'})")
         return best_chunks_in_cells(probes.drop("region"), probed.drop("region"), kernels.cosine, k)
 
     def probes(self, questions: DataFrame, k: int, coverage: float) -> DataFrame:
@@ -62,6 +66,25 @@ class VectorIndex:
 
         return _in_cells(*_laned(materialize(in_regions), "question_id"), self.cells, promising)
 
+    def place(self, chunks: DataFrame) -> DataFrame:
+        """The usable vectors of further chunks, each in the nearest cell of its nearest region; there must be one."""
+        regions = sorted(self.regions.collect())
+        means = np.array([region.mean for region in regions])
+        vectors = with_usable_vector(chunks, "content_vector", means.shape[1]).select("chunk_id", "vector")
+        place = _per_vector(partial(kernels.nearest_cells, means), "bigint") if len(regions) > 1 else 0
+        in_regions = vectors.withColumn("region", number_list(region.region for region in regions)[place])
+        return _in_cells(*_laned(materialize(in_regions), "chunk_id"), self.cells, _nearest)
+
+    def centres_after(self, change: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
+        """The cells and regions once some placed vectors have come, with the ``sign`` 1, or gone, with -1."""
+
+        def parts(cells: DataFrame) -> DataFrame:
+            return cells.withColumns({"vector": F.col("mean"), "norm": F.lit(1.0)})
+
+        moved = bind(change.withColumnRenamed("sign", "size"), norm=length_of("vector"))
+        cells = materialize(_pooled(union_all([parts(self.cells), moved]), dimensions, "region", "cell"))
+        return cells, _pooled(parts(cells), dimensions, "region")
+
 
 def build_vector_index(chunks: DataFrame, dimensions: int = DIMENSIONS, refinements: int = 2) -> VectorIndex:
     """Cluster by spherical k-means on both levels, fitted on all usable vectors.
@@ -73,21 +96,18 @@ def build_vector_index(chunks: DataFrame, dimensions: int = DIMENSIONS, refineme
     vectors = _in_regions(vectors, math.ceil(cell_size / CELLS_PER_REGION), dimensions, refinements)
     vectors, regions = _laned(vectors, "chunk_id")
 
-    def nearest(means: np.ndarray, sizes: np.ndarray, vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        return np.arange(len(vectors)), kernels.nearest_cells(means, vectors)
-
     lot = F.xxhash64("chunk_id")
     cells = vectors.groupBy("region", F.pmod(lot, F.ceil(F.col("region_size") / cell_size))).agg(
         F.min(lot).alias("cell"), F.count("*").alias("size"), F.min_by("vector", lot).alias("mean")
     )
     for _ in range(refinements):
-        cells = materialize(_centres(_in_cells(vectors, regions, cells, nearest), dimensions, "region", "cell"))
-    indexed = materialize(_in_cells(vectors, regions, cells, nearest))
-    return VectorIndex(
-        indexed.orderBy("region", "cell", "chunk_id"),
-        _centres(indexed, dimensions, "region", "cell"),
-        _centres(indexed, dimensions, "region"),
-    )
+        cells = materialize(_centres(_in_cells(vectors, regions, cells, _nearest), dimensions, "region", "cell"))
+    placed = materialize(_in_cells(vectors, regions, cells, _nearest))
+    return VectorIndex(placed, _centres(placed, dimensions, "region", "cell"), _centres(placed, dimensions, "region"))
+
+
+def _nearest(means: np.ndarray, sizes: np.ndarray, vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    return np.arange(len(vectors)), kernels.nearest_cells(means, vectors)
 
 
 def _in_regions(vectors: DataFrame, count: int, dimensions: int, refinements: int) -> DataFrame:
@@ -129,8 +149,13 @@ def _in_cells(rows: DataFrame, lanes: DataFrame, cells: DataFrame, choose: Calla
 
 
 def _centres(placed: DataFrame, dimensions: int, *by: str) -> DataFrame:
-    mean = f"array({', '.join(f'avg(vector[{axis}] / norm)' for axis in range(dimensions))}) AS mean"
-    return bind(placed, norm=length_of("vector")).groupBy(*by).agg(F.count("*").alias("size"), F.expr(mean))
+    return _pooled(bind(placed, norm=length_of("vector")).withColumn("size", F.lit(1)), dimensions, *by)
+
+
+def _pooled(parts: DataFrame, dimensions: int, *by: str) -> DataFrame:
+    """The ``size`` and ``mean`` of each group that isn't empty. A part counts ``size`` times as ``vector / norm``."""
+    axes = ", ".join(f"try_divide(sum(vector[{axis}] / norm * size), sum(size))" for axis in range(dimensions))
+    return parts.groupBy(*by).agg(F.sum("size").alias("size"), F.expr(f"array({axes}) AS mean")).filter("size > 0")
 
 
 def _per_vector(kernel: Callable[[pa.Array], pa.Array], data_type: str) -> Column:

@@ -9,7 +9,6 @@ from lorelake.functions.requests import question_fault
 from lorelake.functions.vectors import DIMENSIONS
 from lorelake.operators import grounding, search
 from lorelake.operators.answers import guarded_results
-from lorelake.operators.vector_index import VectorIndex, build_vector_index
 from lorelake.plans.search_index import SearchIndex, load_chunks
 from lorelake.schemas import INPUTS
 from lorelake.session import concurrently
@@ -37,17 +36,6 @@ def chunks_of(knowledge: Knowledge) -> DataFrame:
     return knowledge.documents if isinstance(knowledge, SearchIndex) else knowledge
 
 
-def store_vector_index(index: TableStore, chunks: DataFrame, dimensions: int = DIMENSIONS) -> None:
-    """Cluster the chunks' vectors and store the result for any number of later question batches."""
-    built = build_vector_index(chunks, dimensions)
-    index.commit({"cell_vectors": built.vectors, "cells": built.cells, "regions": built.regions})
-
-
-def open_vector_index(index: Snapshot) -> VectorIndex:
-    """The vector index that :func:`store_vector_index` left."""
-    return VectorIndex(index.read("cell_vectors"), index.read("cells"), index.read("regions"))
-
-
 def calibrate_guard(settings: TableStore, questions: DataFrame, chunks: DataFrame) -> None:
     """Store the labelled ``question_scores`` and their ``calibration``, and adopt it if it is usable."""
     labelled = questions.dropna(subset="domain_label")

@@ -13,62 +13,98 @@ from lorelake.operators.embeddings import HASHED_DIMENSIONS, hashed_embeddings,
 from lorelake.operators.increments import KeyedTable
 from lorelake.operators.rules import require_key
 from lorelake.operators.text_index import TextIndex
+from lorelake.operators.vector_index import VectorIndex
+from lorelake.plans import vector_cells
+from lorelake.schemas import INPUTS
 from lorelake.session import concurrently
+from lorelake.sources.inline import empty_table
 from lorelake.storage.scratch import materialize, materialize_measured
-from lorelake.storage.store import Partitioned, Snapshot, TableStore
+from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore
 from lorelake.storage.upkeep import tidy
 
 DOCUMENTS, REFUSED_CHUNKS, WEIGHTS = "documents", "refused_chunks", "word_weights"
 POSTINGS, FREQUENCIES = "postings", "token_frequencies"
 
+# The postings are settled once the index has let go of this many times the chunks that it holds.
+MAX_TURNOVER = 2
+
 
 def load_chunks(
-    index: TableStore, chunks: DataFrame, dimensions: int | None = None, embed: bool = False
+    index: TableStore,
+    chunks: DataFrame,
+    dimensions: int | None = None,
+    embed: bool = False,
+    withdrawn: DataFrame | None = None,
+    marks: Marks | None = None,
 ) -> dict[str, int]:
     """Upsert chunks by ``chunk_id``, all at once; return how many were added, replaced, unchanged and refused.
 
     Only chunks that differ from the stored ones are analysed, with the versions that they replace, so loading
     the same again commits nothing. A chunk that is now refused leaves the index for quarantine, and one that was
-    mended returns. With ``embed``, vectors are computed here, by word weights that the first such load fixes.
+    mended returns. The ids in ``withdrawn`` go, unless the load brings them. With ``embed``, vectors are computed
+    here, by word weights that the first such load fixes for all later ones.
     """
     dimensions = dimensions or index.marks.get("dimensions") or (HASHED_DIMENSIONS if embed else DIMENSIONS)
     require(index.marks.get("dimensions", dimensions) == dimensions, "the index has vectors of another length")
-    changes = {}
-    if embed:
-        if WEIGHTS not in index:
-            changes[WEIGHTS] = word_weights(chunks, "content")
-        weights = changes[WEIGHTS] if changes else index.read(WEIGHTS)
+    replaced, appended, marks = {}, {}, dict(marks or {})
+    if embed or WEIGHTS in index:
+        if not index.rows(WEIGHTS):
+            replaced[WEIGHTS] = word_weights(chunks, "content")
+        weights = replaced[WEIGHTS] if replaced else index.read(WEIGHTS)
         chunks = _embedded(chunks, "chunk_id", "content", weights, dimensions)
     fit = F.col("status") == "indexed"
     chunks = search_documents(chunks, dimensions)
     chunks, seen = materialize_measured(chunks, fit=F.count_if(fit), unfit=F.count_if(~fit))
     require_key(chunks, "the published chunks", "chunk_id")
 
+    touched = chunks if withdrawn is None else chunks.select("chunk_id").union(withdrawn.select("chunk_id"))
     documents, refused = concurrently(
         index.spark,
-        lambda: KeyedTable(DOCUMENTS, ["chunk_id"]).replace(index, chunks, chunks.filter(fit)),
-        lambda: KeyedTable(REFUSED_CHUNKS, ["chunk_id"]).replace(index, chunks, chunks.filter(~fit)),
+        lambda: KeyedTable(DOCUMENTS, ["chunk_id"]).replace(index, touched, chunks.filter(fit)),
+        lambda: KeyedTable(REFUSED_CHUNKS, ["chunk_id"]).replace(index, touched, chunks.filter(~fit)),
     )
     if documents.writes and (seen["fit"] or documents.removed or DOCUMENTS not in index):
-        changes |= {DOCUMENTS: documents.writes, **_by_token(TextIndex.of_change(documents.signed()))}
+        text, (centres, vectors, clustered) = concurrently(
+            index.spark,
+            lambda: TextIndex.of_change(documents.signed()),
+            lambda: vector_cells.follow_load(index, index.read(DOCUMENTS, chunks.schema), documents, dimensions),
+        )
+        replaced |= centres
+        appended |= {DOCUMENTS: documents.writes, **_by_token(text), **vectors}
+        marks |= {"turnover": index.marks.get("turnover", 0) + documents.replaced + documents.removed, **clustered}
     if refused.writes and (seen["unfit"] or refused.removed or REFUSED_CHUNKS not in index):
-        changes[REFUSED_CHUNKS] = refused.writes
+        appended[REFUSED_CHUNKS] = refused.writes
 
     before = index.rows(DOCUMENTS)
-    if changes:
-        index.commit(append=changes, marks={"dimensions": dimensions})
+    if appended or marks:
+        index.commit(replaced, appended, marks=marks | {"dimensions": dimensions})
+        if index.marks.get("turnover", 0) > MAX_TURNOVER * index.rows(DOCUMENTS):
+            settle_postings(index)
         tidy(index)
     added = index.rows(DOCUMENTS) - before + documents.removed
     unchanged = seen["fit"] - added - documents.replaced
     return {"added": added, "replaced": documents.replaced, "unchanged": unchanged, "refused": seen["unfit"]}
 
 
+def withdraw_chunks(index: TableStore, chunk_ids: DataFrame) -> int:
+    """Take chunks out of the index and its quarantine; return how many had been searchable. Unknown ids are ignored."""
+    require(DOCUMENTS in index, f"{index.root} is no search index")
+    before = index.rows(DOCUMENTS)
+    load_chunks(index, empty_table(index.spark, INPUTS["knowledge_chunks"]), withdrawn=chunk_ids)
+    return before - index.rows(DOCUMENTS)
+
+
+def cluster_vectors(index: TableStore) -> None:
+    """Cluster the index's vectors for :meth:`SearchIndex.nearest_chunks`. All later loads keep the cells current."""
+    vector_cells.store_vector_index(index, index.read(DOCUMENTS), index.marks["dimensions"])
+
+
 def settle_postings(index: TableStore) -> None:
-    """Rewrite the text index without the rows that cancel out. It pays off once most chunks have been replaced."""
+    """Rewrite the text index without the rows that cancel out. Loads do so themselves when those abound."""
     postings = index.read(POSTINGS).groupBy("chunk_id", "token", "length").agg(F.sum("frequency").alias("frequency"))
     postings = postings.filter("frequency != 0").to(index.schema(POSTINGS).toNullable())
     frequencies = index.read(FREQUENCIES).groupBy("token").agg(*(F.sum(n).alias(n) for n in ("holders", "length")))
-    index.commit(_by_token(TextIndex(postings, frequencies.filter("holders != 0"))))
+    index.commit(_by_token(TextIndex(postings, frequencies.filter("holders != 0"))), marks={"turnover": 0})
 
 
 @dataclass(frozen=True)
@@ -79,12 +115,14 @@ class SearchIndex:
     text: TextIndex
     dimensions: int
     weights: DataFrame | None
+    cells: VectorIndex | None
 
     @classmethod
     def open(cls, index: Snapshot) -> "SearchIndex":
         text = TextIndex(index.read(POSTINGS), index.read(FREQUENCIES))
         weights = index.read(WEIGHTS) if WEIGHTS in index else None
-        return cls(index.read(DOCUMENTS), text, index.marks["dimensions"], weights)
+        cells = vector_cells.open_vector_index(index) if vector_cells.CELLS in index else None
+        return cls(index.read(DOCUMENTS), text, index.marks["dimensions"], weights, cells)
 
     def with_vectors(self, questions: DataFrame) -> DataFrame:
         """The questions with vectors that fit the index: their own, unless it embedded its chunks itself."""
@@ -98,6 +136,11 @@ class SearchIndex:
     def vector_search(self, questions: DataFrame, k: int = search.HITS, filtered: bool = False) -> DataFrame:
         return search.vector_search(self.with_vectors(questions), self.documents, k, filtered, self.dimensions)
 
+    def nearest_chunks(self, questions: DataFrame, k: int = search.HITS, coverage: float = 0.9) -> DataFrame:
+        """Like :meth:`vector_search`, in just the cells expected to hold ``coverage`` of a question's neighbours."""
+        require(self.cells is not None, "the vectors of the index haven't been clustered")
+        return self.cells.search(self.with_vectors(questions), k, coverage)
+
     def hybrid_search(self, questions: DataFrame, k: int = search.HITS, filtered: bool = False) -> DataFrame:
         """The fused hits of both searches, with the ``text_score`` of those that the text search found."""
         text_hits, vector_hits = concurrently(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lorelake.operators import answers, chunks, embeddings, grounding, search
-from lorelake.plans import asking, models, retrieval
+from lorelake.plans import asking, models, retrieval, vector_cells
 from lorelake.sources.tables import Tables
 from lorelake.storage.store import scratch_store
 
@@ -37,8 +37,8 @@ def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a clustered vector index and find each question's five near neighbours in it."""
     tables, index = Tables(spark, data_dir), scratch_store(spark, "index")
-    retrieval.store_vector_index(index, tables.knowledge_chunks)
-    return retrieval.open_vector_index(index).search(tables.probe_questions)
+    vector_cells.store_vector_index(index, tables.knowledge_chunks)
+    return vector_cells.open_vector_index(index).search(tables.probe_questions)
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:

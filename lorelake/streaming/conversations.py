@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lorelake.operators.conversations import accepted_feedback, feedback_pairs, sessions_of
-from lorelake.operators.frames import union_all
-from lorelake.operators.increments import KeyedTable, with_partitions, without_keys
+from lorelake.operators.conversations import accepted_feedback, pair_columns, sessions_of
 from lorelake.operators.requests import request_figures
 from lorelake.plans.conversations import store_conversations, store_sessions
-from lorelake.session import concurrently
-from lorelake.storage.scratch import materialize
-from lorelake.storage.store import Marks, Partitioned, TableStore
-from lorelake.storage.upkeep import key_buckets
-from lorelake.streaming.runner import interleave, part_of, start
+from lorelake.storage.store import Marks, Partitioned, Snapshot, TableStore
+from lorelake.streaming.runner import interleave, part_of, read_state, start
 
-PAIRS, WAITING, RATEABLE = "feedback_pairs", "waiting_feedback", "rateable_requests"
-
-_WAITING = KeyedTable(WAITING, ["request_id"], ["feedback_id"])
+PAIRS = "feedback_pairs"
 
 
 def session_stream(store: TableStore, asks: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -27,7 +20,7 @@ def session_stream(store: TableStore, asks: DataFrame, interval: str | None = No
 
     Requests are combined before they are shuffled, so a kiosk's endless session costs one row per task.
     """
-    return start("sessions", sessions_of(asks), store, partial(store_sessions, store), interval, stateful=True)
+    return start("sessions", sessions_of(asks), store, partial(store_sessions, store), interval, state="update")
 
 
 def conversation_stream(
@@ -42,39 +35,29 @@ def conversation_stream(
 
 
 def feedback_match_stream(
-    store: TableStore, asks: DataFrame, posts: DataFrame, interval: str | None = None
+    store: TableStore, asks: DataFrame, posts: DataFrame, interval: str | None = None, lanes: int = 4
 ) -> StreamingQuery:
-    """Pair each valid post with its request, whichever comes first. Unmatched posts wait in a table.
+    """Pair each valid post with its request, whichever comes first, and append the pairs by date.
 
-    All three tables are in buckets by request id, and a batch reads only those that it touches. It rewrites
-    nothing but the folders in which posts have stopped waiting.
+    Both sides rest in the keyed state of a stream-stream join, so a batch looks up its own keys and reads no table.
+    A request's posts are dealt over ``lanes`` keys, and it is kept under each. The first run fixes their number.
     """
+    lanes = store.marks.get("feedback_lanes", lanes)
 
-    def apply(batch: DataFrame, marks: Marks) -> None:
-        by = {name: key_buckets(store, name, "request_id") for name in (RATEABLE, WAITING, PAIRS)}
-        keyed = batch.distinct().withColumn("request_id", F.coalesce("ask.request_id", "post.request_id"))
-        batch, *touched = with_partitions(keyed, *by.values())
-        rateable, waiting, paired = (
-            [rows.join(batch, "request_id", "semi") for rows in store.read_present(name, partitions=buckets)]
-            for name, buckets in zip(by, touched)
-        )
-        new_requests, new_posts = concurrently(
-            store.spark,
-            lambda: materialize(without_keys(part_of(batch, "ask"), rateable, "request_id")),
-            lambda: materialize(without_keys(part_of(batch, "post"), waiting + paired, "feedback_id")),
-        )
-        unmatched = union_all([new_posts, *waiting])
-        pairs = materialize(feedback_pairs(unmatched, union_all([new_requests, *rateable])))
-        still_waiting = unmatched.join(pairs, "feedback_id", "anti")
-        changes = {
-            WAITING: _WAITING.replace(store, unmatched, still_waiting).writes,
-            PAIRS: Partitioned(pairs, by[PAIRS]),
-            RATEABLE: Partitioned(new_requests, by[RATEABLE]),
-        }
-        store.commit(append=changes, marks=marks)
-
-    ask = request_figures(asks, "requested_at", "model_name", "latency_ms")
-    post = accepted_feedback(posts).selectExpr(
+    def apply(pairs: DataFrame, marks: Marks) -> None:
+        store.commit(append={PAIRS: Partitioned(pairs, "created_date")}, marks={**marks, "feedback_lanes": lanes})
+
+    requests = request_figures(asks, "requested_at", "model_name", "latency_ms").dropDuplicates(["request_id"])
+    ratings = accepted_feedback(posts).selectExpr(
         "feedback_id", "interaction_id AS request_id", "score", "created_at", "created_date"
     )
-    return start("feedback_match", interleave(ask=ask, post=post), store, apply, interval)
+    dealt = ratings.dropDuplicates(["feedback_id"]).withColumn("lane", F.pmod(F.hash("feedback_id"), lanes))
+    copied = requests.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    pairs = dealt.join(copied, ["request_id", "lane"]).select(*pair_columns())
+    return start("feedback_match", pairs, store, apply, interval, state="append")
+
+
+def waiting_feedback(store: Snapshot) -> DataFrame:
+    """The posts whose request :func:`feedback_match_stream` hasn't seen yet, from its saved state."""
+    held = read_state(store, "feedback_match", joinSide="left").select("value.*").drop("lane")
+    return held.join(store.read(PAIRS), "feedback_id", "anti")

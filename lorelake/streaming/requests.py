@@ -67,7 +67,7 @@ def daily_summary_stream(store: TableStore, asks: DataFrame, interval: str | Non
         store.commit({DAILY_SUMMARY: union_all([operations.daily_averages(days), *others]).orderBy(DAY)}, marks=marks)
 
     requests = request_figures(asks, DAY, *MEASURES).dropDuplicates(["request_id"])
-    return start("daily_summary", operations.request_counts(requests, DAY), store, apply, interval, stateful=True)
+    return start("daily_summary", operations.request_counts(requests, DAY), store, apply, interval, state="update")
 
 
 def snapshot_stream(
@@ -98,7 +98,7 @@ def snapshot_stream(
         )
 
     requests = request_figures(asks, "request_timestamp", "logged_at", *MEASURES, "model_name", "technology_ids")
-    return start("snapshot", requests.dropDuplicates(["request_id"]), store, apply, interval, stateful=True)
+    return start("snapshot", requests.dropDuplicates(["request_id"]), store, apply, interval, state="append")
 
 
 def mart_report_stream(report: TableStore, mart: Snapshot, interval: str | None = None) -> StreamingQuery:

@@ -5,6 +5,7 @@ a row. Keyed state therefore grows with the keys; the library's session keeps it
 """
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lorelake.operators.frames import union_all
 from lorelake.schemas import INPUTS
 from lorelake.storage.formats import FORMATS
 from lorelake.storage.scratch import scratch_path, scratch_scope
-from lorelake.storage.store import Marks, TableStore
+from lorelake.storage.store import Marks, Snapshot, TableStore
 from lorelake.storage.upkeep import tidy
 
 
@@ -33,14 +34,14 @@ def start(
     store: TableStore,
     apply: Callable[[DataFrame, Marks], None],
     interval: str | None,
-    stateful: bool = False,
+    state: Literal["update", "append"] | None = None,
     afterwards: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Call ``apply(batch, marks)`` for every micro-batch; it must commit once, with those marks.
 
     The marks put the batch's number into the same commit as its rows, so a batch that is replayed after a
     crash is recognised and skipped. ``afterwards`` is called even then, and must keep its own progress.
-    A ``stateful`` stream runs in update mode: a batch holds the keys that it touched, with their whole state.
+    A stream with keyed ``state`` names its output mode. In update mode, a batch holds the keys that it touched.
 
     The query triggers every ``interval``, such as "1 second", or without one works off what is there and
     stops. Spark prunes no columns from inside ``apply``, so narrow ``stream`` beforehand.
@@ -51,7 +52,7 @@ def start(
         applied = store.marks.get(name, -1)
         require(number >= applied, f"the saved progress of the stream {name} is older than its tables")
         with scratch_scope(store.spark):
-            if stateful:
+            if state:
                 # State moves on when a batch is computed, which must happen once even if it is then skipped.
                 batch.write.parquet(path := scratch_path(store.spark, "batch"))
                 batch = store.spark.read.schema(batch.schema).parquet(path)
@@ -61,11 +62,16 @@ def start(
                 afterwards(batch)
             tidy(store)
 
-    writer = stream.writeStream.foreachBatch(once).outputMode("update" if stateful else "append")
-    writer = writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
+    writer = stream.writeStream.foreachBatch(once).outputMode(state or "append")
+    writer = writer.option("checkpointLocation", _progress_folder(store, name))
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
+def read_state(store: Snapshot, name: str, **options: str) -> DataFrame:
+    """The keyed state that a stream had after its last finished batch, as ``key`` and ``value``."""
+    return store.spark.read.format("statestore").options(**options).load(_progress_folder(store, name))
+
+
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that they share their batches and commits; see :func:`part_of`."""
     return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
@@ -74,3 +80,7 @@ def interleave(**streams: DataFrame) -> DataFrame:
 def part_of(batch: DataFrame, name: str) -> DataFrame:
     """The rows that one of the interleaved streams brought to a batch."""
     return batch.filter(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+def _progress_folder(store: Snapshot, name: str) -> str:
+    return f"{store.root}/_streams/{name}"

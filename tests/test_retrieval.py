@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lorelake.errors import GateError
 from lorelake.operators import answers, embeddings, grounding, learning, postings, ranking, search, vector_index
-from lorelake.plans import models, retrieval, search_index
+from lorelake.plans import models, retrieval, search_index, vector_cells
 from lorelake.queries import retrieval as queries
 from lorelake.queries.retrieval_sql import FILTERED_SEARCH, TEXT_SEARCH
 from lorelake.storage.store import TableStore, scratch_store
@@ -45,8 +45,8 @@ def test_a_stored_vector_index_finds_the_neighbours_in_a_fraction_of_the_cells(
     spark, small, store, monkeypatch, cells_per_region
 ):
     monkeypatch.setattr(vector_index, "CELLS_PER_REGION", cells_per_region)
-    retrieval.store_vector_index(store, small.knowledge_chunks)
-    index = retrieval.open_vector_index(TableStore(spark, store.root))
+    vector_cells.store_vector_index(store, small.knowledge_chunks)
+    index = vector_cells.open_vector_index(TableStore(spark, store.root))
     found = rows(index.search(small.probe_questions))
 
     exact = rows(search.vector_search(small.probe_questions, small.knowledge_chunks))
@@ -60,9 +60,9 @@ def test_a_stored_vector_index_finds_the_neighbours_in_a_fraction_of_the_cells(
 
 @pytest.mark.parametrize("vectors, hits", [([], 0), ([vector(1), vector(-1), None], 2), ([vector(1, 1)] * 50, 5)])
 def test_the_vector_index_copes_with_few_and_equal_vectors(spark, store, vectors, hits):
-    retrieval.store_vector_index(store, column_table(spark, "knowledge_chunks", content_vector=vectors))
+    vector_cells.store_vector_index(store, column_table(spark, "knowledge_chunks", content_vector=vectors))
     questions = column_table(spark, "probe_questions", question_vector=[vector(1), None, []])
-    assert retrieval.open_vector_index(store).search(questions).count() == hits
+    assert vector_cells.open_vector_index(store).search(questions).count() == hits
 
 
 @pytest.mark.parametrize("threshold", [2.5, 6.0])

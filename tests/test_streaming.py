@@ -22,7 +22,7 @@ from lorelake.storage.manifest import read_manifest
 from lorelake.storage.store import TableStore
 from lorelake.streaming import bronze, conversations, requests
 from lorelake.streaming.runner import stream_table
-from tests.helpers import DAY, at, column_table, rows, table, values
+from tests.helpers import DAY, at, column_table, recorded_plans, rows, table, values
 from tests.oracle import assert_same_rows, run_sql
 
 
@@ -138,12 +138,25 @@ def test_feedback_waits_for_its_request_across_restarts(tiny, feed, replay):
     early = feed(
         conversations.feedback_match_stream, ask_log=tiny.ask_log.limit(0), feedback_log=tiny.feedback_log.limit(30)
     )
-    assert early.rows(conversations.WAITING) > 0 and early.rows(conversations.PAIRS) == 0
+    assert conversations.waiting_feedback(early).count() > 0 and early.rows(conversations.PAIRS) == 0
     store = replay(conversations.feedback_match_stream, "ask_log", "feedback_log")
     posts = accepted_feedback(tiny.feedback_log).distinct()
     expected = feedback_pairs(posts, distinct_requests(tiny.ask_log, "requested_at", "model_name", "latency_ms"))
     assert rows(store.read(conversations.PAIRS)) == rows(expected)
-    assert store.rows(conversations.WAITING) + store.rows(conversations.PAIRS) == posts.count()
+    assert conversations.waiting_feedback(store).count() + store.rows(conversations.PAIRS) == posts.count()
+
+
+def test_a_late_post_finds_its_request_in_the_state_and_not_in_a_table(spark, store, feed):
+    def arrive(lanes: int, request_ids: list[str], **ratings: str):
+        asks = column_table(spark, "ask_log", request_id=request_ids)
+        posts = column_table(spark, "feedback_log", feedback_id=ratings, interaction_id=ratings.values())
+        return feed(partial(conversations.feedback_match_stream, lanes=lanes), ask_log=asks, feedback_log=posts)
+
+    arrive(2, ["r1"], first="r1", early="r2")
+    with recorded_plans() as plans:
+        paired = arrive(9, ["r1", "r2"], first="r1", **{f"late{n}": "r1" for n in range(30)})
+    assert values(paired.read(conversations.PAIRS), "request_id") == ["r1"] * 31 + ["r2"]
+    assert not [plan for plan in plans if "Join" in plan or conversations.PAIRS in plan]
 
 
 def test_an_edge_from_several_batches_is_inserted_once(spark, store, feed):
