@@ -67,7 +67,8 @@ def encode_texts(
 def decode_tokens(docs: DataFrame, ranks_path: str, ids: str = "token_ids") -> DataFrame:
     """Add, or replace, ``decoded``: the text that a list of token ids spells.
 
-    A null or empty list gives empty text. Null and unknown ids and invalid UTF-8 give U+FFFD.
+    A null or empty list gives empty text. Null and unknown ids and invalid UTF-8 give U+FFFD. A list of any
+    length is decoded whole and on its own, so repeated rows get the same text and no rows give no rows.
     """
     codec = _shared_codec(docs.sparkSession, ranks_path, SPLIT_PATTERN)
     decode = in_slices(docs.sparkSession, lambda lists: codec.value.decode(lists), "string")

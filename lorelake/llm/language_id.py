@@ -57,7 +57,11 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Count n-grams and scripts over all labelled texts. Rows without a label or a letter teach nothing."""
+    """Count n-grams and scripts over all labelled texts, however long. Other columns are ignored.
+
+    Rows without a label or a letter teach nothing, and repeated rows count each time. No rows give a model
+    without languages.
+    """
     labelled = docs.select(docs[lang].cast("string").alias("lang"), docs[text].alias("text")).dropna()
     labels = labelled.select("lang").distinct().count()
     require(labels <= MAX_LANGUAGES, f"{lang} has {labels} values, but a model holds {MAX_LANGUAGES} languages")

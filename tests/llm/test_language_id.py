@@ -1,11 +1,19 @@
+import functools
+import unicodedata
+import zlib
+from collections import Counter, defaultdict
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lorelake.errors import GateError
+from lorelake.llm import queries
 from lorelake.llm.language_id import MAX_LANGUAGES, fit_language_model, identify_languages
+from lorelake.llm.spelling import Spellings
 from lorelake.llm.viterbi import best_spans
 from tests.helpers import rows
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import documents, prose, with_clashes, words_of
 
 # Made-up languages, two of which share a script.
 SYLLABLES = {
@@ -34,6 +42,64 @@ def best_total(scores, penalty):
     return totals.max()
 
 
+@functools.cache
+def buckets_of(word: str) -> list[int]:
+    """The hashed n-grams of a word, in which all but letters act as word ends."""
+    points, found = [0, *(ord(letter) * letter.isalpha() for letter in word.lower()), 0], []
+    for start in range(len(points) - 1):
+        state = 1
+        for end in range(start + 1, min(start + 4, len(points)) + 1):
+            state = (state ^ state >> 15 ^ points[end - 1]) * 0x9E3779B1 % 2**32
+            if any(points[start:end]) and all(points[start + 1 : end - 1]) and state >> 15:
+                found.append(state >> 15)
+    return found
+
+
+def scripts_of(word: str) -> list[str]:
+    return [unicodedata.name(letter).split()[0] for letter in word if letter.isalpha()]
+
+
+class PlainModel:
+    def __init__(self, labelled):
+        self.ngrams, self.scripts = defaultdict(Counter), defaultdict(Counter)
+        for lang, text in labelled:
+            for word in words_of(text):
+                self.ngrams[lang].update(buckets_of(word))
+                self.scripts[lang].update(scripts_of(word))
+        self.totals = {lang: counts.total() for lang, counts in self.ngrams.items()}
+        self.scores = functools.cache(self.scores)
+
+    def scores(self, word: str) -> dict[str, float]:
+        counts = [[self.ngrams[lang][bucket] for lang in self.totals] for bucket in buckets_of(word)]
+        shares = np.array(counts) / list(self.totals.values())
+        sums = dict(zip(self.totals, np.log(0.99 * shares + 0.01 * shares.mean(1, keepdims=True) + 1e-9).sum(0) / 4))
+        writers = [lang for lang, seen in self.scripts.items() if seen[scripts_of(word)[0]] >= seen.total() / 100]
+        best = max(sums[lang] for lang in writers or sums)
+        return {lang: max(sums[lang] - best, -8) if lang in (writers or sums) else -312.5 for lang in sums}
+
+    def predict(self, text: str) -> str:
+        paths = {lang: (0.0, Counter()) for lang in self.totals}
+        for word in filter(scripts_of, words_of(text)):
+            lead, letters = max(paths.values(), key=lambda path: path[0])
+            for lang, score in self.scores(word).items():
+                total, counted = paths[lang] if paths[lang][0] >= lead - 12 else (lead - 12, letters)
+                paths[lang] = total + score, counted + Counter({lang: len(scripts_of(word))})
+        _, letters = max(paths.values(), key=lambda path: path[0])
+        return max(letters, key=letters.get, default="und")
+
+
+def test_word_scores_and_the_query_equal_those_of_a_plain_model(spark, tiny):
+    table = tiny.as_stored("documents")
+    texts = rows(table, "doc_id", "lang", "text")
+    plain = PlainModel(labelled for doc_id, *labelled in texts if zlib.crc32(str(doc_id).encode()) % 4 != 2)
+    fitted = fit_language_model(table.filter("crc32(string(doc_id)) % 4 != 2"))
+    words = sorted({word for *_, text in texts for word in words_of(text) if len(set(scripts_of(word))) == 1})
+    expected = [[plain.scores(word)[lang] for lang in fitted.languages] for word in words]
+    assert np.abs(fitted.word_scores(Spellings(pa.array(words))) / 64 - expected).max() < 0.2
+    found = rows(queries.document_languages(spark, tiny.data_dir), "doc_id", "lang_pred")
+    assert found == [(doc_id, plain.predict(text)) for doc_id, _, text in texts]
+
+
 @pytest.mark.parametrize("penalty", [0, 3, 25, 2_000])
 def test_spans_score_as_well_as_plain_viterbi(penalty):
     draw = np.random.default_rng(penalty)
