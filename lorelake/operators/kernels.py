@@ -113,6 +113,11 @@ def nearest_cells(means: np.ndarray, vectors: pa.Array) -> pa.Array:
     )
 
 
+def pair_with_nearest(means: np.ndarray, sizes: np.ndarray, vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The position of each vector beside that of its nearest cell, whatever the cells' sizes."""
+    return np.arange(len(vectors)), nearest_cells(means, vectors)
+
+
 def promising_cells(means: np.ndarray, sizes: np.ndarray, k: int, coverage: float, vectors: pa.Array) -> pa.Array:
     """For each vector, the fewest cells expected to hold ``coverage`` of its ``k`` nearest chunks.
 

@@ -49,22 +49,35 @@ class VectorIndex:
         return best_chunks_in_cells(probes.drop("region"), probed.drop("region"), kernels.cosine, k)
 
     def probes(self, questions: DataFrame, k: int, coverage: float) -> DataFrame:
-        """A row for each question with a usable vector and each ``cell`` that it will search."""
+        """A row for each question with a usable vector and each ``cell`` that it will search.
+
+        Each promising region offers the cells of its own best chunks, and those then compete across regions.
+        A neighbour must survive all three choices, so their aims multiply to the ``coverage``.
+        """
         regions = sorted(self.regions.collect())
         asked = with_usable_vector(questions, "question_vector", len(regions[0].mean) if regions else 0)
         means, sizes = np.array([region.mean for region in regions]), np.array([region.size for region in regions])
-        # A neighbour has to be found on both levels, so each aims for the root of the share.
-        coverage = math.sqrt(coverage) if len(regions) > 1 else coverage
-        places = _per_vector(partial(kernels.promising_cells, means, sizes, k, coverage), "array<bigint>")
+        aim = coverage**0.25 if len(regions) > 1 else coverage
+        places = _per_vector(partial(kernels.promising_cells, means, sizes, k, aim), "array<bigint>")
         in_regions = asked.select("question_id", "vector", F.explode(places).alias("place")).select(
             "question_id", "vector", number_list(region.region for region in regions)[F.col("place")].alias("region")
         )
 
         def promising(means: np.ndarray, sizes: np.ndarray, vectors: pa.Array) -> tuple[pa.Array, pa.Array]:
-            chosen = kernels.promising_cells(means, sizes, k, coverage, vectors)
+            chosen = kernels.promising_cells(means, sizes, k, aim, vectors)
             return chosen.value_parent_indices(), chosen.flatten()
 
-        return _in_cells(*_laned(materialize(in_regions), "question_id"), self.cells, promising)
+        def best(offers: pa.Table) -> pa.Table:
+            offers = offers.sort_by("cell")
+            centres = np.stack(offers["mean"].to_numpy()), offers["size"].to_numpy()
+            chosen = kernels.promising_cells(*centres, k, math.sqrt(coverage), offers["vector"][:1])
+            return offers.take(chosen.flatten()).drop_columns(["size", "mean"])
+
+        offered = _in_cells(*_laned(materialize(in_regions), "question_id"), self.cells, promising)
+        if len(regions) < 2:
+            return offered
+        described = lookup(offered, self.cells, ["region", "cell"], "inner")
+        return described.groupBy("question_id").applyInArrow(best, described.drop("size", "mean").schema)
 
     def place(self, chunks: DataFrame) -> DataFrame:
         """The usable vectors of further chunks, each in the nearest cell of its nearest region; there must be one."""
@@ -73,7 +86,7 @@ class VectorIndex:
         vectors = with_usable_vector(chunks, "content_vector", means.shape[1]).select("chunk_id", "vector")
         place = _per_vector(partial(kernels.nearest_cells, means), "bigint") if len(regions) > 1 else 0
         in_regions = vectors.withColumn("region", number_list(region.region for region in regions)[place])
-        return _in_cells(*_laned(materialize(in_regions), "chunk_id"), self.cells, _nearest)
+        return _in_cells(*_laned(materialize(in_regions), "chunk_id"), self.cells, kernels.pair_with_nearest)
 
     def centres_after(self, change: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
         """The cells and regions once some placed vectors have come, with the ``sign`` 1, or gone, with -1."""
@@ -101,15 +114,12 @@ def build_vector_index(chunks: DataFrame, dimensions: int = DIMENSIONS, refineme
         F.min(lot).alias("cell"), F.count("*").alias("size"), F.min_by("vector", lot).alias("mean")
     )
     for _ in range(refinements):
-        cells = materialize(_centres(_in_cells(vectors, regions, cells, _nearest), dimensions, "region", "cell"))
-    placed = materialize(_in_cells(vectors, regions, cells, _nearest))
+        placed = _in_cells(vectors, regions, cells, kernels.pair_with_nearest)
+        cells = materialize(_centres(placed, dimensions, "region", "cell"))
+    placed = materialize(_in_cells(vectors, regions, cells, kernels.pair_with_nearest))
     return VectorIndex(placed, _centres(placed, dimensions, "region", "cell"), _centres(placed, dimensions, "region"))
 
 
-def _nearest(means: np.ndarray, sizes: np.ndarray, vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    return np.arange(len(vectors)), kernels.nearest_cells(means, vectors)
-
-
 def _in_regions(vectors: DataFrame, count: int, dimensions: int, refinements: int) -> DataFrame:
     if count == 1:
         return vectors.withColumn("region", F.lit(0).cast("bigint"))
