@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,9 +130,11 @@ def export_snapshot(out_dir: str, inputs: ReportInputs) -> TableStore:
 def snapshot_records(snapshot: Snapshot) -> DataFrame:
     """The data records exactly as they are in the files that the manifest names, numbered per output."""
     parts = [(name, *part) for name, output in read_manifest(snapshot).items() for part in enumerate(output["files"])]
-    places = [(name, number, basename(path)) for name, number, path in parts]
+    # A task gives its files in different partitions the same name, so the folder is part of what identifies one.
+    places = [(name, number, "/".join(path.split("/")[-2:])) for name, number, path in parts]
+    file = F.substring_index("_metadata.file_path", "/", -2)
     texts = snapshot.spark.read.text([f"{snapshot.root}/{path}" for *_, path in parts], wholetext=True)
-    found = texts.select("_metadata.file_name", F.posexplode(records("value"))).toDF("file", "line", "record_text")
+    found = texts.select(file, F.posexplode(records("value"))).toDF("file", "line", "record_text")
     found = lookup(found, inline_table(snapshot.spark, places, schema("file_name", ("part", INT), "file")), "file")
     numbered = with_position_in_group(found.filter("line > 0"), ["file_name"], ["part", "line"], "record_number")
     return numbered.select("file_name", "record_number", "record_text")
