@@ -85,7 +85,7 @@ class Cells:
         """The split with the least work that parts a close pair in all tables only at the miss rate.
 
         Sending a vector to one more table costs as much as ``copy_cost`` comparisons. Up to some
-        eighty times that many vectors, one cell for all is cheapest.
+        fifty times that many vectors, one cell for all is cheapest.
         """
         same_side = 1 - math.acos(threshold) / math.pi - 1e-12
         splits = [cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-(same_side**bits)))) for bits in range(1, 41)]
