@@ -4,8 +4,9 @@ import pytest
 
 from lorelake.cli import JOBS, main
 from lorelake.plans.audits import AUDITS
+from lorelake.plans.build import publish_chunks
 from lorelake.storage.store import TableStore
-from tests.helpers import files
+from tests.helpers import column_table, files, table
 
 
 def run(line: str, *more: str) -> int:
@@ -42,6 +43,15 @@ def test_asked_questions_reach_the_published_views_and_the_report(spark, tiny, t
     assert detail["records"] == spark.newSession().table("asked.vw_request_detail").count() > 0
 
 
+def test_an_index_follows_a_build_and_a_withdrawal_shows_among_its_changes(spark, tmp_path):
+    technologies, index = column_table(spark, "mart_technology", technology_name=["Tessark", "Qel"]), tmp_path / "index"
+    publish_chunks(technologies, table(spark, "layer_rules"), f"{tmp_path}/rag")
+    assert run(f"follow-chunks --chunks {tmp_path}/rag --index {index} --embed") == 0
+    assert run(f"withdraw-chunks --index {index} --ids CH0002") == 0
+    assert run(f"changes --store {index} --table documents --since 1 --save {tmp_path}/out --format jsonl") == 0
+    assert spark.read.json(f"{tmp_path}/out").select("chunk_id", "sign").collect() == [("CH0002", -1)]
+
+
 def test_failing_audits_all_leave_their_report(spark, tiny, tmp_path, capsys):
     assert run(f"audit --data {tiny.data_dir} --reports {tmp_path}") == 1
     failures = capsys.readouterr().err
