@@ -5,6 +5,7 @@ refer to it by fingerprint.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +57,14 @@ class MinedFlows:
     def edges(self) -> DataFrame:
         """The distinct links, per source, from each technology of a stage to each one of the next."""
         links = (
-            self._handovers("source_id")
-            .select(F.explode("senders").alias("source_technology_id"), "receivers", "source_id")
+            self._handovers.select(F.explode("senders").alias("source_technology_id"), "receivers", "source_id")
             .select("source_technology_id", F.explode("receivers").alias("target_technology_id"), "source_id")
         )
         return as_flow_facts(links.filter(F.col("source_technology_id") != F.col("target_technology_id")).distinct())
 
     def unresolved(self) -> DataFrame:
         """The fragments that yield no edge, each with the reason and a preview for curators."""
-        linked = self._handovers("flow_key").filter(F.size(F.array_union("senders", "receivers")) > 1)
+        linked = self._handovers.filter(F.size(F.array_union("senders", "receivers")) > 1)
         reason = (
             F.when(F.col("flow") == "", "EMPTY_FLOW")
             .when(F.size("stages") < 2, "NO_EXPLICIT_DIRECTION")
@@ -76,14 +76,17 @@ class MinedFlows:
         )
         return lookup(assessed, materialize(linked.select("flow_key").distinct()), "flow_key", "anti").drop("flow_key")
 
-    def _handovers(self, label: str) -> DataFrame:
-        """Adjacent stages that both mention technologies: ``label``, ``senders`` and ``receivers``."""
+    @cached_property
+    def _handovers(self) -> DataFrame:
+        """Adjacent stages that both mention technologies, stored: source, flow, ``senders`` and ``receivers``."""
+        labels = ("source_id", "flow_key")
         keyed = bind(self.fragments, keys=F.transform("stages", fingerprint))
-        steps = keyed.select(label, "keys", F.posexplode("keys").alias("index", "here"))
-        steps = steps.select(label, "here", F.get("keys", F.col("index") + 1).alias("next")).dropna(subset="next")
+        steps = keyed.select(*labels, "keys", F.posexplode("keys").alias("index", "here"))
+        steps = steps.select(*labels, "here", F.get("keys", F.col("index") + 1).alias("next")).dropna(subset="next")
         mentioned = self.stages.select("stage_key", "mentions.value")
         sending = lookup(steps, mentioned.toDF("here", "senders"), "here", "inner", keys_from=steps).drop("here")
-        return lookup(sending, mentioned.toDF("next", "receivers"), "next", "inner", keys_from=steps)
+        linked = lookup(sending, mentioned.toDF("next", "receivers"), "next", "inner", keys_from=steps)
+        return materialize(linked.drop("next"))
 
 
 def mine_flows(bronze_relation: DataFrame, dictionary: DataFrame) -> MinedFlows:

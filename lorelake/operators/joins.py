@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lorelake.operators.sizing import broadcast_limit, only_reads, shuffle_partitions, within_broadcast_limit
+from lorelake.operators.sizing import (
+    broadcast_limit,
+    only_reads,
+    shuffle_partitions,
+    within_broadcast_limit,
+    worth_hashing,
+)
 from lorelake.storage.scratch import materialize
 
 # At most this many keys are salted, each over at most this many lanes.
@@ -31,7 +37,8 @@ def lookup(
     broadcast, and then skew can't hurt. For a larger one, the keys of ``rows`` are scanned first:
 
     * the rows of frequent keys are dealt over lanes, and only their partners are copied to each;
-    * if there are few rows, their key hashes thin the dimension out before it is shuffled.
+    * if there are few rows, their key hashes thin the dimension out before it is shuffled;
+    * neither side is sorted as long as each task can hash its share of the dimension.
 
     ``rows`` is computed once: if it takes joins, aggregates or Python, it is stored for that scan.
     To spare the write, pass as ``keys_from`` a stored frame that it takes its keys from.
@@ -46,17 +53,18 @@ def lookup(
     spark, key_hash = rows.sparkSession, F.xxhash64(*(F.col(key).cast("string") for key in keys))
     hashes = keys_from.select(key_hash.alias("_key"))
     hot, row_count = _hot_keys(hashes, min(4 * shuffle_partitions(spark), MAX_LANES))
+    strategy = "shuffle_hash" if worth_hashing(dimension) else "merge"
     if row_count * _BYTES_PER_KEY_HASH <= broadcast_limit(spark):
         dimension = dimension.join(F.broadcast(hashes), key_hash == F.col("_key"), "semi")
     if not hot:
-        return rows.join(dimension.hint("merge"), keys, how)
+        return rows.join(dimension.hint(strategy), keys, how)
 
     # The partition id spreads exact copies too, and unlike a random salt it is stable on a retry.
     lanes = F.coalesce(*(F.when(key_hash.isin(values), count) for count, values in hot.items()), F.lit(1))
     salt = F.hash(F.spark_partition_id(), *(f.name for f in rows.schema if isinstance(f.dataType, _HASHABLE)))
     dealt = rows.withColumn("_lane", F.when(lanes > 1, F.pmod(salt, lanes)).otherwise(0))
     copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    return dealt.join(copied.hint(strategy), [*keys, "_lane"], how).drop("_lane")
 
 
 def thinned(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.ordinals import with_position
 from lorelake.schemas import MART
+from lorelake.storage.scratch import materialize
 
 ARRIVAL_ORDER = ("logged_at", "request_id")
 MEASURES = ("status", "latency_ms", "retrieved_chunk_count", "citation_flag")
@@ -59,7 +60,10 @@ def rated_detail(keyed_requests: DataFrame, scores: DataFrame) -> DataFrame:
 def rejections(requests: DataFrame, technologies: DataFrame) -> DataFrame:
     """One row per request that can't be recorded, with ``reason`` and ``unknown_ids``."""
     cited = requests.select("request_id", "request_date", F.explode("technology_ids").alias("technology_id"))
-    unknown = lookup(cited, technologies.select("technology_id"), "technology_id", "anti")
+    missing = materialize(cited.select("technology_id").distinct().join(technologies, "technology_id", "anti"))
+    # As a struct, a null id finds itself among the missing ones.
+    wrapped = F.struct("technology_id").alias("_id")
+    unknown = lookup(cited.select("*", wrapped), missing.select(wrapped), "_id", "semi").drop("_id")
     unusable = requests.select("request_id", "request_date", "question_fault").dropna(subset="question_fault")
     return (
         union_all([unknown, unusable])

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 MAX_BROADCAST_BYTES = 64 << 20
 
 _TINY_BYTES = 1 << 20
+_SMALL_FILE_BYTES = 128 << 10
+_HASHED_BYTES_PER_TASK = 32 << 20
 _BYTES_PER_BUSY_TASK = 4 << 20
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 _READING_STEPS = {"Project", "Filter", "Union", "Relation", "LocalRelation", "LogicalRDD", "Range"}
@@ -61,12 +63,19 @@ def within_broadcast_limit(frame: DataFrame) -> bool:
         return False
     if estimate <= _TINY_BYTES and all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema):
         return True
-    key = frame.semanticHash(), estimate
-    if (size := _measured.get(key)) is None:
-        if len(_measured) >= _MAX_MEASURED:
-            _measured.clear()
-        size = _measured[key] = frame.agg(decoded_bytes(frame)).collect()[0][0]
-    return size <= MAX_BROADCAST_BYTES
+    return _measured_bytes(frame, estimate) <= MAX_BROADCAST_BYTES
+
+
+def worth_hashing(frame: DataFrame) -> bool:
+    """Whether a stored frame is large enough for a sort to cost time, while each task can hold its share in memory."""
+    spark, estimate = frame.sparkSession, estimated_bytes(frame)
+    room = _HASHED_BYTES_PER_TASK * min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return _TINY_BYTES < estimate <= room and only_reads(frame) and _measured_bytes(frame, estimate) <= room
+
+
+def has_small_files(scan: DataFrame) -> bool:
+    """Whether the files of a scan are so small on average that a rewrite should merge them."""
+    return estimated_bytes(scan) < _SMALL_FILE_BYTES * len(scan.inputFiles())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -82,3 +91,12 @@ def task_count(frame: DataFrame) -> int:
     spark = frame.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(frame) // _BYTES_PER_BUSY_TASK)
     return min(wanted, shuffle_partitions(spark))
+
+
+def _measured_bytes(frame: DataFrame, estimate: int) -> int:
+    key = frame.semanticHash(), estimate
+    if (size := _measured.get(key)) is None:
+        if len(_measured) >= _MAX_MEASURED:
+            _measured.clear()
+        size = _measured[key] = frame.agg(decoded_bytes(frame)).collect()[0][0]
+    return size

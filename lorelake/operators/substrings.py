@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lorelake.operators import kernels
 from lorelake.operators.joins import lookup, thinned
 from lorelake.operators.sizing import task_count, within_broadcast_limit
-from lorelake.storage.scratch import materialize
+from lorelake.storage.scratch import materialize, materialize_measured
 
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 
@@ -41,8 +41,9 @@ def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
         return pieces(places).join(F.broadcast(terms), "term")
 
     # Probes that have to be shuffled leave their text behind, and those that hit come back for it.
-    encoded, anchors = encoded.withColumn("_text", F.xxhash64("_bytes")), materialize(anchors)
-    probes = thinned(_probes(encoded).select("_text", "start", "_anchor"), ["_anchor"], anchors)
+    encoded = encoded.withColumn("_text", F.xxhash64("_bytes"))
+    anchors, seen = materialize_measured(anchors, shortest=F.zeroifnull(F.min(F.array_min("_sizes"))))
+    probes = thinned(_probes(encoded, seen["shortest"]).select("_text", "start", "_anchor"), ["_anchor"], anchors)
     hits = (
         lookup(probes, anchors, "_anchor", "inner")
         .select("_text", "start", F.explode("_sizes").alias("_size"))
@@ -108,9 +109,10 @@ def _anchors(terms: DataFrame) -> DataFrame:
     return terms.filter(size > 0).groupBy(anchor.alias("_anchor")).agg(F.collect_set(size).alias("_sizes"))
 
 
-def _probes(encoded: DataFrame) -> DataFrame:
+def _probes(encoded: DataFrame, shortest_term: int = 0) -> DataFrame:
+    widths = [width for width in ANCHOR_WIDTHS if 2 * width > min(shortest_term, ANCHOR_WIDTHS[-1])]
     return (
-        encoded.withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
+        encoded.withColumn("_width", F.explode(F.lit(widths)))
         .filter(F.col("_width") <= F.length("_bytes"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("_bytes") - F.col("_width"))))
         .withColumn("_anchor", F.xxhash64(_piece(F.col("_width"))))

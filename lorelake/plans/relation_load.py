@@ -10,6 +10,7 @@ from lorelake.operators.increments import with_partitions
 from lorelake.operators.ordinals import with_position
 from lorelake.operators.quality import edge_rules, relation_integrity, with_known_ends
 from lorelake.operators.rules import dangling, require_columns
+from lorelake.operators.sizing import only_reads
 from lorelake.schemas import EDGE_KEY
 from lorelake.session import concurrently
 from lorelake.storage.scratch import materialize
@@ -67,6 +68,7 @@ def repair_relations(
 def gate_edges(edges: DataFrame, technologies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split edges into the sound ones and the refused ones with their ``broken_rules``."""
     broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in edge_rules().items())))
+    edges = edges if only_reads(edges) else materialize(edges)
     assessed = materialize(with_known_ends(edges, technologies).select(*EDGE_KEY, broken.alias("broken_rules")))
     is_sound = F.size("broken_rules") == 0
     return assessed.filter(is_sound).drop("broken_rules"), assessed.filter(~is_sound)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorelake.errors import require
@@ -14,7 +14,6 @@ from lorelake.operators.conversations import accepted_feedback, latest_scores
 from lorelake.operators.joins import lookup
 from lorelake.operators.layers import layer_mapping, technology_explorer
 from lorelake.operators.mart import catalogue_size, executive_summary
-from lorelake.operators.ordinals import with_position_in_group
 from lorelake.operators.requests import MEASURES, distinct_requests, grounding_pairs, rated_detail, request_detail
 from lorelake.plans.relation_load import RELATIONS
 from lorelake.plans.requests import BRIDGE, FACTS
@@ -135,9 +134,14 @@ def snapshot_records(snapshot: Snapshot) -> DataFrame:
     file = F.substring_index("_metadata.file_path", "/", -2)
     texts = snapshot.spark.read.text([f"{snapshot.root}/{path}" for *_, path in parts], wholetext=True)
     found = texts.select(file, F.posexplode(records("value"))).toDF("file", "line", "record_text")
-    found = lookup(found, inline_table(snapshot.spark, places, schema("file_name", ("part", INT), "file")), "file")
-    numbered = with_position_in_group(found.filter("line > 0"), ["file_name"], ["part", "line"], "record_number")
-    return numbered.select("file_name", "record_number", "record_text")
+    found = materialize(found.filter("line > 0"))
+
+    # The files are in order already, so a record's number is its line plus the records of the parts before.
+    files = inline_table(snapshot.spark, places, schema("file_name", ("part", INT), "file"))
+    before = F.sum("count").over(Window.partitionBy("file_name").orderBy("part")) - F.col("count")
+    files = files.join(found.groupBy("file").count(), "file").select("file", "file_name", before.alias("before"))
+    numbered = lookup(found, materialize(files), "file", "inner")
+    return numbered.select("file_name", (F.col("before") + F.col("line")).alias("record_number"), "record_text")
 
 
 def summary_defaults(technologies: DataFrame) -> dict[str, str]:

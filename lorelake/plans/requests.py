@@ -12,6 +12,7 @@ from lorelake.operators.limits import require_within_limits
 from lorelake.operators.ordinals import with_position
 from lorelake.operators.requests import ARRIVAL_ORDER, MEASURES, distinct_requests, rejections, request_figures
 from lorelake.operators.rules import require_none, require_same_rows
+from lorelake.operators.sizing import has_small_files, within_broadcast_limit
 from lorelake.operators.text_index import TextIndex
 from lorelake.schemas import MART
 from lorelake.storage.scratch import materialize, materialize_measured
@@ -59,9 +60,10 @@ def record_requests(
         written = lookup(draft.added_since(mart, BRIDGE), keys, "technology_key")
         require_same_rows(grounding, written, "the bridge differs from the logged grounding ids")
 
+    bridge = lookup(grounding, keys, "technology_id", "inner", keys_from=grounding)
     rows = {
         FACTS: Partitioned(recorded.select(*MART[FACTS].names), DAY),
-        BRIDGE: Partitioned(lookup(grounding, keys, "technology_id", "inner").select(*MART[BRIDGE].names), DAY),
+        BRIDGE: Partitioned(bridge.select(*MART[BRIDGE].names), DAY),
         REJECTED: rejected,
     }
     mart.commit(append=rows, marks=marks, audit=audit)
@@ -138,10 +140,16 @@ def reconcile_out_of_domain(
 
 def _without_grounding(mart: Snapshot, off_topic: DataFrame, days: list[str], since: int) -> dict[str, Partitioned]:
     fact_folders, bridge_folders = (mart.folders(name, days, since) for name in (FACTS, BRIDGE))
-    facts = mart.scan(FACTS, fact_folders).join(off_topic, "request_key", "left")
+    facts, bridge = mart.scan(FACTS, fact_folders), mart.scan(BRIDGE, bridge_folders)
+    off_topic = materialize(off_topic)
+    if in_place := not has_small_files(facts) and within_broadcast_limit(off_topic):
+        off_topic = F.broadcast(off_topic)
+    facts = facts.join(off_topic, "request_key", "left")
     facts = facts.withColumn("citation_flag", F.col("citation_flag") & F.col("off_topic").isNull()).drop("off_topic")
-    bridge = mart.scan(BRIDGE, bridge_folders).join(off_topic, "request_key", "anti")
-    return {FACTS: Partitioned(facts, DAY, fact_folders), BRIDGE: Partitioned(bridge, DAY, bridge_folders)}
+    return {
+        FACTS: Partitioned(facts, DAY, fact_folders, in_place=in_place),
+        BRIDGE: Partitioned(bridge.join(off_topic, "request_key", "anti"), DAY, bridge_folders, in_place=in_place),
+    }
 
 
 def unloaded_requests(store: Snapshot, figures: DataFrame) -> DataFrame:

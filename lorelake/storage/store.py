@@ -42,12 +42,14 @@ class Partitioned:
 
     When they are appended, they take the place of the folders in ``replacing``. With an ``order``, a folder's
     files hold consecutive ranges of it, so that Parquet's statistics let a lookup pass over most of them.
+    Rows that are read from files of one value each can be written ``in_place``, without a shuffle to gather them.
     """
 
     rows: DataFrame
     by: str | None
     replacing: Collection[str] = ()
     order: Sequence[str] = ()
+    in_place: bool = False
 
 
 Changes = Mapping[str, DataFrame | Partitioned | list[Partitioned]]
@@ -287,7 +289,7 @@ class TableStore(Snapshot):
             rows = rows.repartition(*layout["clusters"])
         elif piece.order:
             rows = rows.repartitionByRange(*columns, *map(F.expr, piece.order))
-        elif piece.by:
+        elif piece.by and not piece.in_place:
             rows = rows.hint("rebalance", _PARTITION)
         rows = rows.observe(observation, *measures)
         if piece.order:
