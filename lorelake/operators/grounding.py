@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lorelake.functions.text import fingerprint, or_empty, squeeze
 from lorelake.operators.joins import lookup
-from lorelake.operators.score_bounds import reaching_score
+from lorelake.operators.score_bounds import reaching_score, reaching_score_in_index
 from lorelake.operators.search import question_terms, tokenized
+from lorelake.operators.sizing import only_reads
 from lorelake.operators.substrings import find_terms
 from lorelake.operators.text_index import TextIndex
 from lorelake.session import concurrently
@@ -93,12 +94,15 @@ def assess_log(
         requests.sparkSession,
         lambda: materialize(_distinct_texts(requests)),
         lambda: chunks if isinstance(chunks, TextIndex) else materialize(tokenized(chunks)),
-        lambda: materialize(terms),
+        lambda: terms if only_reads(terms) else materialize(terms),
     )
     named = materialize(_naming(texts, terms))
     others = texts.join(named, "text_key", "anti").withColumnRenamed("text", "question")
-    others, corpus = corpus.matching(others) if corpus is chunks else (question_terms(others, corpus), corpus)
-    passing = named.union(materialize(reaching_score(others, corpus, threshold))).withColumn("in_domain", F.lit(True))
+    if corpus is chunks:
+        scoring = reaching_score_in_index(others, corpus, threshold)
+    else:
+        scoring = reaching_score(question_terms(others, corpus), corpus, threshold)
+    passing = named.union(materialize(scoring)).withColumn("in_domain", F.lit(True))
     keyed = requests.withColumn("text_key", fingerprint(_normalised())).drop("question")
     return lookup(keyed, passing, "text_key").fillna({"in_domain": False}).drop("text_key")
 

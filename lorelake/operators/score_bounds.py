@@ -18,6 +18,7 @@ from lorelake.operators.frames import union_all
 from lorelake.operators.joins import lookup
 from lorelake.operators.postings import cells_by_token, postings, weight
 from lorelake.operators.ranking import best_chunks
+from lorelake.operators.text_index import TextIndex
 from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 
 CHAMPIONS_PER_TOKEN = 16
@@ -52,6 +53,18 @@ def reaching_score(questions: DataFrame, corpus: DataFrame, threshold: float) ->
     return lookup(asked.select("question_id", "text_key"), union_all(passed), "question_id", "semi").select("text_key")
 
 
+def reaching_score_in_index(questions: DataFrame, index: TextIndex, threshold: float) -> DataFrame:
+    """:func:`reaching_score` for ``question`` texts. Chunks are fetched only for those that bounds leave open."""
+    questions, certain = materialize(questions), F.col("floor") >= threshold
+    bounded = index.score_ranges(questions, "text_key").filter(F.col("ceiling") >= threshold)
+    bounded, seen = materialize_measured(bounded, open=F.count_if(~certain))
+    passed = bounded.filter(certain).select("text_key")
+    if not seen["open"]:
+        return passed
+    asked, holders = index.matching(materialize(questions.join(bounded.filter(~certain), "text_key", "semi")))
+    return passed.union(reaching_score(asked, materialize(holders), threshold))
+
+
 def _champions(searches: DataFrame, corpus: DataFrame) -> DataFrame:
     """For each searched token and each of a few slices of the corpus, its best ``weight`` and ``chunk`` hash."""
     vocabulary = materialize(searches.select(F.inline("terms"), "mean_length").distinct())

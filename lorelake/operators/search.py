@@ -101,6 +101,11 @@ def token_frequencies(corpus: DataFrame, times: str = "1") -> DataFrame:
     )
 
 
+def idf(holders: Column, total: Column) -> Column:
+    """How telling a token is that ``holders`` out of ``total`` chunks have."""
+    return F.log1p((total - holders + 0.5) / (holders + 0.5))
+
+
 def question_terms(questions: DataFrame, corpus: DataFrame) -> DataFrame:
     """:func:`weighted_terms` by the frequencies of tokenised chunks."""
     return weighted_terms(questions, token_frequencies(corpus))
@@ -125,8 +130,7 @@ def weighted_terms(questions: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
 
     def with_idf(term: Column) -> Column:
-        odds = (F.col("total") - term["holders"] + 0.5) / (term["holders"] + 0.5)
-        return F.struct(term["token"].alias("token"), F.log1p(odds).alias("idf"))
+        return F.struct(term["token"].alias("token"), idf(term["holders"], F.col("total")).alias("idf"))
 
     return known.select(*labels, F.transform("known", with_idf).alias("terms"), "mean_length")
 

@@ -4,6 +4,7 @@ Both are ledgers. Taking a chunk out adds its rows again with negative counts, s
 rewrite old postings, and a search adds up just the rows of its own tokens.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from lorelake.functions.text import words
 from lorelake.operators import kernels
 from lorelake.operators.joins import lookup
-from lorelake.operators.postings import cells_by_token, postings
+from lorelake.operators.postings import cells_by_token, postings, weight
 from lorelake.operators.ranking import best_chunks
-from lorelake.operators.search import HITS, facet_columns, token_frequencies, tokenized, weighted_terms
+from lorelake.operators.search import HITS, facet_columns, idf, token_frequencies, tokenized, weighted_terms
 from lorelake.storage.scratch import materialize, materialize_measured
 
 # A batch's tokens are written into the scans as a list while they have no more characters than this together.
@@ -39,7 +40,7 @@ class TextIndex:
     def of(cls, chunks: DataFrame) -> "TextIndex":
         """An index in scratch space, for an application that searches the same chunks many times."""
         built = cls.of_change(chunks.withColumn("sign", F.lit(1)))
-        return cls(materialize(built.postings.orderBy("token", "chunk_id")), materialize(built.frequencies))
+        return cls(materialize(built.postings.sortWithinPartitions("token")), materialize(built.frequencies))
 
     def search(self, questions: DataFrame, k: int = HITS, metadata: DataFrame | None = None) -> DataFrame:
         """What ``text_search`` gives for the indexed chunks. With their ``metadata``, questions' filters apply."""
@@ -49,8 +50,46 @@ class TextIndex:
             holders = holders.join(metadata.select("chunk_id", *facets), "chunk_id")
         return best_chunks(asked, holders, kernels.bm25, cells_by_token, k)
 
+    def score_ranges(self, questions: DataFrame, key: str) -> DataFrame:
+        """The ``floor`` and ``ceiling`` of the best score of each question, by its ``key``, that has a known token.
+
+        They are the largest and the sum of its tokens' best weights. A weight depends only on frequency and
+        length, so postings are counted by those two where they are read, and no chunk is put together.
+        """
+        of_tokens, frequencies = self._vocabulary(questions)
+        totals = frequencies.filter("token = ''").selectExpr("holders AS total", "length / holders AS mean_length")
+        best = (
+            of_tokens(self.postings)
+            .groupBy("token", "length", F.abs("frequency").alias("frequency"))
+            .agg(F.sum(F.signum("frequency")).alias("held"))
+            .filter("held > 0")
+            .join(frequencies.drop("length"), "token")
+            .crossJoin(F.broadcast(totals))
+            .withColumn("idf", idf(F.col("holders"), F.col("total")))
+            .groupBy("token")
+            .agg(F.max(weight()).alias("weight"))
+        )
+        asked = questions.select(key, F.explode(F.array_distinct(words("question"))).alias("token"))
+        weights = lookup(asked, materialize(best), "token", "inner")
+        return weights.groupBy(key).agg(F.max("weight").alias("floor"), F.sum("weight").alias("ceiling"))
+
     def matching(self, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The questions with their weighted terms, and the chunks that hold any, with only those ``tokens``."""
+        of_tokens, frequencies = self._vocabulary(questions)
+        repeated = F.array_repeat("token", F.col("frequency").cast("int"))
+        holders = (
+            of_tokens(self.postings)
+            .repartition("chunk_id")
+            .groupBy("chunk_id", "length", "token")
+            .agg(F.sum("frequency").alias("frequency"))
+            .filter("frequency > 0")
+            .groupBy("chunk_id", "length")
+            .agg(F.flatten(F.collect_list(repeated)).alias("tokens"))
+        )
+        return weighted_terms(questions, frequencies), holders
+
+    def _vocabulary(self, questions: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], DataFrame]:
+        """A filter for the rows of the questions' tokens and of the empty one, and their current frequencies."""
         tokens, seen = materialize_measured(
             questions.select(F.explode(F.array_append(words("question"), "")).alias("token")).distinct(),
             characters=F.sum(F.length("token") + 1),
@@ -63,15 +102,4 @@ class TextIndex:
             return rows.filter(f"token IN ({listed})") if listed else lookup(rows, tokens, "token", "semi")
 
         totals = (F.sum(name).alias(name) for name in ("holders", "length"))
-        frequencies = materialize(of_tokens(self.frequencies).groupBy("token").agg(*totals).filter("holders > 0"))
-        repeated = F.array_repeat("token", F.col("frequency").cast("int"))
-        holders = (
-            of_tokens(self.postings)
-            .repartition("chunk_id")
-            .groupBy("chunk_id", "length", "token")
-            .agg(F.sum("frequency").alias("frequency"))
-            .filter("frequency > 0")
-            .groupBy("chunk_id", "length")
-            .agg(F.flatten(F.collect_list(repeated)).alias("tokens"))
-        )
-        return weighted_terms(questions, frequencies), holders
+        return of_tokens, materialize(of_tokens(self.frequencies).groupBy("token").agg(*totals).filter("holders > 0"))

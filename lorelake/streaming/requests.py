@@ -48,6 +48,7 @@ def guarded_request_stream(
 
     The correction is a commit of its own. If a stop falls between the two, it is made up for after the restart.
     """
+    terms = materialize(terms)
 
     def record(batch: DataFrame, marks: Marks) -> None:
         record_requests(mart, batch, mart.read(_TECHNOLOGIES), marks)
