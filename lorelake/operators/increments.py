@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorelake.operators.frames import union_all
-from lorelake.operators.joins import lookup
-from lorelake.storage.scratch import materialize, materialize_measured
+from lorelake.operators.joins import lookup, sifted, thinned
+from lorelake.operators.sizing import (
+    broadcast_limit,
+    estimated_bytes,
+    has_small_files,
+    only_reads,
+    within_broadcast_limit,
+)
+from lorelake.storage.scratch import materialize, materialize_counted, materialize_measured
 from lorelake.storage.store import Partitioned, Snapshot, folder_of_row, partition_value
 from lorelake.storage.upkeep import key_buckets
 
@@ -81,61 +88,93 @@ class KeyedTable:
 
     def fetch(self, store: Snapshot, groups: DataFrame) -> DataFrame:
         """The stored rows of some groups."""
-        return self._held(store, *with_partitions(groups.select(*self.group), self.buckets(store))).drop("_folder")
+        return self._held(store, groups).drop("_folder")
 
-    def upsert(self, store: Snapshot, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Revision:
-        """Put ``changes``, one row per key, together with the stored rows. ``merge`` reduces a key's to one or none."""
+    def upsert(
+        self, store: Snapshot, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], stands: str = "true"
+    ) -> Revision:
+        """Put ``changes``, one row per key, together with the stored rows. ``merge`` reduces a key's to one or none.
+
+        A change whose key has no stored row may be spared the merge. It is then kept as it is, if it meets the
+        condition ``stands``. So of a large load, little more than the rows whose groups are on both sides is joined.
+        """
         if not store.rows(self.name):
-            return self._first(store, changes)
+            return self._first(store, changes.filter(stands))
         changes, touched = with_partitions(changes, self.buckets(store))
-        held = materialize(self._held(store, changes, touched))
-        return self._revised(store, held, merge(changes.unionByName(held.drop("_folder"))))
+        stored, unmet = self._in_buckets(store, touched), []
+        if estimated_bytes(changes) > broadcast_limit(store.spark):
+            stored = materialize(thinned(stored, self.group, changes))
+            changes, others = sifted(changes, self.group, stored)
+            others = others.filter(stands).select(*store.schema(self.name).names)
+            unmet = [] if others.isEmpty() else [others]
+        held = materialize(self._of_groups(stored, changes))
+        return self._revised(store, held, merge(changes.unionByName(held.drop("_folder"))), *unmet)
 
     def add_up(self, store: Snapshot, changes: DataFrame) -> Revision:
         """Add signed counts to the stored ones. A key whose counts all come to zero goes."""
         counts = [name for name in changes.columns if name not in (*self.group, *self.within)]
+        not_zero = " OR ".join(f"{name} != 0" for name in counts)
 
         def summed(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*self.group, *self.within).agg(*(F.sum(name).alias(name) for name in counts))
 
-        def balance(rows: DataFrame) -> DataFrame:
-            return summed(rows).filter(" OR ".join(f"{name} != 0" for name in counts))
-
-        return self.upsert(store, summed(changes) if store.rows(self.name) else balance(changes), balance)
+        return self.upsert(store, summed(changes), lambda rows: summed(rows).filter(not_zero), not_zero)
 
     def replace(self, store: Snapshot, groups: DataFrame, rows: DataFrame) -> Revision:
         """Make ``rows`` all that the ``groups`` hold."""
         if not store.rows(self.name):
             return self._first(store, rows)
-        held = self._held(store, *with_partitions(groups.select(*self.group), self.buckets(store)))
-        return self._revised(store, held, rows)
+        return self._revised(store, self._held(store, groups), rows)
 
     def _first(self, store: Snapshot, rows: DataFrame) -> Revision:
-        return Revision([Partitioned(rows, self.buckets(store))], rows, rows.limit(0), rows)
+        rows, count = (rows, rows.count()) if only_reads(rows) else materialize_counted(rows)
+        buckets = key_buckets(store, self.name, *self.group, first_load=count)
+        return Revision([Partitioned(rows, buckets)], rows, rows.limit(0), rows)
+
+    def _held(self, store: Snapshot, groups: DataFrame) -> DataFrame:
+        groups, touched = with_partitions(groups.select(*self.group), self.buckets(store))
+        return self._of_groups(self._in_buckets(store, touched), groups)
 
-    def _held(self, store: Snapshot, groups: DataFrame, buckets: set[str]) -> DataFrame:
+    def _in_buckets(self, store: Snapshot, buckets: set[str]) -> DataFrame:
         folders = store.folders(self.name, buckets)
-        stored = store.scan(self.name, folders).withColumn("_folder", folder_of_row() if folders else F.lit(""))
-        group = F.struct(*self.group).alias("_group")
-        stored, wanted = stored.select("*", group), groups.select(group)
-        if self.within:
-            return lookup(stored, wanted.distinct(), "_group", "semi").drop("_group")
-        return stored.join(wanted, "_group", "semi").drop("_group")
+        return store.scan(self.name, folders).withColumn("_folder", folder_of_row() if folders else F.lit(""))
 
-    def _revised(self, store: Snapshot, held: DataFrame, after: DataFrame) -> Revision:
-        key, row = F.struct(*self.group, *self.within), F.struct(*store.schema(self.name).names)
-        old = held.select(key.alias("_key"), row.alias("old"), "_folder")
+    def _of_groups(self, stored: DataFrame, groups: DataFrame) -> DataFrame:
+        group = F.struct(*self.group)
+        wanted = groups.select(group.alias("_group"))
+        if self.within:
+            return lookup(stored.withColumn("_group", group), wanted.distinct(), "_group", "semi").drop("_group")
+        return stored.join(wanted, group == F.col("_group"), "semi")
+
+    def _revised(self, store: Snapshot, held: DataFrame, after: DataFrame, *unmet: DataFrame) -> Revision:
+        """The change from the ``held`` rows to those ``after``, and to the ``unmet`` ones, known to have new keys."""
+        key, row = (*self.group, *self.within), F.struct(*store.schema(self.name).names)
+        old_key, new_key = (F.struct(*(F.col(side)[name].alias(name) for name in key)) for side in ("old", "new"))
+        old, new = held.select(row.alias("old"), "_folder"), after.select(row.alias("new"))
         changed, seen = materialize_measured(
-            old.join(after.select(key.alias("_key"), row.alias("new")), "_key", "full").filter("NOT old <=> new"),
+            old.join(new, old_key == new_key, "full").filter("NOT old <=> new"),
             rows=F.count("*"),
             replaced=F.expr("count(old, new)"),
             removed=F.expr("count_if(new IS NULL)"),
             folders=F.collect_set("_folder"),
         )
         arriving, leaving = (changed.filter(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("new", "old"))
-        writes = [Partitioned(arriving, self.buckets(store))] if seen["rows"] else []
-        if folders := sorted(seen["folders"]):
-            gone = changed.filter("_folder IS NOT NULL").select("_key")
-            resting = store.scan(self.name, folders).join(gone, key == F.col("_key"), "anti")
-            writes.append(Partitioned(resting, self.buckets(store), folders))
+        arriving, after = union_all([arriving, *unmet]), union_all([after, *unmet])
+        writes = self._writes(store, arriving, leaving, sorted(seen["folders"])) if seen["rows"] or unmet else []
         return Revision(writes, arriving, leaving, after, seen["replaced"], seen["removed"])
+
+    def _writes(
+        self, store: Snapshot, arriving: DataFrame, leaving: DataFrame, folders: list[str]
+    ) -> list[Partitioned]:
+        """Add rows, and take others out of their ``folders``. What rests there isn't shuffled, but for small files."""
+        buckets, key = self.buckets(store), (*self.group, *self.within)
+        if not folders:
+            return [Partitioned(arriving, buckets)]
+        resting, gone = store.scan(self.name, folders), leaving.select(F.struct(*key).alias("_key"))
+        is_gone, in_place = F.struct(*key) == F.col("_key"), not has_small_files(resting)
+        if in_place and not within_broadcast_limit(gone):
+            suspects, resting = sifted(resting, key, leaving)
+            arriving = arriving.union(suspects.join(gone, is_gone, "anti"))
+        else:
+            resting = resting.join(F.broadcast(gone) if in_place else gone, is_gone, "anti")
+        return [Partitioned(arriving, buckets), Partitioned(resting, buckets, folders, in_place=in_place)]

@@ -73,6 +73,18 @@ def thinned(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame
     Each wanted key sets two bits in one of at most 2 ** 21 words, a Bloom filter of 32 MiB at most.
     It is broadcast however many keys there are; beyond some ten million it only lets more rows pass.
     """
+    words, passes = _bloom_filter(key, wanted)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
+def sifted(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`thinned` rows, and all the others, whose ``key`` is certainly not in ``wanted``."""
+    words, passes = _bloom_filter(key, wanted)
+    words = F.broadcast(materialize(words))
+    return rows.join(words, passes, "semi"), rows.join(words, passes, "anti")
+
+
+def _bloom_filter(key: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, Column]:
     key_hash = F.xxhash64(*key)
     word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
 
@@ -82,7 +94,7 @@ def thinned(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame
 
     mask = bit(0).bitwiseOR(bit(6))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "semi")
+    return words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
 
 
 def _hot_keys(hashes: DataFrame, lanes: int) -> tuple[dict[int, list[int]], int]:

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from itertools import accumulate
 
+from lorelake.operators.sizing import has_small_files
 from lorelake.storage.files import FileSystem
 from lorelake.storage.store import Partitioned, Snapshot, TableStore, partition_of
 
@@ -13,9 +14,10 @@ ROWS_PER_BUCKET = 250_000
 FOLDERS_PER_PARTITION = 12
 
 
-def key_buckets(store: Snapshot, table: str, *key: str) -> str:
+def key_buckets(store: Snapshot, table: str, *key: str, first_load: int = 0) -> str:
     """The expression that deals a table's rows into buckets by their ``key``. :func:`tidy` adds buckets as it grows."""
-    return store.partitioning(table) or f"pmod(xxhash64({', '.join(key)}), {FIRST_BUCKETS})"
+    buckets = max(FIRST_BUCKETS, 1 << (first_load // ROWS_PER_BUCKET).bit_length())
+    return store.partitioning(table) or f"pmod(xxhash64({', '.join(key)}), {buckets})"
 
 
 def tidy(store: TableStore) -> None:
@@ -59,5 +61,7 @@ def _in_fewer_folders(store: Snapshot, name: str) -> list[Partitioned]:
 def _rewritten(store: Snapshot, name: str, folders: list[str], by: str | None = None) -> list[Partitioned]:
     if not folders:
         return []
-    table = store.tables[name]
-    return [Partitioned(store.scan(name, folders), by or table["by"], folders, table["order"])]
+    table, rows = store.tables[name], store.scan(name, folders)
+    # Each new bucket takes all of its rows from one old bucket, so they needn't be gathered.
+    in_place = bool(by) and not has_small_files(rows)
+    return [Partitioned(rows, by or table["by"], folders, table["order"], in_place)]

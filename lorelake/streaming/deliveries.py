@@ -35,10 +35,14 @@ class Arrival:
             {f"{stream}/{day}": number for day, number in valid.items()},
         )
 
-    def entered(self, store: Snapshot, table: str, rows: DataFrame) -> tuple[Partitioned, DataFrame]:
-        """Keep what the records contribute, by date, in place of what the replaced dates did.
+    def entered(
+        self, store: Snapshot, table: str, rows: DataFrame, summed: DataFrame | None = None
+    ) -> tuple[Partitioned, DataFrame]:
+        """Keep what each record contributes, by date, in place of what the replaced dates did.
 
-        Returns the write, and the difference as signed rows. A withdrawal drops folders and rewrites none.
+        Returns the write, and the difference as signed rows, in which the same rows ``summed`` up may stand for
+        them. A file has the records of one date, so ``rows`` need no shuffle. A withdrawal only drops folders.
         """
         folders = store.folders(table, self.replaced)
-        return Partitioned(rows, "ingest_date", folders), signed([rows], [store.scan(table, folders, rows.schema)])
+        difference = signed([rows if summed is None else summed], [store.scan(table, folders, rows.schema)])
+        return Partitioned(rows, "ingest_date", folders, in_place=True), difference
