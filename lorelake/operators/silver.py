@@ -123,16 +123,22 @@ def unresolved_companies(bronze_company_usecase: DataFrame) -> DataFrame:
     )
 
 
-def daily_sightings(bronze_technology: DataFrame) -> DataFrame:
-    """How often each distinct claim was delivered on each date."""
-    claims = bronze_technology.filter(F.trim("technology_raw") != "").select(
+def single_sightings(bronze_technology: DataFrame) -> DataFrame:
+    """The claim and the date of each row that names a technology, counted as one of the ``delivered_rows``."""
+    return bronze_technology.filter(F.trim("technology_raw") != "").select(
         claim_key("technology_raw").alias("name_key"),
         or_null(F.trim("category_raw")).alias("category_raw"),
         F.upper(or_null(F.trim("evidence_type"))).alias("evidence_type"),
         F.coalesce(or_null(F.trim("source_id")), F.lit(DEFAULT_SOURCE)).alias("source_id"),
         "ingest_date",
+        F.lit(1).cast("bigint").alias("delivered_rows"),
     )
-    return claims.groupBy(*claims.columns).agg(F.count("*").alias("delivered_rows"))
+
+
+def daily_sightings(bronze_technology: DataFrame) -> DataFrame:
+    """How often each distinct claim was delivered on each date."""
+    days = single_sightings(bronze_technology).groupBy(*SIGHTING_KEY, "ingest_date")
+    return days.agg(F.count("*").alias("delivered_rows"))
 
 
 def claim_sightings(changes: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lorelake.operators.flows import flow_dictionary, mine_flows
 from lorelake.operators.increments import KeyedTable
-from lorelake.operators.silver import SIGHTING_KEY, claim_sightings, daily_sightings, merge_claim_sightings
+from lorelake.operators.silver import (
+    SIGHTING_KEY,
+    claim_sightings,
+    daily_sightings,
+    merge_claim_sightings,
+    single_sightings,
+)
 from lorelake.plans.relation_load import RELATIONS, absent_relations, bucket_by_source, gate_edges
 from lorelake.schemas import DATE, LONG, schema
 from lorelake.session import concurrently
@@ -26,7 +32,8 @@ def claim_stream(store: TableStore, deliveries: DataFrame, interval: str | None
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         arrival = Arrival.of(batch, store, "claims")
-        sightings, difference = arrival.entered(store, SIGHTINGS, materialize(daily_sightings(arrival.records)))
+        single, daily = single_sightings(arrival.records), daily_sightings(arrival.records)
+        sightings, difference = arrival.entered(store, SIGHTINGS, single, daily)
         merged = KeyedTable(CLAIMS, SIGHTING_KEY).upsert(store, claim_sightings(difference), merge_claim_sightings)
         store.commit(append={CLAIMS: merged.writes, SIGHTINGS: sightings}, marks={**marks, **arrival.marks})
 

@@ -22,7 +22,7 @@ from lorelake.streaming import bronze, requests
 from lorelake.streaming.changes import ChangeSet
 from lorelake.streaming.gold import SILVER, gold_refresh_stream, read_summary
 from lorelake.streaming.runner import stream_table
-from tests.helpers import DAY, column_table, hit, rows, table
+from tests.helpers import DAY, column_table, hit, recorded_plans, rows, table
 from tests.oracle import assert_same_rows, run_sql
 
 
@@ -141,3 +141,17 @@ def test_silver_and_gold_equal_a_full_build_after_every_delivery(spark, store, z
     deliver(5, *claims_of("S2"))
     assert catch_up()
     assert {source for (source,) in rows(store.read(SILVER.name), "source_id")} == {"S1", "S2", "SRC001"}
+
+
+def test_sightings_are_kept_by_date_without_a_shuffle_and_repeats_are_taken_back(spark, store, zone, deliver):
+    def caught_up() -> list[tuple]:
+        bronze.claim_stream(store, stream_deliveries(spark, zone, "technology")).awaitTermination()
+        return rows(bronze.read_claims(store), "name_key", "delivered_rows")
+
+    deliver(0, ("S1", None, "Qel"), ("S1", None, "QEL"), ("S1", None, "Qel"), ("S1", None, "Ozo"))
+    with recorded_plans() as plans:
+        assert caught_up() == [("ozo", 1), ("qel", 3)]
+    (by_date,) = (plan for plan in plans if "coalesce(cast(ingest_date" in plan)
+    assert "Exchange" not in by_date
+    deliver(0, ("S1", None, "Qel"))
+    assert caught_up() == [("qel", 1)]
